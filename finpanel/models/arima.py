@@ -9,53 +9,77 @@ blocks that each replay enough earlier values to recover the state to the last b
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finpanel.operators.joins import join_summary
 from finpanel.operators.ordered import in_blocks
+from finpanel.workers import ship_with_tasks, to_vectors
 
-THETAS = tuple(step / 20 for step in range(-19, 20))
+THETAS = np.arange(-19, 20) / 20
 MAX_PHI = 0.99
 
 # 0.95 to the power of 768 is below the precision of a double.
 _REPLAYED_ROWS = 768
-_BLOCK_ROWS = 1024
+_BLOCK_ROWS = 2048
+
+
+def _time_steps(levels: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Walk all blocks in lockstep: those not yet ended, their flat index, and their difference."""
+    values, lengths = levels.flatten().to_numpy(), levels.value_lengths().to_numpy()
+    starts = np.cumsum(lengths) - lengths
+    for step in range(1, lengths.max(initial=0)):
+        blocks = np.flatnonzero(lengths > step)
+        places = starts[blocks] + step
+        yield blocks, places, values[places] - values[places - 1]
+
+
+def _error_terms(levels: pa.Array, own: pa.Array) -> pa.Array:
+    """With ``u[t] = d[t] - theta u[t-1]``, the residual is ``u[t] - phi u[t-1]``.
+
+    Returns per block the sums of the three products of those two, for each theta in turn.
+    """
+    counted = own.flatten().to_numpy(zero_copy_only=False)
+    state, sums = np.zeros((len(levels), len(THETAS))), np.zeros((len(levels), len(THETAS), 3))
+    for blocks, places, changes in _time_steps(levels):
+        before = state[blocks]
+        state[blocks] = now = changes[:, None] - THETAS * before
+        sums[blocks] += counted[places, None, None] * np.dstack([now * now, now * before, before * before])
+    return to_vectors(sums.reshape(len(levels), -1))
+
+
+def _expected_changes(levels: pa.Array, phi: pa.Array, theta: pa.Array) -> pa.Array:
+    """For every value of every block, the difference that the model expects after it."""
+    phi, theta, expected = phi.to_numpy(), theta.to_numpy(), np.zeros(len(levels.flatten()))
+    for blocks, places, changes in _time_steps(levels):
+        expected[places] = phi[blocks] * changes + theta[blocks] * (changes - expected[places - 1])
+    offsets = levels.offsets.to_numpy()
+    return pa.ListArray.from_arrays(offsets - offsets[0], expected)
 
 
 def _blocks(series: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per block, the array ``steps`` of differences, with ``own`` false for replayed ones."""
-    points = f"sort_array(collect_list(struct(position, {value} AS level, NOT _borrowed AS own)))"
-    steps = """transform(slice(points, 2, size(points)), (point, i) -> struct(
-        point.position, point.level, point.level - points[i].level AS change, point.own))"""
-    return (
-        in_blocks(series, "position", _BLOCK_ROWS, before=_REPLAYED_ROWS)
-        .groupBy(*keys, "_block")
-        .agg(F.expr(points).alias("points"))
-        .selectExpr(*keys, f"{steps} AS steps")
-    )
+    """Per block, its ordered ``points``, with ``own`` false for replayed ones."""
+    points = f"sort_array(collect_list(struct(position, {value} AS level, NOT _borrowed AS own))) AS points"
+    rows = in_blocks(series, "position", _BLOCK_ROWS, before=_REPLAYED_ROWS)
+    return rows.groupBy(*keys, "_block").agg(F.expr(points)).drop("_block")
 
 
 def fit_arima(series: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """``phi`` and ``theta`` of each series, whose rows are numbered by ``position``."""
-    # With u[t] = d[t] - theta u[t-1], the residual is u[t] - phi u[t-1].
-    now = "(step.change - theta * sums.u)"
-    sums = f"""aggregate(steps, struct(0D AS u, 0D AS now, 0D AS mixed, 0D AS before),
-        (sums, step) -> struct(
-            {now} AS u,
-            sums.now + IF(step.own, {now} * {now}, 0D) AS now,
-            sums.mixed + IF(step.own, {now} * sums.u, 0D) AS mixed,
-            sums.before + IF(step.own, sums.u * sums.u, 0D) AS before))"""
+    terms = F.arrow_udf(_error_terms, "array<double>")("points.level", "points.own")
+    sums = [F.expr(f"sum(terms[3 * i + {at}]) AS {name}") for at, name in enumerate(["now", "mixed", "before"])]
     phi = f"greatest(least(coalesce(try_divide(mixed, before), 0D), {MAX_PHI}D), -{MAX_PHI}D)"
     squared_error = "now - 2 * phi * mixed + phi * phi * before"
     return (
         _blocks(series, keys, value)
-        .selectExpr("*", f"explode(CAST(array{THETAS} AS array<double>)) AS theta")
-        .selectExpr(*keys, "theta", f"inline(array({sums}))")
+        .select(*keys, terms.alias("terms"))
+        .select("*", F.posexplode(F.lit(THETAS)).alias("i", "theta"))
         .groupBy(*keys, "theta")
-        .agg(*(F.sum(name).alias(name) for name in ("now", "mixed", "before")))
+        .agg(*sums)
         .selectExpr("*", f"{phi} AS phi")
         .groupBy(*keys)
         .agg(F.expr(f"min(struct({squared_error}, abs(theta), theta, phi)) AS best"))
@@ -64,26 +88,20 @@ def fit_arima(series: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 
 def one_step_predictions(series: DataFrame, models: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """For every row but a series' first: its ``level``, ``predicted`` level and ``residual``.
+    """For every row: its ``level``, its ``predicted`` level and the ``next_change`` expected after it.
 
-    ``next_change`` is the difference that the model expects after the row.
+    A series' first row has no prediction.
     """
-    expected = "coalesce(get(done, size(done) - 1).next_change, 0D)"
-    scan = f"""aggregate(steps, CAST(array() AS array<struct<residual: double, next_change: double>>),
-        (done, step) -> concat(done, array(struct(
-            step.change - {expected} AS residual,
-            phi * step.change + theta * (step.change - {expected}) AS next_change))))"""
+    expected = F.arrow_udf(_expected_changes, "array<double>")("points.level", "phi", "theta")
+    steps = """transform(points, (point, i) -> struct(
+        point.own, point.position, point.level,
+        get(points, i - 1).level + get(expected, i - 1) AS predicted, expected[i] AS next_change))"""
     return (
         join_summary(_blocks(series, keys, value), models, keys)
-        .selectExpr("*", f"{scan} AS fits")
-        .selectExpr(*keys, "phi", "theta", "inline(arrays_zip(steps, fits))")
-        .where("steps.own")
-        .selectExpr(
-            *keys,
-            *("phi", "theta", "steps.position", "steps.level"),
-            "steps.level - fits.residual AS predicted",
-            "fits.*",
-        )
+        .withColumn("expected", expected)
+        .selectExpr(*keys, "phi", "theta", f"inline({steps})")
+        .where("own")
+        .drop("own")
     )
 
 
@@ -91,7 +109,7 @@ def summarize_fit(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per series: its length, coefficients, residual variance, likelihood and next forecast."""
     fits = predictions.groupBy(*keys, "phi", "theta").agg(
         F.max("position").alias("series_rows"),
-        F.expr("avg(residual * residual) AS sigma2"),
+        F.expr("avg(pow(level - predicted, 2)) AS sigma2"),
         F.expr("max_by(level + next_change, position) AS forecast"),
     )
     likelihood = "IF(sigma2 > 0, -(series_rows - 1) / 2 * (1 + ln(2 * pi() * sigma2)), NULL)"
@@ -106,17 +124,11 @@ def forecast_ahead(training: DataFrame, future: DataFrame, keys: Sequence[str],
     The forecast never sees a future value: later residuals are taken as zero.
     """
     predictions = one_step_predictions(training, fit_arima(training, keys, value), keys, value)
-    # A series of one row has no prediction to continue from and stays at its level.
-    starts = training.where("position = 1").selectExpr(
-        *keys, "position", f"{value} AS level", "0D AS next_change", "0D AS phi", "0D AS theta"
-    )
-    ends = (
-        predictions.select(starts.columns)
-        .unionByName(starts)
-        .groupBy(*keys)
-        .agg(F.expr("max(struct(position, level, next_change, phi, theta)) AS last"))
-    )
+    ends = predictions.groupBy(*keys).agg(F.expr("max(struct(position, level, next_change, phi, theta)) AS last"))
     decay = "(1 - pow(last.phi, position - last.position)) / (1 - last.phi)"
     return join_summary(future, ends, keys).selectExpr(
         *future.columns, "last.phi", "last.theta", f"last.level + last.next_change * {decay} AS predicted"
     )
+
+
+ship_with_tasks(__name__)

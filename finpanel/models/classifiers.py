@@ -1,134 +1,26 @@
-"""Binary classifiers over ``features`` arrays, fitted by name through :func:`fit_classifier`."""
+"""Fitting any binary classifier by name."""
 
 from __future__ import annotations
 
-import math
-from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import (
-    GBTClassifier,
-    LinearSVC,
-    LogisticRegression,
-    MultilayerPerceptronClassifier,
-)
-from pyspark.ml.feature import VectorSlicer
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.linalg import Matrices
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from finpanel.models.base import Classifier, ConstantClassifier
+from finpanel.models.boosting import fit_boosted_trees
+from finpanel.models.logistic import fit_logistic
 from finpanel.models.neighbors import nearest_neighbors
+from finpanel.models.shards import TrainingSet, with_targets
+from finpanel.models.spark_ml import fit_kernel_svm, fit_perceptron
 from finpanel.scenarios import require_one_of
 from finpanel.schemas import PANEL_KEY
-from finpanel.storage import materialize, read_json, write_json, write_table
-from finpanel.workers import to_matrix, to_vectors
-
-SEED = 42
-DECISION_CUT = 0.5
-
-# Solvers run hundreds of short jobs, whose cost is the number of tasks until those are this large.
-_MIN_ROWS_PER_TASK = 4000
-
-
-class Classifier(ABC):
-    """A fitted model of ``label`` given ``features``."""
-
-    @abstractmethod
-    def with_probability(self, samples: DataFrame) -> DataFrame:
-        """Add the ``probability`` of label 1."""
-
-    @abstractmethod
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the model into ``folder``, from which the class's ``load`` reads it."""
-
-    def predict(self, samples: DataFrame) -> DataFrame:
-        """Replace ``features`` by ``probability`` and the 0/1 ``prediction``."""
-        return with_prediction(self.with_probability(samples).drop("features"))
-
-
-def with_prediction(scored: DataFrame) -> DataFrame:
-    """Add ``prediction``: 1 where ``probability`` exceeds one half."""
-    return scored.withColumn("prediction", (F.col("probability") > DECISION_CUT).cast("int"))
-
-
-@dataclass(frozen=True)
-class ConstantClassifier(Classifier):
-    """All that can be learned from samples of one class, or from none."""
-
-    label: int
-
-    def with_probability(self, samples: DataFrame) -> DataFrame:
-        return samples.withColumn("probability", F.lit(float(self.label)))
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        write_json(spark, f"{folder}/settings.json", asdict(self))
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> ConstantClassifier:
-        return cls(**read_json(spark, f"{folder}/settings.json"))
-
-
-@dataclass(frozen=True)
-class FeatureMap:
-    """How ``features`` become the input vector of a Spark ML model.
-
-    ``clip`` bounds extreme features. ``components`` then replaces them by that many random Fourier
-    features of the kernel ``exp(-gamma |x - y|^2)`` (Rahimi and Recht, 2007).
-    """
-
-    clip: float | None = None
-    components: int = 0
-    gamma: float = 0.0
-
-    def vector(self) -> Column:
-        """The mapped ``features`` as a Spark ML vector."""
-        values = F.col("features")
-        if self.clip:
-            values = F.expr(f"transform(features, x -> greatest(least(x, {self.clip}D), -{self.clip}D))")
-        if self.components:
-            values = _fourier_features(self.components, self.gamma)(values)
-        return array_to_vector(values)
-
-
-def _fourier_features(components: int, gamma: float):
-    def project(vectors: pa.Array) -> pa.Array:
-        inputs, random = to_matrix(vectors), np.random.RandomState(SEED)
-        phases = random.uniform(0, 2 * np.pi, components)
-        directions = random.normal(0, math.sqrt(2 * gamma), (inputs.shape[1], components))
-        return to_vectors(math.sqrt(2 / components) * np.cos(inputs @ directions + phases))
-
-    return F.arrow_udf(project, "array<double>")
-
-
-@dataclass(frozen=True)
-class PipelineClassifier(Classifier):
-    """Fitted Spark ML stages behind a feature map."""
-
-    feature_map: FeatureMap
-    pipeline: PipelineModel
-
-    def with_probability(self, samples: DataFrame) -> DataFrame:
-        scored = self.pipeline.transform(samples.withColumn("_vector", self.feature_map.vector()))
-        return scored.select(*samples.columns, vector_to_array("_classes")[1].alias("probability"))
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        write_json(spark, f"{folder}/settings.json", asdict(self.feature_map))
-        self.pipeline.save(f"{folder}/pipeline")
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> PipelineClassifier:
-        feature_map = FeatureMap(**read_json(spark, f"{folder}/settings.json"))
-        return cls(feature_map, PipelineModel.load(f"{folder}/pipeline"))
+from finpanel.storage import read_json, write_json, write_table
 
 
 @dataclass(frozen=True)
 class NeighborClassifier(Classifier):
-    """A vote among the nearest training samples. All samples need the panel's key columns."""
+    """A vote among the nearest training samples."""
 
     training: DataFrame
     neighbors: int
@@ -148,113 +40,41 @@ class NeighborClassifier(Classifier):
         return samples.join(votes.select("query.*", "probability", "last_distance"), list(PANEL_KEY))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        write_json(spark, f"{folder}/settings.json", {"neighbors": self.neighbors})
-        write_table(self.training.select(*PANEL_KEY, "label", "features"), f"{folder}/training")
+        write_json(spark, f"{folder}/model.json", {"neighbors": self.neighbors})
+        write_table(self.training, f"{folder}/training")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> NeighborClassifier:
-        return cls(spark.read.parquet(f"{folder}/training"), **read_json(spark, f"{folder}/settings.json"))
+        return cls(spark.read.parquet(f"{folder}/training"), **read_json(spark, f"{folder}/model.json"))
 
 
-@dataclass(frozen=True)
-class TrainingSet:
-    """Labelled samples, with the counts that several fits on them can share."""
-
-    samples: DataFrame
-    size: int
-    positives: int
-    width: int
+def _keep_neighbors(training: TrainingSet, neighbors: int = 5) -> dict[int, Classifier]:
+    def samples_of(model: int) -> DataFrame:
+        labelled = training.rows.selectExpr(*PANEL_KEY, f"int(targets[{model}]) AS label", "features")
+        return labelled.where("label IS NOT NULL")
 
-    @classmethod
-    def of(cls, samples: DataFrame) -> TrainingSet:
-        """Count the samples."""
-        counts = samples.selectExpr("count(*)", "count_if(label = 1)", "max(size(features))")
-        return cls(samples, *counts.collect()[0])
+    return {model: NeighborClassifier(samples_of(model), neighbors) for model in training.learnable()}
 
-    def fit(self, kind: str, **settings) -> Classifier:
-        """Fit the classifier named ``kind``; ``settings`` override its defaults."""
-        require_one_of("model type", kind, CLASSIFIERS)
-        if self.positives in (0, self.size):
-            return ConstantClassifier(int(self.positives > 0))
-        return CLASSIFIERS[kind](self, **settings)
-
-    def fit_stages(self, stages: Sequence, feature_map: FeatureMap = FeatureMap()) -> PipelineClassifier:
-        """Fit Spark ML stages on ``_vector``, ``label`` and the class-balancing ``_weight``."""
-        class_size = f"IF(label = 1, {self.positives}, {self.size - self.positives})"
-        weight = F.expr(f"{self.size} / 2 / {class_size} AS _weight")
-        rows = self.samples.select(feature_map.vector().alias("_vector"), "label", weight)
-        if feature_map.components:
-            rows = materialize(rows)
-        stages[-1].setPredictionCol("").setRawPredictionCol("").setProbabilityCol("_classes")
-        tasks = math.ceil(self.size / _MIN_ROWS_PER_TASK)
-        return PipelineClassifier(feature_map, Pipeline(stages=list(stages)).fit(rows.coalesce(tasks)))
-
-
-def _logistic(training: TrainingSet, c: float = 0.001, max_iter: int = 2000) -> Classifier:
-    """Minimise ``c`` times the summed log loss plus half the squared weights."""
-    model = LogisticRegression(
-        featuresCol="_vector", regParam=1 / (c * training.size), maxIter=max_iter, standardization=False
-    )
-    return training.fit_stages([model])
-
-
-def _boosted_trees(
-    training: TrainingSet, trees: int = 200, learning_rate: float = 0.01, depth: int = 5
-) -> Classifier:
-    model = GBTClassifier(
-        featuresCol="_vector", maxIter=trees, stepSize=learning_rate, maxDepth=depth, seed=SEED
-    )
-    return training.fit_stages([model])
-
-
-def _kernel_svm(
-    training: TrainingSet,
-    c: float = 1.0,
-    gamma: float | None = None,
-    components: int = 512,
-    balanced: bool = True,
-    clip: float = 3.0,
-) -> Classifier:
-    """A linear SVM on Fourier features, calibrated by a rising sigmoid (Platt, 1999)."""
-    svm = LinearSVC(
-        featuresCol="_vector",
-        regParam=1 / (c * training.size),
-        standardization=False,
-        predictionCol="",
-        rawPredictionCol="_margins",
-    )
-    if balanced:
-        svm.setWeightCol("_weight")
-    margin = VectorSlicer(inputCol="_margins", outputCol="_margin", indices=[1])
-    calibration = LogisticRegression(
-        featuresCol="_margin", lowerBoundsOnCoefficients=Matrices.dense(1, 1, [0.0])
-    )
-    feature_map = FeatureMap(clip, components, gamma or 1 / training.width)
-    return training.fit_stages([svm, margin, calibration], feature_map)
-
-
-def _perceptron(
-    training: TrainingSet, hidden: Sequence[int] = (100,), max_iter: int = 60, clip: float = 3.0
-) -> Classifier:
-    model = MultilayerPerceptronClassifier(
-        featuresCol="_vector", layers=[training.width, *hidden, 2], maxIter=max_iter, seed=SEED
-    )
-    return training.fit_stages([model], FeatureMap(clip))
 
+CLASSIFIERS = {
+    "logistic": fit_logistic,
+    "knn": _keep_neighbors,
+    "svm": fit_kernel_svm,
+    "trees": fit_boosted_trees,
+    "mlp": fit_perceptron,
+}
 
-def _nearest_neighbors(training: TrainingSet, neighbors: int = 5) -> Classifier:
-    return NeighborClassifier(training.samples, neighbors)
 
+def fit_classifiers(kind: str, training: TrainingSet, **settings) -> list[Classifier]:
+    """One classifier per target; ``settings`` override the defaults of the ``kind``.
 
-CLASSIFIERS = {
-    "logistic": _logistic,
-    "knn": _nearest_neighbors,
-    "svm": _kernel_svm,
-    "trees": _boosted_trees,
-    "mlp": _perceptron,
-}
+    A target with one class gets a model that predicts it, and one without samples predicts 0.
+    """
+    require_one_of("model type", kind, CLASSIFIERS)
+    fitted = CLASSIFIERS[kind](training, **settings) if training.learnable() else {}
+    return [fitted.get(model, ConstantClassifier(int(each.mean))) for model, each in enumerate(training.targets)]
 
 
-def fit_classifier(kind: str, samples: DataFrame, **settings) -> Classifier:
-    """Fit the classifier named ``kind`` to stored or materialized samples."""
-    return TrainingSet.of(samples).fit(kind, **settings)
+def labelled_set(samples: DataFrame) -> TrainingSet:
+    """Samples with the panel's key, ``features`` and ``label``, as a training set of one target."""
+    return TrainingSet.of(with_targets(samples, ["label"]), models=1)

@@ -1,0 +1,140 @@
+"""The classifiers that Spark ML fits: a kernel SVM and a multilayer perceptron."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LinearSVC, LogisticRegression, MultilayerPerceptronClassifier
+from pyspark.ml.feature import VectorSlicer
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import Matrices
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from finpanel.models.base import Classifier
+from finpanel.models.shards import Target, TrainingSet
+from finpanel.session import run_together
+from finpanel.storage import materialize, read_json, write_json
+from finpanel.workers import to_matrix, to_vectors
+
+SEED = 42
+
+# Solvers run many short jobs, whose cost is the number of tasks until those are this large.
+_MIN_ROWS_PER_TASK = 2000
+
+
+@dataclass(frozen=True)
+class FeatureMap:
+    """How ``features`` become the input vector of a Spark ML model.
+
+    ``clip`` bounds extreme features. ``components`` then replaces them by that many random Fourier
+    features of the kernel ``exp(-gamma |x - y|^2)`` (Rahimi and Recht, 2007).
+    """
+
+    clip: float
+    components: int = 0
+    gamma: float = 0.0
+
+    def vector(self) -> Column:
+        """The mapped ``features`` as a Spark ML vector."""
+        values = F.expr(f"transform(features, x -> greatest(least(x, {self.clip}D), -{self.clip}D))")
+        if self.components:
+            values = _fourier_features(self.components, self.gamma)(values)
+        return array_to_vector(values)
+
+
+def _fourier_features(components: int, gamma: float) -> Callable[[Column], Column]:
+    def project(vectors: pa.Array) -> pa.Array:
+        inputs, random = to_matrix(vectors), np.random.RandomState(SEED)
+        phases = random.uniform(0, 2 * np.pi, components)
+        directions = random.normal(0, math.sqrt(2 * gamma), (inputs.shape[1], components))
+        return to_vectors(math.sqrt(2 / components) * np.cos(inputs @ directions + phases))
+
+    return F.arrow_udf(project, "array<double>")
+
+
+@dataclass(frozen=True)
+class PipelineClassifier(Classifier):
+    """Fitted Spark ML stages behind a feature map."""
+
+    feature_map: FeatureMap
+    pipeline: PipelineModel
+
+    def with_probability(self, samples: DataFrame) -> DataFrame:
+        scored = self.pipeline.transform(samples.withColumn("_vector", self.feature_map.vector()))
+        return scored.select(*samples.columns, vector_to_array("_classes")[1].alias("probability"))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        write_json(spark, f"{folder}/model.json", asdict(self.feature_map))
+        self.pipeline.save(f"{folder}/stages")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> PipelineClassifier:
+        feature_map = FeatureMap(**read_json(spark, f"{folder}/model.json"))
+        return cls(feature_map, PipelineModel.load(f"{folder}/stages"))
+
+
+def _fit_each(
+    training: TrainingSet, feature_map: FeatureMap, stages_for: Callable[[Target], list]
+) -> dict[int, Classifier]:
+    """Fit stages that read ``_vector``, ``label`` and the class-balancing ``_weight``."""
+    mapped = materialize(training.rows.select(feature_map.vector().alias("_vector"), "targets"))
+
+    def fit(model: int, target: Target) -> Classifier:
+        labelled = mapped.selectExpr("_vector", f"targets[{model}] AS label").where("label IS NOT NULL")
+        weight = f"0.5D / IF(label = 1, {target.mean}D, 1 - {target.mean}D) AS _weight"
+        rows = labelled.selectExpr("*", weight).coalesce(math.ceil(target.samples / _MIN_ROWS_PER_TASK))
+        stages = stages_for(target)
+        stages[-1].setPredictionCol("").setRawPredictionCol("").setProbabilityCol("_classes")
+        return PipelineClassifier(feature_map, Pipeline(stages=stages).fit(rows))
+
+    targets = training.learnable()
+    fitted = run_together(mapped.sparkSession, [partial(fit, *each) for each in targets.items()])
+    return dict(zip(targets, fitted))
+
+
+def fit_kernel_svm(
+    training: TrainingSet,
+    c: float = 1.0,
+    gamma: float | None = None,
+    components: int = 512,
+    balanced: bool = True,
+    max_iter: int = 100,
+    clip: float = 3.0,
+) -> dict[int, Classifier]:
+    """A linear SVM on Fourier features, calibrated by a rising sigmoid (Platt, 1999)."""
+
+    def stages(target: Target) -> list:
+        svm = LinearSVC(
+            featuresCol="_vector",
+            regParam=1 / (c * target.samples),
+            maxIter=max_iter,
+            standardization=False,
+            predictionCol="",
+            rawPredictionCol="_margins",
+        )
+        return [
+            svm.setWeightCol("_weight") if balanced else svm,
+            VectorSlicer(inputCol="_margins", outputCol="_margin", indices=[1]),
+            LogisticRegression(featuresCol="_margin", lowerBoundsOnCoefficients=Matrices.dense(1, 1, [0.0])),
+        ]
+
+    return _fit_each(training, FeatureMap(clip, components, gamma or 1 / training.width), stages)
+
+
+def fit_perceptron(
+    training: TrainingSet, hidden: Sequence[int] = (100,), max_iter: int = 40, clip: float = 3.0
+) -> dict[int, Classifier]:
+    """A feed-forward network with log loss; the iteration limit is its only regularisation."""
+
+    def stages(_: Target) -> list:
+        network = MultilayerPerceptronClassifier(featuresCol="_vector", maxIter=max_iter, seed=SEED)
+        return [network.setLayers([training.width, *hidden, 2])]
+
+    return _fit_each(training, FeatureMap(clip), stages)

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finpanel.functions.dates import compact_date
 from finpanel.functions.sql import first_of, quoted, sum_or_zero
-from finpanel.operators.facts import LINE_KEY
-from finpanel.operators.joins import join_summary
+from finpanel.operators.facts import LINE_KEY, FilingTables
+from finpanel.operators.joins import broadcast_if_small
+from finpanel.operators.ordered import gathered
 from finpanel.storage import materialize
 
 FILED_STATEMENTS = ("BS", "IS", "CF", "EQ")
@@ -59,15 +60,15 @@ _DATED_FILER = (*FILER, "uom", "date", "filing_date")
 BALANCE_COLUMNS = (*_DATED_FILER, *BALANCE_TAGS)
 
 
-def labelled_lines(lines: DataFrame, tags: DataFrame) -> DataFrame:
+def labelled_lines(lines: DataFrame, tags: DataFrame, *, skewed: bool = True) -> DataFrame:
     """The plainly shown lines with a standard monetary tag, once for each label of that tag."""
     standard = tags.where(
         "datatype = 'monetary' AND custom = 0 AND tlabel IS NOT NULL AND contains(version, 'us-gaap')"
     )
     plain = lines.where("inpth = 0 AND negating = 0").where(F.col("stmt").isin(*FILED_STATEMENTS))
-    place = ["adsh", "report", "line", "stmt", "tag", "version"]
-    labels = standard.select("tag", "version", "tlabel").distinct()
-    return plain.select(place).distinct().join(labels, ["tag", "version"]).select(*place, "tlabel")
+    labelled = plain.join(standard.select("tag", "version", "tlabel").distinct(), ["tag", "version"])
+    columns = ["adsh", "report", "line", "stmt", "tag", "version", "tlabel"]
+    return gathered(labelled.select(columns), "adsh", skewed).distinct()
 
 
 def lines_with_filer(lines: DataFrame, filings: DataFrame) -> DataFrame:
@@ -76,31 +77,41 @@ def lines_with_filer(lines: DataFrame, filings: DataFrame) -> DataFrame:
     return lines.join(filings.selectExpr("adsh", *filer), "adsh", "left")
 
 
-def main_facts(facts: DataFrame) -> DataFrame:
+def main_facts(facts: DataFrame, *, skewed: bool = True) -> DataFrame:
     """The distinct tagged amounts of main registrants."""
     kept = facts.where("coreg IS NULL AND tag IS NOT NULL AND value IS NOT NULL")
-    return kept.select(*LINE_KEY, "ddate", "qtrs", "uom", "value").distinct()
+    return gathered(kept.select(*LINE_KEY, "ddate", "qtrs", "uom", "value"), "adsh", skewed).distinct()
 
 
-def shown_facts(lines: DataFrame, facts: DataFrame) -> DataFrame:
-    """Each main fact once per statement that shows it, with the number of ``lines`` that do.
+def shown_amounts(tables: FilingTables) -> DataFrame:
+    """Per statement, filing, unit, period and tag: the mean ``amount`` of its ``lines``.
 
-    The count stands in for the pairs of lines and facts, which are never produced.
+    Lines are counted before they meet their facts, so the pairs of the two are never produced.
+    Unless a filing is hot, each table is shuffled once, by filing.
     """
+    skewed = tables.has_hot_filing()
+    lines = labelled_lines(tables.lines, tables.tags, skewed=skewed)
     counts = lines.groupBy(*LINE_KEY, "stmt").agg(F.count("*").alias("lines"))
-    return main_facts(facts).join(counts, LINE_KEY).drop("version")
+    return _tag_amounts(main_facts(tables.facts, skewed=skewed).join(counts, LINE_KEY), ["stmt", *_PERIOD])
 
 
-def tag_frequencies(shown: DataFrame, min_rows: int = COMMON_TAG_ROWS) -> DataFrame:
+def _tag_amounts(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Means weighted by ``lines``; equal values come back without rounding."""
+    mean = "IF(min(value) = max(value), min(value), sum(value * lines) / sum(lines)) AS amount"
+    return facts.groupBy(*keys, "tag").agg(F.expr(mean), F.sum("lines").alias("lines"))
+
+
+def tag_frequencies(amounts: DataFrame, min_rows: int = COMMON_TAG_ROWS) -> DataFrame:
     """Per statement and tag, how often it is shown and whether that makes it ``common``.
 
     A common tag has more than ``min_rows`` rows, or more than a third of the statement's filings.
     """
-    per_filing = shown.groupBy("stmt", "tag", "adsh").agg(F.sum("lines").alias("lines"))
-    counts = per_filing.groupingSets([["stmt", "tag"], ["stmt"]], "stmt", "tag").agg(
-        F.sum("lines").alias("fact_rows"), F.count_distinct("adsh").alias("filings")
+    # Every row also counts under a null tag, which gives the totals of its statement.
+    counts = materialize(
+        amounts.selectExpr("stmt", "adsh", "lines", "explode(array(tag, NULL)) AS tag")
+        .groupBy("stmt", "tag")
+        .agg(F.sum("lines").alias("fact_rows"), F.count_distinct("adsh").alias("filings"))
     )
-    counts = materialize(counts)
     # One row for each of the four kinds of statement.
     totals = F.broadcast(counts.where("tag IS NULL").selectExpr("stmt", "filings AS total"))
     return (
@@ -111,20 +122,15 @@ def tag_frequencies(shown: DataFrame, min_rows: int = COMMON_TAG_ROWS) -> DataFr
     )
 
 
-def _tag_amounts(shown: DataFrame, keys: Sequence[str] = _PERIOD) -> DataFrame:
-    """The mean ``amount`` of each tag over its lines; equal values come back without rounding."""
-    mean = "IF(min(value) = max(value), min(value), sum(value * lines) / sum(lines)) AS amount"
-    return shown.groupBy(*keys, "tag").agg(F.expr(mean))
-
-
-def _common_amounts(shown: DataFrame, stmt: str) -> tuple[DataFrame, DataFrame]:
-    """The amounts of one statement's common tags, and those tags."""
-    shown = materialize(shown.where(F.col("stmt") == stmt).drop("qtrs"))
-    common = tag_frequencies(shown).where("common").select("tag", "fact_rows")
-    return _tag_amounts(join_summary(shown, common, ["tag"], "left_semi")), common
+def _common_amounts(amounts: DataFrame, stmt: str) -> tuple[DataFrame, DataFrame, int]:
+    """The amounts of one statement's common tags, those tags, and their number."""
+    amounts = materialize(amounts.where(F.col("stmt") == stmt))
+    common = tag_frequencies(amounts).where("common").select("tag", "fact_rows")
+    count = common.count()
+    return amounts.join(broadcast_if_small(common, count), "tag", "left_semi"), common, count
 
 
-def _amount_columns(columns: Mapping[str, Sequence[str]]) -> list:
+def _amount_columns(columns: Mapping[str, Sequence[str]]) -> list[Column]:
     def amount(tag: str) -> str:
         return f"max(IF(tag = '{tag}', amount, NULL))"
 
@@ -140,26 +146,24 @@ def _with_dated_filer(wide: DataFrame, filings: DataFrame) -> DataFrame:
     return wide.join(filings.select("adsh", "period", *FILER), "adsh").withColumns(dates)
 
 
-def balance_sheets(shown: DataFrame, filings: DataFrame) -> DataFrame:
+def balance_sheets(amounts: DataFrame, filings: DataFrame, max_extra: int = MAX_EXTRA_COLUMNS) -> DataFrame:
     """Wide balance sheets: the main items, then every further common tag.
 
-    The commonest further tags get a column named after the tag. Any beyond
-    ``MAX_EXTRA_COLUMNS`` are kept as entries of ``other_tags``.
+    The ``max_extra`` commonest further tags get a column named after the tag. If any remain, they
+    are kept as the entries of ``other_tags``.
     """
-    amounts, common = _common_amounts(shown, "BS")
+    amounts, common, _ = _common_amounts(amounts, "BS")
     further = common.where(~F.col("tag").isin(_all_tags(BALANCE_TAGS)))
-    commonest = further.orderBy(F.desc("fact_rows"), "tag").limit(MAX_EXTRA_COLUMNS).collect()
-    extra = _usable_as_columns([row.tag for row in commonest])
+    commonest = [row.tag for row in further.orderBy(F.desc("fact_rows"), "tag").take(max_extra + 1)]
+    named = _usable_as_columns(commonest[:max_extra])
+    extra = {tag: F.max(F.when(F.col("tag") == tag, F.col("amount"))) for tag in named}
+    if len(named) < len(commonest):
+        is_other = ~F.col("tag").isin(*_all_tags(BALANCE_TAGS), *named)
+        extra["other_tags"] = F.sort_array(F.collect_list(F.when(is_other, F.struct("tag", "amount"))))
 
-    is_other = ~F.col("tag").isin(*_all_tags(BALANCE_TAGS), *extra)
-    others = F.sort_array(F.collect_list(F.when(is_other, F.struct("tag", "amount"))))
-    wide = amounts.groupBy(*_PERIOD).agg(
-        *_amount_columns(BALANCE_TAGS),
-        *(F.max(F.when(F.col("tag") == tag, F.col("amount"))).alias(tag) for tag in extra),
-        others.alias("other_tags"),
-    )
-    columns = [*BALANCE_COLUMNS, *map(quoted, extra), "other_tags"]
-    return _with_dated_filer(wide, filings).selectExpr(*columns).distinct()
+    aggregates = [*_amount_columns(BALANCE_TAGS), *(column.alias(name) for name, column in extra.items())]
+    wide = _with_dated_filer(amounts.groupBy(*_PERIOD).agg(*aggregates), filings)
+    return wide.selectExpr(*BALANCE_COLUMNS, *map(quoted, extra)).distinct()
 
 
 def _usable_as_columns(tags: Sequence[str]) -> list[str]:
@@ -172,13 +176,11 @@ def _usable_as_columns(tags: Sequence[str]) -> list[str]:
     return sorted(usable.values())
 
 
-def income_periods(
-    shown: DataFrame, filings: DataFrame, max_missing: int = MAX_MISSING_TAGS
-) -> DataFrame:
+def income_periods(amounts: DataFrame, filings: DataFrame, max_missing: int = MAX_MISSING_TAGS) -> DataFrame:
     """One wide row per filing, unit and period that lacks fewer than ``max_missing`` common tags."""
-    amounts, common = _common_amounts(shown, "IS")
+    amounts, _, common_tags = _common_amounts(amounts, "IS")
     wide = amounts.groupBy(*_PERIOD).agg(
-        (common.count() - F.count("*")).cast("int").alias("missing_tags"),
+        (common_tags - F.count("*")).cast("int").alias("missing_tags"),
         *_amount_columns({**INCOME_TAGS, **OVERHEAD_TAGS}),
     )
     filer = [*FILER, "fye", "form", "period"]
@@ -200,10 +202,10 @@ def first_reported(periods: DataFrame) -> DataFrame:
     return groups.agg(F.count("*").alias("filings"), *firsts)
 
 
-def equity_statements(shown: DataFrame, filings: DataFrame) -> DataFrame:
+def equity_statements(amounts: DataFrame, filings: DataFrame) -> DataFrame:
     """Equity and net income from the statements of changes in equity."""
-    wanted = shown.where("stmt = 'EQ'").where(F.col("tag").isin(_all_tags(EQUITY_TAGS)))
-    wide = _tag_amounts(wanted).groupBy(*_PERIOD).agg(*_amount_columns(EQUITY_TAGS))
+    wanted = amounts.where("stmt = 'EQ'").where(F.col("tag").isin(_all_tags(EQUITY_TAGS)))
+    wide = wanted.groupBy(*_PERIOD).agg(*_amount_columns(EQUITY_TAGS))
     return _with_dated_filer(wide, filings).selectExpr(*_DATED_FILER, *EQUITY_TAGS).distinct()
 
 

@@ -1,6 +1,7 @@
 """Pearson correlation of every pair of columns, each over the rows where both are present.
 
-Tasks reduce their rows to one set of co-moments per pair of columns, and Spark merges those.
+Tasks reduce their rows to co-moments with a few matrix products, and Spark merges those by the
+update formula of Chan, Golub and LeVeque (1979).
 """
 
 from __future__ import annotations
@@ -9,74 +10,79 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finpanel.functions.sql import quoted
 from finpanel.schemas import doubles
+from finpanel.storage import materialize
 from finpanel.workers import ship_with_tasks, to_matrix
 
-_MOMENTS = ("n", "mean_a", "mean_b", "ss_a", "ss_b", "ss_ab", "min_a", "max_a", "min_b", "max_b")
+_MOMENTS = ("n", "mean_a", "mean_b", "ss_a", "ss_b", "ss_ab")
+# A sum of squares that cancels down to this share of its terms has lost too many digits.
+_CANCELLATION = 1e-4
 
 
-def _side_moments(values: np.ndarray, both: np.ndarray, count: np.ndarray):
-    """Per pair, the mean, deviations, minimum and maximum of one side over the shared rows."""
-    mean = np.where(both, values, 0).sum(axis=1) / np.maximum(count, 1)
-    deviations = np.where(both, values - mean[:, None], 0)
-    extremes = np.where(both, values, np.inf).min(axis=1), np.where(both, values, -np.inf).max(axis=1)
-    return mean, deviations, extremes
+def _pair_moments(pair: np.ndarray) -> tuple:
+    """The co-moments of two columns in two passes, exact where a column is constant."""
+    rows = pair[~np.isnan(pair).any(axis=1)]
+    means = rows[0] + (rows - rows[0]).mean(axis=0)
+    (ss_a, ss_ab), (_, ss_b) = (rows - means).T @ (rows - means)
+    return len(rows), *means, ss_a, ss_b, ss_ab
 
 
 def _batch_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        columns = np.ascontiguousarray(to_matrix(batch.column(0)).T)
-        present = ~np.isnan(columns)
-        parts = []
-        for a in range(len(columns) - 1):
-            both = present[a] & present[a + 1 :]
-            count = both.sum(axis=1)
-            mean_a, off_a, range_a = _side_moments(columns[a], both, count)
-            mean_b, off_b, range_b = _side_moments(columns[a + 1 :], both, count)
-            sums = np.vecdot(off_a, off_a), np.vecdot(off_b, off_b), np.vecdot(off_a, off_b)
-            parts.append(np.stack([count, mean_a, mean_b, *sums, *range_a, *range_b]))
-        pairs = np.triu_indices(len(columns), 1)
-        yield pa.record_batch([*pairs, *np.hstack(parts)], names=["a", "b", *_MOMENTS])
-
-
-def _merge(moments: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Combine sets of co-moments by the update formula of Chan, Golub and LeVeque (1979)."""
-    group = Window.partitionBy(*keys)
-    shifts = {
-        f"shift_{side}": F.col(f"mean_{side}")
-        - F.expr(f"sum(n * mean_{side})").over(group) / F.greatest(F.sum("n").over(group), F.lit(1))
-        for side in "ab"
-    }
-    aggregates = ["sum(n) AS n", "sum(ss_ab + n * shift_a * shift_b) AS ss_ab"]
-    for side in "ab":
-        aggregates += [
-            f"sum(n * mean_{side}) / greatest(sum(n), 1) AS mean_{side}",
-            f"sum(ss_{side} + n * shift_{side} * shift_{side}) AS ss_{side}",
-            f"min(min_{side}) AS min_{side}",
-            f"max(max_{side}) AS max_{side}",
-        ]
-    return moments.withColumns(shifts).groupBy(*keys).agg(*map(F.expr, aggregates))
+        values = to_matrix(batch.column(0))
+        present = 1.0 - np.isnan(values)
+        medians = np.ma.median(np.ma.masked_invalid(values), axis=0).filled(0)
+        shifted = np.where(present, values - medians, 0)
+        # Element [a, b] sums over the rows of column a in which column b is present.
+        counts, sums, squares = (terms.T @ present for terms in (present, shifted, shifted * shifted))
+        offsets = sums / np.maximum(counts, 1)
+        means, spread = medians[:, None] + offsets, squares - sums * offsets
+        products = shifted.T @ shifted - sums * offsets.T
+
+        a, b = np.triu_indices(len(medians), 1)
+        moments = np.stack([counts[a, b], means[a, b], means[b, a], spread[a, b], spread[b, a], products[a, b]])
+        imprecise = spread < _CANCELLATION * squares
+        for pair in np.flatnonzero(imprecise[a, b] | imprecise[b, a]):
+            moments[:, pair] = _pair_moments(values[:, [a[pair], b[pair]]])
+        yield pa.record_batch([a, b, *moments], names=["a", "b", *_MOMENTS])
 
 
 def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per unordered pair of columns; the correlation is null where one is constant."""
     names = sorted(columns)
-    vectors = rows.selectExpr(f"array({', '.join(f'double({quoted(name)})' for name in names)}) AS v")
-    moments = vectors.mapInArrow(_batch_moments, f"a bigint, b bigint, {doubles(_MOMENTS)}")
-    varies = "min_a < max_a AND min_b < max_b"
+    vector = f"array({', '.join(f'double({quoted(name)})' for name in names)})"
+    # A row of nulls changes no statistic, and gives an empty table its pairs too.
+    blank = rows.sparkSession.range(1, numPartitions=1).selectExpr(f"array_repeat(double(NULL), {len(names)})")
+    vectors = rows.selectExpr(f"{vector} AS vector").union(blank)
+    moments = materialize(vectors.mapInArrow(_batch_moments, f"a bigint, b bigint, {doubles(_MOMENTS)}"))
+
+    def overall_mean(side: str) -> str:
+        least, greatest = (f"{extreme}(IF(n > 0, mean_{side}, NULL))" for extreme in ("min", "max"))
+        return f"IF({least} < {greatest}, sum(n * mean_{side}) / sum(n), {least}) AS overall_{side}"
+
+    # One row per pair of columns.
+    means = F.broadcast(moments.groupBy("a", "b").agg(*(F.expr(overall_mean(side)) for side in "ab")))
+    merged = (
+        "sum(n) AS n",
+        "sum(ss_a + n * pow(mean_a - overall_a, 2)) AS ss_a",
+        "sum(ss_b + n * pow(mean_b - overall_b, 2)) AS ss_b",
+        "sum(ss_ab + n * (mean_a - overall_a) * (mean_b - overall_b)) AS ss_ab",
+    )
     pearson = "least(greatest(ss_ab / (sqrt(ss_a) * sqrt(ss_b)), -1D), 1D)"
     return (
-        _merge(moments, ["a", "b"])
+        moments.join(means, ["a", "b"])
+        .groupBy("a", "b")
+        .agg(*map(F.expr, merged))
         .withColumn("names", F.lit(names))
         .selectExpr(
             "names[a] AS feature_a",
             "names[b] AS feature_b",
             "bigint(n) AS pairs",
-            f"IF({varies} AND ss_a > 0 AND ss_b > 0, {pearson}, NULL) AS correlation",
+            f"IF(ss_a > 0 AND ss_b > 0, {pearson}, NULL) AS correlation",
         )
     )
 

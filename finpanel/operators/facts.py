@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from finpanel.operators.ordered import gathered, has_hot_group
 from finpanel.sources.tables import load
 
 STATEMENTS = ("BS", "IS", "CF")
@@ -34,6 +35,10 @@ class FilingTables:
         names = ("filing_sub", "filing_num", "filing_pre", "filing_tag")
         return cls(*(load(spark, data_dir, name) for name in names))
 
+    def has_hot_filing(self) -> bool:
+        """Whether a filing has too many facts and lines to be handled by one task."""
+        return has_hot_group(self.facts.select("adsh").union(self.lines.select("adsh")), ["adsh"])
+
 
 def periodic_reports(filings: DataFrame) -> DataFrame:
     """Annual and quarterly reports, without amendments."""
@@ -77,17 +82,20 @@ def pair_with_lines(facts: DataFrame, lines: DataFrame) -> DataFrame:
     return facts.join(statement_lines(lines), LINE_KEY).selectExpr(*_JOINED_COLUMNS)
 
 
-def leading_pairs(facts: DataFrame, lines: DataFrame) -> DataFrame:
+def leading_pairs(facts: DataFrame, lines: DataFrame, *, skewed: bool = True) -> DataFrame:
     """Like :func:`pair_with_lines`, reduced to the lowest line and value of each fact.
 
     ``pairs`` counts the rows that each one stands for. Both sides are reduced before the join,
-    so repeated facts and repeated lines never multiply.
+    so repeated facts and repeated lines never multiply. If no filing is hot, each side is
+    shuffled once, by filing, and standardization needs no further shuffle.
     """
-    values = facts.groupBy(*LINE_KEY, "qtrs", "uom").agg(
-        F.min("value").alias("value"), F.count("*").alias("facts")
+    values = (
+        gathered(facts, "adsh", skewed)
+        .groupBy(*LINE_KEY, "qtrs", "uom")
+        .agg(F.min("value").alias("value"), F.count("value").alias("facts"))
     )
     places = (
-        statement_lines(lines)
+        gathered(statement_lines(lines), "adsh", skewed)
         .groupBy(*LINE_KEY, "stmt")
         .agg(F.min(F.struct("report", "line")).alias("place"), F.count("*").alias("lines"))
     )

@@ -12,14 +12,15 @@ from finpanel.functions.companies import industry_group
 from finpanel.functions.dates import quarter_label
 from finpanel.operators.calendars import forward_fill
 from finpanel.operators.joins import join_null_safe
-from finpanel.operators.ordered import has_hot_group, with_earlier_rows
+from finpanel.operators.ordered import gathered, has_hot_group, with_earlier_rows
 from finpanel.operators.sets import stack
 from finpanel.schemas import BALANCE_MEASURES, CASH_FLOW_MEASURES, INCOME_MEASURES, MEASURES
 
 REPORT_SPAN = (dt.date(2010, 1, 1), dt.date(2024, 12, 31))
 
-# With the company, these identify the filing that three statements must share.
-_FILING = ("adsh", "name", "fy", "fp", "date", "filed", "ddate")
+# Three statements belong together if they agree in all of these; the labels may be missing.
+_FILING = ("cik", "adsh", "date", "filed", "ddate")
+_LABELS = ("name", "fy", "fp")
 _FILING_ORDER = ("date", "filed", "adsh", "name", "fp", "ddate")
 
 
@@ -68,22 +69,21 @@ def merge_statements(
     if skewed is None:
         skewed = has_hot_group(merged_rows_per_filing(statements), ["cik"], "sum(merged_rows)")
 
-    def distinct_reports(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        reports = rows.where(F.col("date").between(*span)).selectExpr("cik", *_FILING, *columns)
-        return (reports if skewed else reports.repartition("cik")).distinct()
-
-    classes = filings.select("adsh", "afs", "sic")
-    balance = distinct_reports(
-        statements["BS"].join(classes, "adsh", "left"), [*BALANCE_MEASURES, "afs", "sic"]
-    )
-    income = distinct_reports(statements["IS"], INCOME_MEASURES)
-    income = year_to_date_to_quarters(income, INCOME_MEASURES, skewed=skewed)
-    cash = distinct_reports(statements["CF"], CASH_FLOW_MEASURES)
-    if quarterly_cash_flows:
-        cash = year_to_date_to_quarters(cash, CASH_FLOW_MEASURES, skewed=skewed)
-
-    merged = join_null_safe(balance, income, ["cik"], nullable=_FILING)
-    merged = join_null_safe(merged, cash, ["cik"], nullable=_FILING)
+    def reports(rows: DataFrame, columns: Sequence[str], quarterly: bool) -> DataFrame:
+        kept = rows.where(F.col("date").between(*span)).selectExpr(*_FILING, *_LABELS, *columns)
+        kept = gathered(kept, "cik", skewed)
+        if quarterly:
+            return year_to_date_to_quarters(kept.distinct(), columns, skewed=skewed)
+        # A few repeats may multiply in the joins and be dropped afterwards, but not masses of them.
+        return kept.distinct() if skewed else kept
+
+    classified = statements["BS"].join(filings.select("adsh", "afs", "sic"), "adsh", "left")
+    balance = reports(classified, [*BALANCE_MEASURES, "afs", "sic"], quarterly=False)
+    income = reports(statements["IS"], INCOME_MEASURES, quarterly=True)
+    cash = reports(statements["CF"], CASH_FLOW_MEASURES, quarterly_cash_flows)
+
+    merged = join_null_safe(balance, income, _FILING, nullable=_LABELS)
+    merged = join_null_safe(merged, cash, _FILING, nullable=_LABELS)
     derived = {"quarter": quarter_label("date"), "year": F.year("date"), "sic_2d": industry_group()}
     return (
         merged.withColumns(derived)

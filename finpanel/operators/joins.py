@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 100_000
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], nullable: Sequence[str], how: str = "inner"
@@ -20,6 +22,11 @@ def join_null_safe(
     return joined.drop(*aliases.values())
 
 
+def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
+    """Mark narrow rows for broadcasting if their ``count`` allows it, else leave them to a shuffle."""
+    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from finpanel.functions.companies import size_flags
 from finpanel.functions.dates import quarter_label
 from finpanel.functions.sql import first_of, quoted
-from finpanel.operators.ordered import has_hot_group, with_earlier_rows
+from finpanel.operators.ordered import gathered, has_hot_group, with_earlier_rows
 from finpanel.scenarios import HORIZONS
 from finpanel.schemas import SHARE_KEY
 
@@ -55,10 +55,8 @@ def cap_series(matrix: DataFrame, *, skewed: bool | None = None) -> DataFrame:
     """
     if skewed is None:
         skewed = has_hot_group(matrix, ["cik"], f"count(cik) * {len(cap_columns(matrix))}")
-    shares = matrix.dropna(subset=list(SHARE_KEY))
-    if not skewed:
-        # Moving the matrix rows is far cheaper than moving one row per cell.
-        shares = shares.repartition("cik")
+    # Moving the matrix rows is far cheaper than moving one row per cell.
+    shares = gathered(matrix.dropna(subset=list(SHARE_KEY)), "cik", skewed)
     caps = unpivot_caps(shares).select(
         *SHARE_KEY, "date", quarter_label("date").alias("quarter"), "market_cap"
     )

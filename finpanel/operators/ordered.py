@@ -33,6 +33,11 @@ def has_hot_group(rows: DataFrame, keys: Sequence[str], size: str = "count(*)")
     return (largest or 0) > group_limit(rows.sparkSession)
 
 
+def gathered(rows: DataFrame, key: str, skewed: bool) -> DataFrame:
+    """Partition by ``key`` unless a group is hot, so that later steps within it need no shuffle."""
+    return rows if skewed else rows.repartition(key)
+
+
 def number_rows(
     rows: DataFrame,
     keys: Sequence[str],

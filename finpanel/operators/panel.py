@@ -43,7 +43,7 @@ class HistoryRule:
     open_quarters: Sequence[str] = ("2024-Q1", "2024-Q2")
     min_rows: int = 12
 
-    def apply(self, rows: DataFrame, weight: str = "1") -> DataFrame:
+    def apply(self, rows: DataFrame, weight: str) -> DataFrame:
         """Keep the rows that pass, where each stands for ``weight`` panel rows."""
         total = F.expr(f"sum({weight})")
         is_open = F.col("quarter").isin(*self.open_quarters)
@@ -71,11 +71,13 @@ def assemble_panel(
     """
     skewed = _has_hot_company(statements, cap_matrix)
     financials = merge_statements(statements, filings, skewed=skewed)
-    caps = cap_series(cap_matrix, skewed=skewed).drop("date")
+    series = cap_series(cap_matrix, skewed=skewed).drop("date")
+    # Repeated caps count towards the rule, but would only give repeated panel rows.
+    caps = series.groupBy(*series.columns).agg(F.count("*").alias("copies"))
     if skewed:
         rows = _filter_then_join(materialize(financials), materialize(caps), rule)
     else:
-        rows = rule.apply(financials.join(caps, ["cik", "quarter"])).distinct()
+        rows = rule.apply(financials.join(caps, ["cik", "quarter"]), weight="copies")
     # The economic series hold one row per month, under two hundred in all.
     months = F.broadcast(monthly_macro(macro_responses))
     return (
@@ -97,9 +99,9 @@ def _filter_then_join(financials: DataFrame, caps: DataFrame, rule: HistoryRule)
     """Apply the rule to row counts per quarter, so only rows of the result are ever paired."""
     quarter = ["cik", "quarter"]
     reports = financials.groupBy(*quarter, "year").agg(F.count("*").alias("reports"))
-    listings = caps.groupBy(*quarter).agg(F.count("*").alias("listings"))
+    listings = caps.groupBy(*quarter).agg(F.sum("copies").alias("listings"))
     kept = rule.apply(reports.join(listings, quarter), weight="double(reports) * listings")
-    kept_caps = caps.distinct().join(kept.hint("rebalance"), quarter, "left_semi")
+    kept_caps = caps.join(kept.hint("rebalance"), quarter, "left_semi")
     return join_summary(financials, kept_caps, quarter)
 
 

@@ -18,6 +18,7 @@ from finpanel.operators.splits import (
     with_stratified_folds,
 )
 from finpanel.plans import inputs, samples
+from finpanel.plans.registry import job
 from finpanel.scenarios import SCENARIO_COLUMNS, SCENARIO_SCHEMA, SCENARIOS, Scenario, scenario_of
 from finpanel.schemas import NUMERIC_FEATURES, PANEL_KEY
 from finpanel.session import run_together, small_frame
@@ -28,11 +29,13 @@ def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return samples.tabular_samples(spark, data_dir, Scenario()).where("side = 'train'")
 
 
+@job
 def forward_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every panel row by the growth that follows it, under all scenarios."""
     return labels.labels_by_horizon(inputs.panel(spark, data_dir))
 
 
+@job
 def ticker_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign whole tickers to training or test, so that no share is on both sides."""
     sizes = inputs.panel(spark, data_dir).groupBy("ticker").agg(F.count("*").alias("panel_rows"))
@@ -42,6 +45,7 @@ def ticker_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return tickers.withColumns(dict(zip(shares, sides)))
 
 
+@job
 def fit_preprocessor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, approximate: bool = False
 ) -> DataFrame:
@@ -54,12 +58,14 @@ def fit_preprocessor(
     return preprocessor.layout(spark)
 
 
+@job
 def fit_scaler_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the training medians and quartiles from sketches, in two passes at any size."""
     scales = sketch_scales(_training_rows(spark, data_dir), NUMERIC_FEATURES)
     return small_frame(spark, [(*each, each.scale) for each in scales], SCALE_SCHEMA)
 
 
+@job
 def prepare_training_data(
     spark: SparkSession,
     data_dir: str,
@@ -80,12 +86,14 @@ def prepare_training_data(
     return write_table(reloaded.transform(rows), f"{out}/samples", ["side"])
 
 
+@job
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign the training samples to five and to three folds that keep the class shares."""
     rows = samples.tabular_samples(spark, data_dir, Scenario(), features=())
     return with_stratified_folds(rows.where("side = 'train'").drop("side"))
 
 
+@job
 def sequence_windows(
     spark: SparkSession,
     data_dir: str,
@@ -108,12 +116,14 @@ def sequence_windows(
     return windows.where("label IS NOT NULL")
 
 
+@job
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the positive rate and class weights of the training windows of all 36 scenarios."""
     outcomes = samples.split_panel(spark, data_dir, SEQUENCE_TEST_SHARE, features=())
     return class_balance(outcomes.where("side = 'train'"))
 
 
+@job
 def future_size_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each ticker-month by whether its cap is, or will be, above the training median."""
     return samples.size_labels(inputs.monthly_caps(spark, data_dir))
@@ -125,11 +135,13 @@ def _momentum_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.confusion_counts(predictions, SCENARIO_COLUMNS, scenarios)
 
 
+@job
 def screen_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well past growth predicts future growth: the baseline to beat."""
     return metrics.with_scores(_momentum_counts(spark, data_dir))
 
 
+@job
 def screen_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the past-growth baseline's precision, recall and F1 per class and on average."""
     return metrics.classification_report(_momentum_counts(spark, data_dir), SCENARIO_COLUMNS)

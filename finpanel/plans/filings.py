@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from finpanel.operators import as_filed
 from finpanel.operators.facts import FilingTables
 from finpanel.operators.sets import stack
+from finpanel.plans.registry import job
 from finpanel.sources.delimited import write_csv
 from finpanel.sources.fact_store import FactStore
 from finpanel.sources.filing_archives import SOURCES, consolidate, write_archives
@@ -25,6 +26,7 @@ _CONTROL_COLUMNS = {
 }
 
 
+@job
 def consolidate_archives(spark: SparkSession, archive_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge quarterly folders of tab-separated files into the four filing tables.
 
@@ -54,6 +56,7 @@ def consolidate_archives(spark: SparkSession, archive_dir: str, output_dir: str
     )
 
 
+@job
 def filing_archive_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the filing tables as quarterly text archives, then consolidate those archives."""
     landing = run_dir(spark, None)
@@ -61,6 +64,7 @@ def filing_archive_ingest(spark: SparkSession, data_dir: str, output_dir: str |
     return consolidate_archives(spark, landing, output_dir)
 
 
+@job
 def fact_store_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the facts of annual and quarterly reports, paired with their statement lines.
 
@@ -71,6 +75,7 @@ def fact_store_build(spark: SparkSession, data_dir: str, output_dir: str | None
     return store.read()
 
 
+@job
 def fact_store_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Backfill the fact store, add the newest archive, and confirm that nothing is left to add.
 
@@ -85,6 +90,7 @@ def fact_store_refresh(spark: SparkSession, data_dir: str, output_dir: str | Non
     return store.contents()
 
 
+@job
 def statement_lines_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Attach standard tag labels and filer data to statement lines.
 
@@ -95,48 +101,51 @@ def statement_lines_export(spark: SparkSession, data_dir: str, output_dir: str |
     return write_table(lines, f"{run_dir(spark, output_dir)}/statement_lines", ["stmt"])
 
 
-def _shown_facts(tables: FilingTables) -> DataFrame:
-    return as_filed.shown_facts(as_filed.labelled_lines(tables.lines, tables.tags), tables.facts)
-
-
+@job
 def frequent_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often each statement shows each tag, and mark those common enough for a column."""
-    return as_filed.tag_frequencies(_shown_facts(FilingTables.load(spark, data_dir)))
+    return as_filed.tag_frequencies(as_filed.shown_amounts(FilingTables.load(spark, data_dir)))
 
 
+@job
 def as_filed_balance_sheet(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pivot balance sheets as filed, merging synonymous tags.
 
     Returns the main items. ``as_filed_balance_sheets`` is written with all further common tags.
     """
     tables = FilingTables.load(spark, data_dir)
-    wide = as_filed.balance_sheets(_shown_facts(tables), tables.filings)
+    wide = as_filed.balance_sheets(as_filed.shown_amounts(tables), tables.filings)
     stored = write_table(wide, f"{run_dir(spark, output_dir)}/as_filed_balance_sheets")
     return stored.selectExpr(*as_filed.BALANCE_COLUMNS).distinct()
 
 
+@job
 def as_filed_income(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pivot income statements as filed, without sparse rows, and derive overhead cost."""
     tables = FilingTables.load(spark, data_dir)
-    return as_filed.income_periods(_shown_facts(tables), tables.filings).drop("adsh").distinct()
+    periods = as_filed.income_periods(as_filed.shown_amounts(tables), tables.filings)
+    return periods.drop("adsh").distinct()
 
 
+@job
 def first_reported_income(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each period's income figures as first reported, before any restatement."""
     tables = FilingTables.load(spark, data_dir)
-    return as_filed.first_reported(as_filed.income_periods(_shown_facts(tables), tables.filings))
+    return as_filed.first_reported(as_filed.income_periods(as_filed.shown_amounts(tables), tables.filings))
 
 
+@job
 def as_filed_equity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Extract equity and net income from the equity statements as filed.
 
     Writes ``as_filed_equity``.
     """
     tables = FilingTables.load(spark, data_dir)
-    equity = as_filed.equity_statements(_shown_facts(tables), tables.filings)
+    equity = as_filed.equity_statements(as_filed.shown_amounts(tables), tables.filings)
     return write_table(equity, f"{run_dir(spark, output_dir)}/as_filed_equity")
 
 
+@job
 def as_filed_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List revenues, cost of goods and gross profit in millions where all three are reported."""
     return as_filed.gross_margins(load(spark, data_dir, "filing_num"), load(spark, data_dir, "filing_sub"))

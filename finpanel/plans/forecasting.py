@@ -15,6 +15,7 @@ from finpanel.operators.ordered import number_rows
 from finpanel.operators.sets import stack
 from finpanel.operators.splits import EXPANDING_FOLDS, fold_boundaries, with_expanding_folds
 from finpanel.plans import inputs
+from finpanel.plans.registry import job
 from finpanel.storage import materialize, run_dir, write_table
 
 PREDICTORS = ("revenues", "gross_profit", "profit_loss")
@@ -32,16 +33,19 @@ def _regression_forecasts(folded: DataFrame, keys: Sequence[str]) -> DataFrame:
     return predict_least_squares(folded.where("is_test"), models, keys, PREDICTORS)
 
 
+@job
 def cross_section_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average the main income figures over all companies per report date."""
     return market_means(inputs.financials(spark, data_dir), [*PREDICTORS, TARGET])
 
 
+@job
 def expanding_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut every company's history into a chronological hold-out and five expanding folds."""
     return fold_boundaries(with_expanding_folds(_company_series(spark, data_dir)), ["cik"])
 
 
+@job
 def company_regression_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure, per company, how well a linear model predicts net income over expanding folds."""
     folded = with_expanding_folds(_company_series(spark, data_dir)).where("fold > 0")
@@ -50,6 +54,7 @@ def company_regression_backtest(spark: SparkSession, data_dir: str) -> DataFrame
     return errors.groupBy("cik", "series_rows").agg(F.avg("mse").alias("mse"), F.avg("mae").alias("mae"))
 
 
+@job
 def company_arima(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit ARIMA(1,1,1) to every company's net income and forecast the next quarter.
 
@@ -62,6 +67,7 @@ def company_arima(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return arima.summarize_fit(stored, ["cik"])
 
 
+@job
 def market_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare regression with ARIMA on market-wide net income, fold by fold."""
     # The market has one row per report date, so its series is short.

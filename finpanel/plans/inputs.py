@@ -35,8 +35,7 @@ def panel(spark: SparkSession, data_dir: str, statements: Mapping[str, DataFrame
 def prepared_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deduplicated, sign-corrected facts of periodic reports."""
     tables = FilingTables.load(spark, data_dir)
-    facts = report_facts(tables).where("value IS NOT NULL")
-    return prepare_facts(leading_pairs(facts, tables.lines))
+    return prepare_facts(leading_pairs(report_facts(tables), tables.lines, skewed=tables.has_hot_filing()))
 
 
 def tickers(spark: SparkSession, data_dir: str) -> DataFrame:

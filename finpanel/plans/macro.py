@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from finpanel.operators import macro
 from finpanel.plans.market import price_batch_ingest
+from finpanel.plans.registry import job
 from finpanel.scenarios import require_one_of
 from finpanel.sources.delimited import write_csv
 from finpanel.sources.payloads import explode_records, parse_macro_responses, unusable_responses
@@ -13,6 +14,7 @@ from finpanel.sources.tables import load
 from finpanel.storage import materialize, run_dir, write_table
 
 
+@job
 def macro_observations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse landed economic-series responses into dated observations.
 
@@ -23,6 +25,7 @@ def macro_observations(spark: SparkSession, data_dir: str, output_dir: str | Non
     return explode_records(parsed, "response_id", "series_id")
 
 
+@job
 def build_macro(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Align growth, interest, unemployment and inflation by month, with gaps filled forward.
 
@@ -32,6 +35,7 @@ def build_macro(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return write_table(months, f"{run_dir(spark, output_dir)}/macro")
 
 
+@job
 def macro_calendar(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Lay the unfilled series on a complete month-end calendar, to show their gaps.
 
@@ -42,11 +46,13 @@ def macro_calendar(spark: SparkSession, data_dir: str, output_dir: str | None =
     return calendar
 
 
+@job
 def macro_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average the filled monthly series by calendar quarter."""
     return macro.quarterly_means(macro.filled_months(load(spark, data_dir, "macro_responses")))
 
 
+@job
 def ingest_downloads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, task: str = "macro"
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from finpanel.operators import prices, valuation
 from finpanel.operators.sets import stack
 from finpanel.plans import inputs
+from finpanel.plans.registry import job
 from finpanel.schemas import TABLE_SCHEMAS
 from finpanel.session import run_together
 from finpanel.sources import price_files
@@ -17,7 +18,7 @@ from finpanel.sources.delimited import read_csv, write_csv
 from finpanel.sources.payloads import parse_cap_histories, unusable_responses
 from finpanel.sources.price_store import merge_batches, price_table
 from finpanel.sources.tables import load
-from finpanel.storage import materialize, run_dir, write_table
+from finpanel.storage import clustered, materialize, run_dir, write_table
 
 
 def _landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +29,7 @@ def _cap_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_cap_histories(load(spark, data_dir, "market_downloads"))
 
 
+@job
 def price_batch_ingest(
     spark: SparkSession,
     data_dir: str,
@@ -49,6 +51,7 @@ def price_batch_ingest(
     return merge_batches(table, deliveries, inputs.tickers(spark, data_dir), reload=reload)
 
 
+@job
 def monthly_price_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compute each ticker's monthly close, volume and volatility of daily log returns.
 
@@ -58,6 +61,7 @@ def monthly_price_stats(spark: SparkSession, data_dir: str, output_dir: str | No
     return write_table(months, f"{run_dir(spark, output_dir)}/monthly_prices")
 
 
+@job
 def price_file_monthly_stats(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, file_dir: str | None = None
 ) -> DataFrame:
@@ -77,11 +81,13 @@ def price_file_monthly_stats(
     return stored
 
 
+@job
 def quarterly_price_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average the monthly price statistics by calendar quarter."""
     return prices.quarterly_statistics(prices.monthly_statistics(inputs.bars(spark, data_dir)))
 
 
+@job
 def combined_monthly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack the monthly statistics of the bars and of the price files."""
     lines = price_files.price_lines(_landed_files(spark, data_dir))
@@ -93,6 +99,7 @@ def combined_monthly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked.select("source", "download_id", "ticker", "month", *prices.MONTHLY_MEASURES)
 
 
+@job
 def ticker_coverage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tell for every listed ticker which market sources know it.
 
@@ -111,6 +118,7 @@ def ticker_coverage(spark: SparkSession, data_dir: str, output_dir: str | None =
     return coverage
 
 
+@job
 def share_info_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Extract market cap and shares outstanding from landed company responses.
 
@@ -120,11 +128,13 @@ def share_info_extract(spark: SparkSession, data_dir: str, output_dir: str | Non
     return write_table(valuation.flag_current(info), f"{run_dir(spark, output_dir)}/share_info")
 
 
+@job
 def share_count_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure whether share counts are stable enough to value a whole price history."""
     return valuation.share_count_spread(materialize(inputs.share_info(spark, data_dir)))
 
 
+@job
 def monthly_market_cap(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate monthly market caps from daily closes and the current share count.
 
@@ -133,11 +143,13 @@ def monthly_market_cap(spark: SparkSession, data_dir: str, output_dir: str | Non
     return write_table(inputs.monthly_caps(spark, data_dir), f"{run_dir(spark, output_dir)}/monthly_caps")
 
 
+@job
 def quarterly_cap_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average the estimated monthly market caps by calendar quarter."""
     return valuation.quarterly_caps(inputs.monthly_caps(spark, data_dir))
 
 
+@job
 def quarter_end_snapshot(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, per_ticker: bool = False
 ) -> DataFrame:
@@ -151,10 +163,11 @@ def quarter_end_snapshot(
     )
     stored = write_table(values, f"{out}/quarter_end_caps")
     if per_ticker:
-        write_csv(stored, f"{out}/quarter_end_caps_by_ticker", partition_by=["ticker"])
+        write_csv(clustered(stored, ["ticker"]), f"{out}/quarter_end_caps_by_ticker", partition_by=["ticker"])
     return stored
 
 
+@job
 def cap_history_daily(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Lay paged market-cap responses on a complete daily calendar per ticker.
 
@@ -165,6 +178,7 @@ def cap_history_daily(spark: SparkSession, data_dir: str, output_dir: str | None
     return valuation.daily_calendar(valuation.delivered_caps(pages))
 
 
+@job
 def monthly_cap_average(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Average the delivered daily market caps by month, keeping empty months.
 

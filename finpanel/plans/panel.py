@@ -16,6 +16,7 @@ from finpanel.operators.panel import newest_figures, with_prices, with_season
 from finpanel.operators.prices import monthly_statistics, quarterly_statistics
 from finpanel.operators.selection import ordered_slices
 from finpanel.plans import inputs
+from finpanel.plans.registry import job
 from finpanel.scenarios import HORIZONS, SCENARIOS, scenario_of
 from finpanel.schemas import PANEL_KEY, SERVING_SCHEMA, TABLE_SCHEMAS
 from finpanel.session import run_together
@@ -29,6 +30,7 @@ from finpanel.standardize.statements import KINDS, StatementKind, exported_rows,
 from finpanel.storage import exists, is_complete, materialize, run_dir, write_table
 
 
+@job
 def build_financials(
     spark: SparkSession,
     data_dir: str,
@@ -57,6 +59,7 @@ def build_financials(
     return stored
 
 
+@job
 def build_market_cap(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the market-cap matrix into a quarterly series with growth and size flags.
 
@@ -66,6 +69,7 @@ def build_market_cap(spark: SparkSession, data_dir: str, output_dir: str | None
     return write_table(series, f"{run_dir(spark, output_dir)}/market_caps")
 
 
+@job
 def build_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the modelling panel from the ready statements, economic series and market caps.
 
@@ -74,6 +78,7 @@ def build_panel(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return write_table(inputs.panel(spark, data_dir), f"{run_dir(spark, output_dir)}/panel")
 
 
+@job
 def build_panel_with_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add quarterly close, volume and volatility to the panel rows that have prices.
 
@@ -84,6 +89,7 @@ def build_panel_with_prices(spark: SparkSession, data_dir: str, output_dir: str
     return write_table(priced, f"{run_dir(spark, output_dir)}/panel_with_prices")
 
 
+@job
 def filings_to_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the panel from raw filing facts instead of ready statements.
 
@@ -109,6 +115,7 @@ def filings_to_panel(spark: SparkSession, data_dir: str, output_dir: str | None
     return write_table(inputs.panel(spark, data_dir, dict(zip(KINDS, statements))), f"{out}/filings_panel")
 
 
+@job
 def publish_serving_table(
     spark: SparkSession,
     data_dir: str,
@@ -130,6 +137,7 @@ def publish_serving_table(
     return spark.table(table)
 
 
+@job
 def growth_screen(
     spark: SparkSession,
     data_dir: str,
@@ -144,6 +152,7 @@ def growth_screen(
     return rows.select(*PANEL_KEY, "name", "quarter", "market_cap", HORIZONS[horizon].growth)
 
 
+@job
 def label_grid_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the growth screen for all twelve scenarios in one pass.
 
@@ -158,11 +167,13 @@ def label_grid_export(spark: SparkSession, data_dir: str, output_dir: str | None
     return rows.drop("scenario")
 
 
+@job
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every ticker's newest name, market cap and key figures."""
     return newest_figures(inputs.panel(spark, data_dir))
 
 
+@job
 def company_ticker_list(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the company and ticker pairs that have market caps, as input to price downloads.
 
@@ -173,6 +184,7 @@ def company_ticker_list(spark: SparkSession, data_dir: str, output_dir: str | No
     return pairs
 
 
+@job
 def market_cap_slices(
     spark: SparkSession, data_dir: str, *, ends: int = 5, offset: int = 1042, length: int = 10
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from finpanel.operators import profiling
 from finpanel.operators.correlation import pairwise_correlations
 from finpanel.operators.sets import stack
 from finpanel.plans import inputs
+from finpanel.plans.registry import job
 from finpanel.schemas import MACRO_COLUMNS, MEASURES
 from finpanel.sources.tables import STATEMENT_TABLES, load
 from finpanel.storage import materialize
@@ -24,6 +25,7 @@ def _panel_columns(spark: SparkSession, data_dir: str, columns: Sequence[str]) -
     return materialize(inputs.panel(spark, data_dir).selectExpr(*columns))
 
 
+@job
 def table_census(spark: SparkSession, data_dir: str, *, tables: Sequence[str] = LARGE_TABLES) -> DataFrame:
     """Count rows, repeats, gaps and distinct companies, filings and tags of the source tables."""
     identifiers = {"companies": "cik", "filings": "adsh", "tags": "tag"}
@@ -35,22 +37,26 @@ def table_census(spark: SparkSession, data_dir: str, *, tables: Sequence[str] =
     return stack(map(counted, tables))
 
 
+@job
 def approx_tag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch for every tag how many filings use it and how its dollar values are spread."""
     return profiling.tag_profile(load(spark, data_dir, "filing_num"))
 
 
+@job
 def panel_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing values of each panel column, worst first."""
     return profiling.null_profile(inputs.panel(spark, data_dir).drop("row_no"))
 
 
+@job
 def panel_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the panel's numeric and text columns with exact statistics."""
     rows = _panel_columns(spark, data_dir, NUMERIC_COLUMNS + TEXT_COLUMNS)
     return profiling.describe(rows, NUMERIC_COLUMNS, TEXT_COLUMNS)
 
 
+@job
 def panel_correlations(
     spark: SparkSession, data_dir: str, *, features: Sequence[str] = NUMERIC_COLUMNS
 ) -> DataFrame:
@@ -58,6 +64,7 @@ def panel_correlations(
     return pairwise_correlations(inputs.panel(spark, data_dir), features)
 
 
+@job
 def panel_box_stats(
     spark: SparkSession, data_dir: str, *, features: Sequence[str] = MAIN_FEATURES
 ) -> DataFrame:
@@ -65,6 +72,7 @@ def panel_box_stats(
     return profiling.box_statistics(_panel_columns(spark, data_dir, features), features)
 
 
+@job
 def panel_histograms(
     spark: SparkSession, data_dir: str, *, features: Sequence[str] = MAIN_FEATURES, bins: int = 10
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from finpanel.models.preprocessor import Preprocessor
+from finpanel.models.shards import with_targets
 from finpanel.operators import metrics
 from finpanel.operators.labels import above_median_labels, forward_label, with_outcomes
 from finpanel.operators.panel import with_season
@@ -70,6 +71,11 @@ def histories(
     return Prepared(with_history(rows, length), preprocessor)
 
 
+def windows(rows: DataFrame, targets: Sequence[str]) -> DataFrame:
+    """The histories that have any of the SQL ``targets``, materialized for training."""
+    return materialize(with_targets(rows, targets).select(*PANEL_KEY, "side", "history", "targets"))
+
+
 def size_labels(monthly_caps: DataFrame) -> DataFrame:
     """Ticker-months with their side, labelled by their size now and in one to three years."""
     months = materialize(monthly_caps.select("ticker", "month_end", "avg_cap"))

@@ -11,6 +11,7 @@ from finpanel.functions.dates import fiscal_period
 from finpanel.operators.selection import record_holders
 from finpanel.operators.sets import stack
 from finpanel.plans import inputs
+from finpanel.plans.registry import job
 from finpanel.schemas import NET_MEASURES, OPERATING_MEASURES
 from finpanel.session import run_together
 from finpanel.sources.bundles import save_bundle
@@ -44,36 +45,43 @@ def _bundled(kind: StatementKind, spark: SparkSession, data_dir: str, output_dir
     return save_bundle(kind, _standardized(kind, spark, data_dir), path).results
 
 
+@job
 def prepare_statement_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one dollar value per statement, duration and tag, and correct wrong signs."""
     return inputs.prepared_facts(spark, data_dir)
 
 
+@job
 def balance_sheet_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the fifteen balance-sheet items of each filing."""
     return _items(BALANCE_SHEET, spark, data_dir).selectExpr("adsh", *BALANCE_SHEET.measures)
 
 
+@job
 def income_operating_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the income items from revenues down to operating income."""
     return _items(INCOME_STATEMENT, spark, data_dir).selectExpr("adsh", "qtrs", *OPERATING_MEASURES)
 
 
+@job
 def income_net_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the income items from pre-tax income down to net income."""
     return _items(INCOME_STATEMENT, spark, data_dir).selectExpr("adsh", "qtrs", *NET_MEASURES)
 
 
+@job
 def cash_flow_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the three activities' cash flows, the exchange effect and the change in cash."""
     return _items(CASH_FLOW, spark, data_dir).selectExpr("adsh", "qtrs", *CASH_FLOW.measures)
 
 
+@job
 def cash_flow_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the cash-flow detail items, and give every duration its filing's closing cash."""
     return _items(CASH_FLOW, spark, data_dir).selectExpr("adsh", "qtrs", *CASH_FLOW.details)
 
 
+@job
 def standardize_balance_sheet(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn raw facts into comparable, graded balance sheets.
 
@@ -82,6 +90,7 @@ def standardize_balance_sheet(spark: SparkSession, data_dir: str, output_dir: st
     return _bundled(BALANCE_SHEET, spark, data_dir, output_dir)
 
 
+@job
 def standardize_income_statement(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -92,6 +101,7 @@ def standardize_income_statement(
     return _bundled(INCOME_STATEMENT, spark, data_dir, output_dir)
 
 
+@job
 def standardize_cash_flow(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn raw facts into comparable, graded cash-flow statements.
 
@@ -100,6 +110,7 @@ def standardize_cash_flow(spark: SparkSession, data_dir: str, output_dir: str |
     return _bundled(CASH_FLOW, spark, data_dir, output_dir)
 
 
+@job
 def cash_flow_extended(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fold cash-flow details into proceeds and payments, for companies with a long history.
 
@@ -109,31 +120,37 @@ def cash_flow_extended(spark: SparkSession, data_dir: str, output_dir: str | Non
     return write_table(folded, f"{run_dir(spark, output_dir)}/cash_flows_extended")
 
 
+@job
 def validate_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every ready statement against its accounting identities and grade the error."""
     return check_identities(load_statements(spark, data_dir), ["adsh", "report", "qtrs"])
 
 
+@job
 def validation_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the ready statements in each error class of each identity."""
     return summarize_checks(check_identities(load_statements(spark, data_dir)))
 
 
+@job
 def balance_rule_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for every filing which rule set which balance-sheet item."""
     return audit.rule_trace(BALANCE_SHEET, _items(BALANCE_SHEET, spark, data_dir))
 
 
+@job
 def balance_rule_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often each rule set each balance-sheet item."""
     return audit.rule_usage(BALANCE_SHEET, _items(BALANCE_SHEET, spark, data_dir))
 
 
+@job
 def balance_rules_per_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the balance sheets by how many correcting and deriving rules they needed."""
     return audit.rules_per_report(BALANCE_SHEET, _items(BALANCE_SHEET, spark, data_dir))
 
 
+@job
 def income_cash_rule_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Show for every income and cash-flow statement which rule set which item.
 
@@ -155,6 +172,7 @@ def income_cash_rule_audit(spark: SparkSession, data_dir: str, output_dir: str |
     return run_together(spark, [partial(write_report, report) for report in reports])[0]
 
 
+@job
 def record_holder_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the histories of the companies with a record figure, to spot faulty values."""
     statements = load_statements(spark, data_dir)

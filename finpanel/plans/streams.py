@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from finpanel.operators.facts import FilingTables
 from finpanel.operators.panel import newest_figures
 from finpanel.plans import inputs
+from finpanel.plans.registry import job
 from finpanel.sources.tables import load_stream
 from finpanel.storage import run_dir, write_table
 from finpanel.streaming.facts import start_fact_stream, streamed_facts
@@ -20,6 +21,7 @@ from finpanel.streaming.prices import start_price_stream, streamed_months
 from finpanel.streaming.requests import start_answer_stream, streamed_answers
 
 
+@job
 def stream_fact_store(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -36,6 +38,7 @@ def stream_fact_store(
     )
 
 
+@job
 def stream_monthly_prices(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -46,6 +49,7 @@ def stream_monthly_prices(
     return streamed_months(spark, root)
 
 
+@job
 def stream_info_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -12,14 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Results do not depend on any of these; they only make the jobs cheaper.
-RECOMMENDED_SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
+# Results depend on none of these settings; they only make the jobs cheaper.
+PLANNER_DEFAULTS = {
+    # Split the hot key of a join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Lets tables that are already partitioned by company join without another shuffle.
+    # Let tables that are partitioned by company or filing join without another shuffle.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
+}
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # The panel alone generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -31,7 +36,14 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
     builder = SparkSession.builder.appName("finpanel")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+
+
+def apply_planner_defaults(spark: SparkSession) -> None:
+    """Set the planner defaults in any session, except those that its owner has chosen."""
+    for key, value in PLANNER_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from finpanel.sources.tables import nan_to_null
-from finpanel.storage import clustered
 
 # RFC 4180 quoting, with white space and microseconds kept.
 _DIALECT = {
@@ -29,7 +28,7 @@ def write_csv(
     mode: str = "overwrite",
 ) -> None:
     """Write ``rows`` as a folder of headed text files, one subfolder per ``partition_by`` value."""
-    writer = clustered(rows, partition_by).write.partitionBy(*partition_by).options(**_DIALECT)
+    writer = rows.write.partitionBy(*partition_by).options(**_DIALECT)
     writer.csv(path, mode=mode, sep=sep, timestampFormat=_TIMESTAMP_FORMAT)
 
 

@@ -18,7 +18,7 @@ from finpanel.schemas import TABLE_SCHEMAS
 from finpanel.session import run_together, small_frame
 from finpanel.sources.delimited import read_csv, write_csv
 from finpanel.sources.tables import load
-from finpanel.storage import is_complete, matching_paths, write_table
+from finpanel.storage import clustered, is_complete, matching_paths, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -28,7 +28,7 @@ SOURCES = ("sub", "num", "pre", "tag")
 def write_archives(tables: Mapping[str, DataFrame], root: str) -> None:
     """Add tables, keyed by source name, to the quarterly folders under ``root``."""
     for source, rows in tables.items():
-        named = rows.withColumn("table", F.lit(source))
+        named = clustered(rows, ["archive"]).withColumn("table", F.lit(source))
         write_csv(named, root, sep="\t", partition_by=["archive", "table"], mode="append")
 
 

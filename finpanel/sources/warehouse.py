@@ -5,8 +5,7 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 logger = logging.getLogger(__name__)
@@ -41,12 +40,11 @@ def load_table(
     if misfits:
         raise ValueError(f"These columns do not fit the schema of {table}: {', '.join(sorted(misfits))}")
 
-    written = Observation()
     mode = "overwrite" if replace else "append"
-    writer = rows.selectExpr(*expected).observe(written, F.count("*").alias("rows")).write
+    writer = rows.selectExpr(*expected).write
     if path:
         writer = writer.option("path", path)
     writer.saveAsTable(table, format="parquet", mode=mode)
-    report = LoadReport(table, mode, written.get["rows"], len(expected))
+    report = LoadReport(table, mode, rows.count(), len(expected))
     logger.info("Loaded %s", report)
     return report

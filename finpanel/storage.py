@@ -45,7 +45,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as read back."""
-    clustered(rows, partition_by).write.partitionBy(*partition_by).parquet(path, mode="overwrite")
+    rows.write.partitionBy(*partition_by).parquet(path, mode="overwrite")
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.selectExpr(*map(quoted, rows.columns))
 
@@ -59,8 +59,8 @@ def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Bring each output folder's rows together; adaptive execution splits the large ones again."""
-    return rows.hint("rebalance", *columns) if columns else rows
+    """Before writing many folders, bring the rows of each together; large ones are split again."""
+    return rows.hint("rebalance", *columns)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:

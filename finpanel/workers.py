@@ -31,4 +31,9 @@ def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def sigmoid(values: np.ndarray) -> np.ndarray:
+    """The logistic function, free of overflow."""
+    return 0.5 + 0.5 * np.tanh(0.5 * values)
+
+
 ship_with_tasks(__name__)
