@@ -1,3 +1 @@
 """Company fundamentals and market data on Spark: from raw filings to growth predictions."""
-
-__version__ = "0.1.0"

@@ -18,10 +18,6 @@ def size_flags(market_cap: str = "market_cap") -> dict[str, Column]:
     }
 
 
-def industry_group(sic: str = "sic", *, padded: bool = False) -> Column:
-    """The first two digits of the industry code, or ``na``.
-
-    With ``padded``, three-digit codes get their leading zero first, so 100 falls in ``01``.
-    """
-    digits = F.col(sic).cast("string")
-    return F.coalesce(F.substring(F.lpad(digits, 4, "0") if padded else digits, 1, 2), F.lit("na"))
+def industry_group(sic: str = "sic") -> Column:
+    """The first two digits of the industry code, which is not padded, or ``na``."""
+    return F.coalesce(F.substring(F.col(sic).cast("string"), 1, 2), F.lit("na"))

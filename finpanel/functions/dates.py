@@ -54,8 +54,3 @@ def utc_date(text: Column) -> Column:
 def fiscal_period(fy: str = "fy", fp: str = "fp") -> Column:
     """The fiscal period as ``2019-Q2``, null if either part is."""
     return F.concat(F.col(fy).cast("string"), F.lit("-"), fp)
-
-
-def fiscal_quarter(fp: str = "fp") -> Column:
-    """The place of a fiscal period in its year: 1 to 3, and 4 for the annual report."""
-    return F.expr(f"CASE {fp} WHEN 'Q1' THEN 1 WHEN 'Q2' THEN 2 WHEN 'Q3' THEN 3 WHEN 'FY' THEN 4 END")

@@ -71,7 +71,7 @@ def _blocks(series: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 def fit_arima(series: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """``phi`` and ``theta`` of each series, whose rows are numbered by ``position``."""
     terms = F.arrow_udf(_error_terms, "array<double>")("points.level", "points.own")
-    sums = [F.expr(f"sum(terms[3 * i + {at}]) AS {name}") for at, name in enumerate(["now", "mixed", "before"])]
+    sums = ("sum(terms[3 * i]) AS now", "sum(terms[3 * i + 1]) AS mixed", "sum(terms[3 * i + 2]) AS before")
     phi = f"greatest(least(coalesce(try_divide(mixed, before), 0D), {MAX_PHI}D), -{MAX_PHI}D)"
     squared_error = "now - 2 * phi * mixed + phi * phi * before"
     return (
@@ -79,7 +79,7 @@ def fit_arima(series: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
         .select(*keys, terms.alias("terms"))
         .select("*", F.posexplode(F.lit(THETAS)).alias("i", "theta"))
         .groupBy(*keys, "theta")
-        .agg(*sums)
+        .agg(*map(F.expr, sums))
         .selectExpr("*", f"{phi} AS phi")
         .groupBy(*keys)
         .agg(F.expr(f"min(struct({squared_error}, abs(theta), theta, phi)) AS best"))
@@ -124,7 +124,8 @@ def forecast_ahead(training: DataFrame, future: DataFrame, keys: Sequence[str],
     The forecast never sees a future value: later residuals are taken as zero.
     """
     predictions = one_step_predictions(training, fit_arima(training, keys, value), keys, value)
-    ends = predictions.groupBy(*keys).agg(F.expr("max(struct(position, level, next_change, phi, theta)) AS last"))
+    last = F.expr("max(struct(position, level, next_change, phi, theta)) AS last")
+    ends = predictions.groupBy(*keys).agg(last)
     decay = "(1 - pow(last.phi, position - last.position)) / (1 - last.phi)"
     return join_summary(future, ends, keys).selectExpr(
         *future.columns, "last.phi", "last.theta", f"last.level + last.next_change * {decay} AS predicted"

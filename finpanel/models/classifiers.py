@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from finpanel.models.logistic import fit_logistic
 from finpanel.models.neighbors import nearest_neighbors
 from finpanel.models.shards import TrainingSet, with_targets
 from finpanel.models.spark_ml import fit_kernel_svm, fit_perceptron
+from finpanel.operators.sets import stack
 from finpanel.scenarios import require_one_of
 from finpanel.schemas import PANEL_KEY
 from finpanel.storage import read_json, write_json, write_table
@@ -72,7 +74,18 @@ def fit_classifiers(kind: str, training: TrainingSet, **settings) -> list[Classi
     """
     require_one_of("model type", kind, CLASSIFIERS)
     fitted = CLASSIFIERS[kind](training, **settings) if training.learnable() else {}
-    return [fitted.get(model, ConstantClassifier(int(each.mean))) for model, each in enumerate(training.targets)]
+    constants = [ConstantClassifier(int(target.mean)) for target in training.targets]
+    return [fitted.get(model, constant) for model, constant in enumerate(constants)]
+
+
+def predict_targets(models: Sequence[Classifier], rows: DataFrame) -> DataFrame:
+    """Each ``model``'s predictions for the rows that have its element of ``targets``, as ``label``."""
+
+    def predict(number: int, model: Classifier) -> DataFrame:
+        own = rows.selectExpr(*PANEL_KEY, f"{number} AS model", f"targets[{number}] AS label", "features")
+        return model.predict(own.where("label IS NOT NULL"))
+
+    return stack(predict(number, model) for number, model in enumerate(models))
 
 
 def labelled_set(samples: DataFrame) -> TrainingSet:

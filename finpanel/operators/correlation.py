@@ -44,7 +44,7 @@ def _batch_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         products = shifted.T @ shifted - sums * offsets.T
 
         a, b = np.triu_indices(len(medians), 1)
-        moments = np.stack([counts[a, b], means[a, b], means[b, a], spread[a, b], spread[b, a], products[a, b]])
+        moments = np.stack([counts, means, means.T, spread, spread.T, products])[:, a, b]
         imprecise = spread < _CANCELLATION * squares
         for pair in np.flatnonzero(imprecise[a, b] | imprecise[b, a]):
             moments[:, pair] = _pair_moments(values[:, [a[pair], b[pair]]])
@@ -56,7 +56,7 @@ def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     names = sorted(columns)
     vector = f"array({', '.join(f'double({quoted(name)})' for name in names)})"
     # A row of nulls changes no statistic, and gives an empty table its pairs too.
-    blank = rows.sparkSession.range(1, numPartitions=1).selectExpr(f"array_repeat(double(NULL), {len(names)})")
+    blank = rows.sparkSession.range(1).selectExpr(f"array_repeat(double(NULL), {len(names)})")
     vectors = rows.selectExpr(f"{vector} AS vector").union(blank)
     moments = materialize(vectors.mapInArrow(_batch_moments, f"a bigint, b bigint, {doubles(_MOMENTS)}"))
 

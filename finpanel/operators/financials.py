@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from finpanel.functions.dates import quarter_label
 from finpanel.operators.calendars import forward_fill
 from finpanel.operators.joins import join_null_safe
 from finpanel.operators.ordered import gathered, has_hot_group, with_earlier_rows
+from finpanel.operators.selection import best_per_key
 from finpanel.operators.sets import stack
 from finpanel.schemas import BALANCE_MEASURES, CASH_FLOW_MEASURES, INCOME_MEASURES, MEASURES
 
@@ -23,6 +25,12 @@ _FILING = ("cik", "adsh", "date", "filed", "ddate")
 _LABELS = ("name", "fy", "fp")
 _FILING_ORDER = ("date", "filed", "adsh", "name", "fp", "ddate")
 
+ANNUAL_FIGURES = {
+    "IS": ("revenues", "gross_profit", "operating_income", "net_income"),
+    "BS": ("assets", "equity"),
+    "CF": ("operating_total", "financing_total", "investing_total"),
+}
+
 
 def year_to_date_to_quarters(
     statements: DataFrame, measures: Sequence[str], *, skewed: bool | None = None
@@ -92,6 +100,21 @@ def merge_statements(
     )
 
 
+def annual_figures(statements: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per company and fiscal year, from the first page of the annual report filed last."""
+
+    def pages(code: str, condition: str, *columns: str) -> DataFrame:
+        kept = statements[code].where(condition)
+        return kept.selectExpr("cik", "adsh", "-report AS earliness", *columns, *ANNUAL_FIGURES[code])
+
+    whole_year = "fp = 'FY' AND qtrs = 4"
+    income = pages("IS", f"{whole_year} AND fy IS NOT NULL", "fy", "filed", "date", "name")
+    years = best_per_key(income, ["cik", "fy"], ["filed", "adsh", "earliness"])
+    for other in (pages("BS", "true"), pages("CF", whole_year)):
+        years = years.join(best_per_key(other, ["cik", "adsh"], ["earliness"]), ["cik", "adsh"], "left")
+    return years.select("cik", "fy", "name", "adsh", "date", *chain(*ANNUAL_FIGURES.values()))
+
+
 def market_means(financials: DataFrame, measures: Sequence[str]) -> DataFrame:
     """The mean of each measure over all companies per report date, filled forward."""
     means = [F.avg(name).alias(name) for name in measures]

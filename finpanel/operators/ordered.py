@@ -18,6 +18,8 @@ from finpanel.storage import materialize
 GROUP_LIMIT_SETTING = "spark.finpanel.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 100_000
 
+_BLOCK_ROWS = 4096
+
 WindowColumns = Callable[[WindowSpec], dict[str, Column]]
 
 
@@ -124,7 +126,7 @@ def with_neighbours(
     keys is not shuffled again.
     """
     block = Window.partitionBy(*keys, "_block").orderBy(position)
-    width = max(group_limit(rows.sparkSession), before, after)
+    width = max(min(group_limit(rows.sparkSession), _BLOCK_ROWS), before, after)
     return (
         in_blocks(rows, position, width, before=before, after=after)
         .withColumns(columns(block))

@@ -133,7 +133,7 @@ def _cut_points(inside: DataFrame, intervals: Sequence[_Interval]) -> dict[int,
     cuts = {}
     for number, sketch in sketches.collect():
         interval = intervals[number]
-        slices = [rank * _SLICES // interval.size for rank in interval.ranks]
+        slices = [(rank - interval.below) * _SLICES // interval.size for rank in interval.ranks]
         edges = [max(at - 1, 0) for at in slices] + [min(at + 2, _SLICES) for at in slices]
         cuts[number] = sorted({sketch[edge] for edge in edges})
     return cuts

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from finpanel.operators.sets import stack
 from finpanel.plans.registry import job
 from finpanel.sources.delimited import write_csv
 from finpanel.sources.fact_store import FactStore
-from finpanel.sources.filing_archives import SOURCES, consolidate, write_archives
+from finpanel.sources.filing_archives import consolidate
 from finpanel.sources.tables import load
 from finpanel.storage import run_dir, write_table
 
@@ -56,14 +54,6 @@ def consolidate_archives(spark: SparkSession, archive_dir: str, output_dir: str
     )
 
 
-@job
-def filing_archive_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Land the filing tables as quarterly text archives, then consolidate those archives."""
-    landing = run_dir(spark, None)
-    write_archives({source: load(spark, data_dir, f"filing_{source}") for source in SOURCES}, landing)
-    return consolidate_archives(spark, landing, output_dir)
-
-
 @job
 def fact_store_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the facts of annual and quarterly reports, paired with their statement lines.
@@ -76,17 +66,12 @@ def fact_store_build(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 @job
-def fact_store_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Backfill the fact store, add the newest archive, and confirm that nothing is left to add.
-
-    Returns what the store holds per statement and archive, and the run that stored it.
-    """
+def update_fact_store(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, keep_unjoined: bool = True
+) -> DataFrame:
+    """Add newly arrived archives to ``fact_store``, and list its contents per statement and archive."""
     store = FactStore(spark, f"{run_dir(spark, output_dir)}/fact_store")
-    tables = FilingTables.load(spark, data_dir)
-    (newest,) = tables.filings.select(F.max("archive")).collect()[0]
-    history = replace(tables, filings=tables.filings.where(F.col("archive") != F.lit(newest)))
-    for offered in (history, tables, tables):
-        store.refresh(offered, keep_unjoined=False)
+    store.refresh(FilingTables.load(spark, data_dir), keep_unjoined=keep_unjoined)
     return store.contents()
 
 

@@ -54,6 +54,15 @@ def company_regression_backtest(spark: SparkSession, data_dir: str) -> DataFrame
     return errors.groupBy("cik", "series_rows").agg(F.avg("mse").alias("mse"), F.avg("mae").alias("mae"))
 
 
+@job
+def company_regression_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict each company's whole net income series with the linear model of its last fold."""
+    last_fold = with_expanding_folds(_company_series(spark, data_dir)).where(F.col("fold") == EXPANDING_FOLDS)
+    models = fit_least_squares(last_fold.where("NOT is_test"), ["cik"], PREDICTORS, TARGET)
+    predictions = predict_least_squares(last_fold, models, ["cik"], PREDICTORS)
+    return predictions.select("cik", "position", "date", "is_test", TARGET, "predicted")
+
+
 @job
 def company_arima(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit ARIMA(1,1,1) to every company's net income and forecast the next quarter.

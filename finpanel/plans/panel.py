@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,10 @@ from pyspark.sql import functions as F
 
 from finpanel.operators.facts import FilingTables
 from finpanel.operators.financials import merge_statements
+from finpanel.operators.joins import join_summary
 from finpanel.operators.labels import qualifying_rows, realized_label
 from finpanel.operators.market_caps import cap_series, listed_shares, unpivot_caps
+from finpanel.operators.ordered import number_rows
 from finpanel.operators.panel import newest_figures, with_prices, with_season
 from finpanel.operators.prices import monthly_statistics, quarterly_statistics
 from finpanel.operators.selection import ordered_slices
@@ -173,6 +176,19 @@ def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return newest_figures(inputs.panel(spark, data_dir))
 
 
+@job
+def ticker_history(spark: SparkSession, data_dir: str, *, tickers: Sequence[str] | None = None) -> DataFrame:
+    """Give the serving rows of ``tickers``, or of all requested ones, with their ``position`` in time."""
+    panel = with_season(inputs.panel(spark, data_dir))
+    if tickers is None:
+        requested = load(spark, data_dir, "score_requests").select("ticker").distinct()
+        wanted = join_summary(panel, requested, ["ticker"], "left_semi")
+    else:
+        wanted = panel.where(F.col("ticker").isin(list(tickers)))
+    numbered = number_rows(materialize(wanted), ["ticker"], ["date", "cik", "row_no"], "position")
+    return conform(numbered, f"position bigint, {SERVING_SCHEMA}")
+
+
 @job
 def company_ticker_list(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the company and ticker pairs that have market caps, as input to price downloads.

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import NumericType
 
 from finpanel.operators import profiling
 from finpanel.operators.correlation import pairwise_correlations
@@ -12,8 +14,10 @@ from finpanel.operators.sets import stack
 from finpanel.plans import inputs
 from finpanel.plans.registry import job
 from finpanel.schemas import MACRO_COLUMNS, MEASURES
-from finpanel.sources.tables import STATEMENT_TABLES, load
-from finpanel.storage import materialize
+from finpanel.session import run_together
+from finpanel.sources.delimited import write_csv
+from finpanel.sources.tables import STATEMENT_TABLES, load, nan_to_null
+from finpanel.storage import materialize, run_dir
 
 LARGE_TABLES = ("filing_sub", "filing_num", "filing_pre", *STATEMENT_TABLES.values(), "price_bars")
 NUMERIC_COLUMNS = (*MEASURES, *MACRO_COLUMNS, "market_cap")
@@ -43,6 +47,27 @@ def approx_tag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.tag_profile(load(spark, data_dir, "filing_num"))
 
 
+@job
+def profile_table(spark: SparkSession, table_path: str, output_dir: str | None = None) -> DataFrame:
+    """Describe the numeric and text columns of any Parquet table, such as another job's output.
+
+    Writes its ``census``, ``nulls``, ``boxes`` and ``correlations`` as CSV under ``profile``.
+    """
+    rows = nan_to_null(spark.read.parquet(table_path))
+    numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+    text = [name for name, kind in rows.dtypes if kind == "string"]
+    reports = {
+        "census": profiling.census(rows, identifiers={}),
+        "nulls": profiling.null_profile(rows),
+        "boxes": profiling.box_statistics(rows, numeric),
+    }
+    if len(numeric) > 1:
+        reports["correlations"] = pairwise_correlations(rows, numeric)
+    out = f"{run_dir(spark, output_dir)}/profile"
+    run_together(spark, [partial(write_csv, report, f"{out}/{name}") for name, report in reports.items()])
+    return profiling.describe(rows, numeric, text)
+
+
 @job
 def panel_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing values of each panel column, worst first."""

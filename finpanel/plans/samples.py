@@ -15,7 +15,7 @@ from finpanel.operators.panel import with_season
 from finpanel.operators.sequences import with_history
 from finpanel.operators.splits import SEQUENCE_TEST_SHARE, TABULAR_TEST_SHARE, ticker_side
 from finpanel.plans import inputs
-from finpanel.scenarios import HORIZONS, Scenario
+from finpanel.scenarios import HORIZONS, SCENARIOS, Scenario
 from finpanel.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES, PANEL_KEY
 from finpanel.sources.delimited import write_csv
 from finpanel.storage import materialize, write_table
@@ -59,6 +59,13 @@ def vectorize(rows: DataFrame) -> Prepared:
     return Prepared(preprocessor.transform(rows), preprocessor)
 
 
+def vectorize_scenarios(panel: DataFrame) -> Prepared:
+    """Feature vectors of a split panel, with each scenario's forward label in ``targets``."""
+    preprocessor = Preprocessor().fit(panel.where("side = 'train'"))
+    rows = preprocessor.transform(with_targets(panel, map(forward_label, SCENARIOS)))
+    return Prepared(materialize(rows.select(*PANEL_KEY, "side", "features", "targets")), preprocessor)
+
+
 def histories(
     spark: SparkSession,
     data_dir: str,
@@ -83,8 +90,9 @@ def size_labels(monthly_caps: DataFrame) -> DataFrame:
 
 
 def publish_predictions(predictions: DataFrame, folder: str) -> DataFrame:
-    """Write classified samples, and the confusion counts and scores of their test side."""
+    """Write classified samples, and the scores and per-class report of their test side."""
     stored = write_table(predictions, f"{folder}/predictions")
-    scores = metrics.with_scores(metrics.confusion_counts(stored.where("side = 'test'")))
-    write_csv(scores, f"{folder}/test_scores")
+    counts = materialize(metrics.confusion_counts(stored.where("side = 'test'")))
+    write_csv(metrics.with_scores(counts), f"{folder}/test_scores")
+    write_csv(metrics.classification_report(counts), f"{folder}/test_report")
     return stored

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from finpanel.functions.dates import fiscal_period
+from finpanel.operators.financials import annual_figures
 from finpanel.operators.selection import record_holders
 from finpanel.operators.sets import stack
 from finpanel.plans import inputs
@@ -172,6 +174,13 @@ def income_cash_rule_audit(spark: SparkSession, data_dir: str, output_dir: str |
     return run_together(spark, [partial(write_report, report) for report in reports])[0]
 
 
+@job
+def annual_results(spark: SparkSession, data_dir: str, *, ciks: Sequence[int] | None = None) -> DataFrame:
+    """List the main figures of every fiscal year, to compare all companies or those in ``ciks``."""
+    years = annual_figures(load_statements(spark, data_dir))
+    return years if ciks is None else years.where(F.col("cik").isin(list(ciks)))
+
+
 @job
 def record_holder_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the histories of the companies with a record figure, to spot faulty values."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from finpanel.sources.tables import nan_to_null
@@ -32,6 +32,12 @@ def write_csv(
     writer.csv(path, mode=mode, sep=sep, timestampFormat=_TIMESTAMP_FORMAT)
 
 
+def read_header(spark: SparkSession, paths: str | list[str], sep: str = ",") -> tuple[str, ...]:
+    """The column names in the first line of one of the files; none if all are empty."""
+    first_line = spark.read.options(**_DIALECT).csv(paths, sep=sep, header=False).head()
+    return tuple(name or "" for name in first_line or ())
+
+
 def read_csv(
     spark: SparkSession,
     paths: str | list[str],
@@ -49,18 +55,12 @@ def read_csv(
     quotes, at the price of one task per file.
     """
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-
-    def reader() -> DataFrameReader:
-        return spark.read.options(**_DIALECT, sep=sep, multiLine=multi_line)
-
-    first_line = reader().option("header", False).csv(paths).head()
-    header = [name or "" for name in first_line] if first_line else declared.names
+    header = read_header(spark, paths if isinstance(paths, str) else paths[0], sep) or declared.names
     missing = set(declared.names) - set(header) - set(optional)
     if missing:
         raise ValueError(f"The files lack the columns {', '.join(sorted(missing))}")
-    layout = StructType(
-        [declared[name] if name in declared.names else StructField(name, StringType()) for name in header]
-    )
+    types = {field.name: field.dataType for field in declared}
+    layout = StructType([StructField(name, types.get(name, StringType())) for name in header])
     columns = [
         field.name
         if field.name in header
@@ -69,5 +69,6 @@ def read_csv(
     ]
     if path_column:
         columns.append(f"_metadata.file_path AS {path_column}")
-    rows = reader().schema(layout).csv(paths, enforceSchema=False, mode="FAILFAST")
+    reader = spark.read.schema(layout).options(**_DIALECT)
+    rows = reader.csv(paths, sep=sep, multiLine=multi_line, enforceSchema=False, mode="FAILFAST")
     return nan_to_null(rows.selectExpr(*columns))

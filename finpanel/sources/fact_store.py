@@ -30,10 +30,11 @@ from finpanel.operators.facts import (
     statement_lines,
     with_official_tag,
 )
+from finpanel.operators.joins import broadcast_if_small
 from finpanel.scenarios import require_one_of
 from finpanel.schemas import TABLE_SCHEMAS
 from finpanel.session import run_together
-from finpanel.storage import clustered, matching_paths, materialize, read_table, write_table
+from finpanel.storage import clustered, is_complete, matching_paths, materialize, read_table, write_table
 
 _UNJOINED_TABLES = {"filings": "filing_sub", "lines": "filing_pre", "facts": "filing_num"}
 
@@ -62,7 +63,8 @@ class FactStore:
         if not count:
             return 0
 
-        tables = replace(tables, filings=tables.filings.join(pending, "archive", "left_semi"))
+        arrived = tables.filings.join(broadcast_if_small(pending, count), "archive", "left_semi")
+        tables = replace(tables, filings=arrived)
         facts = report_facts(tables)
         writes = []
         if keep_unjoined:
@@ -87,7 +89,10 @@ class FactStore:
     ) -> DataFrame:
         """The ``filings``, ``lines`` or ``facts`` of the statements, not paired with each other."""
         require_one_of("part", part, _UNJOINED_TABLES)
-        schema = f"stmt string, {TABLE_SCHEMAS[_UNJOINED_TABLES[part]]}"
+        runs = range(1, self.finished_runs() + 1)
+        if not all(is_complete(self.spark, f"{self.root}/unjoined/{part}/run={run}") for run in runs):
+            raise FileNotFoundError(f"Some archives under {self.root} were stored without unjoined {part}")
+        schema = TABLE_SCHEMAS[_UNJOINED_TABLES[part]] + ("" if part == "lines" else ", stmt string")
         return _chosen(self._of_finished_runs(f"unjoined/{part}", schema), stmt, archives).drop("run")
 
     def contents(self) -> DataFrame:

@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from finpanel.operators.sets import stack
 from finpanel.schemas import TABLE_SCHEMAS
 from finpanel.session import run_together, small_frame
-from finpanel.sources.delimited import read_csv, write_csv
+from finpanel.sources.delimited import read_csv, read_header, write_csv
 from finpanel.sources.tables import load
 from finpanel.storage import clustered, is_complete, matching_paths, write_table
 
@@ -40,12 +41,17 @@ def read_archives(
     Turn ``multi_line`` off for large files without line breaks in their cells, to split them.
     """
     schema = TABLE_SCHEMAS[f"filing_{source}"]
-    paths = matching_paths(spark, f"{root}/*/{{{source}.txt,table={source}}}")
-    if not paths:
+    # The layout of the downloads has changed over the years, so each is read by its own header.
+    downloads = matching_paths(spark, f"{root}/*/{source}.txt")
+    headers = run_together(spark, [partial(read_header, spark, path, "\t") for path in downloads])
+    alike = [[path for path, own in zip(downloads, headers) if own == header] for header in set(headers)]
+    groups = [paths for paths in (*alike, matching_paths(spark, f"{root}/*/table={source}")) if paths]
+    if not groups:
         return small_frame(spark, [], schema)
+
     columns = StructType([field for field in StructType.fromDDL(schema) if field.name != "archive"])
-    rows = read_csv(spark, paths, columns, sep="\t", multi_line=multi_line, path_column="archive")
-    return rows.withColumn("archive", _archive_name(F.col("archive"), source))
+    read = partial(read_csv, spark, schema=columns, sep="\t", multi_line=multi_line, path_column="archive")
+    return stack(map(read, groups)).withColumn("archive", _archive_name(F.col("archive"), source))
 
 
 def _archive_name(path: Column, source: str) -> Column:

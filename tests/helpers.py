@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -9,6 +10,8 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -19,11 +22,45 @@ from finpanel.session import small_frame
 TABLES = (*TABLE_SCHEMAS, "cap_matrix")
 
 
-def table(spark: SparkSession, schema: str, records: Iterable[Mapping], **shared) -> DataFrame:
+def table(spark: SparkSession, schema: str, records: Iterable[Mapping], /, **shared) -> DataFrame:
     """Rows for a schema or source table name; ``shared`` gives defaults and the rest is null."""
     schema = TABLE_SCHEMAS.get(schema, schema)
     names = StructType.fromDDL(schema).names
-    return small_frame(spark, [[{**shared, **record}.get(name) for name in names] for record in records], schema)
+    rows = [[{**shared, **record}.get(name) for name in names] for record in records]
+    return small_frame(spark, rows, schema)
+
+
+def data_folder(folder: Path, **tables: DataFrame) -> str:
+    """Write source tables into a data folder."""
+    for name, rows in tables.items():
+        add_file(folder, name, rows.toArrow())
+    return str(folder)
+
+
+def add_file(folder: Path, name: str, rows: pa.Table) -> None:
+    """Let one more file of a source table arrive in a data folder."""
+    target = folder / f"{name}.parquet"
+    target.mkdir(parents=True, exist_ok=True)
+    pq.write_table(rows, target / f"part-{len(list(target.iterdir()))}.parquet")
+
+
+def linked_folder(folder: Path, data_dir: str, *, without: Iterable[str]) -> str:
+    """A data folder that shares all but some tables with another one."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name in set(TABLES) - set(without):
+        (folder / f"{name}.parquet").symlink_to(Path(data_dir, f"{name}.parquet"))
+    return str(folder)
+
+
+def csv_records(folder: Path, sep: str = ",") -> list[dict]:
+    """The records of all text files that Spark wrote into a folder."""
+    parts = (part.read_text(encoding="utf-8").splitlines() for part in sorted(folder.glob("*.csv")))
+    return [record for lines in parts for record in csv.DictReader(lines, delimiter=sep)]
+
+
+def file_stamps(folder: Path) -> dict[Path, int]:
+    """When each Parquet file under a folder was written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
 
 
 def database(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
@@ -62,7 +99,7 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Itera
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, (float, list))]
+    exact = ["" if isinstance(value, (float, list)) else repr(value) for value in row]
     return exact, [float(f"{value:.9g}") for value in row if isinstance(value, float)]
 
 
