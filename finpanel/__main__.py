@@ -10,7 +10,6 @@ from collections.abc import Sequence
 
 from finpanel.plans.registry import all_jobs
 from finpanel.session import get_session
-from finpanel.storage import write_table
 
 
 def _option(text: str) -> tuple[str, object]:
@@ -34,7 +33,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("data", help="the folder with the job's input")
         if "output_dir" in inspect.signature(job).parameters:
             command.add_argument("--output", help="the folder for the files that the job writes")
-        command.add_argument("--save", metavar="PATH", help="write the result as a Parquet table")
+        command.add_argument("--save", metavar="PATH", help="write the result as a new Parquet table")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
         command.add_argument(
             "--set", type=_option, action="append", default=[], metavar="NAME=VALUE", help="a job option"
@@ -53,7 +52,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     result = arguments.job(get_session(arguments.master), arguments.data, **options)
     if arguments.save:
-        write_table(result, arguments.save)
+        result.write.parquet(arguments.save)
     else:
         result.show()
 

@@ -31,7 +31,7 @@ MIN_LEAF_HESSIAN = 1.0
 _BINS = 32
 _SHARD_ROWS = 8192
 # Tasks replay the trees completed since the margins were last stored; this bounds that work.
-_TREES_BETWEEN_STORES = 40
+_TREES_BETWEEN_STORES = 20
 
 
 def _descend(inputs: np.ndarray, features: np.ndarray, limits: np.ndarray, levels: int) -> np.ndarray:
@@ -123,6 +123,22 @@ def _store_margins(shard: Shard) -> dict[str, np.ndarray]:
     return {f"margins_{model}": _current_margins(shard, model) for model in shard.states}
 
 
+def _crowds(inputs: np.ndarray, features: np.ndarray, limits: np.ndarray, levels: list[int]):
+    """Group the rows that share their node in every growing tree; successive trees mostly agree.
+
+    Returns each row's crowd, and the 0/1 matrix of which crowds make up each of the trees' nodes.
+    """
+    paths = [_descend(inputs, features[[tree]], limits[[tree]], level)[0] for tree, level in enumerate(levels)]
+    crowds = np.zeros(len(inputs), int)
+    for nodes, level in zip(paths, levels):
+        codes = (crowds << level) + nodes
+        crowds = (np.cumsum(np.bincount(codes) > 0) - 1)[codes]
+    members = [np.zeros((2**level, crowds.max() + 1)) for level in levels]
+    for matrix, nodes in zip(members, paths):
+        matrix[nodes, crowds] = 1
+    return crowds, np.vstack(members)
+
+
 def _histograms(starts: np.ndarray, levels: list[int], shards: Iterable[Shard]) -> Terms:
     """Per model, gradient and Hessian sums by slot, for the deepest nodes of each growing tree."""
     size = starts[-1] + 1
@@ -130,16 +146,14 @@ def _histograms(starts: np.ndarray, levels: list[int], shards: Iterable[Shard])
         # A feature's lowest bin follows from the totals, which spares the zeros of one-hot columns.
         padded = np.pad(shard.arrays["inputs"], [(0, 0), (0, 1)], constant_values=1)
         counts, slots = np.count_nonzero(padded, axis=1), (padded + (starts - 1))[padded > 0]
-        for model, (_, _, (features, limits)) in shard.states.items():
+        for model, (_, _, growing) in shard.states.items():
             chance = sigmoid(_current_margins(shard, model))
             errors = chance - shard.arrays["targets"][:, model]
-            terms = np.where(np.isnan(errors), 0, [errors, chance * (1 - chance)]).repeat(counts, axis=1)
-            sums = []
-            for tree, level in enumerate(levels):
-                (nodes,) = _descend(shard.arrays["inputs"], features[[tree]], limits[[tree]], level)
-                cells = (nodes * size).repeat(counts) + slots
-                sums.append([np.bincount(cells, term, size << level) for term in terms])
-            yield model, np.hstack(sums).reshape(2, -1, size)
+            terms = np.where(np.isnan(errors), 0, [errors, chance * (1 - chance)])
+            crowds, members = _crowds(shard.arrays["inputs"], *growing, levels)
+            cells = (crowds * size).repeat(counts) + slots
+            sums = [np.bincount(cells, term.repeat(counts), members.shape[1] * size) for term in terms]
+            yield model, members @ np.reshape(sums, (2, -1, size))
 
 
 @dataclass

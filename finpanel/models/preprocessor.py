@@ -22,7 +22,7 @@ from finpanel.session import run_together, small_frame
 from finpanel.storage import read_json, write_json
 
 MAX_CATEGORIES = 10_000
-SKETCH_ACCURACY = 4000
+SKETCH_ERROR = 1 / 4000
 
 SCALE_SCHEMA = "feature string, value_count bigint, center double, q1 double, q3 double, scale double"
 _LAYOUT_SCHEMA = "position int, feature string, category string, center double, scale double, is_fill boolean"
@@ -166,18 +166,12 @@ def exact_scales(rows: DataFrame, features: Sequence[str]) -> tuple[Scale, ...]:
 def sketch_scales(rows: DataFrame, features: Sequence[str]) -> tuple[Scale, ...]:
     """Medians and quartiles from sketches, each off by at most 1/4000 of the rows in rank."""
     total, counts = value_counts(rows, features)
-
-    def probabilities(count: int) -> str:
-        """Where the quartiles of the filled column lie among the values that are present."""
-        tail = min(0.25 * total / count, 0.5)
-        return f"array({tail}D, 0.5D, {1 - tail}D)"
-
-    sketches = [
-        f"percentile_approx(double({quoted(name)}), {probabilities(count)}, {SKETCH_ACCURACY})"
-        for name, count in counts.items()
-    ]
-    estimates = rows.selectExpr(*sketches).collect()[0] if sketches else []
+    # The gaps sit in the middle of the filled column, which moves its quartiles inward.
+    tails = {name: min(0.25 * total / count, 0.5) for name, count in counts.items()}
+    wanted = {name: (0.5, tail, 1 - tail) for name, tail in tails.items()}
+    probabilities = sorted(set().union(*wanted.values()))
+    estimates = rows.approxQuantile(list(map(quoted, counts)), probabilities, SKETCH_ERROR) if counts else []
     return tuple(
-        Scale(name, count, center, q1, q3)
-        for (name, count), (q1, center, q3) in zip(counts.items(), estimates)
+        Scale(name, count, *(values[probabilities.index(probability)] for probability in wanted[name]))
+        for (name, count), values in zip(counts.items(), estimates)
     )

@@ -23,14 +23,14 @@ from finpanel.plans.registry import job
 from finpanel.scenarios import HORIZONS, SCENARIOS, scenario_of
 from finpanel.schemas import PANEL_KEY, SERVING_SCHEMA, TABLE_SCHEMAS
 from finpanel.session import run_together
-from finpanel.sources.bundles import load_bundle, save_bundle
+from finpanel.sources.bundles import has_bundle, load_bundle, save_bundle
 from finpanel.sources.delimited import read_csv, write_csv
 from finpanel.sources.fact_store import FactStore
 from finpanel.sources.tables import STATEMENT_TABLES, load
 from finpanel.sources.warehouse import conform, load_table
 from finpanel.standardize.preparation import prepare_facts
 from finpanel.standardize.statements import KINDS, StatementKind, exported_rows, standardize
-from finpanel.storage import exists, is_complete, materialize, run_dir, write_table
+from finpanel.storage import exists, is_complete, materialize, run_dir, write_bytes, write_table
 
 
 @job
@@ -97,25 +97,30 @@ def filings_to_panel(spark: SparkSession, data_dir: str, output_dir: str | None
     """Build the panel from raw filing facts instead of ready statements.
 
     Writes ``fact_store``, one bundle per statement under ``statements``, and ``filings_panel``.
-    Run again with the same ``output_dir``, it skips the stages that have finished.
+    Run again with the same ``output_dir``, it skips the stages that have finished, unless a new
+    archive has arrived since.
     """
     out = run_dir(spark, output_dir)
-    if is_complete(spark, f"{out}/filings_panel"):
-        return spark.read.parquet(f"{out}/filings_panel")
     tables, store = FilingTables.load(spark, data_dir), FactStore(spark, f"{out}/fact_store")
     store.refresh(tables, keep_unjoined=False)
+    source = f"run_{store.finished_runs()}"
 
     def exported(kind: StatementKind) -> DataFrame:
         path = f"{out}/statements/{kind.code}"
-        if is_complete(spark, path):
+        if has_bundle(spark, path, source):
             bundle = load_bundle(spark, path)
         else:
             facts = prepare_facts(store.read(kind.code))
-            bundle = save_bundle(kind, standardize(kind, facts, tables.filings), path)
+            bundle = save_bundle(kind, standardize(kind, facts, tables.filings), path, source)
         return exported_rows(kind, bundle.results)
 
+    target = f"{out}/filings_panel"
+    if is_complete(spark, target) and exists(spark, f"{target}/_from_{source}"):
+        return spark.read.parquet(target)
     statements = run_together(spark, [partial(exported, kind) for kind in KINDS.values()])
-    return write_table(inputs.panel(spark, data_dir, dict(zip(KINDS, statements))), f"{out}/filings_panel")
+    panel = write_table(inputs.panel(spark, data_dir, dict(zip(KINDS, statements))), target)
+    write_bytes(spark, f"{target}/_from_{source}", b"")
+    return panel
 
 
 @job

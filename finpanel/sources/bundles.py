@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, fields
 from functools import partial
+from json import JSONDecodeError
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,9 @@ from finpanel.standardize.audit import rule_trace, rule_usage
 from finpanel.standardize.rules import FIRED
 from finpanel.standardize.statements import StatementKind, exported_rows
 from finpanel.standardize.validation import check_identities, summarize_checks
-from finpanel.storage import is_complete, mark_complete, materialize, write_table
+from finpanel.storage import exists, materialize, read_json, write_json, write_table
+
+_MANIFEST = "manifest.json"
 
 
 @dataclass(frozen=True)
@@ -26,8 +29,11 @@ class Bundle:
     validation: DataFrame
 
 
-def save_bundle(kind: StatementKind, standardized: DataFrame, path: str) -> Bundle:
-    """Write a bundle, and the exported rows as CSV beside it, and return it as read back."""
+def save_bundle(kind: StatementKind, standardized: DataFrame, path: str, source: str | None = None) -> Bundle:
+    """Write a bundle, and the exported rows as CSV beside it, and return it as read back.
+
+    ``source`` names the state of the facts that it was derived from.
+    """
     spark = standardized.sparkSession
     rows = materialize(standardized)
     bundle = Bundle(
@@ -38,13 +44,23 @@ def save_bundle(kind: StatementKind, standardized: DataFrame, path: str) -> Bund
     )
     writes = [partial(write_table, member, f"{path}/{name}") for name, member in vars(bundle).items()]
     export = partial(write_csv, exported_rows(kind, rows), f"{path}/export")
+    write_json(spark, f"{path}/{_MANIFEST}", {"complete": False})
     *stored, _ = run_together(spark, [*writes, export])
-    mark_complete(spark, path)
+    write_json(spark, f"{path}/{_MANIFEST}", {"complete": True, "source": source})
     return Bundle(*stored)
 
 
+def has_bundle(spark: SparkSession, path: str, source: str | None = None) -> bool:
+    """Whether a bundle was written to the end and, if a ``source`` is given, derived from it."""
+    try:
+        manifest = read_json(spark, f"{path}/{_MANIFEST}") if exists(spark, f"{path}/{_MANIFEST}") else {}
+    except JSONDecodeError:
+        return False
+    return manifest.get("complete", False) and source in (None, manifest["source"])
+
+
 def load_bundle(spark: SparkSession, path: str) -> Bundle:
     """Read a bundle, refusing one whose writer did not finish."""
-    if not is_complete(spark, path):
+    if not has_bundle(spark, path):
         raise FileNotFoundError(f"There is no complete bundle at {path}")
     return Bundle(*(spark.read.parquet(f"{path}/{member.name}") for member in fields(Bundle)))

@@ -64,8 +64,9 @@ def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether a Spark write to ``path`` has been committed."""
-    return exists(spark, f"{path}/_SUCCESS")
+    """Whether ``path`` is a single file, or a folder to which a Spark write has been committed."""
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location) or exists(spark, f"{path}/_SUCCESS")
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -13,7 +13,8 @@ from finpanel.plans import panel as jobs
 from finpanel.plans import sql
 from finpanel.schemas import MEASURES, SERVING_SCHEMA, doubles
 from finpanel.session import small_frame
-from finpanel.sources.tables import STATEMENT_TABLES
+from finpanel.sources.bundles import load_bundle
+from finpanel.sources.tables import STATEMENT_TABLES, load
 from finpanel.sources.warehouse import load_table
 from tests.helpers import (
     assert_as_specified,
@@ -110,8 +111,8 @@ def test_filings_to_panel_resumes_after_a_stop(spark, data_dir, tmp_path):
     assert expected
     assert_rows(jobs.filings_to_panel(spark, data_dir, tmp_path), expected)
 
-    for unfinished in ("statements/CF", "filings_panel"):
-        (tmp_path / unfinished / "_SUCCESS").unlink()
+    (tmp_path / "statements/CF/manifest.json").unlink()
+    (tmp_path / "filings_panel/_SUCCESS").unlink()
     finished = [tmp_path / stage for stage in ("fact_store", "statements/BS", "statements/IS")]
     stamps = list(map(file_stamps, finished))
     assert_rows(jobs.filings_to_panel(spark, data_dir, tmp_path), expected)
@@ -119,6 +120,16 @@ def test_filings_to_panel_resumes_after_a_stop(spark, data_dir, tmp_path):
     assert_rows(jobs.filings_to_panel(spark, data_dir, tmp_path), expected)
 
 
+def test_filings_to_panel_takes_in_new_archives(spark, tiny_dir, tmp_path):
+    data, filings = tmp_path / "data", load(spark, tiny_dir, "filing_sub")
+    linked_folder(data, tiny_dir, without=["filing_sub"])
+    for arrival in ("archive < '2021'", "archive > '2021'"):
+        jobs.filings_to_panel(spark, data_folder(data, filing_sub=filings.where(arrival)), tmp_path)
+    sheets = load_bundle(spark, f"{tmp_path}/statements/BS").results
+    assert_as_specified(sheets, "standardize_balance_sheet", tiny_dir)
+    assert (tmp_path / "filings_panel/_from_run_2").exists()
+
+
 def test_publishing_again_gives_the_same_table(spark, tiny_dir, tmp_path):
     for _ in range(2):
         published = jobs.publish_serving_table(spark, tiny_dir, tmp_path)

@@ -124,7 +124,7 @@ def test_bundle_reloads_unchanged_and_only_when_complete(spark, data_dir, tmp_pa
     assert sum(row.row_count for row in bundle.validation.collect()) == 4 * sheets.count()
     assert len(csv_records(folder / "export")) == sheets.where("exported").count()
 
-    (folder / "_SUCCESS").unlink()
+    (folder / "manifest.json").write_text("")
     with pytest.raises(FileNotFoundError):
         load_bundle(spark, str(folder))
 
