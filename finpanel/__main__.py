@@ -3,24 +3,30 @@
 from __future__ import annotations
 
 import argparse
+import ast
 import inspect
 import json
 import logging
 from collections.abc import Sequence
+from contextlib import suppress
 
 from finpanel.plans.registry import all_jobs
 from finpanel.session import get_session
 
 
-def _option(text: str) -> tuple[str, object]:
-    """``name=value``, where the value is JSON or else plain text."""
+def _assignment(text: str) -> tuple[str, str]:
     name, separator, value = text.partition("=")
     if not separator:
-        raise argparse.ArgumentTypeError(f"expected name=value, got {text!r}")
-    try:
-        return name, json.loads(value)
-    except json.JSONDecodeError:
-        return name, value
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, got {text!r}")
+    return name, value
+
+
+def _typed(value: str) -> object:
+    """A JSON or Python literal as its value; anything else stays text."""
+    for parse in (json.loads, ast.literal_eval):
+        with suppress(ValueError, SyntaxError):
+            return parse(value)
+    return value
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -28,29 +34,37 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="name", metavar="JOB", required=True)
     for name, job in sorted(all_jobs().items()):
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        parameters = inspect.signature(job).parameters
+        options = [f"{each.name}={each.default}" for each in parameters.values() if each.kind is each.KEYWORD_ONLY]
+        command = commands.add_parser(
+            name,
+            help=description.splitlines()[0],
+            description=description,
+            epilog=f"Job options and their defaults: {', '.join(options)}" if options else None,
+        )
         command.set_defaults(job=job, output=None)
         command.add_argument("data", help="the folder with the job's input")
-        if "output_dir" in inspect.signature(job).parameters:
+        if "output_dir" in parameters:
             command.add_argument("--output", help="the folder for the files that the job writes")
         command.add_argument("--save", metavar="PATH", help="write the result as a new Parquet table")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-        command.add_argument(
-            "--set", type=_option, action="append", default=[], metavar="NAME=VALUE", help="a job option"
-        )
+        for flag, meaning in (("--set", "a job option"), ("--conf", "a Spark setting")):
+            command.add_argument(
+                flag, type=_assignment, action="append", default=[], metavar="NAME=VALUE", help=meaning
+            )
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that ``argv`` names, then save its result or show the first rows."""
     arguments = _parser().parse_args(argv)
-    options = dict(arguments.set)
+    options = {name: _typed(value) for name, value in arguments.set}
     if arguments.output:
         options["output_dir"] = arguments.output
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("finpanel").setLevel(logging.INFO)
 
-    result = arguments.job(get_session(arguments.master), arguments.data, **options)
+    result = arguments.job(get_session(arguments.master, dict(arguments.conf)), arguments.data, **options)
     if arguments.save:
         result.write.parquet(arguments.save)
     else:

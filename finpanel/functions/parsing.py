@@ -17,6 +17,12 @@ def whole_number(text: Column) -> Column:
     return F.when(text.rlike(r"^[+-]?\d+\z"), text.try_cast("bigint"))
 
 
+def unescaped(text: Column) -> Column:
+    """A part of a path with its percent escapes resolved; a plus stays a plus."""
+    decoded = F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.when(text.contains("%"), decoded).otherwise(text)
+
+
 def json_document(text: Column | str) -> Column:
     """Text that is exactly one complete JSON value as a variant.
 

@@ -83,8 +83,8 @@ def main_facts(facts: DataFrame, *, skewed: bool = True) -> DataFrame:
     return gathered(kept.select(*LINE_KEY, "ddate", "qtrs", "uom", "value"), "adsh", skewed).distinct()
 
 
-def shown_amounts(tables: FilingTables) -> DataFrame:
-    """Per statement, filing, unit, period and tag: the mean ``amount`` of its ``lines``.
+def shown_facts(tables: FilingTables) -> DataFrame:
+    """Each main fact once per statement that shows it, with the number of ``lines`` that do.
 
     Lines are counted before they meet their facts, so the pairs of the two are never produced.
     Unless a filing is hot, each table is shuffled once, by filing.
@@ -92,7 +92,12 @@ def shown_amounts(tables: FilingTables) -> DataFrame:
     skewed = tables.has_hot_filing()
     lines = labelled_lines(tables.lines, tables.tags, skewed=skewed)
     counts = lines.groupBy(*LINE_KEY, "stmt").agg(F.count("*").alias("lines"))
-    return _tag_amounts(main_facts(tables.facts, skewed=skewed).join(counts, LINE_KEY), ["stmt", *_PERIOD])
+    return main_facts(tables.facts, skewed=skewed).join(counts, LINE_KEY)
+
+
+def shown_amounts(tables: FilingTables) -> DataFrame:
+    """Per statement, filing, unit, period and tag: the mean ``amount`` of its ``lines``."""
+    return _tag_amounts(shown_facts(tables), ["stmt", *_PERIOD])
 
 
 def _tag_amounts(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -101,14 +106,14 @@ def _tag_amounts(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return facts.groupBy(*keys, "tag").agg(F.expr(mean), F.sum("lines").alias("lines"))
 
 
-def tag_frequencies(amounts: DataFrame, min_rows: int = COMMON_TAG_ROWS) -> DataFrame:
+def tag_frequencies(shown: DataFrame, min_rows: int = COMMON_TAG_ROWS) -> DataFrame:
     """Per statement and tag, how often it is shown and whether that makes it ``common``.
 
     A common tag has more than ``min_rows`` rows, or more than a third of the statement's filings.
     """
     # Every row also counts under a null tag, which gives the totals of its statement.
     counts = materialize(
-        amounts.selectExpr("stmt", "adsh", "lines", "explode(array(tag, NULL)) AS tag")
+        shown.selectExpr("stmt", "adsh", "lines", "explode(array(tag, NULL)) AS tag")
         .groupBy("stmt", "tag")
         .agg(F.sum("lines").alias("fact_rows"), F.count_distinct("adsh").alias("filings"))
     )

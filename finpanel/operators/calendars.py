@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from finpanel.scenarios import require_one_of
 
 
-def month_ends(first: dt.date, last: dt.date, step: int = 1) -> Column:
-    """The array of month ends from ``first`` to ``last``, ``step`` months apart."""
-    starts = F.sequence(F.lit(first.replace(day=1)), F.lit(last), F.expr(f"INTERVAL {step} MONTH"))
+def month_ends(first: dt.date, last: dt.date) -> Column:
+    """The array of month ends from ``first`` to ``last``."""
+    starts = F.sequence(F.lit(first.replace(day=1)), F.lit(last), F.expr("INTERVAL 1 MONTH"))
     return F.transform(starts, lambda start: F.last_day(start))
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Mapping, Sequence
 from itertools import chain
 
@@ -16,10 +15,9 @@ from finpanel.operators.joins import join_null_safe
 from finpanel.operators.ordered import gathered, has_hot_group, with_earlier_rows
 from finpanel.operators.selection import best_per_key
 from finpanel.operators.sets import stack
+from finpanel.period import Period
 from finpanel.schemas import BALANCE_MEASURES, CASH_FLOW_MEASURES, INCOME_MEASURES, MEASURES
 
-REPORT_SPAN = (dt.date(2010, 1, 1), dt.date(2024, 12, 31))
-
 # Three statements belong together if they agree in all of these; the labels may be missing.
 _FILING = ("cik", "adsh", "date", "filed", "ddate")
 _LABELS = ("name", "fy", "fp")
@@ -65,7 +63,6 @@ def merge_statements(
     statements: Mapping[str, DataFrame],
     filings: DataFrame,
     *,
-    span: tuple[dt.date, dt.date] = REPORT_SPAN,
     quarterly_cash_flows: bool = False,
     skewed: bool | None = None,
 ) -> DataFrame:
@@ -74,6 +71,7 @@ def merge_statements(
     Income becomes single quarters. Cash flows stay year-to-date unless ``quarterly_cash_flows``.
     Unless a company is too large for one task, each table is shuffled once, by company.
     """
+    span = Period.of(filings.sparkSession).whole_years
     if skewed is None:
         skewed = has_hot_group(merged_rows_per_filing(statements), ["cik"], "sum(merged_rows)")
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from finpanel.functions.dates import quarter_end
 from finpanel.operators.calendars import forward_fill, month_ends
+from finpanel.period import Period
 from finpanel.schemas import MACRO_COLUMNS
 from finpanel.sources.payloads import explode_records, parse_macro_responses
 
@@ -19,8 +20,7 @@ SERIES_IDS = {
     "unemployment_rate": "UNRATE",
     "median_cpi": "MEDCPIM158SFRBCLE",
 }
-OBSERVED_SPAN = (dt.date(2000, 1, 1), dt.date(2024, 7, 1))
-CALENDAR_SPAN = (dt.date(2010, 1, 1), dt.date(2024, 12, 31))
+LEAD_IN_YEARS = 10
 
 
 def align_series(responses: DataFrame, span: tuple[dt.date, dt.date]) -> DataFrame:
@@ -48,14 +48,16 @@ def align_series(responses: DataFrame, span: tuple[dt.date, dt.date]) -> DataFra
     )
 
 
-def filled_months(responses: DataFrame, span: tuple[dt.date, dt.date] = OBSERVED_SPAN) -> DataFrame:
-    """The aligned series with gaps filled forward; at most twelve rows per year of ``span``."""
+def filled_months(responses: DataFrame) -> DataFrame:
+    """The aligned series with gaps filled forward, from a decade before the period to just after it."""
+    first_day, last_day = Period.of(responses.sparkSession).days
+    span = dt.date(first_day.year - LEAD_IN_YEARS, 1, 1), last_day + dt.timedelta(days=1)
     return forward_fill(align_series(responses, span), "date", MACRO_COLUMNS)
 
 
-def monthly_macro(responses: DataFrame, since: dt.date = CALENDAR_SPAN[0]) -> DataFrame:
-    """The filled months from ``since`` on. Earlier ones only serve to fill gaps."""
-    return filled_months(responses).where(F.col("date") >= since)
+def monthly_macro(responses: DataFrame) -> DataFrame:
+    """The filled months from the start of the period on. Earlier ones only serve to fill gaps."""
+    return filled_months(responses).where(F.col("date") >= Period.of(responses.sparkSession).first_day)
 
 
 def quarterly_means(months: DataFrame) -> DataFrame:
@@ -64,7 +66,8 @@ def quarterly_means(months: DataFrame) -> DataFrame:
     return months.groupBy(quarter_end("date").alias("quarter_end")).agg(*means)
 
 
-def on_calendar(responses: DataFrame, span: tuple[dt.date, dt.date] = CALENDAR_SPAN) -> DataFrame:
-    """The unfilled series on every month end of ``span``."""
+def on_calendar(responses: DataFrame) -> DataFrame:
+    """The unfilled series on every month end of the period's years."""
+    span = Period.of(responses.sparkSession).whole_years
     calendar = responses.sparkSession.range(1).select(F.explode(month_ends(*span)).alias("date"))
     return calendar.join(align_series(responses, span), "date", "left")

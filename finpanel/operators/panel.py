@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,11 +14,13 @@ from finpanel.operators.macro import monthly_macro
 from finpanel.operators.market_caps import cap_columns, cap_series
 from finpanel.operators.ordered import has_hot_group, number_rows
 from finpanel.operators.sets import stack
+from finpanel.period import Period
 from finpanel.scenarios import HORIZONS
 from finpanel.schemas import MACRO_COLUMNS, MEASURES, PANEL_KEY, PRICE_COLUMNS, SHARE_KEY
 from finpanel.storage import materialize
 
 QUARTERS_PER_YEAR = 4
+MIN_HISTORY_ROWS = 12
 
 _CHANGES = tuple(horizon.change for horizon in HORIZONS.values())
 _GROWTH = tuple(name for horizon in HORIZONS.values() for name in (horizon.change, horizon.growth))
@@ -32,29 +33,21 @@ PANEL_COLUMNS = (
 )
 
 
-@dataclass(frozen=True)
-class HistoryRule:
-    """Which histories are complete enough to model.
+def complete_histories(rows: DataFrame, weight: str, min_rows: int = MIN_HISTORY_ROWS) -> DataFrame:
+    """Keep the years with exactly four rows, then the companies with ``min_rows`` remaining rows.
 
-    A company's year stays if it has exactly four rows; ``open_quarters`` of the unfinished year
-    always stay. The company then needs ``min_rows`` remaining rows.
+    The quarters of an unfinished last year always stay. Each row counts ``weight`` times.
     """
-
-    open_quarters: Sequence[str] = ("2024-Q1", "2024-Q2")
-    min_rows: int = 12
-
-    def apply(self, rows: DataFrame, weight: str) -> DataFrame:
-        """Keep the rows that pass, where each stands for ``weight`` panel rows."""
-        total = F.expr(f"sum({weight})")
-        is_open = F.col("quarter").isin(*self.open_quarters)
-        return (
-            rows.repartition("cik")
-            .withColumn("_rows", total.over(Window.partitionBy("cik", "year")))
-            .where((F.col("_rows") == QUARTERS_PER_YEAR) | is_open)
-            .withColumn("_rows", total.over(Window.partitionBy("cik")))
-            .where(F.col("_rows") >= self.min_rows)
-            .drop("_rows")
-        )
+    total = F.expr(f"sum({weight})")
+    is_open = F.col("quarter").isin(Period.of(rows.sparkSession).open_quarters)
+    return (
+        rows.repartition("cik")
+        .withColumn("_rows", total.over(Window.partitionBy("cik", "year")))
+        .where((F.col("_rows") == QUARTERS_PER_YEAR) | is_open)
+        .withColumn("_rows", total.over(Window.partitionBy("cik")))
+        .where(F.col("_rows") >= min_rows)
+        .drop("_rows")
+    )
 
 
 def assemble_panel(
@@ -62,7 +55,7 @@ def assemble_panel(
     filings: DataFrame,
     macro_responses: DataFrame,
     cap_matrix: DataFrame,
-    rule: HistoryRule = HistoryRule(),
+    min_rows: int = MIN_HISTORY_ROWS,
 ) -> DataFrame:
     """Join statements, economic series and market caps, and keep the complete histories.
 
@@ -72,13 +65,13 @@ def assemble_panel(
     skewed = _has_hot_company(statements, cap_matrix)
     financials = merge_statements(statements, filings, skewed=skewed)
     series = cap_series(cap_matrix, skewed=skewed).drop("date")
-    # Repeated caps count towards the rule, but would only give repeated panel rows.
+    # Repeated caps count towards a history, but would only give repeated panel rows.
     caps = series.groupBy(*series.columns).agg(F.count("*").alias("copies"))
     if skewed:
-        rows = _filter_then_join(materialize(financials), materialize(caps), rule)
+        rows = _filter_then_join(materialize(financials), materialize(caps), min_rows)
     else:
-        rows = rule.apply(financials.join(caps, ["cik", "quarter"]), weight="copies")
-    # The economic series hold one row per month, under two hundred in all.
+        rows = complete_histories(financials.join(caps, ["cik", "quarter"]), "copies", min_rows)
+    # The economic series hold one row per month of the period.
     months = F.broadcast(monthly_macro(macro_responses))
     return (
         number_rows(rows, SHARE_KEY, _ROW_ORDER, "row_no", skewed=skewed)
@@ -95,12 +88,12 @@ def _has_hot_company(statements: Mapping[str, DataFrame], cap_matrix: DataFrame)
     return has_hot_group(parts, ["cik"], f"{per_share} * greatest(count(ticker), 1)")
 
 
-def _filter_then_join(financials: DataFrame, caps: DataFrame, rule: HistoryRule) -> DataFrame:
-    """Apply the rule to row counts per quarter, so only rows of the result are ever paired."""
+def _filter_then_join(financials: DataFrame, caps: DataFrame, min_rows: int) -> DataFrame:
+    """Judge the histories by their row counts per quarter, so only rows of the result are ever paired."""
     quarter = ["cik", "quarter"]
     reports = financials.groupBy(*quarter, "year").agg(F.count("*").alias("reports"))
     listings = caps.groupBy(*quarter).agg(F.sum("copies").alias("listings"))
-    kept = rule.apply(reports.join(listings, quarter), weight="double(reports) * listings")
+    kept = complete_histories(reports.join(listings, quarter), "double(reports) * listings", min_rows)
     kept_caps = caps.join(kept.hint("rebalance"), quarter, "left_semi")
     return join_summary(financials, kept_caps, quarter)
 

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from finpanel.functions.dates import month_label, month_start, quarter_label, utc_date
 from finpanel.operators.selection import best_per_key
-
-FIRST_TRADE_DATE = dt.date(2010, 1, 1)
+from finpanel.period import Period
 
 BAR_SCHEMA = "ticker string, trade_date date, close double, volume bigint, batch int"
 BAR_KEY = ("ticker", "trade_date")
@@ -19,11 +17,11 @@ BAR_PRECEDENCE = ("batch", "close", "volume")
 MONTHLY_MEASURES = ("avg_close", "volume_total", "volume_avg", "volatility")
 
 
-def dated_deliveries(deliveries: DataFrame, since: dt.date = FIRST_TRADE_DATE) -> DataFrame:
-    """The delivered bars with a readable time, by upper-case ticker and UTC day."""
+def dated_deliveries(deliveries: DataFrame) -> DataFrame:
+    """The delivered bars from the start of the period on, by upper-case ticker and UTC day."""
     ticker, day = F.upper("ticker").alias("ticker"), utc_date(F.col("bar_time")).alias("trade_date")
     dated = deliveries.select(ticker, day, "close", "volume", "batch")
-    return dated.where(F.col("trade_date") >= since)
+    return dated.where(F.col("trade_date") >= Period.of(deliveries.sparkSession).first_day)
 
 
 def daily_bars(deliveries: DataFrame, tickers: DataFrame) -> DataFrame:
@@ -39,7 +37,7 @@ def with_log_returns(bars: DataFrame, keys: Sequence[str], order: str) -> DataFr
     """Add the ``log_return`` from the previous bar; a missing close repeats the last known one."""
     series = Window.partitionBy(*keys).orderBy(order)
 
-    def known_close(offset: int):
+    def known_close(offset: int) -> Column:
         return F.last("close", True).over(series.rowsBetween(Window.unboundedPreceding, offset))
 
     log_return = F.expr("IF(_now > 0 AND _before > 0, ln(_now / _before), NULL)")

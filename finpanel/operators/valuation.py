@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -12,10 +11,9 @@ from finpanel.functions.dates import quarter_end, quarter_label
 from finpanel.operators.calendars import densify, month_ends
 from finpanel.operators.selection import best_per_key
 from finpanel.operators.sets import stack
+from finpanel.period import Period
 from finpanel.sources.payloads import explode_records
 
-VALUATION_SPAN = (dt.date(2010, 1, 1), dt.date(2024, 6, 30))
-
 # A ticker counts as trading at a quarter end if it has a bar this many days before or after.
 DAYS_BEFORE_QUARTER_END = 5
 DAYS_AFTER_QUARTER_END = 4
@@ -49,10 +47,10 @@ def share_count_spread(info: DataFrame) -> DataFrame:
     return spread.withColumn("largest_stddev", spread.select(F.max("shares_stddev")).scalar())
 
 
-def monthly_caps(bars: DataFrame, info: DataFrame, before: dt.date = VALUATION_SPAN[1]) -> DataFrame:
+def monthly_caps(bars: DataFrame, info: DataFrame) -> DataFrame:
     """Mean and last cap of every month that a ticker's bars span, at today's share count."""
     months = (
-        bars.where(F.col("trade_date") < before)
+        bars.where(F.col("trade_date") < Period.of(bars.sparkSession).last_day)
         .groupBy("ticker", F.trunc("trade_date", "month").alias("month"))
         .agg(
             F.avg("close").alias("avg_close"),
@@ -77,13 +75,8 @@ def quarterly_caps(months: DataFrame) -> DataFrame:
     )
 
 
-def quarter_end_values(
-    tickers: DataFrame,
-    bars: DataFrame,
-    info: DataFrame,
-    span: tuple[dt.date, dt.date] = VALUATION_SPAN,
-) -> DataFrame:
-    """Each ticker's cap on each exact quarter end of ``span``, or the ``status`` that prevents it."""
+def quarter_end_values(tickers: DataFrame, bars: DataFrame, info: DataFrame) -> DataFrame:
+    """Each ticker's cap on each exact quarter end of the period, or the ``status`` that prevents it."""
     nearest = quarter_end(F.date_sub("trade_date", DAYS_AFTER_QUARTER_END))
     traded = (
         bars.withColumn("quarter_end", nearest)
@@ -92,7 +85,7 @@ def quarter_end_values(
         .agg(F.expr("max(IF(trade_date = quarter_end, close, NULL)) AS close"))
         .withColumn("traded", F.lit(True))
     )
-    ends = F.filter(month_ends(*span), lambda end: F.month(end).isin(3, 6, 9, 12))
+    ends = F.filter(month_ends(*Period.of(bars.sparkSession).days), lambda end: F.month(end).isin(3, 6, 9, 12))
     shares = current_share_info(info).select("ticker", "shares")
     calendar = tickers.join(shares, "ticker", "left").withColumn("quarter_end", F.explode(ends))
     status = """CASE WHEN traded IS NULL THEN 'no_prices'
@@ -113,17 +106,17 @@ def delivered_caps(pages: DataFrame) -> DataFrame:
     return winners.select("ticker", "date", "market_cap")
 
 
-def daily_calendar(caps: DataFrame, span: tuple[dt.date, dt.date] = VALUATION_SPAN) -> DataFrame:
-    """Delivered caps on every day of ``span``, with ``observed`` telling gaps from null caps."""
-    return densify(caps, ["ticker"], "date", ["market_cap"], "day", span)
+def daily_calendar(caps: DataFrame) -> DataFrame:
+    """Delivered caps on every day of the period, with ``observed`` telling gaps from null caps."""
+    return densify(caps, ["ticker"], "date", ["market_cap"], "day", Period.of(caps.sparkSession).days)
 
 
-def monthly_calendar(caps: DataFrame, span: tuple[dt.date, dt.date] = VALUATION_SPAN) -> DataFrame:
-    """The mean delivered cap, to the cent, of every month of ``span``."""
+def monthly_calendar(caps: DataFrame) -> DataFrame:
+    """The mean delivered cap, to the cent, of every month of the period."""
     months = caps.groupBy("ticker", F.trunc("date", "month").alias("month")).agg(
         F.bround(F.avg("market_cap"), 2).alias("avg_cap")
     )
-    dense = densify(months, ["ticker"], "month", ["avg_cap"], "month", span)
+    dense = densify(months, ["ticker"], "month", ["avg_cap"], "month", Period.of(caps.sparkSession).days)
     return dense.selectExpr("ticker", "last_day(month) AS month_end", "avg_cap")
 
 

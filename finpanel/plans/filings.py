@@ -89,7 +89,7 @@ def statement_lines_export(spark: SparkSession, data_dir: str, output_dir: str |
 @job
 def frequent_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often each statement shows each tag, and mark those common enough for a column."""
-    return as_filed.tag_frequencies(as_filed.shown_amounts(FilingTables.load(spark, data_dir)))
+    return as_filed.tag_frequencies(as_filed.shown_facts(FilingTables.load(spark, data_dir)))
 
 
 @job

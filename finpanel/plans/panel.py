@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 from functools import partial
 
@@ -18,6 +17,7 @@ from finpanel.operators.ordered import number_rows
 from finpanel.operators.panel import newest_figures, with_prices, with_season
 from finpanel.operators.prices import monthly_statistics, quarterly_statistics
 from finpanel.operators.selection import ordered_slices
+from finpanel.period import Period
 from finpanel.plans import inputs
 from finpanel.plans.registry import job
 from finpanel.scenarios import HORIZONS, SCENARIOS, scenario_of
@@ -125,21 +125,16 @@ def filings_to_panel(spark: SparkSession, data_dir: str, output_dir: str | None
 
 @job
 def publish_serving_table(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    table: str = "serving_panel",
-    append_from: int = 2024,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, table: str = "serving_panel"
 ) -> DataFrame:
     """Load the panel's serving columns into a catalog table.
 
-    The closed years replace the table's contents; rows from the year ``append_from`` on are then
+    The earlier years replace the table's contents; the rows of the period's last year are then
     appended, as later deliveries would be.
     """
     path = f"{run_dir(spark, output_dir)}/{table}"
     rows = materialize(conform(with_season(inputs.panel(spark, data_dir)), SERVING_SCHEMA))
-    is_recent = F.col("date") >= dt.date(append_from, 1, 1)
+    is_recent = F.year("date") >= Period.of(spark).last_day.year
     load_table(rows.where(~is_recent), table, SERVING_SCHEMA, replace=True, path=path)
     load_table(rows.where(is_recent), table, SERVING_SCHEMA, replace=False, path=path)
     return spark.table(table)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from finpanel.functions.parsing import unescaped
 from finpanel.operators.sets import stack
 from finpanel.schemas import TABLE_SCHEMAS
 from finpanel.session import run_together, small_frame
@@ -55,10 +56,6 @@ def read_archives(
 
 
 def _archive_name(path: Column, source: str) -> Column:
-    def unescaped(text: Column) -> Column:
-        decoded = F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-        return F.when(text.contains("%"), decoded).otherwise(text)
-
     def folder(depth: int) -> Column:
         return unescaped(F.substring_index(F.substring_index(path, "/", -depth), "/", 1))
 

@@ -6,14 +6,15 @@ value and its cells are found through its own header.
 
 from __future__ import annotations
 
-import datetime as dt
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finpanel.functions.dates import iso_date
-from finpanel.functions.parsing import decimal_number, whole_number
-from finpanel.operators.prices import FIRST_TRADE_DATE
+from finpanel.functions.parsing import decimal_number, unescaped, whole_number
+from finpanel.period import Period
+from finpanel.session import small_frame
 from finpanel.sources.payloads import HTTP_OK
 
 _LINE_END = r"\r?\n"
@@ -25,17 +26,13 @@ def landed_files(downloads: DataFrame) -> DataFrame:
 
 
 def files_in_folder(spark: SparkSession, folder: str, pattern: str = "*.txt") -> DataFrame:
-    """The price files of a folder, shaped like downloads and identified by a hash of their name.
-
-    Spark does not list files of zero bytes.
-    """
-    files = spark.read.option("pathGlobFilter", pattern).text(folder, wholetext=True)
-    return files.selectExpr(
-        "xxhash64(_metadata.file_name) AS download_id",
-        "_metadata.file_name AS name",
-        f"{HTTP_OK} AS status",
-        "value AS body",
-    )
+    """The price files of a folder, shaped like downloads and identified by a hash of their name."""
+    texts = spark.read.option("pathGlobFilter", pattern).text(folder, wholetext=True)
+    files = texts.select(unescaped(F.col("_metadata.file_name")).alias("name"), F.col("value").alias("body"))
+    # Spark lists files of zero bytes but does not read them.
+    listing = [(unquote(path.rsplit("/", 1)[1]), "") for path in texts.inputFiles()]
+    empty = small_frame(spark, listing, "name string, body string").join(files, "name", "left_anti")
+    return files.union(empty).selectExpr("xxhash64(name) AS download_id", "name", f"{HTTP_OK} AS status", "body")
 
 
 def _with_header(files: DataFrame) -> DataFrame:
@@ -45,7 +42,7 @@ def _with_header(files: DataFrame) -> DataFrame:
     )
 
 
-def price_lines(files: DataFrame, since: dt.date = FIRST_TRADE_DATE) -> DataFrame:
+def price_lines(files: DataFrame) -> DataFrame:
     """The dated lines of every usable file; cells that are absent or malformed become null."""
     places = {
         column: (F.array_position("header", column) - 1).cast("int")
@@ -72,7 +69,7 @@ def price_lines(files: DataFrame, since: dt.date = FIRST_TRADE_DATE) -> DataFram
             decimal_number(cell("Close")).alias("close"),
             whole_number(cell("Volume")).alias("volume"),
         )
-        .where(F.col("trade_date") >= since)
+        .where(F.col("trade_date") >= Period.of(files.sparkSession).first_day)
     )
 
 

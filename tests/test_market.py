@@ -71,17 +71,19 @@ def test_each_price_file_is_read_by_its_own_header(spark, tiny_dir, tmp_path):
     # Made-up files, most of them deliberately damaged.
     files = {
         "a.us.txt": "Date,Close,Volume\n2020-01-02,2,10\n\n2020-01-03,n/a,1.5\n2020-01-06\n2009-12-31,9,9\n",
-        "b.us.txt": "Volume,Date,Close\r\n7,2020-01-02,4\r\n",
+        "b é+.us.txt": "Volume,Date,Close\r\n7,2020-01-02,4\r\n",
         "c.us.txt": "Date,Open\n2020-01-02,1\n",
         "d.us.txt": "Date,Close\n",
+        "e +.us.txt": "",
     }
     for name, body in files.items():
         (tmp_path / name).write_bytes(body.encode())
     months = market.price_file_monthly_stats(spark, tiny_dir, tmp_path / "_out", file_dir=str(tmp_path))
-    assert_rows(months.drop("download_id"), [("a", "2020-01", 2.0, 10, 10.0, 0.0), ("b", "2020-01", 4.0, 7, 7.0, None)])
+    expected = [("a", "2020-01", 2.0, 10, 10.0, 0.0), ("b é+", "2020-01", 4.0, 7, 7.0, None)]
+    assert_rows(months.drop("download_id"), expected)
     skipped = {record["name"]: record["reason"] for record in csv_records(tmp_path / "_out/skipped_files")}
-    assert skipped == {"c.us.txt": "missing_columns", "d.us.txt": "no_dated_lines"}
-    assert {record["ticker"] for record in csv_records(tmp_path / "_out/file_tickers")} == {"a", "b"}
+    assert skipped == {"c.us.txt": "missing_columns", "d.us.txt": "no_dated_lines", "e +.us.txt": "empty"}
+    assert {record["ticker"] for record in csv_records(tmp_path / "_out/file_tickers")} == {"a", "b é+"}
 
 
 def test_the_last_delivered_cap_wins_even_if_null(spark, tmp_path):

@@ -9,6 +9,7 @@ import pytest
 
 from finpanel.operators.financials import merge_statements
 from finpanel.operators.market_caps import cap_series
+from finpanel.period import FIRST_DAY_SETTING, LAST_DAY_SETTING, Period
 from finpanel.plans import panel as jobs
 from finpanel.plans import sql
 from finpanel.schemas import MEASURES, SERVING_SCHEMA, doubles
@@ -24,6 +25,7 @@ from tests.helpers import (
     database,
     file_stamps,
     linked_folder,
+    settings,
     table,
 )
 
@@ -155,6 +157,15 @@ def test_each_scenario_gets_its_own_rows(spark, tiny_dir, tmp_path):
     assert_rows([record.values() for record in written], own.select("ticker", "quarter"))
 
 
+def test_the_period_comes_from_the_session(spark, data_dir, tiny_dir):
+    with settings(spark, {FIRST_DAY_SETTING: "2015-01-01", LAST_DAY_SETTING: "2021-09-30"}):
+        assert Period.of(spark).open_quarters == ["2021-Q1", "2021-Q2", "2021-Q3"]
+        assert jobs.build_panel(spark, data_dir).selectExpr("min(year)", "max(year)").first() == (2015, 2021)
+    with settings(spark, {LAST_DAY_SETTING: "2024-12-31"}):
+        assert Period.of(spark).open_quarters == []
+        assert jobs.build_panel(spark, tiny_dir).selectExpr("max(year)").first() == (2023,)
+
+
 def test_unknown_scenarios_are_rejected(spark, tiny_dir):
     with pytest.raises(ValueError, match="Unknown horizon"):
         jobs.growth_screen(spark, tiny_dir, horizon="decade-ahead")
