@@ -6,6 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def parsed_once(value: Column) -> Column:
+    """The same value, behind a generator, so that a pushed-down filter does not parse it again."""
+    return F.explode(F.array(value))
+
+
 def decimal_number(text: Column) -> Column:
     """Decimal text as a double. Unlike a cast, this refuses ``NaN``, ``inf`` and ``1d``."""
     well_formed = text.rlike(r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z")

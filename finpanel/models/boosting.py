@@ -29,7 +29,7 @@ LEAF_PENALTY = 1.0
 MIN_LEAF_HESSIAN = 1.0
 
 _BINS = 32
-_SHARD_ROWS = 8192
+_SHARD_ROWS = 4096
 # Tasks replay the trees completed since the margins were last stored; this bounds that work.
 _TREES_BETWEEN_STORES = 20
 

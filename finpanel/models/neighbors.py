@@ -24,7 +24,7 @@ from finpanel.storage import materialize
 from finpanel.workers import ship_with_tasks, to_matrix
 
 # With this ``reach``, a search skips the cells that only graze the edge of its radius.
-APPROXIMATE_REACH = 0.35
+APPROXIMATE_REACH = 0.4
 
 _QUERIES_AT_ONCE = 256
 _PAIRS_AT_ONCE = 4096
@@ -92,10 +92,10 @@ def _choose_cells(pivots: Broadcast, extents: np.ndarray, reach: float, batches:
         lower, upper = _squared_distance_bounds(vectors, centers)
         home = upper.argmin(axis=1)
         separation = np.sqrt(_squared_distance_bounds(centers[home], centers)[1])
-        radius = reach * chunk["radius"].to_numpy()[:, None]
+        radius = chunk["radius"].to_numpy()[:, None]
         lead = lower - upper.min(axis=1, keepdims=True) - fuzz - fuzz[home, None]
         border = lead / np.maximum(2 * separation, np.finfo(float).eps)
-        visit = (np.sqrt(lower) - extents <= radius) & (border <= radius)
+        visit = (np.sqrt(lower) - extents <= radius) & (border <= reach * radius)
         ends = np.concatenate([[0], np.cumsum(visit.sum(axis=1))]).astype(np.int32)
         yield chunk.append_column("cells", pa.ListArray.from_arrays(ends, np.nonzero(visit)[1]))
 

@@ -123,14 +123,14 @@ class Shards:
         count: int,
         models: int,
     ) -> Shards:
-        """Spread samples over ``count`` shards by their panel key, encoding the column ``inputs``.
+        """Spread samples over at least ``count`` shards by their panel key, encoding the column ``inputs``.
 
         Within a shard, the rows of a share are adjacent. If there are fewer shards than cores,
         copies of them let the idle cores work on other models.
         """
         cores = samples.sparkSession.sparkContext.defaultParallelism
-        parts = max(min(count, cores), math.ceil(count / _SHARDS_PER_TASK))
-        teams = max(min(models, cores // parts), 1)
+        parts = max(cores // max(cores // count, 1), math.ceil(count / _SHARDS_PER_TASK))
+        count, teams = parts * math.ceil(count / parts), max(min(models, cores // parts), 1)
         packed = (
             samples.select(
                 F.pmod(F.xxhash64(*PANEL_KEY), F.lit(count)).alias("shard"),

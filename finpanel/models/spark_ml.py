@@ -106,6 +106,7 @@ def fit_kernel_svm(
     components: int = 512,
     balanced: bool = True,
     max_iter: int = 100,
+    tolerance: float = 0.01,
     clip: float = 3.0,
 ) -> dict[int, Classifier]:
     """A linear SVM on Fourier features, calibrated by a rising sigmoid (Platt, 1999)."""
@@ -115,6 +116,7 @@ def fit_kernel_svm(
             featuresCol="_vector",
             regParam=1 / (c * target.samples),
             maxIter=max_iter,
+            tol=tolerance,
             standardization=False,
             predictionCol="",
             rawPredictionCol="_margins",

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from finpanel.functions.dates import month_label, month_start, quarter_label, utc_date
+from finpanel.functions.parsing import parsed_once
 from finpanel.operators.selection import best_per_key
 from finpanel.period import Period
 
@@ -19,8 +20,8 @@ MONTHLY_MEASURES = ("avg_close", "volume_total", "volume_avg", "volatility")
 
 def dated_deliveries(deliveries: DataFrame) -> DataFrame:
     """The delivered bars from the start of the period on, by upper-case ticker and UTC day."""
-    ticker, day = F.upper("ticker").alias("ticker"), utc_date(F.col("bar_time")).alias("trade_date")
-    dated = deliveries.select(ticker, day, "close", "volume", "batch")
+    day = parsed_once(utc_date(F.col("bar_time"))).alias("trade_date")
+    dated = deliveries.select(F.upper("ticker").alias("ticker"), day, "close", "volume", "batch")
     return dated.where(F.col("trade_date") >= Period.of(deliveries.sparkSession).first_day)
 
 

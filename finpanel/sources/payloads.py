@@ -12,6 +12,7 @@ from finpanel.functions.parsing import (
     json_document,
     json_number,
     json_text,
+    parsed_once,
 )
 
 HTTP_OK = 200
@@ -65,10 +66,10 @@ def parse_share_info(downloads: DataFrame) -> DataFrame:
         json_number(document, "$.marketCap").alias("market_cap"),
         json_number(document, "$.sharesOutstanding").alias("shares"),
     )
-    # Unpacking through a generator keeps the filter from being pushed down as a second parse.
     return (
         _downloads_of(downloads, "share_info")
-        .select("download_id", "ticker", "fetched_at", F.inline(F.array(figures)))
+        .withColumn("figures", parsed_once(figures))
+        .select("download_id", "ticker", "fetched_at", "figures.*")
         .dropna(how="all", subset=["market_cap", "shares"])
     )
 

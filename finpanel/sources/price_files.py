@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finpanel.functions.dates import iso_date
-from finpanel.functions.parsing import decimal_number, unescaped, whole_number
+from finpanel.functions.parsing import decimal_number, parsed_once, unescaped, whole_number
 from finpanel.period import Period
 from finpanel.session import small_frame
 from finpanel.sources.payloads import HTTP_OK
@@ -60,12 +60,12 @@ def price_lines(files: DataFrame) -> DataFrame:
         usable.where("Date_at >= 0 AND Close_at >= 0")
         .repartition("download_id")
         .select("*", F.posexplode(F.split("body", _LINE_END)).alias("line_no", "line"))
-        .withColumn("cells", F.split("line", ","))
+        .withColumn("cells", parsed_once(F.split("line", ",")))
         .select(
             "download_id",
             "ticker",
             "line_no",
-            iso_date(cell("Date")).alias("trade_date"),
+            parsed_once(iso_date(cell("Date"))).alias("trade_date"),
             decimal_number(cell("Close")).alias("close"),
             whole_number(cell("Volume")).alias("volume"),
         )
