@@ -61,9 +61,10 @@ def _expected_changes(levels: pa.Array, phi: pa.Array, theta: pa.Array) -> pa.Ar
     return pa.ListArray.from_arrays(offsets - offsets[0], expected)
 
 
-def _blocks(series: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def _blocks(series: DataFrame, keys: Sequence[str], value: str, carry: Sequence[str] = ()) -> DataFrame:
     """Per block, its ordered ``points``, with ``own`` false for replayed ones."""
-    points = f"sort_array(collect_list(struct(position, {value} AS level, NOT _borrowed AS own))) AS points"
+    fields = ", ".join(["position", *carry, f"{value} AS level", "NOT _borrowed AS own"])
+    points = f"sort_array(collect_list(struct({fields}))) AS points"
     rows = in_blocks(series, "position", _BLOCK_ROWS, before=_REPLAYED_ROWS)
     return rows.groupBy(*keys, "_block").agg(F.expr(points)).drop("_block")
 
@@ -87,20 +88,22 @@ def fit_arima(series: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     )
 
 
-def one_step_predictions(series: DataFrame, models: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def one_step_predictions(
+    series: DataFrame, models: DataFrame, keys: Sequence[str], value: str, carry: Sequence[str] = ()
+) -> DataFrame:
     """For every row: its ``level``, its ``predicted`` level and the ``next_change`` expected after it.
 
-    A series' first row has no prediction.
+    A series' first row has no prediction. The columns in ``carry`` are passed through.
     """
     expected = F.arrow_udf(_expected_changes, "array<double>")("points.level", "phi", "theta")
     steps = """transform(points, (point, i) -> struct(
-        point.own, point.position, point.level,
-        get(points, i - 1).level + get(expected, i - 1) AS predicted, expected[i] AS next_change))"""
+        point, get(points, i - 1).level + get(expected, i - 1) AS predicted, expected[i] AS next_change))"""
     return (
-        join_summary(_blocks(series, keys, value), models, keys)
+        join_summary(_blocks(series, keys, value, carry), models, keys)
         .withColumn("expected", expected)
         .selectExpr(*keys, "phi", "theta", f"inline({steps})")
-        .where("own")
+        .where("point.own")
+        .select(*keys, "phi", "theta", "point.*", "predicted", "next_change")
         .drop("own")
     )
 

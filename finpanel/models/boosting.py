@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -22,14 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finpanel.models.base import Classifier
-from finpanel.models.shards import Shard, Terms, TrainingSet
+from finpanel.models.shards import Shard, Shards, Terms, TrainingSet
 from finpanel.workers import ship_with_tasks, sigmoid, to_matrix
 
 LEAF_PENALTY = 1.0
 MIN_LEAF_HESSIAN = 1.0
 
 _BINS = 32
-_SHARD_ROWS = 4096
+_SHARD_ROWS = 8192
 # Tasks replay the trees completed since the margins were last stored; this bounds that work.
 _TREES_BETWEEN_STORES = 20
 
@@ -156,16 +156,13 @@ def _histograms(starts: np.ndarray, levels: list[int], shards: Iterable[Shard])
             yield model, members @ np.reshape(sums, (2, -1, size))
 
 
-@dataclass
 class _Forest:
     """One model under construction: per tree, the chosen cut of each node, and the leaf values."""
 
-    base: float
-    chosen: np.ndarray
-    leaves: np.ndarray = field(init=False)
-
-    def __post_init__(self) -> None:
-        self.leaves = np.zeros((len(self.chosen), self.chosen.shape[1] + 1))
+    def __init__(self, positive_rate: float, trees: int, depth: int):
+        self.base = math.log(positive_rate / (1 - positive_rate))
+        self.chosen = np.zeros((trees, 2**depth - 1), int)
+        self.leaves = np.zeros((trees, 2**depth))
 
     def state(self, cuts: _Cuts, recent: slice, growing: list[int]) -> tuple:
         """What tasks need: the completed trees that their margins lack, and the growing ones."""
@@ -188,30 +185,32 @@ class _Forest:
         return BoostedTrees(self.base, *(part.tolist() for part in parts))
 
 
-def fit_boosted_trees(
-    training: TrainingSet, trees: int = 200, learning_rate: float = 0.01, depth: int = 5
-) -> dict[int, Classifier]:
-    """Boost ``trees`` trees for every target, starting from its share of positives."""
-    cuts = _Cuts.at_quantiles(training.rows)
-    shards = training.pack("features", cuts.to_bins, _SHARD_ROWS)
-    forests = {
-        model: _Forest(math.log(each.mean / (1 - each.mean)), np.zeros((trees, 2**depth - 1), int))
-        for model, each in training.learnable().items()
-    }
-
+def _grow(shards: Shards, cuts: _Cuts, forests: dict[int, _Forest], trees: int, depth: int, rate: float) -> None:
     def states(recent: slice, growing: Iterable[int]) -> dict[int, tuple]:
         return {model: forest.state(cuts, recent, list(growing)) for model, forest in forests.items()}
 
+    histogram_bytes = 2 * 2**depth * cuts.limits.nbytes
     stored = 0
     for step in range(trees + depth - 1):
         completed = max(step - depth + 1, 0)
         if completed - stored == _TREES_BETWEEN_STORES:
-            shards, stored = shards.updated(_store_margins, states(slice(stored, completed), [])), completed
+            shards.update(_store_margins, states(slice(stored, completed), []))
+            stored = completed
         levels = {tree: step - tree for tree in range(completed, min(step + 1, trees))}
         task = partial(_histograms, cuts.starts, list(levels.values()))
-        sums = shards.total(task, states(slice(stored, completed), levels), 16 * len(cuts.limits) << depth)
+        sums = shards.total(task, states(slice(stored, completed), levels), histogram_bytes)
         for model, forest in forests.items():
-            forest.deepen(cuts, levels, sums[model], learning_rate)
+            forest.deepen(cuts, levels, sums[model], rate)
+
+
+def fit_boosted_trees(
+    training: TrainingSet, trees: int = 200, learning_rate: float = 0.01, depth: int = 5
+) -> dict[int, Classifier]:
+    """Boost ``trees`` trees for every target, starting from its share of positives."""
+    cuts = _Cuts.at_quantiles(training.rows)
+    forests = {model: _Forest(target.mean, trees, depth) for model, target in training.learnable().items()}
+    with training.pack("features", cuts.to_bins, _SHARD_ROWS) as shards:
+        _grow(shards, cuts, forests, trees, depth, learning_rate)
     return {model: forest.finish(cuts) for model, forest in forests.items()}
 
 

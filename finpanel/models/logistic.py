@@ -106,8 +106,8 @@ def fit_packed(
 
 def fit_logistic(training: TrainingSet, c: float = 0.001, max_iter: int = 2000) -> dict[int, Classifier]:
     """Minimise ``c`` times the summed log loss plus half the squared weights, for every target."""
-    shards = training.pack("features", to_matrix, _SHARD_ROWS)
-    return fit_packed(shards, "inputs", training.width, training.learnable(), c, max_iter)
+    with training.pack("features", to_matrix, _SHARD_ROWS) as shards:
+        return fit_packed(shards, "inputs", training.width, training.learnable(), c, max_iter)
 
 
 ship_with_tasks(__name__)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from finpanel.functions.sql import quoted
 from finpanel.operators.quantiles import enclosing_ranks, interpolate, value_counts, values_at_ranks
-from finpanel.operators.sets import cells
+from finpanel.operators.sets import cells, columns_by_type
 from finpanel.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from finpanel.session import run_together, small_frame
 from finpanel.storage import read_json, write_json
@@ -63,6 +63,11 @@ class Preprocessor:
     scales: tuple[Scale, ...] | None = None
     vocabularies: tuple[Vocabulary, ...] | None = None
 
+    @classmethod
+    def for_columns(cls, rows: DataFrame) -> Preprocessor:
+        """An unfitted preprocessor of all numeric and all text columns of ``rows``."""
+        return cls(*columns_by_type(rows))
+
     def fit(self, rows: DataFrame, *, approximate: bool = False) -> Preprocessor:
         """A fitted copy. ``rows`` is read several times."""
         learn_scales = partial(sketch_scales if approximate else exact_scales, rows, self.numeric)

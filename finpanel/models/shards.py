@@ -12,7 +12,7 @@ import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 from typing import Any, NamedTuple
 
@@ -106,12 +106,20 @@ def _update_task(update: Callable[[Shard], dict], states: Broadcast, batches: Ba
             yield pa.RecordBatch.from_pylist([{**row, "arrays": arrays}], batch.schema)
 
 
-@dataclass(frozen=True)
 class Shards:
-    """Packed samples, read by ``parts`` tasks per model."""
+    """Packed samples, read by ``parts`` tasks per model. Use them in a ``with`` block.
 
-    rows: DataFrame
-    parts: int
+    Within the block, executors cache their shards and go back to shared storage only for lost ones.
+    """
+
+    def __init__(self, rows: DataFrame, parts: int):
+        self.rows, self.parts = materialize(rows).persist(), parts
+
+    def __enter__(self) -> Shards:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.rows.unpersist()
 
     @classmethod
     def pack(
@@ -148,7 +156,7 @@ class Shards:
             # Hashing spreads many shards evenly, but not a few.
             task = F.expr(f"int(team * {parts} + pmod(shard, {parts}))")
             packed = packed.repartitionById(parts * teams, task).sortWithinPartitions("shard")
-        return cls(materialize(packed), parts)
+        return cls(packed, parts)
 
     def total(self, task: Task, states: Mapping[int, Any], term_bytes: int) -> dict[int, np.ndarray]:
         """Run one pass and return, per model, the sum of the terms that ``task`` yields for it.
@@ -165,11 +173,13 @@ class Shards:
                 sums = sums.groupBy("model", bucket).applyInArrow(_merge, _SUM_SCHEMA)
             return _add_up(_as_terms(sums.toArrow()))
 
-    def updated(self, update: Callable[[Shard], dict], states: Mapping[int, Any]) -> Shards:
-        """New shards, with the arrays that ``update`` returns added or replaced."""
+    def update(self, update: Callable[[Shard], dict], states: Mapping[int, Any]) -> None:
+        """Add or replace, in every shard, the arrays that ``update`` returns."""
+        outdated = self.rows
         with self._shared(states) as shared:
-            rows = self.rows.mapInArrow(partial(_update_task, update, shared), self.rows.schema)
-            return replace(self, rows=materialize(rows))
+            updated = outdated.mapInArrow(partial(_update_task, update, shared), outdated.schema)
+            self.rows = materialize(updated).persist()
+        outdated.unpersist()
 
     @contextmanager
     def _shared(self, states: Mapping[int, Any]) -> Iterator[Broadcast]:

@@ -83,22 +83,16 @@ def pair_with_lines(facts: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def leading_pairs(facts: DataFrame, lines: DataFrame, *, skewed: bool = True) -> DataFrame:
-    """Like :func:`pair_with_lines`, reduced to the lowest line and value of each fact.
+    """Like :func:`pair_with_lines`, but with only the first line of each fact on each statement.
 
-    ``pairs`` counts the rows that each one stands for. Both sides are reduced before the join,
-    so repeated facts and repeated lines never multiply. If no filing is hot, each side is
-    shuffled once, by filing, and standardization needs no further shuffle.
+    ``pairs`` counts the lines that each row stands for, so repeated facts and repeated lines never
+    multiply. If no filing is hot, each side is shuffled once, by filing, and standardization needs
+    no further shuffle.
     """
-    values = (
-        gathered(facts, "adsh", skewed)
-        .groupBy(*LINE_KEY, "qtrs", "uom")
-        .agg(F.min("value").alias("value"), F.count("value").alias("facts"))
-    )
     places = (
         gathered(statement_lines(lines), "adsh", skewed)
         .groupBy(*LINE_KEY, "stmt")
-        .agg(F.min(F.struct("report", "line")).alias("place"), F.count("*").alias("lines"))
-    )
-    return values.join(places, LINE_KEY).selectExpr(
-        "stmt", "adsh", "place.*", "tag", "qtrs", "uom", "value", "facts * lines AS pairs"
+        .agg(F.min(F.struct("report", "line")).alias("place"), F.count("*").alias("pairs"))
     )
+    paired = gathered(facts, "adsh", skewed).join(places, LINE_KEY)
+    return paired.select("stmt", "adsh", "place.*", "tag", "qtrs", "uom", "value", "pairs")

@@ -64,6 +64,7 @@ def null_profile(rows: DataFrame) -> DataFrame:
     nulls = ", ".join(f"count(*) - count({quoted(name)})" for name in rows.columns)
     counts = rows.selectExpr("count(*) AS total", f"array({nulls}) AS nulls")
     names = F.lit(rows.columns)
+    # The window sees one row per column.
     worst_first = Window.orderBy(F.desc("nulls"), "column_name")
     return (
         counts.selectExpr("total", "posexplode(nulls) AS (place, nulls)")
@@ -133,9 +134,10 @@ def box_statistics(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         f"count_if({too_low}) AS outliers_low",
         f"count_if({too_high}) AS outliers_high",
     )
+    quartiles_per_column = F.broadcast(_quartile_table(rows, columns))
     return (
         cells(rows, columns, "double")
-        .join(F.broadcast(_quartile_table(rows, columns)), "place")
+        .join(quartiles_per_column, "place")
         .groupBy(F.col("column_name").alias("feature"), "q1", "median", "q3")
         .agg(*map(F.expr, aggregates))
     )

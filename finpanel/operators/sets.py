@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import NumericType, StringType
 
 from finpanel.functions.sql import quoted
 
@@ -15,6 +16,12 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
+def columns_by_type(rows: DataFrame) -> tuple[tuple[str, ...], tuple[str, ...]]:
+    """The names of the numeric columns and of the text columns."""
+    numeric = tuple(field.name for field in rows.schema if isinstance(field.dataType, NumericType))
+    return numeric, tuple(field.name for field in rows.schema if isinstance(field.dataType, StringType))
+
+
 def cells(rows: DataFrame, columns: Sequence[str], kind: str) -> DataFrame:
     """One row per non-null cell: ``place``, its column's index, and ``value``, cast to ``kind``."""
     values = ", ".join(f"CAST({quoted(column)} AS {kind})" for column in columns)

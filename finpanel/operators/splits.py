@@ -59,6 +59,12 @@ def with_stratified_folds(
     return numbered.selectExpr(*samples.columns, *folds)
 
 
+def with_ticker_folds(samples: DataFrame, fold_counts: Sequence[int] = (5, 3)) -> DataFrame:
+    """Add ``fold_of_<k>`` by a hash of the ticker, which keeps a share's samples in one fold."""
+    folds = [f"int(pmod(xxhash64(ticker), {count})) AS fold_of_{count}" for count in fold_counts]
+    return samples.selectExpr("*", *folds)
+
+
 def with_expanding_folds(series: DataFrame, folds: int = EXPANDING_FOLDS) -> DataFrame:
     """Repeat each row of numbered series for every ``fold`` that trains or tests on it.
 

@@ -71,9 +71,8 @@ def company_arima(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     series = _company_series(spark, data_dir).where(F.col("series_rows") > EXPANDING_FOLDS)
     models = arima.fit_arima(series, ["cik"], TARGET)
-    predictions = arima.one_step_predictions(series, models, ["cik"], TARGET)
-    dated = predictions.join(series.select("cik", "position", "date"), ["cik", "position"])
-    stored = write_table(dated, f"{run_dir(spark, output_dir)}/arima_predictions")
+    predictions = arima.one_step_predictions(series, models, ["cik"], TARGET, carry=["date"])
+    stored = write_table(predictions, f"{run_dir(spark, output_dir)}/arima_predictions")
     return arima.summarize_fit(stored, ["cik"])
 
 

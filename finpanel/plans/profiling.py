@@ -6,11 +6,10 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import NumericType
 
 from finpanel.operators import profiling
 from finpanel.operators.correlation import pairwise_correlations
-from finpanel.operators.sets import stack
+from finpanel.operators.sets import columns_by_type, stack
 from finpanel.plans import inputs
 from finpanel.plans.registry import job
 from finpanel.schemas import MACRO_COLUMNS, MEASURES
@@ -54,8 +53,7 @@ def profile_table(spark: SparkSession, table_path: str, output_dir: str | None =
     Writes its ``census``, ``nulls``, ``boxes`` and ``correlations`` as CSV under ``profile``.
     """
     rows = nan_to_null(spark.read.parquet(table_path))
-    numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
-    text = [name for name, kind in rows.dtypes if kind == "string"]
+    numeric, text = columns_by_type(rows)
     reports = {
         "census": profiling.census(rows, identifiers={}),
         "nulls": profiling.null_profile(rows),

@@ -40,8 +40,6 @@ OUTFLOW_TAGS = (
     "RepaymentsOfDebt",
 )
 
-_FACT_KEY = ("stmt", "adsh", "qtrs", "tag")
-
 
 def prepare_facts(joined: DataFrame) -> DataFrame:
     """Keep the first shown dollar value of each tag and duration, and correct its sign.
@@ -53,7 +51,7 @@ def prepare_facts(joined: DataFrame) -> DataFrame:
         f"uom = 'USD' AND value IS NOT NULL AND (stmt != 'CF' OR qtrs <= {MAX_CASH_FLOW_QUARTERS})"
     )
     rows = F.sum("pairs") if "pairs" in joined.columns else F.count("*")
-    firsts = usable.groupBy(*_FACT_KEY).agg(
+    firsts = usable.groupBy("adsh", "tag", "qtrs", "stmt").agg(
         F.expr("min(struct(report, line, value)).value AS filed"), (rows - 1).alias("duplicates")
     )
     stmt, tag, filed = F.col("stmt"), F.col("tag"), F.col("filed")
@@ -64,5 +62,5 @@ def prepare_facts(joined: DataFrame) -> DataFrame:
         .otherwise(filed)
     )
     return firsts.withColumn("value", value).selectExpr(
-        *_FACT_KEY, "value", "value != filed AS sign_changed", "duplicates"
+        "stmt", "adsh", "qtrs", "tag", "value", "value != filed AS sign_changed", "duplicates"
     )

@@ -132,7 +132,9 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
 def roc_area(labels: Iterable[int], scores: Iterable[float]) -> float:
     """The chance that a positive sample scores above a negative one, ties counting half."""
     labels, scores = np.array(list(labels)), np.array(list(scores))
-    return float(np.mean(np.sign(scores[labels == 1, None] - scores[labels == 0]) + 1) / 2)
+    negatives = np.sort(scores[labels == 0])
+    beaten = [np.searchsorted(negatives, scores[labels == 1], side) for side in ("left", "right")]
+    return float(np.mean(beaten) / len(negatives))
 
 
 def mean_log_loss(labels: Iterable[int], probabilities) -> float:

@@ -36,7 +36,7 @@ def probabilities(model, rows) -> np.ndarray:
 def test_passes_add_up_every_shard_also_when_merged_on_executors(spark):
     inputs = np.arange(3000.0).reshape(-1, 2)
     rows = with_targets(samples(spark, inputs, np.ones(1500)), ["label", "IF(row_no = 0, 1, NULL)"])
-    shards = TrainingSet.of(rows, 2).pack("features", to_matrix, shard_rows=1)
+    training = TrainingSet.of(rows, 2)
 
     def column_sums(parts):
         for shard in parts:
@@ -44,7 +44,7 @@ def test_passes_add_up_every_shard_also_when_merged_on_executors(spark):
                 yield model, factor * shard.arrays["inputs"][shard.samples_of(model)[0]].sum(axis=0)
 
     for limit in (1 << 20, 1):
-        with settings(spark, {COLLECT_LIMIT_SETTING: limit}):
+        with settings(spark, {COLLECT_LIMIT_SETTING: limit}), training.pack("features", to_matrix, 1) as shards:
             totals = shards.total(column_sums, {0: 1, 1: -1}, term_bytes=16)
         np.testing.assert_array_equal([totals[0], totals[1]], [inputs.sum(axis=0), -inputs[::10].sum(axis=0)])
 

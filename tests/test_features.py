@@ -12,7 +12,7 @@ from finpanel.models.preprocessor import Preprocessor, exact_scales, sketch_scal
 from finpanel.models.store import ModelStore
 from finpanel.operators import metrics
 from finpanel.operators.labels import labels_by_horizon
-from finpanel.operators.splits import ticker_side, with_expanding_folds, with_stratified_folds
+from finpanel.operators.splits import ticker_side, with_expanding_folds, with_stratified_folds, with_ticker_folds
 from finpanel.plans.features import fit_scaler_approx
 from finpanel.scenarios import HORIZONS
 from finpanel.schemas import doubles
@@ -48,6 +48,11 @@ def test_stratified_folds_are_consecutive_blocks(spark, either_route):
     assert [row.fold_of_3 for row in folds] == [0, 0, 0, 1, 1, 2, 2, 0, 1, 2]
 
 
+def test_ticker_folds_never_divide_a_ticker(spark):
+    folded = with_ticker_folds(small_frame(spark, [(f"T{n % 50}",) for n in range(200)], "ticker string"), [3])
+    assert folded.selectExpr("count(DISTINCT ticker, fold_of_3)", "count(DISTINCT fold_of_3)").first() == (50, 3)
+
+
 def test_expanding_folds_train_on_everything_earlier(spark):
     rows = [(at + 1, size) for size in (5, 14) for at in range(size)]
     folded = with_expanding_folds(small_frame(spark, rows, "position bigint, series_rows bigint"))
