@@ -68,7 +68,7 @@ class _Descent:
 
     @property
     def converged(self) -> bool:
-        return self.iterations > 0 and self.promise <= _TOLERANCE * self.objective
+        return self.iterations > 0 and self.promise <= _TOLERANCE * max(self.objective, 1)
 
     def advance(self, derivatives: np.ndarray) -> None:
         """Take the tried step if it was an improvement, or else halve it."""

@@ -1,4 +1,8 @@
-"""The derived tables that several jobs start from, planned over a data folder."""
+"""The derived tables that several jobs start from, planned over a data folder.
+
+If ``spark.finpanel.reuseDir`` names the output folder of earlier jobs, the financials, panel, fact
+store and prices found there are read instead of being derived again.
+"""
 
 from __future__ import annotations
 
@@ -12,20 +16,39 @@ from finpanel.operators.financials import merge_statements
 from finpanel.operators.market_caps import listed_tickers
 from finpanel.operators.panel import assemble_panel
 from finpanel.operators.prices import daily_bars
+from finpanel.sources.fact_store import FactStore
 from finpanel.sources.payloads import parse_share_info
+from finpanel.sources.price_store import price_table
 from finpanel.sources.tables import load, load_statements
 from finpanel.standardize.preparation import prepare_facts
+from finpanel.storage import matching_paths
+
+REUSE_SETTING = "spark.finpanel.reuseDir"
+
+
+def _reusable(spark: SparkSession, name: str, marker: str = "_SUCCESS") -> str | None:
+    folder = spark.conf.get(REUSE_SETTING, None)
+    return f"{folder}/{name}" if folder and matching_paths(spark, f"{folder}/{name}/{marker}") else None
 
 
 def financials(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged quarterly statements."""
+    if path := _reusable(spark, "financials"):
+        return spark.read.parquet(path)
     return merge_statements(load_statements(spark, data_dir), load(spark, data_dir, "filing_sub"))
 
 
-def panel(spark: SparkSession, data_dir: str, statements: Mapping[str, DataFrame] | None = None) -> DataFrame:
-    """The modelling panel, from the ready statements unless others are given."""
+def panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The modelling panel."""
+    if path := _reusable(spark, "panel"):
+        return spark.read.parquet(path)
+    return panel_from(spark, data_dir, load_statements(spark, data_dir))
+
+
+def panel_from(spark: SparkSession, data_dir: str, statements: Mapping[str, DataFrame]) -> DataFrame:
+    """A new panel from these statements and the data folder's other tables."""
     return assemble_panel(
-        statements or load_statements(spark, data_dir),
+        statements,
         load(spark, data_dir, "filing_sub"),
         load(spark, data_dir, "macro_responses"),
         load(spark, data_dir, "cap_matrix"),
@@ -34,6 +57,8 @@ def panel(spark: SparkSession, data_dir: str, statements: Mapping[str, DataFrame
 
 def prepared_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deduplicated, sign-corrected facts of periodic reports."""
+    if path := _reusable(spark, "fact_store", "ledger/*/_SUCCESS"):
+        return prepare_facts(FactStore(spark, path).read())
     tables = FilingTables.load(spark, data_dir)
     return prepare_facts(leading_pairs(report_facts(tables), tables.lines, skewed=tables.has_hot_filing()))
 
@@ -45,6 +70,8 @@ def tickers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """One bar per listed ticker and day."""
+    if path := _reusable(spark, "prices", "*/_SUCCESS"):
+        return price_table(spark, path).read()
     return daily_bars(load(spark, data_dir, "price_bars"), tickers(spark, data_dir))
 
 

@@ -26,7 +26,7 @@ from finpanel.session import run_together
 from finpanel.sources.bundles import has_bundle, load_bundle, save_bundle
 from finpanel.sources.delimited import read_csv, write_csv
 from finpanel.sources.fact_store import FactStore
-from finpanel.sources.tables import STATEMENT_TABLES, load
+from finpanel.sources.tables import STATEMENT_TABLES, load, load_statements
 from finpanel.sources.warehouse import conform, load_table
 from finpanel.standardize.preparation import prepare_facts
 from finpanel.standardize.statements import KINDS, StatementKind, exported_rows, standardize
@@ -78,7 +78,8 @@ def build_panel(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
     Writes ``panel``, replacing an earlier one.
     """
-    return write_table(inputs.panel(spark, data_dir), f"{run_dir(spark, output_dir)}/panel")
+    panel = inputs.panel_from(spark, data_dir, load_statements(spark, data_dir))
+    return write_table(panel, f"{run_dir(spark, output_dir)}/panel")
 
 
 @job
@@ -118,7 +119,7 @@ def filings_to_panel(spark: SparkSession, data_dir: str, output_dir: str | None
     if is_complete(spark, target) and exists(spark, f"{target}/_from_{source}"):
         return spark.read.parquet(target)
     statements = run_together(spark, [partial(exported, kind) for kind in KINDS.values()])
-    panel = write_table(inputs.panel(spark, data_dir, dict(zip(KINDS, statements))), target)
+    panel = write_table(inputs.panel_from(spark, data_dir, dict(zip(KINDS, statements))), target)
     write_bytes(spark, f"{target}/_from_{source}", b"")
     return panel
 

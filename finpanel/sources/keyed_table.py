@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,8 +19,9 @@ class KeyedTable:
     """A table with one row per key, kept as numbered loads of changed rows.
 
     Readers resolve a key to its greatest row by ``precedence``, which may name the ``load``
-    number. A load counts once Spark has committed it, and writing the same number again replaces
-    it, so a stopped or repeated write does no harm. Earlier loads are never rewritten.
+    number. A load counts once Spark has committed it, and writing the newest number again replaces
+    it, so a stopped or repeated write does no harm. After ``max_loads`` loads, a snapshot takes
+    their place for readers; the folders before a snapshot may then be archived.
     """
 
     spark: SparkSession
@@ -27,21 +29,26 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     precedence: Sequence[str] = ("load",)
+    max_loads: int = 32
 
-    def loads(self) -> list[int]:
-        """The numbers of the committed loads, ascending."""
-        markers = matching_paths(self.spark, f"{self.path}/load=*/_SUCCESS")
-        return sorted(int(marker.split("/")[-2].removeprefix("load=")) for marker in markers)
+    def is_new(self) -> bool:
+        """Whether no load has been committed yet."""
+        return not self._folders()
 
     def upsert(self, rows: DataFrame, load: int | None = None) -> DataFrame:
         """Add rows with distinct keys as the next, or the given, load; return them as stored."""
         if load is None:
-            load = max(self.loads(), default=-1) + 1
-        return write_table(rows, f"{self.path}/load={load}")
+            load = max(self._committed("load"), default=-1) + 1
+        if len(self._folders(before=load)) >= self.max_loads:
+            current = best_per_key(self.versions(before=load), self.keys, self.precedence)
+            write_table(current, f"{self.path}/snapshot_{load - 1}")
+        numbered = rows.withColumn("load", F.lit(load).cast("bigint"))
+        return write_table(numbered, f"{self.path}/load_{load}").drop("load")
 
-    def versions(self, before: int | None = None) -> DataFrame:
-        """Every stored row with its ``load``, optionally only of loads ``before`` a number."""
-        return self._scan(self._loads_before(before))
+    def versions(self, before: float = math.inf) -> DataFrame:
+        """The rows that readers choose from, with their ``load``; optionally as of an earlier load."""
+        schema, folders = f"{self.schema}, load bigint", self._folders(before)
+        return self.spark.read.schema(schema).parquet(*folders) if folders else small_frame(self.spark, [], schema)
 
     def resolve(self, versions: DataFrame) -> DataFrame:
         """The winning row of each key among ``versions``, which may be filtered by key first."""
@@ -49,15 +56,15 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        loads = self.loads()
-        rows = self._scan(loads)
-        return self.resolve(rows) if len(loads) > 1 else rows.drop("load")
-
-    def _loads_before(self, before: int | None) -> list[int]:
-        return [load for load in self.loads() if before is None or load < before]
-
-    def _scan(self, loads: Sequence[int]) -> DataFrame:
-        schema = f"{self.schema}, load bigint"
-        if not loads:
-            return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(self.path).where(F.col("load").isin(*loads))
+        return self.resolve(self.versions()) if len(self._folders()) > 1 else self.versions().drop("load")
+
+    def _committed(self, kind: str, before: float = math.inf) -> list[int]:
+        markers = matching_paths(self.spark, f"{self.path}/{kind}_*/_SUCCESS")
+        numbers = (int(marker.split("/")[-2].removeprefix(f"{kind}_")) for marker in markers)
+        return sorted(number for number in numbers if number < before)
+
+    def _folders(self, before: float = math.inf) -> list[str]:
+        """The newest snapshot, if any, and the loads after it."""
+        snapshot = max(self._committed("snapshot", before), default=-1)
+        loads = [f"{self.path}/load_{load}" for load in self._committed("load", before) if load > snapshot]
+        return [f"{self.path}/snapshot_{snapshot}", *loads] if snapshot >= 0 else loads

@@ -22,7 +22,7 @@ def merge_batches(
     Batches that the table already holds are skipped. Pass ``reload`` to merge them again, as
     after the ticker list has grown.
     """
-    if table.loads() and not reload:
+    if not (reload or table.is_new()):
         stored = table.versions().select("batch").distinct()
         deliveries = join_summary(deliveries, stored, ["batch"], "left_anti")
     table.upsert(daily_bars(deliveries, tickers))

@@ -6,8 +6,9 @@ import pytest
 
 from finpanel.operators.ordered import GROUP_LIMIT_SETTING
 from finpanel.plans import sql
+from finpanel.plans.inputs import REUSE_SETTING
 from finpanel.plans.registry import all_jobs
-from tests.helpers import assert_as_specified, settings
+from tests.helpers import assert_as_specified, linked_folder, settings
 
 JOBS = {name: job for name, job in all_jobs().items() if name in sql.names()}
 
@@ -23,6 +24,22 @@ def test_splitting_hot_groups_changes_nothing(spark, data_dir, name):
         assert_as_specified(JOBS[name](spark, data_dir), name, data_dir)
 
 
+@pytest.mark.parametrize(
+    ("builder", "source", "reader"),
+    [
+        ("build_financials", "cash_flows", "cross_section_means"),
+        ("build_panel", "cash_flows", "forward_labels"),
+        ("fact_store_build", "filing_num", "prepare_statement_facts"),
+        ("price_batch_ingest", "price_bars", "quarterly_price_rollup"),
+    ],
+)
+def test_earlier_output_can_replace_its_source(spark, tiny_dir, tmp_path, builder, source, reader):
+    with settings(spark, {REUSE_SETTING: tmp_path}):
+        JOBS[builder](spark, tiny_dir, tmp_path)
+        remaining = linked_folder(tmp_path / "data", tiny_dir, without=[source])
+        assert_as_specified(JOBS[reader](spark, remaining), reader, tiny_dir)
+
+
 @pytest.mark.parametrize("name", ["monthly_market_cap", "cap_history_daily", "build_panel"])
 def test_results_do_not_depend_on_the_session(spark, tiny_dir, name):
     unusual = {

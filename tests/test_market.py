@@ -9,7 +9,9 @@ from datetime import UTC, date, datetime
 import pytest
 
 from finpanel.plans import inputs, macro, market
+from finpanel.session import small_frame
 from finpanel.sources.delimited import write_csv
+from finpanel.sources.keyed_table import KeyedTable
 from finpanel.sources.price_store import merge_batches, price_table
 from finpanel.sources.tables import load
 from tests.helpers import assert_as_specified, assert_rows, csv_records, data_folder, table
@@ -53,7 +55,7 @@ def test_batches_merge_in_any_order_and_only_once(spark, tiny_dir, tmp_path):
     deliveries = load(spark, tiny_dir, "price_bars")
     merge_batches(prices, deliveries.where("batch >= 9"), tickers)
     merge_batches(prices, deliveries.where("batch <= 4"), tickers)
-    (tmp_path / "load=1/_SUCCESS").unlink()
+    (tmp_path / "load_1/_SUCCESS").unlink()
     assert prices.read().where("batch <= 4").isEmpty()
 
     assert_as_specified(merge_batches(prices, deliveries, tickers), "price_batch_ingest", tiny_dir)
@@ -61,6 +63,16 @@ def test_batches_merge_in_any_order_and_only_once(spark, tiny_dir, tmp_path):
     assert_as_specified(merge_batches(prices, deliveries, tickers, reload=True), "price_batch_ingest", tiny_dir)
 
 
+def test_a_snapshot_stands_in_for_old_loads_and_survives_a_replay(spark, tmp_path):
+    schema = "key int, value int"
+    keyed = KeyedTable(spark, str(tmp_path), schema, ["key"], max_loads=2)
+    for load, changes in [(0, {1: 0, 2: 0}), (1, {2: 1}), (2, {3: 2}), (3, {1: 99, 4: 99}), (3, {3: 3})]:
+        keyed.upsert(small_frame(spark, changes.items(), schema), load)
+    assert_rows(keyed.read(), [(1, 0), (2, 1), (3, 3)])
+    assert_rows(keyed.resolve(keyed.versions(before=2)), [(1, 0), (2, 1)])
+    assert {path.split("/")[-2] for path in keyed.versions().inputFiles()} == {"snapshot_2", "load_3"}
+
+
 def test_batches_may_be_csv_files(spark, tiny_dir, tmp_path):
     write_csv(load(spark, tiny_dir, "price_bars").repartition(3, "batch"), f"{tmp_path}/batches")
     stored = market.price_batch_ingest(spark, tiny_dir, csv_dir=f"{tmp_path}/batches")

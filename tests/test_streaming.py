@@ -54,5 +54,5 @@ def test_a_correction_rewrites_only_the_months_that_it_changes(spark, tmp_path):
     assert streamed_months(spark, root).where("month = '2020-04'").first().volatility == 0
     deliver(1, {"02-03": 4})
     deliver(2, {})
-    assert {row.month for row in spark.read.parquet(f"{root}/months/load=1").collect()} == {"2020-02", "2020-04"}
+    assert {row.month for row in spark.read.parquet(f"{root}/months/load_1").collect()} == {"2020-02", "2020-04"}
     assert streamed_months(spark, root).where("month = '2020-04'").first().volatility == pytest.approx(np.log(2))
