@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,7 +69,7 @@ def of_report_period(facts: DataFrame, filings: DataFrame) -> DataFrame:
 def report_facts(tables: FilingTables) -> DataFrame:
     """The facts of periodic reports that pass all four filters. They may be a stream."""
     facts = without_foreign_money(of_main_registrant(tables.facts))
-    return of_report_period(with_official_tag(facts, tables.tags), periodic_reports(tables.filings))
+    return with_official_tag(of_report_period(facts, periodic_reports(tables.filings)), tables.tags)
 
 
 def statement_lines(lines: DataFrame) -> DataFrame:
@@ -82,15 +82,17 @@ def pair_with_lines(facts: DataFrame, lines: DataFrame) -> DataFrame:
     return facts.join(statement_lines(lines), LINE_KEY).selectExpr(*_JOINED_COLUMNS)
 
 
-def leading_pairs(facts: DataFrame, lines: DataFrame, *, skewed: bool = True) -> DataFrame:
-    """Like :func:`pair_with_lines`, but with only the first line of each fact on each statement.
+def leading_pairs(tables: FilingTables) -> DataFrame:
+    """The report facts, each paired with only its first line on each statement.
 
     ``pairs`` counts the lines that each row stands for, so repeated facts and repeated lines never
-    multiply. If no filing is hot, each side is shuffled once, by filing, and standardization needs
+    multiply. If no filing is hot, the tables are shuffled once, by filing, and standardization needs
     no further shuffle.
     """
+    skewed = tables.has_hot_filing()
+    facts = report_facts(replace(tables, filings=gathered(tables.filings, "adsh", skewed)))
     places = (
-        gathered(statement_lines(lines), "adsh", skewed)
+        gathered(statement_lines(tables.lines), "adsh", skewed)
         .groupBy(*LINE_KEY, "stmt")
         .agg(F.min(F.struct("report", "line")).alias("place"), F.count("*").alias("pairs"))
     )

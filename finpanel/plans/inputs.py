@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from finpanel.operators import valuation
-from finpanel.operators.facts import FilingTables, leading_pairs, report_facts
+from finpanel.operators.facts import FilingTables, leading_pairs
 from finpanel.operators.financials import merge_statements
 from finpanel.operators.market_caps import listed_tickers
 from finpanel.operators.panel import assemble_panel
@@ -59,8 +59,7 @@ def prepared_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deduplicated, sign-corrected facts of periodic reports."""
     if path := _reusable(spark, "fact_store", "ledger/*/_SUCCESS"):
         return prepare_facts(FactStore(spark, path).read())
-    tables = FilingTables.load(spark, data_dir)
-    return prepare_facts(leading_pairs(report_facts(tables), tables.lines, skewed=tables.has_hot_filing()))
+    return prepare_facts(leading_pairs(FilingTables.load(spark, data_dir)))
 
 
 def tickers(spark: SparkSession, data_dir: str) -> DataFrame:

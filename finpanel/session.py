@@ -18,9 +18,12 @@ PLANNER_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let tables that are partitioned by company or filing join without another shuffle.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # Most groupings here have wide, nearly distinct keys, which a second, small hash map only slows down.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
 }
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The panel alone generates more classes than the default cache of 100 holds.

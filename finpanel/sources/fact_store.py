@@ -30,7 +30,7 @@ from finpanel.operators.facts import (
     statement_lines,
     with_official_tag,
 )
-from finpanel.operators.joins import broadcast_if_small
+from finpanel.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
 from finpanel.scenarios import require_one_of
 from finpanel.schemas import TABLE_SCHEMAS
 from finpanel.session import run_together
@@ -57,14 +57,14 @@ class FactStore:
     def refresh(self, tables: FilingTables, *, keep_unjoined: bool = True) -> int:
         """Store the archives of ``tables`` that are not stored yet, and return their number."""
         run = self.finished_runs() + 1
-        offered = tables.filings.select("archive").distinct()
+        offered = tables.filings.groupBy("archive").agg(F.count("*").alias("filings"))
         pending = materialize(offered.join(self.ledger(), "archive", "left_anti"))
-        count = pending.count()
-        if not count:
+        archives, filings = pending.selectExpr("count(*)", "sum(filings)").collect()[0]
+        if not archives:
             return 0
 
-        arrived = tables.filings.join(broadcast_if_small(pending, count), "archive", "left_semi")
-        tables = replace(tables, filings=arrived)
+        arrived = tables.filings.join(broadcast_if_small(pending, archives), "archive", "left_semi")
+        tables = _limited_to(tables, arrived, filings)
         facts = report_facts(tables)
         writes = []
         if keep_unjoined:
@@ -75,8 +75,8 @@ class FactStore:
             ]
         joined = pair_with_lines(facts, tables.lines)
         run_together(self.spark, [partial(self._replace_archives, joined), *writes])
-        write_table(pending, f"{self.root}/ledger/run={run}")
-        return count
+        write_table(pending.select("archive"), f"{self.root}/ledger/run={run}")
+        return archives
 
     def read(self, stmt: str | None = None, archives: Sequence[str] | None = None) -> DataFrame:
         """The joined facts. Naming a statement or archives leaves all other folders unread."""
@@ -118,6 +118,14 @@ class FactStore:
         writer.parquet(f"{self.root}/joined", mode="overwrite", partitionBy=folders)
 
 
+def _limited_to(tables: FilingTables, filings: DataFrame, count: int) -> FilingTables:
+    """A few new filings are broadcast, so the facts and lines of all others are dropped in the scan."""
+    if count > MAX_BROADCAST_ROWS:
+        return replace(tables, filings=filings)
+    lines = tables.lines.join(F.broadcast(filings.select("adsh")), "adsh", "left_semi")
+    return replace(tables, filings=F.broadcast(filings), lines=lines)
+
+
 def _unjoined(tables: FilingTables, facts: DataFrame) -> dict[str, DataFrame]:
     reports = periodic_reports(tables.filings)
     lines = with_official_tag(statement_lines(tables.lines), tables.tags)

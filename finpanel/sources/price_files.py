@@ -55,7 +55,7 @@ def price_lines(files: DataFrame) -> DataFrame:
     def cell(column: str) -> Column:
         return F.get("cells", f"{column}_at")
 
-    # Whole files are spread once; their lines then stay together for every later step.
+    # A file is one cell, so it fits a task. Files are spread once and their lines then stay together.
     return (
         usable.where("Date_at >= 0 AND Close_at >= 0")
         .repartition("download_id")

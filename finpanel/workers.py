@@ -12,7 +12,7 @@ from pyspark import cloudpickle
 def ship_with_tasks(module: str) -> None:
     """Send a module's functions along with the tasks that use them.
 
-    Executors then need NumPy and PyArrow, but no installed copy of this package.
+    Executors then need the usual numerical libraries, but no installed copy of this package.
     """
     cloudpickle.register_pickle_by_value(sys.modules[module])
 

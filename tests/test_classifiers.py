@@ -102,6 +102,23 @@ def test_boosting_matches_an_exhaustive_search(spark, trees, depth):
     np.testing.assert_allclose(probabilities(model, rows), sigmoid(margins))
 
 
+def test_the_leaves_of_every_tree_are_newton_steps_after_all_earlier_trees(spark):
+    draw = np.random.default_rng(4)
+    inputs = draw.normal(size=(2000, 3))
+    labels = draw.random(2000) < sigmoid(inputs[:, 0] * inputs[:, 1] + inputs[:, 2])
+    training = labelled_set(samples(spark, inputs, labels))
+    (model,) = fit_classifiers("trees", training, trees=23, depth=3, learning_rate=0.1)
+
+    margins = np.full(2000, model.base)
+    for features, limits, leaves in zip(*map(np.array, (model.features, model.limits, model.leaves))):
+        nodes, chance = np.zeros(2000, int), sigmoid(margins)
+        for _ in range(3):
+            nodes = 2 * nodes + 1 + (inputs[np.arange(2000), features[nodes]] > limits[nodes])
+        gradient, hessian = (np.bincount(nodes - 7, term, 8) for term in (chance - labels, chance * (1 - chance)))
+        np.testing.assert_allclose(leaves, -0.1 * gradient / (hessian + 1), atol=1e-10)
+        margins += leaves[nodes - 7]
+
+
 @pytest.mark.parametrize("kind", CLASSIFIERS)
 def test_each_classifier_finds_a_planted_signal_and_survives_saving(spark, tmp_path, kind):
     draw = np.random.default_rng(3)

@@ -67,7 +67,8 @@ def test_fact_store_grows_without_touching_stored_archives(spark, tiny_dir, tmp_
     assert chosen.join(store.read_unjoined("filings", "BS"), "adsh").count() == chosen.count() > 0
 
 
-def test_a_stopped_run_is_hidden_and_then_replaced(spark, tiny_dir, tmp_path):
+def test_a_stopped_run_of_many_filings_is_hidden_and_then_replaced(spark, tiny_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("finpanel.sources.fact_store.MAX_BROADCAST_ROWS", 10)
     store, tables = FactStore(spark, str(tmp_path)), FilingTables.load(spark, tiny_dir)
     store.refresh(up_to(tables, "2020q4"), keep_unjoined=False)
     before = store.read().collect()

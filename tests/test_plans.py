@@ -36,7 +36,7 @@ def test_the_panel_shuffles_each_large_table_once_by_company(spark, tiny_dir):
 def test_standardization_reads_little_and_stays_within_a_filing(spark, tiny_dir):
     with settings(spark, NO_BROADCASTS):
         plan = plan_of(statements.cash_flow_details(spark, tiny_dir))
-    assert set(shuffle_keys(plan)) <= {"adsh", "adsh, ddate", "tag, version"}
+    assert set(shuffle_keys(plan)) == {"adsh", "tag, version"}
     assert "EqualTo(stmt,CF)" in plan
     assert "EqualTo(uom,USD)" in plan
     assert "footnote" not in plan
