@@ -31,10 +31,10 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, output_dir: str | None) -> str:
-    """``output_dir`` if one is given, else a new folder on shared storage."""
-    if output_dir:
-        return str(output_dir).rstrip("/")
-    return f"{shared_dir(spark)}/finpanel-{uuid.uuid4().hex}"
+    """The absolute path of ``output_dir`` if one is given, else of a new folder on shared storage."""
+    folder = str(output_dir or f"{shared_dir(spark)}/finpanel-{uuid.uuid4().hex}")
+    file_system, location = _locate(spark, folder)
+    return file_system.makeQualified(location).toString()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -1,12 +1,21 @@
-"""Company-information requests, answered as they arrive."""
+"""Company-information requests, answered as they arrive.
+
+A copy of a request may come at any time, so no watermark could bound a state of answered ids.
+The stored answers serve as that state instead: each micro-batch drops the ids found there and
+adds its answers under its batch id, which makes a replayed batch overwrite its earlier attempt.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from finpanel.operators.requests import answer_information
-from finpanel.storage import read_table
+from finpanel.operators.requests import answer_information, information_requests
+from finpanel.sources.keyed_table import KeyedTable
+from finpanel.storage import materialize
 from finpanel.streaming.triggers import start
 
 _ANSWER_SCHEMA = """
@@ -17,14 +26,24 @@ _ANSWER_SCHEMA = """
 def start_answer_stream(
     requests: DataFrame, snapshot: DataFrame, root: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Answer every streaming request once from ``snapshot``.
-
-    A copy of a request may come at any time, so the state keeps each answered id, with no watermark.
-    """
-    writer = answer_information(requests, snapshot).writeStream.format("parquet")
-    return start(writer.option("path", f"{root}/answers"), f"{root}/progress", interval)
+    """Answer every streaming request once from ``snapshot``."""
+    writer = requests.writeStream.foreachBatch(partial(_answer_batch, snapshot=snapshot, root=root))
+    return start(writer, f"{root}/progress", interval)
 
 
 def streamed_answers(spark: SparkSession, root: str) -> DataFrame:
     """The answers that the stream has committed."""
-    return read_table(spark, f"{root}/answers", _ANSWER_SCHEMA)
+    return _answer_table(spark, root).versions().drop("load")
+
+
+def _answer_batch(requests: DataFrame, batch_id: int, *, snapshot: DataFrame, root: str) -> None:
+    answers = _answer_table(snapshot.sparkSession, root)
+    asked = materialize(information_requests(requests))
+    # As literals, the batch's lowest and highest id let the scan skip most earlier answers.
+    lowest, highest = map(F.lit, asked.select(F.min("request_id"), F.max("request_id")).collect()[0])
+    answered = answers.versions(before=batch_id).where(F.col("request_id").between(lowest, highest))
+    answers.upsert(answer_information(asked.join(answered, "request_id", "left_anti"), snapshot), batch_id)
+
+
+def _answer_table(spark: SparkSession, root: str) -> KeyedTable:
+    return KeyedTable(spark, f"{root}/answers", _ANSWER_SCHEMA, ["request_id"])

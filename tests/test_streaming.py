@@ -8,9 +8,13 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from finpanel.operators.requests import INFO_FIGURES
 from finpanel.plans import streams
+from finpanel.schemas import doubles
+from finpanel.sources.tables import load_stream
 from finpanel.streaming.prices import apply_deliveries, streamed_months
-from tests.helpers import add_file, assert_as_specified, linked_folder, table
+from finpanel.streaming.requests import start_answer_stream, streamed_answers
+from tests.helpers import add_file, assert_as_specified, assert_rows, data_folder, linked_folder, table
 
 
 def forget_last_commit(output: Path) -> None:
@@ -43,6 +47,28 @@ def test_shuffled_arrivals_and_a_restart(spark, tiny_dir, tmp_path, job, source)
     assert_as_specified(job(spark, str(data), output), job.__name__, data)
 
 
+def test_a_polling_query_answers_requests_as_they_arrive(spark, tmp_path):
+    def arrive(*requests: tuple) -> None:
+        records = [{"request_id": number, "ticker": ticker} for number, ticker in requests]
+        data_folder(tmp_path / "outside", score_requests=table(spark, "score_requests", records, route="info"))
+        newest = max((tmp_path / "outside/score_requests.parquet").iterdir())
+        (tmp_path / "score_requests.parquet" / newest.name).hardlink_to(newest)
+
+    (tmp_path / "score_requests.parquet").mkdir()
+    snapshot = table(spark, f"ticker string, name string, {doubles(INFO_FIGURES[1:])}", [{"ticker": "A"}])
+    root = f"{tmp_path}/out"
+    query = start_answer_stream(load_stream(spark, str(tmp_path), "score_requests"), snapshot, root, "1 second")
+    try:
+        arrive((1, "A"), (1, "A"), (2, None))
+        query.processAllAvailable()
+        arrive((1, "A"), (3, "a"))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    statuses = streamed_answers(spark, root).select("request_id", "status")
+    assert_rows(statuses, [(1, "ok"), (2, "unknown_ticker"), (3, "unknown_ticker")])
+
+
 def test_a_correction_rewrites_only_the_months_that_it_changes(spark, tmp_path):
     def deliver(batch: int, closes: dict) -> None:
         bars = [{"bar_time": f"2020-{day} 00:00:00+00:00", "close": close} for day, close in closes.items()]
