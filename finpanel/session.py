@@ -21,6 +21,9 @@ PLANNER_DEFAULTS = {
     # Most groupings here have wide, nearly distinct keys, which a second, small hash map only slows down.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
 }
+# JSON may repeat a key within an object. The last value then counts, and the response is not lost.
+PARSER_DEFAULTS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
@@ -33,6 +36,7 @@ SESSION_DEFAULTS = {
 }
 
 MAX_CONCURRENT_ACTIONS = 12
+SHUFFLE_PARTITIONS_PER_CORE = 16
 
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -43,9 +47,20 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_defaults(spark: SparkSession) -> dict[str, str]:
+    """Start shuffles wide enough for the cluster; adaptive execution merges the small partitions.
+
+    Spark's fixed 200 partitions would leave most of a large cluster idle.
+    """
+    partitions = SHUFFLE_PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism
+    if spark.conf.get("spark.sql.shuffle.partitions", None) or partitions <= 200:
+        return {}
+    return {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions)}
+
+
 def apply_planner_defaults(spark: SparkSession) -> None:
-    """Set the planner defaults in any session, except those that its owner has chosen."""
-    for key, value in PLANNER_DEFAULTS.items():
+    """Set the planner, shuffle and parser defaults in any session, except those that its owner has chosen."""
+    for key, value in {**PLANNER_DEFAULTS, **shuffle_defaults(spark), **PARSER_DEFAULTS}.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 

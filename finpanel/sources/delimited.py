@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from finpanel.functions.sql import quoted
 from finpanel.sources.tables import nan_to_null
+from finpanel.storage import claim
 
 # RFC 4180 quoting, with white space and microseconds kept.
 _DIALECT = {
@@ -28,6 +30,8 @@ def write_csv(
     mode: str = "overwrite",
 ) -> None:
     """Write ``rows`` as a folder of headed text files, one subfolder per ``partition_by`` value."""
+    if mode == "overwrite":
+        claim(rows.sparkSession, path)
     writer = rows.write.partitionBy(*partition_by).options(**_DIALECT)
     writer.csv(path, mode=mode, sep=sep, timestampFormat=_TIMESTAMP_FORMAT)
 
@@ -62,9 +66,9 @@ def read_csv(
     types = {field.name: field.dataType for field in declared}
     layout = StructType([StructField(name, types.get(name, StringType())) for name in header])
     columns = [
-        field.name
+        quoted(field.name)
         if field.name in header
-        else f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}"
+        else f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
         for field in declared
     ]
     if path_column:

@@ -8,6 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from finpanel.storage import claim
+
 logger = logging.getLogger(__name__)
 
 
@@ -43,6 +45,7 @@ def load_table(
     mode = "overwrite" if replace else "append"
     writer = rows.selectExpr(*expected).write
     if path:
+        claim(rows.sparkSession, path)
         writer = writer.option("path", path)
     writer.saveAsTable(table, format="parquet", mode=mode)
     report = LoadReport(table, mode, rows.count(), len(expected))

@@ -43,8 +43,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def claim(spark: SparkSession, path: str) -> None:
+    """Reserve ``path`` for an output that reruns replace, refusing one that holds other files.
+
+    A hidden marker beside the folder records the claim. It is written first, so what a stopped
+    run leaves behind is recognised as well.
+    """
+    file_system, location = _locate(spark, path)
+    marker = f"{file_system.makeQualified(location).getParent().toString()}/.{location.getName()}.finpanel"
+    if exists(spark, marker):
+        return
+    if file_system.exists(location) and file_system.listStatusIterator(location).hasNext():
+        raise FileExistsError(f"{path} holds files that finpanel did not write; choose another output folder")
+    write_bytes(spark, marker, b"")
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the Parquet table at ``path`` and return it as read back."""
+    """Write a Parquet table, in place of its earlier version if any, and return it as read back."""
+    claim(rows.sparkSession, path)
     rows.write.partitionBy(*partition_by).parquet(path, mode="overwrite")
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.selectExpr(*map(quoted, rows.columns))

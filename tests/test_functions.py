@@ -56,6 +56,11 @@ def test_json_numbers_need_a_complete_document(spark):
     check(spark, parsing.json_number(parsing.json_document("x"), "$.a"), "string", cases)
 
 
+def test_a_repeated_json_key_does_not_spoil_the_document(spark):
+    cases = {'{"a": 5, "b": 1, "b": 2}': 5.0, '{"a": 5, "a": 6}': 6.0}
+    check(spark, parsing.json_number(parsing.json_document("x"), "$.a"), "string", cases)
+
+
 def test_size_classes_meet_at_their_limits(spark):
     flags = companies.size_flags("x")
     cases = {299.99: [1, 1], 300.0: [1, 0], 2000.0: [1, 0], 2000.01: [0, 0]}

@@ -6,8 +6,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from finpanel.session import PLANNER_DEFAULTS, apply_planner_defaults
-from finpanel.storage import run_dir, shared_dir
+from finpanel.session import PLANNER_DEFAULTS, apply_planner_defaults, shuffle_defaults
+from finpanel.sources.delimited import write_csv
+from finpanel.storage import run_dir, shared_dir, write_table
 from tests.helpers import settings
 
 
@@ -38,3 +39,29 @@ def test_planner_defaults_yield_to_the_owner_of_the_session(spark):
     with settings(spark, {key: chosen}):
         apply_planner_defaults(spark)
         assert spark.conf.get(key) == chosen
+
+
+@pytest.mark.parametrize("write", [write_table, write_csv])
+def test_files_of_others_are_never_replaced(spark, tmp_path, write):
+    notes = tmp_path / "panel/notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("keep")
+    for taken in (notes.parent, notes):
+        with pytest.raises(FileExistsError):
+            write(spark.range(3), str(taken))
+    assert notes.read_text() == "keep"
+
+
+def test_a_rerun_replaces_its_own_unfinished_table(spark, tmp_path):
+    write_table(spark.range(3), f"{tmp_path}/panel")
+    (tmp_path / "panel/_SUCCESS").unlink()
+    assert write_table(spark.range(5), f"{tmp_path}/panel").count() == 5
+
+
+def test_shuffles_widen_with_the_cluster_unless_their_width_is_set():
+    def widths(cores: int, conf: dict) -> list[str]:
+        session = SimpleNamespace(sparkContext=SimpleNamespace(defaultParallelism=cores), conf=conf)
+        return list(shuffle_defaults(session).values())
+
+    assert widths(4000, {}) == ["64000"]
+    assert widths(8, {}) == widths(4000, {"spark.sql.shuffle.partitions": "500"}) == []
