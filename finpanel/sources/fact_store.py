@@ -64,7 +64,7 @@ class FactStore:
             return 0
 
         arrived = tables.filings.join(broadcast_if_small(pending, archives), "archive", "left_semi")
-        tables = _limited_to(tables, arrived, filings)
+        tables = limited_to(tables, arrived, filings)
         facts = report_facts(tables)
         writes = []
         if keep_unjoined:
@@ -118,8 +118,11 @@ class FactStore:
         writer.parquet(f"{self.root}/joined", mode="overwrite", partitionBy=folders)
 
 
-def _limited_to(tables: FilingTables, filings: DataFrame, count: int) -> FilingTables:
-    """A few new filings are broadcast, so the facts and lines of all others are dropped in the scan."""
+def limited_to(tables: FilingTables, filings: DataFrame, count: int) -> FilingTables:
+    """The tables for these ``filings``, which are at most ``count``.
+
+    A few are broadcast, so the facts and lines of all others are dropped in the scan.
+    """
     if count > MAX_BROADCAST_ROWS:
         return replace(tables, filings=filings)
     lines = tables.lines.join(F.broadcast(filings.select("adsh")), "adsh", "left_semi")

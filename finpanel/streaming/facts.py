@@ -1,26 +1,58 @@
-"""Filing facts that arrive as a stream, appended to a store of joined facts."""
+"""Filing facts that arrive as a stream, appended to a store of joined facts.
+
+A plain stream-static join would shuffle the statement lines of all filings in every micro-batch.
+Here a batch first names its filings, and only their lines leave the scan. Each batch writes its
+own folder ``joined/batch=7/stmt=BS/archive=2015q2/``, so a replay replaces its earlier attempt.
+"""
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from finpanel.operators.facts import JOINED_FACTS_SCHEMA, FilingTables, pair_with_lines, report_facts
-from finpanel.storage import clustered, read_table
+from finpanel.operators.facts import (
+    JOINED_FACTS_SCHEMA,
+    FilingTables,
+    of_main_registrant,
+    pair_with_lines,
+    report_facts,
+    without_foreign_money,
+)
+from finpanel.operators.joins import broadcast_if_small
+from finpanel.sources.fact_store import limited_to
+from finpanel.storage import clustered, matching_paths, materialize, read_table, write_table
 from finpanel.streaming.triggers import start
 
 
 def start_fact_stream(tables: FilingTables, root: str, interval: str | None = None) -> StreamingQuery:
-    """Filter and join streaming ``tables.facts`` exactly as the batch store does.
-
-    The query holds no state. The file sink commits every batch once, so replays add nothing.
-    """
-    folders = ["stmt", "archive"]
-    joined = clustered(pair_with_lines(report_facts(tables), tables.lines), folders)
-    writer = joined.writeStream.format("parquet").partitionBy(folders).option("path", f"{root}/joined")
+    """Filter and join streaming ``tables.facts`` exactly as the batch store does. The query holds no state."""
+    # Filters inside a micro-batch no longer reach the scan, so these are applied to the stream itself.
+    facts = without_foreign_money(of_main_registrant(tables.facts)).drop("footnote", "archive")
+    writer = facts.writeStream.foreachBatch(partial(_store_batch, tables=tables, root=root))
     return start(writer, f"{root}/progress", interval)
 
 
 def streamed_facts(spark: SparkSession, root: str) -> DataFrame:
     """The joined facts that the stream has committed."""
-    return read_table(spark, f"{root}/joined", JOINED_FACTS_SCHEMA)
+    committed = len(matching_paths(spark, f"{root}/joined/batch=*/_SUCCESS"))
+    rows = read_table(spark, f"{root}/joined", f"{JOINED_FACTS_SCHEMA}, batch bigint")
+    return rows.where(F.col("batch") < committed).drop("batch")
+
+
+def join_arrivals(tables: FilingTables) -> DataFrame:
+    """Pair a batch of facts with their lines, looking only at the filings that the facts name."""
+    named = materialize(tables.facts.select("adsh").distinct())
+    count = named.count()
+    filings = tables.filings.join(broadcast_if_small(named, count), "adsh", "left_semi")
+    touched = limited_to(tables, filings, count)
+    return pair_with_lines(report_facts(touched), touched.lines)
+
+
+def _store_batch(facts: DataFrame, batch_id: int, *, tables: FilingTables, root: str) -> None:
+    folders = ["stmt", "archive"]
+    joined = clustered(join_arrivals(replace(tables, facts=facts)), folders)
+    write_table(joined, f"{root}/joined/batch={batch_id}", folders)

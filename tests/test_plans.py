@@ -9,9 +9,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from finpanel.operators.facts import FilingTables
 from finpanel.operators.joins import join_summary
 from finpanel.plans import inputs, statements
 from finpanel.plans.registry import all_jobs
+from finpanel.streaming.facts import join_arrivals
 from tests.helpers import settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 2000}
@@ -60,3 +62,11 @@ def test_a_hot_key_is_split_when_joined_to_its_summary(spark):
         joined = join_summary(rows, rows.groupBy("key").count(), ["key"])
         assert len(joined.collect()) == 20_000
         assert "skew=true" in plan_of(joined)
+
+
+def test_a_batch_of_facts_drops_other_filings_before_any_shuffle(spark, tiny_dir):
+    with settings(spark, NO_BROADCASTS):
+        plan = plan_of(join_arrivals(FilingTables.load(spark, tiny_dir)))
+    above_the_lines = plan[: plan.index("filing_pre.parquet")].rsplit("Exchange hashpartitioning", 1)[1]
+    assert re.search(r"BroadcastHashJoin \[adsh.*LeftSemi", above_the_lines)
+    assert "adsh, ddate" not in shuffle_keys(plan)
