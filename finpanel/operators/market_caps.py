@@ -15,12 +15,12 @@ from finpanel.operators.ordered import gathered, has_hot_group, with_earlier_row
 from finpanel.scenarios import HORIZONS
 from finpanel.schemas import SHARE_KEY
 
-_DATED_COLUMN = re.compile(r"(?:cap_)?(\d{4})[_-](\d\d)[_-](\d\d)")
+DATED_COLUMN = re.compile(r"(?:cap_)?(\d{4})[_-](\d\d)[_-](\d\d)")
 
 
 def cap_columns(matrix: DataFrame) -> dict[str, dt.date]:
     """The columns named like ``cap_2010_03_31`` or ``2010-03-31``, with their dates."""
-    matches = filter(None, map(_DATED_COLUMN.fullmatch, matrix.columns))
+    matches = filter(None, map(DATED_COLUMN.fullmatch, matrix.columns))
     dated = {match[0]: dt.date(*map(int, match.groups())) for match in matches}
     if not dated:
         raise ValueError("The market-cap matrix has no column named after a date")

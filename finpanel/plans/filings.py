@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,14 +27,17 @@ _CONTROL_COLUMNS = {
 
 
 @job
-def consolidate_archives(spark: SparkSession, archive_dir: str, output_dir: str | None = None) -> DataFrame:
+def consolidate_archives(
+    spark: SparkSession, archive_dir: str, output_dir: str | None = None, *, archives: Sequence[str] | None = None
+) -> DataFrame:
     """Merge quarterly folders of tab-separated files into the four filing tables.
 
     Writes the tables, skipping any that an earlier run finished, and the list of ``companies``.
-    Returns control totals per table and archive, to compare with the delivery.
+    Returns control totals per table and archive, to compare with the delivery. With ``archives``,
+    only those folders are read, which turns a new quarter into input for ``update_fact_store``.
     """
     out = run_dir(spark, output_dir)
-    tables = consolidate(spark, archive_dir, out)
+    tables = consolidate(spark, archive_dir, out, archives)
     write_csv(tables["sub"].select("cik").distinct(), f"{out}/companies")
     rows = stack(
         tables[source].selectExpr(

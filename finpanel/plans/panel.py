@@ -24,6 +24,7 @@ from finpanel.scenarios import HORIZONS, SCENARIOS, scenario_of
 from finpanel.schemas import PANEL_KEY, SERVING_SCHEMA, TABLE_SCHEMAS
 from finpanel.session import run_together
 from finpanel.sources.bundles import has_bundle, load_bundle, save_bundle
+from finpanel.sources.cap_matrix import read_cap_matrix
 from finpanel.sources.delimited import read_csv, write_csv
 from finpanel.sources.fact_store import FactStore
 from finpanel.sources.tables import STATEMENT_TABLES, load, load_statements
@@ -63,13 +64,15 @@ def build_financials(
 
 
 @job
-def build_market_cap(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_market_cap(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, csv_path: str | None = None
+) -> DataFrame:
     """Turn the market-cap matrix into a quarterly series with growth and size flags.
 
-    Writes ``market_caps``.
+    With ``csv_path``, the matrix is read from that spreadsheet export. Writes ``market_caps``.
     """
-    series = cap_series(load(spark, data_dir, "cap_matrix"))
-    return write_table(series, f"{run_dir(spark, output_dir)}/market_caps")
+    matrix = read_cap_matrix(spark, csv_path) if csv_path else load(spark, data_dir, "cap_matrix")
+    return write_table(cap_series(matrix), f"{run_dir(spark, output_dir)}/market_caps")
 
 
 @job

@@ -7,8 +7,9 @@ content in parts, as ``<root>/archive=2015q2/table=num/``.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,18 +36,24 @@ def write_archives(tables: Mapping[str, DataFrame], root: str) -> None:
 
 
 def read_archives(
-    spark: SparkSession, root: str, source: str, *, multi_line: bool = True
+    spark: SparkSession, root: str, source: str, archives: Sequence[str] | None = None, *, multi_line: bool = True
 ) -> DataFrame:
     """One table of all quarterly folders that have it, with the folder's name as ``archive``.
 
+    Naming ``archives`` leaves all other folders unread.
     Turn ``multi_line`` off for large files without line breaks in their cells, to split them.
     """
     schema = TABLE_SCHEMAS[f"filing_{source}"]
+
+    def found(name: str) -> list[str]:
+        paths = matching_paths(spark, f"{root}/*/{name}")
+        return [path for path in paths if archives is None or _folder_name(path) in archives]
+
     # The layout of the downloads has changed over the years, so each is read by its own header.
-    downloads = matching_paths(spark, f"{root}/*/{source}.txt")
+    downloads = found(f"{source}.txt")
     headers = run_together(spark, [partial(read_header, spark, path, "\t") for path in downloads])
     alike = [[path for path, own in zip(downloads, headers) if own == header] for header in set(headers)]
-    groups = [paths for paths in (*alike, matching_paths(spark, f"{root}/*/table={source}")) if paths]
+    groups = [paths for paths in (*alike, found(f"table={source}")) if paths]
     if not groups:
         return small_frame(spark, [], schema)
 
@@ -55,6 +62,11 @@ def read_archives(
     return stack(map(read, groups)).withColumn("archive", _archive_name(F.col("archive"), source))
 
 
+def _folder_name(path: str) -> str:
+    folder = path.split("/")[-2]
+    return unquote(folder.removeprefix("archive=")) if folder.startswith("archive=") else folder
+
+
 def _archive_name(path: Column, source: str) -> Column:
     def folder(depth: int) -> Column:
         return unescaped(F.substring_index(F.substring_index(path, "/", -depth), "/", 1))
@@ -64,8 +76,10 @@ def _archive_name(path: Column, source: str) -> Column:
     return F.when(path.endswith(f"/{source}.txt"), folder(2)).otherwise(partition_value)
 
 
-def consolidate(spark: SparkSession, root: str, data_dir: str) -> dict[str, DataFrame]:
-    """Merge the quarterly folders into the four filing tables of ``data_dir``.
+def consolidate(
+    spark: SparkSession, root: str, data_dir: str, archives: Sequence[str] | None = None
+) -> dict[str, DataFrame]:
+    """Merge the quarterly folders, or only the named ``archives``, into the four filing tables of ``data_dir``.
 
     A table that an earlier run has finished is left as it is.
     """
@@ -75,7 +89,7 @@ def consolidate(spark: SparkSession, root: str, data_dir: str) -> dict[str, Data
         if is_complete(spark, target):
             logger.info("Keeping %s, which is already consolidated", target)
         else:
-            write_table(read_archives(spark, root, source), target)
+            write_table(read_archives(spark, root, source, archives), target)
         return load(spark, data_dir, f"filing_{source}")
 
     tables = run_together(spark, [partial(consolidate_one, source) for source in SOURCES])

@@ -27,6 +27,7 @@ def test_archives_return_awkward_text_unchanged(spark, tmp_path):
     write_archives({"sub": filings}, str(tmp_path))
     assert_rows(read_archives(spark, str(tmp_path), "sub"), filings)
     assert read_archives(spark, str(tmp_path), "num").isEmpty()
+    assert_rows(read_archives(spark, str(tmp_path), "sub", archives[1:]), filings.where("archive != '2015q2'"))
 
 
 def test_unpacked_downloads_are_consolidated_once(spark, tmp_path):
@@ -44,6 +45,9 @@ def test_unpacked_downloads_are_consolidated_once(spark, tmp_path):
     consolidate_archives(spark, f"{tmp_path}/in", f"{tmp_path}/out")
     assert file_stamps(tmp_path / "out") == stamps
 
+    newest = consolidate_archives(spark, f"{tmp_path}/in", f"{tmp_path}/newest", archives=["2020q2"])
+    assert_rows(newest, [("sub", "2020q2", 1, 1, 0, 4, 0.0)])
+
 
 def up_to(tables: FilingTables, archive: str) -> FilingTables:
     return replace(tables, filings=tables.filings.where(f"archive <= '{archive}'"))
