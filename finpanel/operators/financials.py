@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, WindowSpec
@@ -12,7 +13,7 @@ from finpanel.functions.companies import industry_group
 from finpanel.functions.dates import quarter_label
 from finpanel.operators.calendars import forward_fill
 from finpanel.operators.joins import join_null_safe
-from finpanel.operators.ordered import gathered, has_hot_group, with_earlier_rows
+from finpanel.operators.ordered import by_group_size, gathered, has_hot_group, with_earlier_rows
 from finpanel.operators.selection import best_per_key
 from finpanel.operators.sets import stack
 from finpanel.period import Period
@@ -71,9 +72,11 @@ def merge_statements(
     Income becomes single quarters. Cash flows stay year-to-date unless ``quarterly_cash_flows``.
     Unless a company is too large for one task, each table is shuffled once, by company.
     """
-    span = Period.of(filings.sparkSession).whole_years
     if skewed is None:
-        skewed = has_hot_group(merged_rows_per_filing(statements), ["cik"], "sum(merged_rows)")
+        is_skewed = partial(has_hot_group, merged_rows_per_filing(statements), ["cik"], "sum(merged_rows)")
+        plan = partial(merge_statements, statements, filings, quarterly_cash_flows=quarterly_cash_flows)
+        return by_group_size(filings.sparkSession, is_skewed, plan)
+    span = Period.of(filings.sparkSession).whole_years
 
     def reports(rows: DataFrame, columns: Sequence[str], quarterly: bool) -> DataFrame:
         kept = rows.where(F.col("date").between(*span)).selectExpr(*_FILING, *_LABELS, *columns)

@@ -8,11 +8,13 @@ processed independently. Both ways give the same rows.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from finpanel.operators.joins import join_null_safe
+from finpanel.session import run_together
 from finpanel.storage import materialize
 
 GROUP_LIMIT_SETTING = "spark.finpanel.maxGroupRows"
@@ -35,6 +37,16 @@ def has_hot_group(rows: DataFrame, keys: Sequence[str], size: str = "count(*)")
     return (largest or 0) > group_limit(rows.sparkSession)
 
 
+def by_group_size(spark: SparkSession, is_skewed: Callable[[], bool], plan: Callable[..., DataFrame]) -> DataFrame:
+    """The result of ``plan(skewed=is_skewed())``.
+
+    Analysing a wide plan takes a while, so the usual one is drawn up while the check runs. It must
+    not start a Spark job of its own.
+    """
+    skewed, usual = run_together(spark, [is_skewed, partial(plan, skewed=False)])
+    return plan(skewed=True) if skewed else usual
+
+
 def gathered(rows: DataFrame, key: str, skewed: bool) -> DataFrame:
     """Partition by ``key`` unless a group is hot, so that later steps within it need no shuffle."""
     return rows if skewed else rows.repartition(key)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,11 +13,12 @@ from finpanel.operators.financials import merge_statements, merged_rows_per_fili
 from finpanel.operators.joins import join_summary
 from finpanel.operators.macro import monthly_macro
 from finpanel.operators.market_caps import cap_columns, cap_series
-from finpanel.operators.ordered import has_hot_group, number_rows
+from finpanel.operators.ordered import by_group_size, has_hot_group, number_rows
 from finpanel.operators.sets import stack
 from finpanel.period import Period
 from finpanel.scenarios import HORIZONS
 from finpanel.schemas import MACRO_COLUMNS, MEASURES, PANEL_KEY, PRICE_COLUMNS, SHARE_KEY
+from finpanel.session import run_together
 from finpanel.storage import materialize
 
 QUARTERS_PER_YEAR = 4
@@ -62,7 +64,18 @@ def assemble_panel(
     ``row_no`` numbers the rows of each share by date. Growth is computed before any row is
     dropped, so it always refers to the share's real past.
     """
-    skewed = _has_hot_company(statements, cap_matrix)
+    spark = filings.sparkSession
+    is_skewed = partial(_has_hot_company, statements, cap_matrix)
+    histories = partial(by_group_size, spark, is_skewed, partial(_histories, statements, filings, cap_matrix, min_rows))
+    rows, months = run_together(spark, [histories, lambda: materialize(monthly_macro(macro_responses))])
+    # The economic series hold one row per month of the period.
+    return rows.join(F.broadcast(months), "date", "left").selectExpr(*PANEL_COLUMNS)
+
+
+def _histories(
+    statements: Mapping[str, DataFrame], filings: DataFrame, cap_matrix: DataFrame, min_rows: int, *, skewed: bool
+) -> DataFrame:
+    """The numbered panel rows, still without the economic series."""
     financials = merge_statements(statements, filings, skewed=skewed)
     series = cap_series(cap_matrix, skewed=skewed).drop("date")
     # Repeated caps count towards a history, but would only give repeated panel rows.
@@ -71,14 +84,8 @@ def assemble_panel(
         rows = _filter_then_join(materialize(financials), materialize(caps), min_rows)
     else:
         rows = complete_histories(financials.join(caps, ["cik", "quarter"]), "copies", min_rows)
-    # The economic series hold one row per month of the period.
-    months = F.broadcast(monthly_macro(macro_responses))
-    return (
-        number_rows(rows, SHARE_KEY, _ROW_ORDER, "row_no", skewed=skewed)
-        .withColumn("row_no", F.col("row_no").cast("int"))
-        .join(months, "date", "left")
-        .selectExpr(*PANEL_COLUMNS)
-    )
+    numbered = number_rows(rows, SHARE_KEY, _ROW_ORDER, "row_no", skewed=skewed)
+    return numbered.withColumn("row_no", F.col("row_no").cast("int"))
 
 
 def _has_hot_company(statements: Mapping[str, DataFrame], cap_matrix: DataFrame) -> bool:
