@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -181,7 +182,7 @@ def _usable_as_columns(tags: Sequence[str]) -> list[str]:
     return sorted(usable.values())
 
 
-def income_periods(amounts: DataFrame, filings: DataFrame, max_missing: int = MAX_MISSING_TAGS) -> DataFrame:
+def income_periods(amounts: DataFrame, filings: DataFrame, max_missing: float = MAX_MISSING_TAGS) -> DataFrame:
     """One wide row per filing, unit and period that lacks fewer than ``max_missing`` common tags."""
     amounts, _, common_tags = _common_amounts(amounts, "IS")
     wide = amounts.groupBy(*_PERIOD).agg(
@@ -197,6 +198,13 @@ def income_periods(amounts: DataFrame, filings: DataFrame, max_missing: int = MA
     )
 
 
+def tag_gaps(amounts: DataFrame, filings: DataFrame, max_missing: int = MAX_MISSING_TAGS) -> DataFrame:
+    """The number of wide income rows per number of missing tags, and whether such rows are ``kept``."""
+    periods = income_periods(amounts, filings, max_missing=math.inf)
+    counts = periods.groupBy("missing_tags").agg(F.count("*").alias("wide_rows"))
+    return counts.withColumn("kept", F.col("missing_tags") < max_missing)
+
+
 def first_reported(periods: DataFrame) -> DataFrame:
     """Each amount of :func:`income_periods` from the earliest filing that has it."""
     order = "struct(period IS NULL, period, adsh)"

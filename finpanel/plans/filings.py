@@ -110,13 +110,20 @@ def as_filed_balance_sheet(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 @job
-def as_filed_income(spark: SparkSession, data_dir: str) -> DataFrame:
+def as_filed_income(spark: SparkSession, data_dir: str, *, max_missing: int = as_filed.MAX_MISSING_TAGS) -> DataFrame:
     """Pivot income statements as filed, without sparse rows, and derive overhead cost."""
     tables = FilingTables.load(spark, data_dir)
-    periods = as_filed.income_periods(as_filed.shown_amounts(tables), tables.filings)
+    periods = as_filed.income_periods(as_filed.shown_amounts(tables), tables.filings, max_missing)
     return periods.drop("adsh").distinct()
 
 
+@job
+def income_tag_gaps(spark: SparkSession, data_dir: str, *, max_missing: int = as_filed.MAX_MISSING_TAGS) -> DataFrame:
+    """Count income rows by how many common tags they lack, to choose ``max_missing`` for ``as_filed_income``."""
+    tables = FilingTables.load(spark, data_dir)
+    return as_filed.tag_gaps(as_filed.shown_amounts(tables), tables.filings, max_missing)
+
+
 @job
 def first_reported_income(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each period's income figures as first reported, before any restatement."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from finpanel.functions.dates import fiscal_period
 from finpanel.operators.financials import annual_figures
+from finpanel.operators.profiling import box_statistics
 from finpanel.operators.selection import record_holders
 from finpanel.operators.sets import stack
 from finpanel.plans import inputs
@@ -23,6 +24,7 @@ from finpanel.standardize.statements import (
     BALANCE_SHEET,
     CASH_FLOW,
     INCOME_STATEMENT,
+    KINDS,
     StatementKind,
     fold_cash_flow_details,
     standardize,
@@ -134,6 +136,13 @@ def validation_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_checks(check_identities(load_statements(spark, data_dir)))
 
 
+@job
+def standardization_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the statements derived from raw facts in each error class, to see how well the rules work."""
+    facts = materialize(inputs.prepared_facts(spark, data_dir).drop("sign_changed", "duplicates"))
+    return summarize_checks(check_identities({code: kind.derive_items(facts) for code, kind in KINDS.items()}))
+
+
 @job
 def balance_rule_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for every filing which rule set which balance-sheet item."""
@@ -181,6 +190,14 @@ def annual_results(spark: SparkSession, data_dir: str, *, ciks: Sequence[int] |
     return years if ciks is None else years.where(F.col("cik").isin(list(ciks)))
 
 
+@job
+def statement_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the quartiles, whiskers and outlier counts of equity, gross profit and cash change over all reports."""
+    statements = load_statements(spark, data_dir)
+    amounts = stack(statements[stmt].select(measure) for stmt, measure in RECORD_MEASURES.items())
+    return box_statistics(amounts, amounts.columns)
+
+
 @job
 def record_holder_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the histories of the companies with a record figure, to spot faulty values."""
