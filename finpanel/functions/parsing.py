@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_END_MARK = "end of document"
+
 
 def parsed_once(value: Column) -> Column:
     """The same value, behind a generator, so that a pushed-down filter does not parse it again."""
@@ -34,9 +36,13 @@ def json_document(text: Column | str) -> Column:
     Spark's parser stops after the first value. Parsing the text as the first of two array
     elements makes it refuse trailing content as well.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
     parsed = F.array(wrapped.try_cast("array<variant>"))
-    return F.get(F.get(F.filter(parsed, lambda elements: F.size(elements) == 2), 0), 0)
+
+    def is_whole(elements: Column) -> Column:
+        return (F.size(elements) == 2) & (F.get(elements, 1).try_cast("string") == _END_MARK)
+
+    return F.get(F.get(F.filter(parsed, is_whole), 0), 0)
 
 
 def json_array(value: Column, path: str) -> Column:

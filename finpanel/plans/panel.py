@@ -21,12 +21,13 @@ from finpanel.period import Period
 from finpanel.plans import inputs
 from finpanel.plans.registry import job
 from finpanel.scenarios import HORIZONS, SCENARIOS, scenario_of
-from finpanel.schemas import PANEL_KEY, SERVING_SCHEMA, TABLE_SCHEMAS
+from finpanel.schemas import PANEL_KEY, SERVING_SCHEMA
 from finpanel.session import run_together
 from finpanel.sources.bundles import has_bundle, load_bundle, save_bundle
 from finpanel.sources.cap_matrix import read_cap_matrix
-from finpanel.sources.delimited import read_csv, write_csv
+from finpanel.sources.delimited import write_csv
 from finpanel.sources.fact_store import FactStore
+from finpanel.sources.statement_files import read_statement_file
 from finpanel.sources.tables import STATEMENT_TABLES, load, load_statements
 from finpanel.sources.warehouse import conform, load_table
 from finpanel.standardize.preparation import prepare_facts
@@ -52,7 +53,7 @@ def build_financials(
     def read(table: str) -> DataFrame:
         if csv_dir is None:
             return load(spark, data_dir, table)
-        return read_csv(spark, f"{csv_dir}/{table}.csv", TABLE_SCHEMAS[table], optional=["coreg", "report"])
+        return read_statement_file(spark, f"{csv_dir}/{table}.csv", table)
 
     out = run_dir(spark, output_dir)
     statements = {code: read(table) for code, table in STATEMENT_TABLES.items()}

@@ -34,7 +34,7 @@ from finpanel.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
 from finpanel.scenarios import require_one_of
 from finpanel.schemas import TABLE_SCHEMAS
 from finpanel.session import run_together
-from finpanel.storage import clustered, is_complete, matching_paths, materialize, read_table, write_table
+from finpanel.storage import claim, clustered, is_complete, matching_paths, materialize, read_table, write_table
 
 _UNJOINED_TABLES = {"filings": "filing_sub", "lines": "filing_pre", "facts": "filing_num"}
 
@@ -114,6 +114,7 @@ class FactStore:
 
     def _replace_archives(self, joined: DataFrame) -> None:
         folders = ["stmt", "archive"]
+        claim(self.spark, f"{self.root}/joined")
         writer = clustered(joined, folders).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(f"{self.root}/joined", mode="overwrite", partitionBy=folders)
 

@@ -56,6 +56,10 @@ def test_json_numbers_need_a_complete_document(spark):
     check(spark, parsing.json_number(parsing.json_document("x"), "$.a"), "string", cases)
 
 
+def test_trailing_text_cannot_pass_for_the_end_of_a_document(spark):
+    check(spark, parsing.json_number(parsing.json_document("x"), "$.a"), "string", {'{"a": 5},{"a": 6}]': None})
+
+
 def test_a_repeated_json_key_does_not_spoil_the_document(spark):
     cases = {'{"a": 5, "b": 1, "b": 2}': 5.0, '{"a": 5, "a": 6}': 6.0}
     check(spark, parsing.json_number(parsing.json_document("x"), "$.a"), "string", cases)
