@@ -9,8 +9,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finpanel.llm import bpe, language_model, packing, quality, simhash, token_files
+from finpanel.llm import bpe, language_model, licenses, main_text, packing, quality, simhash, token_files, toxicity
 from finpanel.llm.tokens import read_tokenizer
+from finpanel.llm.vector_duplicates import near_duplicate_vectors
 from finpanel.operators.joins import broadcast_if_small
 from finpanel.session import apply_planner_defaults
 from finpanel.storage import run_dir
@@ -19,6 +20,8 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 SEQUENCE_TOKENS = 1024
+SHINGLE_WORDS = 3
+MAX_BIT_DISTANCE = 2
 SMALL_TABLE_BYTES = 16 << 20
 BYTES_PER_SMALL_TASK = 1 << 20
 
@@ -44,6 +47,12 @@ def quality_model(spark: SparkSession, data_dir: str, raw: DataFrame) -> np.ndar
     return quality.fit_log_ratios(trusted, raw)
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """A classifier trained on two thirds of the toxicity labels; the rest are held out to measure it."""
+    labels = load(spark, data_dir, "labels").where(~in_fold(3, 1))
+    return toxicity.fit_toxicity(load(spark, data_dir, "documents"), labels)
+
+
 def packed(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The documents as byte-level tokens in sequences of 1,024."""
     definition = read_tokenizer(documents.sparkSession, BYTE_TOKENIZER, tokenizer_dir)
@@ -52,7 +61,7 @@ def packed(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
 
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint of 3-word shingles, and its group when fingerprints link at up to 2 bits."""
-    groups = simhash.near_duplicates(load(spark, data_dir, "documents"), shingle_words=3, max_distance=2)
+    groups = simhash.near_duplicates(load(spark, data_dir, "documents"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
     return groups.selectExpr("doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id")
 
 
@@ -91,3 +100,25 @@ def token_file_round_trip(
     token_files.write_tokens(load(spark, data_dir, "documents"), definition, path, END_ID)
     stored = token_files.read_tokens(spark, path)
     return stored.selectExpr("doc_id", "start", "length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32")
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names or quotes."""
+    return licenses.scan_licenses(load(spark, data_dir, "documents"))
+
+
+def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links and group, when vectors of one label link from a cosine of 0.93."""
+    return near_duplicate_vectors(load(spark, data_dir, "embeddings"), threshold=0.93)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, and whether its label was held out of training."""
+    scores = toxicity.score_toxicity(load(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    return scores.select("doc_id", in_fold(3, 1).alias("held_out"), "score", "predicted")
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, by a model trained on pages labelled from a sample of them."""
+    pages = load(spark, data_dir, "pages")
+    return main_text.extract_main_text(pages, main_text.fit_extractor(main_text.label_pages(pages)))
