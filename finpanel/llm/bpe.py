@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from finpanel.llm.texts import Texts, binary_array, once_per_worker, text_rows, text_slices
-from finpanel.llm.tokens import ChunkEncoder
+from finpanel.llm.tokens import BYTE_LETTERS, ChunkEncoder
 
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 _GONE = -1
+_BYTE_OF_LETTER = {letter: byte for byte, letter in enumerate(BYTE_LETTERS)}
 
 Merges = dict[tuple[int, int], tuple[int, int]]
 
@@ -77,10 +78,10 @@ class BytePairCodec:
         preparer = Tokenizer.from_str(json.dumps({**settings, "model": {**model, "vocab": {}, "merges": []}}))
         self._normalize = preparer.normalizer.normalize_str if preparer.normalizer else str
         self._words = preparer.pre_tokenizer.pre_tokenize_str
-        self._chunks = ChunkEncoder(lambda strings: list(map(self.encode_string, strings)), longest_first)
+        self._chunks = ChunkEncoder(self.encode_string, longest_first)
 
         # A byte-level decoder restores the bytes; without a decoder, tokens stand as they are, spaced apart.
-        spell, self._separator = (_byte_speller(), b"") if settings["decoder"] else (str.encode, b" ")
+        spell, self._separator = (_bytes_of, b"") if settings["decoder"] else (str.encode, b" ")
         strings = {number: spell(token) for token, number in vocabulary.items() if token not in self._added}
         strings |= {number: token.encode() for token, number in self._added.items()}
         self._strings = pa.array([strings.get(number, b"") for number in range(max(strings) + 1)], pa.large_binary())
@@ -151,8 +152,5 @@ def _require_plain_bpe(settings: dict) -> None:
         raise ValueError("The tokenizer must be BPE over split words, with a byte-level decoder or none")
 
 
-def _byte_speller() -> Callable[[str], bytes]:
-    """Byte-level vocabularies write a printable byte as itself, and the others as characters from U+0100 on."""
-    hidden = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
-    restore = {0x100 + index: byte for index, byte in enumerate(hidden)}
-    return lambda token: token.translate(restore).encode("latin-1")
+def _bytes_of(token: str) -> bytes:
+    return token.translate(_BYTE_OF_LETTER).encode("latin-1")

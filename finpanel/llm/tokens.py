@@ -6,7 +6,9 @@ can span, and a worker encodes each distinct chunk once.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Callable
 from itertools import product
 
@@ -20,13 +22,17 @@ from finpanel.llm.texts import WHITE_SPACE, Texts, byte_classes, numbered
 from finpanel.storage import read_bytes
 
 TOKEN_SLICE_BYTES = 4 << 20
-MEMO_BYTES = 48 << 20
-CHUNKS_PER_CALL = 4096
+MEMO_BYTES = 64 << 20
 
-_ID_LISTS = pa.list_(pa.uint32())
 _VISIBLE, _SPACE, _STOP = 1, 2, 3
 _CHUNK_BYTES = byte_classes(bytes([*range(0x21, 0x7F), *range(0x80, 0xC0)]), WHITE_SPACE, b".,")
 _LETTERS = byte_classes(bytes([*range(0x41, 0x5B), *range(0x61, 0x7B)]))
+# Latin, Greek and Cyrillic letters after at most one space.
+_IS_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-џ]+").fullmatch
+
+# Byte-level vocabularies write a printable byte as itself, and the others as characters from U+0100 on.
+_HIDDEN_BYTES = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+BYTE_LETTERS = [0x100 + _HIDDEN_BYTES.index(byte) if byte in _HIDDEN_BYTES else byte for byte in range(256)]
 
 
 def read_tokenizer(spark: SparkSession, name: str, folder: str | None = None) -> str:
@@ -45,46 +51,62 @@ def chunks(texts: Texts) -> pa.LargeListArray:
     return texts.cut(starts | (classes == _STOP) & (np.roll(texts.classes(_LETTERS), 1) != 0))
 
 
+class _Memo:
+    """The ids of the chunks seen so far, in flat arrays. It starts afresh when they reach ``MEMO_BYTES``."""
+
+    def __init__(self, encode: Callable[[str], list[int]]):
+        self._encode = encode
+        self._forget()
+
+    def ids_of(self, distinct: pa.Array) -> pa.ListArray:
+        """The ids of each of some distinct chunks."""
+        if self._chunks.nbytes + self._ids.nbytes > MEMO_BYTES:
+            self._forget()
+        contents = distinct.to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(hash, contents), np.int64)
+        # Searching in sorted order walks through memory once, which is far quicker than a hash table this large.
+        order = np.argsort(hashes)
+        slots = np.searchsorted(self._hashes, hashes[order])
+        places = self._places[slots]
+        new = pc.not_equal(self._chunks.take(places), distinct.take(order)).to_numpy(zero_copy_only=False)
+        places[new] = len(self._chunks) + np.arange(new.sum())
+
+        ids, ends = [], [0]
+        for chunk in contents[order[new]]:
+            ids += self._encode(chunk.decode(errors="replace"))
+            ends.append(len(ids))
+        self._ids = pa.concat_arrays([self._ids, _id_lists(ends, ids)])
+        self._chunks = pa.concat_arrays([self._chunks, distinct.take(order[new])])
+        self._hashes = np.insert(self._hashes, slots[new], hashes[order[new]])
+        self._places = np.insert(self._places, slots[new], places[new])
+        return self._ids.take(places[np.argsort(order)])
+
+    def _forget(self) -> None:
+        """Keep just the empty chunk, under the greatest hash, so that every search ends at an entry."""
+        self._chunks, self._ids = pa.array([b""], pa.large_binary()), _id_lists([0, 0], [])
+        self._hashes, self._places = np.array([np.iinfo(np.int64).max]), np.zeros(1, np.int32)
+
+
 class ChunkEncoder:
-    """Encodes texts through a memo of their chunks, which starts afresh when it reaches ``MEMO_BYTES``.
+    """Encodes texts through a bounded memo of their chunks.
 
-    ``encode`` gives the ids of each of some strings. If it encodes a trial text differently in chunks
-    than whole, as tokenizers do whose tokens span words, texts are not cut.
+    ``encode`` gives the ids of a string. If it encodes a trial text differently in chunks than whole,
+    as tokenizers do whose tokens span words, texts are not cut.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], added_tokens: list[str]):
-        self._encode = encode
-        self._forget()
-        self._split = chunks
+    def __init__(self, encode: Callable[[str], list[int]], added_tokens: list[str]):
+        self._memo, self._split = _Memo(encode), chunks
         words = ["The", "it's", "42", "é", "(a)", "b.", "c,d", "e.com", "f...", *added_tokens]
         trial = "".join(map("".join, product(words, [" ", "  ", "\n", "\n\n", " \n", "\r\n", "\t"])))
-        if self(Texts.of(pa.array([trial])))[0].tolist() != encode([trial])[0]:
+        if self(Texts.of(pa.array([trial])))[0].tolist() != encode(trial):
             self._split = lambda texts: texts.cut(np.zeros(len(texts.data), bool))
 
     def __call__(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and each text's offset among them."""
         distinct, indices, offsets = numbered(self._split(texts))
-        ids = self._ids_of(distinct).take(indices)
+        ids = self._memo.ids_of(distinct).take(indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[offsets].astype(np.int64)
 
-    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
-        if self._chunks.nbytes + self._ids.nbytes > MEMO_BYTES:
-            self._forget()
-        # Probing with the memo builds the hash table on the smaller side.
-        wanted = pc.index_in(self._chunks, distinct).fill_null(-1).to_numpy()
-        places = np.full(len(distinct), -1)
-        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
-        new = distinct.filter(places < 0)
-        places[places < 0] = len(self._chunks) + np.arange(len(new))
-        strings = [chunk.decode(errors="replace") for chunk in new.to_numpy(zero_copy_only=False)]
-        calls = (strings[at : at + CHUNKS_PER_CALL] for at in range(0, len(strings), CHUNKS_PER_CALL))
-        ids = [pa.array(self._encode(call), _ID_LISTS) for call in calls]
-        self._chunks, self._ids = pa.concat_arrays([self._chunks, new]), pa.concat_arrays([self._ids, *ids])
-        return self._ids.take(places)
-
-    def _forget(self) -> None:
-        self._chunks, self._ids = pa.array([], pa.large_binary()), pa.array([], _ID_LISTS)
-
 
 def document_encoder(definition: str, end_id: int) -> Callable[[Texts], tuple[np.ndarray, np.ndarray]]:
     """Encode with the tokenizers library, without special tokens, and close every text with ``end_id``."""
@@ -93,13 +115,29 @@ def document_encoder(definition: str, end_id: int) -> Callable[[Texts], tuple[np
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    encoder = ChunkEncoder(
-        lambda strings: [each.ids for each in tokenizer.encode_batch_fast(strings, add_special_tokens=False)],
-        [token.content for token in tokenizer.get_added_tokens_decoder().values()],
-    )
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    direct = _keeps_plain_words(json.loads(definition)) and not any(map(_IS_PLAIN_WORD, added))
+    tokenize_word = tokenizer.model.tokenize
+
+    def encode_string(text: str) -> list[int]:
+        if direct and _IS_PLAIN_WORD(text):
+            return [token.id for token in tokenize_word(text.encode().decode("latin-1").translate(BYTE_LETTERS))]
+        return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    encoder = ChunkEncoder(encode_string, added)
 
     def encode(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         ids, offsets = encoder(texts)
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
     return encode
+
+
+def _keeps_plain_words(settings: dict) -> bool:
+    """Whether a plain word reaches the model unchanged and in one piece. Going there directly takes half the time."""
+    splitter = settings["pre_tokenizer"] or {}
+    return not settings["normalizer"] and splitter.get("type") == "ByteLevel" and not splitter["add_prefix_space"]
+
+
+def _id_lists(ends: list[int], ids: list[int]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.array(ends, np.int32), np.array(ids, np.uint32))

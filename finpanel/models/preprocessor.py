@@ -21,7 +21,8 @@ from finpanel.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from finpanel.session import run_together, small_frame
 from finpanel.storage import read_json, write_json
 
-MAX_CATEGORIES = 10_000
+CATEGORY_LIMIT_SETTING = "spark.finpanel.maxCategories"
+DEFAULT_CATEGORY_LIMIT = 10_000
 SKETCH_ERROR = 1 / 4000
 
 SCALE_SCHEMA = "feature string, value_count bigint, center double, q1 double, q3 double, scale double"
@@ -126,9 +127,10 @@ def _one_hot(vocabulary: Vocabulary) -> Column:
 
 def _vocabularies(rows: DataFrame, features: Sequence[str]) -> tuple[Vocabulary, ...]:
     frequencies = cells(rows, features, "string").groupBy("place", "value").count()
-    counted = frequencies.orderBy("place", "value").limit(MAX_CATEGORIES + 1).collect()
-    if len(counted) > MAX_CATEGORIES:
-        raise ValueError(f"More than {MAX_CATEGORIES} categories are too many to encode one by one")
+    limit = int(rows.sparkSession.conf.get(CATEGORY_LIMIT_SETTING, str(DEFAULT_CATEGORY_LIMIT)))
+    counted = frequencies.orderBy("place", "value").limit(limit + 1).collect()
+    if len(counted) > limit:
+        raise ValueError(f"There are more than {limit} categories; raise {CATEGORY_LIMIT_SETTING} to encode them all")
     vocabularies = []
     for place, feature in enumerate(features):
         if counts := {value: count for at, value, count in counted if at == place}:

@@ -19,7 +19,7 @@ from typing import Any, NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finpanel.schemas import PANEL_KEY, SHARE_KEY
@@ -51,11 +51,13 @@ class Shard(NamedTuple):
 Terms = Iterable[tuple[int, np.ndarray]]
 Task = Callable[[Iterable[Shard]], Terms]
 Batches = Iterator[pa.RecordBatch]
+Encoder = Callable[[pa.ChunkedArray], np.ndarray]
 
 
-def _pack(encode: Callable[[pa.ChunkedArray], np.ndarray], samples: pa.Table) -> pa.Table:
+def _pack(encode: Encoder, samples: pa.Table) -> pa.Table:
     samples = samples.sort_by([("share", "ascending"), ("row_no", "ascending")])
     arrays = {"inputs": encode(samples["inputs"]), "targets": to_matrix(samples["targets"])}
+    arrays["shares"] = samples["share"].to_numpy()
     return pa.Table.from_pylist([{"shard": samples["shard"][0].as_py(), "arrays": pickle.dumps(arrays)}])
 
 
@@ -106,6 +108,62 @@ def _update_task(update: Callable[[Shard], dict], states: Broadcast, batches: Ba
             yield pa.RecordBatch.from_pylist([{**row, "arrays": arrays}], batch.schema)
 
 
+def collect_limit(spark: SparkSession) -> int:
+    """The most bytes of model state or sums that one pass gathers."""
+    return int(spark.conf.get(COLLECT_LIMIT_SETTING, str(DEFAULT_COLLECT_LIMIT)))
+
+
+def packed_shards(samples: DataFrame, inputs: str, encode: Encoder, count: int, tasks: int) -> DataFrame:
+    """The ``arrays`` of each ``shard``, to which samples go by their panel key. Only ``count`` shapes them."""
+    return (
+        samples.select(
+            F.pmod(F.xxhash64(*PANEL_KEY), F.lit(count)).alias("shard"),
+            F.xxhash64(*SHARE_KEY).alias("share"),
+            "row_no",
+            F.col(inputs).alias("inputs"),
+            F.col("targets").cast("array<float>"),
+        )
+        .repartition(tasks, "shard")
+        .groupBy("shard")
+        .applyInArrow(lambda shard: _pack(encode, shard), "shard bigint, arrays binary")
+    )
+
+
+def in_teams(packed: DataFrame, teams: int) -> DataFrame:
+    """A copy of each shard for every team; model m is the work of team ``m % teams``."""
+    return packed.selectExpr("shard", "arrays", f"explode(sequence(0, {teams - 1})) AS team", f"{teams} AS teams")
+
+
+def dealt_out(copies: DataFrame, parts: int, teams: int) -> DataFrame:
+    """One task for each team and part of the shards. Hashing spreads many shards evenly, but not a few."""
+    task = F.expr(f"int(team * {parts} + pmod(shard, {parts}))")
+    return copies.repartitionById(parts * teams, task).sortWithinPartitions("shard")
+
+
+def sum_terms(copies: DataFrame, parts: int, task: Task, states: Mapping[int, Any], term_bytes: int) -> dict:
+    """Run one pass and return, per model, the sum of the terms that ``task`` yields for it.
+
+    ``states`` may only hold NumPy and built-in values. Sums are merged on the executors until
+    what remains, at ``term_bytes`` each, fits the collect limit.
+    """
+    with _shared(copies.sparkSession, states) as shared:
+        sums = copies.mapInArrow(partial(_run_task, task, shared), _SUM_SCHEMA)
+        while parts > 1 and parts * len(states) * term_bytes > collect_limit(copies.sparkSession):
+            parts = math.ceil(parts / _MERGE_FAN_IN)
+            bucket = F.pmod(F.xxhash64("part", F.lit(parts)), F.lit(parts)).alias("bucket")
+            sums = sums.groupBy("model", bucket).applyInArrow(_merge, _SUM_SCHEMA)
+        return _add_up(_as_terms(sums.toArrow()))
+
+
+@contextmanager
+def _shared(spark: SparkSession, states: Mapping[int, Any]) -> Iterator[Broadcast]:
+    shared = spark.sparkContext.broadcast(dict(states))
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
 class Shards:
     """Packed samples, read by ``parts`` tasks per model. Use them in a ``with`` block.
 
@@ -126,7 +184,7 @@ class Shards:
         cls,
         samples: DataFrame,
         inputs: str,
-        encode: Callable[[pa.ChunkedArray], np.ndarray],
+        encode: Encoder,
         *,
         count: int,
         models: int,
@@ -139,56 +197,21 @@ class Shards:
         cores = samples.sparkSession.sparkContext.defaultParallelism
         parts = max(cores // max(cores // count, 1), math.ceil(count / _SHARDS_PER_TASK))
         count, teams = parts * math.ceil(count / parts), max(min(models, cores // parts), 1)
-        packed = (
-            samples.select(
-                F.pmod(F.xxhash64(*PANEL_KEY), F.lit(count)).alias("shard"),
-                F.xxhash64(*SHARE_KEY).alias("share"),
-                "row_no",
-                F.col(inputs).alias("inputs"),
-                F.col("targets").cast("array<float>"),
-            )
-            .repartition(parts, "shard")
-            .groupBy("shard")
-            .applyInArrow(lambda shard: _pack(encode, shard), "shard bigint, arrays binary")
-            .selectExpr("*", f"explode(sequence(0, {teams - 1})) AS team", f"{teams} AS teams")
-        )
-        if parts <= cores:
-            # Hashing spreads many shards evenly, but not a few.
-            task = F.expr(f"int(team * {parts} + pmod(shard, {parts}))")
-            packed = packed.repartitionById(parts * teams, task).sortWithinPartitions("shard")
-        return cls(packed, parts)
+        copies = in_teams(packed_shards(samples, inputs, encode, count, parts), teams)
+        return cls(dealt_out(copies, parts, teams) if parts <= cores else copies, parts)
 
     def total(self, task: Task, states: Mapping[int, Any], term_bytes: int) -> dict[int, np.ndarray]:
-        """Run one pass and return, per model, the sum of the terms that ``task`` yields for it.
-
-        ``states`` may only hold NumPy and built-in values. Sums are merged on the executors until
-        what remains, at ``term_bytes`` each, fits the collect limit.
-        """
-        limit = int(self.rows.sparkSession.conf.get(COLLECT_LIMIT_SETTING, str(DEFAULT_COLLECT_LIMIT)))
-        with self._shared(states) as shared:
-            sums, parts = self.rows.mapInArrow(partial(_run_task, task, shared), _SUM_SCHEMA), self.parts
-            while parts > 1 and parts * len(states) * term_bytes > limit:
-                parts = math.ceil(parts / _MERGE_FAN_IN)
-                bucket = F.pmod(F.xxhash64("part", F.lit(parts)), F.lit(parts)).alias("bucket")
-                sums = sums.groupBy("model", bucket).applyInArrow(_merge, _SUM_SCHEMA)
-            return _add_up(_as_terms(sums.toArrow()))
+        """The result of :func:`sum_terms` over all shards."""
+        return sum_terms(self.rows, self.parts, task, states, term_bytes)
 
     def update(self, update: Callable[[Shard], dict], states: Mapping[int, Any]) -> None:
         """Add or replace, in every shard, the arrays that ``update`` returns."""
         outdated = self.rows
-        with self._shared(states) as shared:
+        with _shared(outdated.sparkSession, states) as shared:
             updated = outdated.mapInArrow(partial(_update_task, update, shared), outdated.schema)
             self.rows = materialize(updated).persist()
         outdated.unpersist()
 
-    @contextmanager
-    def _shared(self, states: Mapping[int, Any]) -> Iterator[Broadcast]:
-        shared = self.rows.sparkSession.sparkContext.broadcast(dict(states))
-        try:
-            yield shared
-        finally:
-            shared.destroy()
-
 
 class Target(NamedTuple):
     """What is known about one model's samples before training."""
@@ -224,7 +247,7 @@ class TrainingSet:
         numbered = enumerate(self.targets)
         return {model: each for model, each in numbered if each.varies and each.samples >= min_samples}
 
-    def pack(self, inputs: str, encode: Callable[[pa.ChunkedArray], np.ndarray], shard_rows: int) -> Shards:
+    def pack(self, inputs: str, encode: Encoder, shard_rows: int) -> Shards:
         """The rows in shards of about ``shard_rows``."""
         count = math.ceil(self.size / shard_rows)
         return Shards.pack(self.rows, inputs, encode, count=count, models=len(self.targets))

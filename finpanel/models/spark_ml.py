@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from finpanel.models.base import Classifier
 from finpanel.models.shards import Target, TrainingSet
+from finpanel.schemas import SHARE_KEY
 from finpanel.session import run_together
 from finpanel.storage import materialize, read_json, write_json
 from finpanel.workers import to_matrix, to_vectors
@@ -27,6 +28,10 @@ SEED = 42
 
 # Solvers run many short jobs, whose cost is the number of tasks until those are this large.
 _MIN_ROWS_PER_TASK = 2000
+# The perceptron holds out one share in this many, and measures its loss on them after every few iterations.
+_VALIDATION_LOTS = 10
+_ITERATIONS_PER_CHECK = 15
+_MIN_IMPROVEMENT = 1e-4
 
 
 @dataclass(frozen=True)
@@ -81,37 +86,41 @@ class PipelineClassifier(Classifier):
 
 
 def _fit_each(
-    training: TrainingSet, feature_map: FeatureMap, stages_for: Callable[[Target], list]
+    training: TrainingSet, feature_map: FeatureMap, fit_rows: Callable[[DataFrame, Target], PipelineModel]
 ) -> dict[int, Classifier]:
-    """Fit stages that read ``_vector``, ``label`` and the class-balancing ``_weight``."""
-    mapped = materialize(training.rows.select(feature_map.vector().alias("_vector"), "targets"))
+    """Fit each target on rows of ``_vector``, ``label``, the class-balancing ``_weight`` and the share's ``_lot``."""
+    lot = F.pmod(F.xxhash64(*SHARE_KEY), F.lit(_VALIDATION_LOTS)).alias("_lot")
+    mapped = materialize(training.rows.select(feature_map.vector().alias("_vector"), lot, "targets"))
 
     def fit(model: int, target: Target) -> Classifier:
-        labelled = mapped.selectExpr("_vector", f"targets[{model}] AS label").where("label IS NOT NULL")
+        labelled = mapped.selectExpr("_vector", "_lot", f"targets[{model}] AS label").where("label IS NOT NULL")
         weight = f"0.5D / IF(label = 1, {target.mean}D, 1 - {target.mean}D) AS _weight"
         rows = labelled.selectExpr("*", weight).coalesce(math.ceil(target.samples / _MIN_ROWS_PER_TASK))
-        stages = stages_for(target)
-        stages[-1].setPredictionCol("").setRawPredictionCol("").setProbabilityCol("_classes")
-        return PipelineClassifier(feature_map, Pipeline(stages=stages).fit(rows))
+        return PipelineClassifier(feature_map, fit_rows(rows, target))
 
     targets = training.learnable()
     fitted = run_together(mapped.sparkSession, [partial(fit, *each) for each in targets.items()])
     return dict(zip(targets, fitted))
 
 
+def _fit_stages(rows: DataFrame, *stages) -> PipelineModel:
+    stages[-1].setPredictionCol("").setRawPredictionCol("").setProbabilityCol("_classes")
+    return Pipeline(stages=list(stages)).fit(rows)
+
+
 def fit_kernel_svm(
     training: TrainingSet,
     c: float = 1.0,
     gamma: float | None = None,
     components: int = 512,
     balanced: bool = True,
-    max_iter: int = 100,
-    tolerance: float = 0.01,
+    max_iter: int = 10_000,
+    tolerance: float = 1e-6,
     clip: float = 3.0,
 ) -> dict[int, Classifier]:
     """A linear SVM on Fourier features, calibrated by a rising sigmoid (Platt, 1999)."""
 
-    def stages(target: Target) -> list:
+    def fit(rows: DataFrame, target: Target) -> PipelineModel:
         svm = LinearSVC(
             featuresCol="_vector",
             regParam=1 / (c * target.samples),
@@ -121,22 +130,40 @@ def fit_kernel_svm(
             predictionCol="",
             rawPredictionCol="_margins",
         )
-        return [
+        return _fit_stages(
+            rows,
             svm.setWeightCol("_weight") if balanced else svm,
             VectorSlicer(inputCol="_margins", outputCol="_margin", indices=[1]),
             LogisticRegression(featuresCol="_margin", lowerBoundsOnCoefficients=Matrices.dense(1, 1, [0.0])),
-        ]
+        )
 
-    return _fit_each(training, FeatureMap(clip, components, gamma or 1 / training.width), stages)
+    return _fit_each(training, FeatureMap(clip, components, gamma or 1 / training.width), fit)
 
 
 def fit_perceptron(
-    training: TrainingSet, hidden: Sequence[int] = (100,), max_iter: int = 40, clip: float = 3.0
+    training: TrainingSet, hidden: Sequence[int] = (100,), max_iter: int = 1000, patience: int = 2, clip: float = 3.0
 ) -> dict[int, Classifier]:
-    """A feed-forward network with log loss; the iteration limit is its only regularisation."""
+    """A feed-forward network with log loss and early stopping.
 
-    def stages(_: Target) -> list:
-        network = MultilayerPerceptronClassifier(featuresCol="_vector", maxIter=max_iter, seed=SEED)
-        return [network.setLayers([training.width, *hidden, 2])]
+    Training ends when ``patience`` checks in a row find no lower loss on the held-out shares, and the
+    best weights are kept. If there are too few shares to hold any out, the training loss is watched.
+    """
 
-    return _fit_each(training, FeatureMap(clip), stages)
+    def fit(rows: DataFrame, target: Target) -> PipelineModel:
+        fitted_on, watched = rows.where("_lot > 0"), rows.where("_lot = 0")
+        if watched.count() in (0, target.samples):
+            fitted_on = watched = rows
+        network = MultilayerPerceptronClassifier(featuresCol="_vector", layers=[training.width, *hidden, 2], seed=SEED)
+        loss = F.avg(-F.log(F.greatest(vector_to_array("_classes")[F.col("label").cast("int")], F.lit(1e-15))))
+        best, best_loss, stale = None, math.inf, 0
+        for done in range(0, max_iter, _ITERATIONS_PER_CHECK):
+            current = _fit_stages(fitted_on, network.setMaxIter(min(_ITERATIONS_PER_CHECK, max_iter - done)))
+            network.setInitialWeights(current.stages[0].weights)
+            current_loss, stale = current.transform(watched).select(loss).first()[0], stale + 1
+            if current_loss < best_loss - _MIN_IMPROVEMENT:
+                best, best_loss, stale = current, current_loss, 0
+            if stale == patience:
+                break
+        return best
+
+    return _fit_each(training, FeatureMap(clip), fit)

@@ -4,22 +4,23 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finpanel.functions.dates import compact_date
 from finpanel.functions.sql import first_of, quoted, sum_or_zero
-from finpanel.operators.facts import LINE_KEY, FilingTables
+from finpanel.operators.facts import LINE_KEY, TAG_KEY, FilingTables, tag_lookup
 from finpanel.operators.joins import broadcast_if_small
 from finpanel.operators.ordered import gathered
+from finpanel.session import run_together, small_frame
 from finpanel.storage import materialize
 
 FILED_STATEMENTS = ("BS", "IS", "CF", "EQ")
 FILER = ("cik", "name", "sic", "countryba", "zipba", "countryinc", "former", "changed", "afs")
 COMMON_TAG_ROWS = 100_000
 MAX_MISSING_TAGS = 20
-MAX_EXTRA_COLUMNS = 200
 
 # Output columns, each with the synonymous tags that fill it in order of preference.
 _EQUITY_TAGS = (
@@ -61,13 +62,16 @@ _DATED_FILER = (*FILER, "uom", "date", "filing_date")
 BALANCE_COLUMNS = (*_DATED_FILER, *BALANCE_TAGS)
 
 
-def labelled_lines(lines: DataFrame, tags: DataFrame, *, skewed: bool = True) -> DataFrame:
-    """The plainly shown lines with a standard monetary tag, once for each label of that tag."""
-    standard = tags.where(
-        "datatype = 'monetary' AND custom = 0 AND tlabel IS NOT NULL AND contains(version, 'us-gaap')"
-    )
+def standard_labels(tags: DataFrame) -> DataFrame:
+    """The labels of the standard monetary tags, ready to be joined to a large table."""
+    standard = "datatype = 'monetary' AND custom = 0 AND tlabel IS NOT NULL AND contains(version, 'us-gaap')"
+    return tag_lookup(tags.where(standard).select(*TAG_KEY, "tlabel"))
+
+
+def labelled_lines(lines: DataFrame, labels: DataFrame, *, skewed: bool = True) -> DataFrame:
+    """The plainly shown lines, once for each of the ``labels`` of their tag."""
     plain = lines.where("inpth = 0 AND negating = 0").where(F.col("stmt").isin(*FILED_STATEMENTS))
-    labelled = plain.join(standard.select("tag", "version", "tlabel").distinct(), ["tag", "version"])
+    labelled = plain.join(labels, TAG_KEY)
     columns = ["adsh", "report", "line", "stmt", "tag", "version", "tlabel"]
     return gathered(labelled.select(columns), "adsh", skewed).distinct()
 
@@ -90,8 +94,9 @@ def shown_facts(tables: FilingTables) -> DataFrame:
     Lines are counted before they meet their facts, so the pairs of the two are never produced.
     Unless a filing is hot, each table is shuffled once, by filing.
     """
-    skewed = tables.has_hot_filing()
-    lines = labelled_lines(tables.lines, tables.tags, skewed=skewed)
+    checks = [tables.has_hot_filing, partial(standard_labels, tables.tags)]
+    skewed, labels = run_together(tables.tags.sparkSession, checks)
+    lines = labelled_lines(tables.lines, labels, skewed=skewed)
     counts = lines.groupBy(*LINE_KEY, "stmt").agg(F.count("*").alias("lines"))
     return main_facts(tables.facts, skewed=skewed).join(counts, LINE_KEY)
 
@@ -152,34 +157,28 @@ def _with_dated_filer(wide: DataFrame, filings: DataFrame) -> DataFrame:
     return wide.join(filings.select("adsh", "period", *FILER), "adsh").withColumns(dates)
 
 
-def balance_sheets(amounts: DataFrame, filings: DataFrame, max_extra: int = MAX_EXTRA_COLUMNS) -> DataFrame:
-    """Wide balance sheets: the main items, then every further common tag.
-
-    The ``max_extra`` commonest further tags get a column named after the tag. If any remain, they
-    are kept as the entries of ``other_tags``.
-    """
+def balance_sheets(amounts: DataFrame, filings: DataFrame) -> DataFrame:
+    """Wide balance sheets: the main items, then a column for every further common tag."""
     amounts, common, _ = _common_amounts(amounts, "BS")
-    further = common.where(~F.col("tag").isin(_all_tags(BALANCE_TAGS)))
-    commonest = [row.tag for row in further.orderBy(F.desc("fact_rows"), "tag").take(max_extra + 1)]
-    named = _usable_as_columns(commonest[:max_extra])
-    extra = {tag: F.max(F.when(F.col("tag") == tag, F.col("amount"))) for tag in named}
-    if len(named) < len(commonest):
-        is_other = ~F.col("tag").isin(*_all_tags(BALANCE_TAGS), *named)
-        extra["other_tags"] = F.sort_array(F.collect_list(F.when(is_other, F.struct("tag", "amount"))))
-
-    aggregates = [*_amount_columns(BALANCE_TAGS), *(column.alias(name) for name, column in extra.items())]
-    wide = _with_dated_filer(amounts.groupBy(*_PERIOD).agg(*aggregates), filings)
-    return wide.selectExpr(*BALANCE_COLUMNS, *map(quoted, extra)).distinct()
-
-
-def _usable_as_columns(tags: Sequence[str]) -> list[str]:
-    """The tags that clash with no other column; Spark compares names without regard to case."""
-    taken = {*BALANCE_COLUMNS, *_PERIOD, "period", "other_tags", "tag", "amount", ""}
-    usable = {}
+    main = {tag: f"_main_{number}" for number, tag in enumerate(_all_tags(BALANCE_TAGS))}
+    tags = sorted(row.tag for row in common.collect() if row.tag not in main)
+    further = _column_names(tags, taken=[*BALANCE_COLUMNS, *_PERIOD, "period", "", *main.values()])
+    names = main | further
+    lookup = broadcast_if_small(small_frame(amounts.sparkSession, names.items(), "tag string, heading string"), len(names))
+    wide = amounts.join(lookup, "tag").groupBy(*_PERIOD).pivot("heading", list(names.values())).max("amount")
+    items = (f"{first_of(*map(main.get, synonyms))} AS {item}" for item, synonyms in BALANCE_TAGS.items())
+    return _with_dated_filer(wide, filings).selectExpr(*_DATED_FILER, *items, *map(quoted, further.values())).distinct()
+
+
+def _column_names(tags: Sequence[str], taken: Sequence[str]) -> dict[str, str]:
+    """Each tag's own name, with underscores added where it clashes; Spark compares names without regard to case."""
+    names, used = {}, set(taken)
     for tag in tags:
-        if tag.lower() not in taken:
-            usable.setdefault(tag.lower(), tag)
-    return sorted(usable.values())
+        names[tag] = tag
+        while names[tag].lower() in used:
+            names[tag] += "_"
+        used.add(names[tag].lower())
+    return names
 
 
 def income_periods(amounts: DataFrame, filings: DataFrame, max_missing: float = MAX_MISSING_TAGS) -> DataFrame:

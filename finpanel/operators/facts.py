@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from finpanel.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
 from finpanel.operators.ordered import gathered, has_hot_group
+from finpanel.session import run_together
 from finpanel.sources.tables import load
 
 STATEMENTS = ("BS", "IS", "CF")
 PERIODIC_FORMS = ("10-K", "10-Q")
-LINE_KEY = ["adsh", "tag", "version"]
+TAG_KEY = ["tag", "version"]
+LINE_KEY = ["adsh", *TAG_KEY]
+# A taxonomy has some 20,000 tags and one version a year, however many filings use it.
+MAX_BROADCAST_TAGS = 1_000_000
 
 JOINED_FACTS_SCHEMA = """
     stmt string, archive string, adsh string, report int, line int, tag string, version string,
     ddate int, qtrs int, uom string, value double"""
-_JOINED_COLUMNS = [field.split()[0] for field in JOINED_FACTS_SCHEMA.split(",")]
+JOINED_COLUMNS = [field.split()[0] for field in JOINED_FACTS_SCHEMA.split(",")]
 
 
 @dataclass(frozen=True)
@@ -55,31 +61,50 @@ def without_foreign_money(facts: DataFrame) -> DataFrame:
     return facts.where((F.col("uom") == "USD") | ~F.col("uom").rlike(r"^[A-Z]{3}\z"))
 
 
-def with_official_tag(facts: DataFrame, tags: DataFrame) -> DataFrame:
-    """Drop the facts whose tag a filer made up."""
-    return facts.join(tags.where("custom = 0").select("tag", "version"), ["tag", "version"], "left_semi")
+def tag_lookup(tags: DataFrame) -> DataFrame:
+    """The distinct rows of ``tags``, broadcast if their count allows it, which spares a shuffle on a skewed key."""
+    distinct = tags.distinct()
+    return broadcast_if_small(distinct, distinct.count(), MAX_BROADCAST_TAGS)
 
 
-def of_report_period(facts: DataFrame, filings: DataFrame) -> DataFrame:
-    """Drop comparison figures of earlier periods, and give each fact its filing's archive."""
-    periods = filings.selectExpr("adsh", "period AS ddate", "archive")
-    return facts.drop("archive").join(periods, ["adsh", "ddate"])
+def statement_lines(lines: DataFrame) -> DataFrame:
+    """The lines of balance sheets, income statements and cash-flow statements."""
+    return lines.where(F.col("stmt").isin(*STATEMENTS)).drop("archive")
 
 
-def report_facts(tables: FilingTables) -> DataFrame:
-    """The facts of periodic reports that pass all four filters. They may be a stream."""
-    facts = without_foreign_money(of_main_registrant(tables.facts))
-    return with_official_tag(of_report_period(facts, periodic_reports(tables.filings)), tables.tags)
+@dataclass(frozen=True)
+class Reports:
+    """Periodic reports with their facts and statement lines, both under the filing's ``ddate`` and ``archive``.
 
+    Only official tags remain, and only the main registrant's facts about the report's own period that are
+    not foreign money. Unless a filing is hot (``skewed``), facts and lines are partitioned by filing.
+    """
 
-def statement_lines(lines: DataFrame) -> DataFrame:
-    """The lines of balance sheets, income statements and cash-flow statements."""
-    return lines.where(F.col("stmt").isin(*STATEMENTS)).drop("archive")
+    filings: DataFrame
+    facts: DataFrame
+    lines: DataFrame
+    skewed: bool
+
+    @classmethod
+    def of(cls, tables: FilingTables) -> Reports:
+        """Filter the tables so that each large one is shuffled once, after all that can be done in its scan."""
+        filings, official = periodic_reports(tables.filings), tables.tags.where("custom = 0").select(TAG_KEY)
+        checks = [partial(tag_lookup, official), filings.count, tables.has_hot_filing]
+        official, count, skewed = run_together(filings.sparkSession, checks)
+        periods = filings.selectExpr("adsh", "period AS ddate", "archive")
+
+        def of_reports(rows: DataFrame, keys: list[str]) -> DataFrame:
+            rows = rows.drop("archive").join(official, TAG_KEY, "left_semi")
+            if count <= MAX_BROADCAST_ROWS:
+                return gathered(rows.join(F.broadcast(periods), keys), "adsh", skewed)
+            return gathered(rows, "adsh", skewed).join(gathered(periods, "adsh", skewed), keys)
 
+        facts = of_reports(without_foreign_money(of_main_registrant(tables.facts)), ["adsh", "ddate"])
+        return cls(filings, facts, of_reports(statement_lines(tables.lines), ["adsh"]), skewed)
 
-def pair_with_lines(facts: DataFrame, lines: DataFrame) -> DataFrame:
-    """One row per fact and statement line that shows it."""
-    return facts.join(statement_lines(lines), LINE_KEY).selectExpr(*_JOINED_COLUMNS)
+    def pairs(self) -> DataFrame:
+        """One row per fact and statement line that shows it."""
+        return self.facts.join(self.lines.drop("ddate", "archive"), LINE_KEY).select(JOINED_COLUMNS)
 
 
 def leading_pairs(tables: FilingTables) -> DataFrame:
@@ -89,12 +114,11 @@ def leading_pairs(tables: FilingTables) -> DataFrame:
     multiply. If no filing is hot, the tables are shuffled once, by filing, and standardization needs
     no further shuffle.
     """
-    skewed = tables.has_hot_filing()
-    facts = report_facts(replace(tables, filings=gathered(tables.filings, "adsh", skewed)))
+    reports = Reports.of(tables)
     places = (
-        gathered(statement_lines(tables.lines), "adsh", skewed)
+        gathered(statement_lines(tables.lines), "adsh", reports.skewed)
         .groupBy(*LINE_KEY, "stmt")
         .agg(F.min(F.struct("report", "line")).alias("place"), F.count("*").alias("pairs"))
     )
-    paired = gathered(facts, "adsh", skewed).join(places, LINE_KEY)
+    paired = reports.facts.join(places, LINE_KEY)
     return paired.select("stmt", "adsh", "place.*", "tag", "qtrs", "uom", "value", "pairs")

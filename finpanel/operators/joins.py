@@ -22,9 +22,9 @@ def join_null_safe(
     return joined.drop(*aliases.values())
 
 
-def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, count: int, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark narrow rows for broadcasting if their ``count`` allows it, else leave them to a shuffle."""
-    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
+    return F.broadcast(rows) if count <= limit else rows
 
 
 def join_summary(

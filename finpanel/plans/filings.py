@@ -13,7 +13,7 @@ from finpanel.operators.sets import stack
 from finpanel.plans.registry import job
 from finpanel.sources.delimited import write_csv
 from finpanel.sources.fact_store import FactStore
-from finpanel.sources.filing_archives import consolidate
+from finpanel.sources.filing_archives import consolidate, malformed_lines
 from finpanel.sources.tables import load
 from finpanel.storage import run_dir, write_table
 
@@ -32,13 +32,14 @@ def consolidate_archives(
 ) -> DataFrame:
     """Merge quarterly folders of tab-separated files into the four filing tables.
 
-    Writes the tables, skipping any that an earlier run finished, and the list of ``companies``.
+    Adds to each table the archives that it lacks, and writes the ``companies`` and any ``malformed_lines``.
     Returns control totals per table and archive, to compare with the delivery. With ``archives``,
     only those folders are read, which turns a new quarter into input for ``update_fact_store``.
     """
     out = run_dir(spark, output_dir)
     tables = consolidate(spark, archive_dir, out, archives)
     write_csv(tables["sub"].select("cik").distinct(), f"{out}/companies")
+    write_csv(malformed_lines(spark, out), f"{out}/malformed_lines")
     rows = stack(
         tables[source].selectExpr(
             f"'{source}' AS source",
@@ -87,7 +88,8 @@ def statement_lines_export(spark: SparkSession, data_dir: str, output_dir: str |
     Writes ``statement_lines``, with one folder per kind of statement.
     """
     tables = FilingTables.load(spark, data_dir)
-    lines = as_filed.lines_with_filer(as_filed.labelled_lines(tables.lines, tables.tags), tables.filings)
+    labelled = as_filed.labelled_lines(tables.lines, as_filed.standard_labels(tables.tags))
+    lines = as_filed.lines_with_filer(labelled, tables.filings)
     return write_table(lines, f"{run_dir(spark, output_dir)}/statement_lines", ["stmt"])
 
 

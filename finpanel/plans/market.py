@@ -16,7 +16,7 @@ from finpanel.session import run_together
 from finpanel.sources import price_files
 from finpanel.sources.delimited import read_csv, write_csv
 from finpanel.sources.payloads import parse_cap_histories, unusable_responses
-from finpanel.sources.price_store import merge_batches, price_table
+from finpanel.sources.price_store import holdings, merge_batches, price_table, read_download_batches, read_ticker_list
 from finpanel.sources.tables import load
 from finpanel.storage import clustered, materialize, run_dir, write_table
 
@@ -31,24 +31,36 @@ def _cap_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def price_batch_ingest(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    csv_dir: str | None = None,
-    reload: bool = False,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, csv_dir: str | None = None
 ) -> DataFrame:
     """Merge cumulative download batches into one bar per listed ticker and day.
 
-    Extends ``prices`` by the batches that it lacks, or by all with ``reload``. With ``csv_dir``,
-    the batches are the CSV files there.
+    Adds the new and the corrected bars to ``prices``. With ``csv_dir``, the batches are the CSV files
+    there, headed like the table ``price_bars``.
     """
     if csv_dir:
         deliveries = read_csv(spark, csv_dir, TABLE_SCHEMAS["price_bars"])
     else:
         deliveries = load(spark, data_dir, "price_bars")
     table = price_table(spark, f"{run_dir(spark, output_dir)}/prices")
-    return merge_batches(table, deliveries, inputs.tickers(spark, data_dir), reload=reload)
+    return merge_batches(table, deliveries, inputs.tickers(spark, data_dir))
+
+
+@job
+def update_prices(
+    spark: SparkSession, download_dir: str, output_dir: str | None = None, *, ticker_file: str | None = None
+) -> DataFrame:
+    """Bring the price table up to date with a downloader's numbered files, and report each ticker's bars.
+
+    Reads ``*_batch_N.csv`` and the ``ticker_file``, by default ``tickers.csv`` beside them. Extends ``prices``
+    and writes all of it to ``complete_prices``. ``bars_before`` counts a ticker's bars before the table last changed.
+    """
+    out = run_dir(spark, output_dir)
+    table = price_table(spark, f"{out}/prices")
+    tickers = materialize(read_ticker_list(spark, ticker_file or f"{download_dir}/tickers.csv"))
+    bars = merge_batches(table, read_download_batches(spark, download_dir), tickers)
+    write_csv(bars, f"{out}/complete_prices")
+    return holdings(tickers, table.resolve(table.versions(before=table.last_load())), bars)
 
 
 @job

@@ -5,8 +5,6 @@ Run again with the same ``output_dir``, each continues from its saved progress.
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +26,7 @@ def stream_fact_store(
     """Append arriving filing facts to ``fact_stream`` and summarise it per statement and tag."""
     root = f"{run_dir(spark, output_dir)}/fact_stream"
     arriving = load_stream(spark, data_dir, "filing_num", files_per_batch)
-    start_fact_stream(replace(FilingTables.load(spark, data_dir), facts=arriving), root).awaitTermination()
+    start_fact_stream(arriving, FilingTables.load(spark, data_dir), root).awaitTermination()
     stored = streamed_facts(spark, root)
     return stored.groupBy("stmt", "tag").agg(
         F.count("*").alias("fact_rows"),

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import partial, reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from finpanel.functions.parsing import parsed_once
 from finpanel.functions.sql import quoted
+from finpanel.session import run_together
 from finpanel.sources.tables import nan_to_null
 from finpanel.storage import claim
 
@@ -19,6 +25,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+_QUOTED_CELL = r'"[^"]*+(?:""[^"]*+)*+"'
 
 
 def write_csv(
@@ -42,27 +49,33 @@ def read_header(spark: SparkSession, paths: str | list[str], sep: str = ",") ->
     return tuple(name or "" for name in first_line or ())
 
 
+def by_header(spark: SparkSession, paths: Sequence[str], sep: str = ",") -> dict[tuple[str, ...], list[str]]:
+    """The paths that share each header, without those of empty files."""
+    groups = defaultdict(list)
+    for path, header in zip(paths, run_together(spark, [partial(read_header, spark, path, sep) for path in paths])):
+        if header:
+            groups[header].append(path)
+    return groups
+
+
 def read_csv(
     spark: SparkSession,
     paths: str | list[str],
     schema: str | StructType,
     *,
     sep: str = ",",
-    multi_line: bool = False,
     optional: Sequence[str] = (),
     path_column: str | None = None,
 ) -> DataFrame:
     """Read the declared columns, by name, from files that share one header.
 
     Other columns, such as a leading row index, are discarded. Declared columns that the files
-    lack are an error unless they are ``optional``. ``multi_line`` allows line breaks inside
-    quotes, at the price of one task per file.
+    lack are an error unless they are ``optional``. Large files are split among tasks, unless a first
+    scan finds a line break inside quotes; then each file is read by one.
     """
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     header = read_header(spark, paths if isinstance(paths, str) else paths[0], sep) or declared.names
-    missing = set(declared.names) - set(header) - set(optional)
-    if missing:
-        raise ValueError(f"The files lack the columns {', '.join(sorted(missing))}")
+    _require_columns(header, set(declared.names) - set(optional))
     types = {field.name: field.dataType for field in declared}
     layout = StructType([StructField(name, types.get(name, StringType())) for name in header])
     columns = [
@@ -74,5 +87,44 @@ def read_csv(
     if path_column:
         columns.append(f"_metadata.file_path AS {path_column}")
     reader = spark.read.schema(layout).options(**_DIALECT)
-    rows = reader.csv(paths, sep=sep, multiLine=multi_line, enforceSchema=False, mode="FAILFAST")
+    rows = reader.csv(paths, sep=sep, multiLine=_has_open_quote(spark, paths), enforceSchema=False, mode="FAILFAST")
     return nan_to_null(rows.selectExpr(*columns))
+
+
+def read_tab_lines(spark: SparkSession, paths: list[str], header: Sequence[str], declared: StructType) -> DataFrame:
+    """Read tab-separated files in which every line is one row, so that any file can be split among tasks.
+
+    Only a cell that is quoted from end to end is unquoted; a stray quote is text. No line is lost: one with
+    the wrong number of cells or an unreadable value gives what it can, and is kept in ``malformed_line``.
+    Also returns each row's ``path``.
+    """
+    _require_columns(header, set(declared.names))
+    line = F.col("value")
+
+    def unquoted(cell: Column) -> Column:
+        inner = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+        return F.when(cell.rlike(rf"\A{_QUOTED_CELL}\z"), inner).otherwise(cell)
+
+    carefully = F.regexp_extract_all(F.concat(line, F.lit("\t")), F.lit(rf"({_QUOTED_CELL}|[^\t]*)\t"))
+    cells = F.when(line.contains('"'), F.transform(carefully, unquoted)).otherwise(F.split(line, "\t"))
+    lines = spark.read.text(paths).where(line != "").select(line, parsed_once(cells).alias("cells"), "_metadata.file_path")
+
+    texts = {field.name: F.nullif(F.get("cells", header.index(field.name)), F.lit("")) for field in declared}
+    values = {field.name: texts[field.name].try_cast(field.dataType) for field in declared}
+    faults = (texts[name].isNotNull() & value.isNull() for name, value in values.items())
+    is_malformed = reduce(or_, faults, F.size("cells") != len(header))
+    rows = lines.where(F.col("cells") != F.lit(list(header))).select(
+        *(value.alias(name) for name, value in values.items()),
+        F.when(is_malformed, line).alias("malformed_line"),
+        F.col("file_path").alias("path"),
+    )
+    return nan_to_null(rows)
+
+
+def _has_open_quote(spark: SparkSession, paths: str | list[str]) -> bool:
+    return spark.read.text(paths).where("""contains(value, '"') AND regexp_count(value, '"') % 2 = 1""").count() > 0
+
+
+def _require_columns(header: Sequence[str], names: set[str]) -> None:
+    if missing := names - set(header):
+        raise ValueError(f"The files lack the columns {', '.join(sorted(missing))}")

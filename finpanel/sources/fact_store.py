@@ -16,25 +16,23 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from finpanel.operators.facts import (
-    JOINED_FACTS_SCHEMA,
-    LINE_KEY,
-    STATEMENTS,
-    FilingTables,
-    pair_with_lines,
-    periodic_reports,
-    report_facts,
-    statement_lines,
-    with_official_tag,
-)
-from finpanel.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
+from finpanel.operators.facts import JOINED_COLUMNS, JOINED_FACTS_SCHEMA, LINE_KEY, STATEMENTS, FilingTables, Reports
+from finpanel.operators.joins import broadcast_if_small
 from finpanel.scenarios import require_one_of
 from finpanel.schemas import TABLE_SCHEMAS
 from finpanel.session import run_together
-from finpanel.storage import claim, clustered, is_complete, matching_paths, materialize, read_table, write_table
+from finpanel.storage import (
+    clustered,
+    is_complete,
+    matching_paths,
+    materialize,
+    read_table,
+    replace_partitions,
+    write_table,
+)
 
 _UNJOINED_TABLES = {"filings": "filing_sub", "lines": "filing_pre", "facts": "filing_num"}
 
@@ -57,23 +55,17 @@ class FactStore:
     def refresh(self, tables: FilingTables, *, keep_unjoined: bool = True) -> int:
         """Store the archives of ``tables`` that are not stored yet, and return their number."""
         run = self.finished_runs() + 1
-        offered = tables.filings.groupBy("archive").agg(F.count("*").alias("filings"))
-        pending = materialize(offered.join(self.ledger(), "archive", "left_anti"))
-        archives, filings = pending.selectExpr("count(*)", "sum(filings)").collect()[0]
-        if not archives:
+        pending = materialize(tables.filings.select("archive").distinct().join(self.ledger(), "archive", "left_anti"))
+        if not (archives := pending.count()):
             return 0
 
         arrived = tables.filings.join(broadcast_if_small(pending, archives), "archive", "left_semi")
-        tables = limited_to(tables, arrived, filings)
-        facts = report_facts(tables)
-        writes = []
-        if keep_unjoined:
-            facts = materialize(facts)
-            writes = [
-                partial(write_table, rows, f"{self.root}/unjoined/{name}/run={run}", ["stmt"])
-                for name, rows in _unjoined(tables, facts).items()
-            ]
-        joined = pair_with_lines(facts, tables.lines)
+        reports = Reports.of(replace(tables, filings=arrived))
+        joined, unjoined = _both_forms(reports) if keep_unjoined else (reports.pairs(), {})
+        writes = [
+            partial(write_table, rows, f"{self.root}/unjoined/{name}/run={run}", ["stmt"])
+            for name, rows in unjoined.items()
+        ]
         run_together(self.spark, [partial(self._replace_archives, joined), *writes])
         write_table(pending.select("archive"), f"{self.root}/ledger/run={run}")
         return archives
@@ -114,30 +106,32 @@ class FactStore:
 
     def _replace_archives(self, joined: DataFrame) -> None:
         folders = ["stmt", "archive"]
-        claim(self.spark, f"{self.root}/joined")
-        writer = clustered(joined, folders).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(f"{self.root}/joined", mode="overwrite", partitionBy=folders)
+        replace_partitions(clustered(joined, folders), f"{self.root}/joined", folders)
 
 
-def limited_to(tables: FilingTables, filings: DataFrame, count: int) -> FilingTables:
-    """The tables for these ``filings``, which are at most ``count``.
+def _both_forms(reports: Reports) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The joined facts, and the unjoined filings, lines and facts.
 
-    A few are broadcast, so the facts and lines of all others are dropped in the scan.
+    Normally all come out of a single join, in which the first line and the first fact of each key are
+    marked. Marking would put a hot key in one task, so with a hot filing the tables are joined twice instead.
     """
-    if count > MAX_BROADCAST_ROWS:
-        return replace(tables, filings=filings)
-    lines = tables.lines.join(F.broadcast(filings.select("adsh")), "adsh", "left_semi")
-    return replace(tables, filings=F.broadcast(filings), lines=lines)
-
-
-def _unjoined(tables: FilingTables, facts: DataFrame) -> dict[str, DataFrame]:
-    reports = periodic_reports(tables.filings)
-    lines = with_official_tag(statement_lines(tables.lines), tables.tags)
-    return {
-        "filings": reports.join(lines.select("adsh", "stmt").distinct(), "adsh"),
-        "lines": lines.join(reports.select("adsh", "archive"), "adsh"),
-        "facts": facts.join(lines.select(*LINE_KEY, "stmt").distinct(), LINE_KEY),
-    }
+    if reports.skewed:
+        stored = replace(reports, facts=materialize(reports.facts), lines=materialize(reports.lines))
+        joined, lines = stored.pairs(), stored.lines
+        facts = stored.facts.join(lines.select(*LINE_KEY, "stmt").distinct(), LINE_KEY)
+    else:
+        marked_lines = _mark_first(reports.lines, [*LINE_KEY, "stmt"], "first_line")
+        marked_facts = _mark_first(reports.facts.drop("ddate", "archive"), LINE_KEY, "first_fact")
+        pairs = materialize(marked_lines.join(marked_facts, LINE_KEY, "left"))
+        joined = pairs.where("first_fact IS NOT NULL")
+        facts = joined.where("first_line").select(*reports.facts.columns, "stmt")
+        lines = pairs.where("first_fact IS NOT FALSE").select(reports.lines.columns)
+    filings = reports.filings.join(lines.select("adsh", "stmt").distinct(), "adsh")
+    return joined.select(JOINED_COLUMNS), {"filings": filings, "lines": lines.drop("ddate"), "facts": facts}
+
+
+def _mark_first(rows: DataFrame, keys: Sequence[str], mark: str) -> DataFrame:
+    return rows.withColumn(mark, F.row_number().over(Window.partitionBy(*keys).orderBy(keys[-1])) == 1)
 
 
 def _chosen(rows: DataFrame, stmt: str | None, archives: Sequence[str] | None) -> DataFrame:

@@ -1,7 +1,7 @@
 """Quarterly filing archives: one folder per quarter with four tab-separated tables.
 
-Two layouts are read. An unpacked download has ``<root>/2015q2/num.txt``. Spark writes the same
-content in parts, as ``<root>/archive=2015q2/table=num/``.
+Two layouts are read. An unpacked download has ``<root>/2015q2/num.txt``, with one row per line.
+Spark writes the same content in parts and with CSV quoting, as ``<root>/archive=2015q2/table=num/``.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from functools import partial
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,13 +19,14 @@ from finpanel.functions.parsing import unescaped
 from finpanel.operators.sets import stack
 from finpanel.schemas import TABLE_SCHEMAS
 from finpanel.session import run_together, small_frame
-from finpanel.sources.delimited import read_csv, read_header, write_csv
+from finpanel.sources.delimited import by_header, read_csv, read_tab_lines, write_csv
 from finpanel.sources.tables import load
-from finpanel.storage import clustered, is_complete, matching_paths, write_table
+from finpanel.storage import claim, clustered, exists, is_complete, matching_paths, replace_partitions, write_bytes
 
 logger = logging.getLogger(__name__)
 
 SOURCES = ("sub", "num", "pre", "tag")
+_HELD = "_held"
 
 
 def write_archives(tables: Mapping[str, DataFrame], root: str) -> None:
@@ -35,31 +36,27 @@ def write_archives(tables: Mapping[str, DataFrame], root: str) -> None:
         write_csv(named, root, sep="\t", partition_by=["archive", "table"], mode="append")
 
 
-def read_archives(
-    spark: SparkSession, root: str, source: str, archives: Sequence[str] | None = None, *, multi_line: bool = True
-) -> DataFrame:
+def read_archives(spark: SparkSession, root: str, source: str, archives: Sequence[str] | None = None) -> DataFrame:
     """One table of all quarterly folders that have it, with the folder's name as ``archive``.
 
-    Naming ``archives`` leaves all other folders unread.
-    Turn ``multi_line`` off for large files without line breaks in their cells, to split them.
+    Naming ``archives`` leaves all other folders unread. A further column ``malformed_line`` holds the text
+    of the downloaded lines that could be read only in part.
     """
-    schema = TABLE_SCHEMAS[f"filing_{source}"]
-
-    def found(name: str) -> list[str]:
-        paths = matching_paths(spark, f"{root}/*/{name}")
-        return [path for path in paths if archives is None or _folder_name(path) in archives]
-
+    schema = StructType.fromDDL(TABLE_SCHEMAS[f"filing_{source}"])
+    columns = StructType([field for field in schema if field.name != "archive"])
+    paths = _files(spark, root, source, archives)
     # The layout of the downloads has changed over the years, so each is read by its own header.
-    downloads = found(f"{source}.txt")
-    headers = run_together(spark, [partial(read_header, spark, path, "\t") for path in downloads])
-    alike = [[path for path, own in zip(downloads, headers) if own == header] for header in set(headers)]
-    groups = [paths for paths in (*alike, found(f"table={source}")) if paths]
-    if not groups:
-        return small_frame(spark, [], schema)
+    downloads = by_header(spark, [path for path in paths if path.endswith(".txt")], "\t")
+    parts = [read_tab_lines(spark, alike, header, columns) for header, alike in downloads.items()]
+    if written := [path for path in paths if not path.endswith(".txt")]:
+        parts.append(read_csv(spark, written, columns, sep="\t", path_column="path"))
+    nothing = small_frame(spark, [], f"{TABLE_SCHEMAS[f'filing_{source}']}, malformed_line string, path string")
+    return stack([nothing, *parts]).withColumn("archive", _archive_name(F.col("path"), source)).drop("path")
 
-    columns = StructType([field for field in StructType.fromDDL(schema) if field.name != "archive"])
-    read = partial(read_csv, spark, schema=columns, sep="\t", multi_line=multi_line, path_column="archive")
-    return stack(map(read, groups)).withColumn("archive", _archive_name(F.col("archive"), source))
+
+def _files(spark: SparkSession, root: str, source: str, archives: Sequence[str] | None) -> list[str]:
+    paths = (path for name in (f"{source}.txt", f"table={source}") for path in matching_paths(spark, f"{root}/*/{name}"))
+    return [path for path in paths if archives is None or _folder_name(path) in archives]
 
 
 def _folder_name(path: str) -> str:
@@ -81,16 +78,43 @@ def consolidate(
 ) -> dict[str, DataFrame]:
     """Merge the quarterly folders, or only the named ``archives``, into the four filing tables of ``data_dir``.
 
-    A table that an earlier run has finished is left as it is.
+    Each table has a folder per archive, and marks an archive as held once that is complete. A run adds
+    exactly the archives that a table does not hold yet.
     """
 
     def consolidate_one(source: str) -> DataFrame:
         target = f"{data_dir}/filing_{source}.parquet"
-        if is_complete(spark, target):
-            logger.info("Keeping %s, which is already consolidated", target)
+        offered = set(map(_folder_name, _files(spark, root, source, archives)))
+        if is_complete(spark, target) and not exists(spark, f"{target}/{_HELD}"):
+            _require_archives(load(spark, data_dir, f"filing_{source}"), offered, target)
         else:
-            write_table(read_archives(spark, root, source, archives), target)
+            claim(spark, target)
+            write_bytes(spark, f"{target}/{_HELD}/.keep", b"")
+            markers = matching_paths(spark, f"{target}/{_HELD}/archive-*")
+            held = {unquote(marker.rsplit("/archive-", 1)[1]) for marker in markers}
+            logger.info("%s holds %d archives and lacks %d", target, len(held), len(offered - held))
+            if pending := sorted(offered - held):
+                replace_partitions(read_archives(spark, root, source, pending), target, ["archive"])
+            for archive in pending:
+                write_bytes(spark, f"{target}/{_HELD}/archive-{quote(archive, safe='')}", b"")
         return load(spark, data_dir, f"filing_{source}")
 
     tables = run_together(spark, [partial(consolidate_one, source) for source in SOURCES])
     return dict(zip(SOURCES, tables))
+
+
+def malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the consolidated tables that could be read only in part, with their ``source`` and ``archive``."""
+    reader = spark.read.schema("malformed_line string, archive string")
+    return stack(
+        reader.parquet(f"{data_dir}/filing_{source}.parquet")
+        .where("malformed_line IS NOT NULL")
+        .selectExpr(f"'{source}' AS source", "archive", "malformed_line AS line")
+        for source in SOURCES
+    )
+
+
+def _require_archives(table: DataFrame, archives: set[str], path: str) -> None:
+    """A table that was made elsewhere cannot be extended, so it must already hold what is offered."""
+    if lacking := archives - {row.archive for row in table.select("archive").distinct().collect()}:
+        raise FileExistsError(f"{path} was not consolidated here and lacks {', '.join(sorted(lacking))}")

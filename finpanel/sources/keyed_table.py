@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from finpanel.operators.selection import best_per_key
 from finpanel.session import small_frame
-from finpanel.storage import matching_paths, write_table
+from finpanel.storage import bucket_count, bucket_of, clustered, matching_paths, read_json, write_json, write_table
 
 
 @dataclass(frozen=True)
@@ -20,8 +21,11 @@ class KeyedTable:
 
     Readers resolve a key to its greatest row by ``precedence``, which may name the ``load``
     number. A load counts once Spark has committed it, and writing the newest number again replaces
-    it, so a stopped or repeated write does no harm. After ``max_loads`` loads, a snapshot takes
-    their place for readers; the folders before a snapshot may then be archived.
+    it, so a stopped or repeated write does no harm.
+
+    Loads are divided into buckets of the first key, so work on a few keys leaves most folders alone.
+    When a bucket has had ``max_loads`` loads, a snapshot of it takes their place for readers; its
+    earlier folders may then be archived.
     """
 
     spark: SparkSession
@@ -32,23 +36,30 @@ class KeyedTable:
     max_loads: int = 32
 
     def is_new(self) -> bool:
-        """Whether no load has been committed yet."""
+        """Whether no rows have been committed yet."""
         return not self._folders()
 
+    def last_load(self) -> int:
+        """The number of the newest committed load, -1 if there is none."""
+        return max((number for number, _ in self._committed()), default=-1)
+
     def upsert(self, rows: DataFrame, load: int | None = None) -> DataFrame:
-        """Add rows with distinct keys as the next, or the given, load; return them as stored."""
+        """Add rows with distinct keys as the next, or the given, load; return them as stored, with their ``bucket``."""
         if load is None:
-            load = max(self._committed("load"), default=-1) + 1
-        if len(self._folders(before=load)) >= self.max_loads:
-            current = best_per_key(self.versions(before=load), self.keys, self.precedence)
-            write_table(current, f"{self.path}/snapshot_{load - 1}")
-        numbered = rows.withColumn("load", F.lit(load).cast("bigint"))
-        return write_table(numbered, f"{self.path}/load_{load}").drop("load")
-
-    def versions(self, before: float = math.inf) -> DataFrame:
-        """The rows that readers choose from, with their ``load``; optionally as of an earlier load."""
+            load = self.last_load() + 1
+        earlier = self._folders(before=load)
+        if not earlier:
+            write_json(self.spark, f"{self.path}/layout.json", {"buckets": bucket_count(self.spark)})
+        stored = self._write(rows.withColumn("load", F.lit(load).cast("bigint")), f"load_{load}")
+        if due := [bucket for bucket in self._buckets_in(f"load_{load}") if len(earlier[bucket]) >= self.max_loads]:
+            self._write(best_per_key(self.versions(load, due), self.keys, self.precedence), f"snapshot_{load - 1}")
+        return stored.drop("load")
+
+    def versions(self, before: float = math.inf, buckets: Collection[int] | None = None) -> DataFrame:
+        """The rows that readers choose from, with their ``load``; optionally of earlier loads or some buckets."""
         schema, folders = f"{self.schema}, load bigint", self._folders(before)
-        return self.spark.read.schema(schema).parquet(*folders) if folders else small_frame(self.spark, [], schema)
+        paths = [path for bucket in (list(folders) if buckets is None else buckets) for path in folders[bucket]]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else small_frame(self.spark, [], schema)
 
     def resolve(self, versions: DataFrame) -> DataFrame:
         """The winning row of each key among ``versions``, which may be filtered by key first."""
@@ -56,15 +67,29 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self.resolve(self.versions()) if len(self._folders()) > 1 else self.versions().drop("load")
-
-    def _committed(self, kind: str, before: float = math.inf) -> list[int]:
-        markers = matching_paths(self.spark, f"{self.path}/{kind}_*/_SUCCESS")
-        numbers = (int(marker.split("/")[-2].removeprefix(f"{kind}_")) for marker in markers)
-        return sorted(number for number in numbers if number < before)
-
-    def _folders(self, before: float = math.inf) -> list[str]:
-        """The newest snapshot, if any, and the loads after it."""
-        snapshot = max(self._committed("snapshot", before), default=-1)
-        loads = [f"{self.path}/load_{load}" for load in self._committed("load", before) if load > snapshot]
-        return [f"{self.path}/snapshot_{snapshot}", *loads] if snapshot >= 0 else loads
+        is_settled = all(len(folders) == 1 for folders in self._folders().values())
+        return self.versions().drop("load") if is_settled else self.resolve(self.versions())
+
+    def _write(self, rows: DataFrame, name: str) -> DataFrame:
+        bucket = bucket_of(self.keys[0], read_json(self.spark, f"{self.path}/layout.json")["buckets"])
+        return write_table(clustered(rows.select("*", bucket), ["bucket"]), f"{self.path}/{name}", ["bucket"])
+
+    def _committed(self) -> list[tuple[int, str]]:
+        """The numbers and names of the loads and snapshots, oldest first."""
+        names = (marker.split("/")[-2] for marker in matching_paths(self.spark, f"{self.path}/*_*/_SUCCESS"))
+        return sorted((int(name.split("_")[1]), name) for name in names)
+
+    def _buckets_in(self, name: str) -> list[int]:
+        return [int(path.rsplit("=", 1)[1]) for path in matching_paths(self.spark, f"{self.path}/{name}/bucket=*")]
+
+    def _folders(self, before: float = math.inf) -> dict[int, list[str]]:
+        """Of each bucket the newest snapshot, if any, and the loads after it."""
+        order = {name: place for place, (number, name) in enumerate(self._committed()) if number < before}
+        found = (path.rsplit("/", 2)[1:] for path in matching_paths(self.spark, f"{self.path}/*_*/bucket=*"))
+        folders = defaultdict(list)
+        for _, name, part in sorted((order[name], name, part) for name, part in found if name in order):
+            own = folders[int(part.removeprefix("bucket="))]
+            if name.startswith("snapshot"):
+                own.clear()
+            own.append(f"{self.path}/{name}/{part}")
+        return folders

@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from finpanel.operators.joins import join_summary
+from finpanel.operators.market_caps import listed_tickers
 from finpanel.operators.prices import BAR_KEY, BAR_PRECEDENCE, BAR_SCHEMA, daily_bars
+from finpanel.operators.selection import best_per_key
+from finpanel.operators.sets import stack
+from finpanel.schemas import TABLE_SCHEMAS
+from finpanel.session import small_frame
+from finpanel.sources.delimited import by_header, read_csv
 from finpanel.sources.keyed_table import KeyedTable
+from finpanel.storage import matching_paths, materialize
+
+_BATCH_NUMBER = r"_batch_(-?\d+)\.csv(/[^/]*)?$"
 
 
 def price_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -14,16 +25,56 @@ def price_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, BAR_SCHEMA, BAR_KEY, BAR_PRECEDENCE)
 
 
-def merge_batches(
-    table: KeyedTable, deliveries: DataFrame, tickers: DataFrame, *, reload: bool = False
-) -> DataFrame:
-    """Merge delivered bars into ``table`` and return its current rows.
+def merge_batches(table: KeyedTable, deliveries: DataFrame, tickers: DataFrame) -> DataFrame:
+    """Merge delivered bars into ``table`` by ticker and day, and return its current rows.
 
-    Batches that the table already holds are skipped. Pass ``reload`` to merge them again, as
-    after the ticker list has grown.
+    Every bar is compared with the stored one, so batches may arrive in parts and the ticker list may
+    grow. Only bars that win are written; if there is none, the table stays untouched.
     """
-    if not (reload or table.is_new()):
-        stored = table.versions().select("batch").distinct()
-        deliveries = join_summary(deliveries, stored, ["batch"], "left_anti")
-    table.upsert(daily_bars(deliveries, tickers))
+    arrived = daily_bars(deliveries, tickers)
+    if not table.is_new():
+        rivals = stack([arrived, table.versions()])
+        arrived = materialize(best_per_key(rivals, BAR_KEY, [*BAR_PRECEDENCE, "load"]).where("load IS NULL").drop("load"))
+        if arrived.isEmpty():
+            return table.read()
+    table.upsert(arrived)
     return table.read()
+
+
+def read_download_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """The bars in a downloader's files ``*_batch_N.csv``, each read by its own header.
+
+    Only the name holds the batch number. A file may also be a folder of parts.
+    """
+    paths = [path for path in matching_paths(spark, f"{folder}/*_batch_*.csv") if re.search(_BATCH_NUMBER, path)]
+    if not (groups := by_header(spark, paths)):
+        return small_frame(spark, [], TABLE_SCHEMAS["price_bars"])
+    # A volume is written like 1200.0 if its column has gaps.
+    headed = "Ticker string, Date string, Close double, Volume decimal(38, 0)"
+    rows = stack(read_csv(spark, alike, headed, path_column="path") for alike in groups.values())
+    batch = F.regexp_extract("path", _BATCH_NUMBER, 1).cast("int")
+    return rows.select("Ticker", "Date", "Close", F.col("Volume").cast("bigint"), batch).toDF(
+        "ticker", "bar_time", "close", "volume", "batch"
+    )
+
+
+def read_ticker_list(spark: SparkSession, path: str) -> DataFrame:
+    """The distinct upper-case tickers in the column ``TICKER`` of a CSV file."""
+    return listed_tickers(read_csv(spark, path, "TICKER string").toDF("ticker").where("ticker != ''"))
+
+
+def holdings(tickers: DataFrame, earlier: DataFrame, bars: DataFrame) -> DataFrame:
+    """For each of the ``tickers``, how many bars it had ``earlier`` and what its ``bars`` now cover."""
+    summaries = (
+        "count(*) AS bars",
+        "min(trade_date) AS first_date",
+        "max(trade_date) AS last_date",
+        "max(batch) AS last_batch",
+        "avg(close) AS avg_close",
+        "avg(volume) AS avg_volume",
+    )
+    return (
+        tickers.join(earlier.groupBy("ticker").agg(F.count("*").alias("bars_before")), "ticker", "left")
+        .join(bars.groupBy("ticker").agg(*map(F.expr, summaries)), "ticker", "left")
+        .fillna(0, ["bars_before", "bars"])
+    )

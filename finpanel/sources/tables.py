@@ -37,7 +37,7 @@ def load_stream(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a source table as a stream of the files that arrive in it."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table])
+    reader = spark.readStream.schema(TABLE_SCHEMAS[table]).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream's plain path must be a folder, while a pattern may match a single file as well.

@@ -10,12 +10,16 @@ import tempfile
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from finpanel.functions.sql import quoted
 from finpanel.session import small_frame
 
+BUCKETS_SETTING = "spark.finpanel.storeBuckets"
+DEFAULT_BUCKETS = 16
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset."""
@@ -79,6 +83,22 @@ def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *columns)
 
 
+def bucket_count(spark: SparkSession) -> int:
+    """Into how many folders a new store divides its tickers or filings."""
+    return int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+
+
+def bucket_of(key: str, buckets: int) -> Column:
+    """The ``bucket`` of a key."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int").alias("bucket")
+
+
+def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Write the folders that ``rows`` fall into, in place of any unfinished ones, and leave all others."""
+    claim(rows.sparkSession, path)
+    rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy=list(partition_by))
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file, or a folder to which a Spark write has been committed."""
     file_system, location = _locate(spark, path)

@@ -1,8 +1,9 @@
 """Filing facts that arrive as a stream, appended to a store of joined facts.
 
-A plain stream-static join would shuffle the statement lines of all filings in every micro-batch.
-Here a batch first names its filings, and only their lines leave the scan. Each batch writes its
-own folder ``joined/batch=7/stmt=BS/archive=2015q2/``, so a replay replaces its earlier attempt.
+A plain stream-static join would scan and shuffle the lines of all filings in every micro-batch. Here
+the three tables at rest are joined once, when the stream starts, and stored in buckets of filings. A batch
+reads only the buckets of its own filings. Each batch writes its own folder
+``joined/batch=7/stmt=BS/archive=2015q2/``, so a replay replaces its earlier attempt.
 """
 
 from __future__ import annotations
@@ -15,27 +16,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from finpanel.operators.facts import (
+    JOINED_COLUMNS,
     JOINED_FACTS_SCHEMA,
+    LINE_KEY,
     FilingTables,
+    Reports,
     of_main_registrant,
-    pair_with_lines,
-    report_facts,
     without_foreign_money,
 )
 from finpanel.operators.joins import broadcast_if_small
-from finpanel.sources.fact_store import limited_to
-from finpanel.storage import clustered, matching_paths, materialize, read_table, write_table
+from finpanel.storage import bucket_count, bucket_of, clustered, matching_paths, materialize, read_table, write_table
 from finpanel.streaming.triggers import start
 
 
-def start_fact_stream(tables: FilingTables, root: str, interval: str | None = None) -> StreamingQuery:
-    """Filter and join streaming ``tables.facts`` exactly as the batch store does. The query holds no state."""
+def start_fact_stream(arriving: DataFrame, tables: FilingTables, root: str, interval: str | None = None) -> StreamingQuery:
+    """Filter and join ``arriving`` facts exactly as the batch store does. The query holds no state."""
+    buckets = bucket_count(arriving.sparkSession)
+    lines = store_lines(tables, f"{root}/lines", buckets)
     # Filters inside a micro-batch no longer reach the scan, so these are applied to the stream itself.
-    facts = without_foreign_money(of_main_registrant(tables.facts)).drop("footnote", "archive")
-    writer = facts.writeStream.foreachBatch(partial(_store_batch, tables=tables, root=root))
+    facts = without_foreign_money(of_main_registrant(arriving)).drop("footnote", "archive")
+    writer = facts.writeStream.foreachBatch(partial(_store_batch, lines=lines, buckets=buckets, root=root))
     return start(writer, f"{root}/progress", interval)
 
 
+def store_lines(tables: FilingTables, path: str, buckets: int) -> DataFrame:
+    """Store the lines that a fact can be paired with, by the ``bucket`` of their filing."""
+    lines = Reports.of(replace(tables, facts=tables.facts.limit(0))).lines
+    needed = lines.select(*LINE_KEY, "ddate", "archive", "stmt", "report", "line", bucket_of("adsh", buckets))
+    return write_table(clustered(needed, ["bucket"]), path, ["bucket"])
+
+
 def streamed_facts(spark: SparkSession, root: str) -> DataFrame:
     """The joined facts that the stream has committed."""
     committed = len(matching_paths(spark, f"{root}/joined/batch=*/_SUCCESS"))
@@ -43,16 +53,15 @@ def streamed_facts(spark: SparkSession, root: str) -> DataFrame:
     return rows.where(F.col("batch") < committed).drop("batch")
 
 
-def join_arrivals(tables: FilingTables) -> DataFrame:
-    """Pair a batch of facts with their lines, looking only at the filings that the facts name."""
-    named = materialize(tables.facts.select("adsh").distinct())
-    count = named.count()
-    filings = tables.filings.join(broadcast_if_small(named, count), "adsh", "left_semi")
-    touched = limited_to(tables, filings, count)
-    return pair_with_lines(report_facts(touched), touched.lines)
+def join_arrivals(facts: DataFrame, lines: DataFrame, buckets: int) -> DataFrame:
+    """Pair a batch of facts with their stored lines, looking only at the filings that the facts name."""
+    named = materialize(facts.select("adsh").distinct())
+    filings = dict(named.groupBy(bucket_of("adsh", buckets)).count().collect())
+    nearby = lines.where(F.col("bucket").isin(list(filings)))
+    own = nearby.join(broadcast_if_small(named, sum(filings.values())), "adsh", "left_semi")
+    return facts.drop("archive").join(own, [*LINE_KEY, "ddate"]).select(JOINED_COLUMNS)
 
 
-def _store_batch(facts: DataFrame, batch_id: int, *, tables: FilingTables, root: str) -> None:
+def _store_batch(facts: DataFrame, batch_id: int, *, lines: DataFrame, buckets: int, root: str) -> None:
     folders = ["stmt", "archive"]
-    joined = clustered(join_arrivals(replace(tables, facts=facts)), folders)
-    write_table(joined, f"{root}/joined/batch={batch_id}", folders)
+    write_table(clustered(join_arrivals(facts, lines, buckets), folders), f"{root}/joined/batch={batch_id}", folders)

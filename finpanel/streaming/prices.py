@@ -2,8 +2,8 @@
 
 No bar is too late, and a corrected close changes the return after it. Each micro-batch therefore
 stores its bars, recomputes its tickers from the earliest month that it touches, and upserts the
-months that came out differently. Both tables use the batch id as the load number, which makes a
-replayed batch overwrite its own earlier attempt.
+months that came out differently. It reads and writes only the buckets of its own tickers. Both tables
+use the batch id as the load number, which makes a replayed batch overwrite its own earlier attempt.
 """
 
 from __future__ import annotations
@@ -46,12 +46,15 @@ def apply_deliveries(deliveries: DataFrame, batch_id: int, *, tickers: DataFrame
     arrived = bars.upsert(daily_bars(deliveries, tickers), batch_id)
     first_month = F.trunc(F.min("trade_date"), "month").alias("since")
     touched = arrived.groupBy("ticker").agg(first_month)
-    # As a literal, the earliest month lets the scan skip the files that hold only older bars.
-    (earliest,) = arrived.select(first_month).collect()[0]
+    buckets = dict(arrived.groupBy("bucket").agg(first_month).collect())
+    if not buckets:
+        return
 
-    candidates = bars.versions().where(F.col("trade_date") >= F.lit(earliest)).join(touched, "ticker")
+    # As a literal, the earliest month lets the scan skip the files that hold only older bars.
+    nearby = bars.versions(buckets=buckets).where(F.col("trade_date") >= min(buckets.values()))
+    candidates = nearby.join(touched, "ticker")
     recent = bars.resolve(candidates.where("trade_date >= since").drop("since"))
-    stored = months.resolve(months.versions(before=batch_id).join(touched, "ticker", "left_semi"))
+    stored = months.resolve(months.versions(batch_id, buckets).join(touched, "ticker", "left_semi"))
     # The last close before the recomputed months enters as an undated bar, which sorts first.
     openings = (
         stored.join(touched, "ticker")
