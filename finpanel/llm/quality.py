@@ -2,7 +2,7 @@
 
 Likeness is the log-likelihood ratio of two multinomials over hashed unigrams and bigrams, one of
 trusted documents and one of the raw corpus, divided by the document's number of n-grams. Both are
-counted over all their documents into tables of a fixed size, and scoring shuffles nothing.
+counted in one pass over all documents into tables of a fixed size, and scoring shuffles nothing.
 """
 
 from __future__ import annotations
@@ -27,7 +27,6 @@ from finpanel.llm.texts import (
     text_slices,
     utf8,
 )
-from finpanel.session import run_together
 
 BUCKETS = 1 << 14
 # The trusted distribution is smoothed with this many n-grams per bucket, drawn from the raw one.
@@ -48,11 +47,12 @@ _ASSESSMENT = """
 """
 
 
-def fit_log_ratios(trusted: DataFrame, raw: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
-    """For each bucket, ln of its probability in trusted over that in raw text; all 0 if either has no words."""
-    target, corpus = run_together(
-        raw.sparkSession, [lambda: _bucket_counts(trusted, buckets), lambda: _bucket_counts(raw, buckets)]
-    )
+def fit_log_ratios(documents: DataFrame, trusted: Column, raw: Column | bool = True, buckets: int = BUCKETS) -> np.ndarray:
+    """For each bucket, ln of its probability in the ``trusted`` rows over that in the ``raw`` ones.
+
+    A row may be both or neither, and null counts as false. If either kind has no words, all ratios are 0.
+    """
+    target, corpus = _bucket_counts(documents, [trusted, F.lit(raw)], buckets)
     if not target.any() or not corpus.any():
         return np.zeros(buckets)
     raw_chance = (corpus + 1) / (corpus.sum() + buckets)
@@ -91,17 +91,23 @@ def hashed_grams(texts: Texts, buckets: int) -> list[tuple[np.ndarray, np.ndarra
     return [(((keys >> 32) * buckets >> 32).astype(np.intp), bounds) for keys, bounds in grams]
 
 
-def _bucket_counts(documents: DataFrame, buckets: int) -> np.ndarray:
+def _bucket_counts(documents: DataFrame, kinds: list[Column], buckets: int) -> np.ndarray:
+    """The n-grams per kind of row and bucket, from one pass."""
+    names = [f"kind_{number}" for number in range(len(kinds))]
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(buckets, np.int64)
-        for _, texts in text_slices(batches):
-            for found, _ in hashed_grams(texts, buckets):
-                counts += np.bincount(found, minlength=buckets)
-        yield pa.record_batch({"bucket": np.flatnonzero(counts), "grams": counts[counts > 0]})
-
-    partial = documents.select(utf8("text").alias("text")).mapInArrow(count, "bucket long, grams long")
-    bucket, grams = (column.to_numpy() for column in partial.groupBy("bucket").sum("grams").toArrow().columns)
-    return np.bincount(bucket, grams, buckets)
+        counts = np.zeros((len(names), buckets), np.int64)
+        for rows, texts in text_slices(batches):
+            for found, offsets in hashed_grams(texts, buckets):
+                for own, name in zip(counts, names):
+                    of_kind = np.repeat(rows[name].to_numpy(zero_copy_only=False), np.diff(offsets))
+                    own += np.bincount(found[of_kind], minlength=buckets)
+        yield pa.record_batch({"cell": np.flatnonzero(counts), "grams": counts[counts > 0]})
+
+    flags = (kind.eqNullSafe(True).alias(name) for kind, name in zip(kinds, names))
+    partial = documents.select(utf8("text").alias("text"), *flags).mapInArrow(count, "cell long, grams long")
+    cell, grams = (column.to_numpy() for column in partial.groupBy("cell").sum("grams").toArrow().columns)
+    return np.bincount(cell, grams, len(kinds) * buckets).reshape(len(kinds), buckets)
 
 
 def _assessment(log_ratios: np.ndarray, min_log_ratio: float) -> Column:

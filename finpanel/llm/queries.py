@@ -22,6 +22,7 @@ END_ID = 2
 SEQUENCE_TOKENS = 1024
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
+MAX_BROADCAST_LABELS = 2_000_000
 SMALL_TABLE_BYTES = 16 << 20
 BYTES_PER_SMALL_TASK = 1 << 20
 
@@ -40,11 +41,12 @@ def in_fold(folds: int, remainder: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(remainder)
 
 
-def quality_model(spark: SparkSession, data_dir: str, raw: DataFrame) -> np.ndarray:
-    """The log ratios of all documents labelled as good against the ``raw`` corpus."""
-    good = load(spark, data_dir, "labels").where("quality = 1").select("doc_id")
-    trusted = load(spark, data_dir, "documents").join(broadcast_if_small(good, good.count()), "doc_id", "left_semi")
-    return quality.fit_log_ratios(trusted, raw)
+def quality_model(spark: SparkSession, data_dir: str) -> np.ndarray:
+    """The log ratios of all documents labelled as good against the whole corpus."""
+    good = load(spark, data_dir, "labels").where("quality = 1").selectExpr("doc_id", "true AS trusted").distinct()
+    lookup = broadcast_if_small(good, good.count(), MAX_BROADCAST_LABELS)
+    marked = load(spark, data_dir, "documents").select("doc_id", "text").join(lookup, "doc_id", "left")
+    return quality.fit_log_ratios(marked, F.col("trusted"))
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
@@ -74,8 +76,7 @@ def ppm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's measures of length and repetition, and whether it is good enough to keep."""
-    documents = load(spark, data_dir, "documents")
-    return quality.assess(documents, quality_model(spark, data_dir, documents))
+    return quality.assess(load(spark, data_dir, "documents"), quality_model(spark, data_dir))
 
 
 def best_fit_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -122,3 +123,17 @@ def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, by a model trained on pages labelled from a sample of them."""
     pages = load(spark, data_dir, "pages")
     return main_text.extract_main_text(pages, main_text.fit_extractor(main_text.label_pages(pages)))
+
+
+JOBS = (
+    simhash_near_dedup,
+    ppm_scoring,
+    quality_rules,
+    best_fit_packing,
+    bpe_round_trip,
+    token_file_round_trip,
+    license_scan,
+    embedding_near_dedup,
+    toxicity_scores,
+    html_extraction,
+)

@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from finpanel.llm.quality import assess, drop_low_quality, fit_log_ratios
 from tests.helpers import assert_rows
@@ -39,29 +40,29 @@ def test_measures_equal_plain_counts_and_without_a_target_only_they_decide(spark
     table = documents(spark, rows)
     measures = [(doc_id, *plain_measures(text)) for doc_id, text in rows]
     assert [row[-1] for row in measures[-5:]] == [False, True, False, True, True]
-    assert_rows(assess(table, fit_log_ratios(table.limit(0), table)), [(*row, not row[-1], 0.0) for row in measures])
+    assert_rows(assess(table, fit_log_ratios(table, F.lit(None))), [(*row, not row[-1], 0.0) for row in measures])
 
 
 def test_junk_goes_and_clean_text_stays_also_if_it_was_not_trusted(spark):
     table = documents(spark, [*((seed, prose(seed)) for seed in range(900)), *((seed, junk(seed)) for seed in range(900, 990))])
-    kept = drop_low_quality(table, fit_log_ratios(table.where("doc_id < 400"), table))
+    kept = drop_low_quality(table, fit_log_ratios(table, F.col("doc_id") < 400))
     assert kept.columns == table.columns
     assert sorted(row.doc_id for row in kept.collect()) == list(range(900))
 
 
 def test_the_score_is_the_mean_log_ratio_of_unigrams_and_bigrams(spark):
-    trusted, raw = documents(spark, [(1, "a b")]), documents(spark, [(1, "a b"), (2, "a!")])
+    table, trusted = documents(spark, [(0, "a b"), (1, "a b"), (2, "a!")]), F.col("doc_id") == 0
     buckets, prior = 1024, 4 * 1024
 
     def log_ratio(in_trusted: int, in_raw: int) -> float:
         raw_chance = (in_raw + 1) / (6 + buckets)
         return np.log((in_trusted + prior * raw_chance) / (3 + prior) / raw_chance)
 
-    scores = dict(assess(raw, fit_log_ratios(trusted, raw, buckets)).select("doc_id", "log_ratio").collect())
+    scores = dict(assess(table, fit_log_ratios(table, trusted, ~trusted, buckets)).select("doc_id", "log_ratio").collect())
     assert scores[1] == pytest.approx((log_ratio(1, 2) + 2 * log_ratio(1, 1)) / 3)
     assert scores[2] == pytest.approx((log_ratio(1, 2) + 2 * log_ratio(0, 1)) / 3)
 
 
 def test_an_empty_table_has_no_verdicts(spark):
     nothing = documents(spark, [])
-    assert assess(nothing, fit_log_ratios(nothing, nothing)).collect() == []
+    assert assess(nothing, fit_log_ratios(nothing, F.lit(True))).collect() == []
