@@ -2,7 +2,7 @@
 
 Each stage takes the documents that the one before kept. The three filters return them with all their
 columns. Null and empty texts fail the quality rules, of equal rows one stays, and an empty table passes
-through every stage. The filters learn from the labelled documents of the data folder, whether or not
+through every stage. The filters learn from the documents and labels of the data folder, whether or not
 an earlier stage has dropped them.
 """
 
@@ -19,7 +19,7 @@ from finpanel.storage import run_dir, write_table
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are short, repetitive or unlike the trusted ones."""
-    return drop_low_quality(docs, queries.quality_model(spark, sf_dir, docs))
+    return drop_low_quality(docs, queries.quality_model(spark, sf_dir))
 
 
 def keep_non_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
