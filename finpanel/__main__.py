@@ -7,10 +7,10 @@ import ast
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import suppress
 
-from finpanel.plans.registry import all_jobs
+from finpanel.plans.registry import Job, all_jobs
 from finpanel.session import get_session
 
 
@@ -29,10 +29,10 @@ def _typed(value: str) -> object:
     return value
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="finpanel", description="Run a job over a data folder.")
     commands = parser.add_subparsers(dest="name", metavar="JOB", required=True)
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted(jobs.items()):
         description = inspect.getdoc(job)
         parameters = inspect.signature(job).parameters
         options = [f"{each.name}={each.default}" for each in parameters.values() if each.kind is each.KEYWORD_ONLY]
@@ -55,9 +55,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that ``argv`` names, then save its result or show the first rows."""
-    arguments = _parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run the one of the ``jobs`` that ``argv`` names, then save its result or show the first rows."""
+    arguments = _parser(jobs or all_jobs()).parse_args(argv)
     options = {name: _typed(value) for name, value in arguments.set}
     if arguments.output:
         options["output_dir"] = arguments.output
