@@ -24,6 +24,11 @@ class Chain(NamedTuple):
     joints: Sequence[int]
     labels: Sequence[int]
 
+    def pieces(self) -> list[Chain]:
+        """The chain in runs of at most ``PIECE_LENGTH`` items."""
+        firsts = range(0, len(self.labels), PIECE_LENGTH)
+        return [Chain(*(values[first : first + PIECE_LENGTH] for values in self)) for first in firsts]
+
 
 class ChainModel(NamedTuple):
     """Each feature's weight for label 1 over label 0, and ``transitions[joint][label before][label]``."""
@@ -50,11 +55,7 @@ def fit_chains(chains: Sequence[Chain], penalty: float = 0.3, steps: int = 150)
     """Maximise the conditional likelihood of the labels, less ``penalty`` times half the squared weights."""
     names = sorted({name for chain in chains for item in chain.features for name in item})
     column = {name: number for number, name in enumerate(names)}
-    pieces = [
-        list(zip(*(values[first : first + PIECE_LENGTH] for values in chain)))
-        for chain in chains
-        for first in range(0, len(chain.labels), PIECE_LENGTH)
-    ]
+    pieces = [list(zip(*piece)) for chain in chains for piece in chain.pieces()]
     items = [item for piece in pieces for item in piece]
     present = np.arange(PIECE_LENGTH) < np.array([len(piece) for piece in pieces], int)[:, None]
     features = np.zeros((len(items), len(names)), np.float32)

@@ -128,6 +128,10 @@ class _Reader(HTMLParser):
         elif self._top.tag == "title" and not self.title:
             self.title = " ".join(data.split())
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Browsers read ``<![...]>`` as a comment; the base class raises on keywords that it does not know."""
+        return self.parse_bogus_comment(i, report)
+
     def end_run(self) -> None:
         """Close the text gathered so far."""
         if text := " ".join("".join(self._pieces).split()):
@@ -146,8 +150,9 @@ class _Reader(HTMLParser):
 def page_blocks(html: str | None) -> list[Block]:
     """The blocks of a page in order, with character references decoded and white space collapsed."""
     reader = _Reader()
-    reader.feed(_ENDLESS_NUMBER.sub("�", (html or "").removeprefix("﻿")))
-    reader.close()
+    # The reader is never closed. A tag or comment left open is then dropped, as in a browser, and not searched
+    # again from each of its characters. The final space lets the text before it through.
+    reader.feed(_ENDLESS_NUMBER.sub("\ufffd", (html or "").removeprefix("\ufeff")) + " ")
     reader.end_run()
     containers = _annotate_tree(reader.elements, reader.runs)
     has_article = any("tag:article" in run.element.marks and not run.element.in_furniture for run in reader.runs)

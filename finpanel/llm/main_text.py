@@ -9,15 +9,18 @@ from difflib import SequenceMatcher
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from finpanel.llm.crf import Chain, ChainModel, fit_chains
 from finpanel.llm.fitting import bounded_sample
 from finpanel.llm.html_blocks import page_blocks
 from finpanel.llm.page_layouts import labelled_versions
-from finpanel.llm.texts import Texts, over_texts, utf8
+from finpanel.llm.texts import Texts, over_texts, text_slices, utf8
 from finpanel.storage import materialize
 
 MAX_TRAINING_PAGE_BYTES = 200_000
+_PAGES_PER_TASK = 50
 
 
 def label_pages(pages: DataFrame, sample_pages: int = 200, layouts: int = 800) -> DataFrame:
@@ -36,18 +39,27 @@ def label_pages(pages: DataFrame, sample_pages: int = 200, layouts: int = 800) -
                 if versions := list(labelled_versions(page.decode(errors="replace"), each)):
                     yield pa.record_batch([pa.array(column) for column in zip(*versions)], ["html", "text"])
 
-    return materialize(sample.mapInArrow(label, "html string, text string"))
+    return sample.repartition(math.ceil(sample_pages / _PAGES_PER_TASK)).mapInArrow(label, "html string, text string")
 
 
-def fit_extractor(labelled: DataFrame, sample_pages: int = 1500) -> ChainModel:
-    """Train on at most ``sample_pages`` rows of ``html`` and ``text``, its main blocks as lines.
+def fit_extractor(labelled: DataFrame, sample_pieces: int = 4000) -> ChainModel:
+    """Train on rows of ``html`` and ``text``, its main blocks as lines.
 
-    Pages that are null or larger than ``MAX_TRAINING_PAGE_BYTES`` are not sampled. With no page at all,
-    the model keeps nothing.
+    Executors parse the pages and cut them into pieces of up to 48 blocks, and the field is fitted to at most
+    ``sample_pieces`` of those. Pages that are null or larger than ``MAX_TRAINING_PAGE_BYTES`` are not sampled.
+    With no page at all, the model keeps nothing.
     """
-    fitting = labelled.select("html", "text").where(F.octet_length("html") <= MAX_TRAINING_PAGE_BYTES)
-    sample = bounded_sample(fitting, ["html", "text"], sample_pages).collect()
-    return fit_chains([_chain(html, text or "") for html, text in sample])
+    schema = StructType.fromDDL("features array<array<string>>, joints array<int>, labels array<int>")
+    arrow_schema = to_arrow_schema(schema)
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, texts in text_slices(batches):
+            chains = (_chain(html.decode(errors="replace"), main or "") for html, main in zip(texts, rows["main"].to_pylist()))
+            yield pa.RecordBatch.from_pylist([piece._asdict() for chain in chains for piece in chain.pieces()], arrow_schema)
+
+    fitting = labelled.where(F.octet_length("html") <= MAX_TRAINING_PAGE_BYTES)
+    pieces = materialize(fitting.select(utf8("html").alias("text"), F.col("text").alias("main")).mapInArrow(describe, schema))
+    return fit_chains([Chain(*row) for row in bounded_sample(pieces, schema.names, sample_pieces).collect()])
 
 
 def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
@@ -78,4 +90,4 @@ def _chain(html: str, text: str) -> Chain:
     matcher = SequenceMatcher(None, [block.text for block in blocks], text.split("\n"), autojunk=False)
     for first, _, size in matcher.get_matching_blocks():
         labels[first : first + size] = [1] * size
-    return Chain([block.features for block in blocks], [block.follows_sibling for block in blocks], labels)
+    return Chain([block.features for block in blocks], [int(block.follows_sibling) for block in blocks], labels)

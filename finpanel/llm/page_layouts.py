@@ -7,6 +7,7 @@ nameless ``div`` elements, whose main text is known by construction.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from html import escape
 from random import Random
@@ -44,7 +45,12 @@ class _Layout:
             middle = [self._wrap("main" if self._chance(self._semantic) else "div", *middle)]
         top = self._some(self._notice, self._header, self._menu, self._advert, self._sidebar)
         bottom = self._some(self._sidebar, self._advert, self._menu, self._footer, self._notice)
-        body = self._wrap(self._random.choice(["body", "div"]), *top, *middle, *bottom)
+        parts = [*top, *middle, *bottom]
+        if not self._semantic and self._chance(0.25):
+            # Older sites arrange the parts of a page in the cells of a table.
+            cells = (self._wrap("td", re.sub(r"\A<div>(.*)</div>\Z", r"\1", part)) for part in parts)
+            parts = [self._wrap("table", *(self._wrap("tr", cell) for cell in cells))]
+        body = self._wrap(self._random.choice(["body", "div"]), *parts)
         title = escape(headline if self._chance(0.7) else self._phrase(1, 4))
         return f"<html><head><title>{title}</title></head>{body}</html>", "\n".join(self._main_text)
 

@@ -115,6 +115,8 @@ def test_odd_pages_are_read_whole(spark, model):
         ("", ""),
         ("<![if x]><![odd]></p></div><script>never closed", ""),
         ("<article><p>😀 &#" + "9" * 5000 + ";", "😀 �"),
+        ("<article><p>1 < 2 &amp" + "<a " * 200_000, "1 < 2 &"),
+        ("<article><p>Cut off<!-- in a comment <p>here", "Cut off"),
         ("<article>" + "<div><b>" * 20_000 + FIRST, FIRST),
         ("<article>" + f"<p>{FIRST}" * 10_000, "\n".join([FIRST] * 10_000)),
     ]
