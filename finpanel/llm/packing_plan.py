@@ -67,8 +67,8 @@ def plan_sequences(counts: Mapping[int, int], capacity: int) -> dict[Lengths, in
 def _plan(counts: Mapping[int, int], capacity: int, sizes: tuple[int, ...], even_first: bool) -> Counter[Lengths]:
     """From the longest length down, a piece takes one to three others that fill its sequence exactly.
 
-    What finds no complement is packed by best fit. A piece longer than half needs a sequence of its own in any case,
-    so it takes the tightest fit at once, before shorter pieces use up what would fill it.
+    A piece longer than half needs a sequence of its own in any case, so it takes the tightest fit at once,
+    before shorter pieces use up what would fill it. Best fit then places what found no complement.
     """
     stock = np.zeros(capacity + 1, np.int64)
     stock[list(counts)] = list(counts.values())
@@ -86,12 +86,14 @@ def _plan(counts: Mapping[int, int], capacity: int, sizes: tuple[int, ...], even
                 consume((length, *complement))
             if not stock[length]:
                 break
-    return plan + best_fit(stock, capacity)
+    return best_fit(stock, capacity, begun=plan)
 
 
-def best_fit(stock: np.ndarray, capacity: int) -> Counter[Lengths]:
+def best_fit(stock: np.ndarray, capacity: int, begun: Mapping[Lengths, int] | None = None) -> Counter[Lengths]:
     """Longest first, each piece goes into the fullest sequence with room. Equal sequences move together."""
     by_gap: dict[int, Counter[Lengths]] = defaultdict(Counter)
+    for lengths, copies in (begun or {}).items():
+        by_gap[capacity - sum(lengths)][lengths] = copies
     for length in range(capacity, 0, -1):
         left = int(stock[length])
         while left:
