@@ -22,6 +22,10 @@ from finpanel.llm.texts import binary_array, offsets_of, once_per_worker, text_r
 from finpanel.llm.tokens import TOKEN_SLICE_BYTES, document_encoder
 from finpanel.storage import is_complete
 
+# Beyond this, files grow instead of their number. It bounds the id ranges and file positions that tasks are sent.
+MAX_FILES = 1 << 18
+_SAMPLED_IDS_PER_FILE = 32
+
 BLOCK_SCHEMA = """
     start long, first_doc_id long, last_doc_id long, doc_ids array<long>, lengths array<long>,
     checkpoints array<struct<n_tokens: long, first_word: long, states: binary, checksum: long>>, stream binary
@@ -39,7 +43,7 @@ def write_tokens(
     """Encode every text, append ``end_id``, and write the ids into the new folder ``path``.
 
     A null or empty text is just the end id. Null ids come last, and the rows of a repeated id follow
-    each other in a fixed order. A block closes with the document that brings it to ``block_tokens``.
+    each other in no particular order. A block closes with the document that brings it to ``block_tokens``.
     """
     spark = documents.sparkSession
     n_ids = max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1
@@ -54,7 +58,10 @@ def write_tokens(
             counts += np.bincount(tokens, minlength=n_ids)
         yield counts, {file: int(counts.sum())}
 
-    counts, sizes = ordered.mapPartitionsWithIndex(count).treeReduce(lambda a, b: (a[0] + b[0], a[1] | b[1]))
+    def add(one: tuple, other: tuple) -> tuple:
+        return one[0] + other[0], one[1] | other[1]
+
+    counts, sizes = ordered.mapPartitionsWithIndex(count).treeAggregate((np.zeros(n_ids, np.int64), {}), add, add, 3)
     frequencies = scale_counts(counts)
     coder = once_per_worker(spark, Coder, frequencies)
     file_starts = spark.sparkContext.broadcast(offsets_of([sizes[file] for file in sorted(sizes)]))
@@ -116,17 +123,17 @@ def _ordered_ids(
 
     The ranges come from the ids alone: a plain ``orderBy`` would tokenize everything twice to sample them.
     """
-    rows = text_rows(documents)
-    files = math.ceil(rows.count() / documents_per_file)
-    shares = [file / files for file in range(1, files)]
-    cuts = np.unique(rows.approxQuantile("doc_id", shares, 0.1 / files) if shares else [])
+    rows = text_rows(documents, F.xxhash64("text").alias("lot"))
+    cuts = _range_ends(rows, documents_per_file)
     shipped_cuts = documents.sparkSession.sparkContext.broadcast(cuts)
     encoder = once_per_worker(documents.sparkSession, document_encoder, definition, end_id)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches, TOKEN_SLICE_BYTES):
             ids, offsets = encoder()(texts)
-            file = np.searchsorted(shipped_cuts.value, part["doc_id"].to_numpy(zero_copy_only=False).astype(float))
+            # An id that ends several ranges is a hot one, and its rows are dealt out among them.
+            first, last = (np.searchsorted(shipped_cuts.value, _sortable(part), side) for side in ("left", "right"))
+            file = first + part["lot"].to_numpy() % (last - first + 1)
             packed = binary_array(ids.astype(id_type), offsets).cast(pa.binary())
             yield pa.record_batch({"file": file.astype(np.int32), "doc_id": part["doc_id"], "ids": packed})
 
@@ -135,6 +142,20 @@ def _ordered_ids(
     return dealt.sortWithinPartitions(F.col("doc_id").asc_nulls_last(), "ids")
 
 
+def _range_ends(rows: DataFrame, documents_per_file: int) -> np.ndarray:
+    """The ids at which one file gives way to the next, from a sample that is bounded by the number of files."""
+    size = rows.count()
+    files = min(math.ceil(size / documents_per_file), MAX_FILES)
+    share = min(_SAMPLED_IDS_PER_FILE * files / max(size, 1), 1.0)
+    sample = np.sort(_sortable(rows.select("doc_id").sample(share, seed=0).toArrow()))
+    return sample[np.arange(1, min(files, len(sample))) * len(sample) // max(files, 1)]
+
+
+def _sortable(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """The ids as doubles, which never reverse their order. A null becomes NaN, and NumPy sorts that last."""
+    return rows["doc_id"].to_numpy(zero_copy_only=False).astype(float)
+
+
 def _blocks(rows: Iterable[tuple], id_type: np.dtype, block_tokens: int) -> Iterator[tuple[list, list, np.ndarray]]:
     """The document ids, the lengths and the tokens of one block after another."""
     rows = iter(rows)

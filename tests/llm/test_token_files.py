@@ -58,6 +58,14 @@ def test_files_hold_all_documents_in_the_order_of_their_ids(spark, tmp_path):
     assert_rows(read_tokens(spark, path, (11, 17)), [row for row in stored if row.doc_id in range(11, 18)])
 
 
+def test_a_hot_id_is_spread_over_files_and_keeps_its_place(spark, tmp_path):
+    rows = [(doc_id, f"text {number}") for number, doc_id in enumerate([*range(100), *[50] * 150, *[None] * 150])]
+    write_tokens(documents(spark, rows), definition(BYTE_TOKENIZER), str(tmp_path), 2, documents_per_file=50)
+    stored = read_tokens(spark, str(tmp_path)).orderBy("start").collect()
+    assert [row.doc_id for row in stored] == [*range(50), *[50] * 150, *range(50, 100), *[None] * 150]
+    assert spark.read.parquet(f"{tmp_path}/blocks").selectExpr("max(size(doc_ids))").first()[0] < 125
+
+
 def test_an_empty_corpus_gives_empty_files_and_an_unfinished_one_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_tokens(spark, str(tmp_path))
