@@ -1,47 +1,59 @@
 """A nearest-neighbour join that compares a query only with the cells that can matter.
 
-The candidates are divided into the Voronoi cells of a few pivots (Lu et al., VLDB 2012). A query
-first measures the distance to its k-th neighbour within one nearby cell. It then visits just the
-cells that reach closer to it than that. Crowded cells are cut into shards and their visitors into
-lanes, so every task compares two blocks of limited size.
+The candidates are divided into the Voronoi cells of sampled pivots (Lu et al., VLDB 2012), and those
+again, level by level, until the leaves are small. Each level is a table, so the tree has no greatest size.
+A query first searches its nearest leaf, which gives it a radius, and then the leaves that reach into that
+radius. Crowded cells are cut into shards and their visitors into lanes, so every task compares two blocks
+of limited size.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from finpanel.session import small_frame
+from finpanel.operators.joins import broadcast_if_small
 from finpanel.storage import materialize
 from finpanel.workers import ship_with_tasks, to_matrix
 
-# With this ``reach``, a search skips the cells that only graze the edge of its radius.
-APPROXIMATE_REACH = 0.4
+# An approximate search visits at most this many leaves per query.
+APPROXIMATE_PROBES = 10
 
 _QUERIES_AT_ONCE = 256
 _PAIRS_AT_ONCE = 4096
 # Far above the rounding error of a dot product, relative to the squared lengths of its vectors.
 _ROUNDING = 1e-12
 
-Batches = Iterable[pa.RecordBatch]
+# From some visitors of a cell and a block of what it offers, each with its vectors, to columns of results.
+Comparison = Callable[[pa.Table, np.ndarray, pa.Table, np.ndarray], dict]
 
 
 @dataclass(frozen=True)
 class CellLayout:
-    """Sizes that trade pruning against overhead; exact results do not depend on them."""
+    """The mean size of a leaf, the most children of an average cell, and the size of a task's blocks.
 
-    cell_rows: int = 1024
-    max_cells: int = 16_384
+    They trade pruning against overhead; exact results do not depend on them.
+    """
+
+    cell_rows: int = 256
+    fan_out: int = 1024
     block_rows: int = 4096
 
+    def level_rows(self, candidates: int) -> list[int]:
+        """The mean size of the cells on each level, from the top down."""
+        leaves = max(candidates / self.cell_rows, 1)
+        levels = max(math.ceil(math.log(leaves, self.fan_out)), 1)
+        return [round(self.cell_rows * leaves ** (below / levels)) for below in reversed(range(levels))]
+
 
 def _squared_distance_bounds(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Lower and upper bounds on squared distances, from one matrix product."""
@@ -59,134 +71,120 @@ def _distances(left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: n
     return np.sqrt(result)
 
 
-def _in_chunks(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, _QUERIES_AT_ONCE):
-            chunk = batch.slice(start, _QUERIES_AT_ONCE)
-            yield chunk, to_matrix(chunk["features"])
-
-
-def _assign_cells(pivots: Broadcast, allowed: np.ndarray, batches: Batches) -> Batches:
-    centers = pivots.value[allowed]
-    for chunk, vectors in _in_chunks(batches):
-        _, upper = _squared_distance_bounds(vectors, centers)
-        placed = chunk.append_column("cell", pa.array(allowed[upper.argmin(axis=1)]))
-        yield placed.append_column("offset", pa.array(np.sqrt(upper.min(axis=1))))
-
-
-def _measure_radius(k: int, queries: pa.Table, candidates: pa.Table) -> pa.Table:
-    radius = np.full(queries.num_rows, np.inf)
-    if queries.num_rows and candidates.num_rows >= k:
-        block = to_matrix(candidates["features"])
-        uppers = (_squared_distance_bounds(rows, block)[1] for _, rows in _in_chunks(queries.to_batches()))
-        radius = np.sqrt(np.concatenate([np.partition(upper, k - 1)[:, k - 1] for upper in uppers]))
-    return queries.select(["query", "features", "cell"]).append_column("radius", pa.array(radius))
+def _assign(members: pa.Table, vectors: np.ndarray, children: pa.Table, pivots: np.ndarray) -> dict:
+    _, upper = _squared_distance_bounds(vectors, pivots)
+    placed = {"cell": children["child"].take(upper.argmin(axis=1)), "offset": np.sqrt(upper.min(axis=1))}
+    return {"neighbor": members["neighbor"], "features": members["features"], **placed}
 
 
-def _choose_cells(pivots: Broadcast, extents: np.ndarray, reach: float, batches: Batches) -> Batches:
-    """List per query the cells that neither their extent nor their border puts out of reach."""
-    centers = pivots.value
+def _route(k: int, probes: float, queries: pa.Table, vectors: np.ndarray, children: pa.Table, pivots: np.ndarray) -> dict:
+    """The children that neither their extent nor their border puts out of reach, with a ``bound`` on their distance."""
+    extents, sizes = children["extent"].to_numpy(), children["size"].to_numpy()
+    lower, upper = _squared_distance_bounds(vectors, pivots)
+    home = upper.argmin(axis=1)
     # Rounding may have put a candidate slightly beyond the border of its cell.
-    fuzz = 16 * _ROUNDING * np.square(np.linalg.norm(centers, axis=1) + extents)
-    for chunk, vectors in _in_chunks(batches):
-        lower, upper = _squared_distance_bounds(vectors, centers)
-        home = upper.argmin(axis=1)
-        separation = np.sqrt(_squared_distance_bounds(centers[home], centers)[1])
-        radius = chunk["radius"].to_numpy()[:, None]
-        lead = lower - upper.min(axis=1, keepdims=True) - fuzz - fuzz[home, None]
-        border = lead / np.maximum(2 * separation, np.finfo(float).eps)
-        visit = (np.sqrt(lower) - extents <= radius) & (border <= reach * radius)
-        ends = np.concatenate([[0], np.cumsum(visit.sum(axis=1))]).astype(np.int32)
-        yield chunk.append_column("cells", pa.ListArray.from_arrays(ends, np.nonzero(visit)[1]))
-
-
-def _search_block(k: int, queries: pa.Table, candidates: pa.Table) -> pa.Table:
-    """The k nearest candidates of one block within each query's radius, ties to the lowest key."""
-    asked, found, distances = [np.empty(0, int)], [np.empty(0, int)], [np.empty(0)]
-    if candidates.num_rows:
-        candidates = candidates.sort_by("neighbor")
-        block, last = to_matrix(candidates["features"]), min(k, candidates.num_rows) - 1
-        done = 0
-        for chunk, vectors in _in_chunks(queries.to_batches()):
-            lower, upper = _squared_distance_bounds(vectors, block)
-            limit = np.minimum(np.partition(upper, last)[:, last], np.square(chunk["radius"].to_numpy()))
-            rows, columns = np.nonzero(lower <= limit[:, None])
-            exact = _distances(vectors, block, rows, columns)
-            order = np.lexsort((columns, exact, rows))
-            best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-            asked.append(done + rows[best])
-            found.append(columns[best])
-            distances.append(exact[best])
-            done += len(vectors)
-    return pa.table(
-        {
-            "query": queries["query"].take(np.concatenate(asked)),
-            "neighbor": candidates["neighbor"].take(np.concatenate(found)),
-            "distance": np.concatenate(distances),
-        }
-    )
-
-
-def _schema_with(rows: DataFrame, further: str) -> str:
-    return ", ".join([*(f"{name} {kind}" for name, kind in rows.dtypes), further])
-
-
-def _in_cells(rows: DataFrame, pivots: Broadcast, allowed: np.ndarray) -> DataFrame:
-    schema = _schema_with(rows, "cell bigint, offset double")
-    return materialize(rows.mapInArrow(partial(_assign_cells, pivots, allowed), schema))
+    fuzz = 16 * _ROUNDING * np.square(np.linalg.norm(pivots, axis=1) + extents)
+    lead = lower - upper.min(axis=1, keepdims=True) - fuzz - fuzz[home, None]
+    separation = np.sqrt(_squared_distance_bounds(pivots[home], pivots)[1])
+    bounds = np.maximum(lead / np.maximum(2 * separation, np.finfo(float).eps), np.sqrt(lower) - extents)
+    bounds = np.maximum(bounds, queries["bound"].to_numpy()[:, None])
+
+    order = np.lexsort((upper, bounds))
+    wanted = (np.arange(len(pivots)) < probes) | (np.cumsum(sizes[order], axis=1) - sizes[order] < k)
+    rows, places = np.nonzero(wanted & (np.take_along_axis(bounds, order, 1) <= queries["radius"].to_numpy()[:, None]))
+    columns = order[rows, places]
+    chosen = {"query": queries["query"].take(rows), "cell": children["child"].take(columns), "size": sizes[columns]}
+    return {**chosen, "bound": bounds[rows, columns], "gap": upper[rows, columns]}
+
+
+def _search(k: int, queries: pa.Table, vectors: np.ndarray, candidates: pa.Table, block: np.ndarray) -> dict:
+    """The k nearest candidates of one block within each query's radius, ties to the first."""
+    lower, upper = _squared_distance_bounds(vectors, block)
+    last = min(k, len(block)) - 1
+    limit = np.minimum(np.partition(upper, last)[:, last], np.square(queries["radius"].to_numpy()))
+    rows, columns = np.nonzero(lower <= limit[:, None])
+    exact = _distances(vectors, block, rows, columns)
+    best = np.lexsort((columns, exact, rows))[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+    pairs = {"query": queries["query"].take(rows[best]), "neighbor": candidates["neighbor"].take(columns[best])}
+    return {**pairs, "distance": exact[best]}
+
+
+def _meet(visits: DataFrame, offered: DataFrame, order: str, compare: Comparison, schema: str, block_rows: int) -> DataFrame:
+    """Compare every lane of a ``cell``'s visitors with each of the ``shards`` of its offers, sorted by ``order``."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def results(asking: pa.Table, block: pa.Table) -> Iterator[pa.Table]:
+        matrix = to_matrix(block["features"])
+        for first in range(0, len(asking), _QUERIES_AT_ONCE):
+            some = asking.slice(first, _QUERIES_AT_ONCE)
+            yield pa.table(compare(some, to_matrix(some["features"]), block, matrix)).cast(arrow_schema)
+
+    def compare_tile(asking: pa.Table, block: pa.Table) -> pa.Table:
+        if not len(asking) or not len(block):
+            return arrow_schema.empty_table()
+        return pa.concat_tables(results(asking, block.sort_by(order)))
+
+    crowded = materialize(visits.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("lanes")).where("lanes > 1"))
+    crowded = broadcast_if_small(crowded, crowded.count())
+    visits, offered = (rows.join(crowded, "cell", "left").fillna(1, "lanes") for rows in (visits, offered))
+    asker = "query" if "query" in visits.columns else "neighbor"
+    visits = visits.selectExpr("*", "explode(sequence(0L, shards - 1)) AS shard", f"pmod(xxhash64({asker}), lanes) AS lane")
+    offered = offered.selectExpr("*", f"pmod(xxhash64({order}), shards) AS shard", "explode(sequence(0L, lanes - 1)) AS lane")
+    # Both sides may descend from one table. Fresh aliases let Spark tell their columns apart.
+    offered, tile = offered.toDF(*offered.columns), ["cell", "shard", "lane"]
+    return visits.groupBy(tile).cogroup(offered.groupBy(tile)).applyInArrow(compare_tile, schema)
 
 
 @dataclass(frozen=True)
-class _Cells:
-    """Candidates with their cell, and per cell its size and its farthest distance from the pivot."""
+class PivotTree:
+    """Candidates with the ``cell`` of their leaf, and per level each cell's children with pivot, size and extent."""
 
-    candidates: DataFrame
-    pivots: Broadcast
-    sizes: np.ndarray
-    extents: np.ndarray
+    members: DataFrame
+    levels: list[DataFrame]
     block_rows: int
 
     @classmethod
-    def build(cls, candidates: DataFrame, count: int, block_rows: int) -> _Cells:
-        chosen = candidates.orderBy(F.xxhash64("neighbor")).limit(count).select("features")
-        pivots = candidates.sparkSession.sparkContext.broadcast(to_matrix(chosen.toArrow()["features"]))
-        placed = _in_cells(candidates, pivots, np.arange(count))
-        sizes, extents = np.zeros(count, int), np.zeros(count)
-        for cell, size, extent in placed.groupBy("cell").agg(F.count("*"), F.max("offset")).collect():
-            sizes[cell], extents[cell] = size, extent
-        return cls(placed, pivots, sizes, extents, block_rows)
-
-    def visit(
-        self, visits: DataFrame, compare: Callable[[pa.Table, pa.Table], pa.Table], schema: str
-    ) -> DataFrame:
-        """Run ``compare`` on every shard of a cell with every lane of the queries that visit it."""
-        plan = [
-            (cell, math.ceil(self.sizes[cell] / self.block_rows), math.ceil(visitors / self.block_rows))
-            for cell, visitors in visits.groupBy("cell").count().collect()
-            if self.sizes[cell]
-        ]
-        splits = small_frame(visits.sparkSession, plan, "cell bigint, shards bigint, lanes bigint")
-        queries = visits.join(F.broadcast(splits), "cell").selectExpr(
-            *visits.columns,
-            "explode(sequence(0L, shards - 1)) AS shard",
-            "pmod(xxhash64(query), lanes) AS lane",
-        )
-        candidates = self.candidates.join(F.broadcast(splits), "cell").selectExpr(
-            *self.candidates.columns,
-            "pmod(xxhash64(neighbor), shards) AS shard",
-            "explode(sequence(0L, lanes - 1)) AS lane",
-        )
-        block = ["cell", "shard", "lane"]
-        paired = queries.groupBy(block).cogroup(candidates.groupBy(block))
-        return paired.applyInArrow(lambda asking, offered: compare(asking, offered), schema)
-
-    def first_shards(self) -> _Cells:
-        """The same cells, each reduced to its first shard."""
-        shards = np.maximum(np.ceil(self.sizes / self.block_rows), 1).astype(int)
-        counts = small_frame(self.candidates.sparkSession, enumerate(shards), "cell bigint, shards bigint")
-        kept = self.candidates.join(F.broadcast(counts), "cell").where("pmod(xxhash64(neighbor), shards) = 0")
-        sizes = np.minimum(self.sizes, self.block_rows)
-        return _Cells(kept.drop("shards"), self.pivots, sizes, self.extents, self.block_rows)
+    def build(cls, candidates: DataFrame, layout: CellLayout) -> PivotTree:
+        """Index stored or materialized rows of ``neighbor`` and ``features``."""
+        schema = f"neighbor {dict(candidates.dtypes)['neighbor']}, features array<double>, cell bigint, offset double"
+        members, levels = candidates.selectExpr("neighbor", "features", "0L AS cell"), []
+        lot = F.xxhash64("neighbor", "features", "cell")
+        # Every cell hands its own pivot down, so that it has a child even if none of its members is drawn.
+        inherited = members.orderBy(lot).limit(1).select("cell", "features")
+        for rows in layout.level_rows(candidates.count()):
+            drawn = members.where(lot % rows == 0).select("cell", "features").union(inherited).distinct()
+            pivots = materialize(drawn.selectExpr("*", "xxhash64(cell, features) AS child", "1L AS shards"))
+            placed = _meet(members.selectExpr("*", "1L AS shards"), pivots, "child", _assign, schema, layout.block_rows)
+            members = materialize(placed)
+            shapes = members.groupBy(F.col("cell").alias("child")).agg(F.count("*"), F.max("offset"))
+            levels.append(materialize(pivots.join(shapes.toDF("child", "size", "extent"), "child")))
+            inherited = levels[-1].selectExpr("child AS cell", "features")
+        return cls(members, levels, layout.block_rows)
+
+    def leaves(self, queries: DataFrame, k: int, probes: float = math.inf) -> DataFrame:
+        """Each ``query``'s leaves within its ``radius``: the nearest ``probes``, or more if it takes more to hold k."""
+        schema = f"query {dict(queries.dtypes)['query']}, cell bigint, size bigint, bound double, gap double"
+        nearest_first = Window.partitionBy("query").orderBy("bound", "gap", "cell")
+        ahead = F.sum("size").over(nearest_first) - F.col("size")
+        wanted = (F.row_number().over(nearest_first) <= probes) | (ahead < k)
+        visits = queries.selectExpr("*", "0L AS cell", "0D AS bound")
+        for level in self.levels:
+            whole = visits.selectExpr("*", "1L AS shards")
+            reached = _meet(whole, level, "child", partial(_route, k, probes), schema, self.block_rows)
+            if probes < math.inf and level is not self.levels[0]:
+                reached = reached.withColumn("wanted", wanted).where("wanted")
+            reached = materialize(reached.select("query", "cell", "size", "bound"))
+            visits = reached.join(queries, "query")
+        return reached
+
+    def search(self, queries: DataFrame, leaves: DataFrame, k: int) -> DataFrame:
+        """For every block of the ``leaves``, the k members nearest to each query, if they lie within its ``radius``."""
+        schema = f"query {dict(queries.dtypes)['query']}, neighbor {dict(self.members.dtypes)['neighbor']}, distance double"
+        shards = f"ceil(size / {self.block_rows}) AS shards"
+        large = self.levels[-1].selectExpr("child AS cell", shards).where("shards > 1")
+        offered = self.members.join(broadcast_if_small(large, large.count()), "cell", "left").fillna(1, "shards")
+        visits = leaves.selectExpr("query", "cell", shards).join(queries, "query")
+        return _meet(visits, offered, "neighbor", partial(_search, k), schema, self.block_rows)
 
 
 def nearest_neighbors(
@@ -196,44 +194,31 @@ def nearest_neighbors(
     *,
     query_keys: Sequence[str],
     neighbor_columns: Sequence[str],
-    reach: float = 1.0,
+    probes: float = math.inf,
     layout: CellLayout = CellLayout(),
 ) -> DataFrame:
     """The ``k`` candidates nearest to each query by the Euclidean distance of ``features``.
 
     Returns the structs ``query`` and ``neighbor``, the true ``distance`` and ``place`` from 1.
-    Equal distances go to the lowest ``neighbor_columns``. The search is exact with ``reach`` 1;
-    a smaller value visits fewer cells and may miss a neighbour.
+    Equal distances go to the lowest ``neighbor_columns``. The search is exact unless ``probes``
+    limits the leaves that a query visits; then its cost is fixed and it may miss a neighbour.
     """
     if k < 1:
         raise ValueError(f"The number of neighbours must be positive, not {k}")
-    queries = queries.select(F.struct(*query_keys).alias("query"), "features")
-    candidates = materialize(_without_surplus_copies(candidates, neighbor_columns, k))
-    pair_schema = f"query {queries.dtypes[0][1]}, neighbor {candidates.dtypes[0][1]}, distance double"
-
-    count = min(math.ceil(candidates.count() / max(layout.cell_rows, 4 * k)), layout.max_cells)
-    if not count:
-        return small_frame(queries.sparkSession, [], f"{pair_schema}, place int")
-    cells = _Cells.build(candidates, count, max(layout.block_rows, 8 * k))
-
-    # Any k candidates bound the radius from above, so one shard of the home cell is enough.
-    homes = _in_cells(queries, cells.pivots, np.flatnonzero(cells.sizes >= min(k, cells.sizes.max())))
-    measured = cells.first_shards().visit(
-        homes, partial(_measure_radius, k), _schema_with(queries, "cell bigint, radius double")
-    )
-    routed = measured.mapInArrow(
-        partial(_choose_cells, cells.pivots, cells.extents, reach),
-        _schema_with(measured, "cells array<bigint>"),
-    )
-    visits = materialize(routed).selectExpr(
-        "query", "features", "radius", "explode(array_union(cells, array(cell))) AS cell"
-    )
-    nearest_first = Window.partitionBy("query").orderBy("distance", "neighbor")
-    return (
-        cells.visit(visits, partial(_search_block, k), pair_schema)
-        .withColumn("place", F.row_number().over(nearest_first))
-        .where(F.col("place") <= k)
-    )
+    roomy = CellLayout(max(layout.cell_rows, k), layout.fan_out, max(layout.block_rows, 8 * k))
+    tree = PivotTree.build(materialize(_without_surplus_copies(candidates, neighbor_columns, k)), roomy)
+    queries = materialize(queries.select(F.struct(*query_keys).alias("query"), "features"))
+
+    def best(pairs: DataFrame) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("query").orderBy("distance", "neighbor"))
+        return pairs.withColumn("place", place).where(F.col("place") <= k)
+
+    unbounded = queries.withColumn("radius", F.lit(math.inf))
+    homes = tree.leaves(unbounded, k, probes=1)
+    found = materialize(best(tree.search(unbounded, homes, k)).drop("place"))
+    bounded = materialize(queries.join(found.groupBy("query").agg(F.max("distance").alias("radius")), "query"))
+    further = tree.leaves(bounded, k, probes).join(homes, ["query", "cell"], "left_anti")
+    return best(found.union(tree.search(bounded, further, k)))
 
 
 def _without_surplus_copies(candidates: DataFrame, columns: Sequence[str], k: int) -> DataFrame:

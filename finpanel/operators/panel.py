@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -11,9 +12,8 @@ from pyspark.sql import functions as F
 from finpanel.functions.dates import quarter_of_year
 from finpanel.operators.financials import merge_statements, merged_rows_per_filing
 from finpanel.operators.joins import join_summary
-from finpanel.operators.macro import monthly_macro
 from finpanel.operators.market_caps import cap_columns, cap_series
-from finpanel.operators.ordered import by_group_size, has_hot_group, number_rows
+from finpanel.operators.ordered import by_group_size, gathered, has_hot_group, number_rows
 from finpanel.operators.sets import stack
 from finpanel.period import Period
 from finpanel.scenarios import HORIZONS
@@ -27,6 +27,7 @@ MIN_HISTORY_ROWS = 12
 _CHANGES = tuple(horizon.change for horizon in HORIZONS.values())
 _GROWTH = tuple(name for horizon in HORIZONS.values() for name in (horizon.change, horizon.growth))
 _ROW_ORDER = ("date", "market_cap", *MEASURES, "name", "afs", "sic_2d", *_CHANGES)
+_CHANGE_FIGURES = ("name", "assets", "revenues", "net_income", "operating_total", "market_cap")
 PANEL_COLUMNS = (
     *PANEL_KEY,
     *("name", "date", "quarter", "year", *MEASURES, "afs", "sic_2d"),
@@ -35,6 +36,18 @@ PANEL_COLUMNS = (
 )
 
 
+@dataclass(frozen=True)
+class PanelSources:
+    """What a panel is made of. ``months`` has the economic series, with at most one row per month of the period."""
+
+    statements: Mapping[str, DataFrame]
+    filings: DataFrame
+    months: DataFrame
+    cap_matrix: DataFrame
+    quarterly_prices: DataFrame | None = None
+    quarterly_cash_flows: bool = False
+
+
 def complete_histories(rows: DataFrame, weight: str, min_rows: int = MIN_HISTORY_ROWS) -> DataFrame:
     """Keep the years with exactly four rows, then the companies with ``min_rows`` remaining rows.
 
@@ -52,34 +65,30 @@ def complete_histories(rows: DataFrame, weight: str, min_rows: int = MIN_HISTORY
     )
 
 
-def assemble_panel(
-    statements: Mapping[str, DataFrame],
-    filings: DataFrame,
-    macro_responses: DataFrame,
-    cap_matrix: DataFrame,
-    min_rows: int = MIN_HISTORY_ROWS,
-) -> DataFrame:
-    """Join statements, economic series and market caps, and keep the complete histories.
+def assemble_panel(sources: PanelSources, min_rows: int = MIN_HISTORY_ROWS) -> DataFrame:
+    """Join statements, economic series, market caps and any prices, and keep the complete histories.
 
-    ``row_no`` numbers the rows of each share by date. Growth is computed before any row is
-    dropped, so it always refers to the share's real past.
+    ``row_no`` numbers the rows of each share by date. Growth is computed before any row is dropped, so it
+    always refers to the share's real past. With prices, a quarter without them leaves its year incomplete.
     """
-    spark = filings.sparkSession
-    is_skewed = partial(_has_hot_company, statements, cap_matrix)
-    histories = partial(by_group_size, spark, is_skewed, partial(_histories, statements, filings, cap_matrix, min_rows))
-    rows, months = run_together(spark, [histories, lambda: materialize(monthly_macro(macro_responses))])
-    # The economic series hold one row per month of the period.
-    return rows.join(F.broadcast(months), "date", "left").selectExpr(*PANEL_COLUMNS)
+    spark = sources.filings.sparkSession
+    is_skewed = partial(_has_hot_company, sources.statements, sources.cap_matrix)
+    histories = partial(by_group_size, spark, is_skewed, partial(_histories, sources, min_rows))
+    rows, months = run_together(spark, [histories, partial(materialize, sources.months)])
+    prices = () if sources.quarterly_prices is None else PRICE_COLUMNS
+    return rows.join(F.broadcast(months), "date", "left").selectExpr(*PANEL_COLUMNS, *prices)
 
 
-def _histories(
-    statements: Mapping[str, DataFrame], filings: DataFrame, cap_matrix: DataFrame, min_rows: int, *, skewed: bool
-) -> DataFrame:
+def _histories(sources: PanelSources, min_rows: int, *, skewed: bool) -> DataFrame:
     """The numbered panel rows, still without the economic series."""
-    financials = merge_statements(statements, filings, skewed=skewed)
-    series = cap_series(cap_matrix, skewed=skewed).drop("date")
+    financials = merge_statements(
+        sources.statements, sources.filings, quarterly_cash_flows=sources.quarterly_cash_flows, skewed=skewed
+    )
+    series = cap_series(sources.cap_matrix, skewed=skewed).drop("date")
     # Repeated caps count towards a history, but would only give repeated panel rows.
     caps = series.groupBy(*series.columns).agg(F.count("*").alias("copies"))
+    if sources.quarterly_prices is not None:
+        caps = gathered(with_prices(caps, sources.quarterly_prices), "cik", skewed)
     if skewed:
         rows = _filter_then_join(materialize(financials), materialize(caps), min_rows)
     else:
@@ -105,12 +114,30 @@ def _filter_then_join(financials: DataFrame, caps: DataFrame, min_rows: int) ->
     return join_summary(financials, kept_caps, quarter)
 
 
-def with_prices(panel: DataFrame, quarterly_prices: DataFrame) -> DataFrame:
-    """The panel rows that have price statistics for their ticker, in any case, and quarter."""
+def with_prices(rows: DataFrame, quarterly_prices: DataFrame) -> DataFrame:
+    """The rows that have price statistics for their ticker, in any case, and quarter."""
     prices = quarterly_prices.withColumnRenamed("ticker", "_symbol")
-    rows = panel.withColumn("_symbol", F.upper("ticker"))
-    joined = join_summary(rows, prices, ["_symbol", "quarter"])
-    return joined.selectExpr(*panel.columns, *PRICE_COLUMNS)
+    joined = join_summary(rows.withColumn("_symbol", F.upper("ticker")), prices, ["_symbol", "quarter"])
+    return joined.selectExpr(*rows.columns, *PRICE_COLUMNS)
+
+
+def panel_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per share and quarter of either panel, whether its rows were added, removed, changed or stay the same.
+
+    Moving to another ``row_no`` is no change. The figures are those of the quarter's first row ``after``.
+    """
+    content = [name for name in after.columns if name != "row_no"]
+    both = stack([before.drop("row_no"), after]).groupBy(*content)
+    versions = both.agg(F.expr("count_if(row_no IS NULL) AS old"), F.count("row_no").alias("new"), F.min("row_no").alias("row_no"))
+    quarters = versions.groupBy(*SHARE_KEY, "quarter").agg(
+        F.sum("old").alias("rows_before"),
+        F.sum("new").alias("rows_after"),
+        F.expr("bool_and(old = new) AS same"),
+        F.min_by(F.struct("row_no", *_CHANGE_FIGURES), "row_no").alias("first"),
+    )
+    change = """CASE WHEN rows_before = 0 THEN 'added' WHEN rows_after = 0 THEN 'removed'
+        WHEN same THEN 'same' ELSE 'changed' END AS change"""
+    return quarters.selectExpr(*SHARE_KEY, "quarter", "rows_before", "rows_after", change, "first.*")
 
 
 def with_season(panel: DataFrame) -> DataFrame:

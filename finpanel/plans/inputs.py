@@ -7,15 +7,17 @@ store and prices found there are read instead of being derived again.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from finpanel.operators import valuation
 from finpanel.operators.facts import FilingTables, leading_pairs
 from finpanel.operators.financials import merge_statements
+from finpanel.operators.macro import monthly_macro
 from finpanel.operators.market_caps import listed_tickers
-from finpanel.operators.panel import assemble_panel
-from finpanel.operators.prices import daily_bars
+from finpanel.operators.panel import PanelSources, assemble_panel
+from finpanel.operators.prices import daily_bars, monthly_statistics, quarterly_statistics
 from finpanel.sources.fact_store import FactStore
 from finpanel.sources.payloads import parse_share_info
 from finpanel.sources.price_store import price_table
@@ -42,19 +44,30 @@ def panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The modelling panel."""
     if path := _reusable(spark, "panel"):
         return spark.read.parquet(path)
-    return panel_from(spark, data_dir, load_statements(spark, data_dir))
+    return assemble_panel(panel_sources(spark, data_dir))
 
 
-def panel_from(spark: SparkSession, data_dir: str, statements: Mapping[str, DataFrame]) -> DataFrame:
-    """A new panel from these statements and the data folder's other tables."""
-    return assemble_panel(
-        statements,
+def priced_panel(spark: SparkSession, data_dir: str, daily: DataFrame) -> DataFrame:
+    """The panel of the quarters for which the ``daily`` bars give price statistics."""
+    prices = quarterly_statistics(monthly_statistics(daily))
+    return assemble_panel(replace(panel_sources(spark, data_dir), quarterly_prices=prices))
+
+
+def panel_sources(spark: SparkSession, data_dir: str, statements: Mapping[str, DataFrame] | None = None) -> PanelSources:
+    """The data folder's inputs to the panel, optionally with other ``statements`` than its ready ones."""
+    return PanelSources(
+        statements or load_statements(spark, data_dir),
         load(spark, data_dir, "filing_sub"),
-        load(spark, data_dir, "macro_responses"),
+        months(spark, data_dir),
         load(spark, data_dir, "cap_matrix"),
     )
 
 
+def months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The economic series by month."""
+    return monthly_macro(load(spark, data_dir, "macro_responses"))
+
+
 def prepared_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deduplicated, sign-corrected facts of periodic reports."""
     if path := _reusable(spark, "fact_store", "ledger/*/_SUCCESS"):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from finpanel.operators.joins import join_summary
 from finpanel.operators.labels import qualifying_rows, realized_label
 from finpanel.operators.market_caps import cap_series, listed_shares, unpivot_caps
 from finpanel.operators.ordered import number_rows
-from finpanel.operators.panel import newest_figures, with_prices, with_season
+from finpanel.operators.panel import assemble_panel, newest_figures, with_prices, with_season
 from finpanel.operators.prices import monthly_statistics, quarterly_statistics
 from finpanel.operators.selection import ordered_slices
 from finpanel.period import Period
@@ -25,13 +26,15 @@ from finpanel.schemas import PANEL_KEY, SERVING_SCHEMA
 from finpanel.session import run_together
 from finpanel.sources.bundles import has_bundle, load_bundle, save_bundle
 from finpanel.sources.cap_matrix import read_cap_matrix
-from finpanel.sources.delimited import write_csv
+from finpanel.sources.delimited import read_csv, write_csv
 from finpanel.sources.fact_store import FactStore
+from finpanel.sources.panel_files import PanelFiles, read_panel_sources
+from finpanel.sources.panel_store import PanelStore
 from finpanel.sources.statement_files import read_statement_file
 from finpanel.sources.tables import STATEMENT_TABLES, load, load_statements
 from finpanel.sources.warehouse import conform, load_table
 from finpanel.standardize.preparation import prepare_facts
-from finpanel.standardize.statements import KINDS, StatementKind, exported_rows, standardize
+from finpanel.standardize.statements import KINDS, StatementKind, exported_rows
 from finpanel.storage import exists, is_complete, materialize, run_dir, write_bytes, write_table
 
 
@@ -77,26 +80,66 @@ def build_market_cap(
 
 
 @job
-def build_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_panel(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, quarterly_cash_flows: bool = False
+) -> DataFrame:
     """Build the modelling panel from the ready statements, economic series and market caps.
 
-    Writes ``panel``, replacing an earlier one.
+    Cash flows stay year-to-date unless ``quarterly_cash_flows``. Writes ``panel``, replacing an earlier one.
     """
-    panel = inputs.panel_from(spark, data_dir, load_statements(spark, data_dir))
-    return write_table(panel, f"{run_dir(spark, output_dir)}/panel")
+    sources = replace(inputs.panel_sources(spark, data_dir), quarterly_cash_flows=quarterly_cash_flows)
+    return write_table(assemble_panel(sources), f"{run_dir(spark, output_dir)}/panel")
 
 
 @job
 def build_panel_with_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add quarterly close, volume and volatility to the panel rows that have prices.
+    """Build a panel with quarterly close, volume and volatility, of the years that have them throughout.
 
-    Writes ``panel_with_prices``.
+    Prices are joined before years and histories are judged complete. Writes ``panel_with_prices``.
     """
-    prices = quarterly_statistics(monthly_statistics(inputs.bars(spark, data_dir)))
-    priced = with_prices(inputs.panel(spark, data_dir), prices)
+    priced = inputs.priced_panel(spark, data_dir, inputs.bars(spark, data_dir))
     return write_table(priced, f"{run_dir(spark, output_dir)}/panel_with_prices")
 
 
+@job
+def priced_panel_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add quarterly close, volume and volatility to the rows of the finished panel that have them.
+
+    The rows keep their ``row_no``, so they can be joined to labels and predictions.
+    """
+    prices = quarterly_statistics(monthly_statistics(inputs.bars(spark, data_dir)))
+    return with_prices(inputs.panel(spark, data_dir), prices)
+
+
+@job
+def panel_from_files(
+    spark: SparkSession, csv_dir: str, output_dir: str | None = None, *, quarterly_cash_flows: bool = False, **paths: str
+) -> DataFrame:
+    """Build the panel from comma-separated files, with prices if the path ``monthly_prices`` is given.
+
+    Reads ``balance_sheets``, ``income_statements``, ``cash_flows``, ``filing_sub``, ``macro`` and ``cap_matrix``,
+    each from ``<name>.csv`` unless an option of its name gives another path. Writes ``panel_csv``, replacing an
+    earlier one, and returns it as read back.
+    """
+    sources = read_panel_sources(spark, PanelFiles.in_folder(csv_dir, **paths))
+    panel = assemble_panel(replace(sources, quarterly_cash_flows=quarterly_cash_flows))
+    path = f"{run_dir(spark, output_dir)}/panel_csv"
+    write_csv(panel, path)
+    return read_csv(spark, path, panel.schema)
+
+
+@job
+def refresh_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Carry newly arrived filing archives into a stored panel, and report what that changed per share and quarter.
+
+    Keeps facts, statements, panel and reports in ``panel_store``. Earlier archives are not processed again and
+    need not be offered. Without a new archive, nothing is written and the last report is returned.
+    """
+    store = PanelStore(spark, f"{run_dir(spark, output_dir)}/panel_store")
+    store.refresh(FilingTables.load(spark, data_dir), inputs.months(spark, data_dir), load(spark, data_dir, "cap_matrix"))
+    return store.changes()
+
+
 @job
 def filings_to_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the panel from raw filing facts instead of ready statements.
@@ -115,15 +158,14 @@ def filings_to_panel(spark: SparkSession, data_dir: str, output_dir: str | None
         if has_bundle(spark, path, source):
             bundle = load_bundle(spark, path)
         else:
-            facts = prepare_facts(store.read(kind.code))
-            bundle = save_bundle(kind, standardize(kind, facts, tables.filings), path, source)
+            bundle = save_bundle(kind, prepare_facts(store.read(kind.code)), tables.filings, path, source)
         return exported_rows(kind, bundle.results)
 
     target = f"{out}/filings_panel"
     if is_complete(spark, target) and exists(spark, f"{target}/_from_{source}"):
         return spark.read.parquet(target)
     statements = run_together(spark, [partial(exported, kind) for kind in KINDS.values()])
-    panel = write_table(inputs.panel_from(spark, data_dir, dict(zip(KINDS, statements))), target)
+    panel = write_table(assemble_panel(inputs.panel_sources(spark, data_dir, dict(zip(KINDS, statements)))), target)
     write_bytes(spark, f"{target}/_from_{source}", b"")
     return panel
 

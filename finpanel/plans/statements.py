@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +30,7 @@ from finpanel.standardize.statements import (
     standardize,
 )
 from finpanel.standardize.validation import check_identities, summarize_checks
-from finpanel.storage import materialize, run_dir, write_table
+from finpanel.storage import materialize, materialize_together, run_dir, write_table
 
 # The measure of each statement whose extreme values are checked for typing errors.
 RECORD_MEASURES = {"BS": "equity", "IS": "gross_profit", "CF": "cash_change"}
@@ -46,7 +46,7 @@ def _standardized(kind: StatementKind, spark: SparkSession, data_dir: str) -> Da
 
 def _bundled(kind: StatementKind, spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
     path = f"{run_dir(spark, output_dir)}/statements/{kind.code}"
-    return save_bundle(kind, _standardized(kind, spark, data_dir), path).results
+    return save_bundle(kind, inputs.prepared_facts(spark, data_dir), load(spark, data_dir, "filing_sub"), path).results
 
 
 @job
@@ -163,24 +163,25 @@ def balance_rules_per_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def income_cash_rule_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Show for every income and cash-flow statement which rule set which item.
+    """Show for every income and cash-flow statement which rule set which item, and which facts were corrected.
 
-    Writes that ``rule_trace`` under ``rule_audit``, with ``rule_usage`` and ``rules_per_report``.
+    Writes that ``rule_trace`` under ``rule_audit``, with ``rule_usage`` and ``rules_per_report``. Dropped
+    duplicates and corrected signs have the phase ``FACT``, and their tag as the item.
     """
-    out = f"{run_dir(spark, output_dir)}/rule_audit"
-    kinds = (INCOME_STATEMENT, CASH_FLOW)
-    facts = inputs.prepared_facts(spark, data_dir)
-    derived = run_together(spark, [partial(materialize, kind.derive_items(facts)) for kind in kinds])
-
-    def write_report(report: Callable[[StatementKind, DataFrame], DataFrame]) -> DataFrame:
-        rows = stack(
-            report(kind, items).selectExpr(f"'{kind.code}' AS stmt", "*")
-            for kind, items in zip(kinds, derived)
-        )
-        return write_table(rows, f"{out}/{report.__name__}")
-
-    reports = (audit.rule_trace, audit.rule_usage, audit.rules_per_report)
-    return run_together(spark, [partial(write_report, report) for report in reports])[0]
+    out, facts = f"{run_dir(spark, output_dir)}/rule_audit", inputs.prepared_facts(spark, data_dir)
+
+    def reports_on(kind: StatementKind) -> dict[str, DataFrame]:
+        items, corrections = materialize_together(kind.derive_items(facts), audit.fact_log(kind, facts))
+        reports = {
+            "rule_trace": audit.rule_trace(kind, items).unionByName(corrections.drop("facts")),
+            "rule_usage": audit.rule_usage(kind, items).unionByName(audit.fact_rule_usage(corrections, items)),
+            "rules_per_report": audit.rules_per_report(kind, items),
+        }
+        return {name: rows.selectExpr(f"'{kind.code}' AS stmt", "*") for name, rows in reports.items()}
+
+    income, cash = run_together(spark, [partial(reports_on, kind) for kind in (INCOME_STATEMENT, CASH_FLOW)])
+    writes = [partial(write_table, income[name].union(cash[name]), f"{out}/{name}") for name in income]
+    return run_together(spark, writes)[0]
 
 
 @job

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from finpanel.session import run_together
 from finpanel.sources.delimited import write_csv
-from finpanel.standardize.audit import rule_trace, rule_usage
+from finpanel.standardize.audit import fact_log, rule_trace, rule_usage
 from finpanel.standardize.rules import FIRED
-from finpanel.standardize.statements import StatementKind, exported_rows
+from finpanel.standardize.statements import StatementKind, exported_rows, standardize
 from finpanel.standardize.validation import check_identities, summarize_checks
-from finpanel.storage import exists, materialize, read_json, write_json, write_table
+from finpanel.storage import exists, materialize_together, read_json, write_json, write_table
 
 _MANIFEST = "manifest.json"
 
@@ -24,20 +24,24 @@ class Bundle:
     """The members of a bundle; each is a Parquet table in the folder of its name."""
 
     results: DataFrame
+    fact_log: DataFrame
     rule_log: DataFrame
     rule_usage: DataFrame
     validation: DataFrame
 
 
-def save_bundle(kind: StatementKind, standardized: DataFrame, path: str, source: str | None = None) -> Bundle:
-    """Write a bundle, and the exported rows as CSV beside it, and return it as read back.
+def save_bundle(
+    kind: StatementKind, facts: DataFrame, filings: DataFrame, path: str, source: str | None = None
+) -> Bundle:
+    """Standardize prepared facts into a bundle, with the exported rows as CSV beside it, and read it back.
 
-    ``source`` names the state of the facts that it was derived from.
+    ``source`` names the state of the facts.
     """
-    spark = standardized.sparkSession
-    rows = materialize(standardized)
+    spark = facts.sparkSession
+    rows, corrections = materialize_together(standardize(kind, facts, filings), fact_log(kind, facts))
     bundle = Bundle(
         results=rows.drop(FIRED),
+        fact_log=corrections,
         rule_log=rule_trace(kind, rows),
         rule_usage=rule_usage(kind, rows),
         validation=summarize_checks(check_identities({kind.code: rows})),

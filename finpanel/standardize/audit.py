@@ -1,14 +1,38 @@
-"""Which rule set which item: decoding the mask that derived statements carry."""
+"""Which rule set which item, from the mask that derived statements carry, and which facts were corrected first."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from finpanel.functions.sql import one_row_each
 from finpanel.session import small_frame
-from finpanel.standardize.rules import FIRED
+from finpanel.standardize.rules import FIRED, Rule
 from finpanel.standardize.statements import StatementKind
 
+# The rules that prepare facts, each with SQL for the number of facts that it touched.
+FACT_RULES = {
+    Rule("duplicate", "FACT", "Drops the further values of a tag that is shown more than once."): "duplicates",
+    Rule("direction", "FACT", "Gives a cost, an inflow or an outflow the sign that its tag implies."): "bigint(sign_changed)",
+}
+
+
+def fact_log(kind: StatementKind, facts: DataFrame) -> DataFrame:
+    """One row per prepared fact, whose tag is the ``item``, and rule that corrected it or dropped its ``facts``."""
+    per_rule = one_row_each(
+        f"'{rule.name}' AS rule, tag AS item, '{rule.phase}' AS phase, {touched} AS facts"
+        for rule, touched in FACT_RULES.items()
+    )
+    return facts.where(kind.recipe.scope).selectExpr(*kind.keys, per_rule).where("facts > 0")
+
+
+def fact_rule_usage(log: DataFrame, items: DataFrame) -> DataFrame:
+    """A :func:`fact_log` counted like :func:`rule_usage`, with shares of the statements in ``items``."""
+    descriptions = F.create_map(*(F.lit(text) for rule in FACT_RULES for text in (rule.name, rule.description)))
+    usage = log.groupBy("rule", "item", "phase").agg(F.count("*").alias("filings"))
+    share = F.try_divide("filings", items.select(F.count("*")).scalar())
+    return usage.withColumns({"share": share, "description": descriptions[F.col("rule")]})
+
 
 def rule_catalog(spark: SparkSession, kind: StatementKind) -> DataFrame:
     """Every rule and item that can fire, with its ``bit``; at most one row per bit of the mask."""

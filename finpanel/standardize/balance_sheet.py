@@ -68,6 +68,7 @@ def _spread_lone_amount(total: str) -> Step:
 
 
 RECIPE = Recipe(
+    "stmt = 'BS' AND qtrs = 0",
     _READINGS,
     [
         [
@@ -93,5 +94,4 @@ RECIPE = Recipe(
 
 def derive_items(facts: DataFrame) -> DataFrame:
     """One balance sheet per filing from prepared facts, with the mask of rules that fired."""
-    balances = facts.where("stmt = 'BS' AND qtrs = 0")
-    return RECIPE.apply(balances, ["adsh"]).selectExpr("adsh", *BALANCE_MEASURES, FIRED)
+    return RECIPE.apply(facts, ["adsh"]).selectExpr("adsh", *BALANCE_MEASURES, FIRED)

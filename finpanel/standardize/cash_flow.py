@@ -2,27 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from finpanel.functions.sql import first_of, sum_or_zero, sum_present
 from finpanel.schemas import CASH_FLOW_MEASURES
 from finpanel.standardize.rules import (
+    FALLBACK,
     FIRED,
     IDENTITY,
-    SUM,
+    RENAME,
     ZERO,
     Recipe,
     Rule,
+    Source,
     Step,
     correct,
     fill,
     fill_with_sum,
     like_named,
+    parts,
     tag,
     tag_sum,
 )
 
+CLOSING = Rule("closing_balance", "MAIN", "Gives a duration the cash balance at the end of its filing's period.")
 LONE = Rule("lone", "POST", "Attributes a total without parts to continuing operations.")
 MIX_UP = Rule("mix_up", "PRE", "Moves a total that only covers continuing operations to that item.")
 
@@ -56,35 +59,32 @@ DETAIL_MEASURES = (*_LIKE_NAMED_DETAILS, "closing_cash")
 _EXCHANGE_EFFECT = tag(
     "EffectOfExchangeRateOnCashCashEquivalentsRestrictedCashAndRestrictedCashEquivalentsIncludingDisposalGroupAndDiscontinuedOperations"
 )
-_EXCHANGE_EFFECT_PARTS = first_of(
-    sum_present(
-        tag(
-            "EffectOfExchangeRateOnCashCashEquivalentsRestrictedCashAndRestrictedCashEquivalents",
-            "EffectOfExchangeRateOnCashAndCashEquivalents",
-            "EffectOfExchangeRateOnCash",
-        ),
-        tag(
-            "EffectOfExchangeRateOnCashCashEquivalentsRestrictedCashAndRestrictedCashEquivalentsDisposalGroupIncludingDiscontinuedOperations"
-        ),
+_OTHER_EXCHANGE_EFFECT = tag(
+    "EffectOfExchangeRateOnCashCashEquivalentsRestrictedCashAndRestrictedCashEquivalents",
+    "EffectOfExchangeRateOnCashAndCashEquivalents",
+    "EffectOfExchangeRateOnCash",
+)
+_DISPOSAL_EXCHANGE_EFFECT = tag(
+    "EffectOfExchangeRateOnCashCashEquivalentsRestrictedCashAndRestrictedCashEquivalentsDisposalGroupIncludingDiscontinuedOperations"
+)
+_EXCHANGE_EFFECT_PARTS = sum_present(
+    tag(
+        "EffectOfExchangeRateOnCashAndCashEquivalentsContinuingOperations",
+        "EffectOfExchangeRateOnCashContinuingOperations",
     ),
-    sum_present(
-        tag(
-            "EffectOfExchangeRateOnCashAndCashEquivalentsContinuingOperations",
-            "EffectOfExchangeRateOnCashContinuingOperations",
-        ),
-        tag(
-            "EffectOfExchangeRateOnCashAndCashEquivalentsDiscontinuedOperations",
-            "EffectOfExchangeRateOnCashDiscontinuedOperations",
-        ),
+    tag(
+        "EffectOfExchangeRateOnCashAndCashEquivalentsDiscontinuedOperations",
+        "EffectOfExchangeRateOnCashDiscontinuedOperations",
     ),
 )
 _CASH_CHANGE = tag(
-    "CashCashEquivalentsRestrictedCashAndRestrictedCashEquivalentsPeriodIncreaseDecreaseIncludingExchangeRateEffect",
-    "CashAndCashEquivalentsPeriodIncreaseDecrease",
-    "CashPeriodIncreaseDecrease",
+    "CashCashEquivalentsRestrictedCashAndRestrictedCashEquivalentsPeriodIncreaseDecreaseIncludingExchangeRateEffect"
 )
+_NARROWER_CASH_CHANGE = tag("CashAndCashEquivalentsPeriodIncreaseDecrease", "CashPeriodIncreaseDecrease")
 _CASH_BALANCE = tag(
-    "CashCashEquivalentsRestrictedCashAndRestrictedCashEquivalentsIncludingDisposalGroupAndDiscontinuedOperations",
+    "CashCashEquivalentsRestrictedCashAndRestrictedCashEquivalentsIncludingDisposalGroupAndDiscontinuedOperations"
+)
+_NARROWER_CASH_BALANCE = tag(
     "CashCashEquivalentsRestrictedCashAndRestrictedCashEquivalentsDisposalGroupIncludingDiscontinuedOperations",
     "CashCashEquivalentsRestrictedCashAndRestrictedCashEquivalents",
     "CashAndCashEquivalentsAtCarryingValueIncludingDiscontinuedOperations",
@@ -140,13 +140,21 @@ _READINGS = {
     "has_activity": "bool_or(startswith(tag, 'NetCashProvidedByUsedIn'))",
     **{name: sql for activity in ACTIVITIES for name, sql in _activity_readings(activity).items()},
     "exchange_effect": _EXCHANGE_EFFECT,
-    "exchange_effect_parts": _EXCHANGE_EFFECT_PARTS,
     "cash_change": _CASH_CHANGE,
     **like_named(*_LIKE_NAMED_DETAILS),
-    "write_down_parts": _WRITE_DOWN_PARTS,
-    "investment_sale_parts": _INVESTMENT_SALE_PARTS,
-    "dividend_parts": _DIVIDEND_PARTS,
-    "cash_balance": _CASH_BALANCE,
+    "closing_cash": "double(NULL)",
+    "whole_balance": _CASH_BALANCE,
+    "any_balance": first_of(_CASH_BALANCE, _NARROWER_CASH_BALANCE),
+}
+_SOURCES = {
+    "exchange_effect": [
+        Source(RENAME, f"IF({_DISPOSAL_EXCHANGE_EFFECT} IS NULL, {_OTHER_EXCHANGE_EFFECT}, NULL)"),
+        *parts(first_of(sum_present(_OTHER_EXCHANGE_EFFECT, _DISPOSAL_EXCHANGE_EFFECT), _EXCHANGE_EFFECT_PARTS)),
+    ],
+    "cash_change": [Source(FALLBACK, _NARROWER_CASH_CHANGE)],
+    "depreciation_depletion_and_amortization": parts(_WRITE_DOWN_PARTS),
+    "proceeds_from_sale_of_investments": parts(_INVESTMENT_SALE_PARTS),
+    "payments_of_dividends": parts(_DIVIDEND_PARTS),
 }
 
 _ALL_FLOWS = "(operating_total + financing_total + investing_total + exchange_effect)"
@@ -175,35 +183,31 @@ def _undo_mix_up(activity: str) -> Step:
     return correct(MIX_UP, f"{suspect} IS NOT NULL AND {_TOTALS_FALL_SHORT}", **values)
 
 
+def _attach_closing_cash() -> Step:
+    """A filing has at most five rows here: its balances, and durations of one to four quarters."""
+    balance, whole = (f"max(IF(qtrs = 0, {name}_balance, NULL)) OVER (PARTITION BY adsh)" for name in ("any", "whole"))
+    return [*fill(CLOSING, closing_cash=balance), *fill(FALLBACK, closing_cash=f"IF({whole} IS NULL, {balance}, NULL)")]
+
+
 def _side_by_side(steps: list[Step]) -> Step:
     return [change for step in steps for change in step]
 
 
 RECIPE = Recipe(
+    "stmt = 'CF' AND qtrs >= 0",
     _READINGS,
     [
-        fill(
-            SUM,
-            exchange_effect="exchange_effect_parts",
-            depreciation_depletion_and_amortization="write_down_parts",
-            proceeds_from_sale_of_investments="investment_sale_parts",
-            payments_of_dividends="dividend_parts",
-        ),
+        _attach_closing_cash(),
         *map(_side_by_side, zip(*map(_settle_activity, ACTIVITIES))),
         fill(ZERO, exchange_effect="0D"),
         fill(IDENTITY, cash_change=_ALL_FLOWS),
         _side_by_side([_undo_mix_up(activity) for activity in ACTIVITIES]),
     ],
+    _SOURCES,
 )
 
 
 def derive_items(facts: DataFrame) -> DataFrame:
     """One cash-flow statement per filing and duration, with the mask of rules that fired."""
-    rows = RECIPE.apply(facts.where("stmt = 'CF' AND qtrs >= 0"), ["adsh", "qtrs"])
-    # A filing has at most five rows here: its balances, and durations of one to four quarters.
-    closing_cash = F.expr("max(IF(qtrs = 0, cash_balance, NULL))").over(Window.partitionBy("adsh"))
-    return (
-        rows.withColumn("closing_cash", closing_cash)
-        .where("qtrs > 0 AND has_activity")
-        .selectExpr("adsh", "qtrs", *CASH_FLOW_MEASURES, *DETAIL_MEASURES, FIRED)
-    )
+    rows = RECIPE.apply(facts, ["adsh", "qtrs"]).where("qtrs > 0 AND has_activity")
+    return rows.selectExpr("adsh", "qtrs", *CASH_FLOW_MEASURES, *DETAIL_MEASURES, FIRED)

@@ -7,65 +7,82 @@ from pyspark.sql import DataFrame
 from finpanel.functions.sql import first_of, sum_present
 from finpanel.schemas import INCOME_MEASURES
 from finpanel.standardize.rules import (
+    FALLBACK,
     FIRED,
     IDENTITY,
+    PART,
     RENAME,
     SUM,
     ZERO,
     Recipe,
     Rule,
+    Source,
     complete_identity,
     correct,
     family_sum,
     fill,
     like_named,
+    parts,
     tag,
     tag_sum,
+    tags_used,
 )
 
+NET_OF_TAX = Rule("net_of_tax", "MAIN", "Subtracts excise and sales taxes from revenues that include them.")
 SIGN = Rule("sign", "POST", "Negates tax or minority interest that only adds up with the other sign.")
 CARRY = Rule("carry", "POST", "Copies the neighbouring subtotal where nothing lies between the two.")
 
 # The taxonomy's tags for each item, in order of preference.
-_OTHER_REVENUES = first_of(
-    tag("SalesRevenueNet"),
-    sum_present(
-        tag("SalesRevenueGoodsNet", "SalesRevenueGoodsGross"),
-        tag("SalesRevenueServicesNet", "SalesRevenueServicesGross"),
-        tag("OtherSalesRevenueNet"),
-    ),
-    tag("RevenueFromContractWithCustomerExcludingAssessedTax"),
-    f"{tag('RevenueFromContractWithCustomerIncludingAssessedTax')}"
-    f" - coalesce({tag('ExciseAndSalesTaxes')}, 0D)",
-    tag("RevenuesExcludingInterestAndDividends"),
-    tag_sum(
-        "RegulatedAndUnregulatedOperatingRevenue",
-        "HealthCareOrganizationPatientServiceRevenue",
-        "ContractsRevenue",
-        "RevenueOilAndGasServices",
-    ),
-    tag("InvestmentIncomeInterest"),
-)
-_OTHER_COST = first_of(
-    tag("CostOfGoodsAndServicesSold"),
-    family_sum("CostOfGoodsAndService"),
-    sum_present(
-        first_of(tag("CostOfGoodsSold"), family_sum("CostOfGoodsSold")),
-        first_of(tag("CostOfServices"), family_sum("CostOfServices")),
-    ),
+_GROSS_CONTRACT_REVENUE = tag("RevenueFromContractWithCustomerIncludingAssessedTax")
+_SOURCES = {
+    "revenues": [
+        Source(RENAME, tag("SalesRevenueNet")),
+        *parts(
+            sum_present(
+                tag("SalesRevenueGoodsNet", "SalesRevenueGoodsGross"),
+                tag("SalesRevenueServicesNet", "SalesRevenueServicesGross"),
+                tag("OtherSalesRevenueNet"),
+            )
+        ),
+        Source(RENAME, tag("RevenueFromContractWithCustomerExcludingAssessedTax")),
+        Source(NET_OF_TAX, f"{_GROSS_CONTRACT_REVENUE} - {tag('ExciseAndSalesTaxes')}"),
+        Source(FALLBACK, first_of(_GROSS_CONTRACT_REVENUE, tag("RevenuesExcludingInterestAndDividends"))),
+        *parts(
+            tag_sum(
+                "RegulatedAndUnregulatedOperatingRevenue",
+                "HealthCareOrganizationPatientServiceRevenue",
+                "ContractsRevenue",
+                "RevenueOilAndGasServices",
+            )
+        ),
+        Source(FALLBACK, tag("InvestmentIncomeInterest")),
+    ],
+    "cost_of_revenue": [
+        Source(RENAME, tag("CostOfGoodsAndServicesSold")),
+        *parts(family_sum("CostOfGoodsAndService")),
+        *parts(
+            sum_present(
+                first_of(tag("CostOfGoodsSold"), family_sum("CostOfGoodsSold")),
+                first_of(tag("CostOfServices"), family_sum("CostOfServices")),
+            )
+        ),
+    ],
+    "discontinued_income": [
+        Source(FALLBACK, tag("IncomeLossFromDiscontinuedOperationsNetOfTaxAttributableToReportingEntity"))
+    ],
+}
+_ITEMIZED_EXPENSES = tag_sum(
+    "SellingGeneralAndAdministrativeExpense",
+    "GeneralAndAdministrativeExpense",
+    "ResearchAndDevelopmentExpense",
+    "SellingAndMarketingExpense",
 )
 _OPERATING_READINGS = {
     **like_named("revenues", "cost_of_revenue", "gross_profit", "operating_expenses"),
     "operating_income": tag("OperatingIncomeLoss"),
-    "other_revenues": _OTHER_REVENUES,
-    "other_cost": _OTHER_COST,
     "investment_income": tag("GrossInvestmentIncomeOperating", "InterestAndDividendIncomeOperating"),
-    "itemized_expenses": tag_sum(
-        "SellingGeneralAndAdministrativeExpense",
-        "GeneralAndAdministrativeExpense",
-        "ResearchAndDevelopmentExpense",
-        "SellingAndMarketingExpense",
-    ),
+    "itemized_expenses": _ITEMIZED_EXPENSES,
+    "expense_items": tags_used(_ITEMIZED_EXPENSES),
 }
 _NET_READINGS = {
     "pretax_income": tag(
@@ -81,9 +98,6 @@ _NET_READINGS = {
         "IncomeLossFromContinuingOperationsIncludingPortionAttributableToNoncontrollingInterest"
     ),
     "discontinued_income": tag("IncomeLossFromDiscontinuedOperationsNetOfTax"),
-    "own_discontinued_income": tag(
-        "IncomeLossFromDiscontinuedOperationsNetOfTaxAttributableToReportingEntity"
-    ),
     "profit_loss": tag("ProfitLoss"),
     "minority_income": tag("NetIncomeLossAttributableToNoncontrollingInterest"),
     "net_income": tag("NetIncomeLoss"),
@@ -100,11 +114,13 @@ _NET_READINGS = {
 }
 
 _OPERATING_STEPS = [
-    fill(RENAME, revenues="other_revenues", cost_of_revenue="other_cost"),
     complete_identity("revenues", "cost_of_revenue", "gross_profit"),
-    fill(RENAME, gross_profit="investment_income"),
+    fill(FALLBACK, gross_profit="investment_income"),
     fill(IDENTITY, operating_expenses="gross_profit - operating_income"),
-    fill(SUM, operating_expenses="itemized_expenses"),
+    [
+        *fill(SUM, operating_expenses="IF(expense_items > 1, itemized_expenses, NULL)"),
+        *fill(PART, operating_expenses="IF(expense_items = 1, itemized_expenses, NULL)"),
+    ],
     fill(IDENTITY, gross_profit="operating_income + coalesce(operating_expenses, 0D)"),
     fill(CARRY, revenues="gross_profit", gross_profit="revenues"),
     fill(
@@ -116,9 +132,10 @@ _OPERATING_STEPS = [
 ]
 _NET_STEPS = [
     [
-        *correct(SUM, "deferred_tax IS NOT NULL", income_tax=sum_present("income_tax", "deferred_tax")),
-        *fill(SUM, pretax_income="before_equity_method + coalesce(equity_method_income, 0D)"),
-        *fill(RENAME, discontinued_income="own_discontinued_income"),
+        *correct(SUM, "income_tax + deferred_tax IS NOT NULL", income_tax="income_tax + deferred_tax"),
+        *fill(PART, income_tax="deferred_tax"),
+        *fill(SUM, pretax_income="before_equity_method + equity_method_income"),
+        *fill(PART, pretax_income="IF(equity_method_income IS NULL, before_equity_method, NULL)"),
     ],
     [
         *fill(IDENTITY, pretax_income="continuing_income + income_tax"),
@@ -126,9 +143,9 @@ _NET_STEPS = [
         *fill(ZERO, discontinued_income="0D"),
     ],
     fill(IDENTITY, profit_loss="continuing_income + discontinued_income"),
-    [*fill(CARRY, profit_loss="net_income"), *fill(RENAME, net_income="owners_income")],
+    [*fill(CARRY, profit_loss="net_income"), *fill(FALLBACK, net_income="owners_income")],
     fill(CARRY, net_income="profit_loss"),
-    fill(RENAME, net_income="broader_income"),
+    fill(FALLBACK, net_income="broader_income"),
     [
         *correct(
             SIGN,
@@ -152,10 +169,11 @@ _NET_STEPS = [
     fill(IDENTITY, minority_income="profit_loss - net_income"),
 ]
 
-RECIPE = Recipe({**_OPERATING_READINGS, **_NET_READINGS}, [*_OPERATING_STEPS, *_NET_STEPS])
+RECIPE = Recipe(
+    "stmt = 'IS' AND qtrs > 0", {**_OPERATING_READINGS, **_NET_READINGS}, [*_OPERATING_STEPS, *_NET_STEPS], _SOURCES
+)
 
 
 def derive_items(facts: DataFrame) -> DataFrame:
     """One income statement per filing and duration, with the mask of rules that fired."""
-    flows = facts.where("stmt = 'IS' AND qtrs > 0")
-    return RECIPE.apply(flows, ["adsh", "qtrs"]).selectExpr("adsh", "qtrs", *INCOME_MEASURES, FIRED)
+    return RECIPE.apply(facts, ["adsh", "qtrs"]).selectExpr("adsh", "qtrs", *INCOME_MEASURES, FIRED)

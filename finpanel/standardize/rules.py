@@ -1,14 +1,14 @@
 """The vocabulary in which standardization rules are written.
 
-A :class:`Recipe` pivots facts into *readings* with one aggregation and then applies *steps*, each
-one projection. Which rule changed which item is recorded in a bit mask; Spark prunes that column
-from plans that do not ask for it.
+A :class:`Recipe` pivots facts into *readings* with one aggregation, turning to further *sources* for
+items whose own tag is missing, and then applies *steps*, each one projection. Which rule changed which
+item is recorded in a bit mask; Spark prunes that column from plans that do not ask for it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 from typing import NamedTuple
 
@@ -38,10 +38,20 @@ class Change(NamedTuple):
     value: str
 
 
+class Source(NamedTuple):
+    """A reading that can supply an item, and the rule under which that is logged if ``condition`` holds."""
+
+    rule: Rule
+    reading: str
+    condition: str = "true"
+
+
 Step = Sequence[Change]
 
 RENAME = Rule("rename", "MAIN", "Takes the item from tags that mean the same under another name.")
 SUM = Rule("sum", "MAIN", "Adds up the reported parts of a total that is not reported itself.")
+PART = Rule("part", "MAIN", "Takes the only reported part of a total that is not reported itself.")
+FALLBACK = Rule("fallback", "MAIN", "Falls back on a narrower or broader figure than the item.")
 IDENTITY = Rule("identity", "MAIN", "Derives the only missing term of an accounting identity.")
 ZERO = Rule("zero", "POST", "Sets an item that is still missing to zero.")
 
@@ -66,6 +76,16 @@ def like_named(*items: str) -> dict[str, str]:
     return {item: tag(item.title().replace("_", "")) for item in items}
 
 
+def tags_used(reading: str) -> str:
+    """A reading: how many tags go into another. It is the same choice and sum with every amount set to 1."""
+    return reading.replace(", value, NULL)", ", 1D, NULL)")
+
+
+def parts(total: str) -> list[Source]:
+    """The sources for a reading that adds up parts. It is logged as a sum only if several tags go into it."""
+    return [Source(SUM, total, f"{tags_used(total)} > 1"), Source(PART, total)]
+
+
 def fill(rule: Rule, **values: str) -> Step:
     """Give items that are missing these values, where the values exist."""
     return [
@@ -92,31 +112,48 @@ def complete_identity(total: str, first: str, second: str) -> Step:
 
 @dataclass(frozen=True)
 class Recipe:
-    """How to derive one kind of statement. Changes within a step all see the same input row."""
+    """How to derive one kind of statement from the facts in its ``scope``, a SQL condition.
 
+    An item's ``sources`` are in order of preference. Changes within a step all see the same input row.
+    """
+
+    scope: str
     readings: Mapping[str, str]
     steps: Sequence[Step]
+    sources: Mapping[str, Sequence[Source]] = field(default_factory=dict)
 
     @cached_property
     def effects(self) -> list[tuple[Rule, str]]:
         """The distinct ``(rule, item)`` pairs; the index of each is its bit in the mask."""
-        pairs = list(dict.fromkeys(change[:2] for step in self.steps for change in step))
+        supplied = [(source.rule, item) for item, sources in self.sources.items() for source in sources]
+        pairs = list(dict.fromkeys([*supplied, *(change[:2] for step in self.steps for change in step)]))
         if len(pairs) > _MASK_BITS:
             raise ValueError(f"A recipe can log at most {_MASK_BITS} pairs of rule and item")
         return pairs
 
     def apply(self, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
         """One row per key with every reading after all steps, and the mask ``fired``."""
-        readings = [F.expr(f"{sql} AS {name}") for name, sql in self.readings.items()]
-        rows = facts.groupBy(*keys).agg(*readings, F.expr(f"0L AS {FIRED}"))
+        readings = (F.expr(f"{sql} AS {name}") for name, sql in self._supplied_readings().items())
+        rows = facts.where(self.scope).groupBy(*keys).agg(*readings)
         for step in self.steps:
-            updates = {
-                item: f"IF({condition}, {value}, {item})" for _, item, condition, value in step
-            }
-            bits = [
-                f"IF({condition}, {1 << self.effects.index((rule, item))}L, 0L)"
-                for rule, item, condition, _ in step
-            ]
-            updates[FIRED] = " | ".join([FIRED, *bits])
+            updates = {FIRED: FIRED}
+            for rule, item, condition, value in step:
+                updates[item] = f"IF({condition}, {value}, {updates.get(item, item)})"
+                updates[FIRED] += f" | IF({condition}, {self._bit(rule, item)}, 0L)"
             rows = rows.withColumns({name: F.expr(sql) for name, sql in updates.items()})
         return rows
+
+    def _supplied_readings(self) -> dict[str, str]:
+        readings = {**self.readings, FIRED: "0L"}
+        for item, sources in self.sources.items():
+            own = self.readings[item]
+            choices = " ".join(
+                f"WHEN ({reading}) IS NOT NULL AND {condition} THEN {self._bit(rule, item)}"
+                for rule, reading, condition in sources
+            )
+            readings[item] = first_of(own, *dict.fromkeys(source.reading for source in sources))
+            readings[FIRED] += f" | CASE WHEN {own} IS NOT NULL THEN 0L {choices} ELSE 0L END"
+        return readings
+
+    def _bit(self, rule: Rule, item: str) -> str:
+        return f"{1 << self.effects.index((rule, item))}L"

@@ -74,27 +74,24 @@ def filers(filings: DataFrame) -> DataFrame:
     return join_summary(dated, names, ["cik"]).select("adsh", *FILER_COLUMNS)
 
 
-def standardize(kind: StatementKind, facts: DataFrame, filings: DataFrame) -> DataFrame:
-    """Statements from prepared facts, with ``worst_class``, ``exported`` and the rule mask.
-
-    Rows that fail validation stay. ``exported`` marks those complete enough for the panel.
-    """
-    complete = all_present(*FILER_COLUMNS, *kind.measures)
-    return (
-        kind.derive_items(facts)
-        .join(filers(filings), "adsh")
-        .selectExpr(
-            *kind.keys,
-            *FILER_COLUMNS,
-            *kind.measures,
-            *kind.details,
-            f"{kind.grade} AS worst_class",
-            f"{complete} AND {kind.export_if} AS exported",
-            FIRED,
-        )
+def graded_items(kind: StatementKind, facts: DataFrame) -> DataFrame:
+    """The items of each statement with its ``worst_class``. They depend on no other filing."""
+    return kind.derive_items(facts).withColumn("worst_class", F.expr(kind.grade))
+
+
+def with_filers(kind: StatementKind, items: DataFrame, filings: DataFrame) -> DataFrame:
+    """Graded items with their filer columns; ``exported`` marks the rows complete enough for the panel."""
+    exported = f"{all_present(*FILER_COLUMNS, *kind.measures)} AND {kind.export_if} AS exported"
+    return items.join(filers(filings), "adsh").selectExpr(
+        *kind.keys, *FILER_COLUMNS, *kind.measures, *kind.details, "worst_class", exported, FIRED
     )
 
 
+def standardize(kind: StatementKind, facts: DataFrame, filings: DataFrame) -> DataFrame:
+    """Statements from prepared facts, with their filer, grade and rule mask. Rows that fail validation stay."""
+    return with_filers(kind, graded_items(kind, facts), filings)
+
+
 def exported_rows(kind: StatementKind, statements: DataFrame) -> DataFrame:
     """The exported statements, laid out like the ready statement tables."""
     return statements.where("exported").selectExpr(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from finpanel.functions.sql import quoted
+from finpanel.operators.sets import stack
 from finpanel.session import small_frame
 
 BUCKETS_SETTING = "spark.finpanel.storeBuckets"
@@ -47,6 +48,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_together(*tables: DataFrame) -> list[DataFrame]:
+    """Materialize several results in one query, so that they share the scans and shuffles they have in common."""
+    names = [f"table_{number}" for number in range(len(tables))]
+    stored = materialize(stack(rows.select(F.struct("*").alias(name)) for name, rows in zip(names, tables)))
+    return [stored.where(F.isnotnull(name)).select(f"{name}.*") for name in names]
+
+
 def claim(spark: SparkSession, path: str) -> None:
     """Reserve ``path`` for an output that reruns replace, refusing one that holds other files.
 

@@ -37,6 +37,20 @@ def data_folder(folder: Path, **tables: DataFrame) -> str:
     return str(folder)
 
 
+def filing_folder(spark: SparkSession, folder: Path, filings: Iterable[Mapping], amounts: Iterable[tuple]) -> str:
+    """A data folder of annual reports that show dollar ``amounts``: filing, statement, tag, quarters and value."""
+    facts = [dict(zip(("adsh", "stmt", "tag", "qtrs", "value"), amount)) for amount in amounts]
+    shared = {"version": "us-gaap/2020", "archive": "2021q1"}
+    report = {"cik": 1, "name": "Acme", "form": "10-K", "fye": "1231", "fy": 2020, "fp": "FY", "filed": 20210301}
+    return data_folder(
+        folder,
+        filing_sub=table(spark, "filing_sub", filings, period=20201231, **report, **shared),
+        filing_num=table(spark, "filing_num", facts, ddate=20201231, uom="USD", **shared),
+        filing_pre=table(spark, "filing_pre", facts, report=1, line=1, inpth=0, negating=0, **shared).distinct(),
+        filing_tag=table(spark, "filing_tag", facts, custom=0, datatype="monetary", tlabel="label", **shared),
+    )
+
+
 def add_file(folder: Path, name: str, rows: pa.Table) -> None:
     """Let one more file of a source table arrive in a data folder."""
     target = folder / f"{name}.parquet"

@@ -11,6 +11,7 @@ from finpanel.session import small_frame
 from tests.helpers import assert_rows, csv_records, specified
 
 SMALL_CELLS = CellLayout(cell_rows=30, block_rows=40)
+DEEP_TREE = CellLayout(cell_rows=20, fan_out=4, block_rows=40)
 
 
 def brute_force(queries, candidates, k) -> list[tuple]:
@@ -23,19 +24,25 @@ def brute_force(queries, candidates, k) -> list[tuple]:
     return found
 
 
-def search(spark, queries, candidates, k):
+def search(spark, queries, candidates, k, layout=SMALL_CELLS):
     frames = [small_frame(spark, enumerate(rows), "id int, features array<double>") for rows in (queries, candidates)]
-    pairs = nearest_neighbors(*frames, k, query_keys=["id"], neighbor_columns=["id"], layout=SMALL_CELLS)
+    pairs = nearest_neighbors(*frames, k, query_keys=["id"], neighbor_columns=["id"], layout=layout)
     return pairs.select("query.id", "place", "neighbor.id", "distance")
 
 
-def test_search_is_exact_despite_ties_copies_and_huge_values(spark):
+@pytest.mark.parametrize("layout", [SMALL_CELLS, DEEP_TREE])
+def test_search_is_exact_despite_ties_copies_and_huge_values(spark, layout):
     draw = np.random.default_rng(0)
     lattice = draw.integers(0, 4, (500, 5)).astype(float)
     distant = draw.normal(size=(200, 5)) + [1e9, 0, 0, 0, 0]
     points = draw.permutation(np.vstack([lattice, distant, np.ones((450, 5)), draw.standard_cauchy((200, 5))]))
     queries, candidates = points[:300], points[300:]
-    assert_rows(search(spark, queries, candidates, 5), brute_force(queries, candidates, 5))
+    assert_rows(search(spark, queries, candidates, 5, layout), brute_force(queries, candidates, 5))
+
+
+def test_the_tree_gains_levels_and_its_leaves_keep_their_size():
+    assert CellLayout().level_rows(0) == CellLayout().level_rows(200_000) == [256]
+    assert CellLayout().level_rows(256 * 10**9) == [256 * 10**6, 256_000, 256]
 
 
 @pytest.mark.parametrize(("queries", "candidates"), [(4, 3), (4, 0), (0, 9)])

@@ -3,20 +3,29 @@
 from __future__ import annotations
 
 import random
+from functools import partial
+from pathlib import Path
 
 import pandas as pd
 import pytest
 
 from finpanel.operators.financials import merge_statements
+from finpanel.operators.labels import with_outcomes
 from finpanel.operators.market_caps import cap_series
+from finpanel.operators.panel import panel_changes
+from finpanel.operators.sequences import class_balance
 from finpanel.period import FIRST_DAY_SETTING, LAST_DAY_SETTING, Period
 from finpanel.plans import panel as jobs
 from finpanel.plans import sql
+from finpanel.plans.inputs import REUSE_SETTING
 from finpanel.schemas import MEASURES, SERVING_SCHEMA, doubles
 from finpanel.session import small_frame
 from finpanel.sources.bundles import load_bundle
+from finpanel.sources.panel_files import PRICE_HEADINGS
+from finpanel.sources.panel_store import PanelStore
 from finpanel.sources.tables import STATEMENT_TABLES, load
 from finpanel.sources.warehouse import load_table
+from finpanel.standardize.statements import CASH_FLOW
 from tests.helpers import (
     assert_as_specified,
     assert_rows,
@@ -101,7 +110,95 @@ def test_statements_may_be_csv_files_with_an_index(spark, tiny_dir, tmp_path):
     assert len(csv_records(tmp_path / "out/companies")) == merged.select("cik").distinct().count()
 
 
-def test_filings_to_panel_resumes_after_a_stop(spark, data_dir, tmp_path):
+@pytest.fixture
+def company_files(tmp_path):
+    """Four years of one company, whose year-to-date amounts grow by 10 a quarter, with no prices in 2020-Q2."""
+    days = QUARTER_ENDS[:16]
+    filings = pd.DataFrame({"adsh": map(str, days), "date": days, "fy": [float(day.year) for day in days]})
+    filings = filings.assign(cik=7, name=' Acme, "Inc."\nÖ', form="10-Q", fye="1231", fp="Q", filed=1, ddate=1, qtrs=1)
+    for name in STATEMENT_TABLES.values():
+        filings.assign(**dict.fromkeys(MEASURES, [10, 20, 30, 40] * 4)).to_csv(tmp_path / f"{name}.csv")
+    filings.assign(sic=2834.0, afs="").to_csv(tmp_path / "filing_sub.csv")
+    series = {"Date": ["2019-03-01"], "GDP": 1.5, "interest_rate": "NaN", "unemployment_rate": 4, "median_cpi": None}
+    pd.DataFrame(series).to_csv(tmp_path / "economy.csv", index=False)
+    caps = dict(zip(map(str, days), [100, 1500, 100, 0, 150, 2300, 151, 50] + [100] * 8))
+    pd.DataFrame([{"CIK": 7, "TICKER": "Ab", **caps, "venue": "X"}]).to_csv(tmp_path / "cap_matrix.csv", index=False)
+    months = [("AB", f"{day:%Y-%m}", 3, 60, 6, 0.5) for day in days if str(day) != "2020-06-30"]
+    months += [("AB", "2019-01", 6, 10, 1, None), ("AB", "2019-02", None, 20, 2, 0.25)]
+    pd.DataFrame(months, columns=list(PRICE_HEADINGS.values())).to_csv(tmp_path / "prices.csv", index=False)
+    return tmp_path
+
+
+def test_the_panel_from_files_loses_the_year_of_an_unpriced_quarter(spark, company_files, either_route):
+    build = partial(jobs.panel_from_files, spark, company_files, company_files / "out", macro=f"{company_files}/economy.csv")
+    first, second, *rest = build().orderBy("row_no").collect()
+    assert len(rest) == 14
+    assert (first.name, first.sic_2d, first.afs, first.gdp, first.interest_rate) == (' Acme, "Inc."\nÖ', "28", None, 1.5, None)
+    assert (second.revenues, second.cash_change, second.gdp, second.mc_qtr_growth_pct) == (10, 20, None, 14)
+
+    priced = build(monthly_prices=f"{company_files}/prices.csv", quarterly_cash_flows=True).orderBy("row_no").collect()
+    assert [(row.row_no, row.year) for row in priced] == list(enumerate([2019] * 4 + [2021] * 4 + [2022] * 4, 1))
+    assert (*priced[0][-3:], priced[1].cash_change) == (4.5, 30, 0.375, 10)
+
+
+def test_screens_snapshots_and_histories_of_a_hand_made_panel(spark, company_files):
+    built = jobs.panel_from_files(spark, company_files, macro=f"{company_files}/economy.csv")
+    built.write.parquet(f"{company_files}/panel")
+    with settings(spark, {REUSE_SETTING: company_files}):
+        # Over a year the cap grows by exactly half, by 53% but beyond a small cap, by 51%, from 0, and later doubles.
+        screen = partial(jobs.growth_screen, spark, "unused")
+        assert_rows(screen().select("row_no", "quarter", "mc_yr_growth_pct"), [(7, "2020-Q3", 0.51), (12, "2021-Q4", 1.0)])
+        assert_rows(screen(threshold="30%", small_only=False).select("row_no"), zip([5, 6, 7, 12]))
+        newest = jobs.latest_snapshot(spark, "unused").drop("name")
+        assert_rows(newest, [("Ab", 7, QUARTER_ENDS[15], 100.0, 10.0, 10.0, 10.0, 40.0)])
+        history = jobs.ticker_history(spark, "unused", tickers=["Ab", "AB"])
+        assert_rows(history.select("position", "date"), enumerate(QUARTER_ENDS[:16], 1))
+
+    # Windows of four quarters end at rows 4 to 12 and are labelled by rows 8 to 16, of which row 12 qualifies.
+    weights = class_balance(with_outcomes(built)).where("horizon = 'year-ahead' AND threshold = '50%' AND small_only")
+    expected = [(4, 9, 1, 1 / 9, 0.225, 2.7), (8, 5, 1, 0.2, 0.25, 1.5), (12, 1, 0, 0.0, 0.2, None)]
+    assert_rows(weights.drop("horizon", "threshold", "small_only"), expected)
+
+
+def test_changes_ignore_row_numbers_and_match_nulls(spark):
+    def panel(*rows: tuple):
+        figures = doubles(["assets", "revenues", "net_income", "operating_total", "market_cap", "cash"])
+        schema = f"cik bigint, ticker string, row_no int, name string, quarter string, {figures}"
+        records = [{"row_no": n, "quarter": quarter, "cash": cash} for n, (quarter, cash) in enumerate(rows, 1)]
+        return table(spark, schema, records, cik=1, ticker="A", name="Acme")
+
+    before = panel(("Q1", 1), ("Q2", None), ("Q3", 3), ("Q4", 4))
+    after = panel(("Q2", None), ("Q3", None), ("Q4", 4), ("Q4", 5), ("Q5", 5))
+    changes = panel_changes(before, after).select("quarter", "rows_before", "rows_after", "change", "row_no")
+    kept = [("Q2", 1, 1, "same", 1), ("Q3", 1, 1, "changed", 2), ("Q4", 1, 2, "changed", 3)]
+    assert_rows(changes, [("Q1", 1, 0, "removed", None), *kept, ("Q5", 0, 1, "added", 5)])
+
+
+def test_a_refresh_processes_only_new_archives_and_survives_a_stop(spark, data_dir, panel_of_filings, tmp_path):
+    def refresh(name: str, arrival: str):
+        data = Path(linked_folder(tmp_path / name, data_dir, without=["filing_sub"]))
+        delivered = data_folder(data, filing_sub=load(spark, data_dir, "filing_sub").where(arrival))
+        return jobs.refresh_panel(spark, delivered, tmp_path).collect()
+
+    root = tmp_path / "panel_store"
+    store = PanelStore(spark, str(root))
+    assert {row.change for row in refresh("history", "archive < '2022'")} == {"added"}
+    stamps = file_stamps(root)
+    report = refresh("news", "archive > '2022'")
+    (root / "ledger/run=2/_SUCCESS").unlink()
+    assert max(store.archives()) == "2021q4"
+    assert sum(row.rows_before for row in report) == store.panel().count()
+
+    assert_rows(refresh("resumed", "true"), report)
+    assert_rows(store.panel(), panel_of_filings)
+    assert_as_specified(store.statements(CASH_FLOW).drop("fired"), "standardize_cash_flow", data_dir)
+    assert stamps.items() < (stamps := file_stamps(root)).items()
+    assert_rows(refresh("again", "true"), report)
+    assert file_stamps(root) == stamps
+
+
+@pytest.fixture(scope="module")
+def panel_of_filings(spark, data_dir):
     connection = database(data_dir)
     standardized = ("standardize_balance_sheet", "standardize_income_statement", "standardize_cash_flow")
     for name, source in zip(STATEMENT_TABLES.values(), standardized):
@@ -111,6 +208,11 @@ def test_filings_to_panel_resumes_after_a_stop(spark, data_dir, tmp_path):
         connection.execute(f"CREATE OR REPLACE VIEW {name} AS {query}")
     expected = connection.sql(sql.statement("build_panel")).fetchall()
     assert expected
+    return expected
+
+
+def test_filings_to_panel_resumes_after_a_stop(spark, data_dir, panel_of_filings, tmp_path):
+    expected = panel_of_filings
     assert_rows(jobs.filings_to_panel(spark, data_dir, tmp_path), expected)
 
     (tmp_path / "statements/CF/manifest.json").unlink()

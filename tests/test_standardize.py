@@ -15,7 +15,7 @@ from finpanel.sources.bundles import load_bundle
 from finpanel.standardize import audit
 from finpanel.standardize.statements import BALANCE_SHEET, CASH_FLOW, INCOME_STATEMENT, KINDS
 from finpanel.standardize.validation import check_identities
-from tests.helpers import assert_as_specified, assert_rows, csv_records, data_folder, specified, table
+from tests.helpers import assert_as_specified, assert_rows, csv_records, data_folder, filing_folder, specified, table
 
 
 def derive(spark, kind, **values):
@@ -53,6 +53,64 @@ def test_a_total_that_lacks_discontinued_operations_grows(spark):
     assert ("mix_up", "operating_total") in fired
 
 
+@pytest.mark.parametrize(
+    ("values", "revenues", "rule"),
+    [
+        ({"Revenues": 9, "SalesRevenueNet": 1}, 9, None),
+        ({"SalesRevenueNet": 9, "SalesRevenueGoodsNet": 1}, 9, "rename"),
+        ({"SalesRevenueGoodsNet": 5, "SalesRevenueServicesGross": 4}, 9, "sum"),
+        ({"SalesRevenueGoodsNet": 5, "SalesRevenueGoodsGross": 6}, 5, "part"),
+        ({"RevenueFromContractWithCustomerIncludingAssessedTax": 9, "ExciseAndSalesTaxes": 2}, 7, "net_of_tax"),
+        ({"InvestmentIncomeInterest": 3}, 3, "fallback"),
+    ],
+)
+def test_each_way_to_revenues_is_logged_under_its_own_rule(spark, values, revenues, rule):
+    income, fired = derive(spark, INCOME_STATEMENT, **values, GrossProfit=2, ResearchAndDevelopmentExpense=1)
+    assert (income.revenues, income.cost_of_revenue, income.operating_income) == (revenues, revenues - 2, 1)
+    assert fired - {(rule, "revenues")} == {
+        ("identity", "cost_of_revenue"),
+        ("part", "operating_expenses"),
+        ("identity", "operating_income"),
+        ("zero", "discontinued_income"),
+    }
+    assert rule is None or (rule, "revenues") in fired
+
+
+def test_the_whole_trace_of_a_cash_flow_statement(spark, tmp_path):
+    activities = {"Operating": 10, "Financing": -4, "Investing": -3}
+    amounts = [
+        *((f"NetCashProvidedByUsedIn{name}Activities", 4, value) for name, value in activities.items()),
+        ("EffectOfExchangeRateOnCash", 4, 1),
+        ("CashPeriodIncreaseDecrease", 4, 4),
+        ("Depreciation", 4, 2),
+        ("Depreciation", 4, 8),
+        ("Depletion", 4, 3),
+        ("PaymentsOfDividendsCommonStock", 4, 6),
+        ("Cash", 0, 50),
+    ]
+    folder = filing_folder(spark, tmp_path, [{"adsh": "a"}], [("a", "CF", *amount) for amount in amounts])
+    (details,) = jobs.cash_flow_details(spark, folder).collect()
+    reported = {name: value for name, value in details.asDict().items() if isinstance(value, float)}
+    assert reported == {"depreciation_depletion_and_amortization": 5, "payments_of_dividends": -6, "closing_cash": 50}
+
+    corrections = [("duplicate", "Depreciation"), ("direction", "PaymentsOfDividendsCommonStock")]
+    expected = [
+        *corrections,
+        ("rename", "exchange_effect"),
+        ("fallback", "cash_change"),
+        ("sum", "depreciation_depletion_and_amortization"),
+        ("part", "payments_of_dividends"),
+        ("closing_balance", "closing_cash"),
+        ("fallback", "closing_cash"),
+        *(("lone", f"{name.lower()}_continuing") for name in activities),
+        *(("zero", f"{name.lower()}_discontinued") for name in activities),
+    ]
+    assert_rows(jobs.income_cash_rule_audit(spark, folder).select("rule", "item"), expected)
+    jobs.standardize_cash_flow(spark, folder, tmp_path / "out")
+    logged = load_bundle(spark, f"{tmp_path}/out/statements/CF").fact_log
+    assert_rows(logged, [("a", 4, *correction, "FACT", 1) for correction in corrections])
+
+
 def test_error_classes(spark):
     cases = [(1000, 1000, 0), (1000, 995, 1), (1000, 990, 5), (1000, 950, 10), (1000, 900, 100), (0, 1, 100)]
     cases.append((1000, None, -1))
@@ -65,10 +123,12 @@ def test_error_classes(spark):
 def random_filings(spark, tmp_path_factory):
     """Filings with random subsets of all known tags, and amounts so small that sums often coincide."""
     draw = random.Random(3)
-    known = {
-        code: sorted(set(re.findall(r"'(\w+)'", " ".join(kind.recipe.readings.values()))))
-        for code, kind in KINDS.items()
-    }
+
+    def tags_of(recipe) -> list[str]:
+        readings = [*recipe.readings.values(), *(each.reading for own in recipe.sources.values() for each in own)]
+        return sorted(set(re.findall(r"'(\w+)'", " ".join(readings))))
+
+    known = {code: tags_of(kind.recipe) for code, kind in KINDS.items()}
     known["BS"] += ["TemporaryEquityOther", "RedeemableNoncontrollingInterestOther", "Goodwill"]
     known["IS"] += ["CostOfGoodsSoldOther", "CostOfServicesOther", "COGS"]
     known["EQ"] = ["StockholdersEquity", "ProfitLoss", "NetIncomeLoss", "Dividends"]
@@ -141,9 +201,17 @@ def test_every_income_and_cash_rule_fires_and_is_counted(spark, random_filings,
     trace = jobs.income_cash_rule_audit(spark, random_filings, tmp_path).collect()
     counts = Counter((row.stmt, row.rule, row.item) for row in trace)
     kinds = (INCOME_STATEMENT, CASH_FLOW)
-    assert set(counts) == {(kind.code, rule.name, item) for kind in kinds for rule, item in kind.recipe.effects}
+    effects = {(kind.code, rule.name, item) for kind in kinds for rule, item in kind.recipe.effects}
+    assert {(row.stmt, row.rule, row.item) for row in trace if row.phase != "FACT"} == effects
+    corrections = [
+        (stmt, adsh, qtrs, rule, tag, "FACT")
+        for stmt, adsh, qtrs, tag, _, *touched in specified("prepare_statement_facts", random_filings)[1]
+        for rule, count in zip(("direction", "duplicate"), touched)
+        if count and (stmt == "CF" or stmt == "IS" and qtrs > 0)
+    ]
+    assert_rows([row for row in trace if row.phase == "FACT"], corrections)
 
     usage = spark.read.parquet(f"{tmp_path}/rule_audit/rule_usage").select("stmt", "rule", "item", "filings")
     assert_rows(usage, [(*key, count) for key, count in counts.items()])
     per_report = spark.read.parquet(f"{tmp_path}/rule_audit/rules_per_report").collect()
-    assert sum(row.rules_applied * row.filings for row in per_report) == sum(r.phase != "POST" for r in trace)
+    assert sum(row.rules_applied * row.filings for row in per_report) == sum(r.phase in ("PRE", "MAIN") for r in trace)
