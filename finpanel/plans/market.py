@@ -53,14 +53,15 @@ def update_prices(
     """Bring the price table up to date with a downloader's numbered files, and report each ticker's bars.
 
     Reads ``*_batch_N.csv`` and the ``ticker_file``, by default ``tickers.csv`` beside them. Extends ``prices``
-    and writes all of it to ``complete_prices``. ``bars_before`` counts a ticker's bars before the table last changed.
+    and writes all of it to ``complete_prices``. ``bars_before`` counts a ticker's bars before this run.
     """
     out = run_dir(spark, output_dir)
     table = price_table(spark, f"{out}/prices")
     tickers = materialize(read_ticker_list(spark, ticker_file or f"{download_dir}/tickers.csv"))
+    earlier = table.read()
     bars = merge_batches(table, read_download_batches(spark, download_dir), tickers)
     write_csv(bars, f"{out}/complete_prices")
-    return holdings(tickers, table.resolve(table.versions(before=table.last_load())), bars)
+    return holdings(tickers, earlier, bars)
 
 
 @job

@@ -14,7 +14,8 @@ from finpanel.sources.delimited import write_csv
 from finpanel.sources.keyed_table import KeyedTable
 from finpanel.sources.price_store import merge_batches, price_table
 from finpanel.sources.tables import load
-from tests.helpers import assert_as_specified, assert_rows, csv_records, data_folder, table
+from finpanel.storage import BUCKETS_SETTING
+from tests.helpers import assert_as_specified, assert_rows, csv_records, data_folder, settings, table
 
 FETCHED = datetime(2024, 7, 1, tzinfo=UTC)
 
@@ -60,17 +61,58 @@ def test_batches_merge_in_any_order_and_only_once(spark, tiny_dir, tmp_path):
 
     assert_as_specified(merge_batches(prices, deliveries, tickers), "price_batch_ingest", tiny_dir)
     assert prices.versions().where("load = 1 AND batch >= 9").isEmpty()
-    assert_as_specified(merge_batches(prices, deliveries, tickers, reload=True), "price_batch_ingest", tiny_dir)
+    assert_as_specified(merge_batches(prices, deliveries, tickers), "price_batch_ingest", tiny_dir)
+    assert prices.last_load() == 1
+
+
+def test_grown_files_and_newly_listed_tickers_lose_no_bar(spark, tmp_path):
+    def update(tickers: str, **files: str):
+        for name, text in {**files, "tickers": f"TICKER\n{tickers}"}.items():
+            (tmp_path / f"{name}.csv").write_text(text.replace("@", " 00:00:00-05:00"))
+        return market.update_prices(spark, str(tmp_path), tmp_path / "out").drop("first_date", "last_date")
+
+    begun = "Date,Open,Close,Volume,Ticker\n2020-01-02@,,1,10.0,A\n2020-01-02@,,7,,b\n"
+    assert_rows(update("A", prices_batch_9=begun), [("A", 0, 1, 9, 1.0, 10.0)])
+    later = {"prices_batch_9": f"{begun}2020-01-03@,,5,30,A\n", "prices_batch_10": "Ticker,Volume,Close,Date\nA,20,0,2020-01-02@"}
+    assert_rows(update("A\nB\nC", **later), [("A", 1, 2, 10, 2.5, 25.0), ("B", 0, 1, 9, 7.0, None), ("C", 0, 0, *[None] * 3)])
+    assert len(csv_records(tmp_path / "out/complete_prices")) == 3
+
+
+def test_caps_are_closes_times_shares_on_a_gapless_calendar(spark, one_ticker):
+    months = market.monthly_market_cap(spark, one_ticker)
+    assert months.count() == 10
+    valued = [("ABC", date(2024, 1, 31), 206.0, 198.0, 2.0), ("ABC", date(2024, 3, 31), 100.0, 100.0, 2.0)]
+    assert_rows(months.dropna(), valued)
+    assert_rows(market.quarterly_cap_rollup(spark, one_ticker).dropna(), [("ABC", "2024-Q1", 153.0, date(2024, 3, 31))])
+    quarters = market.quarterly_price_rollup(spark, one_ticker).drop("ticker", "avg_volatility")
+    assert_rows(quarters, [("2023-Q2", None, 10.0), ("2024-Q1", 76.5, 20.0)])
+
+
+def test_share_count_drift_needs_two_counts(spark, tmp_path):
+    counts = [("a", 1), ("A", 3), ("A", 5), ("B", 0.1), ("B", 0.1), ("C", 9)]
+    bodies = [(name, json.dumps({"sharesOutstanding": shares})) for name, shares in counts]
+    folder = data_folder(tmp_path, market_downloads=downloads(spark, "share_info", bodies))
+    assert_rows(market.share_count_drift(spark, folder), [("A", 3, 2.0, 2.0), ("B", 2, 0.0, 2.0)])
+
+
+def test_monthly_cap_averages_count_a_shared_day_once_and_round_to_even(spark, tmp_path):
+    pages = [{"01": 1, "02": 1.25}, {"02": 1.25}]
+    bodies = [json.dumps([{"date": f"2020-01-{day}", "marketCap": cap} for day, cap in page.items()]) for page in pages]
+    folder = data_folder(tmp_path, market_downloads=downloads(spark, "cap_history", zip("AA", bodies)))
+    months = market.monthly_cap_average(spark, folder)
+    assert months.count() == 174
+    assert_rows(months.dropna(), [("A", date(2020, 1, 31), 1.12)])
 
 
 def test_a_snapshot_stands_in_for_old_loads_and_survives_a_replay(spark, tmp_path):
     schema = "key int, value int"
     keyed = KeyedTable(spark, str(tmp_path), schema, ["key"], max_loads=2)
     for load, changes in [(0, {1: 0, 2: 0}), (1, {2: 1}), (2, {3: 2}), (3, {1: 99, 4: 99}), (3, {3: 3})]:
-        keyed.upsert(small_frame(spark, changes.items(), schema), load)
+        with settings(spark, {BUCKETS_SETTING: 1}):
+            keyed.upsert(small_frame(spark, changes.items(), schema), load)
     assert_rows(keyed.read(), [(1, 0), (2, 1), (3, 3)])
     assert_rows(keyed.resolve(keyed.versions(before=2)), [(1, 0), (2, 1)])
-    assert {path.split("/")[-2] for path in keyed.versions().inputFiles()} == {"snapshot_2", "load_3"}
+    assert {path.split("/")[-3] for path in keyed.versions().inputFiles()} == {"snapshot_2", "load_3"}
 
 
 def test_batches_may_be_csv_files(spark, tiny_dir, tmp_path):
