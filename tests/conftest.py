@@ -41,6 +41,15 @@ def tiny_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
 
 
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    """Small tables with nulls, repeated rows and repeated keys, if the samples include them."""
+    folder = Path(os.environ["TEST_DATA_DIR"], "odd")
+    if not folder.exists():
+        pytest.skip("TEST_DATA_DIR has no folder odd")
+    return str(folder)
+
+
 @pytest.fixture(params=["whole groups", "split groups"])
 def either_route(request, spark):
     """Run a test with ordinary groups, and again with every group above three rows counted as hot."""

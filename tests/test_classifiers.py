@@ -166,12 +166,14 @@ def test_training_job_predicts_every_sample_and_reports_on_the_test_side(spark,
     assert ModelStore(spark, f"{tmp_path}/models").newest("logistic", Scenario()).preprocessor().scales
 
 
-@pytest.mark.parametrize("train", [jobs.train_boosted_trees, jobs.train_kernel_svm, jobs.train_mlp])
-def test_default_models_rank_the_held_out_tickers(spark, data_dir, train):
+@pytest.mark.parametrize(
+    ("train", "least_area"), [(jobs.train_boosted_trees, 0.7), (jobs.train_kernel_svm, 0.6), (jobs.train_mlp, 0.6)]
+)
+def test_default_models_rank_the_held_out_tickers(spark, data_dir, train, least_area):
     results = train(spark, data_dir).toPandas()
     fitted, held_out = results.query("side == 'train'"), results.query("side == 'test'")
     assert mean_log_loss(fitted.label, fitted.probability) < mean_log_loss(fitted.label, fitted.label.mean())
-    assert roc_area(held_out.label, held_out.probability) > 0.6
+    assert roc_area(held_out.label, held_out.probability) > least_area
 
 
 def test_cross_validation_scores_each_sample_once(spark, data_dir):

@@ -10,10 +10,10 @@ import pytest
 
 from finpanel.operators import as_filed
 from finpanel.operators.facts import LINE_KEY, FilingTables
-from finpanel.plans.filings import consolidate_archives, update_fact_store
+from finpanel.plans.filings import as_filed_balance_sheet, consolidate_archives, update_fact_store
 from finpanel.sources.fact_store import FactStore
 from finpanel.sources.filing_archives import read_archives, write_archives
-from tests.helpers import assert_as_specified, assert_rows, csv_records, file_stamps, table
+from tests.helpers import assert_as_specified, assert_rows, csv_records, file_stamps, filing_folder, settings, table
 
 
 def test_archives_return_awkward_text_unchanged(spark, tmp_path):
@@ -47,13 +47,31 @@ def test_unpacked_downloads_are_consolidated_once(spark, tmp_path):
 
     newest = consolidate_archives(spark, f"{tmp_path}/in", f"{tmp_path}/newest", archives=["2020q2"])
     assert_rows(newest, [("sub", "2020q2", 1, 1, 0, 4, 0.0)])
+    assert_rows(consolidate_archives(spark, f"{tmp_path}/in", f"{tmp_path}/newest"), totals)
+
+
+def test_a_download_is_split_among_tasks_and_no_line_is_lost(spark, tmp_path):
+    header = "\t".join(table(spark, "filing_tag", []).drop("archive").columns)
+    # Made-up descriptions with a stray and with proper quotes, and two deliberately damaged lines.
+    docs = ['"never closed', '"a ""quoted""\ttab"', *(f"text {number}" for number in range(2000))]
+    damaged = ["Cut\tv", "Junk\tv\tno\t0\tmonetary\tI\tlabel\tdoc"]
+    lines = [f"T{number}\tv\t0\t0\tmonetary\tI\tlabel\t{doc}" for number, doc in enumerate(docs)]
+    (tmp_path / "in/2020q1").mkdir(parents=True)
+    (tmp_path / "in/2020q1/tag.txt").write_text("\n".join([header, *lines, *damaged]))
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        rows = read_archives(spark, f"{tmp_path}/in", "tag").selectExpr("doc", "spark_partition_id()").collect()
+    assert len({task for _, task in rows}) > 3
+    assert_rows([row[:1] for row in rows], zip([docs[0], 'a "quoted"\ttab', *docs[2:], None, "doc"]))
+    consolidate_archives(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert {record["line"] for record in csv_records(tmp_path / "out/malformed_lines")} == set(damaged)
 
 
 def up_to(tables: FilingTables, archive: str) -> FilingTables:
     return replace(tables, filings=tables.filings.where(f"archive <= '{archive}'"))
 
 
-def test_fact_store_grows_without_touching_stored_archives(spark, tiny_dir, tmp_path):
+def test_fact_store_grows_without_touching_stored_archives(spark, tiny_dir, tmp_path, either_route):
     store, tables = FactStore(spark, f"{tmp_path}/fact_store"), FilingTables.load(spark, tiny_dir)
     assert store.read().isEmpty()
     assert store.refresh(up_to(tables, "2020q4")) > 0
@@ -72,7 +90,7 @@ def test_fact_store_grows_without_touching_stored_archives(spark, tiny_dir, tmp_
 
 
 def test_a_stopped_run_of_many_filings_is_hidden_and_then_replaced(spark, tiny_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr("finpanel.sources.fact_store.MAX_BROADCAST_ROWS", 10)
+    monkeypatch.setattr("finpanel.operators.facts.MAX_BROADCAST_ROWS", 10)
     store, tables = FactStore(spark, str(tmp_path)), FilingTables.load(spark, tiny_dir)
     store.refresh(up_to(tables, "2020q4"), keep_unjoined=False)
     before = store.read().collect()
@@ -88,16 +106,11 @@ def test_a_stopped_run_of_many_filings_is_hidden_and_then_replaced(spark, tiny_d
         store.read_unjoined("facts")
 
 
-def test_common_tags_without_a_column_are_kept_as_entries(spark, tiny_dir):
-    tables = FilingTables.load(spark, tiny_dir)
-    amounts = as_filed.shown_amounts(tables)
-
-    def further_amounts(wide):
-        for row in map(lambda row: row.asDict(), wide.collect()):
-            entries = dict(row.pop("other_tags", []))
-            main = [row.pop(name) for name in as_filed.BALANCE_COLUMNS]
-            yield from ((*main, tag, amount) for tag, amount in {**row, **entries}.items() if amount is not None)
-
-    roomy, cramped = (as_filed.balance_sheets(amounts, tables.filings, limit) for limit in (200, 1))
-    assert len(roomy.columns) > len(cramped.columns) == len(as_filed.BALANCE_COLUMNS) + 2
-    assert_rows(further_amounts(cramped), further_amounts(roomy))
+def test_every_common_tag_gets_its_own_column(spark, tmp_path):
+    values = {f"Tag{number}": number for number in range(250)} | {"Assets": -1, "NAME": -2, "tag7": -3}
+    folder = filing_folder(spark, tmp_path, [{"adsh": "a"}], [("a", "BS", tag, 0, value) for tag, value in values.items()])
+    as_filed_balance_sheet(spark, folder, tmp_path / "out")
+    (row,) = spark.read.parquet(f"{tmp_path}/out/as_filed_balance_sheets").collect()
+    assert len(row) == len(as_filed.BALANCE_COLUMNS) + 252
+    assert [row[f"Tag{number}"] for number in range(250)] == list(range(250))
+    assert (row.assets, row.name, row.NAME_, row.tag7_) == (-1, "Acme", -2, -3)

@@ -18,6 +18,14 @@ def test_job_matches_its_statement(spark, data_dir, name):
     assert_as_specified(JOBS[name](spark, data_dir), name, data_dir)
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["build_panel_with_prices", "fact_store_build", "standardize_cash_flow", "monthly_market_cap", "resolve_requests"],
+)
+def test_main_jobs_match_on_tables_with_nulls_and_repeats(spark, odd_dir, name):
+    assert_as_specified(JOBS[name](spark, odd_dir), name, odd_dir)
+
+
 @pytest.mark.parametrize("name", ["build_panel", "sequence_windows", "expanding_folds"])
 def test_splitting_hot_groups_changes_nothing(spark, data_dir, name):
     with settings(spark, {GROUP_LIMIT_SETTING: 10}):

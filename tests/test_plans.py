@@ -9,11 +9,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from finpanel.operators.facts import FilingTables
+from finpanel.operators.facts import FilingTables, Reports
 from finpanel.operators.joins import join_summary
 from finpanel.plans import inputs, statements
 from finpanel.plans.registry import all_jobs
-from finpanel.streaming.facts import join_arrivals
+from finpanel.streaming.facts import join_arrivals, store_lines
 from tests.helpers import settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 2000}
@@ -25,6 +25,17 @@ def plan_of(rows) -> str:
     return text.getvalue()
 
 
+def without_broadcast_sides(plan: str) -> str:
+    """The plan without the branches that make its small, broadcast tables."""
+    kept, depth = [], None
+    for line in plan.splitlines():
+        indent = len(line) - len(line.lstrip(" :+-"))
+        if depth is None or indent <= depth:
+            kept.append(line)
+            depth = indent if "BroadcastExchange" in line else None
+    return "\n".join(kept)
+
+
 def shuffle_keys(plan: str) -> list[str]:
     return sorted(re.sub(r"#\w+", "", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*), \d+\),", plan))
 
@@ -38,13 +49,21 @@ def test_the_panel_shuffles_each_large_table_once_by_company(spark, tiny_dir):
 def test_standardization_reads_little_and_stays_within_a_filing(spark, tiny_dir):
     with settings(spark, NO_BROADCASTS):
         plan = plan_of(statements.cash_flow_details(spark, tiny_dir))
-    assert set(shuffle_keys(plan)) == {"adsh", "tag, version"}
+    assert shuffle_keys(without_broadcast_sides(plan)) == ["adsh"] * 2
     assert "EqualTo(stmt,CF)" in plan
     assert "EqualTo(uom,USD)" in plan
     assert "footnote" not in plan
     assert "plabel" not in plan
 
 
+@pytest.mark.parametrize(("broadcast_filings", "shuffles"), [(100_000, 2), (1, 4)])
+def test_facts_and_lines_are_shuffled_once_by_filing(spark, tiny_dir, monkeypatch, broadcast_filings, shuffles):
+    monkeypatch.setattr("finpanel.operators.facts.MAX_BROADCAST_ROWS", broadcast_filings)
+    with settings(spark, NO_BROADCASTS):
+        plan = plan_of(Reports.of(FilingTables.load(spark, tiny_dir)).pairs())
+    assert shuffle_keys(without_broadcast_sides(plan)) == ["adsh"] * shuffles
+
+
 @pytest.mark.parametrize(
     "name", ["forward_labels", "combined_monthly_prices", "quarterly_cap_rollup", "record_holder_history"]
 )
@@ -64,9 +83,13 @@ def test_a_hot_key_is_split_when_joined_to_its_summary(spark):
         assert "skew=true" in plan_of(joined)
 
 
-def test_a_batch_of_facts_drops_other_filings_before_any_shuffle(spark, tiny_dir):
+def test_a_batch_of_facts_reads_its_own_bucket_and_drops_other_filings_before_any_shuffle(spark, tiny_dir, tmp_path):
+    tables = FilingTables.load(spark, tiny_dir)
+    lines = store_lines(tables, f"{tmp_path}/stored_lines", buckets=16)
+    filing, bucket = lines.select("adsh", "bucket").first()
     with settings(spark, NO_BROADCASTS):
-        plan = plan_of(join_arrivals(FilingTables.load(spark, tiny_dir)))
-    above_the_lines = plan[: plan.index("filing_pre.parquet")].rsplit("Exchange hashpartitioning", 1)[1]
+        plan = plan_of(join_arrivals(tables.facts.where(F.col("adsh") == filing), lines, buckets=16))
+    above_the_lines = plan[: plan.index("stored_lines")].rsplit("Exchange hashpartitioning", 1)[1]
     assert re.search(r"BroadcastHashJoin \[adsh.*LeftSemi", above_the_lines)
+    assert re.search(rf"PartitionFilters: \[[^\]]*\(bucket#\d+ = {bucket}\)", plan)
     assert "adsh, ddate" not in shuffle_keys(plan)

@@ -82,3 +82,22 @@ def test_a_correction_rewrites_only_the_months_that_it_changes(spark, tmp_path):
     deliver(2, {})
     assert {row.month for row in spark.read.parquet(f"{root}/months/load_1").collect()} == {"2020-02", "2020-04"}
     assert streamed_months(spark, root).where("month = '2020-04'").first().volatility == pytest.approx(np.log(2))
+
+
+def test_a_batch_of_one_ticker_neither_reads_nor_writes_other_buckets(spark, tmp_path):
+    tickers = table(spark, "ticker string", [{"ticker": ticker} for ticker in "ABCDEF"])
+
+    def deliver(batch: int, names: str) -> None:
+        bars = [{"ticker": name, "bar_time": f"2020-01-0{batch + 2} 00:00:00+00:00"} for name in names]
+        apply_deliveries(table(spark, "price_bars", bars, close=1, batch=batch), batch, tickers=tickers, root=str(tmp_path))
+
+    deliver(0, "ABCDEF")
+    bucket = spark.read.parquet(f"{tmp_path}/bars/load_0").where("ticker = 'A'").first().bucket
+    others = [path for path in tmp_path.rglob("*.parquet") if path.parent.name != f"bucket={bucket}"]
+    for path in others:
+        # Deliberately corrupted, so that reading it would fail.
+        path.write_bytes(b"not parquet")
+    deliver(1, "A")
+    assert others
+    assert {path.parent.name for path in tmp_path.glob("*/load_1/*/*.parquet")} == {f"bucket={bucket}"}
+    assert spark.read.parquet(f"{tmp_path}/months/load_1").first().trading_days == 2
