@@ -17,14 +17,19 @@ CODES = 256
 _CHUNK_ROWS = 1024
 _CODEBOOK_ROWS = 16 * CODES
 _TRIAL_PAIRS = 8192
+_SAMPLED_ROWS_OF_A_CROWD = 8
 
 
 class Index(NamedTuple):
-    """``coarse`` is half x centroid x coordinate, and ``codebooks`` is subspace x code x coordinate."""
+    """``coarse`` is half x centroid x coordinate, and ``codebooks`` is subspace x code x coordinate.
+
+    ``crowds`` are the unit centres of the large groups of near copies that the sample revealed.
+    """
 
     coarse: np.ndarray
     codebooks: np.ndarray
     probes: int
+    crowds: np.ndarray
 
     @property
     def width(self) -> int:
@@ -39,6 +44,14 @@ class Index(NamedTuple):
         row, column = np.divmod(np.argsort(sums.reshape(len(points), -1), axis=1)[:, : self.probes], right.shape[1])
         return np.take_along_axis(left, row, 1) * self.coarse.shape[1] + np.take_along_axis(right, column, 1)
 
+    def cores(self, points: np.ndarray, threshold: float) -> np.ndarray:
+        """For each double-precision point the crowd, from 1, that is within half the threshold's angle; else 0.
+
+        By the triangle inequality, any two points of one core reach the threshold.
+        """
+        inside = points @ self.crowds.T > math.sqrt((1 + threshold) / 2) + 1e-9
+        return np.pad(inside, [(0, 0), (1, 0)]).argmax(axis=1)
+
     def residuals(self, points: np.ndarray, lists: np.ndarray | int) -> np.ndarray:
         """What the centres of the lists leave of the points, as subspace x point x coordinate."""
         left, right = np.divmod(lists, self.coarse.shape[1])
@@ -63,9 +76,12 @@ class Index(NamedTuple):
 def fit_index(sample: np.ndarray, lists: int, threshold: float, recall: float, seed: int = 0) -> Index:
     """Fit about ``lists`` lists, with enough probes to find a share ``recall`` of the pairs at the threshold itself."""
     random = np.random.default_rng(seed)
-    spread = _without_near_copies(sample, threshold)
+    # A large group of near copies would draw many centroids to itself, and be torn over their lists.
+    is_copy = _follows_a_near_copy(sample, threshold)
+    spread = sample[~is_copy]
     size = max(1, min(math.ceil(math.sqrt(lists)), len(spread) // 8))
-    index = Index(np.stack([_k_means(half, size, random) for half in np.hsplit(spread, 2)]), np.empty(0), 1)
+    coarse = np.stack([_k_means(half, size, random) for half in np.hsplit(spread, 2)])
+    index = Index(coarse, np.empty(0), 1, _crowd_centres(sample[is_copy], threshold))
     some = spread[:_CODEBOOK_ROWS]
     residuals = index.residuals(some, index.nearest_lists(some)[:, 0])
     index = index._replace(codebooks=np.stack([_k_means(part, min(CODES, len(some)), random) for part in residuals]))
@@ -88,13 +104,26 @@ def _share_found(index: Index, first: np.ndarray, second: np.ndarray) -> float:
     return found / len(first)
 
 
-def _without_near_copies(points: np.ndarray, threshold: float) -> np.ndarray:
-    """A large group of near copies would draw many centroids to itself, and be torn over their lists."""
-    kept = []
+def _follows_a_near_copy(points: np.ndarray, threshold: float) -> np.ndarray:
+    flags = []
     for number, chunk in enumerate(_chunks(points)):
         first = number * _CHUNK_ROWS
-        kept.append(chunk[~np.tril(chunk @ points[: first + len(chunk)].T >= threshold, first - 1).any(axis=1)])
-    return np.concatenate(kept)
+        flags.append(np.tril(chunk @ points[: first + len(chunk)].T >= threshold, first - 1).any(axis=1))
+    return np.concatenate(flags)
+
+
+def _crowd_centres(copies: np.ndarray, threshold: float) -> np.ndarray:
+    """The best connected point and its neighbours form a crowd, then the best connected of the rest, and so on."""
+    degrees = np.concatenate([(chunk @ copies.T >= threshold).sum(axis=1) for chunk in _chunks(copies)])
+    rest = copies[np.argsort(-degrees)[: (degrees >= _SAMPLED_ROWS_OF_A_CROWD).sum()]].astype(np.float64)
+    sums = []
+    while len(rest):
+        leader, rest = rest[0], rest[1:]
+        near = rest @ leader >= threshold
+        sums.append(leader + rest[near].sum(axis=0))
+        rest = rest[~near]
+    centres = np.reshape(sums, (-1, copies.shape[1]))
+    return centres / np.linalg.norm(centres, axis=1, keepdims=True)
 
 
 def _k_means(points: np.ndarray, size: int, random: np.random.Generator, steps: int = 8) -> np.ndarray:

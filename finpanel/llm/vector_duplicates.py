@@ -4,6 +4,9 @@ Equal vectors collapse to one weighted node. Every node is stored in one inverte
 nearest few as a query. Within a list, table-lookup distances rule out most pairs; they allow for each
 code's own error, so they lose none. The exact cosine decides the rest. Long lists are cut into tiles of
 bounded size, and a tile reports only link counts and a spanning forest, never its pairs.
+
+A large crowd of near copies would still cost its square. Its core, the nodes so near its centre that they
+must all link, is therefore only counted, and is kept in its own part of each list for outsiders to search.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from finpanel.llm.components import smallest_ids, spanning_forest
 from finpanel.llm.fitting import bounded_sample
 from finpanel.llm.product_codes import SUBSPACE_WIDTH, Index, fit_index
 from finpanel.llm.texts import offsets_of, once_per_worker, owners
-from finpanel.operators.joins import broadcast_if_small
+from finpanel.operators.joins import broadcast_if_small, join_summary
 from finpanel.storage import materialize
 from finpanel.workers import to_matrix, to_vectors
 
@@ -67,7 +70,8 @@ def near_duplicate_vectors(
     )
     results = rows.where("vector IS NULL").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
     if index := _fitted_index(nodes, threshold, recall, sample_rows, list_rows):
-        finds = materialize(_search(_tiles(_indexed(nodes, index), tile_rows), index, threshold))
+        indexed = _indexed(nodes, index, threshold)
+        finds = materialize(_search(_tiles(indexed, tile_rows), index, threshold).union(_within_cores(indexed)))
         degrees = finds.groupBy("node").agg(F.sum("links").alias("links"))
         forest = finds.where("root IS NOT NULL").select("node", "root")
         groups = smallest_ids(nodes.drop("embedding").join(degrees, "node", "left"), forest)
@@ -102,35 +106,57 @@ def _unit(vectors: pa.ListArray, width: int, kind: type) -> np.ndarray:
     return points
 
 
-def _indexed(nodes: DataFrame, index: Callable[[], Index]) -> DataFrame:
-    """Add the ``lists`` that each node probes, its own first, and its ``codes`` and their ``error`` there."""
+def _indexed(nodes: DataFrame, index: Callable[[], Index], threshold: float) -> DataFrame:
+    """Add the ``lists`` that each node probes, its own first, its ``codes`` and their ``error``, and its ``core``."""
 
     def entries(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for first in range(0, len(batch), _ROWS_PER_STEP):
-                points = _unit(batch.slice(first, _ROWS_PER_STEP), index().width, np.float32)
+                exact = _unit(batch.slice(first, _ROWS_PER_STEP), index().width, np.float64)
+                points = exact.astype(np.float32)
                 lists = index().nearest_lists(points)
                 codes, error = index().encode(points, lists[:, 0])
                 columns = {"lists": to_vectors(lists.astype(np.int32)), "codes": [*map(bytes, codes)], "error": error}
-                yield pa.record_batch(columns).to_struct_array()
+                yield pa.record_batch({**columns, "core": index().cores(exact, threshold)}).to_struct_array()
 
-    entry = F.arrow_udf(entries, "lists array<int>, codes binary, error float")("embedding")
+    entry = F.arrow_udf(entries, "lists array<int>, codes binary, error float, core long")("embedding")
     described = nodes.select("vector.label", "vector.width", "node", "copies", "embedding", entry.alias("entry"))
     return materialize(described.select("*", "entry.*").drop("entry"))
 
 
-def _tiles(indexed: DataFrame, tile_rows: int) -> DataFrame:
-    """One row per node, list and tile. Each part of a list's stored nodes meets each part of its queries."""
+def _within_cores(indexed: DataFrame) -> DataFrame:
+    """The finds among the nodes of each core, from its size and its smallest node alone."""
+    key = ["label", "width", "core"]
+    members = indexed.where("core > 0").select(*key, "node", "copies")
+    cores = members.groupBy(*key).agg(F.sum("copies").alias("size"), F.min("node").alias("root"))
+    return join_summary(members, cores, key).selectExpr("node", "size - copies AS links", "nullif(root, node) AS root")
+
+
+def _visits(indexed: DataFrame) -> DataFrame:
+    """One row per node, probed list and ``part`` of it: a core that the list holds, or 0 for all its other nodes."""
     key = ["label", "width", "list"]
-    visits = indexed.selectExpr("*", "lists[0] AS home", "explode(lists) AS list")
-    parts = [F.ceil(F.expr(rows) / tile_rows).alias(name) for name, rows in [("across", "count_if(list = home)"), ("down", "count(*)")]]
-    long_lists = materialize(visits.groupBy(*key).agg(*parts).where("down > 1"))
-    sized = visits.join(broadcast_if_small(long_lists, long_lists.count()), key, "left").fillna(1, ["across", "down"])
+    in_cores = indexed.where("core > 0").withColumn("list", F.col("lists")[0])
+    parted = materialize(in_cores.groupBy(*key).agg(F.array_append(F.collect_set("core"), 0).alias("parts")))
+    return (
+        indexed.selectExpr("*", "lists[0] AS home", "explode(lists) AS list")
+        .join(broadcast_if_small(parted, parted.count()), key, "left")
+        .selectExpr("*", "explode(coalesce(parts, array(0))) AS part")
+        .selectExpr("*", "list = home AND part = core AS is_stored", "part = 0 OR part != core AS is_query")
+    )
+
+
+def _tiles(indexed: DataFrame, tile_rows: int) -> DataFrame:
+    """One row per visit and tile. Each block of a part's stored nodes meets each block of its queries."""
+    key, visits = ["label", "width", "list", "part"], _visits(indexed)
+    across, down = (F.ceil(F.count_if(role) / tile_rows) for role in ("is_stored", "is_query"))
+    grids = visits.groupBy(*key).agg(across.alias("across"), down.alias("down"))
+    grids = materialize(grids.where("across > 1 OR down > 1"))
+    sized = visits.join(broadcast_if_small(grids, grids.count()), key, "left").fillna(1, ["across", "down"])
     common = [*key, "node", "copies", "embedding"]
-    stored = sized.where("list = home").selectExpr(
+    stored = sized.where("is_stored AND down > 0").selectExpr(
         *common, "lists", "codes", "error", "pmod(xxhash64(node), across) AS x", "explode(sequence(0, down - 1)) AS y"
     )
-    queries = sized.where("across > 0").selectExpr(
+    queries = sized.where("is_query AND across > 0").selectExpr(
         *common, "home", "explode(sequence(0, across - 1)) AS x", "pmod(xxhash64(node), down) AS y"
     )
     return stored.unionByName(queries, allowMissingColumns=True)
@@ -150,7 +176,7 @@ def _search(tiles: DataFrame, index: Callable[[], Index], threshold: float) -> D
         finds = [pa.table({"node": nodes[links > 0], "links": links[links > 0]}), pa.table({"node": node, "root": root})]
         return pa.concat_tables(finds, promote_options="default")
 
-    return tiles.groupBy("label", "width", "list", "x", "y").applyInArrow(search_tile, _FINDS)
+    return tiles.groupBy("label", "width", "list", "part", "x", "y").applyInArrow(search_tile, _FINDS)
 
 
 def _close_pairs(tile: pa.Table, index: Index, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -30,7 +30,9 @@ def test_a_hot_group_over_many_tiles_is_counted_exactly(spark):
     draw = np.random.default_rng(0)
     lone = unit(draw.normal(size=(500, 20)))
     crowd = at_cosine(np.repeat(lone[:1], 300, axis=0), 0.965, draw)
-    points = np.vstack([lone, crowd, np.repeat(crowd[:1], 100, axis=0), 7 * at_cosine(lone[1:40], 0.99, draw)])
+    core = at_cosine(np.repeat(lone[:1], 200, axis=0), 0.985, draw)
+    copies = np.repeat([crowd[0], core[0]], 100, axis=0)
+    points = np.vstack([lone, crowd, core, copies, 7 * at_cosine(lone[1:40], 0.99, draw)])
     labels = (draw.random(len(points)) < 0.2).astype(int)
     linked = (unit(points) @ unit(points).T >= 0.93) & (labels[:, None] == labels)
     ids = draw.permutation(len(points)).tolist()
@@ -40,6 +42,15 @@ def test_a_hot_group_over_many_tiles_is_counted_exactly(spark):
     assert_rows(found, zip(ids, (linked.sum(axis=1) - 1).tolist(), components, np.equal(ids, components).tolist()))
 
 
+def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark):
+    draw = np.random.default_rng(3)
+    lone = unit(draw.normal(size=(50, 32)))
+    points = np.vstack([lone, at_cosine(np.repeat(lone[:1], 30_000, axis=0), 0.99, draw)])
+    found = near_duplicate_vectors(table(spark, ((n, point, 0) for n, point in enumerate(points))), sample_rows=2000)
+    expected = [(0, 30_000, 30_001), *((number, 0, 1) for number in range(1, 50))]
+    assert_rows(found.groupBy("component_id", "n_links").count(), expected)
+
+
 def test_recall_right_above_the_threshold_and_no_link_right_below(spark):
     draw = np.random.default_rng(1)
     lone = unit(draw.normal(size=(3000, 64)))
