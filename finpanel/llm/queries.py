@@ -22,7 +22,7 @@ END_ID = 2
 SEQUENCE_TOKENS = 1024
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
-MAX_BROADCAST_LABELS = 2_000_000
+MAX_BROADCAST_LABELS = 1_000_000
 SMALL_TABLE_BYTES = 16 << 20
 BYTES_PER_SMALL_TASK = 1 << 20
 
