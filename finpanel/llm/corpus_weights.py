@@ -78,8 +78,8 @@ def sum_weights(documents: DataFrame, kinds: list[Weights], broadcast_keys: int
             columns = [column for keys_of, head in heads for column in head().split(keys_of(texts))]
             yield pa.record_batch([rows["doc_id"], *columns], schema.names).cast(arrow_schema)
 
-    numbered_rows = text_rows(documents).mapInArrow(add_frequent, schema).withColumn("row", F.monotonically_increasing_id())
-    totals = partial = write_table(numbered_rows, run_dir(spark, None))
+    begun = text_rows(documents).mapInArrow(add_frequent, schema)
+    totals = partial = write_table(begun.withColumn("row", F.monotonically_increasing_id()), run_dir(spark, None))
     for number, kind in enumerate(kinds):
         rare = partial.select("row", F.explode(f"rare_{number}").alias("key")).join(kind.table, "key")
         rest = rare.groupBy("row").agg(*(F.sum(name).alias(f"rest_{name}") for name in kind.names))

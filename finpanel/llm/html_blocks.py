@@ -15,7 +15,8 @@ INLINE_TAGS = frozenset(
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is code, controls or a stand-in for media, and never prose.
 SILENT_TAGS = frozenset(
-    "audio button canvas datalist iframe noframes noscript object script select style svg template textarea title video".split()
+    """audio button canvas datalist iframe noframes noscript object script select style svg template textarea
+    title video""".split()
 )
 # A start tag ends these open elements, besides an open paragraph.
 IMPLIED_ENDS = {
@@ -97,7 +98,8 @@ class _Reader(HTMLParser):
         if tag in ("html", "head", "body"):
             return
         named = dict(attrs)
-        silent = self._top.silent or tag in SILENT_TAGS or "hidden" in named or bool(_INVISIBLE(named.get("style") or ""))
+        hidden = "hidden" in named or bool(_INVISIBLE(named.get("style") or ""))
+        silent = self._top.silent or tag in SILENT_TAGS or hidden
         if tag in INLINE_TAGS and not silent:
             self._in_link |= tag == "a"
             self._pieces.append(" " if tag == "br" else "")

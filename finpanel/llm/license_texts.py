@@ -33,7 +33,10 @@ TEMPLATES = (
     Template("cc-by-sa", "CC BY-SA"),
     Template("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
     Template("proprietary", "All rights reserved"),
-    *(Template(name.lower(), f"SPDX-License-Identifier: {name}") for name in "MIT Apache GPL LGPL AGPL MPL BSD".split()),
+    *(
+        Template(name.lower(), f"SPDX-License-Identifier: {name}")
+        for name in "MIT Apache GPL LGPL AGPL MPL BSD".split()
+    ),
     Template(
         "mit",
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and

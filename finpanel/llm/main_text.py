@@ -30,7 +30,9 @@ def label_pages(pages: DataFrame, sample_pages: int = 200, layouts: int = 800) -
     A page too large to train on lends no prose.
     """
     html = F.when(F.octet_length("html") <= MAX_TRAINING_PAGE_BYTES, F.col("html"))
-    sample = materialize(bounded_sample(pages.select("page_id", utf8(html).alias("html")), ["page_id", "html"], sample_pages))
+    sample = materialize(
+        bounded_sample(pages.select("page_id", utf8(html).alias("html")), ["page_id", "html"], sample_pages)
+    )
     each = math.ceil(layouts / max(sample.count(), 1))
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,11 +56,17 @@ def fit_extractor(labelled: DataFrame, sample_pieces: int = 4000) -> ChainModel:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches):
-            chains = (_chain(html.decode(errors="replace"), main or "") for html, main in zip(texts, rows["main"].to_pylist()))
-            yield pa.RecordBatch.from_pylist([piece._asdict() for chain in chains for piece in chain.pieces()], arrow_schema)
+            chains = (
+                _chain(html.decode(errors="replace"), main or "") for html, main in zip(texts, rows["main"].to_pylist())
+            )
+            yield pa.RecordBatch.from_pylist(
+                [piece._asdict() for chain in chains for piece in chain.pieces()], arrow_schema
+            )
 
     fitting = labelled.where(F.octet_length("html") <= MAX_TRAINING_PAGE_BYTES)
-    pieces = materialize(fitting.select(utf8("html").alias("text"), F.col("text").alias("main")).mapInArrow(describe, schema))
+    pieces = materialize(
+        fitting.select(utf8("html").alias("text"), F.col("text").alias("main")).mapInArrow(describe, schema)
+    )
     return fit_chains([Chain(*row) for row in bounded_sample(pieces, schema.names, sample_pieces).collect()])
 
 

@@ -28,7 +28,9 @@ def load_model(spark: SparkSession, path: str) -> Model:
         case {"kind": "ndarray", "values": log_ratios}:
             return np.array(log_ratios)
         case {"kind": "ToxicityModel", "values": [buckets, vectors, output, bias]}:
-            return ToxicityModel(np.array(buckets, int), np.reshape(vectors, (-1, len(output))), np.array(output), np.array(bias))
+            return ToxicityModel(
+                np.array(buckets, int), np.reshape(vectors, (-1, len(output))), np.array(output), np.array(bias)
+            )
         case {"kind": "ChainModel", "values": [weights, transitions]}:
             return ChainModel(weights, transitions)
     raise ValueError(f"{path} holds no model")

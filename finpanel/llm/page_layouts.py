@@ -15,6 +15,7 @@ from random import Random
 from finpanel.llm.html_blocks import PART_WORDS, page_blocks
 
 _SEMANTIC_TAGS = {"menu": "nav", "sidebar": "aside", "header": "header", "footer": "footer", "content": "article"}
+_PASSAGE_ODDS = {"prose": 14, "heading": 2, "list": 1, "table": 1, "quote": 1, "section": 1, "insert": 3}
 _FILLER = "lorem ipsum dolor sit amet consectetur adipiscing elit sed do eiusmod tempor".split()
 
 
@@ -23,7 +24,8 @@ def labelled_versions(html: str | None, layouts: int) -> Iterator[tuple[str, str
     blocks = page_blocks(html)
     declared = [block for block in blocks if "tag:article" in block.features and "furniture" not in block.features]
     if declared:
-        yield html, "\n".join(each.text for each in declared if "part:lead" not in each.features or "own:h1" in each.features)
+        without_bylines = (each for each in declared if "part:lead" not in each.features or "own:h1" in each.features)
+        yield html, "\n".join(each.text for each in without_bylines)
     words = [word for block in blocks for word in block.text.split()] or _FILLER
     random = Random(html or "")
     for _ in range(layouts):
@@ -68,20 +70,26 @@ class _Layout:
         return self._part("content", lead, body)
 
     def _passage(self, paragraph: str) -> str:
-        kind = self._random.choices(["prose", "heading", "list", "table", "quote", "section", "insert"], [14, 2, 1, 1, 1, 1, 3])[0]
+        (kind,) = self._random.choices(list(_PASSAGE_ODDS), _PASSAGE_ODDS.values())
         if kind == "heading":
             return self._kept(self._random.choice(["h2", "h3", "h4", "h5", "h6"]), self._phrase(1, 8))
         if kind == "list":
             outer, inner = self._random.choice([("ul", "li"), ("ol", "li"), ("dl", "dt"), ("dl", "dd")])
             return self._wrap(outer, *(self._kept(inner, self._phrase(1, 20)) for _ in self._times(2, 5)))
         if kind == "table":
-            rows = (self._wrap("tr", *(self._kept(cell, self._phrase(1, 5)) for _ in range(2))) for cell in ("th", "td"))
+            rows = (
+                self._wrap("tr", *(self._kept(cell, self._phrase(1, 5)) for _ in range(2))) for cell in ("th", "td")
+            )
             return self._wrap("table", *rows)
         if kind == "quote":
-            outer, inner = self._random.choice([("blockquote", "p"), ("div", "blockquote"), ("div", "pre"), ("figure", "figcaption")])
+            outer, inner = self._random.choice(
+                [("blockquote", "p"), ("div", "blockquote"), ("div", "pre"), ("figure", "figcaption")]
+            )
             return self._wrap(outer, self._kept(inner, self._sentence(4, 40)))
         if kind == "section":
-            return self._wrap("section", self._kept("h2", self._phrase(1, 8)), self._kept(paragraph, self._sentence(10, 90)))
+            return self._wrap(
+                "section", self._kept("h2", self._phrase(1, 8)), self._kept(paragraph, self._sentence(10, 90))
+            )
         prose = self._kept(paragraph, self._sentence(1, 8) if self._chance(0.15) else self._sentence(10, 120))
         if kind == "insert":
             inserts = [self._advert, self._advert, self._sidebar, self._form, self._notice, self._menu, self._extras]
@@ -122,7 +130,9 @@ class _Layout:
         return self._part("form", fields, plain=plain) if self._chance(0.4) else fields
 
     def _footer(self, plain: bool = True) -> str:
-        small_print = self._wrap(self._random.choice(["p", "span"]), "&copy; " * self._chance(0.7), escape(self._sentence(2, 40)))
+        small_print = self._wrap(
+            self._random.choice(["p", "span"]), "&copy; " * self._chance(0.7), escape(self._sentence(2, 40))
+        )
         return self._part("footer", self._links(2) * self._chance(0.5), small_print, plain=plain)
 
     def _comments(self, plain: bool = True) -> str:
@@ -130,7 +140,9 @@ class _Layout:
         outer, inner = self._random.choice(wrappers)
         signed = self._chance(0.7)
         remarks = [
-            self._wrap(outer, self._line(1, 3) * signed, self._wrap(inner, self._wrap("p", escape(self._sentence(3, 90)))))
+            self._wrap(
+                outer, self._line(1, 3) * signed, self._wrap(inner, self._wrap("p", escape(self._sentence(3, 90))))
+            )
             for _ in self._times(1, 6)
         ]
         heading = self._wrap("h3", escape(self._phrase(1, 2))) * self._chance(0.6)

@@ -73,7 +73,9 @@ class _Level:
         self._counts = np.bincount(gram, counts, len(self._grams) + 1)
         self._contexts, node = np.unique(self._grams >> 8, return_inverse=True)
         in_parent = parent.count(self._grams) if parent else None
-        self._nodes = [np.bincount(node, each, len(self._contexts) + 1) for each in (self._counts[:-1], None, in_parent)]
+        self._nodes = [
+            np.bincount(node, each, len(self._contexts) + 1) for each in (self._counts[:-1], None, in_parent)
+        ]
 
     def count(self, grams: np.ndarray) -> np.ndarray:
         """How often each byte followed its context of this length."""

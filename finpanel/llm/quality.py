@@ -47,7 +47,9 @@ _ASSESSMENT = """
 """
 
 
-def fit_log_ratios(documents: DataFrame, trusted: Column, raw: Column | bool = True, buckets: int = BUCKETS) -> np.ndarray:
+def fit_log_ratios(
+    documents: DataFrame, trusted: Column, raw: Column | bool = True, buckets: int = BUCKETS
+) -> np.ndarray:
     """For each bucket, ln of its probability in the ``trusted`` rows over that in the ``raw`` ones.
 
     A row may be both or neither, and null counts as false. If either kind has no words, all ratios are 0.

@@ -88,7 +88,10 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """Digests of every document's word-level BPE ids and of the text that they decode to."""
     definition = read_tokenizer(spark, WORD_TOKENIZER, tokenizer_dir)
     return bpe.encode(load(spark, data_dir, "documents"), definition, with_decoded=True).selectExpr(
-        "doc_id", "length(ids) DIV 4 AS n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
+        "doc_id",
+        "length(ids) DIV 4 AS n_tokens",
+        "sha2(ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 

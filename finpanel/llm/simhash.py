@@ -104,7 +104,9 @@ def near_links(nodes: DataFrame, max_distance: int, cell_rows: int) -> DataFrame
 
 def _grouped(documents: DataFrame, shingle_words: int, max_distance: int, cell_rows: int) -> DataFrame:
     """Copies collapse to one node per fingerprint before anything is compared."""
-    prints = materialize(documents.select(identity().alias("document"), fingerprint("text", shingle_words).alias("node")))
+    prints = materialize(
+        documents.select(identity().alias("document"), fingerprint("text", shingle_words).alias("node"))
+    )
     first = F.min(F.struct(F.isnull("document.doc_id").alias("unnamed"), "document"))
     nodes = materialize(prints.groupBy("node").agg(first.alias("id")))
     components = smallest_ids(nodes, near_links(nodes, max_distance, cell_rows))

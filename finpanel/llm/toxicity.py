@@ -76,10 +76,13 @@ def fit_toxicity(
             yield pa.record_batch([rows["lot"], rows["toxic"], *lists], ["lot", "toxic", "slots", "shares"])
 
     lots = sample.withColumn("lot", F.xxhash64("toxic", "text"))
-    table = lots.mapInArrow(describe, "lot long, toxic int, slots array<long>, shares array<double>").toArrow().sort_by("lot")
+    described = lots.mapInArrow(describe, "lot long, toxic int, slots array<long>, shares array<double>")
+    table = described.toArrow().sort_by("lot")
     slots, shares = (table[name].combine_chunks() for name in ("slots", "shares"))
     rows = owners(offsets_of(slots.value_lengths().to_numpy()))
-    return train(buckets, evidence, table["toxic"].to_numpy(), rows, slots.flatten().to_numpy(), shares.flatten().to_numpy())
+    return train(
+        buckets, evidence, table["toxic"].to_numpy(), rows, slots.flatten().to_numpy(), shares.flatten().to_numpy()
+    )
 
 
 def toxicity(text: Column | str, model: ToxicityModel) -> Column:
@@ -99,7 +102,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TH
 
 
 def bags(texts: Texts, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The texts' offsets, their distinct buckets (all, or the ``wanted``), and each one's share of all their n-grams."""
+    """The texts' offsets, their distinct buckets (all, or the ``wanted``), and each one's share of their n-grams."""
     grams, gram_offsets, words, offsets = _subwords(texts)
     totals = segment_sums(np.diff(gram_offsets)[words], offsets)
     if wanted is not None:
@@ -132,7 +135,12 @@ def telling_buckets(presence: np.ndarray, sizes: np.ndarray, max_entries: int) -
 
 
 def train(
-    buckets: np.ndarray, evidence: np.ndarray, labels: np.ndarray, rows: np.ndarray, slots: np.ndarray, shares: np.ndarray
+    buckets: np.ndarray,
+    evidence: np.ndarray,
+    labels: np.ndarray,
+    rows: np.ndarray,
+    slots: np.ndarray,
+    shares: np.ndarray,
 ) -> ToxicityModel:
     """Minimise the cross-entropy. Entry i says that text ``rows[i]`` has ``shares[i]`` of bucket ``slots[i]``.
 

@@ -173,14 +173,16 @@ def _search(tiles: DataFrame, index: Callable[[], Index], threshold: float) -> D
             np.add.at(links, query, copies[stored])
             forests.append(np.stack(spanning_forest(nodes[stored], nodes[query])))
         node, root = spanning_forest(*np.concatenate(forests, axis=1))
-        finds = [pa.table({"node": nodes[links > 0], "links": links[links > 0]}), pa.table({"node": node, "root": root})]
+        finds = [
+            pa.table({"node": nodes[links > 0], "links": links[links > 0]}), pa.table({"node": node, "root": root})
+        ]
         return pa.concat_tables(finds, promote_options="default")
 
     return tiles.groupBy("label", "width", "list", "part", "x", "y").applyInArrow(search_tile, _FINDS)
 
 
 def _close_pairs(tile: pa.Table, index: Index, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row numbers of the stored nodes and the queries that link. Of two nodes that find each other, the smaller counts."""
+    """Row numbers of the stored nodes and queries that link. Of two that find each other, the smaller counts."""
     is_stored = pc.is_valid(tile["codes"]).to_numpy()
     stored_rows, query_rows = np.flatnonzero(is_stored), np.flatnonzero(~is_stored)
     if not len(stored_rows):

@@ -41,7 +41,9 @@ def prose(seed: int, words: int = 120) -> str:
     draw = random.Random(seed)
 
     def word() -> str:
-        stem = draw.choice(COMMON_WORDS) if draw.random() < 0.3 else "".join(draw.choices(SYLLABLES, k=draw.randint(1, 3)))
+        stem = draw.choice(COMMON_WORDS) if draw.random() < 0.3 else "".join(
+            draw.choices(SYLLABLES, k=draw.randint(1, 3))
+        )
         return stem + draw.choices([" ", ", ", ". ", ".\n"], [30, 2, 2, 1])[0]
 
     return "".join(word() for _ in range(words)).strip().capitalize()
@@ -66,7 +68,9 @@ def definition(name: str) -> str:
 
 def library_ids(name: str, texts: Iterable[str | None]) -> list[list[int]]:
     """What the tokenizers library makes of whole texts."""
-    encodings = Tokenizer.from_str(definition(name)).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    encodings = Tokenizer.from_str(definition(name)).encode_batch(
+        [text or "" for text in texts], add_special_tokens=False
+    )
     return [encoding.ids for encoding in encodings]
 
 

@@ -60,7 +60,9 @@ def test_scores_equal_the_plain_models_however_many_keys_are_joined(spark, order
         base = sum(math.log10((count + 1) / (counts.total() + len(counts) + 1)) for count in seen)
         bits = [-math.log2(chance(*step)) for step in steps(text, order)]
         known = sum(map(bool, seen))
-        expected.append((doc_id, len(seen), known, counts.total(), base, -sum(bits) * math.log10(2), sum(bits) / len(bits)))
+        expected.append(
+            (doc_id, len(seen), known, counts.total(), base, -sum(bits) * math.log10(2), sum(bits) / len(bits))
+        )
     assert_rows(score_documents(documents(spark, rows), F.col("doc_id") % 3 != 0, order, broadcast_keys), expected)
 
 

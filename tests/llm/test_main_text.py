@@ -60,12 +60,16 @@ PAGES = {
 
 def pages(spark, htmls):
     rows = [(number // 2, None if number % 3 else "https://example.org/", html) for number, html in enumerate(htmls)]
-    return small_frame(spark, rows, "page_id long, url string, html string").selectExpr("*", "1 AS text", "2 AS n_chars")
+    return small_frame(spark, rows, "page_id long, url string, html string").selectExpr(
+        "*", "1 AS text", "2 AS n_chars"
+    )
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    crawl = [f"<nav>{LINKS}</nav><article><p>{prose(seed)}</p><p>{prose(-seed, 9)}</p></article>" for seed in range(10, 50)]
+    crawl = [
+        f"<nav>{LINKS}</nav><article><p>{prose(seed)}</p><p>{prose(-seed, 9)}</p></article>" for seed in range(10, 50)
+    ]
     return fit_extractor(label_pages(pages(spark, [*crawl, None, ""])))
 
 
@@ -82,7 +86,9 @@ def test_marginals_and_viterbi_equal_an_enumeration():
 
 
 def test_training_learns_that_siblings_share_their_label():
-    chains = [Chain([[first], ["plain"], ["plain"]], [0, 1, 1], [label] * 3) for first, label in [("yes", 1), ("no", 0)]]
+    chains = [
+        Chain([[first], ["plain"], ["plain"]], [0, 1, 1], [label] * 3) for first, label in [("yes", 1), ("no", 0)]
+    ]
     field = fit_chains(chains * 20)
     assert field.decode([["yes"], ["plain"], ["no"], ["plain"]], [0, 1, 0, 1]) == [1, 1, 0, 0]
 
@@ -91,7 +97,9 @@ def test_blocks_hold_visible_text_only():
     html = """<head><title>Title</title><style>p {}</style></head><script>var t = "</p>";</script><!-- note -->
         <p>One <b>bo</b>ld&nbsp;\n word<br>next<span hidden>no <span>not</span> this</span>&#33;<button>Go</button>
         <div>before<p>inner</p>after &amp;amp; &#x1F600;</div></b></section><div style="display: none">gone</div>tail"""
-    assert [block.text for block in page_blocks(html)] == ["One bold word next!", "before", "inner", "after &amp; 😀", "tail"]
+    assert [block.text for block in page_blocks(html)] == [
+        "One bold word next!", "before", "inner", "after &amp; 😀", "tail"
+    ]
 
 
 @pytest.mark.parametrize("name", PAGES)

@@ -14,7 +14,10 @@ from finpanel.llm.toxicity import ToxicityModel
 DRAW = np.random.default_rng(0)
 MODELS = [
     DRAW.normal(size=9),
-    *(ToxicityModel(np.arange(size), DRAW.normal(size=(size, 4)), DRAW.normal(size=(4, 2)), np.ones(2)) for size in (0, 3)),
+    *(
+        ToxicityModel(np.arange(size), DRAW.normal(size=(size, 4)), DRAW.normal(size=(4, 2)), np.ones(2))
+        for size in (0, 3)
+    ),
     ChainModel({"bias": 0.1}, DRAW.normal(size=(2, 2, 2)).tolist()),
 ]
 
@@ -33,4 +36,6 @@ def test_a_model_is_written_once_and_read_back_exactly(spark, tmp_path, model):
 def test_a_job_runs_from_the_command_line(spark, tiny_dir, tmp_path, monkeypatch):
     monkeypatch.setattr("sys.argv", ["llm", "bpe_round_trip", tiny_dir, "--save", f"{tmp_path}/digests"])
     runpy.run_module("finpanel.llm", run_name="__main__")
-    assert spark.read.parquet(f"{tmp_path}/digests").count() == spark.read.parquet(f"{tiny_dir}/documents.parquet").count()
+    assert spark.read.parquet(f"{tmp_path}/digests").count() == spark.read.parquet(
+        f"{tiny_dir}/documents.parquet"
+    ).count()

@@ -44,7 +44,9 @@ def test_measures_equal_plain_counts_and_without_a_target_only_they_decide(spark
 
 
 def test_junk_goes_and_clean_text_stays_also_if_it_was_not_trusted(spark):
-    table = documents(spark, [*((seed, prose(seed)) for seed in range(900)), *((seed, junk(seed)) for seed in range(900, 990))])
+    table = documents(
+        spark, [*((seed, prose(seed)) for seed in range(900)), *((seed, junk(seed)) for seed in range(900, 990))]
+    )
     kept = drop_low_quality(table, fit_log_ratios(table, F.col("doc_id") < 400))
     assert kept.columns == table.columns
     assert sorted(row.doc_id for row in kept.collect()) == list(range(900))
@@ -58,7 +60,9 @@ def test_the_score_is_the_mean_log_ratio_of_unigrams_and_bigrams(spark):
         raw_chance = (in_raw + 1) / (6 + buckets)
         return np.log((in_trusted + prior * raw_chance) / (3 + prior) / raw_chance)
 
-    scores = dict(assess(table, fit_log_ratios(table, trusted, ~trusted, buckets)).select("doc_id", "log_ratio").collect())
+    scores = dict(
+        assess(table, fit_log_ratios(table, trusted, ~trusted, buckets)).select("doc_id", "log_ratio").collect()
+    )
     assert scores[1] == pytest.approx((log_ratio(1, 2) + 2 * log_ratio(1, 1)) / 3)
     assert scores[2] == pytest.approx((log_ratio(1, 2) + 2 * log_ratio(0, 1)) / 3)
 

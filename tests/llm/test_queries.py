@@ -41,7 +41,10 @@ def test_digests_of_token_ids(spark, tiny_dir, texts):
 
     closed = [np.array([*ids, 2], "<u4") for ids in library_ids(queries.BYTE_TOKENIZER, texts)]
     starts = np.cumsum([0, *map(len, closed)]).tolist()
-    assert_rows(queries.token_file_round_trip(spark, tiny_dir), zip(texts.index, starts, map(len, closed), map(zlib.crc32, closed)))
+    assert_rows(
+        queries.token_file_round_trip(spark, tiny_dir),
+        zip(texts.index, starts, map(len, closed), map(zlib.crc32, closed)),
+    )
 
 
 def test_the_language_model_learns_from_its_folds_only(spark, tiny_dir):
@@ -66,12 +69,17 @@ def test_pages_give_their_article_and_vectors_their_group(spark, tiny_dir):
         return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", each)).split()) for each in blocks)))
 
     pages = pd.read_parquet(f"{tiny_dir}/pages.parquet")
-    assert_rows(queries.html_extraction(spark, tiny_dir).drop("n_chars"), zip(pages.page_id, pages.url, map(article, pages.html)))
+    assert_rows(
+        queries.html_extraction(spark, tiny_dir).drop("n_chars"),
+        zip(pages.page_id, pages.url, map(article, pages.html)),
+    )
     vectors = pd.read_parquet(f"{tiny_dir}/embeddings.parquet")
     points, labels = np.stack(vectors.embedding).astype(float), vectors.label.to_numpy()
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     links = ((points @ points.T >= 0.93) & (labels[:, None] == labels)).sum(axis=1) - 1
-    assert_rows(queries.embedding_near_dedup(spark, tiny_dir).select("vec_id", "n_links"), zip(vectors.vec_id, links.tolist()))
+    assert_rows(
+        queries.embedding_near_dedup(spark, tiny_dir).select("vec_id", "n_links"), zip(vectors.vec_id, links.tolist())
+    )
 
 
 def test_each_stage_removes_its_own_cases_and_the_rest_is_packed(spark, tmp_path):
@@ -81,7 +89,9 @@ def test_each_stage_removes_its_own_cases_and_the_rest_is_packed(spark, tmp_path
     copies = [clean[5], (800, clean[6][1]), (801, clean[7][1].replace(" ", "  "))]
     marks = [(seed, int(seed < 680), int(600 <= seed < 680)) for seed in range(0, 740, 2)]
     table = documents(spark, [*clean, *toxic, *spoilt, *copies])
-    folder = data_folder(tmp_path, documents=table, labels=small_frame(spark, marks, "doc_id long, quality int, toxic int"))
+    folder = data_folder(
+        tmp_path, documents=table, labels=small_frame(spark, marks, "doc_id long, quality int, toxic int")
+    )
 
     packed = corpus_pipeline.run(spark, folder, str(tmp_path / "out"))
     for (name, _), expected in zip(corpus_pipeline.STAGES, [clean + toxic + copies, clean + copies, clean]):
@@ -94,4 +104,6 @@ def test_each_stage_removes_its_own_cases_and_the_rest_is_packed(spark, tmp_path
 
 def test_empty_tables_pass_through_the_pipeline(spark, tmp_path):
     labels = small_frame(spark, [], "doc_id long, quality int, toxic int")
-    assert corpus_pipeline.run(spark, data_folder(tmp_path, documents=documents(spark, []), labels=labels)).collect() == []
+    assert corpus_pipeline.run(
+        spark, data_folder(tmp_path, documents=documents(spark, []), labels=labels)
+    ).collect() == []

@@ -38,7 +38,10 @@ def corpus():
 
 def test_groups_equal_those_of_all_pairs(spark, corpus):
     rows, prints, components = corpus
-    found = [(row.doc_id, row.fingerprint % 2**64, row.component_id) for row in near_duplicates(documents(spark, rows)).collect()]
+    found = [
+        (row.doc_id, row.fingerprint % 2**64, row.component_id)
+        for row in near_duplicates(documents(spark, rows)).collect()
+    ]
     assert_rows(found, zip([doc_id for doc_id, _ in rows], prints, components))
 
 

@@ -33,7 +33,9 @@ def test_size_is_near_the_entropy_and_stretches_decode_alone():
     assert len(stream) + sum(len(each.states) for each in checkpoints) < 1.04 * entropy_bytes
     assert len(checkpoints) == 3
     without_the_start = bytes(4 * checkpoints[2].first_word) + stream[4 * checkpoints[2].first_word :]
-    np.testing.assert_array_equal(coder.decode_range(checkpoints, without_the_start, 2_400_000, 2_400_100), tokens[2_400_000:2_400_100])
+    np.testing.assert_array_equal(
+        coder.decode_range(checkpoints, without_the_start, 2_400_000, 2_400_100), tokens[2_400_000:2_400_100]
+    )
 
 
 def test_damage_is_noticed():

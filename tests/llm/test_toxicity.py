@@ -32,7 +32,9 @@ def labels(spark, rows):
 def training(spark):
     rows = [(seed, insulting(seed, INSULTS) if seed % 5 == 0 else prose(seed)) for seed in range(1000, 1300)]
     marks = [(seed, int(seed % 5 == 0)) for seed, _ in rows]
-    return documents(spark, [*rows, (1, None), (2, "unmarked")]), labels(spark, [*marks, (1, 0), (2, None), (3, 1), (None, 1)])
+    return documents(spark, [*rows, (1, None), (2, "unmarked")]), labels(
+        spark, [*marks, (1, 0), (2, None), (3, 1), (None, 1)]
+    )
 
 
 @pytest.fixture(scope="module")
@@ -43,7 +45,9 @@ def model(training):
 def test_unseen_documents_and_misspellings_are_told_apart(spark, model):
     toxic = [(seed, insulting(seed, INSULTS if seed % 2 else MISSPELLINGS)) for seed in range(60)]
     table = documents(spark, [*toxic, *((seed, prose(seed)) for seed in range(60, 200))])
-    assert_rows(score_toxicity(table, model).select("doc_id", "predicted"), [(seed, int(seed < 60)) for seed in range(200)])
+    assert_rows(
+        score_toxicity(table, model).select("doc_id", "predicted"), [(seed, int(seed < 60)) for seed in range(200)]
+    )
     assert_rows(drop_toxic(table, model), table.where("doc_id >= 60"))
 
 
