@@ -77,7 +77,9 @@ def _assign(members: pa.Table, vectors: np.ndarray, children: pa.Table, pivots:
     return {"neighbor": members["neighbor"], "features": members["features"], **placed}
 
 
-def _route(k: int, probes: float, queries: pa.Table, vectors: np.ndarray, children: pa.Table, pivots: np.ndarray) -> dict:
+def _route(
+    k: int, probes: float, queries: pa.Table, vectors: np.ndarray, children: pa.Table, pivots: np.ndarray
+) -> dict:
     """The children that neither their extent nor their border puts out of reach, with a ``bound`` on their distance."""
     extents, sizes = children["extent"].to_numpy(), children["size"].to_numpy()
     lower, upper = _squared_distance_bounds(vectors, pivots)
@@ -109,7 +111,9 @@ def _search(k: int, queries: pa.Table, vectors: np.ndarray, candidates: pa.Table
     return {**pairs, "distance": exact[best]}
 
 
-def _meet(visits: DataFrame, offered: DataFrame, order: str, compare: Comparison, schema: str, block_rows: int) -> DataFrame:
+def _meet(
+    visits: DataFrame, offered: DataFrame, order: str, compare: Comparison, schema: str, block_rows: int
+) -> DataFrame:
     """Compare every lane of a ``cell``'s visitors with each of the ``shards`` of its offers, sorted by ``order``."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -124,12 +128,18 @@ def _meet(visits: DataFrame, offered: DataFrame, order: str, compare: Comparison
             return arrow_schema.empty_table()
         return pa.concat_tables(results(asking, block.sort_by(order)))
 
-    crowded = materialize(visits.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("lanes")).where("lanes > 1"))
+    crowded = materialize(
+        visits.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("lanes")).where("lanes > 1")
+    )
     crowded = broadcast_if_small(crowded, crowded.count())
     visits, offered = (rows.join(crowded, "cell", "left").fillna(1, "lanes") for rows in (visits, offered))
     asker = "query" if "query" in visits.columns else "neighbor"
-    visits = visits.selectExpr("*", "explode(sequence(0L, shards - 1)) AS shard", f"pmod(xxhash64({asker}), lanes) AS lane")
-    offered = offered.selectExpr("*", f"pmod(xxhash64({order}), shards) AS shard", "explode(sequence(0L, lanes - 1)) AS lane")
+    visits = visits.selectExpr(
+        "*", "explode(sequence(0L, shards - 1)) AS shard", f"pmod(xxhash64({asker}), lanes) AS lane"
+    )
+    offered = offered.selectExpr(
+        "*", f"pmod(xxhash64({order}), shards) AS shard", "explode(sequence(0L, lanes - 1)) AS lane"
+    )
     # Both sides may descend from one table. Fresh aliases let Spark tell their columns apart.
     offered, tile = offered.toDF(*offered.columns), ["cell", "shard", "lane"]
     return visits.groupBy(tile).cogroup(offered.groupBy(tile)).applyInArrow(compare_tile, schema)
@@ -179,7 +189,8 @@ class PivotTree:
 
     def search(self, queries: DataFrame, leaves: DataFrame, k: int) -> DataFrame:
         """For every block of the ``leaves``, the k members nearest to each query, if they lie within its ``radius``."""
-        schema = f"query {dict(queries.dtypes)['query']}, neighbor {dict(self.members.dtypes)['neighbor']}, distance double"
+        types = dict(queries.dtypes + self.members.dtypes)
+        schema = f"query {types['query']}, neighbor {types['neighbor']}, distance double"
         shards = f"ceil(size / {self.block_rows}) AS shards"
         large = self.levels[-1].selectExpr("child AS cell", shards).where("shards > 1")
         offered = self.members.join(broadcast_if_small(large, large.count()), "cell", "left").fillna(1, "shards")

@@ -164,7 +164,9 @@ def balance_sheets(amounts: DataFrame, filings: DataFrame) -> DataFrame:
     tags = sorted(row.tag for row in common.collect() if row.tag not in main)
     further = _column_names(tags, taken=[*BALANCE_COLUMNS, *_PERIOD, "period", "", *main.values()])
     names = main | further
-    lookup = broadcast_if_small(small_frame(amounts.sparkSession, names.items(), "tag string, heading string"), len(names))
+    lookup = broadcast_if_small(
+        small_frame(amounts.sparkSession, names.items(), "tag string, heading string"), len(names)
+    )
     wide = amounts.join(lookup, "tag").groupBy(*_PERIOD).pivot("heading", list(names.values())).max("amount")
     items = (f"{first_of(*map(main.get, synonyms))} AS {item}" for item, synonyms in BALANCE_TAGS.items())
     return _with_dated_filer(wide, filings).selectExpr(*_DATED_FILER, *items, *map(quoted, further.values())).distinct()

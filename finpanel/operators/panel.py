@@ -128,7 +128,9 @@ def panel_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """
     content = [name for name in after.columns if name != "row_no"]
     both = stack([before.drop("row_no"), after]).groupBy(*content)
-    versions = both.agg(F.expr("count_if(row_no IS NULL) AS old"), F.count("row_no").alias("new"), F.min("row_no").alias("row_no"))
+    versions = both.agg(
+        F.expr("count_if(row_no IS NULL) AS old"), F.count("row_no").alias("new"), F.min("row_no").alias("row_no")
+    )
     quarters = versions.groupBy(*SHARE_KEY, "quarter").agg(
         F.sum("old").alias("rows_before"),
         F.sum("new").alias("rows_after"),

@@ -53,7 +53,9 @@ def priced_panel(spark: SparkSession, data_dir: str, daily: DataFrame) -> DataFr
     return assemble_panel(replace(panel_sources(spark, data_dir), quarterly_prices=prices))
 
 
-def panel_sources(spark: SparkSession, data_dir: str, statements: Mapping[str, DataFrame] | None = None) -> PanelSources:
+def panel_sources(
+    spark: SparkSession, data_dir: str, statements: Mapping[str, DataFrame] | None = None
+) -> PanelSources:
     """The data folder's inputs to the panel, optionally with other ``statements`` than its ready ones."""
     return PanelSources(
         statements or load_statements(spark, data_dir),

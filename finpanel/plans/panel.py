@@ -31,7 +31,7 @@ from finpanel.sources.fact_store import FactStore
 from finpanel.sources.panel_files import PanelFiles, read_panel_sources
 from finpanel.sources.panel_store import PanelStore
 from finpanel.sources.statement_files import read_statement_file
-from finpanel.sources.tables import STATEMENT_TABLES, load, load_statements
+from finpanel.sources.tables import STATEMENT_TABLES, load
 from finpanel.sources.warehouse import conform, load_table
 from finpanel.standardize.preparation import prepare_facts
 from finpanel.standardize.statements import KINDS, StatementKind, exported_rows
@@ -113,7 +113,12 @@ def priced_panel_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def panel_from_files(
-    spark: SparkSession, csv_dir: str, output_dir: str | None = None, *, quarterly_cash_flows: bool = False, **paths: str
+    spark: SparkSession,
+    csv_dir: str,
+    output_dir: str | None = None,
+    *,
+    quarterly_cash_flows: bool = False,
+    **paths: str,
 ) -> DataFrame:
     """Build the panel from comma-separated files, with prices if the path ``monthly_prices`` is given.
 
@@ -136,7 +141,9 @@ def refresh_panel(spark: SparkSession, data_dir: str, output_dir: str | None = N
     need not be offered. Without a new archive, nothing is written and the last report is returned.
     """
     store = PanelStore(spark, f"{run_dir(spark, output_dir)}/panel_store")
-    store.refresh(FilingTables.load(spark, data_dir), inputs.months(spark, data_dir), load(spark, data_dir, "cap_matrix"))
+    store.refresh(
+        FilingTables.load(spark, data_dir), inputs.months(spark, data_dir), load(spark, data_dir, "cap_matrix")
+    )
     return store.changes()
 
 

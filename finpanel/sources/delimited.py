@@ -107,7 +107,8 @@ def read_tab_lines(spark: SparkSession, paths: list[str], header: Sequence[str],
 
     carefully = F.regexp_extract_all(F.concat(line, F.lit("\t")), F.lit(rf"({_QUOTED_CELL}|[^\t]*)\t"))
     cells = F.when(line.contains('"'), F.transform(carefully, unquoted)).otherwise(F.split(line, "\t"))
-    lines = spark.read.text(paths).where(line != "").select(line, parsed_once(cells).alias("cells"), "_metadata.file_path")
+    filled = spark.read.text(paths).where(line != "")
+    lines = filled.select(line, parsed_once(cells).alias("cells"), "_metadata.file_path")
 
     texts = {field.name: F.nullif(F.get("cells", header.index(field.name)), F.lit("")) for field in declared}
     values = {field.name: texts[field.name].try_cast(field.dataType) for field in declared}

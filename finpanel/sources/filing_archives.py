@@ -55,7 +55,9 @@ def read_archives(spark: SparkSession, root: str, source: str, archives: Sequenc
 
 
 def _files(spark: SparkSession, root: str, source: str, archives: Sequence[str] | None) -> list[str]:
-    paths = (path for name in (f"{source}.txt", f"table={source}") for path in matching_paths(spark, f"{root}/*/{name}"))
+    paths = (
+        path for name in (f"{source}.txt", f"table={source}") for path in matching_paths(spark, f"{root}/*/{name}")
+    )
     return [path for path in paths if archives is None or _folder_name(path) in archives]
 
 

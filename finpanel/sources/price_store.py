@@ -34,7 +34,9 @@ def merge_batches(table: KeyedTable, deliveries: DataFrame, tickers: DataFrame)
     arrived = daily_bars(deliveries, tickers)
     if not table.is_new():
         rivals = stack([arrived, table.versions()])
-        arrived = materialize(best_per_key(rivals, BAR_KEY, [*BAR_PRECEDENCE, "load"]).where("load IS NULL").drop("load"))
+        arrived = materialize(
+            best_per_key(rivals, BAR_KEY, [*BAR_PRECEDENCE, "load"]).where("load IS NULL").drop("load")
+        )
         if arrived.isEmpty():
             return table.read()
     table.upsert(arrived)

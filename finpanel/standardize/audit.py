@@ -10,11 +10,10 @@ from finpanel.session import small_frame
 from finpanel.standardize.rules import FIRED, Rule
 from finpanel.standardize.statements import StatementKind
 
+DUPLICATE = Rule("duplicate", "FACT", "Drops the further values of a tag that is shown more than once.")
+DIRECTION = Rule("direction", "FACT", "Gives a cost, an inflow or an outflow the sign that its tag implies.")
 # The rules that prepare facts, each with SQL for the number of facts that it touched.
-FACT_RULES = {
-    Rule("duplicate", "FACT", "Drops the further values of a tag that is shown more than once."): "duplicates",
-    Rule("direction", "FACT", "Gives a cost, an inflow or an outflow the sign that its tag implies."): "bigint(sign_changed)",
-}
+FACT_RULES = {DUPLICATE: "duplicates", DIRECTION: "bigint(sign_changed)"}
 
 
 def fact_log(kind: StatementKind, facts: DataFrame) -> DataFrame:

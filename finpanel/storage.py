@@ -104,7 +104,9 @@ def bucket_of(key: str, buckets: int) -> Column:
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Write the folders that ``rows`` fall into, in place of any unfinished ones, and leave all others."""
     claim(rows.sparkSession, path)
-    rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    rows.write.option("partitionOverwriteMode", "dynamic").parquet(
+        path, mode="overwrite", partitionBy=list(partition_by)
+    )
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:

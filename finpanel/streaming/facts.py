@@ -29,7 +29,9 @@ from finpanel.storage import bucket_count, bucket_of, clustered, matching_paths,
 from finpanel.streaming.triggers import start
 
 
-def start_fact_stream(arriving: DataFrame, tables: FilingTables, root: str, interval: str | None = None) -> StreamingQuery:
+def start_fact_stream(
+    arriving: DataFrame, tables: FilingTables, root: str, interval: str | None = None
+) -> StreamingQuery:
     """Filter and join ``arriving`` facts exactly as the batch store does. The query holds no state."""
     buckets = bucket_count(arriving.sparkSession)
     lines = store_lines(tables, f"{root}/lines", buckets)

@@ -13,7 +13,9 @@ from tests.helpers import assert_rows, filing_folder, table
 
 def test_a_common_tag_has_more_rows_than_a_third_of_the_filings(spark, tmp_path):
     amounts = [(adsh, "BS", "Assets", 0, 1) for adsh in "aabc"]
-    amounts += [("a", "BS", "Cash", 0, 1), ("a", "BS", "Cash", 0, 2), ("b", "BS", "Land", 0, 1), ("c", "BS", "Land", 0, None)]
+    amounts += [
+        ("a", "BS", "Cash", 0, 1), ("a", "BS", "Cash", 0, 2), ("b", "BS", "Land", 0, 1), ("c", "BS", "Land", 0, None)
+    ]
     folder = filing_folder(spark, tmp_path, [{"adsh": "a"}], amounts)
     expected = [("BS", "Assets", 3, 3, True), ("BS", "Cash", 2, 1, True), ("BS", "Land", 1, 1, False)]
     assert_rows(filings.frequent_tags(spark, folder), expected)
@@ -31,10 +33,16 @@ def test_each_income_figure_comes_from_the_earliest_filing_that_has_it(spark, tm
 
 
 def test_flows_are_means_in_millions_of_the_durations_with_all_three(spark, tmp_path):
-    amounts = [("Revenues", 4, 8e6), ("Revenues", 4, 8e6), ("Revenues", 4, 10e6), ("COGS", 4, 5e6), ("GrossProfit", 4, 5e5)]
+    amounts = [
+        ("Revenues", 4, 8e6), ("Revenues", 4, 8e6), ("Revenues", 4, 10e6), ("COGS", 4, 5e6), ("GrossProfit", 4, 5e5)
+    ]
     amounts += [("Revenues", 1, 1), ("COGS", 1, 1), *((tag, 0, 1) for tag in ("Revenues", "COGS", "GrossProfit"))]
-    folder = filing_folder(spark, tmp_path, [{"adsh": "a", "period": 20200231}], [("a", "IS", *each) for each in amounts])
-    flows = filings.as_filed_flows(spark, folder).select("qtrs", "date", "filing_date", "revenues", "cogs", "gross_profit")
+    folder = filing_folder(
+        spark, tmp_path, [{"adsh": "a", "period": 20200231}], [("a", "IS", *each) for each in amounts]
+    )
+    flows = filings.as_filed_flows(spark, folder).select(
+        "qtrs", "date", "filing_date", "revenues", "cogs", "gross_profit"
+    )
     assert_rows(flows, [(4, date(2020, 12, 31), None, 9.0, 5.0, 0.5)])
 
 

@@ -108,7 +108,9 @@ def test_a_stopped_run_of_many_filings_is_hidden_and_then_replaced(spark, tiny_d
 
 def test_every_common_tag_gets_its_own_column(spark, tmp_path):
     values = {f"Tag{number}": number for number in range(250)} | {"Assets": -1, "NAME": -2, "tag7": -3}
-    folder = filing_folder(spark, tmp_path, [{"adsh": "a"}], [("a", "BS", tag, 0, value) for tag, value in values.items()])
+    folder = filing_folder(
+        spark, tmp_path, [{"adsh": "a"}], [("a", "BS", tag, 0, value) for tag, value in values.items()]
+    )
     as_filed_balance_sheet(spark, folder, tmp_path / "out")
     (row,) = spark.read.parquet(f"{tmp_path}/out/as_filed_balance_sheets").collect()
     assert len(row) == len(as_filed.BALANCE_COLUMNS) + 252

@@ -73,8 +73,13 @@ def test_grown_files_and_newly_listed_tickers_lose_no_bar(spark, tmp_path):
 
     begun = "Date,Open,Close,Volume,Ticker\n2020-01-02@,,1,10.0,A\n2020-01-02@,,7,,b\n"
     assert_rows(update("A", prices_batch_9=begun), [("A", 0, 1, 9, 1.0, 10.0)])
-    later = {"prices_batch_9": f"{begun}2020-01-03@,,5,30,A\n", "prices_batch_10": "Ticker,Volume,Close,Date\nA,20,0,2020-01-02@"}
-    assert_rows(update("A\nB\nC", **later), [("A", 1, 2, 10, 2.5, 25.0), ("B", 0, 1, 9, 7.0, None), ("C", 0, 0, *[None] * 3)])
+    later = {
+        "prices_batch_9": f"{begun}2020-01-03@,,5,30,A\n",
+        "prices_batch_10": "Ticker,Volume,Close,Date\nA,20,0,2020-01-02@",
+    }
+    assert_rows(
+        update("A\nB\nC", **later), [("A", 1, 2, 10, 2.5, 25.0), ("B", 0, 1, 9, 7.0, None), ("C", 0, 0, *[None] * 3)]
+    )
     assert len(csv_records(tmp_path / "out/complete_prices")) == 3
 
 

@@ -130,10 +130,14 @@ def company_files(tmp_path):
 
 
 def test_the_panel_from_files_loses_the_year_of_an_unpriced_quarter(spark, company_files, either_route):
-    build = partial(jobs.panel_from_files, spark, company_files, company_files / "out", macro=f"{company_files}/economy.csv")
+    build = partial(
+        jobs.panel_from_files, spark, company_files, company_files / "out", macro=f"{company_files}/economy.csv"
+    )
     first, second, *rest = build().orderBy("row_no").collect()
     assert len(rest) == 14
-    assert (first.name, first.sic_2d, first.afs, first.gdp, first.interest_rate) == (' Acme, "Inc."\nÖ', "28", None, 1.5, None)
+    assert (first.name, first.sic_2d, first.afs, first.gdp, first.interest_rate) == (
+        ' Acme, "Inc."\nÖ', "28", None, 1.5, None
+    )
     assert (second.revenues, second.cash_change, second.gdp, second.mc_qtr_growth_pct) == (10, 20, None, 14)
 
     priced = build(monthly_prices=f"{company_files}/prices.csv", quarterly_cash_flows=True).orderBy("row_no").collect()
@@ -147,7 +151,9 @@ def test_screens_snapshots_and_histories_of_a_hand_made_panel(spark, company_fil
     with settings(spark, {REUSE_SETTING: company_files}):
         # Over a year the cap grows by exactly half, by 53% but beyond a small cap, by 51%, from 0, and later doubles.
         screen = partial(jobs.growth_screen, spark, "unused")
-        assert_rows(screen().select("row_no", "quarter", "mc_yr_growth_pct"), [(7, "2020-Q3", 0.51), (12, "2021-Q4", 1.0)])
+        assert_rows(
+            screen().select("row_no", "quarter", "mc_yr_growth_pct"), [(7, "2020-Q3", 0.51), (12, "2021-Q4", 1.0)]
+        )
         assert_rows(screen(threshold="30%", small_only=False).select("row_no"), zip([5, 6, 7, 12]))
         newest = jobs.latest_snapshot(spark, "unused").drop("name")
         assert_rows(newest, [("Ab", 7, QUARTER_ENDS[15], 100.0, 10.0, 10.0, 10.0, 40.0)])

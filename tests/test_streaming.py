@@ -89,7 +89,9 @@ def test_a_batch_of_one_ticker_neither_reads_nor_writes_other_buckets(spark, tmp
 
     def deliver(batch: int, names: str) -> None:
         bars = [{"ticker": name, "bar_time": f"2020-01-0{batch + 2} 00:00:00+00:00"} for name in names]
-        apply_deliveries(table(spark, "price_bars", bars, close=1, batch=batch), batch, tickers=tickers, root=str(tmp_path))
+        apply_deliveries(
+            table(spark, "price_bars", bars, close=1, batch=batch), batch, tickers=tickers, root=str(tmp_path)
+        )
 
     deliver(0, "ABCDEF")
     bucket = spark.read.parquet(f"{tmp_path}/bars/load_0").where("ticker = 'A'").first().bucket
