@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from finpanel.llm.packing_plan import Lengths, plan_sequences
 from finpanel.llm.texts import binary_array, offsets_of, once_per_worker, owners, text_rows, text_slices
 from finpanel.llm.tokens import TOKEN_SLICE_BYTES, document_encoder
+from finpanel.operators.joins import join_summary
 from finpanel.session import small_frame
 from finpanel.storage import run_dir
 
@@ -60,7 +61,9 @@ def cut_pieces(documents: DataFrame, definition: str, end_id: int, capacity: int
             )
 
     pieces = text_rows(documents).mapInArrow(cut, "doc_id long, piece int, start long, ids binary")
-    return pieces.selectExpr("doc_id", "piece", "start", "length(ids) DIV 4 AS length", "ids", "crc32(ids) AS ids_crc32")
+    return pieces.selectExpr(
+        "doc_id", "piece", "start", "length(ids) DIV 4 AS length", "ids", "crc32(ids) AS ids_crc32"
+    )
 
 
 def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -100,9 +103,9 @@ def _ranked(pieces: DataFrame, counts: dict[int, int]) -> DataFrame:
     salted = pieces.join(F.broadcast(small_frame(pieces.sparkSession, salts, "length long, salts long")), "length")
     salted = salted.withColumn("salt", F.expr("pmod(xxhash64(doc_id, piece, ids_crc32), salts)"))
     running = F.sum("count").over(Window.partitionBy("length").orderBy("salt"))
-    groups = salted.groupBy("length", "salt").count().select("length", "salt", (running - F.col("count")).alias("before"))
+    groups = salted.groupBy("length", "salt").count().withColumn("before", running - F.col("count")).drop("count")
     within = F.row_number().over(Window.partitionBy("length", "salt").orderBy("doc_id", "piece", "start", "ids_crc32"))
-    return salted.join(groups, ["length", "salt"]).withColumn("rank", F.col("before") + within - 1)
+    return join_summary(salted, groups, ["length", "salt"]).withColumn("rank", F.col("before") + within - 1)
 
 
 def _slots(plan: dict[Lengths, int]) -> Iterator[tuple[int, ...]]:

@@ -8,10 +8,10 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from finpanel.llm.packing import pack, sequences
+from finpanel.llm.packing import pack, place_pieces, sequences
 from finpanel.llm.packing_plan import best_fit, plan_sequences
 from finpanel.llm.queries import BYTE_TOKENIZER
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, settings
 from tests.llm.corpus import definition, documents, library_ids, odd_rows
 
 
@@ -32,7 +32,9 @@ def test_plans_use_every_piece_once_and_do_no_worse_than_best_fit(seed):
     assert Counter(length for each, copies in plan.items() for length in each * copies) == Counter(lengths)
     assert max(map(sum, plan)) <= 64
     assert sum(plan.values()) <= len(gaps)
-    assert sorted(64 - sum(each) for each in best_fit(np.bincount(lengths, minlength=65), 64).elements()) == sorted(gaps)
+    assert sorted(
+        64 - sum(each) for each in best_fit(np.bincount(lengths, minlength=65), 64).elements()
+    ) == sorted(gaps)
 
 
 def test_exact_complements_fill_what_best_fit_leaves_open():
@@ -64,5 +66,15 @@ def test_documents_are_cut_only_when_too_long_and_lie_gapless(spark):
     assert_rows(sequences(placed).select("sequence_id", "ids"), contents.items())
 
 
+def test_the_pieces_of_a_common_length_are_spread_over_all_tasks(spark):
+    pieces = spark.range(8000).selectExpr(
+        "id AS doc_id", "0 AS piece", "0L AS start", "64L AS length", "0L AS ids_crc32"
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": "false"}):
+        loads = place_pieces(pieces, 64).selectExpr("sequence_id", "spark_partition_id()").collect()
+    assert sorted(sequence for sequence, _ in loads) == list(range(8000))
+    assert max(Counter(task for _, task in loads).values()) < 2000
+
+
 def test_nothing_packs_into_nothing(spark):
     assert pack(documents(spark, []), definition(BYTE_TOKENIZER), 2).collect() == []
