@@ -4,7 +4,7 @@ Every word k-gram of a document is hashed and joined to the k-grams of the templ
 a diagonal: its position in the document less its position in the template. A copy of a template puts
 all its votes on one diagonal, and each inserted or missing word moves the rest to a neighbouring one.
 Neighbouring diagonals are merged into a span, whose words are then aligned with those of the template.
-The templates are broadcast and only the votes are shuffled.
+The texts are read once, the templates are broadcast, and only votes and word counts are stored and shuffled.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from finpanel.llm.license_texts import TEMPLATES, Template
 from finpanel.llm.texts import identity
+from finpanel.storage import run_dir, write_table
 
 GRAM_WORDS = 3
 # A template of up to this many words is a name, and must stand word for word.
@@ -24,7 +25,7 @@ LONGEST_NAME = 8
 MAX_TEMPLATE_CHARS = 20_000
 MAX_TEMPLATES = 2000
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_SEPARATORS = "".join(letter for letter in map(chr, range(128)) if not letter.isalnum())
 # Edit distances are between strings, so each distinct word of a template is written as one ideograph.
 _FIRST_LETTER = 0x4E00
 
@@ -37,7 +38,8 @@ def license_spans(
     Similarity is 1 less the word-level edit distance between span and template, as a share of the longer.
     Rows that are equal in id and text give their finds once.
     """
-    spans = _verified_spans(documents, templates, min_similarity)
+    catalog = _catalog(documents.sparkSession, templates)
+    spans = _verified_spans(_votes(documents, catalog), catalog, min_similarity)
     return spans.select("document.doc_id", "label", "first_word", "last_word", "similarity")
 
 
@@ -55,8 +57,10 @@ def scan_licenses(
     def joined(label: str) -> str:
         return f"array_join(sort_array(collect_set({label})), ',')"
 
+    catalog = _catalog(documents.sparkSession, templates)
+    votes = write_table(_votes(documents, catalog), run_dir(documents.sparkSession, None))
     found = (
-        _verified_spans(documents, templates, min_similarity)
+        _verified_spans(votes, catalog, min_similarity)
         .groupBy("document")
         .agg(
             F.expr("count_if(base) AS n_base"),
@@ -67,9 +71,7 @@ def scan_licenses(
             F.expr("max(similarity) AS score"),
         )
     )
-    # Case does not change what a word is, so counting can skip the lowering.
-    n_words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
-    lengths = documents.select(identity().alias("document"), n_words.cast("long").alias("n_words"))
+    lengths = votes.where("template IS NULL").select("document", "n_words")
     return lengths.join(found, "document", "left").selectExpr(
         "document.doc_id",
         "n_words",
@@ -82,17 +84,29 @@ def scan_licenses(
     )
 
 
-def _verified_spans(documents: DataFrame, templates: Sequence[Template], min_similarity: float) -> DataFrame:
-    catalog = _catalog(documents.sparkSession, templates)
-    sizes = [size for (size,) in catalog.select("gram_words").distinct().collect()]
-    wanted = _grams(catalog, ["template", "slack"], F.array("gram_words")).drop("gram")
-    grams = _grams(
-        documents.select(identity().alias("document"), _words("text").alias("words")), ["document"], F.lit(sorted(sizes))
-    )
-    votes = grams.join(F.broadcast(wanted.withColumnRenamed("position", "template_position")), "hash")
-    diagonals = votes.groupBy("document", "template", "slack", F.expr("position - template_position AS diagonal")).agg(
-        F.collect_set(F.struct("position", "gram")).alias("votes")
+def _votes(documents: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every match of a k-gram with one of a ``template``, and for every input row one more row without a template."""
+    sizes = sorted(size for (size,) in catalog.select("gram_words").distinct().collect())
+    wanted = _grams(catalog, ["template", "slack", "words"], F.array("gram_words"))
+    wanted = wanted.where("position + size <= size(words)")
+    wanted = wanted.selectExpr("hash", "template", "slack", "position AS template_position")
+    worded = documents.select(identity().alias("document"), _words("text").alias("words"))
+    # Each text opens with a gram of no words, which matches nothing and stands for the row itself.
+    own_sizes = F.when(F.col("position") > 0, F.lit(sizes)).otherwise(F.lit([0, *sizes]))
+    gram = "slice(array(window.*), 1, size) AS gram"
+    return (
+        _grams(worded.withColumn("n_words", F.size("words").cast("long")), ["document", "n_words"], own_sizes)
+        .join(F.broadcast(wanted), "hash", "left")
+        .where("template IS NOT NULL OR size = 0")
+        .selectExpr(
+            "document", "n_words", "template", "slack", "position - template_position AS diagonal", "position", gram
+        )
     )
+
+
+def _verified_spans(votes: DataFrame, catalog: DataFrame, min_similarity: float) -> DataFrame:
+    by_diagonal = votes.where("template IS NOT NULL").groupBy("document", "template", "slack", "diagonal")
+    diagonals = by_diagonal.agg(F.collect_set(F.struct("position", "gram")).alias("votes"))
     return _aligned(_merged(diagonals).join(F.broadcast(catalog), "template"), min_similarity)
 
 
@@ -116,18 +130,19 @@ def _catalog(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
 
 
 def _words(text: str) -> Column:
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
+    """Mapping separators to spaces and splitting there takes a fraction of the time of a regular expression."""
+    spaced = F.translate(text, string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + " " * len(_SEPARATORS))
+    return F.array_remove(F.split(F.coalesce(spaced, F.lit("")), " "), "")
 
 
 def _grams(rows: DataFrame, keys: list[str], sizes: Column) -> DataFrame:
-    """At every ``position`` of ``words``, the ``gram`` of each of the ``sizes`` and its ``hash``."""
+    """At every ``position`` of ``words``, the ``window`` from there and the ``hash`` of its first ``size`` words."""
     places = range(GRAM_WORDS)
     shifted = (F.slice("words", place + 1, F.size("words")).alias(f"w{place}") for place in places)
-    windows = rows.select(*keys, sizes.alias("sizes"), F.posexplode(F.arrays_zip(*shifted)).alias("position", "window"))
+    windows = rows.select("*", F.posexplode_outer(F.arrays_zip(*shifted)).alias("position", "window"))
     gram = [F.when(F.col("size") > place, F.col(f"window.w{place}")) for place in places]
-    return windows.withColumn("size", F.explode("sizes")).select(
-        *keys, F.col("position").cast("long"), F.array(*gram).alias("gram"), F.xxhash64("size", *gram).alias("hash")
+    return windows.withColumn("size", F.explode(sizes)).select(
+        *keys, F.col("position").cast("long"), "window", "size", F.xxhash64("size", *gram).alias("hash")
     )
 
 
@@ -146,10 +161,12 @@ def _aligned(spans: DataFrame, min_similarity: float) -> DataFrame:
         return f"substr(letters, coalesce(array_position(words, {word}), 0) + 1, 1)"
 
     needed = F.when(F.col("slack") == 0, 1.0).otherwise(min_similarity)
-    placed = "transform(array_compact(vote.gram), (word, place) -> struct(vote.position + place AS position, word))"
+    placed = "transform(vote.gram, (word, place) -> struct(vote.position + place AS position, word))"
     return (
         spans.where(F.size("votes") * F.col("gram_words") >= needed * F.size("words"))
-        .selectExpr("*", "array_min(votes.position) AS first_word", "array_max(votes.position) + gram_words - 1 AS last_word")
+        .selectExpr(
+            "*", "array_min(votes.position) AS first_word", "array_max(votes.position) + gram_words - 1 AS last_word"
+        )
         .where(needed * F.expr("last_word - first_word + 1") <= F.size("words"))
         .selectExpr("*", f"map_from_entries(array_distinct(flatten(transform(votes, vote -> {placed})))) AS word_at")
         .selectExpr(

@@ -21,7 +21,12 @@ def words_of(text: str | None) -> list[str]:
 
 def plain_scan(text: str | None) -> tuple:
     words = words_of(text)
-    places = [(at, label) for at in range(len(words)) for label, phrase in PHRASES.items() if words[at : at + len(phrase)] == phrase]
+    places = [
+        (at, label)
+        for at in range(len(words))
+        for label, phrase in PHRASES.items()
+        if words[at : at + len(phrase)] == phrase
+    ]
     starts = [at for at, _ in places]
     labels = ",".join(sorted({label for _, label in places}))
     return len(words), len(places), min(starts, default=None), max(starts, default=None), labels
@@ -35,6 +40,7 @@ def test_base_places_equal_a_plain_search(spark):
         "GNU General Public License; general public; public license; general license",
         "submit license, mit licenses, MİT license, mit license, mit",
         f"{prose(1, 200_000)} apache license",
+        "".join(f"mit{chr(point)}license " for point in range(200)),
     ]
     rows = [*odd_rows(), *enumerate(mentions, 200), (200, mentions[0]), (200, mentions[1]), (None, mentions[3])]
     found = scan_licenses(documents(spark, rows)).collect()
@@ -49,11 +55,17 @@ def test_edited_notices_are_found_across_diagonals_and_fragments_are_not(spark):
     texts = [["x"] * 7 + edited + ["y"] * 99 + notice, notice[:20], [word for part in thirds[::-1] for word in part]]
     spans = license_spans(documents(spark, enumerate(map(" ".join, texts))))
     second = 7 + len(edited) + 99
-    assert_rows(spans, [(0, "mit", 7, 6 + len(edited), 1 - 4 / len(edited)), (0, "mit", second, second + len(notice) - 1, 1.0)])
+    assert_rows(
+        spans, [(0, "mit", 7, 6 + len(edited), 1 - 4 / len(edited)), (0, "mit", second, second + len(notice) - 1, 1.0)]
+    )
 
 
 def test_further_labels_join_the_base_ones(spark):
-    texts = ["GNU Lesser General Public License", "Licensed under CC BY-NC 4.0. All rights reserved.", "all rights are reserved"]
+    texts = [
+        "GNU Lesser General Public License",
+        "Licensed under CC BY-NC 4.0. All rights reserved.",
+        "all rights are reserved",
+    ]
     found = scan_licenses(documents(spark, enumerate(texts))).select("doc_id", "base_labels", "labels")
     assert_rows(found, [(0, "gpl", "gpl,lgpl"), (1, "", "cc-by-nc,proprietary"), (2, "", "")])
 
@@ -66,5 +78,7 @@ def test_own_templates_may_be_single_words(spark):
 
 
 def test_the_scan_runs_without_python_and_on_an_empty_table(spark):
-    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan_of(scan_licenses(documents(spark, [(1, "a")]))))
+    assert not re.search(
+        "Python|Arrow|Pandas|Cartesian|NestedLoop", plan_of(scan_licenses(documents(spark, [(1, "a")])))
+    )
     assert scan_licenses(documents(spark, [])).collect() == []
