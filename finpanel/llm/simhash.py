@@ -38,6 +38,13 @@ ROWS_PER_BATCH = 30_000
 _STEP_COLLISION = 3 / 8
 
 
+def shingle_hashes(content: bytes, shingle_words: int) -> np.ndarray:
+    """The XXH64 of every run of so many words, joined by spaces. A shorter text is one run, unless it has no word."""
+    words = content.split()
+    shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words))))))
+    return np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
+
+
 def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
     """The 64-bit SimHash of a text, as a signed long.
 
@@ -46,9 +53,7 @@ def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
     """
 
     def of_text(content: bytes) -> bytes:
-        words = content.split()
-        shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words))))))
-        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
+        hashes = shingle_hashes(content, shingle_words)
         votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
         return np.packbits(votes > len(hashes) // 2).tobytes()
 

@@ -14,10 +14,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from finpanel.llm.fitting import bounded_sample, minimize
+from finpanel.llm.simhash import shingle_hashes
 from finpanel.llm.texts import Texts, numbered, offsets_of, over_texts, owners, segment_sums, text_slices, utf8
 from finpanel.storage import materialize
 from finpanel.workers import sigmoid
@@ -33,6 +34,8 @@ _GAIN = 100.0
 _PENALTY = 2e-5
 _MIX = np.uint32(0x9E3779B1)
 _TRAINING_SLICE_BYTES = 1 << 19
+_COPY_SHINGLE_WORDS = 5
+_COPY_HASHES = 3
 
 
 class ToxicityModel(NamedTuple):
@@ -58,14 +61,14 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the texts of at most ``rows_per_class`` rows of ``labels`` with ``toxic`` 0, and as many with 1.
 
-    Both classes weigh the same, and equal texts count once. N-grams get vectors in the order of their
+    Both classes weigh the same, and copies of a text count once. N-grams get vectors in the order of their
     evidence until the sample's bags hold ``max_entries``. Labels that are null or match no document are
     ignored. Without any label all texts score 0.5; with one class only, all are put in that class.
     """
     classes = (labels.where(F.col("toxic") == label).selectExpr("doc_id", f"{label} AS toxic") for label in (0, 1))
     chosen = DataFrame.union(*(bounded_sample(rows, ["doc_id"], rows_per_class) for rows in classes))
     texts = documents.select("doc_id", utf8("text").alias("text"))
-    sample = materialize(texts.join(F.broadcast(chosen), "doc_id").select("toxic", "text").distinct())
+    sample = _without_copies(texts.join(F.broadcast(chosen), "doc_id").select("toxic", "text"))
     sizes = dict(sample.groupBy("toxic").count().collect())
     buckets, evidence = telling_buckets(_presence(sample), np.array([sizes.get(0, 0), sizes.get(1, 0)]), max_entries)
 
@@ -75,8 +78,7 @@ def fit_toxicity(
             lists = (pa.ListArray.from_arrays(offsets, values) for values in (np.searchsorted(buckets, bucket), share))
             yield pa.record_batch([rows["lot"], rows["toxic"], *lists], ["lot", "toxic", "slots", "shares"])
 
-    lots = sample.withColumn("lot", F.xxhash64("toxic", "text"))
-    described = lots.mapInArrow(describe, "lot long, toxic int, slots array<long>, shares array<double>")
+    described = sample.mapInArrow(describe, "lot long, toxic int, slots array<long>, shares array<double>")
     table = described.toArrow().sort_by("lot")
     slots, shares = (table[name].combine_chunks() for name in ("slots", "shares"))
     rows = owners(offsets_of(slots.value_lengths().to_numpy()))
@@ -169,6 +171,25 @@ def train(
     return model
 
 
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """The bounded sample with a ``lot`` for each text, and of near copies within a class only the lowest lot.
+
+    A large group of them would otherwise pass its own vocabulary off as evidence. Texts count as near copies
+    if they share one of their few smallest shingle hashes.
+    """
+
+    def smallest_hashes(texts: Texts) -> pa.Array:
+        hashes = (np.unique(shingle_hashes(text, _COPY_SHINGLE_WORDS).view(np.int64)) for text in texts)
+        return pa.array([own[:_COPY_HASHES] for own in hashes], pa.list_(pa.int64()))
+
+    marks = {"lot": F.xxhash64("toxic", "text"), "marks": over_texts(smallest_hashes, "text", "array<long>")}
+    marked = materialize(sample.distinct().withColumns(marks))
+    leader = F.min("lot").over(Window.partitionBy("toxic", "mark"))
+    led = marked.selectExpr("toxic", "lot", "explode(marks) AS mark").withColumn("leader", leader)
+    followers = materialize(led.where("lot != leader").select("lot"))
+    return marked.drop("marks").join(F.broadcast(followers), "lot", "left_anti")
+
+
 def _presence(sample: DataFrame) -> np.ndarray:
     """For each bucket that occurs: itself, and in how many clean and how many toxic texts."""
 

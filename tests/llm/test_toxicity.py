@@ -51,6 +51,16 @@ def test_unseen_documents_and_misspellings_are_told_apart(spark, model):
     assert_rows(drop_toxic(table, model), table.where("doc_id >= 60"))
 
 
+def test_a_flood_of_near_copies_does_not_crowd_out_the_insults(spark, training):
+    words = insulting(7000, INSULTS[:1]).split()
+    flood = [(seed, " ".join([*words[: seed % 90], f"w{seed}", *words[seed % 90 :]])) for seed in range(2000, 2300)]
+    table, marks = training
+    flooded = table.union(documents(spark, flood)), marks.union(labels(spark, [(seed, 1) for seed, _ in flood]))
+    unseen = documents(spark, [(seed, insulting(seed, INSULTS[1:]) if seed % 2 else prose(seed)) for seed in range(60)])
+    predicted = score_toxicity(unseen, fit_toxicity(*flooded, max_entries=20_000)).select("doc_id", "predicted")
+    assert_rows(predicted, [(seed, seed % 2) for seed in range(60)])
+
+
 def test_every_row_gets_a_score_that_depends_on_its_text_alone(spark, model):
     rows = odd_rows(long_words=450_000)
     scores = score_toxicity(documents(spark, rows), model).collect()
