@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import product
 from statistics import fmean
 
 import numpy as np
@@ -201,6 +202,14 @@ def test_grid_search_picks_the_first_best_and_saves_its_refit(spark, data_dir, t
     assert unfinished == 0 < converged == longer
 
 
+def test_the_default_grids_have_seventeen_candidates(spark, tiny_dir):
+    rows = jobs.grid_search(spark, tiny_dir).collect()
+    logistic = enumerate(product([0.005, 0.007, 0.01, 0.12, 0.15], [1500, 2000, 2500]), 1)
+    expected = [("logistic", number, *choice, 5) for number, choice in logistic]
+    assert_rows([row[:5] for row in rows], [*expected, ("knn", 1, None, None, 3), ("trees", 1, None, None, 3)])
+    assert sorted(row.model for row in rows if row.is_best) == ["knn", "logistic", "trees"]
+
+
 def test_scenarios_are_compared_on_the_test_side(spark, data_dir):
     rows = {row[:3]: row for row in jobs.compare_scenarios(spark, data_dir).collect()}
     labels = [row[-1] for row in specified("tabular_samples", data_dir)[1] if row[-2] == "test"]
