@@ -12,8 +12,9 @@ from finpanel.models.base import Classifier, ConstantClassifier
 from finpanel.models.boosting import fit_boosted_trees
 from finpanel.models.logistic import fit_logistic
 from finpanel.models.neighbors import nearest_neighbors
+from finpanel.models.perceptron import fit_perceptron
 from finpanel.models.shards import TrainingSet, with_targets
-from finpanel.models.spark_ml import fit_kernel_svm, fit_perceptron
+from finpanel.models.svm import fit_kernel_svm
 from finpanel.operators.sets import stack
 from finpanel.scenarios import require_one_of
 from finpanel.schemas import PANEL_KEY

@@ -8,7 +8,7 @@ care about scale, needs one or two dozen. Its price is a Hessian of features x f
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -26,6 +26,9 @@ _TOLERANCE = 1e-10
 # Keeps the equilibrated Hessian invertible where features are collinear.
 _DAMPING = 1e-12
 
+# From a model's number, margins and labels to each sample's loss and its first two derivatives.
+Loss = Callable[[int, np.ndarray, np.ndarray], tuple[np.ndarray, ...]]
+
 
 @dataclass(frozen=True)
 class LogisticClassifier(Classifier):
@@ -42,18 +45,20 @@ class LogisticClassifier(Classifier):
         return samples.withColumn("probability", F.expr(f"1 / (1 + exp(-{margin}))"))
 
 
-def _derivatives(name: str, shards: Iterable[Shard]) -> Terms:
-    """Per model, the summed log loss, its gradient and its Hessian, in one flat array."""
+def _log_loss(model: int, margins: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, ...]:
+    loss_of_1, loss_of_0 = np.logaddexp(0, -margins), np.logaddexp(0, margins)
+    slopes = np.where(labels == 1, -np.exp(-loss_of_0), np.exp(-loss_of_1))
+    return np.where(labels == 1, loss_of_1, loss_of_0), slopes, np.exp(-loss_of_0 - loss_of_1)
+
+
+def _derivatives(name: str, loss: Loss, shards: Iterable[Shard]) -> Terms:
+    """Per model, the summed loss, its gradient and its Hessian, in one flat array."""
     for shard in shards:
         for model, point in shard.states.items():
             rows, labels = shard.samples_of(model)
             inputs = np.column_stack([shard.arrays[name.format(model=model)][rows], np.ones(len(rows))])
-            margins = inputs @ point
-            loss_of_1, loss_of_0 = np.logaddexp(0, -margins), np.logaddexp(0, margins)
-            errors = np.where(labels == 1, -np.exp(-loss_of_0), np.exp(-loss_of_1))
-            hessian = (inputs.T * np.exp(-loss_of_0 - loss_of_1)) @ inputs
-            loss = np.where(labels == 1, loss_of_1, loss_of_0).sum()
-            yield model, np.concatenate([[loss], errors @ inputs, hessian.ravel()])
+            losses, slopes, curvatures = loss(model, inputs @ point, labels)
+            yield model, np.concatenate([[losses.sum()], slopes @ inputs, ((inputs.T * curvatures) @ inputs).ravel()])
 
 
 class _Descent:
@@ -87,7 +92,13 @@ class _Descent:
 
 
 def fit_packed(
-    shards: Shards, inputs: str, width: int, targets: Mapping[int, Target], c: float, max_iter: int
+    shards: Shards,
+    inputs: str,
+    width: int,
+    targets: Mapping[int, Target],
+    c: float,
+    max_iter: int,
+    loss: Loss = _log_loss,
 ) -> dict[int, LogisticClassifier]:
     """Fit each target to the shards' array ``inputs``, in whose name ``{model}`` is filled in."""
     fits = {model: _Descent(width, target.mean, c) for model, target in targets.items()}
@@ -95,7 +106,7 @@ def fit_packed(
         trials = {model: fit.point + fit.step for model, fit in fits.items() if not fit.converged}
         if not trials:
             break
-        sums = shards.total(partial(_derivatives, inputs), trials, 8 * (width + 2) ** 2)
+        sums = shards.total(partial(_derivatives, inputs, loss), trials, 8 * (width + 2) ** 2)
         for model, derivatives in sums.items():
             fits[model].advance(derivatives)
     return {

@@ -16,10 +16,11 @@ from finpanel.models.preprocessor import Preprocessor
 from finpanel.models.selection import Grid
 from finpanel.models.shards import COLLECT_LIMIT_SETTING, TrainingSet, with_targets
 from finpanel.models.store import ModelStore
+from finpanel.models.svm import fourier_features
 from finpanel.plans import classifiers as jobs
 from finpanel.scenarios import Scenario
 from finpanel.session import small_frame
-from finpanel.workers import sigmoid, to_matrix
+from finpanel.workers import sigmoid, to_matrix, to_vectors
 from tests.helpers import assert_rows, csv_records, mean_log_loss, roc_area, settings, specified
 
 NO_FEATURES = Preprocessor((), (), (), ())
@@ -72,6 +73,20 @@ def test_logistic_regression_converges_on_heavy_tails_and_collinear_features(spa
     np.testing.assert_allclose((errors @ inputs + model.weights) / [1, 1e9, 1e9, 1], 0, atol=0.05)
 
 
+def test_the_support_vector_machine_reaches_the_minimum_of_plain_gradient_descent(spark):
+    inputs = np.random.default_rng(5).normal(size=(200, 2))
+    labels = np.linalg.norm(inputs, axis=1) < 1
+    (model,) = fit_classifiers("svm", labelled_set(samples(spark, inputs, labels)), components=32, balanced=False)
+
+    mapped = np.column_stack([fourier_features(32, 0.5, 3, to_vectors(inputs)), np.ones(200)])
+    signed, point = mapped * np.where(labels, 1, -1)[:, None], np.zeros(33)
+    for _ in range(20_000):
+        point -= 2e-3 * (np.append(point[:-1], 0) - 2 * np.maximum(1 - signed @ point, 0) @ signed)
+    assert model.iterations < 20
+    directions = [weights / np.linalg.norm(weights) for weights in (np.array(model.weights), point[:-1])]
+    np.testing.assert_allclose(*directions, atol=1e-6)
+
+
 def greedy_tree(inputs, gradients, hessians, depth) -> np.ndarray:
     """Each row's Newton step under the best tree, found by trying every split."""
 
