@@ -71,7 +71,8 @@ def near_duplicate_vectors(
     results = rows.where("vector IS NULL").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
     if index := _fitted_index(nodes, threshold, recall, sample_rows, list_rows):
         indexed = _indexed(nodes, index, threshold)
-        finds = materialize(_search(_tiles(indexed, tile_rows), index, threshold).union(_within_cores(indexed)))
+        searched = materialize(_search(_tiles(indexed, tile_rows), index, threshold))
+        finds = searched.union(materialize(_within_cores(indexed)))
         degrees = finds.groupBy("node").agg(F.sum("links").alias("links"))
         forest = finds.where("root IS NOT NULL").select("node", "root")
         groups = smallest_ids(nodes.drop("embedding").join(degrees, "node", "left"), forest)
