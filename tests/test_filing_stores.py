@@ -25,9 +25,10 @@ def test_archives_return_awkward_text_unchanged(spark, tmp_path):
     accepted = datetime(2020, 1, 2, 3, 4, 5, 678901, UTC)
     filings = table(spark, "filing_sub", records, adsh="#1", zipba="00501", accepted=accepted)
     write_archives({"sub": filings}, str(tmp_path))
-    assert_rows(read_archives(spark, str(tmp_path), "sub"), filings)
+    intact = filings.selectExpr("*", "NULL AS malformed_line")
+    assert_rows(read_archives(spark, str(tmp_path), "sub"), intact)
     assert read_archives(spark, str(tmp_path), "num").isEmpty()
-    assert_rows(read_archives(spark, str(tmp_path), "sub", archives[1:]), filings.where("archive != '2015q2'"))
+    assert_rows(read_archives(spark, str(tmp_path), "sub", archives[1:]), intact.where("archive != '2015q2'"))
 
 
 def test_unpacked_downloads_are_consolidated_once(spark, tmp_path):
