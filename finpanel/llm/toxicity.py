@@ -8,6 +8,7 @@ a vector; all others count as zero, which keeps the model small and stops it fro
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -36,6 +37,7 @@ _MIX = np.uint32(0x9E3779B1)
 _TRAINING_SLICE_BYTES = 1 << 19
 _COPY_SHINGLE_WORDS = 5
 _COPY_HASHES = 3
+_MAX_COPY_SHARE = 0.02
 
 
 class ToxicityModel(NamedTuple):
@@ -61,14 +63,15 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the texts of at most ``rows_per_class`` rows of ``labels`` with ``toxic`` 0, and as many with 1.
 
-    Both classes weigh the same, and copies of a text count once. N-grams get vectors in the order of their
-    evidence until the sample's bags hold ``max_entries``. Labels that are null or match no document are
-    ignored. Without any label all texts score 0.5; with one class only, all are put in that class.
+    Both classes weigh the same, equal texts count once, and near copies of one text are thinned to about 2% of
+    their class. N-grams get vectors in the order of their evidence until the sample's bags hold ``max_entries``.
+    Labels that are null or match no document are ignored. Without any label all texts score 0.5; with one class
+    only, all are put in that class.
     """
     classes = (labels.where(F.col("toxic") == label).selectExpr("doc_id", f"{label} AS toxic") for label in (0, 1))
     chosen = DataFrame.union(*(bounded_sample(rows, ["doc_id"], rows_per_class) for rows in classes))
     texts = documents.select("doc_id", utf8("text").alias("text"))
-    sample = _without_copies(texts.join(F.broadcast(chosen), "doc_id").select("toxic", "text"))
+    sample = _without_floods(texts.join(F.broadcast(chosen), "doc_id").select("toxic", "text"))
     sizes = dict(sample.groupBy("toxic").count().collect())
     buckets, evidence = telling_buckets(_presence(sample), np.array([sizes.get(0, 0), sizes.get(1, 0)]), max_entries)
 
@@ -171,8 +174,8 @@ def train(
     return model
 
 
-def _without_copies(sample: DataFrame) -> DataFrame:
-    """The bounded sample with a ``lot`` for each text, and of near copies within a class only the lowest lot.
+def _without_floods(sample: DataFrame) -> DataFrame:
+    """The bounded sample with a ``lot`` for each text, and no more near copies of one than a small share of its class.
 
     A large group of them would otherwise pass its own vocabulary off as evidence. Texts count as near copies
     if they share one of their few smallest shingle hashes.
@@ -184,10 +187,12 @@ def _without_copies(sample: DataFrame) -> DataFrame:
 
     marks = {"lot": F.xxhash64("toxic", "text"), "marks": over_texts(smallest_hashes, "text", "array<long>")}
     marked = materialize(sample.distinct().withColumns(marks))
-    leader = F.min("lot").over(Window.partitionBy("toxic", "mark"))
-    led = marked.selectExpr("toxic", "lot", "explode(marks) AS mark").withColumn("leader", leader)
-    followers = materialize(led.where("lot != leader").select("lot"))
-    return marked.drop("marks").join(F.broadcast(followers), "lot", "left_anti")
+    sizes = dict(marked.groupBy("toxic").count().collect())
+    allowed = F.lit([math.ceil(_MAX_COPY_SHARE * sizes.get(label, 0)) for label in (0, 1)])[F.col("toxic")]
+    place = F.row_number().over(Window.partitionBy("toxic", "mark").orderBy("lot"))
+    placed = marked.selectExpr("toxic", "lot", "explode(marks) AS mark").withColumn("place", place)
+    surplus = materialize(placed.where(F.col("place") > allowed).select("lot"))
+    return marked.drop("marks").join(F.broadcast(surplus), "lot", "left_anti")
 
 
 def _presence(sample: DataFrame) -> np.ndarray:
