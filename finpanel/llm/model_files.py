@@ -8,14 +8,16 @@ import numpy as np
 from pyspark.sql import SparkSession
 
 from finpanel.llm.crf import ChainModel
+from finpanel.llm.tagger import Tagger
 from finpanel.llm.toxicity import ToxicityModel
+from finpanel.llm.whitening import Whitening
 from finpanel.storage import exists, read_json, write_bytes
 
-Model = np.ndarray | ToxicityModel | ChainModel
+Model = np.ndarray | ToxicityModel | ChainModel | Tagger | Whitening
 
 
 def save_model(spark: SparkSession, model: Model, path: str) -> None:
-    """Write quality log ratios, a toxicity classifier or an HTML extractor to a new file."""
+    """Write quality log ratios, a toxicity classifier, an HTML extractor, a tagger or a whitening to a new file."""
     if exists(spark, path):
         raise FileExistsError(f"{path} exists; models are never overwritten")
     document = {"kind": type(model).__name__, "values": model}
@@ -33,4 +35,9 @@ def load_model(spark: SparkSession, path: str) -> Model:
             )
         case {"kind": "ChainModel", "values": [weights, transitions]}:
             return ChainModel(weights, transitions)
+        case {"kind": "Tagger", "values": [kinds, features, weights, transitions]}:
+            return Tagger(kinds, features, np.float32(weights), np.float32(transitions))
+        case {"kind": "Whitening", "values": [steps, count, sums, components, variances, *figures]}:
+            components = np.reshape(components, (len(variances), len(sums)))
+            return Whitening(steps, count, sums, components, np.array(variances), *figures)
     raise ValueError(f"{path} holds no model")

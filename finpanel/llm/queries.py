@@ -10,8 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finpanel.llm import bpe, language_model, licenses, main_text, packing, quality, simhash, token_files, toxicity
+from finpanel.llm.infill import fill_in_middle, restored
+from finpanel.llm.personal_data import find_personal_data, fit_tagger
+from finpanel.llm.personal_examples import starter_examples
+from finpanel.llm.personal_patterns import BASE_KINDS
 from finpanel.llm.tokens import read_tokenizer
 from finpanel.llm.vector_duplicates import near_duplicate_vectors
+from finpanel.llm.whitening import fit_whitening, whiten
 from finpanel.operators.joins import broadcast_if_small
 from finpanel.session import apply_planner_defaults
 from finpanel.storage import run_dir
@@ -26,6 +31,28 @@ MAX_BROADCAST_LABELS = 1_000_000
 SMALL_TABLE_BYTES = 16 << 20
 BYTES_PER_SMALL_TASK = 1 << 20
 
+# What ``infill_round_trip`` returns, stated for DuckDB with lists of lines.
+INFILL_ROUND_TRIP_SQL = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '[^\n]*\n|[^\n]+') AS lines, len(lines) AS n,
+        [('0x' || substr(sha256('7:' || doc_id), 8 * place + 1, 8))::BIGINT FOR place IN range(4)] AS draws
+    FROM documents
+), cut AS (
+    SELECT *, least(draws[1] % (n + 1), draws[2] % (n + 1)) AS a, greatest(draws[1] % (n + 1), draws[2] % (n + 1)) AS b,
+        CASE WHEN body = '' OR regexp_matches(body, '<[PSM]>') THEN 'plain'
+            WHEN draws[4] % 100 < 50 THEN 'spm' ELSE 'psm' END AS form,
+        coalesce(array_to_string(lines[1:a], ''), '') AS head,
+        coalesce(array_to_string(lines[a + 1:b], ''), '') AS middle,
+        coalesce(array_to_string(lines[b + 1:], ''), '') AS tail
+    FROM drawn
+)
+SELECT doc_id, n, form,
+    IF(form = 'plain', NULL, length(head)) AS prefix_chars, IF(form = 'plain', NULL, length(middle)) AS middle_chars,
+    sha256(CASE form WHEN 'psm' THEN '<P>' || head || '<S>' || tail || '<M>' || middle
+        WHEN 'spm' THEN '<S>' || tail || '<P>' || head || '<M>' || middle ELSE body END) AS output_sha256,
+    sha256(body) AS restored_sha256
+FROM cut"""
+
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table. A small one is often a single row group, so it is dealt out to keep the cores busy."""
@@ -128,6 +155,50 @@ def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     return main_text.extract_main_text(pages, main_text.fit_extractor(main_text.label_pages(pages)))
 
 
+def infill_round_trip(spark: SparkSession, data_dir: str, *, seed: int = 7) -> DataFrame:
+    """Digests of every document with some lines moved to its end, and of the text that is restored from that."""
+    return fill_in_middle(load(spark, data_dir, "documents"), "line", seed).select(
+        "doc_id",
+        "n",
+        "form",
+        *(F.length(part).cast("long").alias(f"{part}_chars") for part in ("prefix", "middle")),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data: counts and a digest of the base spans, and all spans as ``kind:start:end``."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    found = find_personal_data(load(spark, data_dir, "documents"), fit_tagger(starter_examples(spark)))
+    return found.selectExpr("*", "filter(spans, span -> span.base) AS base").selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(base, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in BASE_KINDS),
+        f"sha2({listed('base')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
+def embedding_whitening(spark: SparkSession, data_dir: str, *, components: int = 4) -> DataFrame:
+    """Every usable vector's whitened coordinates, one row per principal component, with the figures of the fit."""
+    embeddings = load(spark, data_dir, "embeddings")
+    model = fit_whitening(embeddings, components)
+    shares = F.lit((model.variances / model.total_variance).tolist()).cast("array<double>")
+    coordinates = whiten(embeddings, model).selectExpr("vec_id", "deviation", "posexplode(whitened) AS (place, value)")
+    return coordinates.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        F.col("value").alias("whitened"),
+        F.get(shares, "place").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
 JOBS = (
     simhash_near_dedup,
     ppm_scoring,
@@ -139,4 +210,7 @@ JOBS = (
     embedding_near_dedup,
     toxicity_scores,
     html_extraction,
+    infill_round_trip,
+    personal_data_scan,
+    embedding_whitening,
 )

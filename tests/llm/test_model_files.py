@@ -9,7 +9,9 @@ import pytest
 
 from finpanel.llm.crf import ChainModel
 from finpanel.llm.model_files import load_model, save_model
+from finpanel.llm.tagger import Span, train_tagger
 from finpanel.llm.toxicity import ToxicityModel
+from finpanel.llm.whitening import Whitening
 
 DRAW = np.random.default_rng(0)
 MODELS = [
@@ -19,6 +21,9 @@ MODELS = [
         for size in (0, 3)
     ),
     ChainModel({"bias": 0.1}, DRAW.normal(size=(2, 2, 2)).tolist()),
+    train_tagger([("one two", [Span("number", 4, 7)])]),
+    Whitening(256, 9, [2**70, -1], DRAW.normal(size=(1, 2)), np.array([3.0]), 4.0, 1e-16),
+    Whitening(256, 0, []),
 ]
 
 
