@@ -34,12 +34,16 @@ def daily_bars(deliveries: DataFrame, tickers: DataFrame) -> DataFrame:
     return winners.join(tickers, "ticker", "left_semi")
 
 
-def with_log_returns(bars: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Add the ``log_return`` from the previous bar; a missing close repeats the last known one."""
+def with_log_returns(bars: DataFrame, keys: Sequence[str], order: str, opening: str = "NULL") -> DataFrame:
+    """Add the ``log_return`` from the previous bar; a missing close repeats the last known one.
+
+    ``opening`` is SQL for the close that was known before the first bar.
+    """
     series = Window.partitionBy(*keys).orderBy(order)
 
     def known_close(offset: int) -> Column:
-        return F.last("close", True).over(series.rowsBetween(Window.unboundedPreceding, offset))
+        latest = F.last("close", True).over(series.rowsBetween(Window.unboundedPreceding, offset))
+        return F.coalesce(latest, F.expr(opening))
 
     log_return = F.expr("IF(_now > 0 AND _before > 0, ln(_now / _before), NULL)")
     return (
@@ -69,10 +73,21 @@ def monthly_statistics(bars: DataFrame) -> DataFrame:
     return summarize_months(returns, ["ticker"]).select("ticker", "month", *MONTHLY_MEASURES)
 
 
+def with_openings(lines: DataFrame) -> DataFrame:
+    """Give the lines of each ``block`` of a price file, as ``opening``, the last known close of the blocks before."""
+    block = ["download_id", "block"]
+    closings = lines.groupBy(*block).agg(F.expr("max_by(close, IF(close IS NULL, NULL, line_no)) AS closing"))
+    earlier = Window.partitionBy("download_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    return lines.join(closings.select(*block, F.last("closing", True).over(earlier).alias("opening")), block)
+
+
 def monthly_file_statistics(lines: DataFrame) -> DataFrame:
-    """The same per price file, with returns in line order and volatility over the file's months."""
+    """Monthly statistics per price file, with returns in line order and volatility over the file's months.
+
+    Each block of lines starts from its ``opening``, so the blocks of one file are worked on side by side.
+    """
     file = ["download_id", "ticker"]
-    months = summarize_months(with_log_returns(lines, ["download_id"], "line_no"), file)
+    months = summarize_months(with_log_returns(lines, ["download_id", "block"], "line_no", "opening"), file)
     scale = F.sqrt(F.count("*").over(Window.partitionBy("download_id")))
     rescaled = months.withColumn("volatility", F.col("return_stddev") * scale)
     return rescaled.select(*file, "month", *MONTHLY_MEASURES)

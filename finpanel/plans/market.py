@@ -11,18 +11,17 @@ from finpanel.operators import prices, valuation
 from finpanel.operators.sets import stack
 from finpanel.plans import inputs
 from finpanel.plans.registry import job
-from finpanel.schemas import TABLE_SCHEMAS
 from finpanel.session import run_together
-from finpanel.sources import price_files
-from finpanel.sources.delimited import read_csv, write_csv
+from finpanel.sources.delimited import write_csv
 from finpanel.sources.payloads import parse_cap_histories, unusable_responses
-from finpanel.sources.price_store import holdings, merge_batches, price_table, read_download_batches, read_ticker_list
+from finpanel.sources.price_files import PriceFiles
+from finpanel.sources.price_store import Deliveries, PriceStore, holdings, read_ticker_list
 from finpanel.sources.tables import load
 from finpanel.storage import clustered, materialize, run_dir, write_table
 
 
-def _landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return price_files.landed_files(load(spark, data_dir, "market_downloads"))
+def _landed_files(spark: SparkSession, data_dir: str) -> PriceFiles:
+    return PriceFiles.landed(load(spark, data_dir, "market_downloads"))
 
 
 def _cap_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,15 +34,13 @@ def price_batch_ingest(
 ) -> DataFrame:
     """Merge cumulative download batches into one bar per listed ticker and day.
 
-    Adds the new and the corrected bars to ``prices``. With ``csv_dir``, the batches are the CSV files
-    there, headed like the table ``price_bars``.
+    Adds the new and the corrected bars to ``prices``, reading only the files that have changed since the last run.
+    With ``csv_dir``, the batches are the CSV files there, headed like the table ``price_bars``.
     """
-    if csv_dir:
-        deliveries = read_csv(spark, csv_dir, TABLE_SCHEMAS["price_bars"])
-    else:
-        deliveries = load(spark, data_dir, "price_bars")
-    table = price_table(spark, f"{run_dir(spark, output_dir)}/prices")
-    return merge_batches(table, deliveries, inputs.tickers(spark, data_dir))
+    store = PriceStore(spark, f"{run_dir(spark, output_dir)}/prices")
+    deliveries = Deliveries.of_csv(spark, csv_dir) if csv_dir else Deliveries.of_table(spark, data_dir)
+    store.refresh(deliveries, inputs.tickers(spark, data_dir))
+    return store.bars.read()
 
 
 @job
@@ -53,15 +50,16 @@ def update_prices(
     """Bring the price table up to date with a downloader's numbered files, and report each ticker's bars.
 
     Reads ``*_batch_N.csv`` and the ``ticker_file``, by default ``tickers.csv`` beside them. Extends ``prices``
-    and writes all of it to ``complete_prices``. ``bars_before`` counts a ticker's bars before this run.
+    and keeps a copy of all of it in the subfolders of ``complete_prices``. Only new and grown files are parsed, and
+    only their tickers' buckets are read and rewritten. ``bars_before`` counts a ticker's bars before this run.
     """
     out = run_dir(spark, output_dir)
-    table = price_table(spark, f"{out}/prices")
+    store = PriceStore(spark, f"{out}/prices")
     tickers = materialize(read_ticker_list(spark, ticker_file or f"{download_dir}/tickers.csv"))
-    earlier = table.read()
-    bars = merge_batches(table, read_download_batches(spark, download_dir), tickers)
-    write_csv(bars, f"{out}/complete_prices")
-    return holdings(tickers, earlier, bars)
+    earlier = materialize(store.coverage.read())
+    store.refresh(Deliveries.of_downloader(spark, download_dir), tickers)
+    store.publish(f"{out}/complete_prices")
+    return holdings(tickers, earlier, store.coverage.read())
 
 
 @job
@@ -83,12 +81,12 @@ def price_file_monthly_stats(
     Writes ``monthly_file_prices``, the ``file_tickers``, and the ``skipped_files`` with the reason.
     """
     out = run_dir(spark, output_dir)
-    files = price_files.files_in_folder(spark, file_dir) if file_dir else _landed_files(spark, data_dir)
-    months = prices.monthly_file_statistics(price_files.price_lines(files))
+    files = PriceFiles.in_folder(spark, file_dir) if file_dir else _landed_files(spark, data_dir)
+    months = prices.monthly_file_statistics(files.lines)
     stored = write_table(months, f"{out}/monthly_file_prices")
     reports = {
         "file_tickers": stored.select("ticker").distinct(),
-        "skipped_files": price_files.skipped_files(files, stored),
+        "skipped_files": files.skipped(stored),
     }
     run_together(spark, [partial(write_csv, rows, f"{out}/{name}") for name, rows in reports.items()])
     return stored
@@ -103,7 +101,7 @@ def quarterly_price_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def combined_monthly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack the monthly statistics of the bars and of the price files."""
-    lines = price_files.price_lines(_landed_files(spark, data_dir))
+    lines = _landed_files(spark, data_dir).lines
     sources = {
         "bars": prices.monthly_statistics(inputs.bars(spark, data_dir)),
         "files": prices.monthly_file_statistics(lines).withColumn("ticker", F.upper("ticker")),
@@ -121,7 +119,7 @@ def ticker_coverage(spark: SparkSession, data_dir: str, output_dir: str | None =
     out = run_dir(spark, output_dir)
     sources = {
         "in_bars": prices.dated_deliveries(load(spark, data_dir, "price_bars")),
-        "in_price_files": price_files.price_lines(_landed_files(spark, data_dir)),
+        "in_price_files": _landed_files(spark, data_dir).lines,
         "in_share_info": inputs.share_info(spark, data_dir),
     }
     flags = valuation.source_coverage(inputs.tickers(spark, data_dir), sources)

@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from finpanel.functions.sql import quoted
 from finpanel.operators.market_caps import DATED_COLUMN
-from finpanel.sources.delimited import read_csv, read_header
+from finpanel.sources.delimited import CsvFiles
 
 _KEY_TYPES = {"cik": "bigint", "ticker": "string"}
 
 
 def read_cap_matrix(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """The columns ``cik`` and ``ticker``, in any case, and those named after a date."""
-    header = read_header(spark, path, sep)
-    keys = {name: _KEY_TYPES[name.lower()] for name in header if name.lower() in _KEY_TYPES}
+    """The columns ``cik`` and ``ticker``, in any case, and those that any file names after a date."""
+    files = CsvFiles.inspected(spark, path, sep)
+    keys = {name: _KEY_TYPES[name.lower()] for name in files.headings if name.lower() in _KEY_TYPES}
     if sorted(map(str.lower, keys)) != sorted(_KEY_TYPES):
         raise ValueError(f"The market-cap matrix at {path} needs one column each for cik and ticker")
-    types = {**keys, **dict.fromkeys(filter(DATED_COLUMN.fullmatch, header), "double")}
+    dates = list(filter(DATED_COLUMN.fullmatch, files.headings))
+    types = {**keys, **dict.fromkeys(dates, "double")}
     schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in types.items())
-    return read_csv(spark, path, schema, sep=sep).toDF(*map(str.lower, types))
+    return files.read(schema, optional=dates).toDF(*map(str.lower, types))

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+import csv
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial, reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
 from finpanel.functions.parsing import parsed_once
 from finpanel.functions.sql import quoted
-from finpanel.session import run_together
+from finpanel.operators.sets import stack
+from finpanel.session import run_together, small_frame
+from finpanel.sources.listings import first_lines, in_files
 from finpanel.sources.tables import nan_to_null
-from finpanel.storage import claim
+from finpanel.storage import claim, materialize, read_first_line
 
 # RFC 4180 quoting, with white space and microseconds kept.
 _DIALECT = {
@@ -35,27 +40,103 @@ def write_csv(
     sep: str = ",",
     partition_by: Sequence[str] = (),
     mode: str = "overwrite",
+    keep_other_folders: bool = False,
 ) -> None:
-    """Write ``rows`` as a folder of headed text files, one subfolder per ``partition_by`` value."""
+    """Write ``rows`` as a folder of headed text files, one subfolder per ``partition_by`` value.
+
+    With ``keep_other_folders``, overwriting replaces only the subfolders that ``rows`` fall into.
+    """
     if mode == "overwrite":
         claim(rows.sparkSession, path)
     writer = rows.write.partitionBy(*partition_by).options(**_DIALECT)
+    writer = writer.option("partitionOverwriteMode", "dynamic" if keep_other_folders else "static")
     writer.csv(path, mode=mode, sep=sep, timestampFormat=_TIMESTAMP_FORMAT)
 
 
-def read_header(spark: SparkSession, paths: str | list[str], sep: str = ",") -> tuple[str, ...]:
-    """The column names in the first line of one of the files; none if all are empty."""
-    first_line = spark.read.options(**_DIALECT).csv(paths, sep=sep, header=False).head()
-    return tuple(name or "" for name in first_line or ())
+class Layout(NamedTuple):
+    """A header, whether cells may hold line breaks, and a filter for the ``files`` that are laid out so."""
 
+    header: tuple[str, ...]
+    multiline: bool
+    files: Column
 
-def by_header(spark: SparkSession, paths: Sequence[str], sep: str = ",") -> dict[tuple[str, ...], list[str]]:
-    """The paths that share each header, without those of empty files."""
-    groups = defaultdict(list)
-    for path, header in zip(paths, run_together(spark, [partial(read_header, spark, path, sep) for path in paths])):
-        if header:
-            groups[header].append(path)
-    return groups
+
+@dataclass(frozen=True)
+class CsvFiles:
+    """Headed files and their layouts. Each layout gets one scan, however many files have it.
+
+    A large file is split among tasks, unless that very file has a line break inside quotes. If its lines end in
+    CRLF, Spark reads a CRLF inside quotes as LF.
+    """
+
+    spark: SparkSession
+    paths: str | list[str]
+    sep: str
+    layouts: Sequence[Layout]
+    headers_seen: bool = True
+
+    @classmethod
+    def inspected(cls, spark: SparkSession, paths: str | list[str], sep: str = ",") -> CsvFiles:
+        """Find every file's header and line breaks in one pass over their plain lines.
+
+        Only files that differ from the commonest layout are ever named. Empty ones have no layout.
+        """
+        filled = spark.read.text(paths).where(F.col("value").rlike(r"[^\x00-\x20]"))
+        files = materialize(first_lines(filled, _ends_inside_quotes(F.col("value"), sep)))
+        kinds = files.groupBy("first_line", "marked").count().collect()
+        if not kinds:
+            return cls(spark, paths, sep, [])
+        line, multiline, _ = max(kinds, key=lambda kind: kind[::-1])
+        unusual = files.where((F.col("first_line") != line) | (F.col("marked") != multiline))
+        others = unusual.groupBy("first_line", "marked").agg(F.collect_list("path")).collect() if kinds[1:] else []
+        usual = Layout(_names(line, sep), multiline, ~in_files([path for *_, own in others for path in own]))
+        rest = (Layout(_names(line, sep), multiline, in_files(own)) for line, multiline, own in sorted(others))
+        return cls(spark, paths, sep, [usual, *rest])
+
+    @classmethod
+    def declared(cls, spark: SparkSession, paths: str | list[str], sep: str = ",", *, multiline: bool) -> CsvFiles:
+        """Files that are known to share one layout, which spares the pass. Reading fails on another header."""
+        first = spark.read.text(paths).where("trim(value) != ''").head(1)
+        layouts = [Layout(_names(line, sep), multiline, F.lit(True)) for (line,) in first]
+        return cls(spark, paths, sep, layouts, headers_seen=False)
+
+    @property
+    def headings(self) -> list[str]:
+        """The column names that any file has."""
+        return list(dict.fromkeys(name for layout in self.layouts for name in layout.header))
+
+    def read(
+        self,
+        schema: str | StructType,
+        *,
+        optional: Sequence[str] = (),
+        synonyms: Mapping[str, str] | None = None,
+        path_column: str | None = None,
+    ) -> DataFrame:
+        """The declared columns, found in each file by their name or by their heading among the ``synonyms``.
+
+        Other columns, such as a leading row index, are discarded. A declared column that a file lacks is an error,
+        unless it is ``optional``. A ``path_column`` tells each row's file.
+        """
+        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        path = [f"_metadata.file_path AS {path_column}"] if path_column else []
+
+        def scan(layout: Layout) -> DataFrame:
+            headings = {name: name for name in declared.names}
+            headings |= {name: heading for name, heading in (synonyms or {}).items() if heading in layout.header}
+            _require_columns(layout.header, {headings[name] for name in declared.names if name not in optional})
+            fields, cells = _text_fields(layout.header), []
+            for field in (field for field in declared if headings[field.name] in layout.header):
+                source = fields[layout.header.index(headings[field.name])]
+                source.dataType = field.dataType
+                cells.append(f"{quoted(source.name)} AS {quoted(field.name)}")
+            reader = self.spark.read.schema(fields).options(**_DIALECT, enforceSchema=self.headers_seen)
+            rows = reader.csv(self.paths, sep=self.sep, multiLine=layout.multiline, mode="FAILFAST").where(layout.files)
+            return rows.selectExpr(*cells, *path)
+
+        columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in declared)
+        nothing = small_frame(self.spark, [], f"{columns}, {path_column} string" if path_column else columns)
+        return nan_to_null(stack([nothing, *map(scan, self.layouts)]))
 
 
 def read_csv(
@@ -64,31 +145,28 @@ def read_csv(
     schema: str | StructType,
     *,
     sep: str = ",",
-    optional: Sequence[str] = (),
-    path_column: str | None = None,
+    multiline: bool | None = None,
+    **options,
 ) -> DataFrame:
-    """Read the declared columns, by name, from files that share one header.
+    """Read the declared columns from files that may each have their own header; see :meth:`CsvFiles.read`.
+
+    Saying whether cells are ``multiline`` declares one layout for all files, which are then read only once.
+    """
+    if multiline is None:
+        return CsvFiles.inspected(spark, paths, sep).read(schema, **options)
+    return CsvFiles.declared(spark, paths, sep, multiline=multiline).read(schema, **options)
+
 
-    Other columns, such as a leading row index, are discarded. Declared columns that the files
-    lack are an error unless they are ``optional``. Large files are split among tasks, unless a first
-    scan finds a line break inside quotes; then each file is read by one.
+def by_header(spark: SparkSession, paths: Sequence[str], sep: str = ",") -> dict[tuple[str, ...], list[str]]:
+    """The paths that share each header, without those of empty files.
+
+    This suits a few large files: it opens each for its first line, and starts no Spark job.
     """
-    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    header = read_header(spark, paths if isinstance(paths, str) else paths[0], sep) or declared.names
-    _require_columns(header, set(declared.names) - set(optional))
-    types = {field.name: field.dataType for field in declared}
-    layout = StructType([StructField(name, types.get(name, StringType())) for name in header])
-    columns = [
-        quoted(field.name)
-        if field.name in header
-        else f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
-        for field in declared
-    ]
-    if path_column:
-        columns.append(f"_metadata.file_path AS {path_column}")
-    reader = spark.read.schema(layout).options(**_DIALECT)
-    rows = reader.csv(paths, sep=sep, multiLine=_has_open_quote(spark, paths), enforceSchema=False, mode="FAILFAST")
-    return nan_to_null(rows.selectExpr(*columns))
+    groups = defaultdict(list)
+    for path, line in zip(paths, run_together(spark, [partial(read_first_line, spark, path) for path in paths])):
+        if line:
+            groups[_names(line, sep)].append(path)
+    return groups
 
 
 def read_tab_lines(spark: SparkSession, paths: list[str], header: Sequence[str], declared: StructType) -> DataFrame:
@@ -122,8 +200,24 @@ def read_tab_lines(spark: SparkSession, paths: list[str], header: Sequence[str],
     return nan_to_null(rows)
 
 
-def _has_open_quote(spark: SparkSession, paths: str | list[str]) -> bool:
-    return spark.read.text(paths).where("""contains(value, '"') AND regexp_count(value, '"') % 2 = 1""").count() > 0
+def _names(header: str, sep: str) -> tuple[str, ...]:
+    return tuple(next(csv.reader([header], delimiter=sep)))
+
+
+def _text_fields(header: Sequence[str]) -> StructType:
+    """Spark refuses two columns of one name in any case, so a repeated heading gets its place appended."""
+    fields, seen = StructType(), set()
+    for place, heading in enumerate(header):
+        fields.add(f"{heading}#{place}" if heading.lower() in seen else heading, StringType())
+        seen.add(heading.lower())
+    return fields
+
+
+def _ends_inside_quotes(line: Column, sep: str) -> Column:
+    """Whether a cell opens with a quote that its line does not close. A quote within a plain cell is just text."""
+    separator = rf"\x{{{ord(sep):x}}}"
+    closed_cell = rf'(?:{_QUOTED_CELL}|(?!"))[^{separator}]*+{separator}'
+    return line.contains('"') & line.rlike(rf'\A(?:{closed_cell})*+(?!{_QUOTED_CELL})"')
 
 
 def _require_columns(header: Sequence[str], names: set[str]) -> None:

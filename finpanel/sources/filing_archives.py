@@ -49,7 +49,8 @@ def read_archives(spark: SparkSession, root: str, source: str, archives: Sequenc
     downloads = by_header(spark, [path for path in paths if path.endswith(".txt")], "\t")
     parts = [read_tab_lines(spark, alike, header, columns) for header, alike in downloads.items()]
     if written := [path for path in paths if not path.endswith(".txt")]:
-        parts.append(read_csv(spark, written, columns, sep="\t", path_column="path"))
+        # Each part was written by one task, so one task may as well read it.
+        parts.append(read_csv(spark, written, columns, sep="\t", multiline=True, path_column="path"))
     nothing = small_frame(spark, [], f"{TABLE_SCHEMAS[f'filing_{source}']}, malformed_line string, path string")
     return stack([nothing, *parts]).withColumn("archive", _archive_name(F.col("path"), source)).drop("path")
 

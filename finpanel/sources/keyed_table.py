@@ -7,7 +7,7 @@ from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finpanel.operators.selection import best_per_key
@@ -65,14 +65,22 @@ class KeyedTable:
         """The winning row of each key among ``versions``, which may be filtered by key first."""
         return best_per_key(versions, self.keys, self.precedence).drop("load")
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The current rows, optionally of some buckets."""
+        versions = self.versions(buckets=buckets)
         is_settled = all(len(folders) == 1 for folders in self._folders().values())
-        return self.versions().drop("load") if is_settled else self.resolve(self.versions())
+        return versions.drop("load") if is_settled else self.resolve(versions)
+
+    def bucket(self) -> Column:
+        """The ``bucket`` that a row belongs in, once the table has had a load."""
+        return bucket_of(self.keys[0], read_json(self.spark, f"{self.path}/layout.json")["buckets"])
+
+    def changed_after(self, load: int) -> set[int]:
+        """The buckets that later loads have written to."""
+        return {bucket for number, name in self._committed() if number > load for bucket in self._buckets_in(name)}
 
     def _write(self, rows: DataFrame, name: str) -> DataFrame:
-        bucket = bucket_of(self.keys[0], read_json(self.spark, f"{self.path}/layout.json")["buckets"])
-        return write_table(clustered(rows.select("*", bucket), ["bucket"]), f"{self.path}/{name}", ["bucket"])
+        return write_table(clustered(rows.select("*", self.bucket()), ["bucket"]), f"{self.path}/{name}", ["bucket"])
 
     def _committed(self) -> list[tuple[int, str]]:
         """The numbers and names of the loads and snapshots, oldest first."""

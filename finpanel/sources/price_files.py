@@ -1,86 +1,111 @@
 """Price files: one comma-separated file per ticker, each with its own header.
 
-Spark's CSV reader binds the columns of many files by position, so each file is kept as one text
-value and its cells are found through its own header.
+Spark's CSV reader binds the columns of many files by position, so the files are read as lines of text, and the
+cells of each line are found through its own file's header.
 """
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finpanel.functions.dates import iso_date
 from finpanel.functions.parsing import decimal_number, parsed_once, unescaped, whole_number
+from finpanel.operators.joins import broadcast_if_small
+from finpanel.operators.prices import with_openings
 from finpanel.period import Period
-from finpanel.session import small_frame
+from finpanel.sources.listings import first_lines, listed_paths
 from finpanel.sources.payloads import HTTP_OK
+from finpanel.storage import materialize, run_dir, write_table
 
 _LINE_END = r"\r?\n"
 
 
-def landed_files(downloads: DataFrame) -> DataFrame:
-    """The price files among landed downloads."""
-    return downloads.where("kind = 'price_file'").select("download_id", "name", "status", "body")
-
-
-def files_in_folder(spark: SparkSession, folder: str, pattern: str = "*.txt") -> DataFrame:
-    """The price files of a folder, shaped like downloads and identified by a hash of their name."""
-    texts = spark.read.option("pathGlobFilter", pattern).text(folder, wholetext=True)
-    files = texts.select(unescaped(F.col("_metadata.file_name")).alias("name"), F.col("value").alias("body"))
-    # Spark lists files of zero bytes but does not read them.
-    listing = [(unquote(path.rsplit("/", 1)[1]), "") for path in texts.inputFiles()]
-    empty = small_frame(spark, listing, "name string, body string").join(files, "name", "left_anti")
-    return files.union(empty).selectExpr("xxhash64(name) AS download_id", "name", f"{HTTP_OK} AS status", "body")
+class PriceFiles(NamedTuple):
+    """``files`` has every file's ``download_id``, ``name``, ``status`` and ``header``, which is null if it is empty.
+
+    ``lines`` are the dated lines of the usable files, ordered by ``block`` and ``line_no``. Cells that are absent
+    or malformed are null, and ``opening`` is the file's last known close before the block.
+    """
+
+    files: DataFrame
+    lines: DataFrame
+
+    @classmethod
+    def landed(cls, downloads: DataFrame) -> PriceFiles:
+        """The price files among landed downloads. Each is one cell, so it fits a task and makes a single block."""
+        first_line = F.get(F.split(F.nullif("body", F.lit("")), _LINE_END, 2), 0)
+        files = downloads.where("kind = 'price_file'").withColumn("header", F.split(first_line, ","))
+        bodies = _usable(files, "body").repartition("download_id")
+        lines = bodies.select("*", F.lit(0).alias("block"), F.posexplode(F.split("body", _LINE_END)))
+        dated = _dated(lines.withColumnsRenamed({"pos": "line_no", "col": "line"}))
+        return cls(files, dated.withColumn("opening", F.lit(None).cast("double")))
+
+    @classmethod
+    def in_folder(cls, spark: SparkSession, folder: str, pattern: str = "*.txt") -> PriceFiles:
+        """The price files of a folder, identified by a hash of their name.
+
+        One scan finds all headers, and a second joins each line to its own. A large file is read in blocks, which
+        are numbered by their offset and are never gathered in one task.
+        """
+        scan = spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern)
+        name, header = unescaped(F.substring_index("path", "/", -1)), F.split(_without_return("first_line"), ",")
+        columns = {"download_id": F.xxhash64(name), "name": name, "status": F.lit(HTTP_OK), "header": header}
+        files = materialize(listed_paths(scan).join(first_lines(scan), "path", "left").withColumns(columns))
+        lines = scan.select(
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("line_no"),
+            _without_return("value").alias("line"),
+        )
+        dated = _dated(lines.join(broadcast_if_small(_usable(files, "path"), files.count()), "path"))
+        # Another scan could cut the blocks elsewhere, so they are stored before their openings are derived.
+        return cls(files, with_openings(write_table(dated, run_dir(spark, None))))
+
+    def skipped(self, used: DataFrame) -> DataFrame:
+        """The files whose ``download_id`` is not in ``used``, with the ``reason``."""
+        has_columns = F.array_contains("header", "Date") & F.array_contains("header", "Close")
+        reason = (
+            F.when(~F.col("status").eqNullSafe(HTTP_OK), "failed")
+            .when(F.isnull("header"), "empty")
+            .when(~has_columns, "missing_columns")
+            .otherwise("no_dated_lines")
+        )
+        explained = self.files.select("download_id", "name", reason.alias("reason"))
+        return explained.join(used.select("download_id").distinct(), "download_id", "left_anti")
 
 
-def _with_header(files: DataFrame) -> DataFrame:
-    first_line = F.get(F.split("body", _LINE_END, 2), 0)
-    return files.withColumns(
-        {"ticker": F.substring_index("name", ".", 1), "header": F.split(first_line, ",")}
-    )
+def _without_return(line: str) -> Column:
+    return F.when(F.endswith(line, F.lit("\r")), F.left(line, F.length(line) - 1)).otherwise(F.col(line))
 
 
-def price_lines(files: DataFrame) -> DataFrame:
-    """The dated lines of every usable file; cells that are absent or malformed become null."""
-    places = {
-        column: (F.array_position("header", column) - 1).cast("int")
+def _usable(files: DataFrame, kept: str) -> DataFrame:
+    """The files that have the required columns, with the places of those in a line."""
+    places = (
+        (F.array_position("header", column) - 1).cast("int").alias(f"{column}_at")
         for column in ("Date", "Close", "Volume")
-    }
-    usable = _with_header(files.where(F.col("status") == HTTP_OK)).select(
-        "download_id", "ticker", "body", *(place.alias(f"{name}_at") for name, place in places.items())
     )
+    ticker = F.substring_index("name", ".", 1).alias("ticker")
+    delivered = files.where(F.col("status") == HTTP_OK)
+    return delivered.select("download_id", ticker, kept, *places).where("Date_at >= 0 AND Close_at >= 0")
 
+
+def _dated(lines: DataFrame) -> DataFrame:
     def cell(column: str) -> Column:
         return F.get("cells", f"{column}_at")
 
-    # A file is one cell, so it fits a task. Files are spread once and their lines then stay together.
     return (
-        usable.where("Date_at >= 0 AND Close_at >= 0")
-        .repartition("download_id")
-        .select("*", F.posexplode(F.split("body", _LINE_END)).alias("line_no", "line"))
-        .withColumn("cells", parsed_once(F.split("line", ",")))
+        lines.withColumn("cells", parsed_once(F.split("line", ",")))
         .select(
             "download_id",
             "ticker",
+            "block",
             "line_no",
             parsed_once(iso_date(cell("Date"))).alias("trade_date"),
             decimal_number(cell("Close")).alias("close"),
             whole_number(cell("Volume")).alias("volume"),
         )
-        .where(F.col("trade_date") >= Period.of(files.sparkSession).first_day)
-    )
-
-
-def skipped_files(files: DataFrame, used: DataFrame) -> DataFrame:
-    """The files whose ``download_id`` is not in ``used``, with the ``reason``."""
-    has_columns = F.array_contains("header", "Date") & F.array_contains("header", "Close")
-    reason = (
-        F.when(~F.col("status").eqNullSafe(HTTP_OK), "failed")
-        .when(F.expr("body IS NULL OR body = ''"), "empty")
-        .when(~has_columns, "missing_columns")
-        .otherwise("no_dated_lines")
+        .where(F.col("trade_date") >= Period.of(lines.sparkSession).first_day)
     )
-    explained = _with_header(files).select("download_id", "name", reason.alias("reason"))
-    return explained.join(used.select("download_id").distinct(), "download_id", "left_anti")

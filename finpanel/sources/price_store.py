@@ -1,23 +1,168 @@
-"""The stored table of daily bars, extended batch by batch."""
+"""The stored table of daily bars, kept current from download files that keep arriving and growing.
+
+Layout under the root::
+
+    load_3/bucket=5/   the bars of the listed tickers
+    unlisted/          the bars of all other tickers, which wait there until they are listed
+    tickers/           the ticker list of the last run
+    files/             the manifest: path, size and modification time of every file that has been read
+    coverage/          what each ticker's bars cover
+
+The cost of a run follows what has changed. Only files whose stamp is not in the manifest are parsed, and only the
+buckets of their tickers are read. Merging a bar twice changes nothing, and the manifest is written after the bars,
+so a stopped run is simply started again.
+"""
 
 from __future__ import annotations
 
-import re
+import logging
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from finpanel.operators.joins import broadcast_if_small
 from finpanel.operators.market_caps import listed_tickers
-from finpanel.operators.prices import BAR_KEY, BAR_PRECEDENCE, BAR_SCHEMA, daily_bars
+from finpanel.operators.prices import BAR_KEY, BAR_PRECEDENCE, BAR_SCHEMA, daily_bars, dated_deliveries
 from finpanel.operators.selection import best_per_key
 from finpanel.operators.sets import stack
 from finpanel.schemas import TABLE_SCHEMAS
-from finpanel.session import small_frame
-from finpanel.sources.delimited import by_header, read_csv
+from finpanel.session import run_together
+from finpanel.sources.delimited import read_csv, write_csv
 from finpanel.sources.keyed_table import KeyedTable
-from finpanel.storage import matching_paths, materialize
+from finpanel.sources.listings import STAMP_SCHEMA, file_stamps, in_files, readable
+from finpanel.sources.tables import load
+from finpanel.storage import clustered, exists, literal_path, materialize
+
+logger = logging.getLogger(__name__)
+
+FILES_PER_PASS = 10_000
 
 _BATCH_NUMBER = r"_batch_(-?\d+)\.csv(/[^/]*)?$"
+_COVERAGE = {
+    "bars bigint": "count(*)",
+    "first_date date": "min(trade_date)",
+    "last_date date": "max(trade_date)",
+    "last_batch int": "max(batch)",
+    "avg_close double": "avg(close)",
+    "avg_volume double": "avg(volume)",
+}
+
+
+class Deliveries(NamedTuple):
+    """The ``stamps`` of some files, and how to ``read`` any of their paths into the layout of ``price_bars``."""
+
+    stamps: DataFrame
+    read: Callable[[list[str]], DataFrame]
+
+    @classmethod
+    def of_table(cls, spark: SparkSession, data_dir: str) -> Deliveries:
+        """The Parquet files of a data folder's table ``price_bars``."""
+        bars = load(spark, data_dir, "price_bars")
+        return cls(file_stamps(spark, f"{data_dir}/price_bars.parquet"), lambda paths: bars.where(in_files(paths)))
+
+    @classmethod
+    def of_csv(cls, spark: SparkSession, folder: str) -> Deliveries:
+        """CSV files that are headed like that table."""
+        stamps = _stamps_in(spark, folder, "")
+        return cls(stamps, lambda paths: read_csv(spark, readable(paths), TABLE_SCHEMAS["price_bars"]))
+
+    @classmethod
+    def of_downloader(cls, spark: SparkSession, folder: str) -> Deliveries:
+        """A downloader's files ``*_batch_N.csv``. Only the name holds the batch; a file may be a folder of parts."""
+
+        def read(paths: list[str]) -> DataFrame:
+            # A volume is written like 1200.0 if its column has gaps.
+            headed = "Ticker string, Date string, Close double, Volume decimal(38, 0)"
+            rows = read_csv(spark, readable(paths), headed, path_column="path")
+            batch = F.regexp_extract("path", _BATCH_NUMBER, 1).cast("int")
+            bars = rows.select("Ticker", "Date", "Close", F.col("Volume").cast("bigint"), batch)
+            return bars.toDF("ticker", "bar_time", "close", "volume", "batch")
+
+        return cls(_stamps_in(spark, folder, "/*_batch_*.csv").where(F.col("path").rlike(_BATCH_NUMBER)), read)
+
+
+@dataclass(frozen=True)
+class PriceStore:
+    """The store at ``root``. It expects one writer at a time."""
+
+    spark: SparkSession
+    root: str
+
+    @property
+    def bars(self) -> KeyedTable:
+        """One bar per listed ticker and day. A ticker that leaves the list keeps those it has."""
+        return price_table(self.spark, self.root)
+
+    @property
+    def manifest(self) -> KeyedTable:
+        """The stamp that each file had when it was last read."""
+        return KeyedTable(self.spark, f"{self.root}/files", STAMP_SCHEMA, ["path"])
+
+    @property
+    def coverage(self) -> KeyedTable:
+        """What each ticker's bars covered at the last ``publish``."""
+        return KeyedTable(self.spark, f"{self.root}/coverage", ", ".join(["ticker string", *_COVERAGE]), ["ticker"])
+
+    @property
+    def _unlisted(self) -> KeyedTable:
+        return price_table(self.spark, f"{self.root}/unlisted")
+
+    def refresh(self, deliveries: Deliveries, tickers: DataFrame, files_per_pass: int = FILES_PER_PASS) -> int:
+        """Take in the new and the changed files for a list of distinct ``tickers``, and return how many there were.
+
+        A newly listed ticker gets its earlier bars from the store, so files that have been read may be archived.
+        A backlog is worked off in passes of about ``files_per_pass`` files, and a stop loses only the running pass.
+        """
+        unseen = deliveries.stamps.join(self.manifest.read(), deliveries.stamps.columns, "left_anti")
+        pending, listed = run_together(self.spark, [partial(materialize, unseen), partial(self._adopt_list, tickers)])
+        count = pending.count()
+        logger.info("%s lacks %d new or changed files", self.root, count)
+        passes = math.ceil(count / files_per_pass)
+        for number in range(passes):
+            files = pending.where(F.pmod(F.xxhash64("path"), F.lit(passes)) == number)
+            if paths := [row.path for row in files.collect()]:
+                self._merge(deliveries.read(paths), listed)
+                self.manifest.upsert(files)
+        return count
+
+    def publish(self, path: str) -> None:
+        """Bring the ``coverage`` and a CSV copy of all bars at ``path`` up to date, one folder per changed bucket."""
+        bars, coverage = self.bars, self.coverage
+        published = coverage.last_load() if exists(self.spark, path) else -1
+        if buckets := bars.changed_after(published):
+            changed = materialize(bars.read(buckets))
+            folders = clustered(changed.select("*", bars.bucket()), ["bucket"])
+            write_csv(folders, path, partition_by=["bucket"], keep_other_folders=published >= 0)
+            measures = (F.expr(sql).alias(column.split()[0]) for column, sql in _COVERAGE.items())
+            coverage.upsert(changed.groupBy("ticker").agg(*measures), bars.last_load())
+
+    def _adopt_list(self, tickers: DataFrame) -> DataFrame:
+        """Move in the waiting bars of newly listed tickers, record the list, and return it ready for a join."""
+        known = KeyedTable(self.spark, f"{self.root}/tickers", "ticker string, listed boolean", ["ticker"])
+        before = known.read().selectExpr("ticker", "listed AS was_listed")
+        now = tickers.selectExpr("ticker", "true AS listed")
+        states = materialize(now.join(before, "ticker", "full").fillna(False))
+        joining, changing = "listed AND NOT was_listed", "listed != was_listed"
+        counts = (f"count_if({condition})" for condition in ("listed", joining, changing))
+        listed, joined, changed = states.selectExpr(*counts).first()
+        if joined and not self._unlisted.is_new():
+            newcomers = states.where(joining).select("ticker")
+            _merge_bars(self.bars, materialize(self._unlisted.resolve(_versions_of(self._unlisted, newcomers))))
+        if changed:
+            known.upsert(states.where(changing).drop("was_listed"))
+        return broadcast_if_small(states.where("listed").drop("was_listed"), listed)
+
+    def _merge(self, deliveries: DataFrame, listed: DataFrame) -> None:
+        winners = best_per_key(dated_deliveries(deliveries), BAR_KEY, BAR_PRECEDENCE)
+        arrived = materialize(winners.where("ticker IS NOT NULL").join(listed, "ticker", "left"))
+        shares = {"listed": self.bars, "listed IS NULL": self._unlisted}
+        merges = [partial(_merge_bars, table, arrived.where(own).drop("listed")) for own, table in shares.items()]
+        run_together(self.spark, merges)
 
 
 def price_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -26,57 +171,40 @@ def price_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def merge_batches(table: KeyedTable, deliveries: DataFrame, tickers: DataFrame) -> DataFrame:
-    """Merge delivered bars into ``table`` by ticker and day, and return its current rows.
-
-    Every bar is compared with the stored one, so batches may arrive in parts and the ticker list may
-    grow. Only bars that win are written; if there is none, the table stays untouched.
-    """
-    arrived = daily_bars(deliveries, tickers)
-    if not table.is_new():
-        rivals = stack([arrived, table.versions()])
-        arrived = materialize(
-            best_per_key(rivals, BAR_KEY, [*BAR_PRECEDENCE, "load"]).where("load IS NULL").drop("load")
-        )
-        if arrived.isEmpty():
-            return table.read()
-    table.upsert(arrived)
+    """Merge delivered bars that come from no file into ``table`` by ticker and day, and return its current rows."""
+    _merge_bars(table, materialize(daily_bars(deliveries, tickers)))
     return table.read()
 
 
-def read_download_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """The bars in a downloader's files ``*_batch_N.csv``, each read by its own header.
-
-    Only the name holds the batch number. A file may also be a folder of parts.
-    """
-    paths = [path for path in matching_paths(spark, f"{folder}/*_batch_*.csv") if re.search(_BATCH_NUMBER, path)]
-    if not (groups := by_header(spark, paths)):
-        return small_frame(spark, [], TABLE_SCHEMAS["price_bars"])
-    # A volume is written like 1200.0 if its column has gaps.
-    headed = "Ticker string, Date string, Close double, Volume decimal(38, 0)"
-    rows = stack(read_csv(spark, alike, headed, path_column="path") for alike in groups.values())
-    batch = F.regexp_extract("path", _BATCH_NUMBER, 1).cast("int")
-    return rows.select("Ticker", "Date", "Close", F.col("Volume").cast("bigint"), batch).toDF(
-        "ticker", "bar_time", "close", "volume", "batch"
-    )
-
-
 def read_ticker_list(spark: SparkSession, path: str) -> DataFrame:
     """The distinct upper-case tickers in the column ``TICKER`` of a CSV file."""
     return listed_tickers(read_csv(spark, path, "TICKER string").toDF("ticker").where("ticker != ''"))
 
 
-def holdings(tickers: DataFrame, earlier: DataFrame, bars: DataFrame) -> DataFrame:
-    """For each of the ``tickers``, how many bars it had ``earlier`` and what its ``bars`` now cover."""
-    summaries = (
-        "count(*) AS bars",
-        "min(trade_date) AS first_date",
-        "max(trade_date) AS last_date",
-        "max(batch) AS last_batch",
-        "avg(close) AS avg_close",
-        "avg(volume) AS avg_volume",
-    )
-    return (
-        tickers.join(earlier.groupBy("ticker").agg(F.count("*").alias("bars_before")), "ticker", "left")
-        .join(bars.groupBy("ticker").agg(*map(F.expr, summaries)), "ticker", "left")
-        .fillna(0, ["bars_before", "bars"])
-    )
+def holdings(tickers: DataFrame, earlier: DataFrame, coverage: DataFrame) -> DataFrame:
+    """For each of the ``tickers``, how many bars an ``earlier`` coverage counted, and its ``coverage`` now."""
+    counted = tickers.join(earlier.selectExpr("ticker", "bars AS bars_before"), "ticker", "left")
+    return counted.join(coverage, "ticker", "left").fillna(0, ["bars_before", "bars"])
+
+
+def _stamps_in(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """A folder may still be empty, but one that does not exist is a mistake."""
+    if not exists(spark, folder):
+        raise FileNotFoundError(f"There is no folder {folder}")
+    return file_stamps(spark, literal_path(folder) + pattern)
+
+
+def _merge_bars(table: KeyedTable, arrived: DataFrame) -> None:
+    """Store those of the materialized bars that beat the stored one; if none does, the table stays untouched."""
+    if not table.is_new():
+        rivals = stack([arrived, _versions_of(table, arrived.select("ticker").distinct())])
+        winners = best_per_key(rivals, BAR_KEY, [*BAR_PRECEDENCE, "load"])
+        arrived = materialize(winners.where("load IS NULL").drop("load"))
+    if table.last_load() < 0 or not arrived.isEmpty():
+        table.upsert(arrived)
+
+
+def _versions_of(table: KeyedTable, tickers: DataFrame) -> DataFrame:
+    """The stored versions of some distinct tickers, read from their buckets alone."""
+    sizes = dict(tickers.groupBy(table.bucket()).count().collect())
+    return table.versions(buckets=sizes).join(broadcast_if_small(tickers, sum(sizes.values())), "ticker", "left_semi")

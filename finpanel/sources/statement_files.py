@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from finpanel.schemas import TABLE_SCHEMAS
-from finpanel.sources.delimited import read_csv, read_header
+from finpanel.sources.delimited import read_csv
 from finpanel.sources.warehouse import conform
 
 # Headings that statement exports give the measures, where that is not just the name in camel case.
@@ -37,12 +37,10 @@ def read_statement_file(spark: SparkSession, path: str, table: str) -> DataFrame
 
     Small whole numbers may be written like ``2015.0``, as pandas does in a column with gaps.
     """
-    declared, header = StructType.fromDDL(TABLE_SCHEMAS[table]), read_header(spark, path)
-
-    def as_written(field: StructField) -> StructField:
-        heading = TAXONOMY_HEADINGS.get(field.name, field.name.title().replace("_", ""))
-        kind = DoubleType() if field.dataType == IntegerType() else field.dataType
-        return StructField(heading if heading in header else field.name, kind)
-
-    rows = read_csv(spark, path, StructType(list(map(as_written, declared))), optional=["coreg", "report"])
-    return conform(rows.toDF(*declared.names), TABLE_SCHEMAS[table])
+    declared = StructType.fromDDL(TABLE_SCHEMAS[table])
+    as_written = StructType(
+        [StructField(field.name, DoubleType()) if field.dataType == IntegerType() else field for field in declared]
+    )
+    synonyms = {name: TAXONOMY_HEADINGS.get(name, name.title().replace("_", "")) for name in declared.names}
+    rows = read_csv(spark, path, as_written, optional=["coreg", "report"], synonyms=synonyms)
+    return conform(rows, TABLE_SCHEMAS[table])

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from finpanel.functions.sql import quoted
 from finpanel.schemas import TABLE_SCHEMAS
+from finpanel.storage import literal_path
 
 STATEMENT_TABLES = {"BS": "balance_sheets", "IS": "income_statements", "CF": "cash_flows"}
 
@@ -41,5 +40,4 @@ def load_stream(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream's plain path must be a folder, while a pattern may match a single file as well.
-    folder = re.sub(r"([\[\]{}*?\\])", r"\\\1", str(data_dir))
-    return nan_to_null(reader.parquet(f"{folder}/{{{table}.parquet}}"))
+    return nan_to_null(reader.parquet(f"{literal_path(data_dir)}/{{{table}.parquet}}"))

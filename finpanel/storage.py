@@ -6,6 +6,7 @@ Paths go through Hadoop's file system layer, so any scheme that Spark can write
 from __future__ import annotations
 
 import json
+import re
 import tempfile
 import uuid
 from collections.abc import Sequence
@@ -121,6 +122,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def literal_path(path: str) -> str:
+    """A glob pattern that matches just this path."""
+    return re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", str(path))
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     file_system, location = _locate(spark, pattern)
@@ -147,6 +153,17 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
+def read_first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a text file that is not blank, or else nothing. The rest is not read."""
+    file_system, location = _locate(spark, path)
+    java_io = spark._jvm.java.io
+    reader = java_io.BufferedReader(java_io.InputStreamReader(file_system.open(location), "UTF-8"))
+    try:
+        return next(filter(str.strip, iter(reader.readLine, None)), "").removeprefix("\ufeff")
+    finally:
+        reader.close()
+
+
 def write_json(spark: SparkSession, path: str, document: dict) -> None:
     """Write one small JSON document."""
     write_bytes(spark, path, json.dumps(document).encode())

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import csv
+import itertools
 import math
-from collections.abc import Iterable, Iterator, Mapping
+import os
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -12,6 +15,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -143,6 +147,44 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+def jobs_started(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many Spark jobs an action takes."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
+def spoil(path: Path) -> None:
+    """Deliberately corrupt a file without changing its size or time, so that a test fails if it is read."""
+    before = path.stat()
+    path.write_bytes(b"?" * before.st_size)
+    os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
+class Stop(Exception):
+    """Stands for the loss of the process that runs a job."""
+
+
+@contextmanager
+def stopped_at(monkeypatch, owner, name: str, call: int = 1) -> Iterator[None]:
+    """Expect the block to be stopped when it makes its n-th ``call`` of a function."""
+    original, calls = getattr(owner, name), itertools.count(1)
+
+    def stopping(*arguments, **options):
+        if next(calls) == call:
+            raise Stop
+        return original(*arguments, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(owner, name, stopping)
+        yield
+
+
 def roc_area(labels: Iterable[int], scores: Iterable[float]) -> float:
     """The chance that a positive sample scores above a negative one, ties counting half."""
     labels, scores = np.array(list(labels)), np.array(list(scores))

@@ -80,7 +80,7 @@ def test_grown_files_and_newly_listed_tickers_lose_no_bar(spark, tmp_path):
     assert_rows(
         update("A\nB\nC", **later), [("A", 1, 2, 10, 2.5, 25.0), ("B", 0, 1, 9, 7.0, None), ("C", 0, 0, *[None] * 3)]
     )
-    assert len(csv_records(tmp_path / "out/complete_prices")) == 3
+    assert sum(len(csv_records(folder)) for folder in tmp_path.glob("out/complete_prices/bucket=*")) == 3
 
 
 def test_caps_are_closes_times_shares_on_a_gapless_calendar(spark, one_ticker):
