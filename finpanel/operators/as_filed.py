@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +14,7 @@ from finpanel.functions.sql import first_of, quoted, sum_or_zero
 from finpanel.operators.facts import LINE_KEY, TAG_KEY, FilingTables, tag_lookup
 from finpanel.operators.joins import broadcast_if_small
 from finpanel.operators.ordered import gathered
+from finpanel.operators.sets import stack
 from finpanel.session import run_together, small_frame
 from finpanel.storage import materialize
 
@@ -92,18 +93,22 @@ def shown_facts(tables: FilingTables) -> DataFrame:
     """Each main fact once per statement that shows it, with the number of ``lines`` that do.
 
     Lines are counted before they meet their facts, so the pairs of the two are never produced.
-    Unless a filing is hot, each table is shuffled once, by filing.
+    Each table is shuffled once, by filing, apart from the rows of hot filings.
     """
-    checks = [tables.has_hot_filing, partial(standard_labels, tables.tags)]
-    skewed, labels = run_together(tables.tags.sparkSession, checks)
-    lines = labelled_lines(tables.lines, labels, skewed=skewed)
-    counts = lines.groupBy(*LINE_KEY, "stmt").agg(F.count("*").alias("lines"))
-    return main_facts(tables.facts, skewed=skewed).join(counts, LINE_KEY)
+    return stack(_shown_by_route(tables))
 
 
 def shown_amounts(tables: FilingTables) -> DataFrame:
     """Per statement, filing, unit, period and tag: the mean ``amount`` of its ``lines``."""
-    return _tag_amounts(shown_facts(tables), ["stmt", *_PERIOD])
+    return stack(_tag_amounts(shown, ["stmt", *_PERIOD]) for shown in _shown_by_route(tables))
+
+
+def _shown_by_route(tables: FilingTables) -> Iterator[DataFrame]:
+    routes, labels = run_together(tables.tags.sparkSession, [tables.routes, partial(standard_labels, tables.tags)])
+    for route in routes:
+        lines = labelled_lines(route.lines, labels, skewed=route.skewed)
+        counts = lines.groupBy(*LINE_KEY, "stmt").agg(F.count("*").alias("lines"))
+        yield main_facts(route.facts, skewed=route.skewed).join(counts, LINE_KEY)
 
 
 def _tag_amounts(facts: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finpanel.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
-from finpanel.operators.ordered import gathered, has_hot_group
+from finpanel.operators.ordered import gathered, hot_groups
+from finpanel.operators.sets import stack
 from finpanel.session import run_together
 from finpanel.sources.tables import load
 
@@ -28,12 +29,16 @@ JOINED_COLUMNS = [field.split()[0] for field in JOINED_FACTS_SCHEMA.split(",")]
 
 @dataclass(frozen=True)
 class FilingTables:
-    """The four tables of a filing archive: filings, numbers, statement lines and tags."""
+    """The four tables of a filing archive: filings, numbers, statement lines and tags.
+
+    ``skewed`` marks the part of them that :meth:`routes` sets aside.
+    """
 
     filings: DataFrame
     facts: DataFrame
     lines: DataFrame
     tags: DataFrame
+    skewed: bool = False
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> FilingTables:
@@ -41,9 +46,20 @@ class FilingTables:
         names = ("filing_sub", "filing_num", "filing_pre", "filing_tag")
         return cls(*(load(spark, data_dir, name) for name in names))
 
-    def has_hot_filing(self) -> bool:
-        """Whether a filing has too many facts and lines to be handled by one task."""
-        return has_hot_group(self.facts.select("adsh").union(self.lines.select("adsh")), ["adsh"])
+    def routes(self) -> list[FilingTables]:
+        """The tables of the ordinary filings and, if there are any, those of the hot ones.
+
+        A hot filing has too many facts and lines for one task, so its rows are shuffled by the finer key of each
+        step. Setting it aside lets all others stay with their single shuffle by filing.
+        """
+        hot = hot_groups(self.facts.select("adsh").union(self.lines.select("adsh")), ["adsh"])
+        if hot is None:
+            return [self]
+        tables = (self.filings, self.facts, self.lines)
+        return [
+            FilingTables(*(rows.join(hot, "adsh", how) for rows in tables), self.tags, skewed)
+            for how, skewed in (("left_anti", False), ("left_semi", True))
+        ]
 
 
 def periodic_reports(filings: DataFrame) -> DataFrame:
@@ -77,48 +93,55 @@ class Reports:
     """Periodic reports with their facts and statement lines, both under the filing's ``ddate`` and ``archive``.
 
     Only official tags remain, and only the main registrant's facts about the report's own period that are
-    not foreign money. Unless a filing is hot (``skewed``), facts and lines are partitioned by filing.
+    not foreign money. Unless their ``source`` is skewed, facts and lines are partitioned by filing.
     """
 
+    source: FilingTables
     filings: DataFrame
     facts: DataFrame
     lines: DataFrame
-    skewed: bool
 
     @classmethod
-    def of(cls, tables: FilingTables) -> Reports:
-        """Filter the tables so that each large one is shuffled once, after all that can be done in its scan."""
-        filings, official = periodic_reports(tables.filings), tables.tags.where("custom = 0").select(TAG_KEY)
-        checks = [partial(tag_lookup, official), filings.count, tables.has_hot_filing]
-        official, count, skewed = run_together(filings.sparkSession, checks)
+    def by_route(cls, tables: FilingTables) -> list[Reports]:
+        """The reports of each route. A large table is shuffled once, after all that can be done in its scan."""
+        official = tables.tags.where("custom = 0").select(TAG_KEY)
+        checks = [partial(tag_lookup, official), periodic_reports(tables.filings).count, tables.routes]
+        official, count, routes = run_together(tables.filings.sparkSession, checks)
+        return [cls._of(route, official, few_filings=count <= MAX_BROADCAST_ROWS) for route in routes]
+
+    @classmethod
+    def _of(cls, route: FilingTables, official: DataFrame, *, few_filings: bool) -> Reports:
+        filings = periodic_reports(route.filings)
         periods = filings.selectExpr("adsh", "period AS ddate", "archive")
 
         def of_reports(rows: DataFrame, keys: list[str]) -> DataFrame:
             rows = rows.drop("archive").join(official, TAG_KEY, "left_semi")
-            if count <= MAX_BROADCAST_ROWS:
-                return gathered(rows.join(F.broadcast(periods), keys), "adsh", skewed)
-            return gathered(rows, "adsh", skewed).join(gathered(periods, "adsh", skewed), keys)
+            if few_filings:
+                return gathered(rows.join(F.broadcast(periods), keys), "adsh", route.skewed)
+            return gathered(rows, "adsh", route.skewed).join(gathered(periods, "adsh", route.skewed), keys)
 
-        facts = of_reports(without_foreign_money(of_main_registrant(tables.facts)), ["adsh", "ddate"])
-        return cls(filings, facts, of_reports(statement_lines(tables.lines), ["adsh"]), skewed)
+        facts = of_reports(without_foreign_money(of_main_registrant(route.facts)), ["adsh", "ddate"])
+        return cls(route, filings, facts, of_reports(statement_lines(route.lines), ["adsh"]))
 
     def pairs(self) -> DataFrame:
         """One row per fact and statement line that shows it."""
         return self.facts.join(self.lines.drop("ddate", "archive"), LINE_KEY).select(JOINED_COLUMNS)
 
+    def leading_pairs(self) -> DataFrame:
+        """The facts, each paired with only its first line on each statement.
 
-def leading_pairs(tables: FilingTables) -> DataFrame:
-    """The report facts, each paired with only its first line on each statement.
+        ``pairs`` counts the lines that each row stands for, so repeated facts and repeated lines never
+        multiply. Ordinary filings come out partitioned, and standardization needs no further shuffle for them.
+        """
+        places = (
+            gathered(statement_lines(self.source.lines), "adsh", self.source.skewed)
+            .groupBy(*LINE_KEY, "stmt")
+            .agg(F.min(F.struct("report", "line")).alias("place"), F.count("*").alias("pairs"))
+        )
+        paired = self.facts.join(places, LINE_KEY)
+        return paired.select("stmt", "adsh", "place.*", "tag", "qtrs", "uom", "value", "pairs")
 
-    ``pairs`` counts the lines that each row stands for, so repeated facts and repeated lines never
-    multiply. If no filing is hot, the tables are shuffled once, by filing, and standardization needs
-    no further shuffle.
-    """
-    reports = Reports.of(tables)
-    places = (
-        gathered(statement_lines(tables.lines), "adsh", reports.skewed)
-        .groupBy(*LINE_KEY, "stmt")
-        .agg(F.min(F.struct("report", "line")).alias("place"), F.count("*").alias("pairs"))
-    )
-    paired = reports.facts.join(places, LINE_KEY)
-    return paired.select("stmt", "adsh", "place.*", "tag", "qtrs", "uom", "value", "pairs")
+
+def report_pairs(tables: FilingTables) -> DataFrame:
+    """The facts of all periodic reports, once for each statement line that shows them."""
+    return stack(reports.pairs() for reports in Reports.by_route(tables))

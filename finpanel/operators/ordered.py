@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from finpanel.operators.joins import join_null_safe
+from finpanel.operators.joins import broadcast_if_small, join_null_safe
 from finpanel.session import run_together
 from finpanel.storage import materialize
 
@@ -37,6 +37,15 @@ def has_hot_group(rows: DataFrame, keys: Sequence[str], size: str = "count(*)")
     return (largest or 0) > group_limit(rows.sparkSession)
 
 
+def hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys of the groups that exceed the limit, ready to be joined to a large table; None if there are none."""
+    if not has_hot_group(rows, keys):
+        return None
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("size"))
+    hot = materialize(sizes.where(F.col("size") > group_limit(rows.sparkSession)).select(*keys))
+    return broadcast_if_small(hot, hot.count())
+
+
 def by_group_size(spark: SparkSession, is_skewed: Callable[[], bool], plan: Callable[..., DataFrame]) -> DataFrame:
     """The result of ``plan(skewed=is_skewed())``.
 

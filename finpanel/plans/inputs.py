@@ -12,7 +12,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from finpanel.operators import valuation
-from finpanel.operators.facts import FilingTables, leading_pairs
+from finpanel.operators.facts import FilingTables, Reports
 from finpanel.operators.financials import merge_statements
 from finpanel.operators.macro import monthly_macro
 from finpanel.operators.market_caps import listed_tickers
@@ -70,11 +70,11 @@ def months(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_macro(load(spark, data_dir, "macro_responses"))
 
 
-def prepared_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deduplicated, sign-corrected facts of periodic reports."""
+def prepared_facts(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The deduplicated, sign-corrected facts of periodic reports, in parts that each hold whole filings."""
     if path := _reusable(spark, "fact_store", "ledger/*/_SUCCESS"):
-        return prepare_facts(FactStore(spark, path).read())
-    return prepare_facts(leading_pairs(FilingTables.load(spark, data_dir)))
+        return [prepare_facts(FactStore(spark, path).read())]
+    return [prepare_facts(each.leading_pairs()) for each in Reports.by_route(FilingTables.load(spark, data_dir))]
 
 
 def tickers(spark: SparkSession, data_dir: str) -> DataFrame:

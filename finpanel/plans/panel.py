@@ -130,7 +130,7 @@ def panel_from_files(
     panel = assemble_panel(replace(sources, quarterly_cash_flows=quarterly_cash_flows))
     path = f"{run_dir(spark, output_dir)}/panel_csv"
     write_csv(panel, path)
-    return read_csv(spark, path, panel.schema)
+    return read_csv(spark, path, panel.schema, multiline=True)
 
 
 @job
@@ -165,7 +165,7 @@ def filings_to_panel(spark: SparkSession, data_dir: str, output_dir: str | None
         if has_bundle(spark, path, source):
             bundle = load_bundle(spark, path)
         else:
-            bundle = save_bundle(kind, prepare_facts(store.read(kind.code)), tables.filings, path, source)
+            bundle = save_bundle(kind, [prepare_facts(store.read(kind.code))], tables.filings, path, source)
         return exported_rows(kind, bundle.results)
 
     target = f"{out}/filings_panel"

@@ -37,7 +37,7 @@ RECORD_MEASURES = {"BS": "equity", "IS": "gross_profit", "CF": "cash_change"}
 
 
 def _items(kind: StatementKind, spark: SparkSession, data_dir: str) -> DataFrame:
-    return kind.derive_items(inputs.prepared_facts(spark, data_dir))
+    return stack(map(kind.derive_items, inputs.prepared_facts(spark, data_dir)))
 
 
 def _standardized(kind: StatementKind, spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def _bundled(kind: StatementKind, spark: SparkSession, data_dir: str, output_dir
 @job
 def prepare_statement_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one dollar value per statement, duration and tag, and correct wrong signs."""
-    return inputs.prepared_facts(spark, data_dir)
+    return stack(inputs.prepared_facts(spark, data_dir))
 
 
 @job
@@ -139,7 +139,7 @@ def validation_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def standardization_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the statements derived from raw facts in each error class, to see how well the rules work."""
-    facts = materialize(inputs.prepared_facts(spark, data_dir).drop("sign_changed", "duplicates"))
+    facts = materialize(stack(inputs.prepared_facts(spark, data_dir)).drop("sign_changed", "duplicates"))
     return summarize_checks(check_identities({code: kind.derive_items(facts) for code, kind in KINDS.items()}))
 
 
@@ -168,10 +168,11 @@ def income_cash_rule_audit(spark: SparkSession, data_dir: str, output_dir: str |
     Writes that ``rule_trace`` under ``rule_audit``, with ``rule_usage`` and ``rules_per_report``. Dropped
     duplicates and corrected signs have the phase ``FACT``, and their tag as the item.
     """
-    out, facts = f"{run_dir(spark, output_dir)}/rule_audit", inputs.prepared_facts(spark, data_dir)
+    out, parts = f"{run_dir(spark, output_dir)}/rule_audit", inputs.prepared_facts(spark, data_dir)
 
     def reports_on(kind: StatementKind) -> dict[str, DataFrame]:
-        items, corrections = materialize_together(kind.derive_items(facts), audit.fact_log(kind, facts))
+        derived = stack(map(kind.derive_items, parts))
+        items, corrections = materialize_together(derived, audit.fact_log(kind, stack(parts)))
         reports = {
             "rule_trace": audit.rule_trace(kind, items).unionByName(corrections.drop("facts")),
             "rule_usage": audit.rule_usage(kind, items).unionByName(audit.fact_rule_usage(corrections, items)),

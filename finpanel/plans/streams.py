@@ -12,21 +12,32 @@ from finpanel.operators.facts import FilingTables
 from finpanel.operators.panel import newest_figures
 from finpanel.plans import inputs
 from finpanel.plans.registry import job
+from finpanel.session import small_frame
+from finpanel.sources.delimited import write_csv
+from finpanel.sources.fact_batches import FactBatches
 from finpanel.sources.tables import load_stream
 from finpanel.storage import run_dir, write_table
-from finpanel.streaming.facts import start_fact_stream, streamed_facts
+from finpanel.streaming.facts import MERGE_EVERY, start_fact_stream, streamed_facts
 from finpanel.streaming.prices import start_price_stream, streamed_months
 from finpanel.streaming.requests import start_answer_stream, streamed_answers
 
 
 @job
 def stream_fact_store(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    merge_every: int = MERGE_EVERY,
 ) -> DataFrame:
-    """Append arriving filing facts to ``fact_stream`` and summarise it per statement and tag."""
+    """Append arriving filing facts to ``fact_stream`` and summarise it per statement and tag.
+
+    Every ``merge_every`` batches are merged into one folder per statement and archive.
+    """
     root = f"{run_dir(spark, output_dir)}/fact_stream"
     arriving = load_stream(spark, data_dir, "filing_num", files_per_batch)
-    start_fact_stream(arriving, FilingTables.load(spark, data_dir), root).awaitTermination()
+    start_fact_stream(arriving, FilingTables.load(spark, data_dir), root, merge_every=merge_every).awaitTermination()
     stored = streamed_facts(spark, root)
     return stored.groupBy("stmt", "tag").agg(
         F.count("*").alias("fact_rows"),
@@ -36,6 +47,19 @@ def stream_fact_store(
     )
 
 
+@job
+def merge_fact_stream(spark: SparkSession, stream_dir: str) -> DataFrame:
+    """Merge all batches of a resting ``fact_stream``, and count the files and facts per statement and archive.
+
+    Lists in ``superseded_folders`` what may now be archived. Nothing is deleted.
+    """
+    batches = FactBatches(spark, run_dir(spark, stream_dir))
+    batches.merge()
+    write_csv(small_frame(spark, zip(batches.superseded()), "folder string"), f"{batches.root}/superseded_folders")
+    folders = batches.read().groupBy("stmt", "archive")
+    return folders.agg(F.count_distinct("path").alias("files"), F.count("*").alias("fact_rows"))
+
+
 @job
 def stream_monthly_prices(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int | None = None

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, fields
 from functools import partial
 from json import JSONDecodeError
 
 from pyspark.sql import DataFrame, SparkSession
 
+from finpanel.operators.sets import stack
 from finpanel.session import run_together
 from finpanel.sources.delimited import write_csv
 from finpanel.standardize.audit import fact_log, rule_trace, rule_usage
@@ -31,14 +33,14 @@ class Bundle:
 
 
 def save_bundle(
-    kind: StatementKind, facts: DataFrame, filings: DataFrame, path: str, source: str | None = None
+    kind: StatementKind, parts: Sequence[DataFrame], filings: DataFrame, path: str, source: str | None = None
 ) -> Bundle:
     """Standardize prepared facts into a bundle, with the exported rows as CSV beside it, and read it back.
 
-    ``source`` names the state of the facts.
+    Each of their ``parts`` holds whole filings. ``source`` names the state of the facts.
     """
-    spark = facts.sparkSession
-    rows, corrections = materialize_together(standardize(kind, facts, filings), fact_log(kind, facts))
+    spark = filings.sparkSession
+    rows, corrections = materialize_together(standardize(kind, parts, filings), fact_log(kind, stack(parts)))
     bundle = Bundle(
         results=rows.drop(FIRED),
         fact_log=corrections,

@@ -19,8 +19,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from finpanel.operators.facts import JOINED_COLUMNS, JOINED_FACTS_SCHEMA, LINE_KEY, STATEMENTS, FilingTables, Reports
+from finpanel.operators.facts import (
+    JOINED_COLUMNS,
+    JOINED_FACTS_SCHEMA,
+    LINE_KEY,
+    STATEMENTS,
+    FilingTables,
+    Reports,
+    report_pairs,
+)
 from finpanel.operators.joins import broadcast_if_small
+from finpanel.operators.sets import stack
 from finpanel.scenarios import require_one_of
 from finpanel.schemas import TABLE_SCHEMAS
 from finpanel.session import run_together
@@ -59,9 +68,9 @@ class FactStore:
         if not (archives := pending.count()):
             return 0
 
-        arrived = tables.filings.join(broadcast_if_small(pending, archives), "archive", "left_semi")
-        reports = Reports.of(replace(tables, filings=arrived))
-        joined, unjoined = _both_forms(reports) if keep_unjoined else (reports.pairs(), {})
+        filings = tables.filings.join(broadcast_if_small(pending, archives), "archive", "left_semi")
+        arrived = replace(tables, filings=filings)
+        joined, unjoined = _both_forms(arrived) if keep_unjoined else (report_pairs(arrived), {})
         writes = [
             partial(write_table, rows, f"{self.root}/unjoined/{name}/run={run}", ["stmt"])
             for name, rows in unjoined.items()
@@ -109,13 +118,18 @@ class FactStore:
         replace_partitions(clustered(joined, folders), f"{self.root}/joined", folders)
 
 
-def _both_forms(reports: Reports) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """The joined facts, and the unjoined filings, lines and facts.
+def _both_forms(tables: FilingTables) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The joined facts, and the unjoined filings, lines and facts."""
+    joined, *unjoined = map(stack, zip(*map(_forms_of_route, Reports.by_route(tables))))
+    return joined, dict(zip(_UNJOINED_TABLES, unjoined))
+
+
+def _forms_of_route(reports: Reports) -> tuple[DataFrame, ...]:
+    """Normally all forms come out of a single join, in which the first line and the first fact of each key are marked.
 
-    Normally all come out of a single join, in which the first line and the first fact of each key are
-    marked. Marking would put a hot key in one task, so with a hot filing the tables are joined twice instead.
+    Marking would put a hot key in one task, so the tables of hot filings are joined twice instead.
     """
-    if reports.skewed:
+    if reports.source.skewed:
         stored = replace(reports, facts=materialize(reports.facts), lines=materialize(reports.lines))
         joined, lines = stored.pairs(), stored.lines
         facts = stored.facts.join(lines.select(*LINE_KEY, "stmt").distinct(), LINE_KEY)
@@ -127,7 +141,7 @@ def _both_forms(reports: Reports) -> tuple[DataFrame, dict[str, DataFrame]]:
         facts = joined.where("first_line").select(*reports.facts.columns, "stmt")
         lines = pairs.where("first_fact IS NOT FALSE").select(reports.lines.columns)
     filings = reports.filings.join(lines.select("adsh", "stmt").distinct(), "adsh")
-    return joined.select(JOINED_COLUMNS), {"filings": filings, "lines": lines.drop("ddate"), "facts": facts}
+    return joined.select(JOINED_COLUMNS), filings, lines.drop("ddate"), facts
 
 
 def _mark_first(rows: DataFrame, keys: Sequence[str], mark: str) -> DataFrame:

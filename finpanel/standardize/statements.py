@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from finpanel.functions.dates import compact_date
 from finpanel.functions.sql import all_present, sum_or_zero
 from finpanel.operators.joins import join_summary
+from finpanel.operators.sets import stack
 from finpanel.schemas import BALANCE_MEASURES, CASH_FLOW_MEASURES, INCOME_MEASURES
 from finpanel.standardize import balance_sheet, cash_flow, income
 from finpanel.standardize.rules import FIRED, Recipe
@@ -87,9 +88,12 @@ def with_filers(kind: StatementKind, items: DataFrame, filings: DataFrame) -> Da
     )
 
 
-def standardize(kind: StatementKind, facts: DataFrame, filings: DataFrame) -> DataFrame:
-    """Statements from prepared facts, with their filer, grade and rule mask. Rows that fail validation stay."""
-    return with_filers(kind, graded_items(kind, facts), filings)
+def standardize(kind: StatementKind, parts: Sequence[DataFrame], filings: DataFrame) -> DataFrame:
+    """Statements from prepared facts, with their filer, grade and rule mask. Rows that fail validation stay.
+
+    Each of the ``parts`` holds whole filings and is standardized alone, so one that is partitioned by filing stays so.
+    """
+    return with_filers(kind, stack(graded_items(kind, facts) for facts in parts), filings)
 
 
 def exported_rows(kind: StatementKind, statements: DataFrame) -> DataFrame:

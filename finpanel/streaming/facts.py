@@ -2,14 +2,13 @@
 
 A plain stream-static join would scan and shuffle the lines of all filings in every micro-batch. Here
 the three tables at rest are joined once, when the stream starts, and stored in buckets of filings. A batch
-reads only the buckets of its own filings. Each batch writes its own folder
-``joined/batch=7/stmt=BS/archive=2015q2/``, so a replay replaces its earlier attempt.
+reads only the buckets of its own filings. Each batch writes its own folder, so a replay replaces its earlier
+attempt, and from time to time the finished batches are merged; see ``sources.fact_batches``.
 """
 
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from finpanel.operators.facts import (
     JOINED_COLUMNS,
-    JOINED_FACTS_SCHEMA,
     LINE_KEY,
     FilingTables,
     Reports,
@@ -25,34 +23,46 @@ from finpanel.operators.facts import (
     without_foreign_money,
 )
 from finpanel.operators.joins import broadcast_if_small
-from finpanel.storage import bucket_count, bucket_of, clustered, matching_paths, materialize, read_table, write_table
+from finpanel.operators.sets import stack
+from finpanel.sources.fact_batches import FactBatches
+from finpanel.storage import bucket_count, bucket_of, clustered, materialize, write_table
 from finpanel.streaming.triggers import start
 
+MERGE_EVERY = 16
+
 
 def start_fact_stream(
-    arriving: DataFrame, tables: FilingTables, root: str, interval: str | None = None
+    arriving: DataFrame, tables: FilingTables, root: str, interval: str | None = None, merge_every: int = MERGE_EVERY
 ) -> StreamingQuery:
-    """Filter and join ``arriving`` facts exactly as the batch store does. The query holds no state."""
+    """Filter and join ``arriving`` facts exactly as the batch store does. The query holds no state.
+
+    Whenever ``merge_every`` batches have piled up, they are merged, so readers never meet many small files.
+    """
     buckets = bucket_count(arriving.sparkSession)
     lines = store_lines(tables, f"{root}/lines", buckets)
     # Filters inside a micro-batch no longer reach the scan, so these are applied to the stream itself.
     facts = without_foreign_money(of_main_registrant(arriving)).drop("footnote", "archive")
-    writer = facts.writeStream.foreachBatch(partial(_store_batch, lines=lines, buckets=buckets, root=root))
-    return start(writer, f"{root}/progress", interval)
+    batches = FactBatches(arriving.sparkSession, root)
+
+    def store(arrived: DataFrame, batch_id: int) -> None:
+        # Spark has committed all earlier batches by now, and will replay none of them.
+        if len(batches.unmerged()) >= merge_every:
+            batches.merge(before=batch_id)
+        batches.add(join_arrivals(arrived, lines, buckets), batch_id)
+
+    return start(facts.writeStream.foreachBatch(store), f"{root}/progress", interval)
 
 
 def store_lines(tables: FilingTables, path: str, buckets: int) -> DataFrame:
     """Store the lines that a fact can be paired with, by the ``bucket`` of their filing."""
-    lines = Reports.of(replace(tables, facts=tables.facts.limit(0))).lines
+    lines = stack(reports.lines for reports in Reports.by_route(replace(tables, facts=tables.facts.limit(0))))
     needed = lines.select(*LINE_KEY, "ddate", "archive", "stmt", "report", "line", bucket_of("adsh", buckets))
     return write_table(clustered(needed, ["bucket"]), path, ["bucket"])
 
 
 def streamed_facts(spark: SparkSession, root: str) -> DataFrame:
     """The joined facts that the stream has committed."""
-    committed = len(matching_paths(spark, f"{root}/joined/batch=*/_SUCCESS"))
-    rows = read_table(spark, f"{root}/joined", f"{JOINED_FACTS_SCHEMA}, batch bigint")
-    return rows.where(F.col("batch") < committed).drop("batch")
+    return FactBatches(spark, root).read().drop("path")
 
 
 def join_arrivals(facts: DataFrame, lines: DataFrame, buckets: int) -> DataFrame:
@@ -62,8 +72,3 @@ def join_arrivals(facts: DataFrame, lines: DataFrame, buckets: int) -> DataFrame
     nearby = lines.where(F.col("bucket").isin(list(filings)))
     own = nearby.join(broadcast_if_small(named, sum(filings.values())), "adsh", "left_semi")
     return facts.drop("archive").join(own, [*LINE_KEY, "ddate"]).select(JOINED_COLUMNS)
-
-
-def _store_batch(facts: DataFrame, batch_id: int, *, lines: DataFrame, buckets: int, root: str) -> None:
-    folders = ["stmt", "archive"]
-    write_table(clustered(join_arrivals(facts, lines, buckets), folders), f"{root}/joined/batch={batch_id}", folders)

@@ -9,7 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from finpanel.operators.facts import FilingTables, Reports
+from finpanel.operators.facts import FilingTables, report_pairs
 from finpanel.operators.joins import join_summary
 from finpanel.plans import inputs, statements
 from finpanel.plans.registry import all_jobs
@@ -60,7 +60,7 @@ def test_standardization_reads_little_and_stays_within_a_filing(spark, tiny_dir)
 def test_facts_and_lines_are_shuffled_once_by_filing(spark, tiny_dir, monkeypatch, broadcast_filings, shuffles):
     monkeypatch.setattr("finpanel.operators.facts.MAX_BROADCAST_ROWS", broadcast_filings)
     with settings(spark, NO_BROADCASTS):
-        plan = plan_of(Reports.of(FilingTables.load(spark, tiny_dir)).pairs())
+        plan = plan_of(report_pairs(FilingTables.load(spark, tiny_dir)))
     assert shuffle_keys(without_broadcast_sides(plan)) == ["adsh"] * shuffles
 
 

@@ -11,6 +11,7 @@ import pytest
 from finpanel.operators.requests import INFO_FIGURES
 from finpanel.plans import streams
 from finpanel.schemas import doubles
+from finpanel.sources.fact_batches import FactBatches
 from finpanel.sources.tables import load_stream
 from finpanel.streaming.prices import apply_deliveries, streamed_months
 from finpanel.streaming.requests import start_answer_stream, streamed_answers
@@ -47,6 +48,20 @@ def test_shuffled_arrivals_and_a_restart(spark, tiny_dir, tmp_path, job, source)
     assert_as_specified(job(spark, str(data), output), job.__name__, data)
 
 
+def test_the_fact_stream_merges_its_batches_as_it_goes(spark, tiny_dir, tmp_path):
+    data, output = tmp_path / "data", tmp_path / "out"
+    linked_folder(data, tiny_dir, without=["filing_num"])
+    rows = pq.read_table(f"{tiny_dir}/filing_num.parquet")
+    for first in range(3):
+        add_file(data, "filing_num", rows.take(np.arange(first, len(rows), 3)))
+    streams.stream_fact_store(spark, str(data), output, files_per_batch=1, merge_every=2)
+    assert FactBatches(spark, f"{output}/fact_stream").unmerged() == [2]
+
+    assert {row.files for row in streams.merge_fact_stream(spark, f"{output}/fact_stream").collect()} == {1}
+    forget_last_commit(output)
+    assert_as_specified(streams.stream_fact_store(spark, str(data), output), "stream_fact_store", tiny_dir)
+
+
 def test_a_polling_query_answers_requests_as_they_arrive(spark, tmp_path):
     def arrive(*requests: tuple) -> None:
         records = [{"request_id": number, "ticker": ticker} for number, ticker in requests]
