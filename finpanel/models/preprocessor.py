@@ -11,15 +11,18 @@ from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from finpanel.functions.sql import quoted
+from finpanel.models.categories import ENTRY_SCHEMA, Dictionary
 from finpanel.operators.quantiles import enclosing_ranks, interpolate, value_counts, values_at_ranks
-from finpanel.operators.sets import cells, columns_by_type
+from finpanel.operators.sets import cells, columns_by_type, stack
 from finpanel.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from finpanel.session import run_together, small_frame
-from finpanel.storage import read_json, write_json
+from finpanel.storage import read_json, write_json, write_table
 
 CATEGORY_LIMIT_SETTING = "spark.finpanel.maxCategories"
 DEFAULT_CATEGORY_LIMIT = 10_000
@@ -56,13 +59,15 @@ class Vocabulary(NamedTuple):
 class Preprocessor:
     """Turns rows into feature vectors: numeric features first, then one slot per category.
 
-    Features without any training value get no slot.
+    Features without any training value get no slot. Up to ``spark.finpanel.maxCategories`` categories are held
+    here, as ``vocabularies``. More stay in a table, the ``dictionary``, and allow only sparse vectors.
     """
 
     numeric: tuple[str, ...] = NUMERIC_FEATURES
     categorical: tuple[str, ...] = CATEGORICAL_FEATURES
     scales: tuple[Scale, ...] | None = None
     vocabularies: tuple[Vocabulary, ...] | None = None
+    dictionary: Dictionary | None = None
 
     @classmethod
     def for_columns(cls, rows: DataFrame) -> Preprocessor:
@@ -72,33 +77,43 @@ class Preprocessor:
     def fit(self, rows: DataFrame, *, approximate: bool = False) -> Preprocessor:
         """A fitted copy. ``rows`` is read several times."""
         learn_scales = partial(sketch_scales if approximate else exact_scales, rows, self.numeric)
-        learn_vocabularies = partial(_vocabularies, rows, self.categorical)
-        scales, vocabularies = run_together(rows.sparkSession, [learn_scales, learn_vocabularies])
-        return replace(self, scales=scales, vocabularies=vocabularies)
+        learn_categories = partial(_categories, rows, self.categorical)
+        scales, (vocabularies, dictionary) = run_together(rows.sparkSession, [learn_scales, learn_categories])
+        return replace(self, scales=scales, vocabularies=vocabularies, dictionary=dictionary)
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Replace the feature columns by the array ``features``."""
+    def transform(self, rows: DataFrame, *, sparse: bool = False) -> DataFrame:
+        """Replace the feature columns by ``features``: an array, or with ``sparse`` a vector of Spark ML."""
         self._require_fitted()
-        scaled = ", ".join(
-            f"coalesce(({quoted(each.feature)} - double('{each.center}')) / double('{each.scale}'), 0D)"
-            for each in self.scales
-        )
-        numbers = F.expr(f"CAST(array({scaled}) AS array<double>)")
-        features = F.concat(numbers, *map(_one_hot, self.vocabularies))
+        if sparse:
+            return self.with_vectors(rows, "features").drop(*self.numeric, *self.categorical)
+        if self.dictionary:
+            raise ValueError(f"So many categories need sparse vectors, or a fit with a higher {CATEGORY_LIMIT_SETTING}")
+        features = F.concat(self._numbers(), *map(_one_hot, self.vocabularies))
         return rows.withColumn("features", features).drop(*self.numeric, *self.categorical)
 
+    def with_vectors(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add a sparse vector, which holds the numeric features and at most one entry for each categorical one."""
+        self._require_fitted()
+        dictionary, first = self._dictionary(rows.sparkSession), len(self.scales)
+        slots = F.transform("_slots", lambda slot: slot + first)
+        indices = F.concat(F.lit(list(range(first))).cast("array<int>"), slots)
+        values = F.concat(self._numbers(), F.array_repeat(F.lit(1.0), F.size("_slots")))
+        vector = _sparse_vector(first + dictionary.size, indices, values)
+        return dictionary.with_slots(rows, "_slots").withColumn(name, vector).drop("_slots")
+
     def layout(self, spark: SparkSession) -> DataFrame:
         """One row per slot of the feature vectors, with the values learned for it."""
         self._require_fitted()
-        slots = [(each.feature, None, each.center, each.scale, None) for each in self.scales]
-        for feature, categories, fill in self.vocabularies:
-            slots += [(feature, category, None, None, category == fill) for category in categories]
-        return small_frame(spark, [(at, *slot) for at, slot in enumerate(slots)], _LAYOUT_SCHEMA)
+        numbers = [(at, each.feature, None, each.center, each.scale, None) for at, each in enumerate(self.scales)]
+        categories = self._entries(spark).withColumn("position", F.col("slot") + len(numbers)).drop("slot")
+        return stack([small_frame(spark, numbers, _LAYOUT_SCHEMA), categories])
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the fitted values into ``folder``."""
         self._require_fitted()
-        write_json(spark, f"{folder}/preprocessor.json", vars(self))
+        if self.dictionary:
+            write_table(self.dictionary.entries, f"{folder}/categories")
+        write_json(spark, f"{folder}/preprocessor.json", {**vars(self), "dictionary": bool(self.dictionary)})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Preprocessor:
@@ -109,8 +124,26 @@ class Preprocessor:
             tuple(saved["categorical"]),
             tuple(Scale(*fields) for fields in saved["scales"]),
             tuple(Vocabulary(name, tuple(values), fill) for name, values, fill in saved["vocabularies"]),
+            Dictionary.of_entries(spark.read.parquet(f"{folder}/categories")) if saved.get("dictionary") else None,
         )
 
+    def _numbers(self) -> Column:
+        scaled = ", ".join(
+            f"nanvl(coalesce(({quoted(each.feature)} - double('{each.center}')) / double('{each.scale}'), 0D), 0D)"
+            for each in self.scales
+        )
+        return F.expr(f"CAST(array({scaled}) AS array<double>)")
+
+    def _entries(self, spark: SparkSession) -> DataFrame:
+        if self.dictionary:
+            return self.dictionary.entries
+        pairs = ((each, category) for each in self.vocabularies for category in each.categories)
+        entries = [(each.feature, value, slot, value == each.fill) for slot, (each, value) in enumerate(pairs)]
+        return small_frame(spark, entries, ENTRY_SCHEMA)
+
+    def _dictionary(self, spark: SparkSession) -> Dictionary:
+        return self.dictionary or Dictionary.of_entries(self._entries(spark))
+
     def _require_fitted(self) -> None:
         if self.scales is None:
             raise ValueError("Fit the preprocessor on training rows, or load a fitted one, first")
@@ -125,17 +158,24 @@ def _one_hot(vocabulary: Vocabulary) -> Column:
     return F.slice(ruler, size + 1 - position, size)
 
 
-def _vocabularies(rows: DataFrame, features: Sequence[str]) -> tuple[Vocabulary, ...]:
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """SQL has no constructor for vectors, but Spark's JSON reader builds them, without a Python worker."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    stored = F.to_json(F.array(F.struct(*(value.alias(name) for name, value in fields.items()))))
+    return F.from_json(stored, ArrayType(VectorUDT()))[0]
+
+
+def _categories(rows: DataFrame, features: Sequence[str]) -> tuple[tuple[Vocabulary, ...], Dictionary | None]:
     frequencies = cells(rows, features, "string").groupBy("place", "value").count()
     limit = int(rows.sparkSession.conf.get(CATEGORY_LIMIT_SETTING, str(DEFAULT_CATEGORY_LIMIT)))
     counted = frequencies.orderBy("place", "value").limit(limit + 1).collect()
     if len(counted) > limit:
-        raise ValueError(f"There are more than {limit} categories; raise {CATEGORY_LIMIT_SETTING} to encode them all")
+        return (), Dictionary.of_counts(frequencies, features)
     vocabularies = []
     for place, feature in enumerate(features):
         if counts := {value: count for at, value, count in counted if at == place}:
             vocabularies.append(Vocabulary(feature, tuple(counts), max(counts, key=counts.get)))
-    return tuple(vocabularies)
+    return tuple(vocabularies), None
 
 
 def exact_scales(rows: DataFrame, features: Sequence[str]) -> tuple[Scale, ...]:

@@ -74,16 +74,18 @@ def prepare_training_data(
     horizon: str = "year-ahead",
     threshold: str = "50%",
     small_only: bool = True,
+    sparse: bool = False,
 ) -> DataFrame:
     """Label the panel, split it by ticker and turn every sample into a feature vector.
 
-    Saves the preprocessor under ``models`` and writes ``samples``, with one folder per side.
+    Saves the preprocessor under ``models`` and writes ``samples``, with one folder per side. With ``sparse``,
+    the features are sparse vectors of Spark ML, which allow any number of categories.
     """
     out = run_dir(spark, output_dir)
     rows = samples.tabular_samples(spark, data_dir, scenario_of(horizon, threshold, small_only))
     fitted = Preprocessor().fit(rows.where("side = 'train'"))
     reloaded = ModelStore(spark, f"{out}/models").save_preprocessor(fitted).preprocessor()
-    return write_table(reloaded.transform(rows), f"{out}/samples", ["side"])
+    return write_table(reloaded.transform(rows, sparse=sparse), f"{out}/samples", ["side"])
 
 
 @job
