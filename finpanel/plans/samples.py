@@ -83,6 +83,11 @@ def windows(rows: DataFrame, targets: Sequence[str]) -> DataFrame:
     return materialize(with_targets(rows, targets).select(*PANEL_KEY, "side", "history", "targets"))
 
 
+def progress_dir(output_dir: str | None) -> str | None:
+    """Where training keeps its state. A run without an output folder cannot be taken up again, and keeps none."""
+    return f"{output_dir}/training_progress" if output_dir else None
+
+
 def size_labels(monthly_caps: DataFrame) -> DataFrame:
     """Ticker-months with their side, labelled by their size now and in one to three years."""
     months = materialize(monthly_caps.select("ticker", "month_end", "avg_cap"))
