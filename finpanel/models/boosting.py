@@ -12,7 +12,7 @@ passes, for any number of models.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from finpanel.models.base import Classifier
 from finpanel.models.shards import Shard, Shards, Terms, TrainingSet
+from finpanel.session import run_together
 from finpanel.workers import ship_with_tasks, sigmoid, to_matrix
 
 LEAF_PENALTY = 1.0
@@ -139,10 +140,12 @@ def _crowds(inputs: np.ndarray, features: np.ndarray, limits: np.ndarray, levels
     return crowds, np.vstack(members)
 
 
-def _histograms(starts: np.ndarray, levels: list[int], shards: Iterable[Shard]) -> Terms:
+def _histograms(starts_of: Mapping[int, np.ndarray], levels: list[int], shards: Iterable[Shard]) -> Terms:
     """Per model, gradient and Hessian sums by slot, for the deepest nodes of each growing tree."""
-    size = starts[-1] + 1
-    for shard in shards:
+    for shard in (shard for shard in shards if shard.states):
+        # The models of one shard share its bins.
+        starts = starts_of[min(shard.states)]
+        size = starts[-1] + 1
         # A feature's lowest bin follows from the totals, which spares the zeros of one-hot columns.
         padded = np.pad(shard.arrays["inputs"], [(0, 0), (0, 1)], constant_values=1)
         counts, slots = np.count_nonzero(padded, axis=1), (padded + (starts - 1))[padded > 0]
@@ -159,20 +162,21 @@ def _histograms(starts: np.ndarray, levels: list[int], shards: Iterable[Shard])
 class _Forest:
     """One model under construction: per tree, the chosen cut of each node, and the leaf values."""
 
-    def __init__(self, positive_rate: float, trees: int, depth: int):
+    def __init__(self, cuts: _Cuts, positive_rate: float, trees: int, depth: int):
+        self.cuts = cuts
         self.base = math.log(positive_rate / (1 - positive_rate))
         self.chosen = np.zeros((trees, 2**depth - 1), int)
         self.leaves = np.zeros((trees, 2**depth))
 
-    def state(self, cuts: _Cuts, recent: slice, growing: list[int]) -> tuple:
+    def state(self, recent: slice, growing: list[int]) -> tuple:
         """What tasks need: the completed trees that their margins lack, and the growing ones."""
-        done, unfinished = self.chosen[recent], self.chosen[growing]
+        cuts, done, unfinished = self.cuts, self.chosen[recent], self.chosen[growing]
         completed = cuts.features[done], cuts.bins[done], self.leaves[recent]
         return self.base, completed, (cuts.features[unfinished], cuts.bins[unfinished])
 
-    def deepen(self, cuts: _Cuts, levels: dict[int, int], histograms: np.ndarray, rate: float) -> None:
+    def deepen(self, levels: dict[int, int], histograms: np.ndarray, rate: float) -> None:
         """Split the deepest nodes of the growing trees, given as tree and level."""
-        chosen, steps = cuts.best(histograms)
+        chosen, steps = self.cuts.best(histograms)
         done = 0
         for tree, level in levels.items():
             nodes = slice(done, done + 2**level)
@@ -180,16 +184,17 @@ class _Forest:
             self.leaves[tree, : 2 ** (level + 1)] = rate * steps[nodes].ravel()
             done = nodes.stop
 
-    def finish(self, cuts: _Cuts) -> BoostedTrees:
-        parts = cuts.features[self.chosen], cuts.limits[self.chosen], self.leaves
+    def finish(self) -> BoostedTrees:
+        parts = self.cuts.features[self.chosen], self.cuts.limits[self.chosen], self.leaves
         return BoostedTrees(self.base, *(part.tolist() for part in parts))
 
 
-def _grow(shards: Shards, cuts: _Cuts, forests: dict[int, _Forest], trees: int, depth: int, rate: float) -> None:
+def _grow(shards: Shards, forests: dict[int, _Forest], trees: int, depth: int, rate: float) -> None:
     def states(recent: slice, growing: Iterable[int]) -> dict[int, tuple]:
-        return {model: forest.state(cuts, recent, list(growing)) for model, forest in forests.items()}
+        return {model: forest.state(recent, list(growing)) for model, forest in forests.items()}
 
-    histogram_bytes = 2 * 2**depth * cuts.limits.nbytes
+    starts_of = {model: forest.cuts.starts for model, forest in forests.items()}
+    histogram_bytes = 2 * 2**depth * max(forest.cuts.limits.nbytes for forest in forests.values())
     stored = 0
     for step in range(trees + depth - 1):
         completed = max(step - depth + 1, 0)
@@ -197,10 +202,10 @@ def _grow(shards: Shards, cuts: _Cuts, forests: dict[int, _Forest], trees: int,
             shards.update(_store_margins, states(slice(stored, completed), []))
             stored = completed
         levels = {tree: step - tree for tree in range(completed, min(step + 1, trees))}
-        task = partial(_histograms, cuts.starts, list(levels.values()))
+        task = partial(_histograms, starts_of, list(levels.values()))
         sums = shards.total(task, states(slice(stored, completed), levels), histogram_bytes)
         for model, forest in forests.items():
-            forest.deepen(cuts, levels, sums[model], rate)
+            forest.deepen(levels, sums[model], rate)
 
 
 def fit_boosted_trees(
@@ -208,10 +213,24 @@ def fit_boosted_trees(
 ) -> dict[int, Classifier]:
     """Boost ``trees`` trees for every target, starting from its share of positives."""
     cuts = _Cuts.at_quantiles(training.rows)
-    forests = {model: _Forest(target.mean, trees, depth) for model, target in training.learnable().items()}
+    forests = {model: _Forest(cuts, target.mean, trees, depth) for model, target in training.learnable().items()}
     with training.pack("features", cuts.to_bins, _SHARD_ROWS) as shards:
-        _grow(shards, cuts, forests, trees, depth, learning_rate)
-    return {model: forest.finish(cuts) for model, forest in forests.items()}
+        _grow(shards, forests, trees, depth, learning_rate)
+    return {model: forest.finish() for model, forest in forests.items()}
+
+
+def fit_trees_apart(
+    trainings: Sequence[TrainingSet], trees: int = 200, learning_rate: float = 0.01, depth: int = 5
+) -> list[Classifier]:
+    """What :func:`fit_boosted_trees` gives each of several sets with one learnable target, in the passes of one.
+
+    The sets share neither samples nor candidate splits, and their vectors may be laid out differently.
+    """
+    cuts = run_together(trainings[0].rows.sparkSession, [partial(_Cuts.at_quantiles, each.rows) for each in trainings])
+    forests = [_Forest(own, each.targets[0].mean, trees, depth) for own, each in zip(cuts, trainings)]
+    with Shards.pack_apart(trainings, "features", [own.to_bins for own in cuts], _SHARD_ROWS) as shards:
+        _grow(shards, dict(enumerate(forests)), trees, depth, learning_rate)
+    return [forest.finish() for forest in forests]
 
 
 ship_with_tasks(__name__)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -22,6 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from finpanel.operators.sets import stack
 from finpanel.schemas import PANEL_KEY, SHARE_KEY
 from finpanel.storage import materialize
 from finpanel.workers import ship_with_tasks, to_matrix
@@ -168,10 +169,11 @@ class Shards:
     """Packed samples, read by ``parts`` tasks per model. Use them in a ``with`` block.
 
     Within the block, executors cache their shards and go back to shared storage only for lost ones.
+    ``reach`` is the share of the models that a task works on.
     """
 
-    def __init__(self, rows: DataFrame, parts: int):
-        self.rows, self.parts = materialize(rows).persist(), parts
+    def __init__(self, rows: DataFrame, parts: int, reach: float = 1):
+        self.rows, self.parts, self.reach = materialize(rows).persist(), parts, reach
 
     def __enter__(self) -> Shards:
         return self
@@ -200,9 +202,26 @@ class Shards:
         copies = in_teams(packed_shards(samples, inputs, encode, count, parts), teams)
         return cls(dealt_out(copies, parts, teams) if parts <= cores else copies, parts)
 
+    @classmethod
+    def pack_apart(
+        cls, trainings: Sequence[TrainingSet], inputs: str, encoders: Sequence[Encoder], shard_rows: int
+    ) -> Shards:
+        """Give model m shards of its own, from the m-th set of samples with one target and the m-th encoder."""
+        cores, count, packed = trainings[0].rows.sparkSession.sparkContext.defaultParallelism, 0, []
+        for model, (training, encode) in enumerate(zip(trainings, encoders)):
+            own = math.ceil(training.size / shard_rows)
+            samples = training.rows.withColumn("targets", F.array_repeat(F.col("targets")[0], model + 1))
+            shards = packed_shards(samples, inputs, encode, own, min(own, cores))
+            places = {"shard": F.col("shard") + count, "team": F.lit(model), "teams": F.lit(len(trainings))}
+            packed.append(shards.withColumns(places))
+            count += own
+        parts = max(min(count, cores), math.ceil(count / _SHARDS_PER_TASK))
+        dealt = stack(packed).repartitionById(parts, F.expr(f"int(pmod(shard, {parts}))")).sortWithinPartitions("shard")
+        return cls(dealt, parts, min(count / parts / len(trainings), 1))
+
     def total(self, task: Task, states: Mapping[int, Any], term_bytes: int) -> dict[int, np.ndarray]:
         """The result of :func:`sum_terms` over all shards."""
-        return sum_terms(self.rows, self.parts, task, states, term_bytes)
+        return sum_terms(self.rows, self.parts, task, states, math.ceil(self.reach * term_bytes))
 
     def update(self, update: Callable[[Shard], dict], states: Mapping[int, Any]) -> None:
         """Add or replace, in every shard, the arrays that ``update`` returns."""
