@@ -142,6 +142,15 @@ def panel_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return quarters.selectExpr(*SHARE_KEY, "quarter", "rows_before", "rows_after", change, "first.*")
 
 
+def unchanged_quarters(panel: DataFrame) -> DataFrame:
+    """What :func:`panel_changes` reports for rows that are known to be the same, from a few of their columns."""
+    first = F.min_by(F.struct("row_no", *_CHANGE_FIGURES), "row_no").alias("first")
+    quarters = panel.groupBy(*SHARE_KEY, "quarter").agg(F.count("*").alias("size"), first)
+    return quarters.selectExpr(
+        *SHARE_KEY, "quarter", "size AS rows_before", "size AS rows_after", "'same' AS change", "first.*"
+    )
+
+
 def with_season(panel: DataFrame) -> DataFrame:
     """Add ``qtr``, the quarter of the year, which models use as a category."""
     return panel.withColumn("qtr", quarter_of_year("quarter"))

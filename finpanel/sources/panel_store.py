@@ -5,30 +5,41 @@ Layout under the root::
     facts/                   a fact store
     filings/run=2/           the filings that the run took in
     statements/BS/run=2/     their standardized, graded statements
-    panel/run=2/             the whole panel after the run
-    changes/run=2/           how it differs from the one before
+    panel/run=2/bucket=5/    the panel rows of a bucket of companies, if any of them filed
+    changes/run=2/           how the rows of the companies that filed differ from before
     ledger/run=2/            the archives that the run processed
 
 A run writes its ledger entry last. Until then readers ignore its folders, and the next run overwrites
-them. Only the newest panel is read, so older ones may be archived.
+them. Only the newest folder of each bucket is read, so older ones may be archived.
 """
 
 from __future__ import annotations
 
+from collections.abc import Container
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from finpanel.operators.facts import FilingTables
 from finpanel.operators.joins import broadcast_if_small
-from finpanel.operators.panel import PanelSources, assemble_panel, panel_changes
+from finpanel.operators.panel import PanelSources, assemble_panel, panel_changes, unchanged_quarters
 from finpanel.session import run_together, small_frame
 from finpanel.sources.fact_store import FactStore
 from finpanel.standardize.preparation import prepare_facts
 from finpanel.standardize.statements import KINDS, StatementKind, exported_rows, graded_items, with_filers
-from finpanel.storage import matching_paths, materialize, write_table
+from finpanel.storage import (
+    bucket_count,
+    bucket_of,
+    clustered,
+    matching_paths,
+    materialize,
+    read_json,
+    write_json,
+    write_table,
+)
 
 
 @dataclass(frozen=True)
@@ -47,13 +58,20 @@ class PanelStore:
         runs = self.finished_runs()
         return {row.archive for row in self._up_to("ledger", runs).collect()} if runs else set()
 
-    def panel(self) -> DataFrame:
-        """The current panel."""
-        return self.spark.read.parquet(self._folder("panel", self.finished_runs()))
+    def panel(self, buckets: Container[int] | None = None) -> DataFrame:
+        """The current panel, optionally of some buckets."""
+        layouts = [self._layout(run) for run in range(1, max(self.finished_runs(), 1) + 1)]
+        newest = {bucket: run for run, layout in enumerate(layouts, 1) for bucket in layout["rewritten"]}
+        wanted = {f"{run}/bucket={bucket}" for bucket, run in newest.items() if buckets is None or bucket in buckets}
+        folders = matching_paths(self.spark, f"{self.root}/panel/run=*/bucket=*")
+        paths = [path for path in folders if path.rpartition("/run=")[2] in wanted]
+        return self.spark.read.schema(StructType.fromJson(layouts[-1]["schema"])).parquet(*paths)
 
     def changes(self) -> DataFrame:
         """What the last run that had something to do changed in the panel."""
-        return self.spark.read.parquet(self._folder("changes", self.finished_runs()))
+        run = self.finished_runs()
+        filed, changes = (self.spark.read.parquet(self._folder(name, run)) for name in ("filings", "changes"))
+        return changes.union(unchanged_quarters(self.panel().join(filed.select("cik").distinct(), "cik", "left_anti")))
 
     def statements(self, kind: StatementKind) -> DataFrame:
         """All stored statements of one kind, under the companies' current names."""
@@ -65,6 +83,7 @@ class PanelStore:
 
         A late filing can rename a company or complete an old year, so its whole history is assembled again,
         from the stored statements. Other companies keep their rows, with the caps and series of their last run.
+        Buckets of the panel without such a company are neither read nor written.
         """
         run = self.finished_runs() + 1
         offered = {row.archive for row in tables.filings.select("archive").distinct().collect()}
@@ -82,11 +101,24 @@ class PanelStore:
         statements = run_together(self.spark, [partial(exported, kind) for kind in KINDS.values()])
         caps = cap_matrix.join(companies, "cik", "left_semi")
         rebuilt = assemble_panel(PanelSources(dict(zip(KINDS, statements)), filings, months, caps))
-        before = self.panel() if run > 1 else rebuilt.limit(0)
-        after = write_table(rebuilt.unionByName(before.join(companies, "cik", "left_anti")), self._folder("panel", run))
-        write_table(panel_changes(before, after), self._folder("changes", run))
+        self._replace_companies(companies, materialize(rebuilt), run)
         write_table(small_frame(self.spark, zip(pending), "archive string"), self._folder("ledger", run))
 
+    def _replace_companies(self, companies: DataFrame, rebuilt: DataFrame, run: int) -> None:
+        """Write the companies' buckets anew, and compare only their own rows."""
+        count = self._layout(1)["buckets"] if run > 1 else bucket_count(self.spark)
+        touched = sorted(row.bucket for row in companies.select(bucket_of("cik", count)).distinct().collect())
+        before = self.panel(touched) if run > 1 else rebuilt.limit(0)
+        after = rebuilt.unionByName(before.join(companies, "cik", "left_anti")).select("*", bucket_of("cik", count))
+        write_table(clustered(after, ["bucket"]), self._folder("panel", run), ["bucket"])
+        write_table(panel_changes(before.join(companies, "cik", "left_semi"), rebuilt), self._folder("changes", run))
+        # A bucket that has lost all its rows gets no folder, so the rewritten ones are named here.
+        layout = {"buckets": count, "rewritten": touched, "schema": rebuilt.schema.jsonValue()}
+        write_json(self.spark, f"{self._folder('panel', run)}/_layout.json", layout)
+
+    def _layout(self, run: int) -> dict:
+        return read_json(self.spark, f"{self._folder('panel', run)}/_layout.json")
+
     def _add_statements(self, tables: FilingTables, archives: list[str], run: int) -> DataFrame:
         """Store the facts, statements and filings of some archives, and return those filings."""
         facts = FactStore(self.spark, f"{self.root}/facts")

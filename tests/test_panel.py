@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from finpanel.operators.financials import merge_statements
 from finpanel.operators.labels import with_outcomes
@@ -26,6 +27,7 @@ from finpanel.sources.panel_store import PanelStore
 from finpanel.sources.tables import STATEMENT_TABLES, load
 from finpanel.sources.warehouse import load_table
 from finpanel.standardize.statements import CASH_FLOW
+from finpanel.storage import bucket_of, materialize
 from tests.helpers import (
     assert_as_specified,
     assert_rows,
@@ -35,6 +37,7 @@ from tests.helpers import (
     file_stamps,
     linked_folder,
     settings,
+    spoil,
     table,
 )
 
@@ -203,6 +206,29 @@ def test_a_refresh_processes_only_new_archives_and_survives_a_stop(spark, data_d
     assert file_stamps(root) == stamps
 
 
+def test_an_archive_of_one_company_touches_only_its_bucket(spark, data_dir, panel_of_filings, tmp_path):
+    cik, root = panel_of_filings[0][0], tmp_path / "panel_store"
+    late = F.when((F.col("cik") == cik) & (F.col("archive") > "2021"), "2025q1").otherwise(F.col("archive"))
+    filings = load(spark, data_dir, "filing_sub").withColumn("archive", late)
+    data = Path(linked_folder(tmp_path / "data", data_dir, without=["filing_sub"]))
+    store = PanelStore(spark, str(root))
+    jobs.refresh_panel(spark, data_folder(data, filing_sub=filings.where("archive < '2025'")), tmp_path)
+    before = materialize(store.panel())
+    bucket = f"bucket={small_frame(spark, [(cik,)], 'cik bigint').select(bucket_of('cik', 16)).first().bucket}"
+    others = {path: path.read_bytes() for path in root.glob("panel/*/*/*.parquet") if path.parent.name != bucket}
+    for path in others:
+        spoil(path)
+
+    report = jobs.refresh_panel(spark, data_folder(data, filing_sub=filings.where("archive > '2025'")), tmp_path)
+    assert [folder.name for folder in root.glob("panel/run=2/bucket=*")] == [bucket]
+    assert {row.cik for row in spark.read.parquet(f"{root}/changes/run=2").collect()} == {cik}
+    for path, content in others.items():
+        path.write_bytes(content)
+    assert others
+    assert_rows(store.panel(), panel_of_filings)
+    assert_rows(report, panel_changes(before, store.panel()))
+
+
 @pytest.fixture(scope="module")
 def panel_of_filings(spark, data_dir):
     connection = database(data_dir)
