@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences: quality rules, toxicity, near duplicates, packing.
 
 Each stage takes the documents that the one before kept. The three filters return them with all their
-columns. Null and empty texts fail the quality rules, of equal rows one stays, and an empty table passes
-through every stage. The filters learn from the documents and labels of the data folder, whether or not
-an earlier stage has dropped them.
+columns, whatever their names. Null and empty texts fail the quality rules, long ones are judged whole and
+packed in pieces, of equal rows one stays, and an empty table passes through every stage. The filters learn
+from the documents and labels of the data folder, whether or not an earlier stage has dropped them.
 """
 
 from __future__ import annotations
