@@ -3,7 +3,7 @@
 Every word k-gram of a document is hashed and joined to the k-grams of the templates. A match votes for
 a diagonal: its position in the document less its position in the template. A copy of a template puts
 all its votes on one diagonal, and each inserted or missing word moves the rest to a neighbouring one.
-Neighbouring diagonals are merged into a span, whose words are then aligned with those of the template.
+The neighbours of a peak diagonal are merged into a span, whose words are then aligned with those of the template.
 The texts are read once, the templates are broadcast, and only votes and word counts are stored and shuffled.
 """
 
@@ -35,10 +35,11 @@ def license_spans(
 ) -> DataFrame:
     """Every find: ``doc_id``, ``label``, its ``first_word`` and ``last_word`` from 0, and its ``similarity``.
 
-    Similarity is 1 less the word-level edit distance between span and template, as a share of the longer.
+    Similarity is 1 less the word-level edit distance between span and template, as a share of the longer; words
+    that stand in no matching k-gram count as differing. A find right at ``min_similarity`` stays.
     Rows that are equal in id and text give their finds once.
     """
-    catalog = _catalog(documents.sparkSession, templates)
+    catalog = _catalog(documents.sparkSession, templates, min_similarity)
     spans = _verified_spans(_votes(documents, catalog), catalog, min_similarity)
     return spans.select("document.doc_id", "label", "first_word", "last_word", "similarity")
 
@@ -57,7 +58,7 @@ def scan_licenses(
     def joined(label: str) -> str:
         return f"array_join(sort_array(collect_set({label})), ',')"
 
-    catalog = _catalog(documents.sparkSession, templates)
+    catalog = _catalog(documents.sparkSession, templates, min_similarity)
     votes = write_table(_votes(documents, catalog), run_dir(documents.sparkSession, None))
     found = (
         _verified_spans(votes, catalog, min_similarity)
@@ -110,8 +111,11 @@ def _verified_spans(votes: DataFrame, catalog: DataFrame, min_similarity: float)
     return _aligned(_merged(diagonals).join(F.broadcast(catalog), "template"), min_similarity)
 
 
-def _catalog(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
-    """The templates' words, the size of their k-grams, and the ``slack`` within which diagonals are neighbours."""
+def _catalog(spark: SparkSession, templates: Sequence[Template], min_similarity: float) -> DataFrame:
+    """The templates' words, the size of their k-grams, and the ``slack`` within which diagonals are neighbours.
+
+    That is as far as a similar enough span can drift, but no more than half the way to an adjoining copy.
+    """
     if not 0 < len(templates) <= MAX_TEMPLATES or any(len(each.text) > MAX_TEMPLATE_CHARS for each in templates):
         raise ValueError(f"Give 1 to {MAX_TEMPLATES} templates of at most {MAX_TEMPLATE_CHARS} characters")
 
@@ -122,10 +126,11 @@ def _catalog(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
 
     rows = spark.range(0, 1, 1, 1).select(F.inline(F.array(*(row(*each) for each in enumerate(templates)))))
     worded = rows.withColumn("words", _words("text")).drop("text").where("size(words) > 0")
+    drift = 1 / max(min_similarity, 2 / 3) - 1
     return worded.selectExpr(
         "*",
         f"least(size(words), {GRAM_WORDS}) AS gram_words",
-        f"if(size(words) <= {LONGEST_NAME}, 0, 2 + size(words) DIV 8) AS slack",
+        f"if(size(words) <= {LONGEST_NAME}, 0, greatest(int({drift} * size(words)), 1)) AS slack",
     )
 
 
@@ -147,33 +152,58 @@ def _grams(rows: DataFrame, keys: list[str], sizes: Column) -> DataFrame:
 
 
 def _merged(diagonals: DataFrame) -> DataFrame:
-    """The votes of each run of diagonals that lie within the slack of one another."""
-    in_order = Window.partitionBy("document", "template").orderBy("diagonal")
-    opens_span = F.col("diagonal") - F.lag("diagonal").over(in_order) > F.col("slack")
-    numbered = diagonals.withColumn("opens", opens_span).withColumn("span", F.count_if("opens").over(in_order))
-    return numbered.groupBy("document", "template", "span").agg(F.flatten(F.collect_list("votes")).alias("votes"))
+    """The votes around each peak, a diagonal with the most votes within its slack.
+
+    Stray votes beside a notice lie on its neighbouring diagonals too. So a span has several possible ``starts``
+    and ``ends``: those of the diagonals that reach beyond the peak's, and the edges of all gaps between votes.
+    """
+    nearby = Window.partitionBy("document", "template").orderBy(F.expr("diagonal / (slack + 0.5D)")).rangeBetween(-1, 1)
+    strongest = F.expr("max_by(diagonal, struct(size(votes), -diagonal))").over(nearby)
+    peaks = F.collect_list(F.when(F.col("is_peak"), F.col("diagonal"))).over(nearby)
+    members = diagonals.withColumn("is_peak", strongest == F.col("diagonal")).withColumn("peaks", peaks)
+    members = members.selectExpr(
+        "*", "explode(peaks) AS peak", "array_min(votes.position) AS low", "array_max(votes.position) AS high"
+    )
+    spans = members.groupBy("document", "template", "peak").agg(
+        F.flatten(F.collect_list("votes")).alias("votes"),
+        F.expr("max(if(diagonal = peak, struct(low, high), NULL)) AS core"),
+        F.collect_set("low").alias("starts"),
+        F.collect_set("high").alias("ends"),
+    )
+
+    def edges(step: int, side: str) -> str:
+        unjoined = f"array_except(votes.position, transform(votes.position, at -> at + {step}))"
+        return f"filter({unjoined}, at -> 2 * at {side} core.low + core.high)"
+
+    starts = f"array_union(filter(starts, at -> at <= core.low), {edges(1, '<=')})"
+    ends = f"array_union(filter(ends, at -> at >= core.high), {edges(-1, '>=')})"
+    return spans.withColumns({"starts": F.expr(starts), "ends": F.expr(ends)})
 
 
 def _aligned(spans: DataFrame, min_similarity: float) -> DataFrame:
-    """Verify spans on their actual words. Those between the matched k-grams count as differing."""
+    """Verify spans on their actual words, taking first the start and then the end that fit the template best."""
 
     def letter(word: str) -> str:
         return f"substr(letters, coalesce(array_position(words, {word}), 0) + 1, 1)"
 
+    def similarity(first: str, last: str) -> str:
+        found = f"array_join(transform(sequence({first}, {last}), place -> {letter('word_at[place]')}), '')"
+        return f"1 - levenshtein({found}, expected) / greatest({last} - {first} + 1, size(words))"
+
+    def best(places: str, first: str, last: str) -> str:
+        return f"inline(array(array_max(transform({places}, at -> struct({similarity(first, last)}, at)))))"
+
     needed = F.when(F.col("slack") == 0, 1.0).otherwise(min_similarity)
     placed = "transform(vote.gram, (word, place) -> struct(vote.position + place AS position, word))"
     return (
         spans.where(F.size("votes") * F.col("gram_words") >= needed * F.size("words"))
-        .selectExpr(
-            "*", "array_min(votes.position) AS first_word", "array_max(votes.position) + gram_words - 1 AS last_word"
-        )
-        .where(needed * F.expr("last_word - first_word + 1") <= F.size("words"))
-        .selectExpr("*", f"map_from_entries(array_distinct(flatten(transform(votes, vote -> {placed})))) AS word_at")
         .selectExpr(
             "*",
-            f"array_join(transform(sequence(first_word, last_word), at -> {letter('word_at[at]')}), '') AS found",
+            f"map_from_entries(array_distinct(flatten(transform(votes, vote -> {placed})))) AS word_at",
             f"array_join(transform(words, word -> {letter('word')}), '') AS expected",
+            "transform(ends, at -> at + gram_words - 1) AS last_words",
         )
-        .selectExpr("*", "1 - levenshtein(found, expected) / greatest(length(found), length(expected)) AS similarity")
+        .selectExpr("*", f"{best('starts', 'at', 'array_max(last_words)')} AS (untrimmed, first_word)")
+        .selectExpr("*", f"{best('last_words', 'first_word', 'at')} AS (similarity, last_word)")
         .where(F.col("similarity") >= needed)
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import pytest
@@ -60,6 +61,47 @@ def test_edited_notices_are_found_across_diagonals_and_fragments_are_not(spark):
     )
 
 
+def sliding_similarity(words: list[str], notice: list[str]) -> float:
+    """The best similarity of any stretch of the words, by one table of edit distances for each start."""
+    best = 0.0
+    for first in range(len(words)):
+        row = list(range(len(notice) + 1))
+        for length, word in enumerate(words[first:], 1):
+            above, row = row, [length]
+            for place, wanted in enumerate(notice):
+                row.append(min(above[place] + (word != wanted), above[place + 1] + 1, row[-1] + 1))
+            best = max(best, 1 - row[-1] / max(length, len(notice)))
+    return best
+
+
+def test_a_verbatim_notice_is_found_whatever_stands_beside_it(spark):
+    draw, texts, expected = random.Random(0), [], set()
+    for label, notice in ((each.label, words_of(each.text)) for each in TEMPLATES if len(words_of(each.text)) > 8):
+        scraps = [word for at in draw.choices(range(len(notice)), k=40) for word in notice[at : at + 4]]
+        beside = [([], notice[-4:] * 30), (notice[:4] * 30, []), (scraps, scraps), (notice, notice[1:])]
+        for before, after in [*beside, ([], "copies of the software".split() * 30)]:
+            expected.add((len(texts), label, len(before), len(before) + len(notice) - 1, 1.0))
+            texts.append(" ".join([*before, *notice, *after]))
+    assert expected <= set(map(tuple, license_spans(documents(spark, enumerate(texts))).collect()))
+    assert len(expected) >= 20
+
+
+def test_inexact_spans_agree_with_a_sliding_edit_distance(spark):
+    draw, texts = random.Random(1), []
+    notice = words_of(max((each.text for each in TEMPLATES if each.label == "mit"), key=len))
+    for _ in range(40):
+        words = list(notice)
+        for place in sorted(draw.sample(range(4, len(notice) - 6, 6), draw.randint(1, 7)), reverse=True):
+            words[place : place + draw.randint(0, 2)] = ["other"] * draw.randint(0, 4)
+        texts.append([*notice[:3] * draw.randint(0, 2), "x", *words, "y", *notice[-3:] * draw.randint(0, 2)])
+    expected = [(number, sliding_similarity(words, notice)) for number, words in enumerate(texts)]
+    limit = min(similarity for _, similarity in expected if similarity > 0.75)
+    table = documents(spark, enumerate(map(" ".join, texts)))
+    found = license_spans(table, [Template("mit", " ".join(notice))], limit).groupBy("doc_id").max("similarity")
+    assert_rows(found, [row for row in expected if row[1] >= limit])
+    assert any(similarity < limit for _, similarity in expected)
+
+
 def test_further_labels_join_the_base_ones(spark):
     texts = [
         "GNU Lesser General Public License",
