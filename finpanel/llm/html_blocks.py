@@ -46,12 +46,18 @@ PART_WORDS = {
     "content": "article content entry main post prose story",
 }
 FURNITURE = frozenset(PART_WORDS) - {"content"}
+# Words that only place or shape a part. Beside any other word, as in "social-policy", a name may be about a topic.
+LAYOUT_WORDS = frozenset(
+    """area articles bar block bottom box buttons container inner left links list outer page panel posts reader right
+    section site slot stories top user wrap wrapper""".split()
+)
 
 _PART_OF_WORD = {word: (rank, part) for rank, (part, words) in enumerate(PART_WORDS.items()) for word in words.split()}
 _NAME_WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Za-z][a-z]*").findall
 # Classes such as "has-sidebar" or "tag-ads" describe a page and not the element that bears them.
 _QUALIFIERS = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE).search
+_LEADING_ZEROS = re.compile(r"&#0+(?=[0-9])")
 _ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 
 
@@ -63,14 +69,35 @@ class Block(NamedTuple):
     follows_sibling: bool
 
 
+class _Claim(NamedTuple):
+    """The ``part`` that an element says it is, by which ``source``, and whether it also declares itself content.
+
+    If the name may as well be about something else, ``topic`` has its words.
+    """
+
+    part: str | None = None
+    source: str = "tag"
+    topic: frozenset[str] = frozenset()
+    declares_content: bool = False
+
+    @property
+    def is_weak(self) -> bool:
+        """Whether it is no more than a name with a topic, or a form, in which some sites wrap a whole page."""
+        return self.part not in FURNITURE or bool(self.topic) or (self.part, self.source) == ("form", "tag")
+
+
 @dataclass(eq=False)
 class _Element:
     tag: str
-    part: str | None
+    claim: _Claim
     parent: _Element | None
     silent: bool = False
     blocks: int = 0
     prose: int = 0
+    part: str | None = None
+    doubt: str | None = None
+    zone: _Element | None = None
+    in_content: bool = False
     marks: frozenset[str] = frozenset()
     nearest_part: str = "none"
     in_furniture: bool = False
@@ -88,7 +115,7 @@ class _Reader(HTMLParser):
 
     def __init__(self):
         super().__init__()
-        self.elements = [_Element("body", None, None)]
+        self.elements = [_Element("body", _Claim(), None)]
         self.runs: list[_Run] = []
         self.title = ""
         self._top, self._open = self.elements[0], Counter()
@@ -110,7 +137,7 @@ class _Reader(HTMLParser):
             while self._top.tag == "p" or self._top.tag in IMPLIED_ENDS.get(tag, ()):
                 self._pop()
         if tag not in VOID_TAGS:
-            self._top = _Element(tag, _part(tag, named), self._top, silent)
+            self._top = _Element(tag, _claim(tag, named), self._top, silent)
             self._open[tag] += 1
             self.elements.append(self._top)
 
@@ -154,10 +181,11 @@ def page_blocks(html: str | None) -> list[Block]:
     reader = _Reader()
     # The reader is never closed. A tag or comment left open is then dropped, as in a browser, and not searched
     # again from each of its characters. The final space lets the text before it through.
-    reader.feed(_ENDLESS_NUMBER.sub("\ufffd", (html or "").removeprefix("\ufeff")) + " ")
+    reader.feed(_ENDLESS_NUMBER.sub("\ufffd", _LEADING_ZEROS.sub("&#", (html or "").removeprefix("\ufeff"))) + " ")
     reader.end_run()
     containers = _annotate_tree(reader.elements, reader.runs)
     has_article = any("tag:article" in run.element.marks and not run.element.in_furniture for run in reader.runs)
+    candidates = sum(not run.element.in_furniture for run in reader.runs)
 
     blocks, after_headline = [], False
     for number, (text, element, linked_chars) in enumerate(reader.runs):
@@ -168,6 +196,8 @@ def page_blocks(html: str | None) -> list[Block]:
             "outside-article": has_article and "tag:article" not in element.marks,
             "after-headline": after_headline,
             "like-title": element.tag in HEADINGS and reader.title.startswith(text),
+            "lead-heading": element.tag in HEADINGS and element.nearest_part == "lead",
+            "alone": candidates == 1 and not element.in_furniture and not linked_chars,
             "sentence": text[-1] in ".!?…。",
             "copyright": "©" in text,
         }
@@ -184,12 +214,70 @@ def page_blocks(html: str | None) -> list[Block]:
     return blocks
 
 
-def _part(tag: str, attributes: dict) -> str | None:
+def _claim(tag: str, attributes: dict) -> _Claim:
+    """Of all that tag, role, classes and id say, a plain claim to be furniture counts first and content last."""
     if not attributes and "-" not in tag:
-        return _PART_OF_WORD.get(tag, (0, None))[1]
-    names = " ".join([tag, *(attributes.get(name) or "" for name in ("class", "id", "role"))])
-    parts = filter(None, (_PART_OF_WORD.get(word.lower()) for word in _NAME_WORDS(_QUALIFIERS.sub("", names))))
-    return min(parts, default=(0, None))[1]
+        part = _PART_OF_WORD.get(tag, (0, None))[1]
+        return _Claim(part, declares_content=part == "content")
+    claims = []
+    for source, names in {"tag": tag, **{key: attributes.get(key) or "" for key in ("role", "class", "id")}}.items():
+        for name in _QUALIFIERS.sub("", names).split():
+            words = frozenset(map(str.lower, _NAME_WORDS(name)))
+            if parts := [_PART_OF_WORD[word] for word in words if word in _PART_OF_WORD]:
+                (rank, part), is_topic = min(parts), len(words - LAYOUT_WORDS) > len(parts)
+                claim = _Claim(part, source, words if is_topic else frozenset())
+                claims.append((part == "content", is_topic, rank, claim))
+    if not claims:
+        return _Claim()
+    return min(claims)[-1]._replace(declares_content=any(is_content for is_content, *_ in claims))
+
+
+def _weigh_claims(elements: list[_Element], runs: list[_Run]) -> None:
+    """Give each element its ``part``, or a ``doubt`` where the page speaks against its claim to be furniture.
+
+    An ``anchor`` is named after its topic. A ``wrapper`` holds the article, to judge by the headline, declared
+    content and prose of each ``zone``: what lies within one claim to be furniture, and within no other inside it.
+    """
+    root, titles = elements[0], {}
+    for run in reversed(runs):
+        if run.element.tag in HEADINGS:
+            titles[run.element] = titles[run.element.parent] = run.text
+    root.zone, with_content = root, set()
+    for element in elements[1:]:
+        (part, source, topic, declares_content), parent = element.claim, element.parent
+        if part in FURNITURE and topic:
+            is_passage = element.tag in HEADINGS or element.tag in ("section", "p") and parent.in_content
+            if source == "id" and is_passage or topic <= set(_NAME_WORDS(titles.get(element, "").lower())):
+                part, element.doubt = None, "anchor"
+        if part == "header" and parent.in_content:
+            part = "lead"
+        element.part, element.in_content = part, parent.in_content or declares_content
+        element.zone = element if part in FURNITURE else parent.zone
+        if declares_content:
+            with_content.add(element.zone)
+
+    prose, with_headline = Counter(), {run.element.zone for run in runs if run.element.tag == "h1"}
+    for text, element, linked_chars in runs:
+        prose[element.zone] += 0 if element.tag in HEADINGS else len(text) - linked_chars
+    is_settled = root in with_headline and root in with_content
+
+    def evidence(zone: _Element) -> float:
+        has_headline, has_content = zone in with_headline, zone in with_content
+        if zone is root:
+            credit = 1
+        elif zone.claim.is_weak and has_headline:
+            credit = 0.5
+        elif zone.claim.is_weak and zone.parent.zone.claim.is_weak and not is_settled:
+            credit = 0.5 if has_content else 0.2
+        else:
+            is_named = zone.claim.source in ("class", "id")
+            credit = 0.1 * (has_headline and is_named or zone.claim.declares_content and zone.part != "comments")
+        return credit * prose[zone] * 4 ** (has_headline + has_content)
+
+    zone = max([root, *prose], key=evidence)
+    while zone is not root:
+        zone.part, zone.doubt = "content" if zone.claim.declares_content else None, "wrapper"
+        zone = zone.parent.zone
 
 
 def _annotate_tree(elements: list[_Element], runs: list[_Run]) -> list[_Element]:
@@ -205,14 +293,14 @@ def _annotate_tree(elements: list[_Element], runs: list[_Run]) -> list[_Element]
             holds_headline.add(element)
             element = element.parent
 
+    _weigh_claims(elements, runs)
     for element in elements[1:]:
         parent, part = element.parent, element.part
-        if part in FURNITURE and element in holds_headline and element.blocks == root.blocks > 2:
-            # Some sites wrap the whole page in a form, or in an element named after its layout.
-            part = None
-        elif part == "header" and "part:content" in parent.marks:
-            part = "lead"
         own = [f"tag:{element.tag}"] * (element.tag in KNOWN_TAGS) + [f"part:{part}"] * bool(part)
+        if part in FURNITURE and not element.claim.topic:
+            own.append("plain-furniture")
+        if element.doubt:
+            own += [element.doubt, f"{element.doubt}:{element.claim.part}"]
         element.marks, element.nearest_part = parent.marks.union(own), part or parent.nearest_part
         element.in_furniture = parent.in_furniture or part in FURNITURE
 

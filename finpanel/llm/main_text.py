@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
-from difflib import SequenceMatcher
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,7 +20,6 @@ from finpanel.llm.page_layouts import labelled_versions
 from finpanel.llm.texts import Texts, over_texts, text_slices, utf8
 from finpanel.storage import materialize
 
-MAX_TRAINING_PAGE_BYTES = 200_000
 _PAGES_PER_TASK = 50
 
 
@@ -27,11 +27,9 @@ def label_pages(pages: DataFrame, sample_pages: int = 200, layouts: int = 800) -
     """Training pages (``html`` and its main ``text``) made from at most ``sample_pages`` unlabelled ones.
 
     They are the sampled pages that declare an article, and about ``layouts`` new settings of the sample's prose.
-    A page too large to train on lends no prose.
     """
-    html = F.when(F.octet_length("html") <= MAX_TRAINING_PAGE_BYTES, F.col("html"))
     sample = materialize(
-        bounded_sample(pages.select("page_id", utf8(html).alias("html")), ["page_id", "html"], sample_pages)
+        bounded_sample(pages.select("page_id", utf8("html").alias("html")), ["page_id", "html"], sample_pages)
     )
     each = math.ceil(layouts / max(sample.count(), 1))
 
@@ -48,8 +46,7 @@ def fit_extractor(labelled: DataFrame, sample_pieces: int = 4000) -> ChainModel:
     """Train on rows of ``html`` and ``text``, its main blocks as lines.
 
     Executors parse the pages and cut them into pieces of up to 48 blocks, and the field is fitted to at most
-    ``sample_pieces`` of those. Pages that are null or larger than ``MAX_TRAINING_PAGE_BYTES`` are not sampled.
-    With no page at all, the model keeps nothing.
+    ``sample_pieces`` of those. Pages may have any size. With no block at all, the model keeps nothing.
     """
     schema = StructType.fromDDL("features array<array<string>>, joints array<int>, labels array<int>")
     arrow_schema = to_arrow_schema(schema)
@@ -63,9 +60,8 @@ def fit_extractor(labelled: DataFrame, sample_pieces: int = 4000) -> ChainModel:
                 [piece._asdict() for chain in chains for piece in chain.pieces()], arrow_schema
             )
 
-    fitting = labelled.where(F.octet_length("html") <= MAX_TRAINING_PAGE_BYTES)
     pieces = materialize(
-        fitting.select(utf8("html").alias("text"), F.col("text").alias("main")).mapInArrow(describe, schema)
+        labelled.select(utf8("html").alias("text"), F.col("text").alias("main")).mapInArrow(describe, schema)
     )
     return fit_chains([Chain(*row) for row in bounded_sample(pieces, schema.names, sample_pieces).collect()])
 
@@ -92,10 +88,21 @@ def main_text(html: str, model: ChainModel) -> str:
 
 
 def _chain(html: str, text: str) -> Chain:
-    """A block is main text if it lines up with a line of the labelled text."""
-    blocks = page_blocks(html)
-    labels = [0] * len(blocks)
-    matcher = SequenceMatcher(None, [block.text for block in blocks], text.split("\n"), autojunk=False)
-    for first, _, size in matcher.get_matching_blocks():
-        labels[first : first + size] = [1] * size
+    """A block is main text if it lines up with a line of the labelled text.
+
+    Lines take the first block that is left for them, and are then drawn up towards the last line, so that a headline
+    is not matched with a menu entry of the same words. Many equal blocks take no longer than different ones.
+    """
+    blocks, places = page_blocks(html), defaultdict(list)
+    for number, block in enumerate(blocks):
+        places[block.text].append(number)
+    matched, last = [], -1
+    for own in map(places.__getitem__, text.split("\n")):
+        if own and own[-1] > last:
+            matched.append(own)
+            last = own[bisect_right(own, last)]
+    labels, following = [0] * len(blocks), last + 1
+    for own in reversed(matched):
+        following = own[bisect_left(own, following) - 1]
+        labels[following] = 1
     return Chain([block.features for block in blocks], [int(block.follows_sibling) for block in blocks], labels)

@@ -2,7 +2,8 @@
 
 A page that declares its article in markup labels itself. But a model taught by such pages alone would
 learn just that markup, so each page's prose is also set into random layouts, from semantic HTML down to
-nameless ``div`` elements, whose main text is known by construction.
+nameless ``div`` elements, whose main text is known by construction. Some layouts have misleading
+names, such as an article of class ``comments-open`` or a section ``social-policy``.
 """
 
 from __future__ import annotations
@@ -12,11 +13,12 @@ from collections.abc import Iterator
 from html import escape
 from random import Random
 
-from finpanel.llm.html_blocks import PART_WORDS, page_blocks
+from finpanel.llm.html_blocks import FURNITURE, PART_WORDS, page_blocks
 
 _SEMANTIC_TAGS = {"menu": "nav", "sidebar": "aside", "header": "header", "footer": "footer", "content": "article"}
 _PASSAGE_ODDS = {"prose": 14, "heading": 2, "list": 1, "table": 1, "quote": 1, "section": 1, "insert": 3}
 _FILLER = "lorem ipsum dolor sit amet consectetur adipiscing elit sed do eiusmod tempor".split()
+_LONGEST_FILLER_WORD = 60
 
 
 def labelled_versions(html: str | None, layouts: int) -> Iterator[tuple[str, str]]:
@@ -26,7 +28,7 @@ def labelled_versions(html: str | None, layouts: int) -> Iterator[tuple[str, str
     if declared:
         without_bylines = (each for each in declared if "part:lead" not in each.features or "own:h1" in each.features)
         yield html, "\n".join(each.text for each in without_bylines)
-    words = [word for block in blocks for word in block.text.split()] or _FILLER
+    words = [word[:_LONGEST_FILLER_WORD] for block in blocks for word in block.text.split()] or _FILLER
     random = Random(html or "")
     for _ in range(layouts):
         yield _Layout(words, random).page()
@@ -41,10 +43,14 @@ class _Layout:
 
     def page(self) -> tuple[str, str]:
         """The HTML and its main text."""
+        if self._chance(0.03):
+            return self._kept("p", self._sentence(1, 12)), self._main_text[0]
         headline = self._phrase(2, 12)
         middle = [self._article(headline), *self._some(self._comments, self._advert, self._form)]
         if self._chance(0.5):
             middle = [self._wrap("main" if self._chance(self._semantic) else "div", *middle)]
+        if self._chance(0.08):
+            middle = [self._wrap(self._random.choice(["form", f"div class='{self._misleading_name()}'"]), *middle)]
         top = self._some(self._notice, self._header, self._menu, self._advert, self._sidebar)
         bottom = self._some(self._sidebar, self._advert, self._menu, self._footer, self._notice)
         parts = [*top, *middle, *bottom]
@@ -58,7 +64,7 @@ class _Layout:
 
     def _article(self, headline: str) -> str:
         lead = self._kept(self._random.choice(["h1", "h1", "h1", "h2"]), headline) if self._chance(0.85) else ""
-        with_header = self._chance(0.3 * self._semantic)
+        with_header = self._chance(0.4 * self._semantic)
         paragraph = "p" if self._chance(0.85) else "div"
         body = "".join(self._passage(paragraph) for _ in range(self._random.choice([1, 2, 4, 6, 9, 14])))
         if self._chance(0.3):
@@ -66,8 +72,10 @@ class _Layout:
         if self._chance(0.25):
             body += self._random.choice([self._comments, self._footer, self._sidebar])(plain=False)
         if with_header:
-            return self._wrap("article", self._wrap("header", lead, self._wrap("p", escape(self._phrase(2, 6)))), body)
-        return self._part("content", lead, body)
+            lead = self._wrap("header", lead, self._wrap("p", escape(self._phrase(2, 6))) * self._chance(0.5))
+        if self._chance(0.1):
+            return self._wrap(f"article class='post {self._misleading_name()}'", lead, body)
+        return self._wrap("article", lead, body) if with_header else self._part("content", lead, body)
 
     def _passage(self, paragraph: str) -> str:
         (kind,) = self._random.choices(list(_PASSAGE_ODDS), _PASSAGE_ODDS.values())
@@ -87,9 +95,11 @@ class _Layout:
             )
             return self._wrap(outer, self._kept(inner, self._sentence(4, 40)))
         if kind == "section":
-            return self._wrap(
-                "section", self._kept("h2", self._phrase(1, 8)), self._kept(paragraph, self._sentence(10, 90))
-            )
+            name = self._misleading_name()
+            anchored = [(f"section id='{name}'", "h2"), ("section", f"h2 id='{name}'"), (f"div id='{name}'", "h2")]
+            outer, inner = self._random.choice([*anchored, *[("section", "h2")] * 3])
+            heading = self._kept(inner, name.replace("-", " ") if "id=" in outer else self._phrase(1, 8))
+            return self._wrap(outer, heading, self._kept(paragraph, self._sentence(10, 90)))
         prose = self._kept(paragraph, self._sentence(1, 8) if self._chance(0.15) else self._sentence(10, 120))
         if kind == "insert":
             inserts = [self._advert, self._advert, self._sidebar, self._form, self._notice, self._menu, self._extras]
@@ -156,6 +166,10 @@ class _Layout:
             tag += f" class='{self._random.choice(PART_WORDS[part].split())}'"
         return self._wrap(tag, *content)
 
+    def _misleading_name(self) -> str:
+        part_word = self._random.choice(PART_WORDS[self._random.choice(sorted(FURNITURE))].split())
+        return "-".join(self._random.sample([part_word, self._random.choice(_FILLER)], 2))
+
     def _links(self, most_words: int) -> str:
         links = [self._link(most_words) for _ in self._times(2, 7)]
         return self._wrap("ul", *(self._wrap("li", link) for link in links)) if self._chance(0.7) else " | ".join(links)

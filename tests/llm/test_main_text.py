@@ -57,6 +57,25 @@ PAGES = {
     "no article": (f"<nav>{LINKS}</nav><footer><p>{OTHER}</p></footer>", []),
 }
 
+STORY, STORY_LINES = f"<h1>A title</h1><p>{FIRST}</p><p>{SECOND}</p>", ["A title", FIRST, SECOND]
+# Furniture with far more prose than the article, which must go all the same.
+CLUTTER = f"""<div class="ad">{OTHER}</div><form><p>{OTHER}</p></form><section id="comments"><h2>Comments</h2>
+    <article class="comment"><p>{OTHER * 6}</p></article><article><p>{OTHER * 6}</p></article></section>"""
+MISLEADING = {
+    "a state in the class": f'<article class="post comments-open">{STORY}{{}}</article>',
+    "a department in the class": f'<article class="story section-legal">{STORY}</article>{{}}',
+    "a form around menu and article": f"<form><nav>{LINKS}</nav><article>{STORY}</article>{{}}</form>",
+    "a layout in the class": f'<div class="sidebar-left"><div class="ads-enabled">{STORY}</div>{{}}</div>',
+    "no top heading": f'<article class="post share-enabled">{STORY.replace("h1", "h2")}</article>{{}}',
+    "a topic in a section's id": f"""<article><h1>A title</h1><p>{FIRST}</p>
+        <section id="social-policy"><p>{SECOND}</p></section>{{}}</article>""",
+    "a topic in a heading's id": f'<article><h2 id="related-work">A title</h2><p>{FIRST}<p>{SECOND}</article>{{}}',
+    "a header with only the headline": f"<article><header><h1>A title</h1></header><p>{FIRST}<p>{SECOND}</article>{{}}",
+}
+for name, layout in MISLEADING.items():
+    for ending, clutter in {"": "", ", cluttered": CLUTTER}.items():
+        PAGES[name + ending] = f"<nav>{LINKS}</nav>{layout.format(clutter)}<footer>&copy; Us</footer>", STORY_LINES
+
 
 def pages(spark, htmls):
     rows = [(number // 2, None if number % 3 else "https://example.org/", html) for number, html in enumerate(htmls)]
@@ -123,6 +142,7 @@ def test_odd_pages_are_read_whole(spark, model):
         ("", ""),
         ("<![if x]><![odd]></p></div><script>never closed", ""),
         ("<article><p>😀 &#" + "9" * 5000 + ";", "😀 �"),
+        ("<article><p>&#" + "0" * 5000 + "65; &#000;", "A �"),
         ("<article><p>1 < 2 &amp" + "<a " * 200_000, "1 < 2 &"),
         ("<article><p>Cut off<!-- in a comment <p>here", "Cut off"),
         ("<article>" + "<div><b>" * 20_000 + FIRST, FIRST),
@@ -133,6 +153,20 @@ def test_odd_pages_are_read_whole(spark, model):
     assert_rows(extract_main_text(table, model), expected)
 
 
+def test_very_large_pages_teach_the_model(spark):
+    script = f"<script>{'x = 1; ' * 40_000}</script>"
+    crawl = [f"{script}<nav>{LINKS}</nav><article><p>{prose(seed)}</p></article>" for seed in range(9)]
+    crawl.append(f"<nav>{FIRST}</nav><article>" + f"<p>{FIRST}" * 20_000)
+    labelled = label_pages(pages(spark, crawl), layouts=0)
+    assert labelled.count() == 10
+    assert main_text(crawl[0], fit_extractor(labelled)) == " ".join(prose(0).split())
+
+
+def test_ties_go_to_leaving_a_block_out():
+    undecided = ChainModel({"yes": 1.0}, np.zeros((2, 2, 2)).tolist())
+    assert undecided.decode([[], ["yes"], [], []], [0, 1, 1, 0]) == [0, 1, 0, 0]
+
+
 def test_an_empty_table_gives_no_pages(spark):
     nothing = pages(spark, [])
     assert extract_main_text(nothing, fit_extractor(label_pages(nothing))).collect() == []
