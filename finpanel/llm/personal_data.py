@@ -23,8 +23,6 @@ from finpanel.llm.texts import Texts, over_texts
 
 _SPANS_SCHEMA = "array<struct<kind: string, start: long, end: long, base: boolean>>"
 _SPANS_TYPE = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "base": pa.bool_()}))
-# Decoding takes some hundred bytes per token, so it works on less text at a time than other operators do.
-_BATCH_BYTES = 1 << 19
 
 Found = tuple[str, int, int, bool]
 
@@ -54,8 +52,7 @@ def find_personal_data(documents: DataFrame, tagger: Tagger) -> DataFrame:
     """
 
     def find(texts: Texts) -> pa.Array:
-        batches = (find_spans(_decoded(batch), tagger) for batch in texts.slices(_BATCH_BYTES))
-        return pa.array([spans for batch in batches for spans in batch], _SPANS_TYPE)
+        return pa.array(find_spans(_decoded(texts), tagger), _SPANS_TYPE)
 
     return documents.select("doc_id", over_texts(find, "text", _SPANS_SCHEMA).alias("spans"))
 
@@ -75,9 +72,8 @@ def redact(documents: DataFrame, tagger: Tagger, kinds: Sequence[str] | None = N
         return "".join(pieces) + text[done:]
 
     def rewrite(texts: Texts) -> pa.Array:
-        batches = map(_decoded, texts.slices(_BATCH_BYTES))
-        rewritten = (own for batch in batches for own in map(without, batch, find_spans(batch, tagger)))
-        return pa.array(rewritten, pa.string())
+        decoded = _decoded(texts)
+        return pa.array(map(without, decoded, find_spans(decoded, tagger)), pa.string())
 
     return documents.withColumn("text", over_texts(rewrite, "text", "string"))
 

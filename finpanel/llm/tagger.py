@@ -22,6 +22,7 @@ from finpanel.llm.word_shapes import Tokens, tokenize
 REACH = 3
 # No feature reaches across this, so a text gets the same labels whatever lies beside it.
 GAP = "\n" * REACH
+BATCH_CHARS = 1 << 19
 LANE_TOKENS = 256
 
 _OFFSETS = range(-REACH, REACH + 1)
@@ -53,8 +54,24 @@ class Tagger(NamedTuple):
     weights: np.ndarray
     transitions: np.ndarray
 
-    def spans(self, text: str) -> Iterator[Span]:
-        """The most probable spans of a text that begins and ends with ``GAP``."""
+    def spans(self, text: str, batch_chars: int = BATCH_CHARS) -> Iterator[Span]:
+        """The most probable spans of a text.
+
+        Decoding takes some hundred bytes per token, so whole lines are taken about ``batch_chars`` at a time. Each
+        batch also sees the lines around it, and the result does not depend on where it is cut.
+        """
+        first = 0
+        while first < len(text):
+            low, high = first, (last := text.find("\n", first + batch_chars) + 1 or len(text))
+            for _ in range(REACH):
+                low, high = text.rfind("\n", 0, max(low - 1, 0)) + 1, text.find("\n", high) + 1 or len(text)
+            shift = low - len(GAP)
+            for kind, start, end in self._decode(GAP + text[low:high] + GAP):
+                if first <= start + shift < last:
+                    yield Span(kind, start + shift, end + shift)
+            first = last
+
+    def _decode(self, text: str) -> Iterator[Span]:
         design = _Design.of(text, self.features)
         tokens, labels = design.tokens, viterbi(design.scores(self.weights), self.transitions)
         firsts = np.flatnonzero(labels % 2)

@@ -138,6 +138,14 @@ def test_accuracy_on_held_out_examples(tagger):
     assert len(found & wanted) / len(wanted) > 0.9
 
 
+@pytest.mark.parametrize("batch_chars", [0, 300])
+def test_a_text_may_be_decoded_a_few_lines_at_a_time(tagger, batch_chars):
+    text = "\n".join(own for own, _ in made_up_examples(80, seed=5)) + "\nRegards,\nXanthe Brill"
+    whole = list(tagger.spans(text))
+    assert whole[-1] == ("name", len(text) - 12, len(text))
+    assert list(tagger.spans(text, batch_chars)) == whole
+
+
 def test_accuracy_on_hand_written_sentences(tagger):
     mark = re.compile(r"\[(\w+) ((?:[^][]|\[\w+\])+)\]")
     marked = HAND_WRITTEN.split("\n")
