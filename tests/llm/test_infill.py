@@ -35,7 +35,7 @@ def plain_example(doc_id, text, unit="line", seed=0, fim_percent=100, spm_percen
 
 def scrambled_rows() -> list[tuple]:
     draw = random.Random(0)
-    pieces = [*"\n\n\n\r <>PSM$1\\é😀 \u0085", "<P", "S>", "$2", "word "]
+    pieces = [*"\n\n\n\r <>PSM$1\\é😀\u2028\u0085", "<P", "S>", "$2", "word "]
     return [(number, "".join(draw.choices(pieces, k=draw.randrange(30)))) for number in range(1000, 1500)]
 
 

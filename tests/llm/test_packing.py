@@ -44,7 +44,7 @@ def test_exact_complements_fill_what_best_fit_leaves_open():
 
 
 def test_documents_are_cut_only_when_too_long_and_lie_gapless(spark):
-    rows, capacity = [*odd_rows(), *((doc_id, "a very common text") for doc_id in range(200, 500))], 128
+    rows, capacity = [*odd_rows(200_000), *((doc_id, "a very common text") for doc_id in range(200, 500))], 128
     placed = pack(documents(spark, rows), definition(BYTE_TOKENIZER), 2, capacity)
     pieces = placed.collect()
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
+import string
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from finpanel.llm.quality import assess, drop_low_quality, fit_log_ratios
 from tests.helpers import assert_rows
@@ -67,6 +69,28 @@ def test_the_score_is_the_mean_log_ratio_of_unigrams_and_bigrams(spark):
     assert scores[2] == pytest.approx((log_ratio(1, 2) + 2 * log_ratio(0, 1)) / 3)
 
 
+def test_log_ratios_equal_plain_counts_of_hashed_grams(spark):
+    def buckets_of(text: str | None) -> list[int]:
+        marks = re.escape(string.punctuation)
+        keys = [xxh64_intdigest(token.encode()) for token in re.findall(rf"(?a)[{marks}]+|[^{marks}\s]+", text or "")]
+        keys += [(one * 0x9E3779B97F4A7C15 + other) % 2**64 for one, other in zip(keys, keys[1:])]
+        return [key >> 56 for key in keys]
+
+    texts = [*(text for _, text in odd_rows()), *map(junk, range(9))]
+    trusted, raw = (Counter(bucket for text in own for bucket in buckets_of(text)) for own in (texts[:25], texts))
+    raw_chances = {bucket: (count + 1) / (raw.total() + 256) for bucket, count in raw.items()}
+    ratios = {b: (trusted[b] + 1024 * chance) / (trusted.total() + 1024) / chance for b, chance in raw_chances.items()}
+    expected = (float(np.log([ratios[bucket] for bucket in buckets_of(text)] or [1]).mean()) for text in texts)
+    table = documents(spark, enumerate(texts))
+    scores = assess(table, fit_log_ratios(table, F.col("doc_id") < 25, buckets=256))
+    assert_rows(scores.select("doc_id", "log_ratio"), enumerate(expected))
+
+
+def test_a_ratio_right_at_the_threshold_is_kept(spark):
+    table, ratios = documents(spark, [(1, prose(1))]), np.full(16, -0.25)
+    assert [assess(table, ratios, limit).first().kept for limit in (-0.25, np.nextafter(-0.25, 0))] == [True, False]
+
+
 def test_an_empty_table_has_no_verdicts(spark):
     nothing = documents(spark, [])
     assert assess(nothing, fit_log_ratios(nothing, F.lit(True))).collect() == []

@@ -83,7 +83,7 @@ def test_pages_give_their_article_and_vectors_their_group(spark, tiny_dir):
 
 
 def test_each_stage_removes_its_own_cases_and_the_rest_is_packed(spark, tmp_path):
-    clean = [(seed, prose(seed)) for seed in range(600)]
+    clean = [(seed, prose(seed, 100_000 if seed == 1 else 120)) for seed in range(600)]
     toxic = [(seed, insulting(seed, INSULTS)) for seed in range(600, 680)]
     spoilt = [*((seed, junk(seed)) for seed in range(680, 740)), (740, None), (741, ""), (742, "again and " * 90)]
     copies = [clean[5], (800, clean[6][1]), (801, clean[7][1].replace(" ", "  "))]

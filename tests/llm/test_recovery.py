@@ -8,6 +8,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark import RDD
 
+import corpus_pipeline
 from finpanel.llm import queries
 from tests.helpers import assert_rows
 
@@ -32,6 +33,11 @@ def lose_executor_state(spark) -> None:
         queries.best_fit_packing,
         queries.token_file_round_trip,
         queries.embedding_near_dedup,
+        queries.license_scan,
+        queries.html_extraction,
+        queries.personal_data_scan,
+        queries.embedding_whitening,
+        corpus_pipeline.run,
     ],
 )
 def test_lost_shuffles_and_blocks_change_nothing(spark, tiny_dir, monkeypatch, job):
@@ -44,7 +50,7 @@ def test_lost_shuffles_and_blocks_change_nothing(spark, tiny_dir, monkeypatch, j
         return run
 
     expected, frame = job(spark, tiny_dir).collect(), type(spark.range(0))
-    for owner, name in [(frame, "checkpoint"), (frame, "collect"), (RDD, "treeAggregate")]:
+    for owner, name in [(frame, "checkpoint"), (frame, "collect"), (frame, "toArrow"), (RDD, "treeAggregate")]:
         monkeypatch.setattr(owner, name, then_lose(getattr(owner, name)))
     result = job(spark, tiny_dir)
     for _ in range(2):

@@ -47,7 +47,7 @@ def test_damage_is_noticed():
 
 
 def test_files_hold_all_documents_in_the_order_of_their_ids(spark, tmp_path):
-    rows, path = odd_rows(), str(tmp_path / "tokens")
+    rows, path = odd_rows(long_words=200_000), str(tmp_path / "tokens")
     write_tokens(documents(spark, rows), definition(BYTE_TOKENIZER), path, 2, documents_per_file=9, block_tokens=700)
     stored = sorted(read_tokens(spark, path).collect(), key=lambda row: row.start)
 

@@ -70,6 +70,11 @@ def test_table_lookups_rule_out_most_pairs_and_never_a_close_one():
     assert (lower_bounds <= np.sqrt(2 - 2 * 0.93)).mean() < 0.01
 
 
+def test_a_cosine_right_at_the_threshold_links(spark):
+    pair = table(spark, [(1, [1.0, 0.0, 0.0, 0.0], 0), (2, [1.0, 1.0, 1.0, 1.0], 0)])
+    assert [near_duplicate_vectors(pair, limit).first().n_links for limit in (0.5, np.nextafter(0.5, 1))] == [1, 0]
+
+
 def test_odd_vectors(spark):
     alone = [None, [], [0.0, 0.0], [1.0, None], [1.0, np.nan], [1.0, np.inf], [-np.inf, 1.0]]
     rows = [(number, vector, 1) for number, vector in enumerate(alone * 2)]
