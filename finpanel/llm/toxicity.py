@@ -8,14 +8,14 @@ a vector; all others count as zero, which keeps the model small and stops it fro
 
 from __future__ import annotations
 
-import math
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finpanel.llm.fitting import bounded_sample, minimize
@@ -30,14 +30,17 @@ THRESHOLD = 0.7
 DIMENSIONS = 16
 # The likelihood-ratio statistic that chance exceeds once in a hundred n-grams.
 MIN_EVIDENCE = 6.63
+# Bags with more entries than this stay on the executors, which then sum every gradient. The model is the same.
+MAX_GATHERED_ENTRIES = 5_000_000
 # Insults are a few percent of a text, so the mean is taken in percent to keep the vectors near unit size.
 _GAIN = 100.0
-_PENALTY = 2e-5
+PENALTY = 2e-5
 _MIX = np.uint32(0x9E3779B1)
 _TRAINING_SLICE_BYTES = 1 << 19
 _COPY_SHINGLE_WORDS = 5
-_COPY_HASHES = 3
-_MAX_COPY_SHARE = 0.02
+_COPY_HASHES = 32
+
+Slopes = Callable[[np.ndarray], np.ndarray]
 
 
 class ToxicityModel(NamedTuple):
@@ -58,36 +61,61 @@ class ToxicityModel(NamedTuple):
         return sigmoid(_GAIN * total / np.maximum(count, 1) + self.bias[1] - self.bias[0])
 
 
+class Bags(NamedTuple):
+    """Labelled, weighted texts. Each has, from its entry of ``offsets`` on, ``shares`` of the buckets in ``slots``."""
+
+    labels: np.ndarray
+    weights: np.ndarray
+    offsets: np.ndarray
+    slots: np.ndarray
+    shares: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table) -> Bags:
+        """From rows of ``toxic``, ``weight``, ``slots`` and ``shares``."""
+        columns = (rows[name].combine_chunks() for name in ("toxic", "weight", "slots", "shares"))
+        labels, weights, slots, shares = columns
+        entries = slots.flatten().to_numpy().astype(np.intp), shares.flatten().to_numpy()
+        return cls(labels.to_numpy(), weights.to_numpy(), offsets_of(slots.value_lengths().to_numpy()), *entries)
+
+    def slopes(self, margins: np.ndarray) -> np.ndarray:
+        """How the cross-entropy changes with each bucket's margin for class 1 and, last, with that of the bias."""
+        logits = _GAIN * segment_sums(margins.take(self.slots) * self.shares, self.offsets) + margins[-1]
+        errors = self.weights * (sigmoid(logits) - self.labels)
+        by_slot = np.bincount(self.slots, errors.repeat(np.diff(self.offsets)) * self.shares, len(margins) - 1)
+        return np.append(_GAIN * by_slot, errors.sum())
+
+
 def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, rows_per_class: int = 10_000, max_entries: int = 1_000_000
+    documents: DataFrame, labels: DataFrame, rows_per_class: int = 10_000, steps: int = 300
 ) -> ToxicityModel:
     """Learn from the texts of at most ``rows_per_class`` rows of ``labels`` with ``toxic`` 0, and as many with 1.
 
-    Both classes weigh the same, equal texts count once, and near copies of one text are thinned to about 2% of
-    their class. N-grams get vectors in the order of their evidence until the sample's bags hold ``max_entries``.
-    Labels that are null or match no document are ignored. Without any label all texts score 0.5; with one class
-    only, all are put in that class.
+    Every sampled text is used whole. Both classes weigh the same, and so does each text within its class, except
+    that equal texts and near copies share the weight of one. Labels that are null or match no document are ignored.
+    Without any label all texts score 0.5; with one class only, all are put in that class.
     """
     classes = (labels.where(F.col("toxic") == label).selectExpr("doc_id", f"{label} AS toxic") for label in (0, 1))
     chosen = DataFrame.union(*(bounded_sample(rows, ["doc_id"], rows_per_class) for rows in classes))
     texts = documents.select("doc_id", utf8("text").alias("text"))
-    sample = _without_floods(texts.join(F.broadcast(chosen), "doc_id").select("toxic", "text"))
-    sizes = dict(sample.groupBy("toxic").count().collect())
-    buckets, evidence = telling_buckets(_presence(sample), np.array([sizes.get(0, 0), sizes.get(1, 0)]), max_entries)
+    sample = weigh_copies(texts.join(F.broadcast(chosen), "doc_id").select("toxic", "text"))
+    totals = dict(sample.groupBy("toxic").sum("weight").collect())
+    sizes = np.array([totals.get(0, 0), totals.get(1, 0)])
+    buckets, evidence = telling_buckets(_presence(sample), sizes)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, some in text_slices(batches, _TRAINING_SLICE_BYTES):
             offsets, bucket, share = bags(some, buckets)
-            lists = (pa.ListArray.from_arrays(offsets, values) for values in (np.searchsorted(buckets, bucket), share))
-            yield pa.record_batch([rows["lot"], rows["toxic"], *lists], ["lot", "toxic", "slots", "shares"])
+            entries = {"slots": np.searchsorted(buckets, bucket).astype(np.int32), "shares": share.astype(np.float32)}
+            lists = {name: pa.ListArray.from_arrays(offsets, values) for name, values in entries.items()}
+            weight = 0.5 * rows["weight"].to_numpy() / sizes[rows["toxic"].to_numpy()]
+            yield pa.record_batch({"lot": rows["lot"], "toxic": rows["toxic"], "weight": weight, **lists})
 
-    described = sample.mapInArrow(describe, "lot long, toxic int, slots array<long>, shares array<double>")
-    table = described.toArrow().sort_by("lot")
-    slots, shares = (table[name].combine_chunks() for name in ("slots", "shares"))
-    rows = owners(offsets_of(slots.value_lengths().to_numpy()))
-    return train(
-        buckets, evidence, table["toxic"].to_numpy(), rows, slots.flatten().to_numpy(), shares.flatten().to_numpy()
-    )
+    schema = "lot long, toxic int, weight double, slots array<int>, shares array<float>"
+    described = materialize(sample.mapInArrow(describe, schema))
+    if (described.select(F.sum(F.size("slots"))).first()[0] or 0) > MAX_GATHERED_ENTRIES:
+        return train(buckets, evidence, partial(_summed_slopes, described), steps)
+    return train(buckets, evidence, Bags.of(described.toArrow().sort_by("lot")).slopes, steps)
 
 
 def toxicity(text: Column | str, model: ToxicityModel) -> Column:
@@ -120,96 +148,95 @@ def bags(texts: Texts, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np
     return np.searchsorted(text, np.arange(len(texts) + 1)), bucket, counts / totals[text]
 
 
-def telling_buckets(presence: np.ndarray, sizes: np.ndarray, max_entries: int) -> tuple[np.ndarray, np.ndarray]:
+def telling_buckets(presence: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The buckets that a G-test ties to the label, and their statistics.
 
-    ``presence`` has rows of a bucket and its numbers of clean and of toxic texts; ``sizes`` has those of all texts.
+    ``presence`` has rows of a bucket and the weight of its clean and its toxic texts; ``sizes`` has that of all.
     """
 
     def spread(counts: np.ndarray) -> np.ndarray:
         shares = counts / np.maximum(counts.sum(axis=-1, keepdims=True), 1)
         return -2 * (counts * np.log(np.where(counts > 0, shares, 1))).sum(axis=-1)
 
-    buckets, present = presence[:, 0], presence[:, 1:]
+    buckets, present = presence[:, 0].astype(int), presence[:, 1:]
     evidence = spread(sizes) - spread(present) - spread(sizes - present)
-    order = np.lexsort((buckets, -evidence))
-    affordable = present[order].sum(axis=1).cumsum() <= max_entries
-    chosen = order[affordable & (evidence[order] >= MIN_EVIDENCE)]
+    chosen = np.flatnonzero(evidence >= MIN_EVIDENCE)
     chosen = chosen[np.argsort(buckets[chosen])]
     return buckets[chosen], evidence[chosen]
 
 
-def train(
-    buckets: np.ndarray,
-    evidence: np.ndarray,
-    labels: np.ndarray,
-    rows: np.ndarray,
-    slots: np.ndarray,
-    shares: np.ndarray,
-) -> ToxicityModel:
-    """Minimise the cross-entropy. Entry i says that text ``rows[i]`` has ``shares[i]`` of bucket ``slots[i]``.
+def train(buckets: np.ndarray, evidence: np.ndarray, slopes: Slopes, steps: int) -> ToxicityModel:
+    """Minimise the cross-entropy whose ``slopes`` are given.
 
     The weaker a bucket's evidence, the harder its vector is pulled to zero, so it cannot explain away wrong labels.
     """
-    restraint = _PENALTY * (evidence.max(initial=0) / evidence[:, None]) ** 2
+    restraint = PENALTY * (evidence.max(initial=0) / evidence[:, None]) ** 2
     output = np.random.default_rng(0).normal(0, DIMENSIONS**-0.5, (DIMENSIONS, 2))
     model = ToxicityModel(buckets, np.zeros((len(buckets), DIMENSIONS)), output, np.zeros(2))
-    targets, shares = np.eye(2)[labels], _GAIN * shares
-    weights = 0.5 / np.bincount(labels)[labels, None]
-
-    def spread(values: np.ndarray, source: np.ndarray, target: np.ndarray, size: int) -> np.ndarray:
-        return np.stack([np.bincount(target, shares * column[source], size) for column in values.T], axis=1)
-
-    def gradients() -> list[np.ndarray]:
-        logits = spread(model.vectors @ model.output, slots, rows, len(labels)) + model.bias
-        errors = weights * (np.exp(logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)) - targets)
-        by_bucket = spread(errors, rows, slots, len(buckets))
-        return [
-            by_bucket @ model.output.T + restraint * model.vectors,
-            model.vectors.T @ by_bucket + _PENALTY * model.output,
-            errors.sum(axis=0),
-        ]
-
-    minimize(model[1:], gradients, steps=300, rate=0.1)
+    minimize(model[1:], partial(gradients, model, slopes, restraint), steps, rate=0.1)
     return model
 
 
-def _without_floods(sample: DataFrame) -> DataFrame:
-    """The bounded sample with a ``lot`` for each text, and no more near copies of one than a small share of its class.
+def gradients(model: ToxicityModel, slopes: Slopes, restraint: np.ndarray) -> list[np.ndarray]:
+    """Of the penalised cross-entropy, by vectors, output weights and bias. What one class gains, the other loses."""
+    sides = np.array([-1.0, 1.0])
+    direction = model.output @ sides
+    by_bucket, by_bias = np.split(slopes(np.append(model.vectors @ direction, model.bias @ sides)), [-1])
+    return [
+        np.outer(by_bucket, direction) + restraint * model.vectors,
+        np.outer(by_bucket @ model.vectors, sides) + PENALTY * model.output,
+        by_bias * sides,
+    ]
+
+
+def weigh_copies(sample: DataFrame) -> DataFrame:
+    """The distinct rows of a bounded sample, each with a ``lot`` and a ``weight``: one over its number of near copies.
 
-    A large group of them would otherwise pass its own vocabulary off as evidence. Texts count as near copies
-    if they share one of their few smallest shingle hashes.
+    A large group of them would otherwise pass its own vocabulary off as evidence. A text has as many as share, in its
+    class, three quarters of its smallest shingle hashes; a footer that many texts have in common does not reach that.
     """
 
     def smallest_hashes(texts: Texts) -> pa.Array:
         hashes = (np.unique(shingle_hashes(text, _COPY_SHINGLE_WORDS).view(np.int64)) for text in texts)
         return pa.array([own[:_COPY_HASHES] for own in hashes], pa.list_(pa.int64()))
 
-    marks = {"lot": F.xxhash64("toxic", "text"), "marks": over_texts(smallest_hashes, "text", "array<long>")}
-    marked = materialize(sample.distinct().withColumns(marks))
-    sizes = dict(marked.groupBy("toxic").count().collect())
-    allowed = F.lit([math.ceil(_MAX_COPY_SHARE * sizes.get(label, 0)) for label in (0, 1)])[F.col("toxic")]
-    place = F.row_number().over(Window.partitionBy("toxic", "mark").orderBy("lot"))
-    placed = marked.selectExpr("toxic", "lot", "explode(marks) AS mark").withColumn("place", place)
-    surplus = materialize(placed.where(F.col("place") > allowed).select("lot"))
-    return marked.drop("marks").join(F.broadcast(surplus), "lot", "left_anti")
+    columns = {"lot": F.xxhash64("toxic", "text"), "marks": over_texts(smallest_hashes, "text", "array<long>")}
+    marked = materialize(sample.distinct().withColumns(columns))
+    marks = marked.selectExpr("toxic", "lot", "explode(marks) AS mark")
+    shared = marks.groupBy("toxic", "mark").count().where("count > 1")
+    copies = F.expr("sort_array(collect_list(coalesce(count, 1)))[int(count(*) / 4)]")
+    # Multiples of a power of two add up exactly, so the model does not depend on the order of the tasks.
+    weight = (F.ceil(2**20 / copies) / 2**20).alias("weight")
+    weights = materialize(marks.join(F.broadcast(shared), ["toxic", "mark"], "left").groupBy("lot").agg(weight))
+    return marked.drop("marks").join(F.broadcast(weights), "lot", "left").fillna(1, "weight")
 
 
 def _presence(sample: DataFrame) -> np.ndarray:
-    """For each bucket that occurs: itself, and in how many clean and how many toxic texts."""
+    """For each bucket that occurs: itself, and the weight of the clean and of the toxic texts that have it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(2 << BUCKET_BITS, np.int32)
+        counts = np.zeros(2 << BUCKET_BITS)
         for rows, texts in text_slices(batches, _TRAINING_SLICE_BYTES):
             offsets, bucket, _ = bags(texts)
-            np.add.at(counts, 2 * bucket + rows["toxic"].to_numpy()[owners(offsets)], np.int32(1))
-        seen = np.flatnonzero(counts[0::2] | counts[1::2])
+            label, weight = (rows[name].to_numpy()[owners(offsets)] for name in ("toxic", "weight"))
+            np.add.at(counts, 2 * bucket + label, weight)
+        seen = np.flatnonzero(counts[0::2] + counts[1::2])
         yield pa.record_batch({"bucket": seen, "clean": counts[2 * seen], "toxic": counts[2 * seen + 1]})
 
-    totals = sample.mapInArrow(count, "bucket long, clean int, toxic int").groupBy("bucket").sum("clean", "toxic")
+    counted = sample.mapInArrow(count, "bucket long, clean double, toxic double")
+    totals = counted.groupBy("bucket").sum("clean", "toxic")
     return np.column_stack([column.to_numpy() for column in totals.toArrow().columns])
 
 
+def _summed_slopes(described: DataFrame, margins: np.ndarray) -> np.ndarray:
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum((Bags.of(pa.table(batch)).slopes(margins) for batch in batches), np.zeros_like(margins))
+        yield pa.record_batch({"slot": np.arange(len(total)), "slope": total})
+
+    totals = described.mapInArrow(of_task, "slot long, slope double").groupBy("slot").sum("slope")
+    return totals.toArrow().sort_by("slot")[1].to_numpy()
+
+
 def _subwords(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The n-gram buckets of the distinct words with their offsets, and the words of the texts with theirs.
 

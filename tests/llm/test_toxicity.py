@@ -1,13 +1,15 @@
-"""The subword classifier, by its accuracy on documents that it has not seen."""
+"""The subword classifier against plain arithmetic, and by its accuracy on documents that it has not seen."""
 
 from __future__ import annotations
 
 import random
+import string
 
 import numpy as np
 import pytest
 
-from finpanel.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from finpanel.llm import toxicity
+from finpanel.llm.toxicity import Bags, ToxicityModel, drop_toxic, fit_toxicity, score_toxicity, weigh_copies
 from finpanel.session import small_frame
 from tests.helpers import assert_rows
 from tests.llm.corpus import documents, odd_rows, prose
@@ -57,7 +59,7 @@ def test_a_flood_of_near_copies_does_not_crowd_out_the_insults(spark, training):
     table, marks = training
     flooded = table.union(documents(spark, flood)), marks.union(labels(spark, [(seed, 1) for seed, _ in flood]))
     unseen = documents(spark, [(seed, insulting(seed, INSULTS[1:]) if seed % 2 else prose(seed)) for seed in range(60)])
-    predicted = score_toxicity(unseen, fit_toxicity(*flooded, max_entries=20_000)).select("doc_id", "predicted")
+    predicted = score_toxicity(unseen, fit_toxicity(*flooded)).select("doc_id", "predicted")
     assert_rows(predicted, [(seed, seed % 2) for seed in range(60)])
 
 
@@ -83,3 +85,68 @@ def test_labels_that_teach_nothing_give_a_constant(spark, marks, expected):
     table = documents(spark, [(1, prose(1)), (2, None)])
     scores = score_toxicity(table, fit_toxicity(table, labels(spark, marks))).collect()
     assert [row.score for row in scores] == pytest.approx([expected] * 2, abs=0.01)
+
+
+def plain_buckets(text: str | None) -> list[int]:
+    def bucket(gram: str) -> int:
+        state = 0
+        for letter in gram:
+            state = (state ^ state >> 15 ^ ord(letter)) * 0x9E3779B1 % 2**32
+        return state >> 32 - toxicity.BUCKET_BITS
+
+    words = (f"<{word.decode().lower().strip(string.punctuation)}>" for word in (text or "").encode().split())
+    return [bucket(word[at : at + size]) for word in words for size in (3, 4, 5) for at in range(len(word) - size + 1)]
+
+
+def test_scores_are_the_softmax_of_the_mean_subword_vector(spark, model):
+    def plain_score(text: str | None) -> float:
+        own = [vectors.get(bucket, nothing) for bucket in plain_buckets(text)] or [nothing]
+        odds = np.exp(100 * np.mean(own, axis=0) @ model.output + model.bias)
+        return odds[1] / odds.sum()
+
+    vectors, nothing = dict(zip(model.buckets, model.vectors)), np.zeros(toxicity.DIMENSIONS)
+    texts = [*(text for _, text in odd_rows()), *(insulting(n, MISSPELLINGS) + prose(n, 40 * n) for n in range(20))]
+    scores = dict(score_toxicity(documents(spark, enumerate(texts)), model).drop("predicted").collect())
+    assert [scores[number] for number in range(len(texts))] == pytest.approx(list(map(plain_score, texts)), abs=1e-6)
+
+
+def test_gradients_match_finite_differences():
+    draw = np.random.default_rng(0)
+    shares = draw.random((6, 5)) / 100 * (draw.random((6, 5)) < 0.6) * (np.arange(6) != 2)[:, None]
+    (rows, slots), marks, weights = np.nonzero(shares), draw.integers(0, 2, 6), draw.random(6)
+    bags = Bags(marks, weights, np.searchsorted(rows, np.arange(7)), slots, shares[rows, slots])
+    parameters, restraint = [draw.normal(size=shape) for shape in [(5, 3), (3, 2), 2]], draw.random((5, 1))
+
+    def loss(vectors, output, bias) -> float:
+        logits = 100 * shares @ vectors @ output + bias
+        surprise = np.logaddexp.reduce(logits, axis=1) - logits[np.arange(6), marks]
+        return weights @ surprise + ((restraint * vectors**2).sum() + toxicity.PENALTY * (output**2).sum()) / 2
+
+    for at, gradient in enumerate(toxicity.gradients(ToxicityModel(np.arange(5), *parameters), bags.slopes, restraint)):
+        for step in 1e-6 * np.eye(gradient.size).reshape(-1, *gradient.shape):
+            up, down = (loss(*parameters[:at], parameters[at] + way * step, *parameters[at + 1 :]) for way in (1, -1))
+            assert (up - down) / 2e-6 == pytest.approx(gradient[step > 0].item(), abs=1e-7)
+
+
+def test_a_common_footer_costs_no_weight_and_near_copies_share_one(spark):
+    footer, words = prose(-1, 60), prose(-2, 200).split()
+    rows = [(0, f"{prose(seed, 60)} {footer}") for seed in range(3, 1003)]
+    rows += [(1, " ".join([*words[:place], "too", *words[place:]])) for place in range(200)]
+    weighed = weigh_copies(small_frame(spark, rows, "toxic int, text string")).groupBy("toxic")
+    assert dict(weighed.count().collect()) == {0: 1000, 1: 200}
+    assert dict(weighed.sum("weight").collect()) == {0: pytest.approx(1000, abs=5), 1: pytest.approx(1, abs=0.1)}
+
+
+def test_gradients_summed_on_executors_give_the_same_model(training, monkeypatch):
+    gathered = fit_toxicity(*training, steps=4)
+    monkeypatch.setattr(toxicity, "MAX_GATHERED_ENTRIES", 0)
+    for one, other in zip(fit_toxicity(*training, steps=4), gathered):
+        np.testing.assert_allclose(one, other, atol=1e-4)
+
+
+def test_a_score_right_at_the_threshold_is_toxic(spark, model):
+    table = documents(spark, [(1, prose(1))])
+    score = score_toxicity(table, model).first().score
+    for threshold, is_toxic in [(score, True), (np.nextafter(score, 1), False)]:
+        assert score_toxicity(table, model, threshold).first().predicted == is_toxic
+        assert drop_toxic(table, model, threshold).isEmpty() == is_toxic
