@@ -8,9 +8,10 @@ a vector; all others count as zero, which keeps the model small and stops it fro
 
 from __future__ import annotations
 
+import math
 import string
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Iterator
+from itertools import cycle, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -30,8 +31,9 @@ THRESHOLD = 0.7
 DIMENSIONS = 16
 # The likelihood-ratio statistic that chance exceeds once in a hundred n-grams.
 MIN_EVIDENCE = 6.63
-# Bags with more entries than this stay on the executors, which then sum every gradient. The model is the same.
-MAX_GATHERED_ENTRIES = 5_000_000
+# A step of training sees bags with about this many entries in all, and this many minibatches are held at a time.
+MINIBATCH_ENTRIES = 1_000_000
+HELD_MINIBATCHES = 12
 # Insults are a few percent of a text, so the mean is taken in percent to keep the vectors near unit size.
 _GAIN = 100.0
 PENALTY = 2e-5
@@ -40,8 +42,6 @@ _TRAINING_SLICE_BYTES = 1 << 19
 _COPY_SHINGLE_WORDS = 5
 _COPY_HASHES = 32
 
-Slopes = Callable[[np.ndarray], np.ndarray]
-
 
 class ToxicityModel(NamedTuple):
     """The ``vectors`` of the n-gram ``buckets``, and the softmax's ``output`` weights and ``bias`` per class."""
@@ -75,7 +75,7 @@ class Bags(NamedTuple):
         """From rows of ``toxic``, ``weight``, ``slots`` and ``shares``."""
         columns = (rows[name].combine_chunks() for name in ("toxic", "weight", "slots", "shares"))
         labels, weights, slots, shares = columns
-        entries = slots.flatten().to_numpy().astype(np.intp), shares.flatten().to_numpy()
+        entries = slots.flatten().to_numpy(), shares.flatten().to_numpy()
         return cls(labels.to_numpy(), weights.to_numpy(), offsets_of(slots.value_lengths().to_numpy()), *entries)
 
     def slopes(self, margins: np.ndarray) -> np.ndarray:
@@ -113,9 +113,9 @@ def fit_toxicity(
 
     schema = "lot long, toxic int, weight double, slots array<int>, shares array<float>"
     described = materialize(sample.mapInArrow(describe, schema))
-    if (described.select(F.sum(F.size("slots"))).first()[0] or 0) > MAX_GATHERED_ENTRIES:
-        return train(buckets, evidence, partial(_summed_slopes, described), steps)
-    return train(buckets, evidence, Bags.of(described.toArrow().sort_by("lot")).slopes, steps)
+    count = math.ceil((described.select(F.sum(F.size("slots"))).first()[0] or 1) / MINIBATCH_ENTRIES)
+    steps = max(steps, count)
+    return train(buckets, evidence, _minibatches(described, count, steps), steps)
 
 
 def toxicity(text: Column | str, model: ToxicityModel) -> Column:
@@ -165,23 +165,23 @@ def telling_buckets(presence: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray
     return buckets[chosen], evidence[chosen]
 
 
-def train(buckets: np.ndarray, evidence: np.ndarray, slopes: Slopes, steps: int) -> ToxicityModel:
-    """Minimise the cross-entropy whose ``slopes`` are given.
+def train(buckets: np.ndarray, evidence: np.ndarray, minibatches: Iterator[Bags], steps: int) -> ToxicityModel:
+    """Minimise the cross-entropy, with one step for each of the ``minibatches``.
 
     The weaker a bucket's evidence, the harder its vector is pulled to zero, so it cannot explain away wrong labels.
     """
     restraint = PENALTY * (evidence.max(initial=0) / evidence[:, None]) ** 2
     output = np.random.default_rng(0).normal(0, DIMENSIONS**-0.5, (DIMENSIONS, 2))
     model = ToxicityModel(buckets, np.zeros((len(buckets), DIMENSIONS)), output, np.zeros(2))
-    minimize(model[1:], partial(gradients, model, slopes, restraint), steps, rate=0.1)
+    minimize(model[1:], lambda: gradients(model, next(minibatches), restraint), steps, rate=0.1)
     return model
 
 
-def gradients(model: ToxicityModel, slopes: Slopes, restraint: np.ndarray) -> list[np.ndarray]:
+def gradients(model: ToxicityModel, minibatch: Bags, restraint: np.ndarray) -> list[np.ndarray]:
     """Of the penalised cross-entropy, by vectors, output weights and bias. What one class gains, the other loses."""
     sides = np.array([-1.0, 1.0])
     direction = model.output @ sides
-    by_bucket, by_bias = np.split(slopes(np.append(model.vectors @ direction, model.bias @ sides)), [-1])
+    by_bucket, by_bias = np.split(minibatch.slopes(np.append(model.vectors @ direction, model.bias @ sides)), [-1])
     return [
         np.outer(by_bucket, direction) + restraint * model.vectors,
         np.outer(by_bucket @ model.vectors, sides) + PENALTY * model.output,
@@ -228,13 +228,16 @@ def _presence(sample: DataFrame) -> np.ndarray:
     return np.column_stack([column.to_numpy() for column in totals.toArrow().columns])
 
 
-def _summed_slopes(described: DataFrame, margins: np.ndarray) -> np.ndarray:
-    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum((Bags.of(pa.table(batch)).slopes(margins) for batch in batches), np.zeros_like(margins))
-        yield pa.record_batch({"slot": np.arange(len(total)), "slope": total})
+def _minibatches(described: DataFrame, count: int, steps: int) -> Iterator[Bags]:
+    """Deal the bags into ``count`` minibatches. Each is fetched once, and takes turns with the others that are held."""
+
+    def fetch(number: int) -> Bags:
+        own = described.where(F.pmod("lot", F.lit(count)) == number).withColumn("weight", F.col("weight") * count)
+        return Bags.of(own.toArrow().sort_by("lot"))
 
-    totals = described.mapInArrow(of_task, "slot long, slope double").groupBy("slot").sum("slope")
-    return totals.toArrow().sort_by("slot")[1].to_numpy()
+    for held in np.array_split(range(count), math.ceil(count / HELD_MINIBATCHES)):
+        turns = steps * (held[-1] + 1) // count - steps * held[0] // count
+        yield from islice(cycle(map(fetch, held.tolist())), turns)
 
 
 def _subwords(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

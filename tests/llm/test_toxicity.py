@@ -122,7 +122,7 @@ def test_gradients_match_finite_differences():
         surprise = np.logaddexp.reduce(logits, axis=1) - logits[np.arange(6), marks]
         return weights @ surprise + ((restraint * vectors**2).sum() + toxicity.PENALTY * (output**2).sum()) / 2
 
-    for at, gradient in enumerate(toxicity.gradients(ToxicityModel(np.arange(5), *parameters), bags.slopes, restraint)):
+    for at, gradient in enumerate(toxicity.gradients(ToxicityModel(np.arange(5), *parameters), bags, restraint)):
         for step in 1e-6 * np.eye(gradient.size).reshape(-1, *gradient.shape):
             up, down = (loss(*parameters[:at], parameters[at] + way * step, *parameters[at + 1 :]) for way in (1, -1))
             assert (up - down) / 2e-6 == pytest.approx(gradient[step > 0].item(), abs=1e-7)
@@ -137,11 +137,17 @@ def test_a_common_footer_costs_no_weight_and_near_copies_share_one(spark):
     assert dict(weighed.sum("weight").collect()) == {0: pytest.approx(1000, abs=5), 1: pytest.approx(1, abs=0.1)}
 
 
-def test_gradients_summed_on_executors_give_the_same_model(training, monkeypatch):
-    gathered = fit_toxicity(*training, steps=4)
-    monkeypatch.setattr(toxicity, "MAX_GATHERED_ENTRIES", 0)
-    for one, other in zip(fit_toxicity(*training, steps=4), gathered):
-        np.testing.assert_allclose(one, other, atol=1e-4)
+def test_small_minibatches_use_every_text_and_keep_the_vocabulary(spark, training, model, monkeypatch):
+    fetched, bags_of = [], Bags.of
+    monkeypatch.setattr(Bags, "of", lambda rows: fetched.append(len(rows)) or bags_of(rows))
+    monkeypatch.setattr(toxicity, "MINIBATCH_ENTRIES", 1000)
+    monkeypatch.setattr(toxicity, "HELD_MINIBATCHES", 2)
+    in_parts = fit_toxicity(*training)
+    assert len(fetched) > 2
+    assert sum(fetched) == 301
+    np.testing.assert_array_equal(in_parts.buckets, model.buckets)
+    unseen = documents(spark, [(seed, insulting(seed, INSULTS) if seed % 2 else prose(seed)) for seed in range(60)])
+    assert_rows(score_toxicity(unseen, in_parts).drop("score"), [(seed, seed % 2) for seed in range(60)])
 
 
 def test_a_score_right_at_the_threshold_is_toxic(spark, model):
