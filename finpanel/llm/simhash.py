@@ -32,6 +32,7 @@ from finpanel.workers import to_matrix
 
 HASH_SEED = 42
 STEPS = 32
+MAX_BROADCAST_LOSERS = 500_000
 MAX_DISTANCE = 4
 ROWS_PER_BATCH = 30_000
 # The chance that two unrelated fingerprints take the same step between two neighbouring pivots.
@@ -78,12 +79,20 @@ def near_duplicates(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 3, max_distance: int = 2, cell_rows: int = 1024
 ) -> DataFrame:
-    """Keep exactly one row of each group of near duplicates: the one with the smallest id, nulls last."""
+    """Keep exactly one row of each group of near duplicates: the one with the smallest id, nulls last.
+
+    If few rows go, and none of those that stay is repeated, the texts are filtered where they lie.
+    """
     grouped = _grouped(documents, shingle_words, max_distance, cell_rows)
-    keepers = grouped.where("document = component_id.document").select("document")
+    fates = grouped.groupBy("document", F.expr("document = component_id.document AS stays")).count()
+    affected = materialize(fates.where("NOT stays OR count > 1").drop("count"))
+    dropped, repeated = affected.selectExpr("count_if(NOT stays)", "count_if(stays)").first()
     rows = documents.select(identity().alias("document"), F.struct(*map(quoted, documents.columns)).alias("row"))
-    copy = F.row_number().over(Window.partitionBy("document").orderBy("document"))
-    return rows.withColumn("copy", copy).where("copy = 1").join(keepers, "document", "left_semi").select("row.*")
+    if repeated:
+        copy = F.row_number().over(Window.partitionBy("document").orderBy("document"))
+        rows = rows.withColumn("copy", copy).where("copy = 1")
+    losers = broadcast_if_small(affected.where("NOT stays").select("document"), dropped, MAX_BROADCAST_LOSERS)
+    return rows.join(losers, "document", "left_anti").select("row.*")
 
 
 def near_links(nodes: DataFrame, max_distance: int, cell_rows: int) -> DataFrame:

@@ -14,6 +14,7 @@ from finpanel.llm.simhash import drop_near_duplicates, near_duplicates, near_lin
 from finpanel.session import small_frame
 from tests.helpers import assert_rows, settings
 from tests.llm.corpus import documents, odd_rows, prose, smallest_reachable
+from tests.test_plans import NO_BROADCASTS, plan_of
 
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -29,7 +30,7 @@ def plain_fingerprint(text: str | None) -> int:
 def corpus():
     words = prose(99, 700).split()
     near_copies = [" ".join([*words[:at], "changed", *words[at + 1 :]]) for at in range(0, 700, 10)]
-    rows = [*odd_rows(), *enumerate([*near_copies, *[prose(3)] * 50, prose(4).upper()], 1000)]
+    rows = [*odd_rows(long_words=200_000), *enumerate([*near_copies, *[prose(3)] * 50, prose(4).upper()], 1000)]
     prints = [plain_fingerprint(text) for _, text in rows]
     links = [(a, b) for a, b in combinations(range(len(rows)), 2) if (prints[a] ^ prints[b]).bit_count() <= 2]
     assert any(prints[a] != prints[b] for a, b in links)
@@ -53,6 +54,16 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark, corpus):
     assert_rows(kept.select("doc_id", "text"), {row for row, component in zip(rows, components) if row[0] == component})
 
 
+@pytest.mark.parametrize(("broadcast_losers", "shuffles"), [(100, False), (1, True)])
+def test_texts_stay_in_place_if_few_rows_go(spark, monkeypatch, broadcast_losers, shuffles):
+    monkeypatch.setattr("finpanel.llm.simhash.MAX_BROADCAST_LOSERS", broadcast_losers)
+    rows = [(1, prose(1)), (None, prose(2)), (3, prose(1)), (3, prose(1)), (None, prose(1))]
+    with settings(spark, NO_BROADCASTS):
+        kept = drop_near_duplicates(documents(spark, rows))
+        assert ("hashpartitioning" in plan_of(kept)) == shuffles
+    assert_rows(kept.select("doc_id", "text"), rows[:2])
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicates(documents(spark, [])).collect() == []
 
