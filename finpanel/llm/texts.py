@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -9,7 +11,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 << 20
@@ -135,6 +137,7 @@ def text_slices(
         for texts in Texts.of(batch["text"]).slices(limit):
             yield batch.slice(done, len(texts)), texts
             done += len(texts)
+    _release_memory()
 
 
 def over_texts(compute: Callable[[Texts], pa.Array], text: Column | str, result_type: str) -> Column:
@@ -143,6 +146,7 @@ def over_texts(compute: Callable[[Texts], pa.Array], text: Column | str, result_
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(compute, Texts.of(batch).slices())
+        _release_memory()
 
     return F.arrow_udf(apply, result_type)(utf8(text))
 
@@ -161,3 +165,10 @@ def once_per_worker(spark: SparkSession, build: Callable[..., Any], *data) -> Ca
         return slot["built"]
 
     return built
+
+
+def _release_memory() -> None:
+    """Give back what a task has freed. Spark keeps idle Python workers, and each would hold on to its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
