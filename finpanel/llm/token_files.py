@@ -131,9 +131,9 @@ def _ordered_ids(
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches, TOKEN_SLICE_BYTES):
             ids, offsets = encoder()(texts)
-            # An id that ends several ranges is a hot one, and its rows are dealt out among them.
+            # An id that ends several ranges is a hot one, and its rows are dealt out among just those.
             first, last = (np.searchsorted(shipped_cuts.value, _sortable(part), side) for side in ("left", "right"))
-            file = first + part["lot"].to_numpy() % (last - first + 1)
+            file = first + part["lot"].to_numpy() % np.maximum(last - first, 1)
             packed = binary_array(ids.astype(id_type), offsets).cast(pa.binary())
             yield pa.record_batch({"file": file.astype(np.int32), "doc_id": part["doc_id"], "ids": packed})
 
