@@ -12,16 +12,19 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from finpanel.functions.parsing import parsed_once
 from finpanel.functions.sql import quoted
 from finpanel.operators.sets import stack
 from finpanel.session import run_together, small_frame
-from finpanel.sources.listings import first_lines, in_files
+from finpanel.sources.listings import FileSet, first_lines, in_files
 from finpanel.sources.tables import nan_to_null
 from finpanel.storage import claim, materialize, read_first_line
 
+MAX_LAYOUTS = 256
+MAX_NAMED_FILES = 1000
+
 # RFC 4180 quoting, with white space and microseconds kept.
 _DIALECT = {
     "header": True,
@@ -54,11 +57,11 @@ def write_csv(
 
 
 class Layout(NamedTuple):
-    """A header, whether cells may hold line breaks, and a filter for the ``files`` that are laid out so."""
+    """A header, whether cells may hold line breaks, and the ``files`` that are laid out so."""
 
     header: tuple[str, ...]
     multiline: bool
-    files: Column
+    files: FileSet
 
 
 @dataclass(frozen=True)
@@ -76,28 +79,38 @@ class CsvFiles:
     headers_seen: bool = True
 
     @classmethod
-    def inspected(cls, spark: SparkSession, paths: str | list[str], sep: str = ",") -> CsvFiles:
-        """Find every file's header and line breaks in one pass over their plain lines.
+    def inspected(
+        cls, spark: SparkSession, paths: str | list[str], sep: str = ",", max_named: int = MAX_NAMED_FILES
+    ) -> CsvFiles:
+        """Find every file's header and line breaks in one pass over their plain lines. Empty files have no layout.
 
-        Only files that differ from the commonest layout are ever named. Empty ones have no layout.
+        Up to ``max_named`` files that differ from the commonest layout are picked by name. If there are more, all
+        paths stay in a table that is joined to the rows.
         """
-        filled = spark.read.text(paths).where(F.col("value").rlike(r"[^\x00-\x20]"))
-        files = materialize(first_lines(filled, _ends_inside_quotes(F.col("value"), sep)))
-        kinds = files.groupBy("first_line", "marked").count().collect()
-        if not kinds:
-            return cls(spark, paths, sep, [])
-        line, multiline, _ = max(kinds, key=lambda kind: kind[::-1])
-        unusual = files.where((F.col("first_line") != line) | (F.col("marked") != multiline))
-        others = unusual.groupBy("first_line", "marked").agg(F.collect_list("path")).collect() if kinds[1:] else []
-        usual = Layout(_names(line, sep), multiline, ~in_files([path for *_, own in others for path in own]))
-        rest = (Layout(_names(line, sep), multiline, in_files(own)) for line, multiline, own in sorted(others))
-        return cls(spark, paths, sep, [usual, *rest])
+        files = materialize(first_lines(_filled_lines(spark, paths), _ends_inside_quotes(F.col("value"), sep)))
+        kinds = files.groupBy("first_line", "marked").count().limit(MAX_LAYOUTS + 1).collect()
+        if len(kinds) > MAX_LAYOUTS:
+            raise ValueError(f"The files begin in more than {MAX_LAYOUTS} different ways; do they have headers?")
+        kinds.sort(key=lambda kind: kind[::-1], reverse=True)
+        tests = [(F.col("first_line") == line) & (F.col("marked") == multiline) for line, multiline, _ in kinds]
+
+        if len(kinds) <= 1:
+            sets = [FileSet(F.lit(True))]
+        elif sum(count for *_, count in kinds[1:]) <= max_named:
+            unusual = files.where(~tests[0]).select("first_line", "marked", "path").collect()
+            named = (in_files([file.path for file in unusual if file[:2] == kind[:2]]) for kind in kinds[1:])
+            sets = map(FileSet, [~in_files([file.path for file in unusual]), *named])
+        else:
+            tables = [partial(FileSet.of_table, files.where(test), count) for test, (*_, count) in zip(tests, kinds)]
+            sets = run_together(spark, tables)
+        layouts = [Layout(_names(line, sep), multiline, own) for (line, multiline, _), own in zip(kinds, sets)]
+        return cls(spark, paths, sep, layouts)
 
     @classmethod
     def declared(cls, spark: SparkSession, paths: str | list[str], sep: str = ",", *, multiline: bool) -> CsvFiles:
         """Files that are known to share one layout, which spares the pass. Reading fails on another header."""
         first = spark.read.text(paths).where("trim(value) != ''").head(1)
-        layouts = [Layout(_names(line, sep), multiline, F.lit(True)) for (line,) in first]
+        layouts = [Layout(_names(line, sep), multiline, FileSet(F.lit(True))) for (line,) in first]
         return cls(spark, paths, sep, layouts, headers_seen=False)
 
     @property
@@ -112,31 +125,55 @@ class CsvFiles:
         optional: Sequence[str] = (),
         synonyms: Mapping[str, str] | None = None,
         path_column: str | None = None,
+        malformed_column: str | None = None,
     ) -> DataFrame:
         """The declared columns, found in each file by their name or by their heading among the ``synonyms``.
 
-        Other columns, such as a leading row index, are discarded. A declared column that a file lacks is an error,
-        unless it is ``optional``. A ``path_column`` tells each row's file.
+        Other columns, such as a leading row index, are discarded. An unreadable value is an error, and so is a
+        declared column that a file lacks, unless it is ``optional``. A ``path_column`` tells each row's file.
+
+        With a ``malformed_column``, neither is an error. That column then holds the text of each line that has an
+        unreadable value or the wrong number of cells, and of every line of a file that lacks a column.
         """
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        path = [f"_metadata.file_path AS {path_column}"] if path_column else []
+        extras = {own: name for own, name in {"path": path_column, "malformed": malformed_column}.items() if name}
 
         def scan(layout: Layout) -> DataFrame:
             headings = {name: name for name in declared.names}
             headings |= {name: heading for name, heading in (synonyms or {}).items() if heading in layout.header}
-            _require_columns(layout.header, {headings[name] for name in declared.names if name not in optional})
-            fields, cells = _text_fields(layout.header), []
-            for field in (field for field in declared if headings[field.name] in layout.header):
-                source = fields[layout.header.index(headings[field.name])]
-                source.dataType = field.dataType
-                cells.append(f"{quoted(source.name)} AS {quoted(field.name)}")
-            reader = self.spark.read.schema(fields).options(**_DIALECT, enforceSchema=self.headers_seen)
-            rows = reader.csv(self.paths, sep=self.sep, multiLine=layout.multiline, mode="FAILFAST").where(layout.files)
-            return rows.selectExpr(*cells, *path)
-
-        columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in declared)
-        nothing = small_frame(self.spark, [], f"{columns}, {path_column} string" if path_column else columns)
-        return nan_to_null(stack([nothing, *map(scan, self.layouts)]))
+            required = {headings[name] for name in declared.names if name not in optional}
+            present = [field for field in declared if headings[field.name] in layout.header]
+            places = [(field, layout.header.index(headings[field.name])) for field in present]
+            if malformed_column and not required <= set(layout.header):
+                rows = _filled_lines(self.spark, self.paths).where(layout.files.admitted)
+                rows = rows.selectExpr("struct() AS cells", "_metadata.file_path AS path", "value AS malformed")
+            else:
+                _require_columns(layout.header, required)
+                rows = self._parsed(layout, places, lenient=bool(malformed_column) or layout.files.members is not None)
+            if layout.files.members is not None:
+                rows = _of_members(rows, layout.files.members, strict=not malformed_column)
+            return rows.selectExpr("cells.*", *(f"{own} AS {quoted(name)}" for own, name in extras.items()))
+
+        columns = [f"{quoted(field.name)} {field.dataType.simpleString()}" for field in declared]
+        columns += [f"{quoted(name)} string" for name in extras.values()]
+        return nan_to_null(stack([small_frame(self.spark, [], ", ".join(columns)), *map(scan, self.layouts)]))
+
+    def _parsed(self, layout: Layout, places: Sequence[tuple[StructField, int]], *, lenient: bool) -> DataFrame:
+        """Per row of the admitted files its ``cells`` and ``path`` and, if ``lenient``, its text if ``malformed``."""
+        fields, cells = _text_fields(layout.header), []
+        for field, place in places:
+            fields[place].dataType = field.dataType
+            cells.append(f"{quoted(fields[place].name)} AS {quoted(field.name)}")
+        columns, options = [f"struct({', '.join(cells)}) AS cells", "_metadata.file_path AS path"], {"mode": "FAILFAST"}
+        if lenient:
+            damaged = f"line#{len(fields)}"
+            fields.add(damaged, StringType())
+            options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": damaged, "columnPruning": False}
+            # Spark checks only the cells that a query uses. Behind a generator, all declared ones count as used.
+            columns = [f"inline(array(struct({', '.join(columns)}, {quoted(damaged)} AS malformed)))"]
+        reader = self.spark.read.schema(fields).options(**_DIALECT, **options, enforceSchema=self.headers_seen)
+        rows = reader.csv(self.paths, sep=self.sep, multiLine=layout.multiline)
+        return rows.where(layout.files.admitted).selectExpr(*columns)
 
 
 def read_csv(
@@ -200,6 +237,18 @@ def read_tab_lines(spark: SparkSession, paths: list[str], header: Sequence[str],
     return nan_to_null(rows)
 
 
+def _filled_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    return spark.read.text(paths).where(F.col("value").rlike(r"[^\x00-\x20]"))
+
+
+def _of_members(rows: DataFrame, members: DataFrame, *, strict: bool) -> DataFrame:
+    """Drop the rows of files that were admitted by mistake. If ``strict``, a member's malformed line is an error."""
+    own = rows.join(members, "path")
+    fault = F.raise_error(F.format_string("Malformed line in %s: %s", "path", "malformed"))
+    # As a filter the check would be moved ahead of the join, and as a plain column it would be pruned.
+    return own.select("*", parsed_once(F.when(F.isnotnull("malformed"), fault).otherwise(True))) if strict else own
+
+
 def _names(header: str, sep: str) -> tuple[str, ...]:
     return tuple(next(csv.reader([header], delimiter=sep)))
 

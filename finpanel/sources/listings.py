@@ -6,16 +6,57 @@ A ``path`` is the URI that Spark's column ``_metadata.file_path`` gives the rows
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+from typing import NamedTuple
 from urllib.parse import unquote
 
+import numpy as np
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from finpanel.operators.joins import broadcast_if_small
 from finpanel.session import small_frame
 from finpanel.storage import literal_path
 
 STAMP_SCHEMA = "path string, size bigint, modified timestamp"
+MAX_FILTER_BYTES = 1 << 20
+
+_FILTER_BYTES_PER_FILE = 4
+_FILTER_HASHES = 3
+
+
+class FileSet(NamedTuple):
+    """Some of the files of a scan. Spark applies ``admitted`` to its listing, and opens no file that fails it.
+
+    If there is a table of ``members``, a few other files are admitted too, and a join on ``path`` must drop their rows.
+    """
+
+    admitted: Column
+    members: DataFrame | None = None
+
+    @classmethod
+    def of_table(cls, files: DataFrame, count: int) -> FileSet:
+        """The ``count`` distinct paths of a stored table. Only a Bloom filter of bounded size is gathered."""
+        size = min(max(count, 1) * _FILTER_BYTES_PER_FILE, MAX_FILTER_BYTES)
+        slots = files.select(F.explode(F.array(_slots("path", size))).alias("slot"))
+        filled = slots.groupBy(F.shiftright("slot", 3)).agg(F.expr("bit_or(shiftleft(1, slot % 8))")).toArrow()
+        bits = np.zeros(size, np.uint8)
+        bits[filled[0].to_numpy()] = filled[1].to_numpy()
+        bloom = F.lit(bytearray(bits))
+
+        def is_set(slot: Column) -> Column:
+            byte = F.conv(F.hex(F.substring(bloom, F.shiftright(slot, 3) + 1, 1)), 16, 10).cast("int")
+            return F.getbit(byte, slot % 8) == 1
+
+        admitted = reduce(and_, map(is_set, _slots("_metadata.file_path", size)))
+        return cls(admitted, broadcast_if_small(files.select("path"), count))
+
+
+def _slots(path: str, size: int) -> list[Column]:
+    """The bits that stand for a path in a Bloom filter of ``size`` bytes."""
+    return [F.pmod(F.xxhash64(F.lit(seed), path), F.lit(8 * size)).cast("int") for seed in range(_FILTER_HASHES)]
 
 
 def file_stamps(spark: SparkSession, pattern: str) -> DataFrame:

@@ -11,7 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from finpanel.operators.prices import monthly_file_statistics
+from finpanel.sources import delimited, listings
 from finpanel.sources.delimited import CsvFiles, read_csv
+from finpanel.sources.listings import FileSet, file_stamps
 from finpanel.sources.price_files import PriceFiles
 from tests.helpers import assert_rows, data_folder, jobs_started, settings, specified
 from tests.test_market import downloads
@@ -55,6 +57,57 @@ def test_the_number_of_jobs_does_not_follow_the_number_of_files(spark, tmp_path)
     assert jobs_for(3) == jobs_for(200) < 10
 
 
+def mixed_folder(folder, files: int) -> list[tuple]:
+    """Made-up files of three layouts, none of which can be parsed as another; returns their rows."""
+    rows = [(number, "two\nlines" if number % 3 == 2 else f"note {number}") for number in range(files)]
+    for number, note in rows:
+        layouts = [(["id", "note"], [number, note]), (["note", "id"], [note, number])]
+        header, cells = [*layouts, (["", "note", "id"], ["x", note, number])][number % 3]
+        (folder / f"file {number}%.csv").write_text(csv_text(header, [cells], lineterminator="\n"))
+    return rows
+
+
+@pytest.mark.parametrize("filter_bytes", [listings.MAX_FILTER_BYTES, 1])
+def test_many_unusual_files_are_never_named_and_a_full_filter_stays_exact(spark, tmp_path, monkeypatch, filter_bytes):
+    monkeypatch.setattr(listings, "MAX_FILTER_BYTES", filter_bytes)
+    monkeypatch.delattr(delimited, "in_files")
+    rows = mixed_folder(tmp_path, 30)
+    read = CsvFiles.inspected(spark, str(tmp_path), max_named=19).read(SCHEMA)
+    assert_rows(read, rows)
+    assert read.count() == len(rows)
+
+    (tmp_path / "damaged.csv").write_text("id,note\nseven,made up\n")
+    with pytest.raises(Exception, match="Malformed line in .*damaged.csv: seven,made up"):
+        CsvFiles.inspected(spark, str(tmp_path), max_named=19).read(SCHEMA).collect()
+
+
+def test_a_table_of_files_prunes_the_listing(spark, tmp_path):
+    mixed_folder(tmp_path, 100)
+    wanted = FileSet.of_table(file_stamps(spark, str(tmp_path)).where(F.col("path").contains("7%25")), 10)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        tasks = spark.read.text(str(tmp_path)).where(wanted.admitted).rdd.getNumPartitions()
+    assert 10 <= tasks <= 13
+
+
+@pytest.mark.parametrize("max_named", [0, 10])
+def test_malformed_lines_are_reported_whichever_columns_are_used(spark, tmp_path, max_named):
+    # Made-up damage: a bad number, a cut line, a surplus cell, and an error page in place of a table.
+    (tmp_path / "a.csv").write_text("id,unused,note\n1,,fine\nten,,bad\n2,\n3,,a,b\n\n,,\n")
+    (tmp_path / "b.csv").write_text("<html>\nTry later\n")
+    (tmp_path / "c.csv").write_text('note,id\n"two\nlines",4\n')
+    rows = CsvFiles.inspected(spark, str(tmp_path), max_named=max_named).read(SCHEMA, malformed_column="line")
+    assert_rows(rows.where("line IS NULL").drop("line"), [(1, "fine"), (None, None), (4, "two\nlines")])
+    assert_rows(rows.select("line").dropna(), zip(["ten,,bad", "2,", "3,,a,b", "<html>", "Try later"]))
+
+
+def test_files_without_headers_are_refused_before_each_gets_a_scan(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(delimited, "MAX_LAYOUTS", 4)
+    for number in range(5):
+        (tmp_path / f"{number}.csv").write_text(f"{number},note\n")
+    with pytest.raises(ValueError, match="do they have headers"):
+        read_csv(spark, str(tmp_path), SCHEMA)
+
+
 def test_headers_of_other_tools(spark, tmp_path):
     # Made-up exports: with a byte order mark, quoted or repeated headings, leading blank lines, and no content.
     files = {
