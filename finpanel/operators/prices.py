@@ -18,11 +18,17 @@ BAR_PRECEDENCE = ("batch", "close", "volume")
 MONTHLY_MEASURES = ("avg_close", "volume_total", "volume_avg", "volatility")
 
 
-def dated_deliveries(deliveries: DataFrame) -> DataFrame:
-    """The delivered bars from the start of the period on, by upper-case ticker and UTC day."""
+def dated_deliveries(deliveries: DataFrame, notes: Sequence[str] = ()) -> DataFrame:
+    """The delivered bars from the start of the period on, by upper-case ticker and UTC day.
+
+    The columns ``notes`` are passed through, and a row that has one stays whatever its date.
+    """
     day = parsed_once(utc_date(F.col("bar_time"))).alias("trade_date")
-    dated = deliveries.select(F.upper("ticker").alias("ticker"), day, "close", "volume", "batch")
-    return dated.where(F.col("trade_date") >= Period.of(deliveries.sparkSession).first_day)
+    dated = deliveries.select(F.upper("ticker").alias("ticker"), day, "close", "volume", "batch", *notes)
+    stays = F.col("trade_date") >= Period.of(deliveries.sparkSession).first_day
+    for note in notes:
+        stays |= F.isnotnull(note)
+    return dated.where(stays)
 
 
 def daily_bars(deliveries: DataFrame, tickers: DataFrame) -> DataFrame:

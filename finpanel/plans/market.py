@@ -30,35 +30,55 @@ def _cap_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def price_batch_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, csv_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    csv_dir: str | None = None,
+    skip_malformed: bool = False,
 ) -> DataFrame:
     """Merge cumulative download batches into one bar per listed ticker and day.
 
     Adds the new and the corrected bars to ``prices``, reading only the files that have changed since the last run.
-    With ``csv_dir``, the batches are the CSV files there, headed like the table ``price_bars``.
+    With ``csv_dir``, the batches are the CSV files there, headed like the table ``price_bars``. A malformed line
+    in them stops the job, unless ``skip_malformed`` has it reported in ``rejected_lines``.
     """
-    store = PriceStore(spark, f"{run_dir(spark, output_dir)}/prices")
-    deliveries = Deliveries.of_csv(spark, csv_dir) if csv_dir else Deliveries.of_table(spark, data_dir)
+    out = run_dir(spark, output_dir)
+    store = PriceStore(spark, f"{out}/prices")
+    if csv_dir:
+        deliveries = Deliveries.of_csv(spark, csv_dir, skip_malformed=skip_malformed)
+    else:
+        deliveries = Deliveries.of_table(spark, data_dir)
     store.refresh(deliveries, inputs.tickers(spark, data_dir))
+    if skip_malformed:
+        write_csv(store.rejected_lines(), f"{out}/rejected_lines")
     return store.bars.read()
 
 
 @job
 def update_prices(
-    spark: SparkSession, download_dir: str, output_dir: str | None = None, *, ticker_file: str | None = None
+    spark: SparkSession,
+    download_dir: str,
+    output_dir: str | None = None,
+    *,
+    ticker_file: str | None = None,
+    skip_malformed: bool = False,
 ) -> DataFrame:
     """Bring the price table up to date with a downloader's numbered files, and report each ticker's bars.
 
     Reads ``*_batch_N.csv`` and the ``ticker_file``, by default ``tickers.csv`` beside them. Extends ``prices``
     and keeps a copy of all of it in the subfolders of ``complete_prices``. Only new and grown files are parsed, and
     only their tickers' buckets are read and rewritten. ``bars_before`` counts a ticker's bars before this run.
+    A malformed line stops the job, unless ``skip_malformed`` has it reported in ``rejected_lines``.
     """
     out = run_dir(spark, output_dir)
     store = PriceStore(spark, f"{out}/prices")
     tickers = materialize(read_ticker_list(spark, ticker_file or f"{download_dir}/tickers.csv"))
     earlier = materialize(store.coverage.read())
-    store.refresh(Deliveries.of_downloader(spark, download_dir), tickers)
+    store.refresh(Deliveries.of_downloader(spark, download_dir, skip_malformed=skip_malformed), tickers)
     store.publish(f"{out}/complete_prices")
+    if skip_malformed:
+        write_csv(store.rejected_lines(), f"{out}/rejected_lines")
     return holdings(tickers, earlier, store.coverage.read())
 
 

@@ -7,6 +7,7 @@ Layout under the root::
     tickers/           the ticker list of the last run
     files/             the manifest: path, size and modification time of every file that has been read
     coverage/          what each ticker's bars cover
+    rejects/           the malformed lines that were set aside, under the stamp of their file
 
 The cost of a run follows what has changed. Only files whose stamp is not in the manifest are parsed, and only the
 buckets of their tickers are read. Merging a bar twice changes nothing, and the manifest is written after the bars,
@@ -54,7 +55,11 @@ _COVERAGE = {
 
 
 class Deliveries(NamedTuple):
-    """The ``stamps`` of some files, and how to ``read`` any of their paths into the layout of ``price_bars``."""
+    """The ``stamps`` of some files, and how to ``read`` any of their paths into the layout of ``price_bars``.
+
+    A malformed line of a text file stops the run. With ``skip_malformed`` it is read as a row with a ``reject``, its
+    path and text, so that one damaged or half-written download does not hold up all others.
+    """
 
     stamps: DataFrame
     read: Callable[[list[str]], DataFrame]
@@ -66,22 +71,22 @@ class Deliveries(NamedTuple):
         return cls(file_stamps(spark, f"{data_dir}/price_bars.parquet"), lambda paths: bars.where(in_files(paths)))
 
     @classmethod
-    def of_csv(cls, spark: SparkSession, folder: str) -> Deliveries:
+    def of_csv(cls, spark: SparkSession, folder: str, *, skip_malformed: bool = False) -> Deliveries:
         """CSV files that are headed like that table."""
-        stamps = _stamps_in(spark, folder, "")
-        return cls(stamps, lambda paths: read_csv(spark, readable(paths), TABLE_SCHEMAS["price_bars"]))
+        read = partial(_read_lines, spark, schema=TABLE_SCHEMAS["price_bars"], skip_malformed=skip_malformed)
+        return cls(_stamps_in(spark, folder, ""), read)
 
     @classmethod
-    def of_downloader(cls, spark: SparkSession, folder: str) -> Deliveries:
+    def of_downloader(cls, spark: SparkSession, folder: str, *, skip_malformed: bool = False) -> Deliveries:
         """A downloader's files ``*_batch_N.csv``. Only the name holds the batch; a file may be a folder of parts."""
 
         def read(paths: list[str]) -> DataFrame:
             # A volume is written like 1200.0 if its column has gaps.
             headed = "Ticker string, Date string, Close double, Volume decimal(38, 0)"
-            rows = read_csv(spark, readable(paths), headed, path_column="path")
+            rows = _read_lines(spark, paths, headed, skip_malformed=skip_malformed)
+            bars = rows.toDF("ticker", "bar_time", "close", "volume", *rows.columns[4:])
             batch = F.regexp_extract("path", _BATCH_NUMBER, 1).cast("int")
-            bars = rows.select("Ticker", "Date", "Close", F.col("Volume").cast("bigint"), batch)
-            return bars.toDF("ticker", "bar_time", "close", "volume", "batch")
+            return bars.withColumns({"volume": F.col("volume").cast("bigint"), "batch": batch})
 
         return cls(_stamps_in(spark, folder, "/*_batch_*.csv").where(F.col("path").rlike(_BATCH_NUMBER)), read)
 
@@ -108,6 +113,10 @@ class PriceStore:
         """What each ticker's bars covered at the last ``publish``."""
         return KeyedTable(self.spark, f"{self.root}/coverage", ", ".join(["ticker string", *_COVERAGE]), ["ticker"])
 
+    @property
+    def _rejects(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.root}/rejects", f"{STAMP_SCHEMA}, line string", ["path", "line"])
+
     @property
     def _unlisted(self) -> KeyedTable:
         return price_table(self.spark, f"{self.root}/unlisted")
@@ -126,10 +135,15 @@ class PriceStore:
         for number in range(passes):
             files = pending.where(F.pmod(F.xxhash64("path"), F.lit(passes)) == number)
             if paths := [row.path for row in files.collect()]:
-                self._merge(deliveries.read(paths), listed)
+                self._merge(deliveries.read(paths), listed, files)
                 self.manifest.upsert(files)
         return count
 
+    def rejected_lines(self) -> DataFrame:
+        """The ``path`` and each distinct malformed ``line`` of the files as last read; a mended line drops out."""
+        current = self.manifest.read()
+        return self._rejects.read().join(current, current.columns, "left_semi").select("path", "line")
+
     def publish(self, path: str) -> None:
         """Bring the ``coverage`` and a CSV copy of all bars at ``path`` up to date, one folder per changed bucket."""
         bars, coverage = self.bars, self.coverage
@@ -157,13 +171,23 @@ class PriceStore:
             known.upsert(states.where(changing).drop("was_listed"))
         return broadcast_if_small(states.where("listed").drop("was_listed"), listed)
 
-    def _merge(self, deliveries: DataFrame, listed: DataFrame) -> None:
-        winners = best_per_key(dated_deliveries(deliveries), BAR_KEY, BAR_PRECEDENCE)
-        arrived = materialize(winners.where("ticker IS NOT NULL").join(listed, "ticker", "left"))
-        shares = {"listed": self.bars, "listed IS NULL": self._unlisted}
-        merges = [partial(_merge_bars, table, arrived.where(own).drop("listed")) for own, table in shares.items()]
+    def _merge(self, deliveries: DataFrame, listed: DataFrame, files: DataFrame) -> None:
+        """Rejects pass through the same aggregate as the bars, so the files are parsed once."""
+        notes = ["reject"] if "reject" in deliveries.columns else []
+        winners = best_per_key(dated_deliveries(deliveries, notes), [*BAR_KEY, *notes], BAR_PRECEDENCE)
+        arrived = materialize(winners.join(listed, "ticker", "left"))
+        if notes:
+            self._set_aside(arrived.where("reject IS NOT NULL").select("reject.*"), files)
+            arrived = arrived.where("reject IS NULL").drop("reject")
+        bars, shares = arrived.where("ticker IS NOT NULL"), {"listed": self.bars, "listed IS NULL": self._unlisted}
+        merges = [partial(_merge_bars, table, bars.where(own).drop("listed")) for own, table in shares.items()]
         run_together(self.spark, merges)
 
+    def _set_aside(self, rejects: DataFrame, files: DataFrame) -> None:
+        if count := rejects.count():
+            logger.warning("%s sets %d malformed lines aside", self.root, count)
+            self._rejects.upsert(files.join(rejects, "path"))
+
 
 def price_table(spark: SparkSession, path: str) -> KeyedTable:
     """The bars at ``path``. The batch decides between deliveries, not the order of loading."""
@@ -187,6 +211,13 @@ def holdings(tickers: DataFrame, earlier: DataFrame, coverage: DataFrame) -> Dat
     return counted.join(coverage, "ticker", "left").fillna(0, ["bars_before", "bars"])
 
 
+def _read_lines(spark: SparkSession, paths: list[str], schema: str, *, skip_malformed: bool) -> DataFrame:
+    """The declared columns of some CSV files with their ``path`` and, if malformed lines are skipped, a ``reject``."""
+    line = "line" if skip_malformed else None
+    rows = read_csv(spark, readable(paths), schema, path_column="path", malformed_column=line)
+    return rows.withColumn("reject", F.when(F.isnotnull(line), F.struct("path", line))).drop(line) if line else rows
+
+
 def _stamps_in(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """A folder may still be empty, but one that does not exist is a mistake."""
     if not exists(spark, folder):

@@ -35,9 +35,9 @@ def deliver(folder: Path, batch: int, bars: list[tuple], name: str = "prices") -
     return path
 
 
-def update(spark, folder: Path, tickers: str) -> dict:
+def update(spark, folder: Path, tickers: str, **options) -> dict:
     (folder / "tickers.csv").write_text("\n".join(["TICKER", *tickers]))
-    report = market.update_prices(spark, str(folder), folder / "out").collect()
+    report = market.update_prices(spark, str(folder), folder / "out", **options).collect()
     return {row.ticker: (row.bars_before, row.bars, row.avg_close) for row in report}
 
 
@@ -101,6 +101,28 @@ def test_a_backlog_is_worked_off_in_passes_that_survive_stops(spark, tmp_path, m
     assert_rows(stored(spark, tmp_path), [(*key, close) for key, close in best.items()])
 
 
+def test_damaged_downloads_are_set_aside_until_they_are_mended(spark, tmp_path):
+    def rejected() -> list[tuple]:
+        return sorted((Path(row["path"]).name, row["line"]) for row in csv_records(tmp_path / "out/rejected_lines"))
+
+    # Made-up damage: an unreadable correction, a line that is still being written, and an error page.
+    deliver(tmp_path, 1, [("A", 2, 10), ("B", 2, 5)])
+    unreadable, cut = "2020-01-02 00:00:00-05:00,n/a,1,A", "2020-01-0"
+    growing = deliver(tmp_path, 2, [("A", 2, "n/a"), ("A", 3, 20)])
+    growing.write_text(growing.read_text() + cut)
+    (tmp_path / "prices_batch_3.csv").write_text("Too many requests\n")
+    lasting = [("prices_batch_2.csv", unreadable), ("prices_batch_3.csv", "Too many requests")]
+
+    with pytest.raises(ValueError, match="lack the columns"):
+        update(spark, tmp_path, "AB")
+    assert update(spark, tmp_path, "AB", skip_malformed=True) == {"A": (0, 2, 15), "B": (0, 1, 5)}
+    assert rejected() == [("prices_batch_2.csv", cut), *lasting]
+
+    growing.write_text(growing.read_text() + "6 00:00:00-05:00,7,1,B\n")
+    assert update(spark, tmp_path, "AB", skip_malformed=True) == {"A": (2, 2, 15), "B": (1, 2, 6)}
+    assert rejected() == lasting
+
+
 def test_only_new_files_of_the_parquet_table_are_read(spark, tiny_dir, tmp_path):
     data = Path(linked_folder(tmp_path / "data", tiny_dir, without=["price_bars"]))
     bars = pq.read_table(f"{tiny_dir}/price_bars.parquet")
