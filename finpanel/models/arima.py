@@ -9,7 +9,8 @@ blocks that each replay enough earlier values to recover the state to the last b
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,15 @@ _REPLAYED_ROWS = 768
 _BLOCK_ROWS = 2048
 
 
-def _time_steps(levels: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+class ArimaMethod(NamedTuple):
+    """How coefficients are fitted, the changes that they then predict, and how many values recover the state."""
+
+    fit: Callable[[DataFrame, Sequence[str], str], DataFrame]
+    expected_changes: Callable[[pa.Array, pa.Array, pa.Array], pa.Array]
+    replayed_rows: int
+
+
+def time_steps(levels: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Walk all blocks in lockstep: those not yet ended, their flat index, and their difference."""
     values, lengths = levels.flatten().to_numpy(), levels.value_lengths().to_numpy()
     starts = np.cumsum(lengths) - lengths
@@ -45,7 +54,7 @@ def _error_terms(levels: pa.Array, own: pa.Array) -> pa.Array:
     """
     counted = own.flatten().to_numpy(zero_copy_only=False)
     state, sums = np.zeros((len(levels), len(THETAS))), np.zeros((len(levels), len(THETAS), 3))
-    for blocks, places, changes in _time_steps(levels):
+    for blocks, places, changes in time_steps(levels):
         before = state[blocks]
         state[blocks] = now = changes[:, None] - THETAS * before
         sums[blocks] += counted[places, None, None] * np.dstack([now * now, now * before, before * before])
@@ -55,17 +64,19 @@ def _error_terms(levels: pa.Array, own: pa.Array) -> pa.Array:
 def _expected_changes(levels: pa.Array, phi: pa.Array, theta: pa.Array) -> pa.Array:
     """For every value of every block, the difference that the model expects after it."""
     phi, theta, expected = phi.to_numpy(), theta.to_numpy(), np.zeros(len(levels.flatten()))
-    for blocks, places, changes in _time_steps(levels):
+    for blocks, places, changes in time_steps(levels):
         expected[places] = phi[blocks] * changes + theta[blocks] * (changes - expected[places - 1])
     offsets = levels.offsets.to_numpy()
     return pa.ListArray.from_arrays(offsets - offsets[0], expected)
 
 
-def _blocks(series: DataFrame, keys: Sequence[str], value: str, carry: Sequence[str] = ()) -> DataFrame:
+def series_blocks(
+    series: DataFrame, keys: Sequence[str], value: str, replayed_rows: int, carry: Sequence[str] = ()
+) -> DataFrame:
     """Per block, its ordered ``points``, with ``own`` false for replayed ones."""
     fields = ", ".join(["position", *carry, f"{value} AS level", "NOT _borrowed AS own"])
     points = f"sort_array(collect_list(struct({fields}))) AS points"
-    rows = in_blocks(series, "position", _BLOCK_ROWS, before=_REPLAYED_ROWS)
+    rows = in_blocks(series, "position", max(_BLOCK_ROWS, 2 * replayed_rows), before=replayed_rows)
     return rows.groupBy(*keys, "_block").agg(F.expr(points)).drop("_block")
 
 
@@ -76,7 +87,7 @@ def fit_arima(series: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     phi = f"greatest(least(coalesce(try_divide(mixed, before), 0D), {MAX_PHI}D), -{MAX_PHI}D)"
     squared_error = "now - 2 * phi * mixed + phi * phi * before"
     return (
-        _blocks(series, keys, value)
+        series_blocks(series, keys, value, _REPLAYED_ROWS)
         .select(*keys, terms.alias("terms"))
         .select("*", F.posexplode(F.lit(THETAS)).alias("i", "theta"))
         .groupBy(*keys, "theta")
@@ -88,18 +99,26 @@ def fit_arima(series: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     )
 
 
+CONDITIONAL = ArimaMethod(fit_arima, _expected_changes, _REPLAYED_ROWS)
+
+
 def one_step_predictions(
-    series: DataFrame, models: DataFrame, keys: Sequence[str], value: str, carry: Sequence[str] = ()
+    series: DataFrame,
+    models: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    carry: Sequence[str] = (),
+    method: ArimaMethod = CONDITIONAL,
 ) -> DataFrame:
     """For every row: its ``level``, its ``predicted`` level and the ``next_change`` expected after it.
 
     A series' first row has no prediction. The columns in ``carry`` are passed through.
     """
-    expected = F.arrow_udf(_expected_changes, "array<double>")("points.level", "phi", "theta")
+    expected = F.arrow_udf(method.expected_changes, "array<double>")("points.level", "phi", "theta")
     steps = """transform(points, (point, i) -> struct(
         point, get(points, i - 1).level + get(expected, i - 1) AS predicted, expected[i] AS next_change))"""
     return (
-        join_summary(_blocks(series, keys, value, carry), models, keys)
+        join_summary(series_blocks(series, keys, value, method.replayed_rows, carry), models, keys)
         .withColumn("expected", expected)
         .selectExpr(*keys, "phi", "theta", f"inline({steps})")
         .where("point.own")
@@ -121,12 +140,14 @@ def summarize_fit(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def forecast_ahead(training: DataFrame, future: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def forecast_ahead(
+    training: DataFrame, future: DataFrame, keys: Sequence[str], value: str, method: ArimaMethod = CONDITIONAL
+) -> DataFrame:
     """Fit to ``training`` and add ``phi``, ``theta`` and ``predicted`` to the ``future`` rows.
 
     The forecast never sees a future value: later residuals are taken as zero.
     """
-    predictions = one_step_predictions(training, fit_arima(training, keys, value), keys, value)
+    predictions = one_step_predictions(training, method.fit(training, keys, value), keys, value, method=method)
     last = F.expr("max(struct(position, level, next_change, phi, theta)) AS last")
     ends = predictions.groupBy(*keys).agg(last)
     decay = "(1 - pow(last.phi, position - last.position)) / (1 - last.phi)"

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finpanel.models import arima
+from finpanel.models.arima_exact import EXACT
 from finpanel.models.regression import fit_least_squares, predict_least_squares
 from finpanel.operators.financials import market_means
 from finpanel.operators.metrics import regression_errors
@@ -16,10 +17,12 @@ from finpanel.operators.sets import stack
 from finpanel.operators.splits import EXPANDING_FOLDS, fold_boundaries, with_expanding_folds
 from finpanel.plans import inputs
 from finpanel.plans.registry import job
+from finpanel.scenarios import require_one_of
 from finpanel.storage import materialize, run_dir, write_table
 
 PREDICTORS = ("revenues", "gross_profit", "profit_loss")
 TARGET = "net_income"
+ARIMA_METHODS = {"conditional": arima.CONDITIONAL, "exact": EXACT}
 _SERIES_ORDER = ("date", *PREDICTORS, TARGET)
 
 
@@ -64,21 +67,31 @@ def company_regression_predictions(spark: SparkSession, data_dir: str) -> DataFr
 
 
 @job
-def company_arima(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def company_arima(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, method: str = "conditional"
+) -> DataFrame:
     """Fit ARIMA(1,1,1) to every company's net income and forecast the next quarter.
 
-    Writes the one-step predictions to ``arima_predictions``.
+    Writes the one-step predictions to ``arima_predictions``. The ``method`` is ``conditional`` least squares, or the
+    ``exact`` likelihood, which takes three passes and suits short series better.
     """
+    require_one_of("method", method, ARIMA_METHODS)
     series = _company_series(spark, data_dir).where(F.col("series_rows") > EXPANDING_FOLDS)
-    models = arima.fit_arima(series, ["cik"], TARGET)
-    predictions = arima.one_step_predictions(series, models, ["cik"], TARGET, carry=["date"])
-    stored = write_table(predictions, f"{run_dir(spark, output_dir)}/arima_predictions")
-    return arima.summarize_fit(stored, ["cik"])
+    models = ARIMA_METHODS[method].fit(series, ["cik"], TARGET)
+    if method == "exact":
+        models = materialize(models)
+    predictions = arima.one_step_predictions(series, models, ["cik"], TARGET, ["date"], ARIMA_METHODS[method])
+    fits = arima.summarize_fit(write_table(predictions, f"{run_dir(spark, output_dir)}/arima_predictions"), ["cik"])
+    if method == "exact":
+        # Its variance and likelihood weigh the early errors, so they come from the fit.
+        return fits.select("cik", "series_rows", "forecast").join(models, "cik").select(fits.columns)
+    return fits
 
 
 @job
-def market_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare regression with ARIMA on market-wide net income, fold by fold."""
+def market_forecast_backtest(spark: SparkSession, data_dir: str, *, method: str = "conditional") -> DataFrame:
+    """Compare regression with ARIMA on market-wide net income, fold by fold; ``method`` is as for ``company_arima``."""
+    require_one_of("method", method, ARIMA_METHODS)
     # The market has one row per report date, so its series is short.
     means = cross_section_means(spark, data_dir).dropna()
     series = number_rows(means, [], ["date"], "position", size="series_rows", skewed=False)
@@ -86,7 +99,7 @@ def market_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     training, test = folded.where("NOT is_test"), folded.where("is_test")
     forecasts = {
         "regression": _regression_forecasts(folded, ["fold"]),
-        "arima": arima.forecast_ahead(training, test, ["fold"], TARGET),
+        "arima": arima.forecast_ahead(training, test, ["fold"], TARGET, ARIMA_METHODS[method]),
     }
     labelled = stack(rows.withColumn("model", F.lit(name)) for name, rows in forecasts.items())
     keys = ["model", "fold", "train_rows", "test_rows", "phi", "theta"]
