@@ -187,7 +187,7 @@ def embedding_whitening(spark: SparkSession, data_dir: str, *, components: int =
     embeddings = load(spark, data_dir, "embeddings")
     model = fit_whitening(embeddings, components)
     shares = F.lit((model.variances / model.total_variance).tolist()).cast("array<double>")
-    coordinates = whiten(embeddings, model).selectExpr("vec_id", "deviation", "posexplode(whitened) AS (place, value)")
+    coordinates = whiten(embeddings, model).selectExpr("*", "posexplode(whitened) AS (place, value)")
     return coordinates.select(
         "vec_id",
         (F.col("place") + 1).alias("component"),
@@ -196,6 +196,7 @@ def embedding_whitening(spark: SparkSession, data_dir: str, *, components: int =
         F.col("value").alias("whitened"),
         F.get(shares, "place").alias("explained"),
         F.lit(model.identity_error).alias("identity_error"),
+        "wide_deviation",
     )
 
 

@@ -51,13 +51,18 @@ class Whitening(NamedTuple):
         """The points' coordinates along the components, in standard deviations."""
         return self.centred(points) @ (self.components.T / np.sqrt(self.variances))
 
-    def deviations(self, points: np.ndarray) -> pa.Array:
-        """Exactly, the squared length of ``count * point - sums``; null where that is too large for a long."""
+    def deviations(self, points: np.ndarray) -> np.ndarray:
+        """The squared length of ``count * point - sums``, as Python integers of any size.
+
+        The count is factored out of the sums over dimensions, so these stay in machine integers for any usual table.
+        """
         whole, remainder = self._mean()
-        exact = np.square(self.count * (points - whole) - remainder).sum(axis=1)
-        # Up to 2^64, a sum that has wrapped around is negative. An estimate tells the larger ones.
-        estimate = np.square(self.count * self.centred(points)).sum(axis=1)
-        return pa.array(exact, mask=(exact < 0) | (estimate > 1.5 * 2.0**63))
+        offsets, constant = points - whole, sum(part * part for part in remainder.tolist())
+        reach = int(np.abs(offsets).max(initial=0))
+        if reach * max(reach, self.count) * len(whole) >= 2**63:
+            offsets, remainder = offsets.astype(object), remainder.astype(object)
+        squares, mixed = ((offsets * factor).sum(axis=1).astype(object) for factor in (offsets, remainder))
+        return self.count**2 * squares - 2 * self.count * mixed + constant
 
     def _mean(self) -> np.ndarray:
         return np.array([divmod(total, self.count) for total in self.sums], np.int64).reshape(-1, 2).T
@@ -90,16 +95,21 @@ def whiten(embeddings: DataFrame, model: Whitening) -> DataFrame:
     """``vec_id``, the ``whitened`` vector and the ``deviation`` of every row that a fit would use, copies included.
 
     The deviation is the exact squared distance from the mean, times the square of ``model.count``; it ranks
-    outliers free of rounding, and is null if it exceeds a long. Vectors are padded or cut to the model's width.
-    Nothing is shuffled.
+    outliers free of rounding. It is null if it exceeds a long, as it does from some twelve million unit vectors on;
+    ``wide_deviation`` holds it up to 38 digits. Vectors are padded or cut to the model's width. Nothing is shuffled.
     """
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for points in _matrices(batches, len(model.sums)):
-            columns = {"whitened": to_vectors(model.whitened(points)), "deviation": model.deviations(points)}
+            exact = model.deviations(points)
+            columns = {
+                "whitened": to_vectors(model.whitened(points)),
+                "deviation": pa.array(np.where(exact < 2**63, exact, None), pa.int64()),
+                "wide_deviation": pa.array(np.where(exact < 10**38, exact, None), pa.decimal128(38, 0)),
+            }
             yield pa.record_batch(columns).to_struct_array()
 
-    result = F.arrow_udf(apply, "whitened array<double>, deviation long")("point")
+    result = F.arrow_udf(apply, "whitened array<double>, deviation long, wide_deviation decimal(38, 0)")("point")
     return _on_grid(embeddings, model.steps).select("vec_id", result.alias("result")).select("vec_id", "result.*")
 
 

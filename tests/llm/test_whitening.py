@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -45,6 +46,7 @@ def plain_whitening(rows: list[tuple], components: int = 4) -> list[tuple]:
     return [
         (vec_id, number, n, sum(d * d for d in offsets[point]))
         + (float(offsets[point] @ vector / n / math.sqrt(value)), float(value / values.sum()), 0.0)
+        + (Decimal(sum(d * d for d in offsets[point])),)
         for (vec_id, _), point in zip(usable, points)
         for number, (value, vector) in enumerate(leading, 1)
     ]
@@ -107,10 +109,22 @@ def test_equal_variances_still_whiten(spark):
     assert model.identity_error < 1e-12
 
 
-def test_deviations_are_exact_up_to_the_largest_long():
+def test_deviations_are_exact_up_to_the_largest_long_and_then_as_decimals(spark):
     root = math.isqrt(2**63 - 1)
-    points = np.array([[root, 1], [root + 1, 0], [root, root], [2**32, 0], [2**61, 5]])
-    assert Whitening(256, 1, [0, 0]).deviations(points).to_pylist() == [root**2 + 1, None, None, None, None]
+    points = [[root, 1], [root + 1, 0], [root, root], [2**32, 0], [2**61, 5]]
+    vectors = table(spark, enumerate(np.array(points, float).tolist()))
+    rows = sorted(whiten(vectors, Whitening(1, 1, [0, 0], np.empty((0, 2)))).collect())
+    assert [row.deviation for row in rows] == [root**2 + 1, None, None, None, None]
+    assert [row.wide_deviation for row in rows] == [x * x + y * y for x, y in points]
+    assert max(whiten(vectors, Whitening(1, 5, [0, 0], np.empty((0, 2)))).collect()).wide_deviation is None
+
+
+@pytest.mark.parametrize("count", [10**7, 10**11, 10**17])
+def test_deviations_stay_exact_for_any_number_of_vectors(count):
+    draw = np.random.default_rng(4)
+    points, sums = draw.integers(-256, 256, (20, 64)), draw.integers(-9 * count, 9 * count, 64).tolist()
+    expected = [sum((count * x - total) ** 2 for x, total in zip(point, sums)) for point in points.tolist()]
+    assert Whitening(256, count, sums).deviations(points).tolist() == expected
 
 
 @pytest.mark.parametrize("vectors", [[], [None], [[]], [[1.0, 2.0]] * 3])
