@@ -14,7 +14,8 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from finpanel.llm.fitting import bounded_sample
 from finpanel.llm.personal_patterns import BASE_KINDS, base_spans, is_plausible
@@ -50,11 +51,33 @@ def find_personal_data(documents: DataFrame, tagger: Tagger) -> DataFrame:
     lies within a base span or fails the check of its kind, such as a card's check digit. No span crosses a line
     break, and a null or empty text has none.
     """
+    return documents.select("doc_id", _spans(tagger).alias("spans"))
 
-    def find(texts: Texts) -> pa.Array:
-        return pa.array(find_spans(_decoded(texts), tagger), _SPANS_TYPE)
 
-    return documents.select("doc_id", over_texts(find, "text", _SPANS_SCHEMA).alias("spans"))
+def span_accuracy(labelled: DataFrame, tagger: Tagger) -> DataFrame:
+    """Per ``kind``, how well the spans found match those of all ``labelled`` rows, laid out as for ``fit_tagger``.
+
+    Counts the spans that are ``labelled``, ``found``, and ``matched`` in kind and both ends, and gives ``precision``
+    and ``recall``. ``exposed`` counts the labelled spans that lie within no found span of any kind, so that ``redact``
+    may leave some of them. A span counts once per row, one with a null field is ignored, and a share of nothing is null.
+    """
+
+    def distinct(spans: str) -> str:
+        whole = f"filter({spans}, s -> s.kind IS NOT NULL AND s.start IS NOT NULL AND s.end IS NOT NULL)"
+        plain = f"transform({whole}, s -> struct(s.kind AS kind, bigint(s.start) AS start, bigint(s.end) AS end))"
+        return f"coalesce(array_distinct({plain}), array())"
+
+    tagged = labelled.select("spans", _spans(tagger).alias("tagged"))
+    both = tagged.selectExpr(f"{distinct('spans')} AS wanted", f"{distinct('tagged')} AS seen")
+    spans = both.selectExpr("*", "explode(array_union(wanted, seen)) AS span").selectExpr(
+        "span.kind",
+        "array_contains(wanted, span) AS labelled",
+        "array_contains(seen, span) AS found",
+        "labelled AND found AS matched",
+        "labelled AND NOT exists(seen, s -> s.start <= span.start AND span.end <= s.end) AS exposed",
+    )
+    counts = spans.groupBy("kind").agg(*(F.count_if(name).alias(name) for name in spans.columns[1:]))
+    return counts.selectExpr("*", "try_divide(matched, found) AS precision", "try_divide(matched, labelled) AS recall")
 
 
 def redact(documents: DataFrame, tagger: Tagger, kinds: Sequence[str] | None = None) -> DataFrame:
@@ -96,6 +119,13 @@ def find_spans(texts: Sequence[str], tagger: Tagger) -> list[list[Found]]:
     return found
 
 
+def _spans(tagger: Tagger) -> Column:
+    def find(texts: Texts) -> pa.Array:
+        return pa.array(find_spans(_decoded(texts), tagger), _SPANS_TYPE)
+
+    return over_texts(find, "text", _SPANS_SCHEMA)
+
+
 def _place(span: Span | Found) -> tuple[int, int]:
     kind, start = span[:2]
     return start, BASE_KINDS.index(kind) if kind in BASE_KINDS else len(BASE_KINDS)

@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from finpanel.llm import queries
-from finpanel.llm.personal_data import find_personal_data, find_spans, fit_tagger, redact
+from finpanel.llm.personal_data import find_personal_data, find_spans, fit_tagger, redact, span_accuracy
 from finpanel.llm.personal_examples import LABELLED_SCHEMA, made_up_examples, starter_examples
 from finpanel.llm.tagger import Likelihood, Span, feature_names, laid_end_to_end, viterbi
 from finpanel.llm.word_shapes import tokenize
@@ -205,3 +205,14 @@ def test_the_job_reports_counts_and_digests(spark, odd_dir):
     for row in result:
         assert {":".join(map(str, span)) for span in plain_base(texts[row.doc_id])} <= set(row.spans.split(","))
     assert any("secret:" in row.spans for row in result)
+
+
+def test_accuracy_tells_exact_matches_from_covered_and_exposed_spans(spark):
+    text = "Ask Quilla at qv@example.org or 10.0.0.1"
+    exact = (text, [("name", 4, 10), ("email", 14, 28), ("email", 14, 28), (None, 0, 3), None])
+    rows = [exact, exact, (text, [("name", 14, 16), ("ip", 29, 40)]), (None, None), ("", [])]
+    patterns_only = fit_tagger(small_frame(spark, [], LABELLED_SCHEMA))
+    labelled = small_frame(spark, rows, LABELLED_SCHEMA).selectExpr("*", "1 AS tagged", "1 AS found", "1 AS kind")
+    expected = [("email", 2, 3, 2, 0, 2 / 3, 1.0), ("ip", 1, 3, 0, 1, 0.0, 0.0), ("name", 3, 0, 0, 2, None, 0.0)]
+    assert_rows(span_accuracy(labelled, patterns_only), expected)
+    assert span_accuracy(labelled.limit(0), patterns_only).collect() == []
