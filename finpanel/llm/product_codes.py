@@ -2,7 +2,8 @@
 
 The coarse quantiser has one codebook for each half of a vector, so k centroids give k * k lists
 (Babenko and Lempitsky, 2012) and lists stay short in very large tables. A stored vector is its list and
-one byte for every four coordinates of its residual.
+one byte for every four coordinates of its residual. Centroids are numbered so that near ones get near numbers, and the
+lists that a vector probes therefore fall into few runs of numbers.
 """
 
 from __future__ import annotations
@@ -40,9 +41,12 @@ class Index(NamedTuple):
         """For each point the lists to probe, nearest first. The first is where it is stored."""
         halves = [_squared_distances(part, centroids) for part, centroids in zip(np.hsplit(points, 2), self.coarse)]
         left, right = (np.argsort(half, axis=1)[:, : self.probes] for half in halves)
-        sums = np.take_along_axis(halves[0], left, 1)[:, :, None] + np.take_along_axis(halves[1], right, 1)[:, None]
-        row, column = np.divmod(np.argsort(sums.reshape(len(points), -1), axis=1)[:, : self.probes], right.shape[1])
-        return np.take_along_axis(left, row, 1) * self.coarse.shape[1] + np.take_along_axis(right, column, 1)
+        # The i-th and j-th nearest centroids make a list that i * j - 1 others are at least as near as.
+        ranks = np.arange(1, left.shape[1] + 1)
+        rows, columns = np.nonzero(np.outer(ranks, ranks) <= self.probes)
+        left, right = left[:, rows], right[:, columns]
+        sums = np.take_along_axis(halves[0], left, 1) + np.take_along_axis(halves[1], right, 1)
+        return np.take_along_axis(left * self.coarse.shape[1] + right, np.argsort(sums, axis=1)[:, : self.probes], 1)
 
     def cores(self, points: np.ndarray, threshold: float) -> np.ndarray:
         """For each double-precision point the crowd, from 1, that is within half the threshold's angle; else 0.
@@ -67,9 +71,11 @@ class Index(NamedTuple):
 
     def asymmetric_distances(self, queries: np.ndarray, in_list: int, codes: np.ndarray) -> np.ndarray:
         """Squared distances, stored x query, from coded vectors of one list to exact queries, by table lookup."""
-        distances = np.zeros((len(codes), len(queries)), np.float32)
-        for part, book, code in zip(self.residuals(queries, in_list), self.codebooks, codes.T):
-            distances += _squared_distances(book, part)[code]
+        residuals = self.residuals(queries, in_list)
+        lengths = np.take_along_axis(np.einsum("sck,sck->sc", self.codebooks, self.codebooks), codes.T, 1).sum(axis=0)
+        distances = lengths[:, None] + np.einsum("sqk,sqk->q", residuals, residuals)
+        for part, book, code in zip(-2 * residuals, self.codebooks, codes.T):
+            distances += (book @ part.T)[code]
         return distances
 
 
@@ -80,7 +86,7 @@ def fit_index(sample: np.ndarray, lists: int, threshold: float, recall: float, s
     is_copy = _follows_a_near_copy(sample, threshold)
     spread = sample[~is_copy]
     size = max(1, min(math.ceil(math.sqrt(lists)), len(spread) // 8))
-    coarse = np.stack([_k_means(half, size, random) for half in np.hsplit(spread, 2)])
+    coarse = np.stack([_neighbours_together(_k_means(half, size, random)) for half in np.hsplit(spread, 2)])
     index = Index(coarse, np.empty(0), 1, _crowd_centres(sample[is_copy], threshold))
     some = spread[:_CODEBOOK_ROWS]
     residuals = index.residuals(some, index.nearest_lists(some)[:, 0])
@@ -95,6 +101,14 @@ def fit_index(sample: np.ndarray, lists: int, threshold: float, recall: float, s
     return index
 
 
+def _neighbours_together(points: np.ndarray) -> np.ndarray:
+    """Order the points by halving them, again and again, across the direction of their widest spread."""
+    if len(points) <= 2:
+        return points
+    along = np.linalg.svd(points - points.mean(axis=0), full_matrices=False).U[:, 0]
+    return np.concatenate([_neighbours_together(half) for half in np.array_split(points[np.argsort(along)], 2)])
+
+
 def _share_found(index: Index, first: np.ndarray, second: np.ndarray) -> float:
     """A pair is found if either of the two probes the list of the other."""
     found = 0

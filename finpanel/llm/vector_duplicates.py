@@ -2,8 +2,10 @@
 
 Equal vectors collapse to one weighted node. Every node is stored in one inverted list and visits its
 nearest few as a query. Within a list, table-lookup distances rule out most pairs; they allow for each
-code's own error, so they lose none. The exact cosine decides the rest. Long lists are cut into tiles of
-bounded size, and a tile reports only link counts and a spanning forest, never its pairs.
+code's own error, so they lose none. The exact cosine decides the rest.
+
+Neighbouring lists form a region, and a vector travels to a region once, however many of its lists it probes. Crowded
+regions are cut into tiles of bounded size and work. A tile reports link counts and a spanning forest, never its pairs.
 
 A large crowd of near copies would still cost its square. Its core, the nodes so near its centre that they
 must all link, is therefore only counted, and is kept in its own part of each list for outsiders to search.
@@ -13,10 +15,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +35,12 @@ _USABLE = """
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
 _FINDS = "node long, links long, root long"
 _ROWS_PER_STEP = 512
-_PAIRS_PER_STEP = 8192
+_VALUES_PER_STEP = 1 << 19
+# A tile has at most about this many coordinates on either side, and compares about this many pairs.
+_TILE_VALUES = 1 << 22
+_TILE_PAIRS = 1 << 27
+# A region stores this share of a tile's rows, which leaves room for the queries from other regions.
+_REGION_SHARE = 0.25
 # Distances in the index are single precision.
 _ROUNDING = 2e-3
 
@@ -44,7 +51,7 @@ def near_duplicate_vectors(
     recall: float = 0.999,
     sample_rows: int = 16_384,
     list_rows: int = 128,
-    tile_rows: int = 2048,
+    tile_rows: int = 65_536,
 ) -> DataFrame:
     """Link vectors of one ``label`` whose cosine is at least ``threshold``, and group what the links connect.
 
@@ -56,6 +63,8 @@ def near_duplicate_vectors(
     The index is fitted to at most ``sample_rows`` vectors and then holds all. It aims at ``list_rows`` per list
     of the largest label, which needs a sample of eight times the square root of the number of lists. It probes
     enough lists to find the share ``recall`` of pairs right at the threshold; closer pairs are missed less often.
+    A task holds about ``tile_rows`` stored vectors and as many queries at most, fewer if they are wide; that choice
+    does not change the result.
     """
     if not 0 < threshold < 1:
         raise ValueError("threshold must lie between 0 and 1")
@@ -71,7 +80,7 @@ def near_duplicate_vectors(
     results = rows.where("vector IS NULL").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
     if index := _fitted_index(nodes, threshold, recall, sample_rows, list_rows):
         indexed = _indexed(nodes, index, threshold)
-        searched = materialize(_search(_tiles(indexed, tile_rows), index, threshold))
+        searched = materialize(_search(_tiles(indexed, list_rows, tile_rows), index, threshold))
         finds = searched.union(materialize(_within_cores(indexed)))
         degrees = finds.groupBy("node").agg(F.sum("links").alias("links"))
         forest = finds.where("root IS NOT NULL").select("node", "root")
@@ -133,34 +142,74 @@ def _within_cores(indexed: DataFrame) -> DataFrame:
     return join_summary(members, cores, key).selectExpr("node", "size - copies AS links", "nullif(root, node) AS root")
 
 
-def _visits(indexed: DataFrame) -> DataFrame:
-    """One row per node, probed list and ``part`` of it: a core that the list holds, or 0 for all its other nodes."""
-    key = ["label", "width", "list"]
-    in_cores = indexed.where("core > 0").withColumn("list", F.col("lists")[0])
-    parted = materialize(in_cores.groupBy(*key).agg(F.array_append(F.collect_set("core"), 0).alias("parts")))
+def _visits(indexed: DataFrame, list_rows: int, tile_rows: int) -> DataFrame:
+    """One row per node, probed region and ``part`` of it: a core that the region holds, or 0 for all its other nodes.
+
+    ``asked`` are the lists that the node searches there, and ``is_stored`` says whether it is stored there itself.
+    """
+    key = ["label", "width", "region"]
+    placed = indexed.selectExpr(
+        "*",
+        "lists[0] AS home",
+        f"least({tile_rows}, ceil({_TILE_VALUES} / width)) AS capacity",
+        f"ceil({_REGION_SHARE}D * capacity / {list_rows}) AS span",
+    )
+    in_cores = placed.where("core > 0").selectExpr("*", "home DIV span AS region", "core AS part")
+    parts = in_cores.groupBy(*key, "part").agg(F.collect_set("home").alias("homes"))
+    parted = materialize(parts.groupBy(*key).agg(F.collect_list(F.struct("part", "homes")).alias("parts")))
+    entries = parted.selectExpr("coalesce(sum(size(flatten(parts.homes))), 0)").first()[0]
     return (
-        indexed.selectExpr("*", "lists[0] AS home", "explode(lists) AS list")
-        .join(broadcast_if_small(parted, parted.count()), key, "left")
-        .selectExpr("*", "explode(coalesce(parts, array(0))) AS part")
-        .selectExpr("*", "list = home AND part = core AS is_stored", "part = 0 OR part != core AS is_query")
+        placed.selectExpr("*", "explode(array_distinct(transform(lists, list -> list DIV span))) AS region")
+        .selectExpr("*", "filter(lists, list -> list DIV span = region) AS probed")
+        .join(broadcast_if_small(parted, entries), key, "left")
+        .selectExpr("*", "inline(concat(array(struct(0L AS part, probed AS homes)), coalesce(parts, array())))")
+        .selectExpr(
+            "*",
+            "region = home DIV span AND part = core AS is_stored",
+            "CASE part WHEN 0 THEN probed WHEN core THEN array() ELSE array_intersect(probed, homes) END AS asked",
+        )
+        .where("is_stored OR size(asked) > 0")
     )
 
 
-def _tiles(indexed: DataFrame, tile_rows: int) -> DataFrame:
-    """One row per visit and tile. Each block of a part's stored nodes meets each block of its queries."""
-    key, visits = ["label", "width", "list", "part"], _visits(indexed)
-    across, down = (F.ceil(F.count_if(role) / tile_rows) for role in ("is_stored", "is_query"))
-    grids = visits.groupBy(*key).agg(across.alias("across"), down.alias("down"))
-    grids = materialize(grids.where("across > 1 OR down > 1"))
-    sized = visits.join(broadcast_if_small(grids, grids.count()), key, "left").fillna(1, ["across", "down"])
-    common = [*key, "node", "copies", "embedding"]
-    stored = sized.where("is_stored AND down > 0").selectExpr(
-        *common, "lists", "codes", "error", "pmod(xxhash64(node), across) AS x", "explode(sequence(0, down - 1)) AS y"
+def _grids(visits: DataFrame, key: list[str]) -> DataFrame:
+    """For the parts that exceed one tile, the number of blocks of stored nodes, ``across``, and queries, ``down``."""
+    stored = visits.where("is_stored").selectExpr(*key, "capacity", "-1 AS place", "home AS list")
+    roles = stored.union(visits.selectExpr(*key, "capacity", "posexplode(asked)"))
+    counts = ("count_if(place < 0) AS stored", "count_if(place >= 0) AS queries", "count_if(place = 0) AS senders")
+    totals = (
+        "ceil(sum(stored) / capacity) AS across",
+        "ceil(sum(senders) / capacity) AS down",
+        "sum(double(stored) * queries) AS pairs",
     )
-    queries = sized.where("is_query AND across > 0").selectExpr(
-        *common, "home", "explode(sequence(0, across - 1)) AS x", "pmod(xxhash64(node), down) AS y"
+    lists = roles.groupBy(*key, "capacity", "list").agg(*map(F.expr, counts))
+    return (
+        lists.groupBy(*key, "capacity")
+        .agg(*map(F.expr, totals))
+        .selectExpr("*", f"ceil(sqrt(pairs / greatest(across * down, 1) / {_TILE_PAIRS})) AS cuts")
+        .where("across > 1 OR down > 1 OR cuts > 1")
+        .selectExpr(*key, "across * cuts AS across", "down * cuts AS down")
+    )
+
+
+def _tiles(indexed: DataFrame, list_rows: int, tile_rows: int) -> DataFrame:
+    """One row per visit and tile. A node is stored in a column of its part's grid, and is a query in a row of it."""
+    key, visits = ["label", "width", "region", "part"], _visits(indexed, list_rows, tile_rows)
+    grids = materialize(_grids(visits, key))
+    sized = visits.join(broadcast_if_small(grids, grids.count()), key, "left").fillna(1, ["across", "down"])
+    column = "if(is_stored, transform(sequence(0, down - 1), y -> struct(own_x AS x, y AS y)), array())"
+    row = "if(size(asked) > 0, transform(sequence(0, across - 1), x -> struct(x AS x, own_y AS y)), array())"
+    return (
+        sized.where("across > 0")
+        .selectExpr("*", "pmod(xxhash64(node), across) AS own_x", "pmod(xxhash64(node), down) AS own_y")
+        .selectExpr("*", f"inline(array_union({column}, {row}))")
+        .selectExpr(
+            *key,
+            *("x", "y", "node", "copies", "embedding", "home"),
+            "if(y = own_y, asked, array()) AS asked",
+            "if(is_stored AND x = own_x, struct(lists, codes, error), NULL) AS entry",
+        )
     )
-    return stored.unionByName(queries, allowMissingColumns=True)
 
 
 def _search(tiles: DataFrame, index: Callable[[], Index], threshold: float) -> DataFrame:
@@ -169,38 +218,75 @@ def _search(tiles: DataFrame, index: Callable[[], Index], threshold: float) -> D
     def search_tile(tile: pa.Table) -> pa.Table:
         nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
         links, forests = np.zeros(len(tile), np.int64), [np.empty((2, 0), np.int64)]
-        for stored, query in _close_pairs(tile, index(), threshold):
-            np.add.at(links, stored, copies[query])
-            np.add.at(links, query, copies[stored])
-            forests.append(np.stack(spanning_forest(nodes[stored], nodes[query])))
+        for stored, queries, linked in _linked_blocks(tile, index(), threshold):
+            links[stored] += linked @ copies[queries]
+            links[queries] += copies[stored] @ linked
+            forests.append(np.stack(_forest_of(nodes[stored], nodes[queries], linked)))
         node, root = spanning_forest(*np.concatenate(forests, axis=1))
         finds = [
             pa.table({"node": nodes[links > 0], "links": links[links > 0]}), pa.table({"node": node, "root": root})
         ]
         return pa.concat_tables(finds, promote_options="default")
 
-    return tiles.groupBy("label", "width", "list", "part", "x", "y").applyInArrow(search_tile, _FINDS)
+    return tiles.groupBy("label", "width", "region", "part", "x", "y").applyInArrow(search_tile, _FINDS)
 
 
-def _close_pairs(tile: pa.Table, index: Index, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row numbers of the stored nodes and queries that link. Of two that find each other, the smaller counts."""
-    is_stored = pc.is_valid(tile["codes"]).to_numpy()
-    stored_rows, query_rows = np.flatnonzero(is_stored), np.flatnonzero(~is_stored)
-    if not len(stored_rows):
+def _linked_blocks(tile: pa.Table, index: Index, threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """Row numbers of stored nodes and of queries, and which link. Of two that find each other, the smaller counts."""
+    entries, asked = tile["entry"].combine_chunks(), tile["asked"].combine_chunks()
+    stored_rows, entries = np.flatnonzero(entries.is_valid()), entries.drop_null()
+    if not len(entries):
         return
-    stored, vectors = tile.take(stored_rows), tile["embedding"].combine_chunks()
-    codes = np.frombuffer(b"".join(stored["codes"].to_numpy()), np.uint8).reshape(len(stored), -1)
-    reach = (math.sqrt(2 - 2 * threshold) + stored["error"].to_numpy()[:, None] + _ROUNDING) ** 2
-    points, exact = _unit(vectors, index.width, np.float32), _unit(vectors, len(vectors[0]), np.float64)
-    nodes, homes, probed = tile["node"].to_numpy(), tile["home"].fill_null(-1).to_numpy(), to_matrix(stored["lists"])
-
-    for first in range(0, len(query_rows), _ROWS_PER_STEP):
-        queries = query_rows[first : first + _ROWS_PER_STEP]
-        candidates = np.argwhere(index.asymmetric_distances(points[queries], tile["list"][0].as_py(), codes) <= reach)
-        for done in range(0, len(candidates), _PAIRS_PER_STEP):
-            entry, asker = candidates[done : done + _PAIRS_PER_STEP].T
-            one, other = stored_rows[entry], queries[asker]
-            own = (nodes[other] < nodes[one]) | (probed[entry] != homes[other, None]).all(axis=1)
-            one, other = one[own], other[own]
-            close = np.einsum("ij,ij->i", exact[one], exact[other]) >= threshold
-            yield one[close], other[close]
+    codes = np.frombuffer(b"".join(entries.field("codes").to_pylist()), np.uint8).reshape(len(entries), -1)
+    reach = (math.sqrt(2 - 2 * threshold) + entries.field("error").to_numpy()[:, None] + _ROUNDING) ** 2
+    vectors, probed = to_matrix(tile["embedding"]), to_matrix(entries.field("lists"))
+    nodes, homes = tile["node"].to_numpy(), tile["home"].to_numpy()
+    askers = owners(offsets_of(asked.value_lengths().to_numpy()))
+    residents, visitors = _blocks_by_value(homes[stored_rows]), _blocks_by_value(asked.flatten().to_numpy())
+
+    for number in residents.keys() & visitors.keys():
+        for own, visits in product(residents[number], visitors[number]):
+            stored, queries = stored_rows[own], askers[visits]
+            exact = _unit_rows(vectors[queries])
+            points = np.zeros((len(queries), index.width), np.float32)
+            points[:, : exact.shape[1]] = exact[:, : index.width]
+            near = index.asymmetric_distances(points, number, codes[own]) <= reach[own]
+            close = _reranked(_unit_rows(vectors[stored]), exact, near & (stored[:, None] != queries), threshold)
+            rows, columns = close.any(axis=1), close.any(axis=0)
+            if rows.any():
+                stored, queries = stored[rows], queries[columns]
+                origins, origin = np.unique(homes[queries], return_inverse=True)
+                mutual = (probed[own[rows], :, None] == origins).any(axis=1)[:, origin]
+                yield stored, queries, close[rows][:, columns] & (~mutual | (nodes[queries] < nodes[stored, None]))
+
+
+def _blocks_by_value(values: np.ndarray) -> dict[int, list[np.ndarray]]:
+    """The places of each value, in blocks of bounded size."""
+    order = np.argsort(values)
+    distinct, starts = np.unique(values[order], return_index=True)
+    groups = zip(distinct.tolist(), np.split(order, starts[1:]))
+    return {value: np.array_split(places, math.ceil(len(places) / _ROWS_PER_STEP)) for value, places in groups}
+
+
+def _unit_rows(vectors: np.ndarray) -> np.ndarray:
+    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True).astype(np.float64)
+    return scaled / np.sqrt(np.einsum("ij,ij->i", scaled, scaled))[:, None]
+
+
+def _reranked(stored: np.ndarray, queries: np.ndarray, candidates: np.ndarray, threshold: float) -> np.ndarray:
+    """The candidates whose exact cosine reaches the threshold. Where they are many, one product beats gathering."""
+    if np.count_nonzero(candidates) * stored.shape[1] > _VALUES_PER_STEP:
+        return candidates & (stored @ queries.T >= threshold)
+    close, (rows, columns) = np.zeros_like(candidates), np.nonzero(candidates)
+    close[rows, columns] = np.einsum("ij,ij->i", stored[rows], queries[columns]) >= threshold
+    return close
+
+
+def _forest_of(stored: np.ndarray, queries: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A spanning forest of a block. Stored nodes with the same first partner pool their links, so few are listed."""
+    rows = np.flatnonzero(linked.any(axis=1))
+    first = linked.argmax(axis=1)
+    rows = rows[np.argsort(first[rows])]
+    hubs, starts = np.unique(first[rows], return_index=True)
+    hub, partner = np.nonzero(np.logical_or.reduceat(linked[rows], starts))
+    return spanning_forest(np.append(stored[rows], queries[partner]), queries[np.append(first[rows], hubs[hub])])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from finpanel.llm import vector_duplicates
 from finpanel.llm.product_codes import fit_index
 from finpanel.llm.vector_duplicates import near_duplicate_vectors
 from finpanel.session import small_frame
@@ -51,6 +52,43 @@ def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark):
     assert_rows(found.groupBy("component_id", "n_links").count(), expected)
 
 
+def test_a_loose_crowd_is_cut_by_its_work_and_counted_exactly(spark, monkeypatch):
+    draw = np.random.default_rng(4)
+    lone = unit(draw.normal(size=(600, 32)))
+    points = np.vstack([lone, at_cosine(np.repeat(lone[:1], 2500, axis=0), 0.966, draw)])
+    linked = points @ points.T >= 0.93
+    monkeypatch.setattr(vector_duplicates, "_TILE_PAIRS", 1 << 21)
+    tiles = tiles_searched(monkeypatch)
+    found = near_duplicate_vectors(table(spark, ((n, point, 0) for n, point in enumerate(points))), list_rows=1000)
+    components = [*range(600), *[0] * 2500]
+    assert_rows(found.drop("kept"), zip(range(3100), (linked.sum(axis=1) - 1).tolist(), components))
+    # All 3,100 vectors meet, which is the work of 4.6 tiles and takes a grid of three by three.
+    assert tiles[0].select("x", "y").distinct().count() == 9
+
+
+def test_a_vector_travels_once_to_a_region_however_many_lists_it_probes(spark, monkeypatch):
+    tiles = tiles_searched(monkeypatch)
+    points = np.random.default_rng(5).normal(size=(2000, 32))
+    near_duplicate_vectors(table(spark, ((n, point, 0) for n, point in enumerate(points))), list_rows=32)
+    sent, probes = tiles[0].selectExpr("count(*)", "avg(size(asked))").first()
+    assert sent == len(points) and probes > 5
+
+
+def tiles_searched(monkeypatch) -> list:
+    seen, search = [], vector_duplicates._search
+    monkeypatch.setattr(vector_duplicates, "_search", lambda tiles, *rest: seen.append(tiles) or search(tiles, *rest))
+    return seen
+
+
+def test_the_probed_lists_are_the_nearest_of_all():
+    points = unit(np.random.default_rng(6).normal(size=(400, 16))).astype(np.float32)
+    index = fit_index(points, 144, 0.93, 0.9)._replace(probes=20)
+    centres = np.array([[*left, *right] for left in index.coarse[0] for right in index.coarse[1]])
+    distances = np.linalg.norm(points[:, None] - centres, axis=2)
+    probed = np.take_along_axis(distances, index.nearest_lists(points), 1)
+    np.testing.assert_allclose(probed, np.sort(distances)[:, :20], atol=1e-5)
+
+
 def test_recall_right_above_the_threshold_and_no_link_right_below(spark):
     draw = np.random.default_rng(1)
     lone = unit(draw.normal(size=(3000, 64)))
