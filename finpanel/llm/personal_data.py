@@ -59,7 +59,7 @@ def span_accuracy(labelled: DataFrame, tagger: Tagger) -> DataFrame:
 
     Counts the spans that are ``labelled``, ``found``, and ``matched`` in kind and both ends, and gives ``precision``
     and ``recall``. ``exposed`` counts the labelled spans that lie within no found span of any kind, so that ``redact``
-    may leave some of them. A span counts once per row, one with a null field is ignored, and a share of nothing is null.
+    may leave a part. A span counts once per row, one with a null field is ignored, and a share of nothing is null.
     """
 
     def distinct(spans: str) -> str:
