@@ -5,7 +5,7 @@ Layout under the root::
     load_3/bucket=5/   the bars of the listed tickers
     unlisted/          the bars of all other tickers, which wait there until they are listed
     tickers/           the ticker list of the last run
-    files/             the manifest: path, size and modification time of every file that has been read
+    files/             the manifest: path, size and modification time of every file read, and from which day on
     coverage/          what each ticker's bars cover
     rejects/           the malformed lines that were set aside, under the stamp of their file
 
@@ -31,6 +31,7 @@ from finpanel.operators.market_caps import listed_tickers
 from finpanel.operators.prices import BAR_KEY, BAR_PRECEDENCE, BAR_SCHEMA, daily_bars, dated_deliveries
 from finpanel.operators.selection import best_per_key
 from finpanel.operators.sets import stack
+from finpanel.period import Period
 from finpanel.schemas import TABLE_SCHEMAS
 from finpanel.session import run_together
 from finpanel.sources.delimited import read_csv, write_csv
@@ -105,8 +106,8 @@ class PriceStore:
 
     @property
     def manifest(self) -> KeyedTable:
-        """The stamp that each file had when it was last read."""
-        return KeyedTable(self.spark, f"{self.root}/files", STAMP_SCHEMA, ["path"])
+        """The stamp that each file had when it was last read, and the ``first_day`` whose bars were taken from it."""
+        return KeyedTable(self.spark, f"{self.root}/files", f"{STAMP_SCHEMA}, first_day date", ["path"])
 
     @property
     def coverage(self) -> KeyedTable:
@@ -126,8 +127,11 @@ class PriceStore:
 
         A newly listed ticker gets its earlier bars from the store, so files that have been read may be archived.
         A backlog is worked off in passes of about ``files_per_pass`` files, and a stop loses only the running pass.
+        If the period starts earlier than when a file was read, that file counts as changed.
         """
-        unseen = deliveries.stamps.join(self.manifest.read(), deliveries.stamps.columns, "left_anti")
+        first_day = F.lit(Period.of(self.spark).first_day)
+        covered = self.manifest.read().where(F.col("first_day") <= first_day)
+        unseen = deliveries.stamps.join(covered, deliveries.stamps.columns, "left_anti")
         pending, listed = run_together(self.spark, [partial(materialize, unseen), partial(self._adopt_list, tickers)])
         count = pending.count()
         logger.info("%s lacks %d new or changed files", self.root, count)
@@ -136,12 +140,12 @@ class PriceStore:
             files = pending.where(F.pmod(F.xxhash64("path"), F.lit(passes)) == number)
             if paths := [row.path for row in files.collect()]:
                 self._merge(deliveries.read(paths), listed, files)
-                self.manifest.upsert(files)
+                self.manifest.upsert(files.withColumn("first_day", first_day))
         return count
 
     def rejected_lines(self) -> DataFrame:
         """The ``path`` and each distinct malformed ``line`` of the files as last read; a mended line drops out."""
-        current = self.manifest.read()
+        current = self.manifest.read().drop("first_day")
         return self._rejects.read().join(current, current.columns, "left_semi").select("path", "line")
 
     def publish(self, path: str) -> None:

@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from finpanel.period import FIRST_DAY_SETTING
 from finpanel.plans import market
 from finpanel.session import small_frame
 from finpanel.sources.keyed_table import KeyedTable
@@ -84,6 +85,14 @@ def test_listed_and_relisted_tickers_get_their_old_bars_without_the_old_files(sp
     assert_rows(stored(spark, tmp_path), [("A", 2, 4.0), ("A", 3, 5.0), ("B", 2, 2.0)])
 
 
+def test_files_are_read_again_only_when_the_period_starts_earlier(spark, tmp_path):
+    deliver(tmp_path, 1, [("A", 2, 1), ("A", 9, 2)])
+    for first_day, files in {"2020-01-05": 1, "2020-01-01": 1, "2020-01-03": 0}.items():
+        with settings(spark, {FIRST_DAY_SETTING: first_day}):
+            assert refresh(spark, tmp_path, "A") == files
+    assert_rows(stored(spark, tmp_path), [("A", 2, 1.0), ("A", 9, 2.0)])
+
+
 def test_a_backlog_is_worked_off_in_passes_that_survive_stops(spark, tmp_path, monkeypatch):
     draw, best = random.Random(0), {}
     for batch in range(16):
