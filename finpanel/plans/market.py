@@ -14,7 +14,8 @@ from finpanel.plans.registry import job
 from finpanel.session import run_together
 from finpanel.sources.delimited import write_csv
 from finpanel.sources.payloads import parse_cap_histories, unusable_responses
-from finpanel.sources.price_files import PriceFiles
+from finpanel.sources.price_file_store import PriceFileStore
+from finpanel.sources.price_files import PriceFiles, PriceFolder
 from finpanel.sources.price_store import Deliveries, PriceStore, holdings, read_ticker_list
 from finpanel.sources.tables import load
 from finpanel.storage import clustered, materialize, run_dir, write_table
@@ -94,20 +95,29 @@ def monthly_price_stats(spark: SparkSession, data_dir: str, output_dir: str | No
 
 @job
 def price_file_monthly_stats(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, file_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    file_dir: str | None = None,
+    nested: bool = False,
 ) -> DataFrame:
     """Compute monthly statistics from price files, landed or in the folder ``file_dir``.
 
-    Writes ``monthly_file_prices``, the ``file_tickers``, and the ``skipped_files`` with the reason.
+    Writes ``monthly_file_prices``, the ``file_tickers``, and the ``skipped_files`` with the reason. The files of a
+    folder may be compressed, and lie in subfolders if they are ``nested``. Their results are kept in
+    ``file_summaries``, so a later run parses only new and changed files.
     """
     out = run_dir(spark, output_dir)
-    files = PriceFiles.in_folder(spark, file_dir) if file_dir else _landed_files(spark, data_dir)
-    months = prices.monthly_file_statistics(files.lines)
-    stored = write_table(months, f"{out}/monthly_file_prices")
-    reports = {
-        "file_tickers": stored.select("ticker").distinct(),
-        "skipped_files": files.skipped(stored),
-    }
+    path = f"{out}/monthly_file_prices"
+    if file_dir:
+        found = PriceFileStore(spark, f"{out}/file_summaries").refresh(PriceFolder.at(spark, file_dir, nested=nested))
+        stored, skipped = write_table(found.months, path), found.skipped
+    else:
+        files = _landed_files(spark, data_dir)
+        stored = write_table(prices.monthly_file_statistics(files.lines), path)
+        skipped = files.skipped(stored)
+    reports = {"file_tickers": stored.select("ticker").distinct(), "skipped_files": skipped}
     run_together(spark, [partial(write_csv, rows, f"{out}/{name}") for name, rows in reports.items()])
     return stored
 

@@ -16,13 +16,40 @@ from finpanel.functions.parsing import decimal_number, parsed_once, unescaped, w
 from finpanel.operators.joins import broadcast_if_small
 from finpanel.operators.prices import with_openings
 from finpanel.period import Period
-from finpanel.sources.listings import first_lines, listed_paths
+from finpanel.sources.listings import file_stamps, first_lines, listed_paths
 from finpanel.sources.payloads import HTTP_OK
 from finpanel.storage import materialize, run_dir, write_table
 
+FILE_PATTERN = "*.{txt,txt.gz,txt.bz2}"
+
 _LINE_END = r"\r?\n"
 
 
+class PriceFolder(NamedTuple):
+    """A ``scan`` of the lines of price files, plain or compressed, and their ``listing``, for which none is opened.
+
+    That has each file's ``path``, ``name``, ``download_id``, ``size`` and time ``modified``; the last two are null
+    for an empty file.
+    """
+
+    scan: DataFrame
+    listing: DataFrame
+
+    @classmethod
+    def at(cls, spark: SparkSession, folder: str, pattern: str = FILE_PATTERN, *, nested: bool = False) -> PriceFolder:
+        """The files whose name fits ``pattern``, and if they are ``nested``, those of all subfolders too.
+
+        The id is a hash of the path within the folder, since two venues may use the same name.
+        """
+        # The stamps are taken first, so a file that grows meanwhile looks changed to the next run.
+        stamps = file_stamps(spark, folder)
+        scan = spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=nested)
+        depth = len(run_dir(spark, folder).rstrip("/").split("/"))
+        within = unescaped(F.regexp_replace("path", f"^([^/]*/){{0,{depth}}}", ""))
+        columns = {"name": F.substring_index(within, "/", -1), "download_id": F.xxhash64(within)}
+        return cls(scan, listed_paths(scan).withColumns(columns).join(stamps, "path", "left"))
+
+
 class PriceFiles(NamedTuple):
     """``files`` has every file's ``download_id``, ``name``, ``status`` and ``header``, which is null if it is empty.
 
@@ -44,16 +71,20 @@ class PriceFiles(NamedTuple):
         return cls(files, dated.withColumn("opening", F.lit(None).cast("double")))
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str, pattern: str = "*.txt") -> PriceFiles:
-        """The price files of a folder, identified by a hash of their name.
+    def in_folder(cls, spark: SparkSession, folder: str, pattern: str = FILE_PATTERN) -> PriceFiles:
+        """All price files of a folder, identified by a hash of their name."""
+        return cls.listed(*PriceFolder.at(spark, folder, pattern))
+
+    @classmethod
+    def listed(cls, scan: DataFrame, listing: DataFrame) -> PriceFiles:
+        """The files in a ``listing``, which may be a part of the one that a :class:`PriceFolder` has for the ``scan``.
 
         One scan finds all headers, and a second joins each line to its own. A large file is read in blocks, which
         are numbered by their offset and are never gathered in one task.
         """
-        scan = spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern)
-        name, header = unescaped(F.substring_index("path", "/", -1)), F.split(_without_return("first_line"), ",")
-        columns = {"download_id": F.xxhash64(name), "name": name, "status": F.lit(HTTP_OK), "header": header}
-        files = materialize(listed_paths(scan).join(first_lines(scan), "path", "left").withColumns(columns))
+        spark = scan.sparkSession
+        columns = {"status": F.lit(HTTP_OK), "header": F.split(_without_return("first_line"), ",")}
+        files = materialize(listing.join(first_lines(scan), "path", "left").withColumns(columns))
         lines = scan.select(
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("block"),
