@@ -207,7 +207,7 @@ def test_a_refresh_processes_only_new_archives_and_survives_a_stop(spark, data_d
 
 
 def test_an_archive_of_one_company_touches_only_its_bucket(spark, data_dir, panel_of_filings, tmp_path):
-    cik, root = panel_of_filings[0][0], tmp_path / "panel_store"
+    cik, root = min(row[0] for row in panel_of_filings if "2023-Q1" in row), tmp_path / "panel_store"
     late = F.when((F.col("cik") == cik) & (F.col("archive") > "2021"), "2025q1").otherwise(F.col("archive"))
     filings = load(spark, data_dir, "filing_sub").withColumn("archive", late)
     data = Path(linked_folder(tmp_path / "data", data_dir, without=["filing_sub"]))
