@@ -39,3 +39,13 @@ class Period:
         """The quarters so far of the last year, if that is unfinished."""
         count = (self.last_day.month + 2) // 3 % 4
         return [f"{self.last_day.year}-Q{quarter + 1}" for quarter in range(count)]
+
+    def first_difference(self, other: Period) -> dt.date | None:
+        """The first day that only one of two periods covers, or counts among an unfinished year's quarters."""
+        if self.first_day != other.first_day:
+            return min(self.first_day, other.first_day)
+        if self.last_day == other.last_day:
+            return None
+        labels = set(self.open_quarters) ^ set(other.open_quarters)
+        starts = (dt.date(int(label[:4]), 3 * int(label[-1]) - 2, 1) for label in labels)
+        return min([min(self.last_day, other.last_day) + dt.timedelta(1), *starts])

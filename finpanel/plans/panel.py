@@ -138,7 +138,8 @@ def refresh_panel(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Carry newly arrived filing archives into a stored panel, and report what that changed per share and quarter.
 
     Keeps facts, statements, panel and reports in ``panel_store``. Earlier archives are not processed again and
-    need not be offered. Without a new archive, nothing is written and the last report is returned.
+    need not be offered. Revised market caps and economic series, and a moved period, reach the companies that they
+    concern. If there is nothing to do, nothing is written and the last report is returned.
     """
     store = PanelStore(spark, f"{run_dir(spark, output_dir)}/panel_store")
     store.refresh(

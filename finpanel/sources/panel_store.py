@@ -5,8 +5,11 @@ Layout under the root::
     facts/                   a fact store
     filings/run=2/           the filings that the run took in
     statements/BS/run=2/     their standardized, graded statements
-    panel/run=2/bucket=5/    the panel rows of a bucket of companies, if any of them filed
-    changes/run=2/           how the rows of the companies that filed differ from before
+    months/run=2/            the economic series that the run used
+    caps/run=2/              digests of the market caps that it used
+    companies/run=2/         the companies that it rebuilt, because they filed or those inputs were revised
+    panel/run=2/bucket=5/    the panel rows of a bucket of companies, if any of them was rebuilt
+    changes/run=2/           how the rows of the rebuilt companies differ from before
     ledger/run=2/            the archives that the run processed
 
 A run writes its ledger entry last. Until then readers ignore its folders, and the next run overwrites
@@ -15,6 +18,7 @@ them. Only the newest folder of each bucket is read, so older ones may be archiv
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Container
 from dataclasses import dataclass
 from functools import partial
@@ -26,6 +30,8 @@ from pyspark.sql.types import StructType
 from finpanel.operators.facts import FilingTables
 from finpanel.operators.joins import broadcast_if_small
 from finpanel.operators.panel import PanelSources, assemble_panel, panel_changes, unchanged_quarters
+from finpanel.operators.revisions import cap_digests, differing_rows, outdated_companies
+from finpanel.period import Period
 from finpanel.session import run_together, small_frame
 from finpanel.sources.fact_store import FactStore
 from finpanel.standardize.preparation import prepare_facts
@@ -36,6 +42,7 @@ from finpanel.storage import (
     clustered,
     matching_paths,
     materialize,
+    materialize_together,
     read_json,
     write_json,
     write_table,
@@ -70,8 +77,8 @@ class PanelStore:
     def changes(self) -> DataFrame:
         """What the last run that had something to do changed in the panel."""
         run = self.finished_runs()
-        filed, changes = (self.spark.read.parquet(self._folder(name, run)) for name in ("filings", "changes"))
-        return changes.union(unchanged_quarters(self.panel().join(filed.select("cik").distinct(), "cik", "left_anti")))
+        others = self.panel().join(self._of_run("companies", run), "cik", "left_anti")
+        return self._of_run("changes", run).union(unchanged_quarters(others))
 
     def statements(self, kind: StatementKind) -> DataFrame:
         """All stored statements of one kind, under the companies' current names."""
@@ -82,15 +89,18 @@ class PanelStore:
         """Take in the archives of ``tables`` that are new, and rebuild the rows of the companies that filed in them.
 
         A late filing can rename a company or complete an old year, so its whole history is assembled again,
-        from the stored statements. Other companies keep their rows, with the caps and series of their last run.
+        from the stored statements. So are the histories that revised caps or series, or a moved period, have outdated.
         Buckets of the panel without such a company are neither read nor written.
         """
         run = self.finished_runs() + 1
         offered = {row.archive for row in tables.filings.select("archive").distinct().collect()}
         pending = sorted(offered - self.archives())
-        if not pending and run > 1:
+        months, caps = materialize_together(months, cap_digests(cap_matrix))
+        outdated = self._outdated(months, caps, run - 1)
+        if not pending and run > 1 and outdated.isEmpty():
             return
-        companies = self._add_statements(tables, pending, run).select("cik").distinct()
+        companies = self._add_statements(tables, pending, run).select("cik").union(outdated).distinct()
+        companies = self._write({"companies": companies, "months": months, "caps": caps}, run)[0]
         companies = broadcast_if_small(companies, companies.count())
         filings = self._up_to("filings", run).join(companies, "cik", "left_semi")
 
@@ -104,6 +114,16 @@ class PanelStore:
         self._replace_companies(companies, materialize(rebuilt), run)
         write_table(small_frame(self.spark, zip(pending), "archive string"), self._folder("ledger", run))
 
+    def _outdated(self, months: DataFrame, caps: DataFrame, run: int) -> DataFrame:
+        """The companies whose rows rest on series, caps or a period that have changed since the ``run``."""
+        if not run:
+            return small_frame(self.spark, [], "cik bigint")
+        period = Period(*map(dt.date.fromisoformat, self._layout(run)["period"]))
+        month = differing_rows(self._of_run("months", run), months).select(F.trunc(F.min("date"), "month")).first()[0]
+        all_from = min(filter(None, [month, period.first_difference(Period.of(self.spark))]), default=None)
+        revised_caps = differing_rows(self._of_run("caps", run), caps)
+        return materialize(outdated_companies(self._up_to("filings", run), revised_caps, all_from))
+
     def _replace_companies(self, companies: DataFrame, rebuilt: DataFrame, run: int) -> None:
         """Write the companies' buckets anew, and compare only their own rows."""
         count = self._layout(1)["buckets"] if run > 1 else bucket_count(self.spark)
@@ -114,6 +134,7 @@ class PanelStore:
         write_table(panel_changes(before.join(companies, "cik", "left_semi"), rebuilt), self._folder("changes", run))
         # A bucket that has lost all its rows gets no folder, so the rewritten ones are named here.
         layout = {"buckets": count, "rewritten": touched, "schema": rebuilt.schema.jsonValue()}
+        layout["period"] = list(map(str, Period.of(self.spark).days))
         write_json(self.spark, f"{self._folder('panel', run)}/_layout.json", layout)
 
     def _layout(self, run: int) -> dict:
@@ -126,8 +147,14 @@ class PanelStore:
         parts = {"filings": tables.filings.where(F.col("archive").isin(archives))}
         for code, kind in KINDS.items():
             parts[f"statements/{code}"] = graded_items(kind, prepare_facts(facts.read(code, archives)))
+        return self._write(parts, run)[0]
+
+    def _write(self, parts: dict[str, DataFrame], run: int) -> list[DataFrame]:
         writes = [partial(write_table, rows, self._folder(name, run)) for name, rows in parts.items()]
-        return run_together(self.spark, writes)[0]
+        return run_together(self.spark, writes)
+
+    def _of_run(self, name: str, run: int) -> DataFrame:
+        return self.spark.read.parquet(self._folder(name, run))
 
     def _folder(self, name: str, run: int) -> str:
         return f"{self.root}/{name}/run={run}"
