@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from finpanel.llm.id_filter import documents_among
 from finpanel.llm.texts import (
     WHITE_SPACE,
     Texts,
@@ -35,6 +36,7 @@ SMOOTHING = 4.0
 MIN_LOG_RATIO = -0.18
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
+MAX_BROADCAST_IDS = 1_000_000
 
 _PUNCTUATION = string.punctuation.encode()
 _TOKEN_BYTES = byte_classes(bytes(byte for byte in range(256) if byte not in WHITE_SPACE), _PUNCTUATION)
@@ -62,6 +64,20 @@ def fit_log_ratios(
     return np.log((target + prior * raw_chance) / (target.sum() + prior) / raw_chance)
 
 
+def fit_on_trusted_ids(documents: DataFrame, trusted: DataFrame, max_broadcast: int = MAX_BROADCAST_IDS) -> np.ndarray:
+    """The log ratios of the rows whose ``doc_id`` is in the table ``trusted``, against all rows.
+
+    Repeated, null and unknown ids in that table have no effect. Up to ``max_broadcast`` ids are broadcast. With more,
+    a second scan picks their texts, so that little else is shuffled. Both ways give the same ratios.
+    """
+    texts, ids = documents.select("doc_id", "text"), trusted.selectExpr("doc_id", "true AS trusted").distinct()
+    count = ids.count()
+    if count <= max_broadcast:
+        return fit_log_ratios(texts.join(F.broadcast(ids), "doc_id", "left"), F.col("trusted"))
+    target = documents_among(texts, ids, count).selectExpr("text", "true AS trusted")
+    return fit_log_ratios(target.union(texts.selectExpr("text", "false")), F.col("trusted"), ~F.col("trusted"))
+
+
 def assess(documents: DataFrame, log_ratios: np.ndarray, min_log_ratio: float = MIN_LOG_RATIO) -> DataFrame:
     """Every row's ``doc_id``, measures and verdict.
 

@@ -17,7 +17,6 @@ from finpanel.llm.personal_patterns import BASE_KINDS
 from finpanel.llm.tokens import read_tokenizer
 from finpanel.llm.vector_duplicates import near_duplicate_vectors
 from finpanel.llm.whitening import fit_whitening, whiten
-from finpanel.operators.joins import broadcast_if_small
 from finpanel.session import apply_planner_defaults
 from finpanel.storage import run_dir
 
@@ -27,7 +26,6 @@ END_ID = 2
 SEQUENCE_TOKENS = 1024
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
-MAX_BROADCAST_LABELS = 1_000_000
 SMALL_TABLE_BYTES = 16 << 20
 BYTES_PER_SMALL_TASK = 1 << 20
 
@@ -70,10 +68,8 @@ def in_fold(folds: int, remainder: int) -> Column:
 
 def quality_model(spark: SparkSession, data_dir: str) -> np.ndarray:
     """The log ratios of all documents labelled as good against the whole corpus."""
-    good = load(spark, data_dir, "labels").where("quality = 1").selectExpr("doc_id", "true AS trusted").distinct()
-    lookup = broadcast_if_small(good, good.count(), MAX_BROADCAST_LABELS)
-    marked = load(spark, data_dir, "documents").select("doc_id", "text").join(lookup, "doc_id", "left")
-    return quality.fit_log_ratios(marked, F.col("trusted"))
+    good = load(spark, data_dir, "labels").where("quality = 1")
+    return quality.fit_on_trusted_ids(load(spark, data_dir, "documents"), good)
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
