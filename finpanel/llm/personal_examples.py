@@ -19,8 +19,15 @@ LABELLED_SCHEMA = "text string, spans array<struct<kind: string, start: long, en
 
 # Sentences, with their variants between semicolons. ``<kind ...>`` marks a span and ``{form}`` is filled in.
 _SENTENCES = (
-    "{honorific} <name {person}>;{honorific} <name {Word}>;with {honorific} <name {Word}> and {words}",
-    "{honorific} <name {person}>;{honorific} <name {person}> {words}",
+    "{honorific} <name {surname}>;with {honorific} <name {surname}> and {words};{honorific} <name {surname}>'s {word}",
+    "{honorific} <name {surname}> {common} {words};{common} {honorific} <name {surname}> {verb} {words}",
+    "{honorific} <name {surname}>, {words};{honorific} <name {surname}> {common} {honorific} <name {surname}>",
+    "{honorific} <name {surname}> {common} <email {email}>;<email {email}> {common} {honorific} <name {surname}>",
+    "{honorific} <name {person}>;{honorific} <name {person}> {words};{honorific} <name {person}>'s {word}",
+    "{common} {honorific} <name {person}> {verb} {words};{honorific} <name {person}>, {words}",
+    '({words} {honorific} <name {named}>);{words}: "{honorific} <name {named}> {words}";{honorific} <name {named}>?',
+    "{honorific} <name {named}> {common} {Word};{honorific} <name {named}> {filler} {Word} {words}",
+    "{words} {honorific} <name {named}>'s {words};{honorific} <name ^'{Word}> {words};{honorific} <name ^'{Word}>",
     "{naming} <name {person}>;{naming} <name {person}> and {words};{naming} <name {given}>",
     "{greeting} <name {person}>,;{greeting} <name {given}>,;{farewell},\n<name {person}>\n;{farewell}, <name {person}>",
     "{role}{is}<name {person}>;{role} <name {person}>;<name {given} {Word}> {verb} {words};<name {given} {Word}>",
@@ -46,6 +53,8 @@ _SENTENCES = (
     "{amount};{amount} {words} {amount};{version};version {version};{title} {version};{title}, version {version}",
     "{title};the {title};{words} in {Word};{title} {verb} {words};{title}: {title};{words} under the {title}",
     "{Word}. {Word} {words};{Word}, {words};{words}. {Word}. {Word}. {Word};^^ ^^-^^ {version};^^^ {title}",
+    "{words}. ^ {words};{words}.\n^ {words};^. {Word} {words};{words}. ^. {Word}. {Word} {words};^. ^. {Word} {words}",
+    "^, {words};{words}.{signs} ^{signs} {words};^'{word} {words};{words} ^ {words};{Word}'s {words}",
     "{url};{word}.{word};{word}{is}\"{word}\";{word}{is}{count};{word}_{word}({count});| {word} | {amount} | {word} |",
     "{cue} {words};the {cue} is {words};{words} {cue}. {Word} {words};{cue}, {words}",
     "{words}. {Word} {words}, {words}.\n{Word} {words};{shout} {shout} {shout} {shout};{words} {signs} {words}",
@@ -55,7 +64,9 @@ _SENTENCES = (
 # The forms, with their variants between semicolons. # is a digit and ^ a capital letter.
 _FORMS = {
     "given": "Ahmed;Anna;Carlos;David;Elena;Emily;Hans;James;John;Laura;Li;Maria;Mary;Michael;Peter;Pierre;Sarah",
-    "person": "{Word} {Word};{Word} {Word};{given} {Word};{Word} ^. {Word};{Word} {Word}-{Word}",
+    "surname": "{Word};{Word};{Word};{Word};{Word};{Word};{Word}-{Word};Mc{Word};^'{Word}",
+    "person": "{Word} {surname};{Word} {surname};{Word} {surname};{given} {surname};{Word} ^. {surname}",
+    "named": "{surname};{surname};{person}",
     "honorific": "Mr.;Mrs.;Ms.;Dr.;Prof.;Mr;Mrs;Ms;Dr;Miss;Herr;Frau;Mme;Monsieur;Señor;Señora",
     "naming": "my name is;her name is;his name is;I am;signed by;written by;je m'appelle;ich heiße;me llamo",
     "greeting": "Dear;Hi;Hello;Hallo;Bonjour;Hola",

@@ -12,6 +12,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import cycle, islice
+from random import Random
 from typing import NamedTuple
 
 import numpy as np
@@ -206,7 +207,9 @@ def train_tagger(examples: Sequence[Example], epochs: int = 5, rate: float = 0.5
     """Raise the likelihood of the texts' spans by AdaGrad over minibatches. A wider ``margin`` favours precision."""
     kinds, features = sorted({kind for _, spans in examples for kind, _, _ in spans}), feature_names(examples)
     count, barriers = math.ceil(len(examples) / _BATCH_EXAMPLES), _barriers(len(kinds))
-    batches = [Likelihood(examples[first::count], kinds, features) for first in range(count)]
+    # Examples in a regular order could give each minibatch one kind, and the last ones would undo the others.
+    mixed = Random(0).sample(examples, len(examples))
+    batches = [Likelihood(mixed[first::count], kinds, features) for first in range(count)]
     weights, transitions = np.zeros((len(_OFFSETS), len(barriers), len(features)), np.float32), np.zeros_like(barriers)
     squares = [np.ones_like(weights), np.ones_like(transitions)]
     for likelihood in islice(cycle(batches), max(epochs * count, _MIN_STEPS)):
