@@ -9,6 +9,7 @@ Each text is handled alone, so nothing is shuffled.
 from __future__ import annotations
 
 from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finpanel.llm.fitting import bounded_sample
+from finpanel.llm.mentions import Mention, all_mentions
 from finpanel.llm.personal_patterns import BASE_KINDS, base_spans, is_plausible
 from finpanel.llm.tagger import Span, Tagger, laid_end_to_end, train_tagger
 from finpanel.llm.texts import Texts, over_texts
@@ -80,18 +82,26 @@ def span_accuracy(labelled: DataFrame, tagger: Tagger) -> DataFrame:
     return counts.selectExpr("*", "try_divide(matched, found) AS precision", "try_divide(matched, labelled) AS recall")
 
 
-def redact(documents: DataFrame, tagger: Tagger, kinds: Sequence[str] | None = None) -> DataFrame:
+def redact(
+    documents: DataFrame, tagger: Tagger, kinds: Sequence[str] | None = None, *, numbered: bool = False
+) -> DataFrame:
     """The rows with all their columns, and in ``text`` a mark like ``[EMAIL]`` for each span of the ``kinds``.
 
-    By default all kinds go. Overlapping spans share the mark of the first, and a null text becomes empty.
+    By default all kinds go. So do the other mentions of a span's value in its text, such as a bare surname.
+    ``numbered`` marks, like ``[NAME_2]``, count a text's distinct values of each kind, so that it still tells who did
+    what. Overlapping spans share the mark of the first, and a null text becomes empty.
     """
 
     def without(text: str, spans: list[Found]) -> str:
-        pieces, done = [], 0
-        for kind, start, end, _ in spans:
-            if kinds is None or kind in kinds:
-                pieces += [text[done:start], f"[{kind.upper()}]"] * (start >= done)
-                done = max(done, end)
+        wanted = (span for span in spans if kinds is None or span[0] in kinds)
+        recognised = [Mention(start, end, kind, text[start:end]) for kind, start, end, _ in wanted]
+        mentions = sorted([*all_mentions(text, recognised), *recognised], key=lambda mention: mention.start)
+        pieces, done, numbers = [], 0, defaultdict(dict)
+        for start, end, kind, value in mentions:
+            if start >= done:
+                number = numbers[kind].setdefault(value, len(numbers[kind]) + 1)
+                pieces += [text[done:start], f"[{kind.upper()}_{number}]" if numbered else f"[{kind.upper()}]"]
+            done = max(done, end)
         return "".join(pieces) + text[done:]
 
     def rewrite(texts: Texts) -> pa.Array:

@@ -19,7 +19,8 @@ IDS = [-3, -2, 0, 12, 12, 13, 30, 100, 999, None]
 @pytest.mark.parametrize(("max_bytes", "most_others"), [(MAX_FILTER_BYTES, 1800), (8, 180_000)])
 def test_all_members_pass_and_few_others_unless_the_filter_is_full(spark, max_bytes, most_others):
     rows = spark.range(-100_000, 100_000).selectExpr("id AS doc_id", "id % 10 = 0 AS member")
-    passed = dict(rows.where(probably_among(rows.where("member"), 20_000, max_bytes)).groupBy("member").count().collect())
+    passes = probably_among(rows.where("member"), 20_000, max_bytes)
+    passed = dict(rows.where(passes).groupBy("member").count().collect())
     assert passed[True] == 20_000
     assert most_others / 10 < passed[False] <= most_others
 

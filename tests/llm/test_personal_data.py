@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -17,7 +18,7 @@ import pytest
 from finpanel.llm import queries
 from finpanel.llm.personal_data import find_personal_data, find_spans, fit_tagger, redact, span_accuracy
 from finpanel.llm.personal_examples import LABELLED_SCHEMA, made_up_examples, starter_examples
-from finpanel.llm.tagger import Likelihood, Span, feature_names, laid_end_to_end, viterbi
+from finpanel.llm.tagger import Likelihood, Span, feature_names, laid_end_to_end, train_tagger, viterbi
 from finpanel.llm.word_shapes import tokenize
 from finpanel.session import small_frame
 from tests.helpers import assert_rows
@@ -157,6 +158,38 @@ def test_accuracy_on_hand_written_sentences(tagger):
     assert len(found) >= 0.85 * len(wanted)
 
 
+def test_a_title_announces_a_name_in_any_sentence(tagger):
+    # Made-up people.
+    names = ["Haldorsen", "Wu", "D'Arrow", "MacQuill", "Ñúñez", "Pell-Anstey", "Ines Torvale", "Otto K. Fenn"]
+    frames = [
+        "{} opened the session.",
+        "The keys were handed to {} before lunch.",
+        "Has anyone seen {}?",
+        "(according to {})",
+        "Neither the nurse nor {} could attend in June.",
+        'She wrote: "{} will call back."',
+        "Gestern hat {} den Vertrag unterschrieben.",
+        "That was {}'s idea; nobody objected.",
+    ]
+    cases = list(product(frames, ["Mr", "Mr.", "Ms.", "Dr.", "Prof.", "Herr", "Mme"], names))
+    texts = [frame.format(f"{title} {name}") for frame, title, name in cases]
+    found = [[text[start:end] for _, start, end, _ in spans] for text, spans in zip(texts, find_spans(texts, tagger))]
+    assert np.mean([values == [name] for values, (_, _, name) in zip(found, cases)]) >= 0.9
+
+
+def test_examples_in_a_regular_order_teach_every_kind():
+    examples = made_up_examples(8000, seed=0)
+    text, _ = laid_end_to_end([own for own, _ in examples[:2000]])
+    found = Counter(kind for kind, _, _ in train_tagger(examples).spans(text))
+    wanted = Counter(kind for _, spans in examples[:2000] for kind, _, _ in spans)
+    assert all(found[kind] >= 0.8 * count for kind, count in wanted.items())
+
+
+def test_one_letter_words_are_no_names(tagger):
+    texts = ["Llegó tarde. Y nadie lo vio.", "It rained.\nA storm came.", "Fini. À demain.", "So I left.", "Plan B. Go."]
+    assert not any(find_spans(texts, tagger))
+
+
 def test_clean_prose_is_left_alone(tagger):
     assert not any(find_spans([prose(seed, 300) for seed in range(300)], tagger))
 
@@ -184,6 +217,15 @@ def test_redaction_joins_overlaps_and_keeps_other_columns(spark, tagger):
     assert "Varnhagen at q@[IP].example or +44" in redact(table, tagger, ["ip"]).where("doc_id = 1").first().text
 
 
+def test_bare_mentions_go_with_the_recognised_one_and_share_its_number(spark, tagger):
+    # Made-up people and mailboxes.
+    text = "Ask Dr. Quilla Varnhagen at q@example.org or Mr. Brill at b@example.org.\n"
+    bare = "Brill's file on Varnhagen is Brilliant."
+    table = documents(spark, [(1, f"{text}{bare} Tell q@example.org"), (2, bare)])
+    marked = "Ask Dr. [NAME_1] at [EMAIL_1] or Mr. [NAME_2] at [EMAIL_2].\n[NAME_2]'s file on [NAME_1] is Brilliant."
+    assert_rows(redact(table, tagger, numbered=True).select("text"), [(f"{marked} Tell [EMAIL_1]",), (bare,)])
+
+
 def test_own_kinds_can_be_learned_from_untidy_labels(spark):
     rows = [(f"badge B-{number} was seen", [("badge", 6, 11)]) for number in range(100, 120)]
     rows += [(None, None), ("", [("badge", 0, 99)]), ("no badge", [(None, 0, 2), None]), ("a\nb", [("other", 0, 3)])]
