@@ -7,7 +7,8 @@ Only the covariance matrix is gathered, to be sliced by ``spectrum``; its size f
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -78,12 +79,11 @@ def fit_whitening(embeddings: DataFrame, components: int, steps: int = 256) -> W
     """
     spark = embeddings.sparkSession
     distinct = write_table(_on_grid(embeddings, steps).select("point").distinct(), run_dir(spark, None))
-    totals = distinct.select(F.posexplode("point")).groupBy("pos").agg(F.sum(F.col("col").cast("decimal(38, 0)")))
-    count, sums = run_together(spark, [distinct.count, totals.orderBy("pos").limit(MAX_WIDTH + 1).collect])
+    count, sums = run_together(spark, [distinct.count, partial(_sums, distinct)])
     if len(sums) > MAX_WIDTH:
         raise ValueError(f"Vectors may have at most {MAX_WIDTH} dimensions")
 
-    model = Whitening(steps, count, [int(total) for _, total in sums])
+    model = Whitening(steps, count, sums)
     covariance = _covariance(distinct, model, model.centred, len(sums))
     variances, directions = leading_eigenpairs(covariance, components)
     model = model._replace(components=directions, variances=variances, total_variance=float(np.trace(covariance)))
@@ -109,7 +109,9 @@ def whiten(embeddings: DataFrame, model: Whitening) -> DataFrame:
             }
             yield pa.record_batch(columns).to_struct_array()
 
-    result = F.arrow_udf(apply, "whitened array<double>, deviation long, wide_deviation decimal(38, 0)")("point")
+    schema = "whitened array<double>, deviation long, wide_deviation decimal(38, 0)"
+    # Otherwise a later filter or explode would be pushed down with its own copy of the grid and the projection.
+    result = F.arrow_udf(apply, schema).asNondeterministic()("point")
     return _on_grid(embeddings, model.steps).select("vec_id", result.alias("result")).select("vec_id", "result.*")
 
 
@@ -120,7 +122,7 @@ def _on_grid(embeddings: DataFrame, steps: int) -> DataFrame:
     return usable.selectExpr("vec_id", f"transform(embedding, entry -> floor({scaled})) AS point")
 
 
-def _matrices(batches: Iterator[pa.ListArray], width: int) -> Iterator[np.ndarray]:
+def _matrices(batches: Iterable[pa.ListArray], width: int) -> Iterator[np.ndarray]:
     """The vectors of a task as matrices of bounded size, padded or cut to ``width`` columns."""
     rows = _ENTRIES_PER_STEP // max(width, 1)
     for batch in batches:
@@ -134,6 +136,23 @@ def _matrices(batches: Iterator[pa.ListArray], width: int) -> Iterator[np.ndarra
             yield points
 
 
+def _sums(distinct: DataFrame) -> list[int]:
+    """The exact sum of each dimension, up to the first one beyond ``MAX_WIDTH``."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals, width = np.zeros(MAX_WIDTH + 1, object), 0
+        for vectors in (batch["point"] for batch in batches):
+            width = min(int(vectors.value_lengths().to_numpy().max(initial=width)), len(totals))
+            for points in _matrices([vectors], width):
+                # The halves of a step's entries add up within a long.
+                high, low = (half.sum(axis=0).astype(object) for half in (points >> 32, points & 0xFFFFFFFF))
+                totals[:width] += (high << 32) + low
+        yield pa.record_batch({"place": np.arange(width), "total": pa.array(totals[:width], pa.decimal128(38, 0))})
+
+    by_task = distinct.mapInArrow(add, "place long, total decimal(38, 0)")
+    return [int(total) for _, total in sorted(by_task.groupBy("place").sum("total").collect())]
+
+
 def _covariance(
     distinct: DataFrame, model: Whitening, centre: Callable[[np.ndarray], np.ndarray], size: int
 ) -> np.ndarray:

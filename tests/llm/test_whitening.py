@@ -11,9 +11,10 @@ import pytest
 
 from finpanel.llm import queries, spectrum
 from finpanel.llm.spectrum import Inertia, leading_eigenpairs
-from finpanel.llm.whitening import Whitening, fit_whitening, whiten
+from finpanel.llm.whitening import MAX_WIDTH, Whitening, fit_whitening, whiten
 from finpanel.session import small_frame
 from tests.helpers import assert_rows, data_folder
+from tests.test_plans import plan_of
 
 SPECTRA = {
     "spread": np.linspace(1, 9, 40),
@@ -101,6 +102,18 @@ def test_short_vectors_are_padded_and_flat_directions_left_out(spark, tmp_path):
     assert_rows(result, plain_whitening(rows))
 
 
+def test_sums_beyond_a_long_are_exact_and_too_wide_vectors_are_refused(spark):
+    points = [[2**61 + 1024 * row, -(2**61) - 2048 * row, row - 20] for row in range(30)]
+    vectors = table(spark, enumerate(np.array(points, float).tolist()))
+    assert fit_whitening(vectors, 1, steps=1).sums == list(map(sum, zip(*points)))
+    with pytest.raises(ValueError, match="dimensions"):
+        fit_whitening(table(spark, [(1, [1.0]), (2, [0.0] * (MAX_WIDTH + 5))]), 1)
+
+
+def test_each_vector_is_projected_once(spark, tiny_dir):
+    assert plan_of(queries.embedding_whitening(spark, tiny_dir)).count("ArrowEvalPython") == 1
+
+
 def test_equal_variances_still_whiten(spark):
     corners = table(spark, enumerate(np.vstack([np.eye(6), -np.eye(6)]).tolist()))
     model = fit_whitening(corners, 4)
