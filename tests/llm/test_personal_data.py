@@ -186,8 +186,8 @@ def test_examples_in_a_regular_order_teach_every_kind():
 
 
 def test_one_letter_words_are_no_names(tagger):
-    texts = ["Llegó tarde. Y nadie lo vio.", "It rained.\nA storm came.", "Fini. À demain.", "So I left.", "Plan B. Go."]
-    assert not any(find_spans(texts, tagger))
+    texts = ["Llegó tarde. Y nadie lo vio.", "It rained.\nA storm came.", "Fini. À demain."]
+    assert not any(find_spans([*texts, "So I left.", "Plan B. Go."], tagger))
 
 
 def test_clean_prose_is_left_alone(tagger):
