@@ -197,3 +197,16 @@ def mean_log_loss(labels: Iterable[int], probabilities) -> float:
     """The mean log loss of one probability for all samples, or of one each."""
     labels, probabilities = np.array(list(labels)), np.asarray(probabilities)
     return float(-np.mean(np.log(np.maximum(np.where(labels == 1, probabilities, 1 - probabilities), 1e-15))))
+
+
+def calls_of(monkeypatch, owner, name: str) -> list[tuple]:
+    """A list that gains the positional arguments and the result of every call of a function."""
+    calls, function = [], getattr(owner, name)
+
+    def recorded(*arguments, **options):
+        result = function(*arguments, **options)
+        calls.append((arguments, result))
+        return result
+
+    monkeypatch.setattr(owner, name, recorded)
+    return calls
