@@ -17,3 +17,14 @@ def test_many_neighbours_are_never_stored_as_a_row_per_pair(spark, monkeypatch):
     stored = calls_of(monkeypatch, neighbors, "materialize")
     assert_rows(search(spark, queries, candidates, 150, CellLayout()), brute_force(queries, candidates, 150))
     assert max(rows.count() for _, rows in stored) < 100 * 150 / 10
+
+
+@pytest.mark.parametrize("k", [5, 100])
+def test_slices_give_exact_neighbours_without_a_copy_of_each_query_per_leaf(spark, monkeypatch, k):
+    monkeypatch.setattr(neighbors, "_NEIGHBORS_AT_ONCE", 200)
+    draw = np.random.default_rng(1)
+    points = np.vstack([draw.integers(0, 3, (500, 4)), draw.standard_cauchy((200, 4)) + [1e9, 0, 0, 0]])
+    queries, candidates = np.split(draw.permutation(points), [100])
+    found = search(spark, queries, candidates, k, CellLayout(cell_rows=20, batch_rows=60, slice_rows=200))
+    assert "features" not in plan_of(found)
+    assert_rows(found, brute_force(queries, candidates, k))
