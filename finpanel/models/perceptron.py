@@ -1,27 +1,42 @@
-"""A multilayer perceptron, fitted by Spark ML."""
+"""A multilayer perceptron of Spark ML, fitted by L-BFGS with one pass over packed samples per step.
+
+Spark ML's own solver stacks and caches the samples anew after every check for early stopping, and without
+a native BLAS it multiplies matrices several times slower than NumPy does within the tasks.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finpanel.models.base import Classifier
-from finpanel.models.shards import Target, TrainingSet
+from finpanel.models.shards import Shard, Shards, Target, Terms, TrainingSet
 from finpanel.schemas import SHARE_KEY
 from finpanel.session import run_together
-from finpanel.storage import materialize, read_json, write_json
+from finpanel.storage import read_json, write_json
+from finpanel.workers import ship_with_tasks, sigmoid, to_matrix
 
 SEED = 42
 
-# The solver runs many short jobs, whose cost is the number of tasks until those are this large.
-_MIN_ROWS_PER_TASK = 2000
+_SHARD_ROWS = 8192
+_ROWS_AT_ONCE = 512
+# L-BFGS remembers this many steps, halves a step this often at most, and asks this share of the promised gain.
+_MEMORY = 10
+_MAX_HALVINGS = 20
+_SUFFICIENT_GAIN = 1e-4
+_TOLERANCE = 1e-6
 # Training holds out one share in this many, and measures its loss on them after every few iterations.
 _VALIDATION_LOTS = 10
 _ITERATIONS_PER_CHECK = 15
@@ -53,6 +68,106 @@ def _clipped_vector(clip: float) -> Column:
     return array_to_vector(F.expr(f"transform(features, x -> greatest(least(x, {clip}D), -{clip}D))")).alias("_vector")
 
 
+def _clipped_matrix(clip: float, vectors: pa.ChunkedArray) -> np.ndarray:
+    return np.clip(to_matrix(vectors), -clip, clip).astype(np.float32)
+
+
+def _loss_and_gradient(layers: Sequence[int], weights: np.ndarray, inputs: np.ndarray, labels: np.ndarray):
+    """The summed log loss, then its gradient. As in Spark ML, each layer has its inputs' weights, then its biases."""
+    ends = np.cumsum([(width + 1) * units for width, units in pairwise(layers)])
+    matrices = [part.reshape(-1, units) for part, units in zip(np.split(weights, ends[:-1]), layers[1:])]
+    values = [inputs]
+    for matrix in matrices[:-1]:
+        values.append(sigmoid(values[-1] @ matrix[:-1] + matrix[-1]))
+    contrast = matrices[-1][:, 1] - matrices[-1][:, 0]
+    margins = values[-1] @ contrast[:-1] + contrast[-1]
+    errors = sigmoid(margins) - labels
+    slopes, parts = np.column_stack([-errors, errors]), []
+    for matrix, below in zip(matrices[::-1], values[::-1]):
+        parts[:0] = (below.T @ slopes).ravel(), slopes.sum(axis=0)
+        if below is not inputs:
+            slopes = slopes @ matrix[:-1].T * below * (1 - below)
+    return np.concatenate([[np.logaddexp(0, (1 - 2 * labels) * margins, dtype=float).sum()], *parts])
+
+
+def _summed_losses(layers: Sequence[int], lots: range, shards: Iterable[Shard]) -> Terms:
+    """Per model, over its samples in ``lots``: their number, their summed loss and its gradient."""
+    for shard in shards:
+        for model, weights in shard.states.items():
+            rows, targets = shard.samples_of(model)[0], shard.targets_of(model)
+            rows = rows[np.isin(shard.arrays["shares"][rows] % _VALIDATION_LOTS, lots)]
+            for some in np.split(rows, range(_ROWS_AT_ONCE, len(rows), _ROWS_AT_ONCE)):
+                sums = _loss_and_gradient(layers, weights, shard.arrays["inputs"][some], targets[some])
+                yield model, np.append(len(some), sums)
+
+
+def _direction(gradient: np.ndarray, history: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The quasi-Newton step, given earlier steps and the changes of the gradient over them (Nocedal, 1980)."""
+    if not history:
+        return -gradient / np.linalg.norm(gradient)
+    direction, factors = -gradient, []
+    for step, change in reversed(history):
+        factors.append(step @ direction / (step @ change))
+        direction = direction - factors[-1] * change
+    step, change = history[-1]
+    direction = direction * (step @ change) / (change @ change)
+    for (step, change), factor in zip(history, reversed(factors)):
+        direction = direction + (factor - change @ direction / (step @ change)) * step
+    return direction
+
+
+def _minimize(objective: Callable[[np.ndarray], tuple], point: np.ndarray, iterations: int) -> np.ndarray:
+    """Where L-BFGS gets from ``point``. The ``objective`` gives a loss and its gradient."""
+    (loss, gradient), history = objective(point), deque(maxlen=_MEMORY)
+    for _ in range(iterations):
+        if np.linalg.norm(gradient) <= _TOLERANCE * loss:
+            break
+        step = _direction(gradient, history)
+        for _ in range(_MAX_HALVINGS):
+            new_loss, new_gradient = objective(point + step)
+            if new_loss <= loss + _SUFFICIENT_GAIN * (gradient @ step):
+                break
+            step = step / 2
+        else:
+            break
+        if step @ (new_gradient - gradient) > 0:
+            history.append((step, new_gradient - gradient))
+        point, loss, gradient = point + step, new_loss, new_gradient
+    return point
+
+
+def _train(
+    total: Callable, weights: np.ndarray, *, fitted_on: range, watched: range, max_iter: int, patience: int
+) -> np.ndarray:
+    """The weights with the least loss on the ``watched`` lots. ``total`` sums the losses of some lots and weights."""
+
+    def mean_loss(lots: range, point: np.ndarray) -> tuple[float, np.ndarray]:
+        sums = total(lots, point.astype(np.float32))
+        return sums[1] / sums[0], sums[2:] / sums[0]
+
+    best, best_loss, stale = weights, math.inf, 0
+    for done in range(0, max_iter, _ITERATIONS_PER_CHECK):
+        weights = _minimize(partial(mean_loss, fitted_on), weights, min(_ITERATIONS_PER_CHECK, max_iter - done))
+        loss, stale = mean_loss(watched, weights)[0], stale + 1
+        if loss < best_loss - _MIN_IMPROVEMENT:
+            best, best_loss, stale = weights, loss, 0
+        if stale == patience:
+            break
+    return best
+
+
+def _train_within_task(train: Callable, layers: Sequence[int], shards: Iterable[Shard]) -> Terms:
+    """The same passes over samples so few that one task has them all, without a Spark job for each."""
+    own = [shard for shard in shards if shard.states]
+
+    def total(model: int, lots: range, weights: np.ndarray) -> np.ndarray:
+        current = (shard._replace(states={model: weights}) for shard in own)
+        return sum(term for _, term in _summed_losses(layers, lots, current))
+
+    for model, weights in own[0].states.items() if own else ():
+        yield model, train(partial(total, model), weights)
+
+
 def fit_perceptron(
     training: TrainingSet, hidden: Sequence[int] = (100,), max_iter: int = 1000, patience: int = 2, clip: float = 3.0
 ) -> dict[int, Classifier]:
@@ -61,28 +176,33 @@ def fit_perceptron(
     Training ends when ``patience`` checks in a row find no lower loss on the held-out shares, and the
     best weights are kept. If there are too few shares to hold any out, the training loss is watched.
     """
-    lot = F.pmod(F.xxhash64(*SHARE_KEY), F.lit(_VALIDATION_LOTS)).alias("lot")
-    vectors = materialize(training.rows.select(_clipped_vector(clip), lot, "targets"))
+    layers = [training.width, *hidden, 2]
     columns = {"featuresCol": "_vector", "probabilityCol": "_classes", "predictionCol": "", "rawPredictionCol": ""}
-
-    def fit(model: int, target: Target) -> Perceptron:
-        labelled = vectors.selectExpr("_vector", "lot", f"targets[{model}] AS label").where("label IS NOT NULL")
-        rows = labelled.coalesce(math.ceil(target.samples / _MIN_ROWS_PER_TASK))
-        fitted_on, watched = rows.where("lot > 0"), rows.where("lot = 0")
-        if watched.count() in (0, target.samples):
-            fitted_on = watched = rows
-        solver = MultilayerPerceptronClassifier(layers=[training.width, *hidden, 2], seed=SEED, **columns)
-        loss = F.avg(-F.log(F.greatest(vector_to_array("_classes")[F.col("label").cast("int")], F.lit(1e-15))))
-        best, best_loss, stale = None, math.inf, 0
-        for done in range(0, max_iter, _ITERATIONS_PER_CHECK):
-            current = solver.setMaxIter(min(_ITERATIONS_PER_CHECK, max_iter - done)).fit(fitted_on)
-            solver.setInitialWeights(current.weights)
-            current_loss, stale = current.transform(watched).select(loss).first()[0], stale + 1
-            if current_loss < best_loss - _MIN_IMPROVEMENT:
-                best, best_loss, stale = current, current_loss, 0
-            if stale == patience:
-                break
-        return Perceptron(clip, best)
+    held_out = training.rows.where(F.pmod(F.xxhash64(*SHARE_KEY), F.lit(_VALIDATION_LOTS)) == 0)
+    # Spark ML makes a model only by fitting. With no iteration it keeps its initial weights, whatever the rows.
+    blank = training.rows.sparkSession.range(0, 1, 1, 1).selectExpr(f"array_repeat(0D, {training.width}) AS features")
+    blank = blank.select(_clipped_vector(clip), F.lit(0.0).alias("label"))
+
+    def fit(shards: Shards, model: int, target: Target) -> Perceptron:
+        def total(lots: range, weights: np.ndarray) -> np.ndarray:
+            return shards.total(partial(_summed_losses, layers, lots), {model: weights}, 8 * len(weights))[model]
+
+        fitted_on, watched = range(1, _VALIDATION_LOTS), range(1)
+        if held_out.where(f"targets[{model}] IS NOT NULL").count() in (0, target.samples):
+            fitted_on = watched = range(_VALIDATION_LOTS)
+        maker = MultilayerPerceptronClassifier(layers=layers, seed=SEED, maxIter=0, **columns)
+        start = maker.fit(blank).weights.toArray()
+        train = partial(_train, fitted_on=fitted_on, watched=watched, max_iter=max_iter, patience=patience)
+        if shards.parts == 1:
+            best = shards.total(partial(_train_within_task, train, layers), {model: start}, start.nbytes)[model]
+        else:
+            best = train(total, start)
+        return Perceptron(clip, maker.setInitialWeights(Vectors.dense(best)).fit(blank))
 
     targets = training.learnable()
-    return dict(zip(targets, run_together(vectors.sparkSession, [partial(fit, *each) for each in targets.items()])))
+    with training.pack("features", partial(_clipped_matrix, clip), _SHARD_ROWS) as shards:
+        fits = [partial(fit, shards, *each) for each in targets.items()]
+        return dict(zip(targets, run_together(training.rows.sparkSession, fits)))
+
+
+ship_with_tasks(__name__)
