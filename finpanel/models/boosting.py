@@ -1,6 +1,6 @@
 """Second-order gradient boosting with logistic loss (Chen and Guestrin, 2016), from histograms.
 
-Tasks add up gradients per tree node and feature bin; splits are chosen from those sums. A pass
+Tasks add up gradients per tree node and feature bin; executors choose splits from the sums. A pass
 deepens several trees at once, each by one level, and completes the oldest. Upper splits are thus
 chosen a few small steps early, but every tree's last splits and leaf values see all earlier trees.
 
@@ -103,16 +103,18 @@ class _Cuts:
         limits, columns = np.split(self.limits, self.starts[1:]), to_matrix(vectors).T
         return np.column_stack(list(map(np.searchsorted, limits, columns))).astype(np.uint8)
 
-    def best(self, histograms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per node, the cut with the greatest gain and the Newton steps of its two sides."""
-        onward = np.cumsum(histograms[..., ::-1], axis=-1)[..., ::-1]
-        right = onward - onward[..., np.append(self.starts[self.features[:-1] + 1], -1)]
-        gradient, hessian = np.stack([histograms[..., -1:] - right, right], axis=1)
-        steps = -gradient / (hessian + LEAF_PENALTY)
-        gains = -(gradient * steps).sum(axis=0)
-        gains[:, :-1][hessian.min(axis=0)[:, :-1] < MIN_LEAF_HESSIAN] = -np.inf
-        chosen = gains.argmax(axis=1)
-        return chosen, steps[:, np.arange(len(chosen)), chosen].T
+
+def _best_splits(starts_of: Mapping[int, np.ndarray], model: int, histograms: np.ndarray) -> np.ndarray:
+    """One row per node: the cut with the greatest gain, and the Newton steps of its two sides."""
+    starts = starts_of[model]
+    onward = np.cumsum(histograms[..., ::-1], axis=-1)[..., ::-1]
+    right = onward - onward[..., np.append(starts[1:].repeat(np.diff(starts)), -1)]
+    gradient, hessian = np.stack([histograms[..., -1:] - right, right], axis=1)
+    steps = -gradient / (hessian + LEAF_PENALTY)
+    gains = -(gradient * steps).sum(axis=0)
+    gains[:, :-1][hessian.min(axis=0)[:, :-1] < MIN_LEAF_HESSIAN] = -np.inf
+    chosen = gains.argmax(axis=1)
+    return np.column_stack([chosen, steps[:, np.arange(len(chosen)), chosen].T])
 
 
 def _current_margins(shard: Shard, model: int) -> np.ndarray:
@@ -174,9 +176,9 @@ class _Forest:
         completed = cuts.features[done], cuts.bins[done], self.leaves[recent]
         return self.base, completed, (cuts.features[unfinished], cuts.bins[unfinished])
 
-    def deepen(self, levels: dict[int, int], histograms: np.ndarray, rate: float) -> None:
+    def deepen(self, levels: dict[int, int], splits: np.ndarray, rate: float) -> None:
         """Split the deepest nodes of the growing trees, given as tree and level."""
-        chosen, steps = self.cuts.best(histograms)
+        chosen, steps = splits[:, 0].astype(int), splits[:, 1:]
         done = 0
         for tree, level in levels.items():
             nodes = slice(done, done + 2**level)
@@ -195,7 +197,7 @@ def _grow(shards: Shards, forests: dict[int, _Forest], trees: int, depth: int, r
 
     starts_of = {model: forest.cuts.starts for model, forest in forests.items()}
     histogram_bytes = 2 * 2**depth * max(forest.cuts.limits.nbytes for forest in forests.values())
-    stored = 0
+    choose, stored = partial(_best_splits, starts_of), 0
     for step in range(trees + depth - 1):
         completed = max(step - depth + 1, 0)
         if completed - stored == _TREES_BETWEEN_STORES:
@@ -203,9 +205,9 @@ def _grow(shards: Shards, forests: dict[int, _Forest], trees: int, depth: int, r
             stored = completed
         levels = {tree: step - tree for tree in range(completed, min(step + 1, trees))}
         task = partial(_histograms, starts_of, list(levels.values()))
-        sums = shards.total(task, states(slice(stored, completed), levels), histogram_bytes)
+        splits = shards.total(task, states(slice(stored, completed), levels), histogram_bytes, choose)
         for model, forest in forests.items():
-            forest.deepen(levels, sums[model], rate)
+            forest.deepen(levels, splits[model], rate)
 
 
 def fit_boosted_trees(

@@ -52,7 +52,9 @@ class Shard(NamedTuple):
 Terms = Iterable[tuple[int, np.ndarray]]
 Task = Callable[[Iterable[Shard]], Terms]
 Batches = Iterator[pa.RecordBatch]
-Encoder = Callable[[pa.ChunkedArray], np.ndarray]
+Encoder = Callable[[pa.ChunkedArray], Any]
+# From a model's number and its complete sum to what the driver needs of it.
+Conclusion = Callable[[int, np.ndarray], np.ndarray]
 
 
 def _pack(encode: Encoder, samples: pa.Table) -> pa.Table:
@@ -96,9 +98,14 @@ def _run_task(task: Task, states: Broadcast, batches: Batches) -> Batches:
         yield _as_row(model, seen[0], total)
 
 
-def _merge(sums: pa.Table) -> pa.Table:
+def _merge(sums: pa.Table, conclude: Conclusion | None) -> pa.Table:
     ((model, total),) = _add_up(_as_terms(sums)).items()
-    return pa.Table.from_batches([_as_row(model, min(sums["part"].to_pylist()), total)])
+    result = conclude(model, total) if conclude else total
+    return pa.Table.from_batches([_as_row(model, min(sums["part"].to_pylist()), result)])
+
+
+def _concluded(task: Task, conclude: Conclusion, shards: Iterable[Shard]) -> Terms:
+    return ((model, conclude(model, total)) for model, total in _add_up(task(shards)).items())
 
 
 def _update_task(update: Callable[[Shard], dict], states: Broadcast, batches: Batches) -> Batches:
@@ -141,18 +148,33 @@ def dealt_out(copies: DataFrame, parts: int, teams: int) -> DataFrame:
     return copies.repartitionById(parts * teams, task).sortWithinPartitions("shard")
 
 
-def sum_terms(copies: DataFrame, parts: int, task: Task, states: Mapping[int, Any], term_bytes: int) -> dict:
+def sum_terms(
+    copies: DataFrame,
+    parts: int,
+    task: Task,
+    states: Mapping[int, Any],
+    term_bytes: int,
+    conclude: Conclusion | None = None,
+) -> dict:
     """Run one pass and return, per model, the sum of the terms that ``task`` yields for it.
 
     ``states`` may only hold NumPy and built-in values. Sums are merged on the executors until
-    what remains, at ``term_bytes`` each, fits the collect limit.
+    what remains, at ``term_bytes`` each, fits the collect limit. With ``conclude`` they are completed
+    there, and only what it makes of them is returned.
     """
+    if conclude and parts == 1:
+        task, conclude = partial(_concluded, task, conclude), None
+    gathered_models = 1 if conclude else len(states)
     with _shared(copies.sparkSession, states) as shared:
         sums = copies.mapInArrow(partial(_run_task, task, shared), _SUM_SCHEMA)
-        while parts > 1 and parts * len(states) * term_bytes > collect_limit(copies.sparkSession):
+        while parts > 1 and parts * gathered_models * term_bytes > collect_limit(copies.sparkSession):
             parts = math.ceil(parts / _MERGE_FAN_IN)
             bucket = F.pmod(F.xxhash64("part", F.lit(parts)), F.lit(parts)).alias("bucket")
-            sums = sums.groupBy("model", bucket).applyInArrow(_merge, _SUM_SCHEMA)
+            sums = sums.groupBy("model", bucket).applyInArrow(lambda some: _merge(some, None), _SUM_SCHEMA)
+        if conclude:
+            tasks = min(len(states), copies.sparkSession.sparkContext.defaultParallelism)
+            by_model = sums.repartition(tasks, "model").groupBy("model")
+            sums = by_model.applyInArrow(lambda every: _merge(every, conclude), _SUM_SCHEMA)
         return _add_up(_as_terms(sums.toArrow()))
 
 
@@ -219,9 +241,11 @@ class Shards:
         dealt = stack(packed).repartitionById(parts, F.expr(f"int(pmod(shard, {parts}))")).sortWithinPartitions("shard")
         return cls(dealt, parts, min(count / parts / len(trainings), 1))
 
-    def total(self, task: Task, states: Mapping[int, Any], term_bytes: int) -> dict[int, np.ndarray]:
+    def total(
+        self, task: Task, states: Mapping[int, Any], term_bytes: int, conclude: Conclusion | None = None
+    ) -> dict[int, np.ndarray]:
         """The result of :func:`sum_terms` over all shards."""
-        return sum_terms(self.rows, self.parts, task, states, math.ceil(self.reach * term_bytes))
+        return sum_terms(self.rows, self.parts, task, states, math.ceil(self.reach * term_bytes), conclude)
 
     def update(self, update: Callable[[Shard], dict], states: Mapping[int, Any]) -> None:
         """Add or replace, in every shard, the arrays that ``update`` returns."""
