@@ -42,9 +42,14 @@ class Shard(NamedTuple):
     arrays: dict[str, np.ndarray]
     states: dict[int, Any]
 
+    def targets_of(self, model: int) -> np.ndarray:
+        """A model's target in every row. A shard that serves one model holds only that one's."""
+        targets = self.arrays["targets"]
+        return targets[:, model if targets.shape[1] > 1 else 0]
+
     def samples_of(self, model: int) -> tuple[np.ndarray, np.ndarray]:
         """The rows that are samples of a model, and their targets."""
-        targets = self.arrays["targets"][:, model]
+        targets = self.targets_of(model)
         rows = np.flatnonzero(~np.isnan(targets))
         return rows, targets[rows]
 

@@ -23,3 +23,25 @@ def test_only_the_chosen_splits_are_collected(spark, monkeypatch):
     assert max(table.nbytes for _, table in collected) < 1000
     assert spread.features == in_one_task.features
     np.testing.assert_allclose(spread.leaves, in_one_task.leaves)
+
+
+def test_one_hot_columns_take_room_only_for_their_ones():
+    vectors = np.eye(60)[np.random.default_rng(0).integers(0, 60, 2000)]
+    cuts = boosting._Cuts(np.append(np.arange(60), 0), np.zeros(61), np.arange(61))
+    bins = cuts.to_bins(to_vectors(vectors))
+    assert len(pickle.dumps(bins)) < vectors.size / 10
+    np.testing.assert_array_equal(boosting._Bins(*bins).unfolded(60), vectors.T)
+
+
+def test_deep_trees_that_share_upper_splits_reach_their_own_leaves():
+    draw = np.random.default_rng(1)
+    columns, leaves = draw.normal(size=(4, 300)), draw.normal(size=(3, 256))
+    features, limits = draw.integers(0, 4, (3, 255)), draw.normal(size=(3, 255))
+    features[1:, :7], limits[1, :7] = features[0, :7], limits[0, :7]
+    expected = np.zeros(300)
+    for own_features, own_limits, own_leaves in zip(features, limits, leaves):
+        nodes = np.zeros(300, int)
+        for _ in range(8):
+            nodes = 2 * nodes + 1 + (columns[own_features[nodes], np.arange(300)] > own_limits[nodes])
+        expected += own_leaves[nodes - 255]
+    np.testing.assert_array_equal(boosting._margins(columns, features, limits, leaves), expected)
