@@ -237,13 +237,14 @@ class Shards:
         cores, count, packed = trainings[0].rows.sparkSession.sparkContext.defaultParallelism, 0, []
         for model, (training, encode) in enumerate(zip(trainings, encoders)):
             own = math.ceil(training.size / shard_rows)
-            samples = training.rows.withColumn("targets", F.array_repeat(F.col("targets")[0], model + 1))
-            shards = packed_shards(samples, inputs, encode, own, min(own, cores))
+            shards = packed_shards(training.rows, inputs, encode, own, min(own, cores))
             places = {"shard": F.col("shard") + count, "team": F.lit(model), "teams": F.lit(len(trainings))}
             packed.append(shards.withColumns(places))
             count += own
         parts = max(min(count, cores), math.ceil(count / _SHARDS_PER_TASK))
-        dealt = stack(packed).repartitionById(parts, F.expr(f"int(pmod(shard, {parts}))")).sortWithinPartitions("shard")
+        # Consecutive shards belong to few models, so that a task has few sums to send.
+        task = F.expr(f"int(shard * {parts} DIV {count})")
+        dealt = stack(packed).repartitionById(parts, task).sortWithinPartitions("shard")
         return cls(dealt, parts, min(count / parts / len(trainings), 1))
 
     def total(

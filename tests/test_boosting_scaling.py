@@ -45,3 +45,9 @@ def test_deep_trees_that_share_upper_splits_reach_their_own_leaves():
             nodes = 2 * nodes + 1 + (columns[own_features[nodes], np.arange(300)] > own_limits[nodes])
         expected += own_leaves[nodes - 255]
     np.testing.assert_array_equal(boosting._margins(columns, features, limits, leaves), expected)
+
+
+def test_shards_that_serve_one_model_hold_one_target(spark):
+    training = labelled_set(samples(spark, np.ones((20, 2)), np.arange(20) % 2))
+    with shards.Shards.pack_apart([training] * 3, "features", [to_matrix] * 3, 100) as packed:
+        assert [pickle.loads(row.arrays)["targets"].shape for row in packed.rows.collect()] == [(20, 1)] * 3
