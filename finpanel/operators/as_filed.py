@@ -13,7 +13,7 @@ from finpanel.functions.dates import compact_date
 from finpanel.functions.sql import first_of, quoted, sum_or_zero
 from finpanel.operators.facts import LINE_KEY, TAG_KEY, FilingTables, tag_lookup
 from finpanel.operators.joins import broadcast_if_small
-from finpanel.operators.ordered import gathered
+from finpanel.operators.ordered import gathered, tasks_for
 from finpanel.operators.sets import stack
 from finpanel.session import run_together, small_frame
 from finpanel.storage import materialize
@@ -69,12 +69,12 @@ def standard_labels(tags: DataFrame) -> DataFrame:
     return tag_lookup(tags.where(standard).select(*TAG_KEY, "tlabel"))
 
 
-def labelled_lines(lines: DataFrame, labels: DataFrame, *, skewed: bool = True) -> DataFrame:
+def labelled_lines(lines: DataFrame, labels: DataFrame, *, skewed: bool = True, tasks: int | None = None) -> DataFrame:
     """The plainly shown lines, once for each of the ``labels`` of their tag."""
     plain = lines.where("inpth = 0 AND negating = 0").where(F.col("stmt").isin(*FILED_STATEMENTS))
     labelled = plain.join(labels, TAG_KEY)
     columns = ["adsh", "report", "line", "stmt", "tag", "version", "tlabel"]
-    return gathered(labelled.select(columns), "adsh", skewed).distinct()
+    return gathered(labelled.select(columns), "adsh", skewed, tasks).distinct()
 
 
 def lines_with_filer(lines: DataFrame, filings: DataFrame) -> DataFrame:
@@ -83,17 +83,17 @@ def lines_with_filer(lines: DataFrame, filings: DataFrame) -> DataFrame:
     return lines.join(filings.selectExpr("adsh", *filer), "adsh", "left")
 
 
-def main_facts(facts: DataFrame, *, skewed: bool = True) -> DataFrame:
+def main_facts(facts: DataFrame, *, skewed: bool = True, tasks: int | None = None) -> DataFrame:
     """The distinct tagged amounts of main registrants."""
     kept = facts.where("coreg IS NULL AND tag IS NOT NULL AND value IS NOT NULL")
-    return gathered(kept.select(*LINE_KEY, "ddate", "qtrs", "uom", "value"), "adsh", skewed).distinct()
+    return gathered(kept.select(*LINE_KEY, "ddate", "qtrs", "uom", "value"), "adsh", skewed, tasks).distinct()
 
 
 def shown_facts(tables: FilingTables) -> DataFrame:
     """Each main fact once per statement that shows it, with the number of ``lines`` that do.
 
     Lines are counted before they meet their facts, so the pairs of the two are never produced.
-    Each table is shuffled once, by filing, apart from the rows of hot filings.
+    Each table is shuffled once, by filing, apart from the rows of hot filings. More rows get more tasks.
     """
     return stack(_shown_by_route(tables))
 
@@ -104,11 +104,12 @@ def shown_amounts(tables: FilingTables) -> DataFrame:
 
 
 def _shown_by_route(tables: FilingTables) -> Iterator[DataFrame]:
-    routes, labels = run_together(tables.tags.sparkSession, [tables.routes, partial(standard_labels, tables.tags)])
+    checks = [tables.routes, partial(standard_labels, tables.tags), partial(tasks_for, tables.facts, tables.lines)]
+    routes, labels, tasks = run_together(tables.tags.sparkSession, checks)
     for route in routes:
-        lines = labelled_lines(route.lines, labels, skewed=route.skewed)
+        lines = labelled_lines(route.lines, labels, skewed=route.skewed, tasks=tasks)
         counts = lines.groupBy(*LINE_KEY, "stmt").agg(F.count("*").alias("lines"))
-        yield main_facts(route.facts, skewed=route.skewed).join(counts, LINE_KEY)
+        yield main_facts(route.facts, skewed=route.skewed, tasks=tasks).join(counts, LINE_KEY)
 
 
 def _tag_amounts(facts: DataFrame, keys: Sequence[str]) -> DataFrame:

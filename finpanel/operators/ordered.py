@@ -7,6 +7,7 @@ processed independently. Both ways give the same rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -19,6 +20,8 @@ from finpanel.storage import materialize
 
 GROUP_LIMIT_SETTING = "spark.finpanel.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 100_000
+TASK_ROWS_SETTING = "spark.finpanel.rowsPerTask"
+DEFAULT_TASK_ROWS = 250_000
 
 _BLOCK_ROWS = 4096
 
@@ -56,9 +59,22 @@ def by_group_size(spark: SparkSession, is_skewed: Callable[[], bool], plan: Call
     return plan(skewed=True) if skewed else usual
 
 
-def gathered(rows: DataFrame, key: str, skewed: bool) -> DataFrame:
+def tasks_for(*tables: DataFrame) -> int:
+    """How many tasks it takes to group the rows of stored ``tables``, if each holds a limited number in memory.
+
+    Adaptive execution goes by compressed bytes, and so gives one task millions of repetitive rows.
+    """
+    spark = tables[0].sparkSession
+    rows = sum(run_together(spark, [table.count for table in tables]))
+    limit = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    return max(math.ceil(rows / limit), min(rows // _BLOCK_ROWS + 1, spark.sparkContext.defaultParallelism))
+
+
+def gathered(rows: DataFrame, key: str, skewed: bool, tasks: int | None = None) -> DataFrame:
     """Partition by ``key`` unless a group is hot, so that later steps within it need no shuffle."""
-    return rows if skewed else rows.repartition(key)
+    if skewed:
+        return rows
+    return rows.repartition(tasks, key) if tasks else rows.repartition(key)
 
 
 def number_rows(
