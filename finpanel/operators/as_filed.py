@@ -140,11 +140,12 @@ def tag_frequencies(shown: DataFrame, min_rows: int = COMMON_TAG_ROWS) -> DataFr
 
 
 def _common_amounts(amounts: DataFrame, stmt: str) -> tuple[DataFrame, DataFrame, int]:
-    """The amounts of one statement's common tags, those tags, and their number."""
+    """The amounts of one statement's common tags, partitioned by period; those tags; and their number."""
     amounts = materialize(amounts.where(F.col("stmt") == stmt))
     common = tag_frequencies(amounts).where("common").select("tag", "fact_rows")
-    count = common.count()
-    return amounts.join(broadcast_if_small(common, count), "tag", "left_semi"), common, count
+    count, tasks = run_together(amounts.sparkSession, [common.count, partial(tasks_for, amounts)])
+    kept = amounts.join(broadcast_if_small(common, count), "tag", "left_semi")
+    return kept.repartition(tasks, *_PERIOD), common, count
 
 
 def _amount_columns(columns: Mapping[str, Sequence[str]]) -> list[Column]:

@@ -40,3 +40,10 @@ def test_facts_and_lines_meet_in_tasks_of_limited_size(spark):
     shown = as_filed.shown_facts(thirty_filings(spark, "BS", "Assets"))
     assert fixed_task_counts(shown) == [6, 6]
     assert sorted(row.value for row in shown.collect()) == list(range(30))
+
+
+def test_balance_sheets_are_pivoted_in_tasks_of_limited_size(spark):
+    tables = thirty_filings(spark, "BS", "Assets")
+    wide = as_filed.balance_sheets(as_filed.shown_amounts(tables), tables.filings)
+    assert fixed_task_counts(wide) == [3]
+    assert sorted(row.assets for row in wide.collect()) == list(range(30))
