@@ -47,3 +47,10 @@ def test_balance_sheets_are_pivoted_in_tasks_of_limited_size(spark):
     wide = as_filed.balance_sheets(as_filed.shown_amounts(tables), tables.filings)
     assert fixed_task_counts(wide) == [3]
     assert sorted(row.assets for row in wide.collect()) == list(range(30))
+
+
+def test_income_periods_are_gathered_in_tasks_of_limited_size(spark):
+    tables = thirty_filings(spark, "IS", "Revenues")
+    wide = as_filed.income_periods(as_filed.shown_amounts(tables), tables.filings)
+    assert fixed_task_counts(wide) == [3]
+    assert sorted(row.revenues for row in wide.collect()) == list(range(30))
