@@ -28,6 +28,8 @@ _DAMPING = 1e-12
 
 # From a model's number, margins and labels to each sample's loss and its first two derivatives.
 Loss = Callable[[int, np.ndarray, np.ndarray], tuple[np.ndarray, ...]]
+# From a shard's stored matrix to the features that are fitted.
+Expansion = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -51,12 +53,13 @@ def _log_loss(model: int, margins: np.ndarray, labels: np.ndarray) -> tuple[np.n
     return np.where(labels == 1, loss_of_1, loss_of_0), slopes, np.exp(-loss_of_0 - loss_of_1)
 
 
-def _derivatives(name: str, loss: Loss, shards: Iterable[Shard]) -> Terms:
+def _derivatives(name: str, loss: Loss, expand: Expansion, shards: Iterable[Shard]) -> Terms:
     """Per model, the summed loss, its gradient and its Hessian, in one flat array."""
     for shard in shards:
+        matrices = {own: expand(shard.arrays[own]) for own in {name.format(model=model) for model in shard.states}}
         for model, point in shard.states.items():
             rows, labels = shard.samples_of(model)
-            inputs = np.column_stack([shard.arrays[name.format(model=model)][rows], np.ones(len(rows))])
+            inputs = np.column_stack([matrices[name.format(model=model)][rows], np.ones(len(rows))])
             losses, slopes, curvatures = loss(model, inputs @ point, labels)
             yield model, np.concatenate([[losses.sum()], slopes @ inputs, ((inputs.T * curvatures) @ inputs).ravel()])
 
@@ -99,14 +102,18 @@ def fit_packed(
     c: float,
     max_iter: int,
     loss: Loss = _log_loss,
+    expand: Expansion = np.asarray,
 ) -> dict[int, LogisticClassifier]:
-    """Fit each target to the shards' array ``inputs``, in whose name ``{model}`` is filled in."""
+    """Fit each target to the shards' array ``inputs``, in whose name ``{model}`` is filled in.
+
+    ``expand`` turns that array into ``width`` features anew in every pass, so that they need not be stored.
+    """
     fits = {model: _Descent(width, target.mean, c) for model, target in targets.items()}
     for _ in range(max_iter):
         trials = {model: fit.point + fit.step for model, fit in fits.items() if not fit.converged}
         if not trials:
             break
-        sums = shards.total(partial(_derivatives, inputs, loss), trials, 8 * (width + 2) ** 2)
+        sums = shards.total(partial(_derivatives, inputs, loss, expand), trials, 8 * (width + 2) ** 2)
         for model, derivatives in sums.items():
             fits[model].advance(derivatives)
     return {

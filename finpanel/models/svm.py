@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finpanel.models.base import Classifier
-from finpanel.models.logistic import fit_packed
+from finpanel.models.logistic import Expansion, fit_packed
 from finpanel.models.shards import Shard, TrainingSet
 from finpanel.workers import ship_with_tasks, sigmoid, to_matrix
 
@@ -49,7 +49,11 @@ class KernelSvm(Classifier):
 
 def fourier_features(components: int, gamma: float, clip: float, vectors: pa.Array) -> np.ndarray:
     """Features whose dot products approximate ``exp(-gamma |x - y|^2)`` of the vectors, clipped to ``clip``."""
-    inputs, random = np.clip(to_matrix(vectors), -clip, clip), np.random.RandomState(_SEED)
+    return _project(components, gamma, clip, to_matrix(vectors))
+
+
+def _project(components: int, gamma: float, clip: float, matrix: np.ndarray) -> np.ndarray:
+    inputs, random = np.clip(matrix, -clip, clip), np.random.RandomState(_SEED)
     phases = random.uniform(0, 2 * np.pi, components)
     directions = random.normal(0, math.sqrt(2 * gamma), (inputs.shape[1], components))
     return math.sqrt(2 / components) * np.cos(inputs @ directions + phases)
@@ -67,9 +71,11 @@ def fit_kernel_svm(
     """Fit a machine to every target, and calibrate it by a sigmoid that never falls (Platt, 1999)."""
     gamma, targets = gamma or 1 / training.width, training.learnable()
     rates = {model: target.mean if balanced else 0.5 for model, target in targets.items()}
-    with training.pack("features", partial(fourier_features, components, gamma, clip), _SHARD_ROWS) as shards:
-        machines = fit_packed(shards, "inputs", components, targets, c, max_iter, partial(_squared_hinge, rates))
-        shards.update(_replace_by_margins, {model: machine.weights for model, machine in machines.items()})
+    # Fourier features are several times the size of their vectors, so they exist only within a task.
+    project, hinge = partial(_project, components, gamma, clip), partial(_squared_hinge, rates)
+    with training.pack("features", to_matrix, _SHARD_ROWS) as shards:
+        machines = fit_packed(shards, "inputs", components, targets, c, max_iter, hinge, project)
+        shards.update(partial(_replace_by_margins, project), {model: each.weights for model, each in machines.items()})
         lines = fit_packed(shards, "margins_{model}", 1, targets, _CALIBRATION_C, max_iter)
 
     def calibrated(model: int) -> KernelSvm:
@@ -92,8 +98,9 @@ def _squared_hinge(
     return weights * shortfalls**2, -2 * weights * signs * shortfalls, 2 * weights * np.maximum(shortfalls > 0, 1e-12)
 
 
-def _replace_by_margins(shard: Shard) -> dict:
-    margins = {f"margins_{model}": shard.arrays["inputs"] @ np.c_[weights] for model, weights in shard.states.items()}
+def _replace_by_margins(project: Expansion, shard: Shard) -> dict:
+    features = project(shard.arrays["inputs"])
+    margins = {f"margins_{model}": features @ np.c_[weights] for model, weights in shard.states.items()}
     return {"inputs": None, **margins}
 
 

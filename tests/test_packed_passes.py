@@ -34,3 +34,10 @@ def test_the_perceptron_packs_once_and_learns_the_same_in_several_tasks(spark, m
     assert len(packed) == 1
     np.testing.assert_allclose(spread.network.weights.toArray(), alone.network.weights.toArray(), atol=1e-3)
     assert roc_area(LABELS, probabilities(spread, rows)) > 0.9
+
+
+def test_the_kernel_machine_stores_vectors_and_not_their_fourier_features(spark, monkeypatch):
+    stored = calls_of(monkeypatch, shards, "materialize")
+    fit_classifiers("svm", labelled_set(samples(spark, INPUTS, LABELS)), max_iter=1)
+    (shard,) = stored[0][1].collect()
+    assert pickle.loads(shard.arrays)["inputs"].shape == INPUTS.shape
