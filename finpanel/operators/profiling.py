@@ -1,6 +1,6 @@
 """Descriptive statistics of any table.
 
-Functions that need quantiles or ranges read their input more than once, so give them a stored or
+Functions that need sizes, quantiles or ranges read their input more than once, so give them a stored or
 materialized table.
 """
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from finpanel.functions.sql import one_row_each, quoted
+from finpanel.operators.ordered import tasks_for
 from finpanel.operators.quantiles import QUARTILES, exact_quantiles
 from finpanel.operators.sets import cells, stack
 from finpanel.session import small_frame
@@ -34,8 +35,10 @@ def census(rows: DataFrame, identifiers: Mapping[str, str], optional: Sequence[s
         f"count(DISTINCT {column}) AS {name}" if column in rows.columns else f"bigint(NULL) AS {name}"
         for name, column in identifiers.items()
     ]
+    # Nearly all rows are distinct, so grouping them before the shuffle would hold a whole file split in memory.
     return (
-        rows.groupBy(*rows.columns)
+        rows.repartition(tasks_for(rows), *rows.columns)
+        .groupBy(*rows.columns)
         .agg(F.count("*").alias("_copies"))
         .selectExpr(
             "coalesce(sum(_copies), 0) AS row_count",

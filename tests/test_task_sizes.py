@@ -54,3 +54,9 @@ def test_income_periods_are_gathered_in_tasks_of_limited_size(spark):
     wide = as_filed.income_periods(as_filed.shown_amounts(tables), tables.filings)
     assert fixed_task_counts(wide) == [3]
     assert sorted(row.revenues for row in wide.collect()) == list(range(30))
+
+
+def test_the_census_looks_for_repeats_in_tasks_of_limited_size(spark):
+    counts = census(spark.range(50).selectExpr("nullif(id % 40, 0) AS cik"), {"companies": "cik"})
+    assert fixed_task_counts(counts) == [5]
+    assert tuple(counts.first()) == (50, 10, 2, 39)
