@@ -143,7 +143,7 @@ def _packed(rows: DataFrame, key: str, count: int, name: str, order: str | None
             table = pa.Table.from_batches(batches)
             yield pa.RecordBatch.from_pydict({name: [_to_bytes(table.sort_by(order) if order else table, "lz4")]})
 
-    packed = rows.repartition(count, key).mapInArrow(pack, f"{name} binary")
+    packed = rows.repartitionById(count, F.pmod(F.hash(key), F.lit(count))).mapInArrow(pack, f"{name} binary")
     return materialize(packed.withColumn(f"{name}_number", F.spark_partition_id()))
 
 
