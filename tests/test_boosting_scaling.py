@@ -51,3 +51,29 @@ def test_deep_trees_that_share_upper_splits_reach_their_own_leaves():
             nodes = 2 * nodes + 1 + (columns[own_features[nodes], np.arange(300)] > own_limits[nodes])
         expected += own_leaves[nodes - 255]
     np.testing.assert_array_equal(boosting._margins(columns, features, limits, leaves), expected)
+
+
+def test_long_shards_sum_several_features_at_once(monkeypatch):
+    draw, sizes = np.random.default_rng(2), [33, 33, 33, 33, 12, 5, 2, 2]
+    columns, starts = np.uint8([draw.integers(0, size, 9000) for size in sizes]), np.cumsum([1, *sizes]) - range(1, 10)
+    crowds, terms = draw.integers(0, 7, 9000), draw.integers(-9, 9, 9000) + 1j * draw.integers(0, 9, 9000)
+    bundled = calls_of(monkeypatch, boosting, "_bundles")
+    gradients, hessians = boosting._Bins(np.arange(8), columns, *np.zeros((3, 0), np.uint8)).sums(starts, crowds, terms)
+    slots = [column == value for column, size in zip(columns, sizes) for value in range(1, size)]
+    expected = [[terms[rows & (crowds == crowd)].sum() for rows in [*slots, True]] for crowd in range(7)]
+    np.testing.assert_array_equal(gradients + 1j * hessians, expected)
+    assert [len(bundles) for _, bundles in bundled] == [3]
+
+
+def test_trees_that_arrange_the_same_splits_differently_compare_each_column_once():
+    read = []
+
+    class Counted(np.ndarray):
+        def __getitem__(self, features):
+            read.extend(np.ravel(features))
+            return np.asarray(self)[features]
+
+    features = np.array([[0, 1, 2], [1, 2, 0], [2, 0, 1]])
+    margins = boosting._margins(np.eye(3).view(Counted), features, np.zeros((3, 3)), np.tile([1.0, 2, 4, 8], (3, 1)))
+    assert margins.tolist() == [7, 7, 7]
+    assert sorted(read) == [0, 1, 2]
