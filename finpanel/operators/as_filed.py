@@ -13,7 +13,7 @@ from finpanel.functions.dates import compact_date
 from finpanel.functions.sql import first_of, quoted, sum_or_zero
 from finpanel.operators.facts import LINE_KEY, TAG_KEY, FilingTables, tag_lookup
 from finpanel.operators.joins import broadcast_if_small
-from finpanel.operators.ordered import gathered, tasks_for
+from finpanel.operators.ordered import gathered, limited_reads, tasks_for
 from finpanel.operators.sets import stack
 from finpanel.session import run_together, small_frame
 from finpanel.storage import materialize
@@ -124,11 +124,12 @@ def tag_frequencies(shown: DataFrame, min_rows: int = COMMON_TAG_ROWS) -> DataFr
     A common tag has more than ``min_rows`` rows, or more than a third of the statement's filings.
     """
     # Every row also counts under a null tag, which gives the totals of its statement.
-    counts = materialize(
-        shown.selectExpr("stmt", "adsh", "lines", "explode(array(tag, NULL)) AS tag")
-        .groupBy("stmt", "tag")
-        .agg(F.sum("lines").alias("fact_rows"), F.count_distinct("adsh").alias("filings"))
-    )
+    with limited_reads(shown.sparkSession):
+        counts = materialize(
+            shown.selectExpr("stmt", "adsh", "lines", "explode(array(tag, NULL)) AS tag")
+            .groupBy("stmt", "tag")
+            .agg(F.sum("lines").alias("fact_rows"), F.count_distinct("adsh").alias("filings"))
+        )
     # One row for each of the four kinds of statement.
     totals = F.broadcast(counts.where("tag IS NULL").selectExpr("stmt", "filings AS total"))
     return (
@@ -141,7 +142,8 @@ def tag_frequencies(shown: DataFrame, min_rows: int = COMMON_TAG_ROWS) -> DataFr
 
 def _common_amounts(amounts: DataFrame, stmt: str) -> tuple[DataFrame, DataFrame, int]:
     """The amounts of one statement's common tags, partitioned by period; those tags; and their number."""
-    amounts = materialize(amounts.where(F.col("stmt") == stmt))
+    with limited_reads(amounts.sparkSession):
+        amounts = materialize(amounts.where(F.col("stmt") == stmt))
     common = tag_frequencies(amounts).where("common").select("tag", "fact_rows")
     count, tasks = run_together(amounts.sparkSession, [common.count, partial(tasks_for, amounts)])
     kept = amounts.join(broadcast_if_small(common, count), "tag", "left_semi")

@@ -8,7 +8,8 @@ processed independently. Both ways give the same rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -24,6 +25,8 @@ TASK_ROWS_SETTING = "spark.finpanel.rowsPerTask"
 DEFAULT_TASK_ROWS = 250_000
 
 _BLOCK_ROWS = 4096
+_COMPRESSED_ROW_BYTES = 32
+_READ_SIZE_SETTINGS = ("spark.sql.files.maxPartitionBytes",)
 
 WindowColumns = Callable[[WindowSpec], dict[str, Column]]
 
@@ -70,6 +73,27 @@ def tasks_for(*tables: DataFrame) -> int:
     return max(math.ceil(rows / limit), min(rows // _BLOCK_ROWS + 1, spark.sparkContext.defaultParallelism))
 
 
+@contextmanager
+def limited_reads(spark: SparkSession) -> Iterator[None]:
+    """For the actions within the block, lower the bytes that one task reads to suit the limit on its rows.
+
+    A task that feeds a wide shuffle sorts all that it reads, and a usual file split holds tens of millions of facts.
+    """
+    limit = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))) * _COMPRESSED_ROW_BYTES
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    before = {key: spark.conf.get(key, None) for key in _READ_SIZE_SETTINGS}
+    try:
+        for key in before:
+            spark.conf.set(key, str(min(limit, as_bytes(spark.conf.get(key)))))
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def gathered(rows: DataFrame, key: str, skewed: bool, tasks: int | None = None) -> DataFrame:
     """Partition by ``key`` unless a group is hot, so that later steps within it need no shuffle."""
     if skewed:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from finpanel.operators import as_filed
 from finpanel.operators.facts import FilingTables
+from finpanel.operators.ordered import limited_reads
 from finpanel.operators.sets import stack
 from finpanel.plans.registry import job
 from finpanel.sources.delimited import write_csv
@@ -141,7 +142,8 @@ def as_filed_equity(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     tables = FilingTables.load(spark, data_dir)
     equity = as_filed.equity_statements(as_filed.shown_amounts(tables), tables.filings)
-    return write_table(equity, f"{run_dir(spark, output_dir)}/as_filed_equity")
+    with limited_reads(spark):
+        return write_table(equity, f"{run_dir(spark, output_dir)}/as_filed_equity")
 
 
 @job

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from finpanel.operators import as_filed
 from finpanel.operators.facts import FilingTables
-from finpanel.operators.ordered import TASK_ROWS_SETTING
+from finpanel.operators.ordered import TASK_ROWS_SETTING, limited_reads
 from finpanel.operators.profiling import census
 from finpanel.schemas import TABLE_SCHEMAS
 from tests.helpers import settings, table
@@ -60,3 +63,20 @@ def test_the_census_looks_for_repeats_in_tasks_of_limited_size(spark):
     counts = census(spark.range(50).selectExpr("nullif(id % 40, 0) AS cik"), {"companies": "cik"})
     assert fixed_task_counts(counts) == [5]
     assert tuple(counts.first()) == (50, 10, 2, 39)
+
+
+def test_a_large_file_of_facts_is_read_by_many_tasks(spark, tmp_path):
+    tables = thirty_filings(spark, "IS", "Revenues")
+    pq.write_table(tables.facts.toArrow(), tmp_path / "facts.parquet", row_group_size=5)
+    facts = spark.read.parquet(str(tmp_path)).withColumn("value", F.input_file_block_start().cast("double"))
+    wide = as_filed.income_periods(as_filed.shown_amounts(replace(tables, facts=facts)), tables.filings)
+    assert [rows for _, rows in wide.groupBy("revenues").count().collect()] == [5] * 6
+
+
+@pytest.mark.parametrize(("chosen", "within"), [(None, "320"), ("1g", "320"), ("100b", "100")])
+def test_read_sizes_are_only_lowered_and_come_back_after_a_failure(spark, chosen, within):
+    key = "spark.sql.files.maxPartitionBytes"
+    with settings(spark, {key: chosen} if chosen else {}):
+        with pytest.raises(RuntimeError, match=f"^{within}$"), limited_reads(spark):
+            raise RuntimeError(spark.conf.get(key))
+        assert spark.conf.get(key, None) == chosen
