@@ -26,7 +26,11 @@ DEFAULT_TASK_ROWS = 250_000
 
 _BLOCK_ROWS = 4096
 _COMPRESSED_ROW_BYTES = 32
-_READ_SIZE_SETTINGS = ("spark.sql.files.maxPartitionBytes",)
+_READ_SIZE_SETTINGS = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize",
+)
 
 WindowColumns = Callable[[WindowSpec], dict[str, Column]]
 
@@ -78,6 +82,7 @@ def limited_reads(spark: SparkSession) -> Iterator[None]:
     """For the actions within the block, lower the bytes that one task reads to suit the limit on its rows.
 
     A task that feeds a wide shuffle sorts all that it reads, and a usual file split holds tens of millions of facts.
+    Shuffle partitions that are merged up to the usual size likewise put millions of keys into one hash table.
     """
     limit = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))) * _COMPRESSED_ROW_BYTES
     as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes

@@ -14,7 +14,7 @@ from finpanel.operators.facts import FilingTables
 from finpanel.operators.ordered import TASK_ROWS_SETTING, limited_reads
 from finpanel.operators.profiling import census
 from finpanel.schemas import TABLE_SCHEMAS
-from tests.helpers import settings, table
+from tests.helpers import calls_of, settings, table
 from tests.test_plans import NO_BROADCASTS, plan_of
 
 
@@ -80,3 +80,20 @@ def test_read_sizes_are_only_lowered_and_come_back_after_a_failure(spark, chosen
         with pytest.raises(RuntimeError, match=f"^{within}$"), limited_reads(spark):
             raise RuntimeError(spark.conf.get(key))
         assert spark.conf.get(key, None) == chosen
+
+
+def test_the_filings_of_common_tags_are_counted_in_several_tasks(spark, monkeypatch):
+    tables, context = thirty_filings(spark, "IS", "Revenues"), spark.sparkContext
+    stored = calls_of(monkeypatch, as_filed, "materialize")
+    first = as_filed.first_reported(as_filed.income_periods(as_filed.shown_amounts(tables), tables.filings))
+    assert [(row.filings, row.revenues) for row in first.collect()] == [(30, 0)]
+
+    context.setLocalProperty("spark.jobGroup.id", "tag counts")
+    try:
+        as_filed.tag_frequencies(stored[0][1])
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    distinct_filings = tracker.getJobInfo(sorted(tracker.getJobIdsForGroup("tag counts"))[1])
+    assert tracker.getStageInfo(max(distinct_filings.stageIds)).numTasks > 1
