@@ -201,9 +201,10 @@ def income_periods(amounts: DataFrame, filings: DataFrame, max_missing: float =
     )
     filer = [*FILER, "fye", "form", "period"]
     sga = first_of("sga", sum_or_zero("administration", "selling"))
+    # Where only the key is read, millions of filings look small enough for Spark to broadcast them.
     return (
         wide.where(F.col("missing_tags") < max_missing)
-        .join(filings.select("adsh", *filer), "adsh")
+        .join(filings.select("adsh", *filer).hint("merge"), "adsh")
         .selectExpr("adsh", *filer, "uom", "ddate", "missing_tags", *INCOME_TAGS, f"{sga} AS sga")
     )
 

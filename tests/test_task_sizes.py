@@ -97,3 +97,11 @@ def test_the_filings_of_common_tags_are_counted_in_several_tasks(spark, monkeypa
     tracker = context.statusTracker()
     distinct_filings = tracker.getJobInfo(sorted(tracker.getJobIdsForGroup("tag counts"))[1])
     assert tracker.getStageInfo(max(distinct_filings.stageIds)).numTasks > 1
+
+
+def test_gaps_are_counted_without_sending_all_filings_to_every_task(spark):
+    tables = thirty_filings(spark, "IS", "Revenues")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        gaps = as_filed.tag_gaps(as_filed.shown_amounts(tables), tables.filings)
+        assert [tuple(row) for row in gaps.collect()] == [(0, 30, True)]
+        assert "BroadcastHashJoin [adsh" not in plan_of(gaps)
