@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finpanel.models.base import Classifier, ConstantClassifier
-from finpanel.models.boosting import fit_boosted_trees
+from finpanel.models.base import Classifier, ConstantClassifier, with_prediction
+from finpanel.models.boosting import BoostedTrees, fit_boosted_trees, tree_probabilities
 from finpanel.models.logistic import fit_logistic
 from finpanel.models.neighbors import nearest_neighbors
 from finpanel.models.perceptron import fit_perceptron
@@ -86,7 +86,19 @@ def predict_targets(models: Sequence[Classifier], rows: DataFrame) -> DataFrame:
         own = rows.selectExpr(*PANEL_KEY, f"{number} AS model", f"targets[{number}] AS label", "features")
         return model.predict(own.where("label IS NOT NULL"))
 
-    return stack(predict(number, model) for number, model in enumerate(models))
+    trees = {number: model for number, model in enumerate(models) if isinstance(model, BoostedTrees)}
+    others = [predict(number, model) for number, model in enumerate(models) if number not in trees]
+    return stack([*others, _predict_together(trees, rows)] if trees else others)
+
+
+def _predict_together(models: Mapping[int, BoostedTrees], rows: DataFrame) -> DataFrame:
+    """The predictions of numbered tree models from one scan; sending a vector costs more than scoring it."""
+    scored = rows.select(*PANEL_KEY, "targets", tree_probabilities(list(models.values())).alias("chances"))
+    each = ", ".join(
+        f"struct({number} AS model, targets[{number}] AS label, chances[{place}] AS probability)"
+        for place, number in enumerate(models)
+    )
+    return with_prediction(scored.selectExpr(*PANEL_KEY, f"inline(array({each}))").where("label IS NOT NULL"))
 
 
 def labelled_set(samples: DataFrame) -> TrainingSet:

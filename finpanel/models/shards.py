@@ -69,6 +69,12 @@ def _pack(encode: Encoder, samples: pa.Table) -> pa.Table:
     return pa.Table.from_pylist([{"shard": samples["shard"][0].as_py(), "arrays": pickle.dumps(arrays)}])
 
 
+def _shard_records(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The rows of a batch, whose packed ``arrays`` stay where they are instead of being copied."""
+    for row, arrays in zip(batch.drop_columns("arrays").to_pylist(), batch["arrays"]):
+        yield {**row, "arrays": arrays.as_buffer()}
+
+
 def _unpack(row: dict, states: Mapping[int, Any]) -> Shard:
     own = {model: state for model, state in states.items() if model % row["teams"] == row["team"]}
     return Shard(row["shard"], pickle.loads(row["arrays"]), own)
@@ -95,7 +101,7 @@ def _run_task(task: Task, states: Broadcast, batches: Batches) -> Batches:
     seen = []
 
     def shards() -> Iterator[Shard]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
+        for row in (row for batch in batches for row in _shard_records(batch)):
             seen.append(row["shard"])
             yield _unpack(row, states.value)
 
@@ -115,7 +121,7 @@ def _concluded(task: Task, conclude: Conclusion, shards: Iterable[Shard]) -> Ter
 
 def _update_task(update: Callable[[Shard], dict], states: Broadcast, batches: Batches) -> Batches:
     for batch in batches:
-        for row in batch.to_pylist():
+        for row in _shard_records(batch):
             shard = _unpack(row, states.value)
             arrays = pickle.dumps({**shard.arrays, **update(shard)})
             yield pa.RecordBatch.from_pylist([{**row, "arrays": arrays}], batch.schema)

@@ -7,10 +7,12 @@ import pickle
 import numpy as np
 
 from finpanel.models import boosting, shards
-from finpanel.models.classifiers import fit_classifiers, labelled_set
-from finpanel.workers import to_matrix, to_vectors
-from tests.helpers import calls_of
+from finpanel.models.base import ConstantClassifier
+from finpanel.models.classifiers import fit_classifiers, labelled_set, predict_targets
+from finpanel.workers import sigmoid, to_matrix, to_vectors
+from tests.helpers import assert_rows, calls_of
 from tests.test_classifiers import samples
+from tests.test_plans import plan_of
 
 
 def test_only_the_chosen_splits_are_collected(spark, monkeypatch):
@@ -77,3 +79,45 @@ def test_trees_that_arrange_the_same_splits_differently_compare_each_column_once
     margins = boosting._margins(np.eye(3).view(Counted), features, np.zeros((3, 3)), np.tile([1.0, 2, 4, 8], (3, 1)))
     assert margins.tolist() == [7, 7, 7]
     assert sorted(read) == [0, 1, 2]
+
+
+def long_shard_bins(draw) -> tuple[boosting._Bins, np.ndarray]:
+    columns = draw.integers(0, 33, (4, 9000), np.uint8)
+    return boosting._Bins(np.arange(4), columns, *np.zeros((3, 0), np.uint8)), np.arange(5) * 32
+
+
+def test_many_small_crowds_leave_the_large_ones_their_joint_sums(monkeypatch):
+    draw = np.random.default_rng(3)
+    (bins, starts), bundled = long_shard_bins(draw), calls_of(monkeypatch, boosting, "_bundles")
+    crowds = draw.permutation(np.append(np.arange(300), draw.choice([7, 250], 8700)))
+    terms = draw.integers(-9, 9, 9000) + 1j * draw.integers(0, 9, 9000)
+    gradients, hessians = bins.sums(starts, crowds, terms)
+    slots = np.array([*(column == value for column in bins.columns for value in range(1, 33)), np.ones(9000)])
+    expected = [slots[:, crowds == crowd] @ terms[crowds == crowd] for crowd in range(300)]
+    np.testing.assert_array_equal(gradients + 1j * hessians, expected)
+    assert [len(bundles) for _, bundles in bundled] == [2]
+
+
+def test_the_models_of_a_shard_share_its_bundles(monkeypatch):
+    draw = np.random.default_rng(4)
+    (bins, starts), bundled = long_shard_bins(draw), calls_of(monkeypatch, boosting, "_bundles")
+    targets, root = draw.integers(0, 2, (9000, 3)).astype(np.float32), np.zeros((1, 1), int)
+    states = dict.fromkeys(range(3), (0.0, (root[:0],) * 3, (root, root)))
+    shard = shards.Shard(0, {"inputs": bins, "targets": targets}, states)
+    histograms = dict(boosting._histograms(dict.fromkeys(states, starts), [0], [shard]))
+    for model in states:
+        expected = np.bincount(bins.columns[0], 0.5 - targets[:, model])[1:]
+        np.testing.assert_array_equal(histograms[model][0, 0, :32], expected)
+    assert len(bundled) == 1
+
+
+def test_all_tree_models_score_a_vector_that_is_sent_once(spark):
+    stumps = [boosting.BoostedTrees(0.0, [[feature]], [[0.5]], [[-1.0, 2.0]]) for feature in range(2)]
+    rows = samples(spark, np.eye(2), [1, 0]).selectExpr("*", "array(1D, 0D, nullif(double(label), 1D)) AS targets")
+    scored = predict_targets([stumps[0], ConstantClassifier(1), stumps[1]], rows)
+    assert plan_of(scored).count("ArrowEvalPython") == 1
+    low, high = sigmoid(np.array([-1.0, 2.0])).tolist()
+    assert_rows(
+        scored.select("row_no", "model", "label", "probability", "prediction"),
+        [(0, 0, 1.0, high, 1), (1, 0, 1.0, low, 0), (0, 1, 0.0, 1.0, 1), (1, 1, 0.0, 1.0, 1), (1, 2, 0.0, high, 1)],
+    )
