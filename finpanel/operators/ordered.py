@@ -31,6 +31,7 @@ _READ_SIZE_SETTINGS = (
     "spark.sql.adaptive.advisoryPartitionSizeInBytes",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize",
 )
+_SHUFFLE_WIDTH_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 WindowColumns = Callable[[WindowSpec], dict[str, Column]]
 
@@ -78,18 +79,22 @@ def tasks_for(*tables: DataFrame) -> int:
 
 
 @contextmanager
-def limited_reads(spark: SparkSession) -> Iterator[None]:
+def limited_reads(spark: SparkSession, tasks: int = 0) -> Iterator[None]:
     """For the actions within the block, lower the bytes that one task reads to suit the limit on its rows.
 
     A task that feeds a wide shuffle sorts all that it reads, and a usual file split holds tens of millions of facts.
     Shuffle partitions that are merged up to the usual size likewise put millions of keys into one hash table.
+    Partitions that are too large to begin with stay so, which is why shuffles start with at least ``tasks`` of them.
     """
     limit = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))) * _COMPRESSED_ROW_BYTES
     as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
-    before = {key: spark.conf.get(key, None) for key in _READ_SIZE_SETTINGS}
+    chosen = {key: min(limit, as_bytes(spark.conf.get(key))) for key in _READ_SIZE_SETTINGS}
+    if tasks > int(spark.conf.get(_SHUFFLE_WIDTH_SETTING, None) or spark.conf.get("spark.sql.shuffle.partitions")):
+        chosen[_SHUFFLE_WIDTH_SETTING] = tasks
+    before = {key: spark.conf.get(key, None) for key in chosen}
     try:
-        for key in before:
-            spark.conf.set(key, str(min(limit, as_bytes(spark.conf.get(key)))))
+        for key, value in chosen.items():
+            spark.conf.set(key, str(value))
         yield
     finally:
         for key, value in before.items():
@@ -99,6 +104,15 @@ def limited_reads(spark: SparkSession) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def in_small_tasks(rows: DataFrame, *sources: DataFrame) -> DataFrame:
+    """Materialize ``rows`` in tasks whose size does not grow with the stored ``sources`` that they come from.
+
+    Unlike a fixed partitioning, this leaves adaptive execution free to split the hot key of a join.
+    """
+    with limited_reads(rows.sparkSession, tasks_for(*sources)):
+        return materialize(rows)
+
+
 def gathered(rows: DataFrame, key: str, skewed: bool, tasks: int | None = None) -> DataFrame:
     """Partition by ``key`` unless a group is hot, so that later steps within it need no shuffle."""
     if skewed:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from finpanel.operators import as_filed
 from finpanel.operators.facts import FilingTables
-from finpanel.operators.ordered import limited_reads
+from finpanel.operators.ordered import in_small_tasks, limited_reads
 from finpanel.operators.sets import stack
 from finpanel.plans.registry import job
 from finpanel.sources.delimited import write_csv
@@ -117,21 +117,23 @@ def as_filed_income(spark: SparkSession, data_dir: str, *, max_missing: int = as
     """Pivot income statements as filed, without sparse rows, and derive overhead cost."""
     tables = FilingTables.load(spark, data_dir)
     periods = as_filed.income_periods(as_filed.shown_amounts(tables), tables.filings, max_missing)
-    return periods.drop("adsh").distinct()
+    return in_small_tasks(periods.drop("adsh").distinct(), tables.facts, tables.filings)
 
 
 @job
 def income_tag_gaps(spark: SparkSession, data_dir: str, *, max_missing: int = as_filed.MAX_MISSING_TAGS) -> DataFrame:
     """Count income rows by how many common tags they lack, to choose ``max_missing`` for ``as_filed_income``."""
     tables = FilingTables.load(spark, data_dir)
-    return as_filed.tag_gaps(as_filed.shown_amounts(tables), tables.filings, max_missing)
+    gaps = as_filed.tag_gaps(as_filed.shown_amounts(tables), tables.filings, max_missing)
+    return in_small_tasks(gaps, tables.facts, tables.filings)
 
 
 @job
 def first_reported_income(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each period's income figures as first reported, before any restatement."""
     tables = FilingTables.load(spark, data_dir)
-    return as_filed.first_reported(as_filed.income_periods(as_filed.shown_amounts(tables), tables.filings))
+    periods = as_filed.income_periods(as_filed.shown_amounts(tables), tables.filings)
+    return in_small_tasks(as_filed.first_reported(periods), tables.facts, tables.filings)
 
 
 @job

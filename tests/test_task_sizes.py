@@ -13,6 +13,7 @@ from finpanel.operators import as_filed
 from finpanel.operators.facts import FilingTables
 from finpanel.operators.ordered import TASK_ROWS_SETTING, limited_reads
 from finpanel.operators.profiling import census
+from finpanel.plans.filings import as_filed_income, first_reported_income
 from finpanel.schemas import TABLE_SCHEMAS
 from tests.helpers import calls_of, settings, table
 from tests.test_plans import NO_BROADCASTS, plan_of
@@ -105,3 +106,16 @@ def test_gaps_are_counted_without_sending_all_filings_to_every_task(spark):
         gaps = as_filed.tag_gaps(as_filed.shown_amounts(tables), tables.filings)
         assert [tuple(row) for row in gaps.collect()] == [(0, 30, True)]
         assert "BroadcastHashJoin [adsh" not in plan_of(gaps)
+
+
+@pytest.mark.parametrize("income", [as_filed_income, first_reported_income])
+def test_income_rows_are_finished_in_small_tasks_however_narrow_the_usual_shuffle(spark, monkeypatch, income):
+    tables = thirty_filings(spark, "IS", "Revenues")
+    filings = tables.filings.withColumn("cik", F.col("adsh").cast("bigint"))
+    monkeypatch.setattr(FilingTables, "load", lambda *_: replace(tables, filings=filings))
+    width = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    with settings(spark, {"spark.sql.shuffle.partitions": 1, width: 1}):
+        parts = income(spark, "unused").rdd.glom().collect()
+        assert spark.conf.get(width) == "1"
+    assert max(map(len, parts)) <= 10
+    assert sorted((row.cik, row.revenues) for part in parts for row in part) == [(cik, cik) for cik in range(30)]
